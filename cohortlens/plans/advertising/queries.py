@@ -19,10 +19,11 @@ def _finals(spark: SparkSession, source: Source) -> DataFrame:
 def ad_history_job(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Type the history of finals, quarantine what cannot be read, and publish the reports. Returns the series."""
     raw = read_table(spark, source, "broadcasts")
+    broadcasts = null_non_finite(raw)
     with publish(spark, output) as release:
         release.write("missing_values", lambda: column_profile(raw))
-        release.write("quarantine", lambda: history.rejected_finals(raw))
-        finals = pin(history.clean_finals(null_non_finite(raw)))
+        release.write("quarantine", lambda: history.rejected_finals(broadcasts))
+        finals = pin(history.clean_finals(broadcasts))
         release.write("finals", finals)
         release.write("key_facts", lambda: history.key_facts(finals))
         release.write("costliest_finals", lambda: history.costliest(finals))

@@ -6,7 +6,8 @@ import re
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import ArrayType, MapType, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
 from cohortlens.functions.literals import quoted
 from cohortlens.operators.ranking import number_rows
@@ -55,18 +56,25 @@ def read_csv(
 
 def _convert(text: str, data_type: str) -> str:
     if data_type in ("int", "bigint"):
-        # Spreadsheet and notebook tools write 7 as 7.0 once a column has a gap.
-        text = rf"regexp_replace({text}, r'\.0*$', '')"
+        # Spreadsheets group thousands, and notebook tools write 7 as 7.0 once a column has a gap.
+        plain = rf"regexp_replace({text}, r',(?=\d\d\d)|\.0*$', '')"
+        return f"coalesce(try_cast({text} AS {data_type}), try_cast({plain} AS {data_type}))"
     return f"try_cast({text} AS {data_type})"
 
 
+def _nested_columns(schema: StructType) -> list[str]:
+    return [field.name for field in schema if isinstance(field.dataType, (ArrayType, MapType, StructType))]
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a new folder of CSV files. Text keeps its outer spaces, and nested values become JSON text."""
-    nested = {field.name for field in df.schema if isinstance(field.dataType, (ArrayType, MapType, StructType))}
-    flat = (f"to_json({quoted(name)}) AS {quoted(name)}" if name in nested else quoted(name) for name in df.columns)
-    df.selectExpr(*flat).write.csv(path, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **_DIALECT)
+    flat = df.withColumns({name: F.to_json(quoted(name)) for name in _nested_columns(df.schema)})
+    flat.write.csv(path, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **_DIALECT)
 
 
 def read_exported_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read back what :func:`write_csv` wrote. Empty text comes back as null."""
-    return spark.read.csv(path, schema, multiLine=True, lineSep="\n", mode="FAILFAST", **_DIALECT)
+    nested = _nested_columns(schema)
+    flat = StructType([StructField(field.name, StringType()) if field.name in nested else field for field in schema])
+    stored = spark.read.csv(path, flat, multiLine=True, lineSep="\n", mode="FAILFAST", **_DIALECT)
+    return stored.withColumns({name: F.from_json(quoted(name), schema[name].dataType) for name in nested})

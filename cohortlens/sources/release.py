@@ -27,6 +27,7 @@ _WRITERS: dict[str, Callable[[DataFrame, str], None]] = {
     "json": lambda df, path: df.write.json(path, ignoreNullFields=False),
     "csv": write_csv,
 }
+FILE_FORMATS = tuple(_WRITERS)
 
 
 class Release:
