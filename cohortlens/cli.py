@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 from collections.abc import Sequence
 
 from cohortlens.catalog import entry_points, keeps_own_output
@@ -19,6 +20,14 @@ def _table_path(text: str) -> tuple[str, str]:
     return name, path
 
 
+def _parameter(text: str) -> tuple[str, object]:
+    name, _, value = text.partition("=")
+    try:
+        return name, json.loads(value)
+    except ValueError:
+        return name, value
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="cohortlens", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -30,6 +39,9 @@ def _parser() -> argparse.ArgumentParser:
     inputs.add_argument("--input", help="a folder that holds the input tables under their names")
     inputs.add_argument("--table", type=_table_path, action="append", metavar="NAME=PATH", help="one table's own path")
     run.add_argument("--output", help="the folder to publish to; without it, the result is only shown")
+    run.add_argument(
+        "--set", type=_parameter, action="append", default=[], metavar="NAME=VALUE", help="a parameter, as text or JSON"
+    )
     run.add_argument("--format", choices=FILE_FORMATS, default="parquet", help="the file format of a single report")
     run.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many result rows to print")
     run.add_argument("--master", help="the Spark master, unless spark-submit sets it")
@@ -47,12 +59,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if options.name not in known:
         parser.error(f"there is no job or report named {options.name}; see 'cohortlens list'")
 
+    function, source, parameters = known[options.name], options.input or dict(options.table), dict(options.set)
+    if unknown := parameters.keys() - inspect.signature(function).parameters.keys():
+        parser.error(f"{options.name} has no parameter {', '.join(unknown)}")
+
     spark = build_session(options.master)
-    function, source = known[options.name], options.input or dict(options.table)
     if keeps_own_output(function):
-        result = function(spark, source, output=options.output)
+        result = function(spark, source, output=options.output, **parameters)
     else:
-        result = function(spark, source)
+        result = function(spark, source, **parameters)
         if options.output:
             with publish(spark, options.output, options.format) as release:
                 release.write(options.name, result)

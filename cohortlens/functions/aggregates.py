@@ -40,6 +40,11 @@ def stable_mean(column: str) -> str:
     return f"try_divide(sum({micros(column)}), {count}) / 1e6 + try_divide({_beyond_micros(column)}, {count})"
 
 
+def quantile_sketch(column: str, size: int) -> str:
+    """A mergeable KLL sketch (Karnin, Lang and Liberty, 2016), which keeps about three times ``size`` values."""
+    return f"kll_sketch_agg_double(double({quoted(column)}), {size})"
+
+
 def rounded_mean(column: str, digits: int, decimals: int = 0, unit: int = 1) -> str:
     """The mean, in multiples of ``unit``, rounded half to even to ``digits`` places.
 

@@ -159,13 +159,14 @@ class Screening:
         """The sound records, once each: typed, numbered from 1, and pointing at their parents' numbers."""
         spec = self.spec
         typed = (
-            f"CAST({'_loaded_' if own.parent else ''}{own.name} AS {own.data_type}) AS {own.name}" for own in spec.fields
+            f"CAST({'_loaded_' if own.parent else ''}{own.name} AS {own.data_type}) AS {own.name}"
+            for own in spec.fields
         )
         sound = self.judged.where("reason = ''").selectExpr("source_id", *typed).distinct()
         numbered = number_rows(sound, ["source_id"], name=spec.key)
         return numbered.selectExpr(spec.key, *spec.stored_expressions(), "source_id")
 
     def rejected(self) -> DataFrame:
-        """The other records, once each, as JSON beside every ``reason`` for refusing them."""
+        """The other records as JSON, beside every ``reason`` for refusing them."""
         record = f"to_json(struct({', '.join(self.spec.columns)})) AS record"
-        return self.judged.where("reason != ''").selectExpr("source_id", "reason", record).distinct()
+        return self.judged.where("reason != ''").selectExpr("source_id", "reason", record)

@@ -12,17 +12,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.execution import spread
-from cohortlens.functions.literals import from_records, name_at, quoted
+from cohortlens.functions.aggregates import quantile_sketch
+from cohortlens.functions.literals import from_records, name_at, quoted, text_literal
 from cohortlens.operators.ranking import running_total
 from cohortlens.operators.reshape import melt_slots
 from cohortlens.operators.rollup import Measures, summarise
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
+# At this size, 99 of 100 estimates lie within 0.04% of the rows from their true position.
+QUARTILE_SKETCH_SIZE = 8000
+
 # The curve runs this many bandwidths past the extremes, and is reported as 0 below the floor.
 DENSITY_MARGIN = 3
 DENSITY_FLOOR = 1e-100
 
+_BIN_SCHEMA = "slot int, column_name string, bin int, lower_edge double, upper_edge double"
+
 
 def _known_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return melt_slots(df, columns).where("value IS NOT NULL")
@@ -49,7 +55,8 @@ def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     counted = summarise(_known_values(df, columns), ["slot", "value"], {"n": "count(*)"})
     ranked = running_total(counted, ["slot"], ["value"], "n")
-    centres = summarise(ranked, ["slot"], {"centre": "IF(min(value) = max(value), min(value), sum(value * n) / sum(n))"})
+    mean = "IF(min(value) = max(value), min(value), sum(value * n) / sum(n))"
+    centres = summarise(ranked, ["slot"], {"centre": mean})
     return _per_column(
         ranked.join(F.broadcast(centres), "slot"),
         columns,
@@ -64,12 +71,22 @@ def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def approx_quartiles(df: DataFrame, columns: Sequence[str], rank_error: float = 0.0005) -> DataFrame:
-    """Quartiles from mergeable sketches. Each occurs in its column, within ``rank_error`` of its true position."""
-    levels = ", ".join(f"{level}D" for level in QUARTILES.values())
-    sketch = f"percentile_approx(value, array({levels}), {round(1 / rank_error)})"
-    quartiles = {name: f"{sketch}[{index}]" for index, name in enumerate(QUARTILES)}
-    return _per_column(_known_values(df, columns), columns, {"value_count": "count(*)", **quartiles})
+def approx_quartiles(df: DataFrame, columns: Sequence[str], sketch_size: int = QUARTILE_SKETCH_SIZE) -> DataFrame:
+    """Exact counts and estimated quartiles, each of which occurs in its column. Only sketches are shuffled."""
+    sketches = ", ".join(f"struct({text_literal(name)}, {quantile_sketch(name, sketch_size)})" for name in columns)
+    return (
+        summarise(df, [], {"sketches": f"array({sketches})"})
+        .selectExpr("inline(sketches) AS (column_name, sketch)")
+        .selectExpr("column_name", "sketch", "kll_sketch_get_n_double(sketch) AS value_count")
+        .selectExpr(
+            "column_name",
+            "value_count",
+            *(
+                f"IF(value_count > 0, kll_sketch_get_quantile_double(sketch, {level}D), NULL) AS {name}"
+                for name, level in QUARTILES.items()
+            ),
+        )
+    )
 
 
 def skewness(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -108,7 +125,7 @@ def histogram(df: DataFrame, columns: Sequence[str], bins: int) -> DataFrame:
     binned = df.selectExpr(f"posexplode(array({numbers})) AS (slot, bin)")
     counts = summarise(binned, ["slot", "bin"], {"value_count": "count(*)"})
     return (
-        from_records(df.sparkSession, layout, "slot int, column_name string, bin int, lower_edge double, upper_edge double")
+        from_records(df.sparkSession, layout, _BIN_SCHEMA)
         .join(F.broadcast(counts), ["slot", "bin"], "left")
         .selectExpr("column_name", "bin", "lower_edge", "upper_edge", "coalesce(value_count, 0) AS value_count")
     )

@@ -11,17 +11,20 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.functions.literals import constant, quoted
+from cohortlens.execution import pin
+from cohortlens.functions.aggregates import quantile_sketch
+from cohortlens.functions.literals import constant
 from cohortlens.operators.ranking import running_total
 from cohortlens.operators.reshape import melt_slots
-from cohortlens.operators.rollup import summarise
+from cohortlens.operators.rollup import entity_rollup, summarise
 
-Ranker = Callable[[DataFrame, Sequence[str], str], DataFrame]
+# Takes a table, its key, its cohort column and some metrics; gives the same columns with percentiles as values.
+Ranker = Callable[[DataFrame, str, str, Sequence[str]], DataFrame]
 
-# A grid of 255 quantiles places a value within 0.2 points, and a sketch of this accuracy adds at most 0.1.
+# A grid of 255 quantiles places a value within 0.2 points, and a sketch of this size adds about 0.1.
 GRID_BITS = 8
 GRID_SIZE = 2**GRID_BITS - 1
-SKETCH_ACCURACY = 1000
+SKETCH_SIZE = 3000
 
 
 def percentile_rank(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
@@ -30,43 +33,54 @@ def percentile_rank(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     Only distinct values are sorted, so ties cost nothing there, and adaptive execution splits a heavily tied
     value in the join back. ``df`` is read twice.
     """
-    tied = df.dropna(subset=[*by, value]).groupBy(*by, value).agg(F.expr("count(*) AS ties"))
+    tied = summarise(df.dropna(subset=[*by, value]), [*by, value], {"ties": "count(*)"})
     ranked = running_total(tied, by, [value], "ties").select(
         *by, value, F.expr("(weight_before + (ties + 1) / 2) / weight_total * 100 AS percentile")
     )
     return df.join(ranked, [*by, value], "left")
 
 
-def approx_percentile_rank(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
-    """:func:`percentile_rank` to within half a point, without sorting the values.
+def _one_column_per_metric(ranked: DataFrame, key: str, cohort: str, metrics: Sequence[str]) -> DataFrame:
+    columns = {metric: f"max(percentile) FILTER (WHERE slot = {slot})" for slot, metric in enumerate(metrics)}
+    return summarise(ranked, [key, cohort], columns)
 
-    Each cohort is summarised as a grid of quantiles. A value's rank lies midway between the share of the grid
-    that is below it and the share that is not above it, which also holds where many values tie.
-    """
+
+def cohort_percentiles(df: DataFrame, key: str, cohort: str, metrics: Sequence[str]) -> DataFrame:
+    """``key``, ``cohort`` and each metric replaced by its percentile. All metrics share the same few shuffles."""
+    ranked = percentile_rank(melt_slots(df, metrics, keep=[key, cohort]), [cohort, "slot"], "value")
+    return _one_column_per_metric(ranked, key, cohort, metrics)
+
+
+def _quantile_grids(df: DataFrame, cohort: str, metrics: Sequence[str]) -> DataFrame:
+    """Per cohort and metric, the number of ``peers`` and a sorted ``grid`` of evenly spaced quantiles."""
     levels = constant([(point + 0.5) / GRID_SIZE for point in range(GRID_SIZE)], "array<double>")
-    grids = (
-        df.dropna(subset=[*by, value])
-        .groupBy(*by)
-        .agg(F.percentile_approx(value, levels, SKETCH_ACCURACY).alias("_grid"), F.expr("count(*) AS _peers"))
+    sketches = ", ".join(quantile_sketch(metric, SKETCH_SIZE) for metric in metrics)
+    return (
+        entity_rollup(df, cohort, {"sketches": f"array({sketches})"})
+        .selectExpr(cohort, "posexplode(sketches) AS (slot, sketch)")
+        .selectExpr("*", "kll_sketch_get_n_double(sketch) AS peers")
+        .where("peers > 0")
+        .select(cohort, "slot", "peers", F.kll_sketch_get_quantile_double("sketch", levels).alias("grid"))
     )
-    searched = df.join(grids, list(by), "left").selectExpr("*", "0 AS _below", "0 AS _up_to")
+
+
+def approx_cohort_percentiles(df: DataFrame, key: str, cohort: str, metrics: Sequence[str]) -> DataFrame:
+    """:func:`cohort_percentiles` to within half a point, without sorting the values.
+
+    A value's rank lies midway between the share of its cohort's grid that is below it and the share that is not
+    above it, which also holds where many values tie. Both come from a binary search, one projection per step.
+    """
+    # Sketches are randomised. Pinned, they give equal values the same estimate even if a task is retried.
+    grids = pin(_quantile_grids(df, cohort, metrics))
+    searched = melt_slots(df, metrics, keep=[key, cohort]).join(grids, [cohort, "slot"], "left")
+    searched = searched.selectExpr("*", "0 AS below", "0 AS up_to")
     for bit in reversed(range(GRID_BITS)):
         searched = searched.withColumns(
             {
-                found: F.expr(f"{found} + IF(_grid[{found} + {2**bit - 1}] {test} {quoted(value)}, {2**bit}, 0)")
-                for found, test in (("_below", "<"), ("_up_to", "<="))
+                found: F.expr(f"{found} + IF(grid[{found} + {2**bit - 1}] {test} value, {2**bit}, 0)")
+                for found, test in (("below", "<"), ("up_to", "<="))
             }
         )
-    estimate = f"least(50 * (_below + _up_to) / {GRID_SIZE} + 50 / _peers, 100)"
-    return searched.selectExpr(
-        *map(quoted, df.columns), f"IF({quoted(value)} IS NULL OR _peers IS NULL, NULL, {estimate}) AS percentile"
-    )
-
-
-def cohort_percentiles(
-    df: DataFrame, key: str, cohort: str, metrics: Sequence[str], rank: Ranker = percentile_rank
-) -> DataFrame:
-    """``key``, ``cohort`` and each metric replaced by its percentile. All metrics share the same few shuffles."""
-    ranked = rank(melt_slots(df, metrics, keep=[key, cohort]), [cohort, "slot"], "value")
-    columns = {metric: f"max(IF(slot = {slot}, percentile, NULL))" for slot, metric in enumerate(metrics)}
-    return summarise(ranked, [key, cohort], columns)
+    estimate = f"least(50 * (below + up_to) / {GRID_SIZE} + 50 / peers, 100)"
+    ranked = searched.withColumn("percentile", F.expr(f"IF(value IS NULL OR peers IS NULL, NULL, {estimate})"))
+    return _one_column_per_metric(ranked, key, cohort, metrics)

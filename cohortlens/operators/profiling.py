@@ -86,7 +86,8 @@ def reconcile_copies(
     fields = (f"{micros(name) if name in floating else quoted(name)} AS {quoted(name)}" for name in columns)
     content = F.expr(f"struct({', '.join(fields)})")
 
-    in_copy = pin(summarise(copy_rows.withColumn("content", content), [copy_key, part_key, "content"], {"n": "count(*)"}))
+    copied = copy_rows.withColumn("content", content)
+    in_copy = summarise(copied, [copy_key, part_key, "content"], {"n": "count(*)"})
     in_master = summarise(master.withColumn("content", content), [part_key, "content"], {"master_n": "count(*)"})
     overlap = summarise(
         in_copy.join(in_master, [part_key, "content"], "left"),

@@ -31,12 +31,11 @@ def number_rows(
     """Add a bigint that numbers the rows of each ``by`` group, or of the whole table, without gaps."""
     if by:
         counted = running_total(df.withColumn("_one", F.lit(1)), by, order, "_one")
-        return counted.withColumn(name, F.expr(f"weight_before + {start}")).drop("_one", "weight_before", "weight_total")
+        return counted.selectExpr(*map(quoted, df.columns), f"weight_before + {start} AS {quoted(name)}")
 
     ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    sliced = pin(
-        ordered.selectExpr("*", "spark_partition_id() AS _slice", f"monotonically_increasing_id() & {_ROW_MASK} AS _row")
-    )
+    row_in_slice = f"monotonically_increasing_id() & {_ROW_MASK} AS _row"
+    sliced = pin(ordered.selectExpr("*", "spark_partition_id() AS _slice", row_in_slice))
     sizes = dict(sliced.groupBy("_slice").count().collect())
     firsts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=start)
     first_of_slice = F.get(constant(list(firsts), "array<bigint>"), "_slice")

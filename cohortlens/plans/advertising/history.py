@@ -85,9 +85,9 @@ def key_facts(finals: DataFrame) -> DataFrame:
 
 def costliest(finals: DataFrame, count: int = COSTLIEST) -> DataFrame:
     """Each competition's finals with the most expensive advertising."""
-    return top_k_per_group(finals, ["competition"], [F.desc("ad_cost"), "row_id"], count).selectExpr(
-        "competition", "int(place) AS place", "row_id", "game", "year", "winning_team", "network", "ad_cost_k", "viewers_m"
-    )
+    shown = ["row_id", "game", "year", "winning_team", "network", "ad_cost_k", "viewers_m"]
+    placed = top_k_per_group(finals, ["competition"], [F.desc("ad_cost"), "row_id"], count)
+    return placed.selectExpr("competition", "int(place) AS place", *shown)
 
 
 def network_costs(finals: DataFrame) -> DataFrame:

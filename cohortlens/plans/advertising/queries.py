@@ -23,12 +23,11 @@ def ad_history_job(spark: SparkSession, source: Source, output: str | None = Non
     with publish(spark, output) as release:
         release.write("missing_values", lambda: column_profile(raw))
         release.write("quarantine", lambda: history.rejected_finals(broadcasts))
-        finals = pin(history.clean_finals(broadcasts))
-        release.write("finals", finals)
+        finals = release.store("finals", history.clean_finals(broadcasts))
         release.write("key_facts", lambda: history.key_facts(finals))
         release.write("costliest_finals", lambda: history.costliest(finals))
         release.write("network_costs", lambda: history.network_costs(finals))
-    return release.read("finals")
+    return finals
 
 
 def ad_rejected_rows(spark: SparkSession, source: Source) -> DataFrame:

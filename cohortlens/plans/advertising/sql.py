@@ -1,6 +1,6 @@
 """The advertising reports, restated for DuckDB."""
 
-from cohortlens.plans.appearances.sql import finite_rows, half_even
+from cohortlens.plans.sql_parts import finite_rows, half_even
 
 
 def _number(text: str) -> str:

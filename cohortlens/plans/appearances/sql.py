@@ -1,36 +1,12 @@
 """The profiles and checks of the match table, restated for DuckDB."""
 
 from cohortlens.plans.appearances.columns import CATEGORIES, SUPPLIED_TOTALS
-from cohortlens.sources.schemas import SCHEMAS
-
-_TYPES = {field.name: field.dataType.simpleString() for field in SCHEMAS["appearances"]}
-_MEASURED = [name for name, kind in _TYPES.items() if kind in ("bigint", "double") and name != "row_id"]
-
-
-def finite_rows(table: str) -> str:
-    """A subquery over ``table`` in which NaN and infinities are null."""
-    doubles = [field.name for field in SCHEMAS[table] if field.dataType.simpleString() == "double"]
-    cleaned = ", ".join(f"CASE WHEN isfinite({name}) THEN {name} END AS {name}" for name in doubles)
-    return f"(SELECT * REPLACE ({cleaned}) FROM {table})"
-
-
-def pearson(x: str, y: str) -> str:
-    """The correlation over rows with both values, null when a side does not vary beyond rounding noise."""
-    both = f"FILTER ({x} IS NOT NULL AND {y} IS NOT NULL)"
-    varies = " AND ".join(f"max({side}) {both} - min({side}) {both} > 1e-13 * max(abs({side})) {both}" for side in (x, y))
-    return f"CASE WHEN {varies} THEN corr({x}, {y}) END"
-
-
-def half_even(numerator: str, denominator: str) -> str:
-    """The quotient of two whole numbers, the second one positive, rounded half to even in integer arithmetic."""
-    top, bottom = f"abs(({numerator})::HUGEINT)", f"nullif(({denominator})::HUGEINT, 0)"
-    return f"(sign({numerator}) * ({top} // {bottom} + (2 * ({top} % {bottom}) + {top} // {bottom} % 2 > {bottom})::INT))"
-
+from cohortlens.plans.sql_parts import column_types, numeric_summary
 
 _PRESENT = " UNION ALL ".join(
     f"""SELECT '{name}' AS column_name, {ordinal} AS ordinal, '{kind}' AS data_type, count(*) AS row_count,
         count({name}) {f"FILTER (NOT isnan({name}))" if kind == "double" else ""} AS present_count FROM appearances"""
-    for ordinal, (name, kind) in enumerate(_TYPES.items(), start=1)
+    for ordinal, (name, kind) in enumerate(column_types("appearances").items(), start=1)
 )
 
 APPEARANCE_COLUMN_PROFILE = f"""
@@ -38,13 +14,7 @@ SELECT *, row_count - present_count AS missing_count, sum(row_count - present_co
 FROM ({_PRESENT})
 """
 
-APPEARANCE_NUMERIC_SUMMARY = " UNION ALL ".join(
-    f"""SELECT '{name}' AS column_name, count(v) AS value_count, avg(v) AS mean, stddev_samp(v) AS std,
-        min(v) AS min_value, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median,
-        quantile_cont(v, 0.75) AS q3, max(v) AS max_value
-    FROM (SELECT {name}::DOUBLE AS v FROM appearances) WHERE isfinite(v)"""
-    for name in _MEASURED
-)
+APPEARANCE_NUMERIC_SUMMARY = numeric_summary("appearances")
 
 APPEARANCE_VALUE_COUNTS = " UNION ALL ".join(
     f"""SELECT '{name}' AS column_name, {name} AS value, count(*) AS row_count,

@@ -37,7 +37,8 @@ def overview(contracts: DataFrame) -> DataFrame:
 def search(contracts: DataFrame, name_fragment: str, positions: Sequence[str]) -> DataFrame:
     """Contracts in any of ``positions`` whose player's name contains the literal, case-sensitive fragment."""
     matches = F.col("player_name").contains(name_fragment) & F.col("position").isin(*positions)
-    return contracts.where(matches).select("row_id", "league", "player_name", "team_name", "position", "season", "salary_m")
+    shown = ["row_id", "league", "player_name", "team_name", "position", "season", "salary_m"]
+    return contracts.where(matches).select(*shown)
 
 
 def current_performance(contracts: DataFrame) -> DataFrame:

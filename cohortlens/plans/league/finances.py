@@ -15,7 +15,8 @@ from cohortlens.operators.rollup import summarise
 REVENUE_SOURCES = ("ticket_revenue_m", "sponsorship_revenue_m", "media_revenue_m", "merch_revenue_m")
 
 _PRICING = (
-    "row_id", "league", "team_name", "market_size", "season", "avg_attendance_pct", "avg_ticket_price", "total_revenue_m",
+    "row_id", "league", "team_name", "market_size", "season",
+    "avg_attendance_pct", "avg_ticket_price", "total_revenue_m",
 )
 
 

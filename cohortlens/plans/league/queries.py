@@ -10,6 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.execution import pin
+from cohortlens.operators.distribution import describe
+from cohortlens.operators.reshape import numeric_columns
 from cohortlens.plans.league import contracts, finances, ledgers
 from cohortlens.sources.release import publish
 from cohortlens.sources.tables import Source, load_table, read_table
@@ -65,6 +67,12 @@ def contract_overview(spark: SparkSession, source: Source) -> DataFrame:
     return contracts.overview(load_table(spark, source, "player_contracts"))
 
 
+def contract_numeric_summary(spark: SparkSession, source: Source) -> DataFrame:
+    """Seasons, ages, statistics and salaries described, with exact quartiles."""
+    signed = load_table(spark, source, "player_contracts").drop("row_id")
+    return describe(signed, numeric_columns(signed))
+
+
 def contract_search(
     spark: SparkSession, source: Source, name_fragment: str = "vane", positions: Sequence[str] = ("PG", "SG")
 ) -> DataFrame:

@@ -1,6 +1,6 @@
 """The league business reports, restated for DuckDB."""
 
-from cohortlens.plans.appearances.sql import finite_rows, pearson
+from cohortlens.plans.sql_parts import finite_rows, numeric_summary, pearson
 
 _SEASONS = finite_rows("team_seasons")
 _CONTRACTS = finite_rows("player_contracts")
@@ -25,7 +25,9 @@ FROM {_LATEST_SEASON} UNPIVOT INCLUDE NULLS (
 """
 
 PRICING_VS_DEMAND = f"""
-SELECT *, CASE [sign(round(avg_attendance_pct - mean_attendance_pct, 11)), sign(round(avg_ticket_price - mean_ticket_price, 11))]
+SELECT *, CASE [
+    sign(round(avg_attendance_pct - mean_attendance_pct, 11)), sign(round(avg_ticket_price - mean_ticket_price, 11))
+]
     WHEN [1, -1] THEN 'room_to_raise' WHEN [-1, 1] THEN 'overpriced'
     ELSE CASE WHEN avg_attendance_pct + avg_ticket_price IS NOT NULL THEN 'in_line' END
 END AS signal
@@ -60,6 +62,8 @@ SELECT position, false AS is_total, {_OVERVIEW} FROM {_CONTRACTS} WHERE position
 UNION ALL SELECT 'Total', true, {_OVERVIEW} FROM {_CONTRACTS}
 """
 
+CONTRACT_NUMERIC_SUMMARY = numeric_summary("player_contracts")
+
 CONTRACT_SEARCH = f"""
 SELECT row_id, league, player_name, team_name, position, season, salary_m
 FROM {_CONTRACTS} WHERE contains(player_name, 'vane') AND position IN ('PG', 'SG')

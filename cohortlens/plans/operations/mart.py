@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from graphlib import TopologicalSorter
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.execution import run_concurrently
@@ -14,10 +14,13 @@ from cohortlens.operators.constraints import Screening, check_constraints, check
 from cohortlens.operators.reshape import union_tagged
 from cohortlens.operators.rollup import summarise
 from cohortlens.plans.operations.schema import TABLES, feed_key
-from cohortlens.sources.release import Release
+from cohortlens.sources.release import Draft, Release
 
 Tables = Mapping[str, DataFrame]
 
+QUARANTINE = "quarantine"
+SUMMARY = "load_summary"
+
 
 def constraint_report(staging: Tables) -> DataFrame:
     """Every broken key, null, length and precision rule, by record and column."""
@@ -32,8 +35,8 @@ def orphan_report(staging: Tables) -> DataFrame:
     return check_foreign_keys(staging, list(TABLES.values())).withColumnRenamed("table_name", "mart_table")
 
 
-def load(spark: SparkSession, staging: Tables) -> tuple[dict[str, DataFrame], DataFrame]:
-    """The twelve numbered tables, and the quarantine of rejected records.
+def load(staging: Tables, release: Draft) -> Tables:
+    """Write the twelve numbered tables, the rejected records and a summary of both. Returns the stored tables.
 
     Parents load before their children, so a rejected gate takes its tiers and their sales with it. Tables that
     do not depend on each other load side by side.
@@ -43,14 +46,17 @@ def load(spark: SparkSession, staging: Tables) -> tuple[dict[str, DataFrame], Da
 
     def load_table(table: str) -> None:
         screening = Screening.of(staging[table], TABLES[table], loaded)
-        loaded[table], rejected[table] = screening.accepted(), screening.rejected()
+        loaded[table], rejected[table] = release.store(table, screening.accepted()), screening.rejected()
 
     order = TopologicalSorter({name: {key.parent for key in spec.foreign_keys} for name, spec in TABLES.items()})
     order.prepare()
     while ready := order.get_ready():
-        run_concurrently(spark, load_table, ready)
+        run_concurrently(release.spark, load_table, ready)
         order.done(*ready)
-    return loaded, union_tagged(rejected, "mart_table")
+
+    quarantine = union_tagged(rejected, "mart_table").distinct()
+    release.write(SUMMARY, lambda: load_summary(loaded, release.store(QUARANTINE, quarantine)))
+    return loaded
 
 
 def load_summary(loaded: Tables, quarantine: DataFrame) -> DataFrame:
@@ -66,7 +72,11 @@ def load_summary(loaded: Tables, quarantine: DataFrame) -> DataFrame:
         .join(summarise(quarantine, ["mart_table"], {"rejected_rows": "count(*)"}), "mart_table", "left")
         .fillna(0, ["rejected_rows"])
         .selectExpr(
-            "mart_table", "loaded_rows + rejected_rows AS offered_rows", "loaded_rows", "rejected_rows", "computed_total"
+            "mart_table",
+            "loaded_rows + rejected_rows AS offered_rows",
+            "loaded_rows",
+            "rejected_rows",
+            "computed_total",
         )
     )
 

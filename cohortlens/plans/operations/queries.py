@@ -29,16 +29,13 @@ def event_mart_job(
     Rejected records go to ``quarantine`` with their reasons. With a ``database``, the tables are also registered
     in the catalog.
     """
-    loaded, quarantine = mart.load(spark, Staging(spark, source))
     with publish(spark, output) as release:
-        release.write("quarantine", quarantine)
+        loaded = mart.load(Staging(spark, source), release)
         for name, report in reports.BUSINESS_REPORTS.items():
             release.write(name, partial(report, reports.Star(loaded)))
-        for name, table in loaded.items():
-            release.write(name, table)
     if database:
         mart.register(release, database)
-    return mart.load_summary({name: release.read(name) for name in loaded}, release.read("quarantine"))
+    return release.read(mart.SUMMARY)
 
 
 def incident_identity_append(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:

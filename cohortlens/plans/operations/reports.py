@@ -97,7 +97,8 @@ def sponsor_totals(star: Star) -> DataFrame:
     """Revenue per sponsor, largest first. Members with the same name, category and tier are one sponsor."""
     sponsor = ["sponsor_name", "category", "sponsorship_tier"]
     bookings = star.fact("fact_sponsorship_revenue", "sponsor_id", "amount")
-    members = summarise(bookings, ["sponsor_id"], {"amount": "sum(amount)"}).join(star.dimension("dim_sponsor"), "sponsor_id")
+    booked = summarise(bookings, ["sponsor_id"], {"amount": "sum(amount)"})
+    members = booked.join(star.dimension("dim_sponsor"), "sponsor_id")
     totals = summarise(members, sponsor, {"total_sponsorship_revenue": _money("sum(amount)")})
     return number_rows(totals, _largest_first("total_sponsorship_revenue", *sponsor)).select("place", *totals.columns)
 
@@ -116,10 +117,11 @@ def incident_responses(star: Star) -> DataFrame:
         {
             "incident_count": "sum(incidents)",
             # A narrow dividend leaves the quotient enough decimals that it is only ever rounded once.
-            "avg_response_minutes": "CAST(try_divide(CAST(sum(minutes) AS decimal(20,2)), sum(timed)) AS decimal(38,6))",
+            "avg_response_minutes": "try_divide(sum(minutes)::decimal(20,2), sum(timed))::decimal(38,6)",
         },
     )
-    return number_rows(cells, _largest_first("avg_response_minutes", "gate_name", *kind)).select("place", *cells.columns)
+    slowest_first = _largest_first("avg_response_minutes", "gate_name", *kind)
+    return number_rows(cells, slowest_first).select("place", *cells.columns)
 
 
 def budget_lines(star: Star) -> DataFrame:
@@ -131,7 +133,8 @@ def budget_lines(star: Star) -> DataFrame:
         .selectExpr("source_id AS record_id", "department_name", *amounts)
         .withColumn("variance_pct", variance_pct(F.col("variance_amount"), F.col("budgeted_amount")))
     )
-    return number_rows(lines, _largest_first("variance_pct", "record_id")).select("record_id", "place", *lines.columns[1:])
+    placed = number_rows(lines, _largest_first("variance_pct", "record_id"))
+    return placed.select("record_id", "place", "department_name", *amounts, "variance_pct")
 
 
 def revenue_totals(star: Star) -> DataFrame:

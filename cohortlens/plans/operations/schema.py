@@ -40,7 +40,12 @@ FEEDS = {
         TableSpec(
             "fact_gate_entries",
             "entry_id",
-            [_GATE, Field.integer("entry_hour"), Field.integer("fans_entered"), Field.decimal("avg_wait_time_minutes", 5)],
+            [
+                _GATE,
+                Field.integer("entry_hour"),
+                Field.integer("fans_entered"),
+                Field.decimal("avg_wait_time_minutes", 5),
+            ],
         ),
     ),
     "security_incidents": (
@@ -74,7 +79,11 @@ FEEDS = {
         TableSpec(
             "fact_sponsorship_revenue",
             "revenue_id",
-            [Field.foreign_key("sponsor_id", "dim_sponsor"), Field.text("revenue_category", 50), Field.decimal("amount", 14)],
+            [
+                Field.foreign_key("sponsor_id", "dim_sponsor"),
+                Field.text("revenue_category", 50),
+                Field.decimal("amount", 14),
+            ],
         ),
     ),
     "ops_costs": (

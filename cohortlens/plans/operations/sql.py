@@ -110,7 +110,9 @@ EVENT_MART_JOB = f"{WITH_STAGING}, {_LOADED} " + " UNION ALL ".join(
 INCIDENT_IDENTITY_APPEND = """
 SELECT incident_id, row_number() OVER (ORDER BY quarter NULLS LAST, incident_id) AS identity,
     dense_rank() OVER (ORDER BY quarter NULLS LAST)::INT AS batch_no, gate_id, incident_type, severity
-FROM (SELECT DISTINCT *, date_trunc('quarter', make_timestamp(epoch_us(occurred_at))) AS quarter FROM security_incidents)
+FROM (
+    SELECT DISTINCT *, date_trunc('quarter', make_timestamp(epoch_us(occurred_at))) AS quarter FROM security_incidents
+)
 """
 
 TICKET_REVENUE_BY_TIER = f"""
@@ -144,7 +146,8 @@ FROM fact_concessions_sales GROUP BY category
 SPONSOR_REVENUE = f"""
 {WITH_STAGING}
 SELECT row_number() OVER (
-        ORDER BY sum(amount) DESC NULLS LAST, sponsor_name NULLS LAST, s.category NULLS LAST, sponsorship_tier NULLS LAST
+        ORDER BY sum(amount) DESC NULLS LAST,
+            sponsor_name NULLS LAST, s.category NULLS LAST, sponsorship_tier NULLS LAST
     ) AS place,
     sponsor_name, s.category, sponsorship_tier, sum(amount) AS total_sponsorship_revenue
 FROM fact_sponsorship_revenue JOIN dim_sponsor s ON sponsor_id = member_id

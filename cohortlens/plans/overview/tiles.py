@@ -23,7 +23,8 @@ def headline_tiles(players: DataFrame, finals: DataFrame) -> DataFrame:
             "total_goals": total("total_goals"),
         },
     )
-    years = summarise(finals, ["year"], {"games": "count(*)", "cost_k": "avg(ad_cost) / 1e3", "viewers_m": "max(viewers_m)"})
+    yearly = {"games": "count(*)", "cost_k": "avg(ad_cost) / 1e3", "viewers_m": "max(viewers_m)"}
+    years = summarise(finals, ["year"], yearly)
     advertising = {
         "games": F.expr(total("games")),
         "first_year": F.min("year"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.execution import pin
 from cohortlens.operators.distribution import histogram, skewness
-from cohortlens.operators.percentiles import approx_percentile_rank
+from cohortlens.operators.percentiles import approx_cohort_percentiles
 from cohortlens.plans.appearances.columns import IDENTITY, RATED, SUMMED
 from cohortlens.plans.players import market, scores
 from cohortlens.plans.players.rollup import PER_90, player_table
@@ -45,14 +45,14 @@ def player_value_scores(spark: SparkSession, source: Source) -> DataFrame:
 
 def approx_value_scores(spark: SparkSession, source: Source) -> DataFrame:
     """Value scores from quantile sketches instead of sorts, within half a point of the exact ones."""
-    estimates = scores.value_scores(_scorable(spark, source), approx_percentile_rank)
+    estimates = scores.value_scores(_scorable(spark, source), approx_cohort_percentiles)
     return estimates.select("player_id", "position", "value_score")
 
 
 def value_score_leaderboards(spark: SparkSession, source: Source) -> DataFrame:
     """The fifteen best players, the eight best of each position, and each team's best."""
     scored = scores.with_scores(_scorable(spark, source, "player_name", "team"))
-    return scores.leaderboards(pin(scored.select("player_id", "player_name", "team", "position", "value_score")))
+    return scores.leaderboards(pin(scored.select(*scores.BOARD_COLUMNS)))
 
 
 def score_rating_correlations(spark: SparkSession, source: Source) -> DataFrame:

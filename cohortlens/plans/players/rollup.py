@@ -35,6 +35,6 @@ def player_table(appearances: DataFrame, extra: Measures | None = None) -> DataF
     Rates divide totals by total minutes, so a substitute's short outing weighs little. Spark reads and computes
     only the columns that are selected from the result.
     """
-    measures = {**firsts(IDENTITY, "row_id"), **totals(appearances, SUMMED), **means(appearances, RATED), **(extra or {})}
+    measures = firsts(IDENTITY, "row_id") | totals(appearances, SUMMED) | means(appearances, RATED) | dict(extra or {})
     players = entity_rollup(appearances, "player_id", measures, distinct={"matches_played": "match_id"})
     return exposure_rates(players, PER_90, "minutes_played", per=90)

@@ -34,6 +34,7 @@ WEIGHTS = {
     "Goalkeeper": {"shot_stopping": 0.55, "pass_accuracy": 0.20, "score_reliability": 0.25},
 }
 
+BOARD_COLUMNS = ("player_id", "player_name", "team", "position", "value_score")
 OVERALL_BOARD_SIZE = 15
 POSITION_BOARD_SIZE = 8
 
@@ -78,10 +79,10 @@ def metric_percentiles(players: DataFrame) -> DataFrame:
     )
 
 
-def value_scores(players: DataFrame, rank: Ranker = percentile_rank) -> DataFrame:
+def value_scores(players: DataFrame, rank: Ranker = cohort_percentiles) -> DataFrame:
     """The five category scores and the ``value_score``, which is null for an unknown position or a missing term."""
     keys = players.selectExpr("player_id", "position", *(f"{sql} AS {name}" for name, sql in _RANK_KEYS.items()))
-    percentiles = cohort_percentiles(keys, "player_id", "position", list(_RANK_KEYS), rank)
+    percentiles = rank(keys, "player_id", "position", list(_RANK_KEYS))
     score = cohort_weighted_score("position", WEIGHTS).alias("value_score")
     return category_scores(percentiles, CATEGORIES).select("player_id", "position", *CATEGORIES, score)
 
@@ -93,7 +94,7 @@ def with_scores(players: DataFrame) -> DataFrame:
 
 def leaderboards(scored: DataFrame) -> DataFrame:
     """The best players 'overall', in each 'position', and each team's best ('team_best'). Pin ``scored`` first."""
-    ranked = scored.where("value_score IS NOT NULL").select("player_id", "player_name", "team", "position", "value_score")
+    ranked = scored.where("value_score IS NOT NULL").select(*BOARD_COLUMNS)
     order = [F.round("value_score", 9).desc(), "player_id"]
     boards = {
         "overall": top_k(ranked, order, OVERALL_BOARD_SIZE),

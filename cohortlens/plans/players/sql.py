@@ -1,9 +1,9 @@
 """The player analyses, restated for DuckDB."""
 
 from cohortlens.plans.appearances.columns import IDENTITY, RATED, SUMMED
-from cohortlens.plans.appearances.sql import finite_rows, pearson
 from cohortlens.plans.players.market import VALUE_METRICS
 from cohortlens.plans.players.rollup import PER_90
+from cohortlens.plans.sql_parts import correlation_matrix, finite_rows, pearson, unpivoted
 
 
 def summed(name: str) -> str:
@@ -21,7 +21,8 @@ FROM {finite_rows("appearances")} WHERE player_id IS NOT NULL GROUP BY player_id
 """
 
 PLAYERS = f"""
-SELECT *, {", ".join(f"coalesce(({total}) / nullif(minutes_played, 0) * 90, 0) AS {rate}" for rate, total in PER_90.items())}
+SELECT *,
+    {", ".join(f"coalesce(({total}) / nullif(minutes_played, 0) * 90, 0) AS {rate}" for rate, total in PER_90.items())}
 FROM ({PLAYER_ROLLUP})
 """
 
@@ -46,7 +47,10 @@ _RANKED = {
     "stamina_score": ("stamina_score", "stamina"),
     "matches_played": ("matches_played", "matches_played"),
     "cards_p90_inverse": ("max(cards_p90) OVER () - cards_p90", "0 - cards_p90"),
-    "shot_stopping": ("NULL", "CASE WHEN faced > 0 THEN coalesce(saves * saved / nullif(minutes_played * faced, 0), 0) END"),
+    "shot_stopping": (
+        "NULL",
+        "CASE WHEN faced > 0 THEN coalesce(saves * saved / nullif(minutes_played * faced, 0), 0) END",
+    ),
 }
 _LONG = " UNION ALL ".join(
     f"""SELECT player_id, '{metric}' AS metric, position, ({value})::DOUBLE AS metric_value, ({key})::DOUBLE AS sort_key
@@ -85,7 +89,9 @@ SELECT player_id, position, att AS score_attacking, cre AS score_creativity, def
     END AS value_score
 FROM (
     SELECT player_id, position,
-        avg(percentile) FILTER (metric IN ('goals_p90', 'assists_p90', 'xg_p90', 'xa_p90', 'shots_on_target_p90')) AS att,
+        avg(percentile) FILTER (
+            metric IN ('goals_p90', 'assists_p90', 'xg_p90', 'xa_p90', 'shots_on_target_p90')
+        ) AS att,
         avg(percentile) FILTER (metric IN ('key_passes_p90', 'successful_dribbles_p90', 'pass_accuracy')) AS cre,
         avg(percentile) FILTER (
             metric IN ('tackles_p90', 'interceptions_p90', 'clearances_p90', 'blocks_p90', 'recoveries_p90')
@@ -111,28 +117,16 @@ SELECT board, player_id, place, player_name, team, position, label, value_score
 FROM (
     (SELECT 'overall' AS board, row_number() OVER ({_BEST_FIRST}) AS place, * FROM scored QUALIFY place <= 15)
     UNION ALL
-    (SELECT 'position', row_number() OVER (PARTITION BY position {_BEST_FIRST}) AS place, * FROM scored QUALIFY place <= 8)
+    (
+        SELECT 'position', row_number() OVER (PARTITION BY position {_BEST_FIRST}) AS place, *
+        FROM scored QUALIFY place <= 8
+    )
     UNION ALL
     SELECT 'team_best', row_number() OVER ({_BEST_FIRST}), *
     FROM (SELECT * FROM scored WHERE team IS NOT NULL QUALIFY row_number() OVER (PARTITION BY team {_BEST_FIRST}) = 1)
 )
 """
 
-
-def correlation_matrix(rows: str, key: str, measures: tuple[str, ...], count: str) -> str:
-    """Every ordered pair of ``measures``, with the number of ``rows`` that have both and their correlation."""
-    return f"""
-    WITH names AS (SELECT unnest({list(measures)}) AS measure),
-    long AS MATERIALIZED (
-        SELECT {key} AS id, unnest({list(measures)}) AS measure, unnest([{", ".join(measures)}]::DOUBLE[]) AS v FROM ({rows})
-        UNION ALL SELECT NULL, measure, NULL FROM names
-    )
-    SELECT a.measure AS measure_a, b.measure AS measure_b, count(a.v + b.v) AS {count},
-        {pearson("a.v", "b.v")} AS correlation
-    FROM long a JOIN long b ON a.id IS NOT DISTINCT FROM b.id GROUP BY a.measure, b.measure
-    """
-
-
 SCORE_RATING_CORRELATIONS = correlation_matrix(
     SCORED_PLAYERS, "player_id", ("value_score", "player_rating", "performance_score"), "players"
 )
@@ -173,14 +167,15 @@ FROM (VALUES ('raw'), ('log')) scales(scale) LEFT JOIN ({_SCALED_VALUES}) USING
 VALUE_DRIVERS = f"""
 WITH long AS (
     SELECT position, CASE WHEN market_value_eur >= 0 THEN ln(1 + market_value_eur::DOUBLE) END AS y,
-        unnest({list(VALUE_METRICS)}) AS metric, unnest([{", ".join(VALUE_METRICS)}]::DOUBLE[]) AS x
+        {unpivoted(VALUE_METRICS, "metric", "x")}
     FROM ({PLAYERS})
 ),
 cells AS (
     SELECT cohort, unnest({list(VALUE_METRICS)}) AS metric
     FROM (SELECT unnest(['all', 'Goalkeeper', 'Defender', 'Midfielder', 'Forward']) AS cohort)
 )
-SELECT *, row_number() OVER (PARTITION BY cohort ORDER BY round(abs(correlation), 9) DESC NULLS LAST, metric)::INT AS place
+SELECT *,
+    row_number() OVER (PARTITION BY cohort ORDER BY round(abs(correlation), 9) DESC NULLS LAST, metric)::INT AS place
 FROM (
     SELECT cohort, cells.metric, count(x + y) AS players, {pearson("x", "y")} AS correlation
     FROM cells LEFT JOIN long ON cells.metric = long.metric AND cohort IN ('all', position)

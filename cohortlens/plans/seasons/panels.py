@@ -77,6 +77,11 @@ def _per_selection(sums: DataFrame) -> DataFrame:
     )
 
 
+def selected(panel: DataFrame, selection: str | int | None) -> DataFrame:
+    """A panel's rows for 'all' or for one season. Without a selection, those of every selection."""
+    return panel if selection is None else panel.where(F.col("selection") == str(selection))
+
+
 def headlines(sums: DataFrame) -> DataFrame:
     """The tiles at the top of the dashboard, as figures and as the labels that it shows."""
     exact = summarise(
@@ -101,6 +106,7 @@ def headlines(sums: DataFrame) -> DataFrame:
         compact_currency(F.col("tickets"), "$", million_digits=2).alias("ticket_label"),
         compact_currency(F.col("gameday"), "$", million_digits=2).alias("gameday_label"),
         percent_label(F.col("fullness")).alias("capacity_label"),
+        F.format_number("attendance", 0).alias("attendance_label"),
     )
 
 
@@ -120,10 +126,11 @@ def opponents(sums: DataFrame) -> DataFrame:
         .selectExpr("*", "stack(2, label, false, 'Total', true) AS (opponent, is_total)")
         .where("is_total OR entries > 0")
     )
-    table = summarise(lines, [*_SELECTION, "opponent", "is_total"], {"games": "sum(entries)", "attendance": "sum(attendance)"})
+    measures = {"games": "sum(entries)", "attendance": "sum(attendance)"}
+    table = summarise(lines, [*_SELECTION, "opponent", "is_total"], measures)
     in_dictionary = F.collate("opponent", "UNICODE").asc_nulls_last()
     order = Window.partitionBy(*_SELECTION).orderBy("is_total", in_dictionary, "opponent")
-    return table.select(*_SELECTION, F.row_number().over(order).alias("place"), *table.columns[len(_SELECTION) :])
+    return table.select(*_SELECTION, F.row_number().over(order).alias("place"), "opponent", "is_total", *measures)
 
 
 def capacity_by_season(sums: DataFrame) -> DataFrame:

@@ -24,17 +24,17 @@ def season_dashboard_job(spark: SparkSession, source: Source, output: str | None
         release.write("revenue", lambda: panels.revenue_breakdown(sums))
         release.write("opponents", lambda: panels.opponents(sums))
         release.write("capacity_by_season", lambda: panels.capacity_by_season(sums))
-    return release.read("headlines")
+    return release.read("headlines").drop("attendance_label")
 
 
-def season_revenue_breakdown(spark: SparkSession, source: Source) -> DataFrame:
-    """Ticket revenue by tier and gameday revenue by category, for every dashboard selection."""
-    return panels.revenue_breakdown(_subtotals(spark, source))
+def season_revenue_breakdown(spark: SparkSession, source: Source, selection: str | int | None = None) -> DataFrame:
+    """Ticket revenue by tier and gameday revenue by category, for every dashboard selection or for one."""
+    return panels.selected(panels.revenue_breakdown(_subtotals(spark, source)), selection)
 
 
-def opponent_attendance(spark: SparkSession, source: Source) -> DataFrame:
-    """Games and attendance by opponent in dictionary order with a total row, for every dashboard selection."""
-    return panels.opponents(_subtotals(spark, source))
+def opponent_attendance(spark: SparkSession, source: Source, selection: str | int | None = None) -> DataFrame:
+    """Games and attendance by opponent in dictionary order with a total row, for every selection or for one."""
+    return panels.selected(panels.opponents(_subtotals(spark, source)), selection)
 
 
 def season_capacity_trend(spark: SparkSession, source: Source) -> DataFrame:

@@ -1,6 +1,6 @@
 """The season dashboard's panels, restated for DuckDB."""
 
-from cohortlens.plans.service.sql import JSON_OBJECT, elements, typed
+from cohortlens.plans.sql_parts import JSON_OBJECT, elements, typed
 
 _EXACT = "DECIMAL(30,12)"
 
@@ -15,7 +15,9 @@ _LISTS = " UNION ALL ".join(
 )
 
 _WITH_SELECTIONS = f"""
-WITH documents AS (SELECT * FROM (SELECT document_id, school, {JSON_OBJECT} AS doc FROM season_documents) WHERE doc IS NOT NULL),
+WITH documents AS (
+    SELECT * FROM (SELECT document_id, school, {JSON_OBJECT} AS doc FROM season_documents) WHERE doc IS NOT NULL
+),
 entries AS MATERIALIZED ({_LISTS}),
 selections AS (
     SELECT document_id, 'all' AS selection FROM documents
@@ -49,14 +51,17 @@ sums AS (
 SELECT document_id, selection, school, tickets::DOUBLE AS ticket_revenue, gameday::DOUBLE AS gameday_revenue,
     games, attendance, capacity / greatest(games, 1) AS avg_capacity,
     {_dollars("tickets")} AS ticket_label, {_dollars("gameday")} AS gameday_label,
-    (round((capacity * 1000000000)::HUGEINT / (greatest(games, 1) * 1000000)) / 10)::DECIMAL(30,1) || '%' AS capacity_label
+    (round((capacity * 1000000000)::HUGEINT / (greatest(games, 1) * 1000000)) / 10)::DECIMAL(30,1) || '%'
+        AS capacity_label
 FROM sums JOIN documents USING (document_id)
 """
 
 SEASON_REVENUE_BREAKDOWN = f"""
 {_WITH_SELECTIONS}
 SELECT document_id, selection, panel,
-    row_number() OVER (PARTITION BY document_id, selection, panel ORDER BY sum(revenue) DESC, label NULLS LAST)::INT AS place,
+    row_number() OVER (
+        PARTITION BY document_id, selection, panel ORDER BY sum(revenue) DESC, label NULLS LAST
+    )::INT AS place,
     label, sum(revenue)::DOUBLE AS revenue
 FROM chosen WHERE panel != 'games' GROUP BY document_id, selection, panel, label
 """
@@ -71,7 +76,8 @@ SELECT document_id, selection,
     )::INT AS place,
     opponent, is_total, games, attendance::BIGINT AS attendance
 FROM (
-    SELECT document_id, selection, label AS opponent, false AS is_total, count(*) AS games, sum(attendance) AS attendance
+    SELECT document_id, selection, label AS opponent, false AS is_total,
+        count(*) AS games, sum(attendance) AS attendance
     FROM games GROUP BY document_id, selection, label
     UNION ALL
     SELECT document_id, selection, 'Total', true, count(panel), coalesce(sum(attendance), 0)

@@ -115,7 +115,8 @@ def roster_documents(responses: DataFrame) -> DataFrame:
 
 def roster_players(documents: DataFrame) -> DataFrame:
     """One row per player of each complete roster in :func:`roster_documents`."""
-    players = documents.where("is_complete").selectExpr("league", "team_id", "explode(players) AS player")
+    # A filter would be pushed below the list's construction, and repeat it.
+    players = documents.selectExpr("league", "team_id", "explode(IF(is_complete, players, NULL)) AS player")
     return players.selectExpr("league", "team_id", *read_fields("player", ROSTER_PLAYER))
 
 
@@ -149,6 +150,7 @@ def squad_players(responses: DataFrame) -> DataFrame:
 def squad_lists(responses: DataFrame) -> DataFrame:
     """Per squad response: its high scorers, its guards, the two ends of its list and its most efficient player."""
     players = F.col("players")
+    guards = filter_pluck(players, lambda player: player["position"].isin(*GUARD_POSITIONS), "name")
     return (
         _squads(responses)
         .selectExpr("response_id", "team", f"{read_records('document', '$.players', SQUAD_PLAYER)} AS players")
@@ -158,7 +160,7 @@ def squad_lists(responses: DataFrame) -> DataFrame:
             "team",
             F.size(players).alias("player_count"),
             filter_pluck(players, lambda player: player["ppg"] > HIGH_SCORING_PPG, "name").alias("high_scorers"),
-            F.sort_array(filter_pluck(players, lambda player: player["position"].isin(*GUARD_POSITIONS), "name")).alias("guards"),
+            F.sort_array(guards).alias("guards"),
             F.expr("try_element_at(players, 1).name AS first_player"),
             F.expr("try_element_at(players, -1).name AS last_player"),
             F.expr("best.per AS best_per"),

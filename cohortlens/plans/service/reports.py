@@ -28,7 +28,8 @@ _GROUP_MEANS = {
 
 def team_standings(teams: DataFrame, standings: DataFrame) -> DataFrame:
     """The teams that have standings, with those and their point difference."""
-    return teams.join(standings.drop("team_abbr"), TEAM_KEY).selectExpr("*", "points_for - points_against AS point_diff")
+    paired = teams.join(standings.drop("team_abbr"), TEAM_KEY)
+    return paired.selectExpr("*", "points_for - points_against AS point_diff")
 
 
 def rankings(table: DataFrame) -> DataFrame:
@@ -66,7 +67,8 @@ def team_players(rosters: DataFrame, teams: DataFrame) -> DataFrame:
 
 def with_standings(players: DataFrame, standings: DataFrame) -> DataFrame:
     """Add each player's team's place and record, null where the standings lack the team."""
-    return players.join(standings.select(*TEAM_KEY, "conference", "division", "wins", "losses", "win_pct"), TEAM_KEY, "left")
+    records = standings.select(*TEAM_KEY, "conference", "division", "wins", "losses", "win_pct")
+    return players.join(records, TEAM_KEY, "left")
 
 
 def skipped_teams(teams: DataFrame, roster_documents: DataFrame, responses: DataFrame) -> DataFrame:
@@ -85,7 +87,9 @@ def skipped_teams(teams: DataFrame, roster_documents: DataFrame, responses: Data
     attempts = judged(roster_responses(responses)).drop("body", "document")
     last_attempts = best_per_group(attempts, TEAM_KEY, newest_first())
     return skipped.join(last_attempts, TEAM_KEY, "left").selectExpr(
-        *TEAM_KEY, "display_name", "IF(NOT is_complete, 'player_without_id', coalesce(outcome, 'never_requested')) AS reason"
+        *TEAM_KEY,
+        "display_name",
+        "IF(NOT is_complete, 'player_without_id', coalesce(outcome, 'never_requested')) AS reason",
     )
 
 

@@ -1,22 +1,6 @@
 """The flattened service documents and their reports, restated for DuckDB."""
 
-from cohortlens.plans.appearances.sql import half_even, pearson
-
-_WHOLE = "'BIGINT', 'UBIGINT'"
-_NUMBER = f"{_WHOLE}, 'DOUBLE'"
-
-JSON_OBJECT = "CASE WHEN json_valid(body) THEN CASE WHEN json_type(body) = 'OBJECT' THEN body::JSON END END"
-
-
-def typed(node: str, path: str, sql_type: str, kinds: str | None = None) -> str:
-    """The JSON value at ``path`` as ``sql_type``, null when it is absent or not of one of ``kinds``."""
-    kinds = kinds or {"VARCHAR": f"'VARCHAR', {_NUMBER}", "INT": _WHOLE, "BIGINT": _WHOLE}.get(sql_type, _NUMBER)
-    return f"CASE WHEN json_type({node}, '{path}') IN ({kinds}) THEN try_cast({node} ->> '{path}' AS {sql_type}) END"
-
-
-def elements(node: str, path: str) -> str:
-    """The elements of the JSON list at ``path``, none when it is not a list."""
-    return f"CASE WHEN json_type({node}, '{path}') = 'ARRAY' THEN json_extract({node}, '{path}[*]') ELSE [] END"
+from cohortlens.plans.sql_parts import JSON_OBJECT, elements, half_even, pearson, typed
 
 
 def _text(node: str, path: str) -> str:
@@ -48,16 +32,22 @@ SELECT league, {_text("t", "$.team.id")} AS team_id, {_text("t", "$.team.abbrevi
     {_text("t", "$.team.displayName")} AS display_name, {_text("t", "$.team.shortDisplayName")} AS short_name,
     {_text("t", "$.team.location")} AS location, {_text("t", "$.team.name")} AS nickname,
     coalesce({_text("t", "$.team.color")}, '') AS color, coalesce({_text("t", "$.team.logos[0].href")}, '') AS logo_url
-FROM (SELECT league, unnest({elements("doc", "$.sports[0].leagues[0].teams")}) AS t FROM {_CURRENT} WHERE endpoint = 'teams')
+FROM (
+    SELECT league, unnest({elements("doc", "$.sports[0].leagues[0].teams")}) AS t
+    FROM {_CURRENT} WHERE endpoint = 'teams'
+)
 """
 
 STANDINGS_SNAPSHOTS = f"""
-WITH conferences AS (SELECT *, unnest({elements("doc", "$.children")}) AS c FROM {_CURRENT} WHERE endpoint = 'standings'),
+WITH conferences AS (
+    SELECT *, unnest({elements("doc", "$.children")}) AS c FROM {_CURRENT} WHERE endpoint = 'standings'
+),
 divisions AS (SELECT *, unnest({elements("c", "$.children")}) AS d FROM conferences),
 entries AS (SELECT *, unnest({elements("d", "$.standings.entries")}) AS entry FROM divisions)
 SELECT league, {_text("entry", "$.team.id")} AS team_id, {_text("entry", "$.team.abbreviation")} AS team_abbr,
     {_text("c", "$.name")} AS conference, {_text("d", "$.name")} AS division,
-    coalesce({_stat("wins")}, 0) AS wins, coalesce({_stat("losses")}, 0) AS losses, coalesce({_stat("ties")}, 0) AS ties,
+    coalesce({_stat("wins")}, 0) AS wins, coalesce({_stat("losses")}, 0) AS losses,
+    coalesce({_stat("ties")}, 0) AS ties,
     coalesce({_stat("winPercent")}, 0) AS win_pct, coalesce({_stat("pointsFor")}, 0) AS points_for,
     coalesce({_stat("pointsAgainst")}, 0) AS points_against, {_stat("streak")} AS streak, response_id, fetched_at
 FROM entries
@@ -96,7 +86,9 @@ SELECT p.*, conference, division, wins, losses, win_pct
 FROM ({_TEAM_PLAYERS}) p LEFT JOIN ({API_STANDINGS_FLAT}) USING (league, team_id)
 """
 
-_REQUESTS = f"(SELECT *, 'teams/' || team_id || '/roster' AS endpoint FROM ({API_TEAMS_FLAT}) WHERE team_id IS NOT NULL)"
+_REQUESTS = f"""(
+    SELECT *, 'teams/' || team_id || '/roster' AS endpoint FROM ({API_TEAMS_FLAT}) WHERE team_id IS NOT NULL
+)"""
 
 ROSTER_FETCH = f"""
 SELECT DISTINCT league, team_id, CASE WHEN outcome IS NULL THEN 404 ELSE status END AS status,
@@ -113,7 +105,8 @@ FROM {_REQUESTS} JOIN ({_LISTED_PLAYERS}) USING (league, team_id) WHERE player_i
 """
 
 STANDINGS_RANKINGS = f"""
-SELECT league, team_id, display_name, conference, division, wins, losses, win_pct, points_for, points_against, point_diff,
+SELECT league, team_id, display_name, conference, division,
+    wins, losses, win_pct, points_for, points_against, point_diff,
     rank() OVER (PARTITION BY league ORDER BY win_pct DESC)::INT AS win_pct_rank,
     rank() OVER (PARTITION BY league ORDER BY point_diff DESC)::INT AS point_diff_rank,
     win_pct_rank <= 10 AS top_ten
@@ -141,7 +134,8 @@ FROM teams WHERE division IS NOT NULL GROUP BY league, conference, division
 """
 
 ROSTER_TEAM_SUMMARY = f"""
-SELECT league, display_name, count(*) AS roster_size, {_mean("age", 1)} AS avg_age, {_mean("experience", 1)} AS avg_experience
+SELECT league, display_name, count(*) AS roster_size,
+    {_mean("age", 1)} AS avg_age, {_mean("experience", 1)} AS avg_experience
 FROM ({_TEAM_PLAYERS}) WHERE display_name IS NOT NULL GROUP BY league, display_name
 """
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from cohortlens.functions.aggregates import total
 from cohortlens.operators.bootstrap import trend_bands
 from cohortlens.operators.correlation import correlation_matrix, pair_statistics
-from cohortlens.operators.distribution import density
+from cohortlens.operators.distribution import density, histogram
 from cohortlens.operators.rollup import entity_rollup, firsts, means, summarise, totals
 from cohortlens.plans.appearances.columns import MATCH_COUNTS
 
@@ -31,11 +31,12 @@ BANDED_TRENDS = (
     ("avg_save_percentage", "clean_sheet"),
 )
 DENSITY_POINTS = 200
+HISTOGRAM_BINS = 10
 
 
 def team_totals(appearances: DataFrame) -> DataFrame:
     """Per team, the sum of each match count and the mean of each share."""
-    return entity_rollup(appearances, "team", {**totals(appearances, MATCH_COUNTS), **means(appearances, SHARES, "avg_")})
+    return entity_rollup(appearances, "team", totals(appearances, MATCH_COUNTS) | means(appearances, SHARES, "avg_"))
 
 
 def team_profiles(appearances: DataFrame) -> DataFrame:
@@ -63,6 +64,12 @@ def pairwise_trends(teams: DataFrame) -> DataFrame:
     )
 
 
+def histograms(teams: DataFrame) -> DataFrame:
+    """Teams per band of each selected measure."""
+    bins = histogram(teams, SELECTED, HISTOGRAM_BINS)
+    return bins.withColumnsRenamed({"column_name": "measure", "value_count": "teams"})
+
+
 def densities(teams: DataFrame) -> DataFrame:
     """A smooth distribution curve for each selected measure."""
     return density(teams, SELECTED, DENSITY_POINTS).withColumnRenamed("column_name", "measure")

@@ -34,11 +34,10 @@ def team_exploration_job(spark: SparkSession, source: Source, output: str | None
     with publish(spark, output) as release:
         release.write("missing_values", lambda: column_profile(raw))
         release.write("numeric_summary", lambda: numeric_summary(appearances))
-        teams = pin(profile.team_profiles(appearances))
-        release.write("team_profiles", teams)
+        teams = release.store("team_profiles", profile.team_profiles(appearances))
         release.write("correlation_matrix", lambda: profile.correlations(teams))
         release.write("pairwise_trends", lambda: profile.pairwise_trends(teams))
-    return release.read("team_profiles")
+    return teams
 
 
 def team_value_regression_job(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -46,8 +45,7 @@ def team_value_regression_job(spark: SparkSession, source: Source, output: str |
     appearances = load_table(spark, source, "appearances")
     with publish(spark, output) as release:
         release.write("exposure_confound", lambda: screening.exposure_confound(appearances))
-        teams = pin(screening.team_means(appearances))
-        release.write("team_means", teams)
+        teams = release.store("team_means", screening.team_means(appearances))
         release.write("feature_screening", lambda: screening.feature_ranking(teams))
         release.write("redundant_pairs", lambda: screening.redundant_features(teams, screening.leading_features(teams)))
         release.write("inflation_factors", lambda: screening.inflation_report(teams, FEATURES))
@@ -69,10 +67,17 @@ def team_radar(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def team_vs_average(spark: SparkSession, source: Source) -> DataFrame:
-    """Every team beside the tournament average. Filter it to two members for a head-to-head."""
+    """Every team beside the tournament average, raw and as a percent of it."""
     return squads.against_average(pin(_squads(spark, source)))
 
 
+def team_head_to_head(
+    spark: SparkSession, source: Source, team: str | None = None, rival: str | None = None
+) -> DataFrame:
+    """One team against a rival or the tournament average, on a scale that all five measures share."""
+    return squads.head_to_head(pin(_squads(spark, source)), team, rival)
+
+
 def team_correlation_matrix(spark: SparkSession, source: Source) -> DataFrame:
     """All 32 team totals and averages correlated with each other."""
     return profile.correlations(_totals(spark, source))
@@ -83,6 +88,11 @@ def team_pairwise_trends(spark: SparkSession, source: Source) -> DataFrame:
     return profile.pairwise_trends(_totals(spark, source))
 
 
+def team_stat_histograms(spark: SparkSession, source: Source) -> DataFrame:
+    """Ten equal bins for each of eleven selected team measures."""
+    return profile.histograms(pin(_totals(spark, source).select(*profile.SELECTED)))
+
+
 def team_stat_density(spark: SparkSession, source: Source) -> DataFrame:
     """A smooth distribution curve for each of eleven selected team measures."""
     return profile.densities(pin(_totals(spark, source).select(*profile.SELECTED)))

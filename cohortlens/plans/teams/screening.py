@@ -21,7 +21,7 @@ INFLATION_LIMIT = 10
 
 def team_means(appearances: DataFrame) -> DataFrame:
     """Per team, the mean per appearance of each feature and of market value."""
-    measures = {**means(appearances, MATCH_COUNTS), **means(appearances, SHARES, "avg_"), **means(appearances, [TARGET])}
+    measures = means(appearances, MATCH_COUNTS) | means(appearances, SHARES, "avg_") | means(appearances, [TARGET])
     return entity_rollup(appearances, "team", measures)
 
 
@@ -81,4 +81,5 @@ def elimination_report(teams: DataFrame, ranked_features: Sequence[str]) -> Data
     """When each feature is dropped, if the most inflated one goes until the rest are within the limit."""
     fates = moments(teams, ranked_features).eliminate_collinear(ranked_features, INFLATION_LIMIT)
     rows = [(name, place, *fates[name]) for place, name in enumerate(ranked_features, start=1)]
-    return from_records(teams.sparkSession, rows, "feature string, screening_place int, dropped_in_round int, vif double")
+    schema = "feature string, screening_place int, dropped_in_round int, vif double"
+    return from_records(teams.sparkSession, rows, schema)

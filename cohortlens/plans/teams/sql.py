@@ -1,8 +1,8 @@
 """The team analyses, restated for DuckDB."""
 
 from cohortlens.plans.appearances.columns import MATCH_COUNTS
-from cohortlens.plans.appearances.sql import finite_rows, pearson
-from cohortlens.plans.players.sql import PLAYER_ROLLUP, correlation_matrix, summed
+from cohortlens.plans.players.sql import PLAYER_ROLLUP, summed
+from cohortlens.plans.sql_parts import correlation_matrix, finite_rows, pearson, unpivoted
 from cohortlens.plans.teams.profile import SELECTED, TEAM_MEASURES
 from cohortlens.plans.teams.squads import COMPARED
 
@@ -11,10 +11,6 @@ _SHARES = "avg(pass_accuracy) AS avg_pass_accuracy, avg(save_percentage) AS avg_
 _TOTALS = f"SELECT team, {', '.join(map(summed, MATCH_COUNTS))}, {_SHARES} FROM {_TEAM_ROWS} GROUP BY team"
 
 
-def _unpivoted(measures: tuple[str, ...], name: str, value: str) -> str:
-    return f"unnest({list(measures)}) AS {name}, unnest([{', '.join(measures)}]::DOUBLE[]) AS {value}"
-
-
 def _padded(rows: str) -> str:
     """The rows and one more without values, which keeps every measure in a report on no teams."""
     return f"({rows} UNION ALL BY NAME SELECT NULL AS team)"
@@ -48,13 +44,13 @@ TEAM_RADAR = f"""
 SELECT team, metric, value_place, raw_value,
     100 * (raw_value - min(raw_value) OVER teams)
         / nullif(round(max(raw_value) OVER teams - min(raw_value) OVER teams, 13), 0) AS scaled_value
-FROM (SELECT team, value_place, {_unpivoted(COMPARED, "metric", "raw_value")} FROM ({TEAM_ROLLUP}))
+FROM (SELECT team, value_place, {unpivoted(COMPARED, "metric", "raw_value")} FROM ({TEAM_ROLLUP}))
 WINDOW teams AS (PARTITION BY metric)
 QUALIFY value_place <= 5
 """
 
 TEAM_VS_AVERAGE = f"""
-WITH long AS (SELECT team, squad_size, avg_age, {_unpivoted(COMPARED, "metric", "raw_value")} FROM ({TEAM_ROLLUP})),
+WITH long AS (SELECT team, squad_size, avg_age, {unpivoted(COMPARED, "metric", "raw_value")} FROM ({TEAM_ROLLUP})),
 members AS (
     SELECT false AS is_average, * FROM long
     UNION ALL
@@ -65,10 +61,16 @@ SELECT m.team, m.is_average, metric, m.raw_value, a.raw_value AS average_value,
 FROM members m JOIN members a USING (metric) WHERE a.is_average
 """
 
+TEAM_HEAD_TO_HEAD = f"""
+SELECT metric, team, raw_value, pct_of_average, 'Tournament Average' AS rival, average_value AS rival_value,
+    100 * average_value / nullif(average_value, 0) AS rival_pct_of_average
+FROM ({TEAM_VS_AVERAGE}) WHERE NOT is_average QUALIFY team = min(team) OVER ()
+"""
+
 TEAM_CORRELATION_MATRIX = correlation_matrix(_TOTALS, "team", TEAM_MEASURES, "teams")
 
 TEAM_PAIRWISE_TRENDS = f"""
-WITH long AS (SELECT team, {_unpivoted(SELECTED, "measure", "v")} FROM {_padded(_TOTALS)})
+WITH long AS (SELECT team, {unpivoted(SELECTED, "measure", "v")} FROM {_padded(_TOTALS)})
 SELECT x.measure AS x_measure, y.measure AS y_measure, count(x.v + y.v) AS teams,
     CASE WHEN regr_sxx(y.v, x.v) > 1e-24 THEN regr_slope(y.v, x.v) END AS slope,
     CASE WHEN regr_sxx(y.v, x.v) > 1e-24 THEN regr_intercept(y.v, x.v) END AS intercept,
@@ -77,8 +79,20 @@ FROM long x JOIN long y ON x.team IS NOT DISTINCT FROM y.team AND x.measure != y
 GROUP BY x.measure, y.measure
 """
 
+TEAM_STAT_HISTOGRAMS = f"""
+WITH known AS (SELECT * FROM (SELECT {unpivoted(SELECTED, "measure", "v")} FROM ({_TOTALS})) WHERE v IS NOT NULL),
+extents AS (
+    SELECT measure, min(v) AS low, max(v) AS high, CASE WHEN low = high THEN 1 ELSE 10 END AS bins
+    FROM known GROUP BY measure
+)
+SELECT measure, bin, low + (high - low) * (bin - 1) / bins AS lower_edge, low + (high - low) * bin / bins AS upper_edge,
+    count(*) FILTER (CASE WHEN v = high THEN bins ELSE 1 + floor((v - low) * bins / (high - low)) END = bin) AS teams
+FROM (SELECT *, unnest(range(1, bins + 1))::INT AS bin FROM extents) JOIN known USING (measure)
+GROUP BY measure, bin, low, high, bins
+"""
+
 TEAM_STAT_DENSITY = f"""
-WITH long AS (SELECT {_unpivoted(SELECTED, "measure", "v")} FROM ({_TOTALS})),
+WITH long AS (SELECT {unpivoted(SELECTED, "measure", "v")} FROM ({_TOTALS})),
 extents AS (
     SELECT measure, min(v) AS low, max(v) AS high, stddev_samp(v) * pow(count(v), -0.2) AS bandwidth
     FROM long GROUP BY measure HAVING high - low > 1e-13
@@ -102,8 +116,9 @@ FROM {_TEAM_ROWS} GROUP BY team
 
 TEAM_EXPOSURE_CONFOUND = f"""
 WITH teams AS (
-    SELECT team, measure, coalesce(sum(minutes_played), 0)::DOUBLE AS exposure, coalesce(sum(v), 0) AS total, avg(v) AS mean
-    FROM (SELECT team, minutes_played, {_unpivoted(MATCH_COUNTS, "measure", "v")} FROM {_TEAM_ROWS})
+    SELECT team, measure, coalesce(sum(minutes_played), 0)::DOUBLE AS exposure,
+        coalesce(sum(v), 0) AS total, avg(v) AS mean
+    FROM (SELECT team, minutes_played, {unpivoted(MATCH_COUNTS, "measure", "v")} FROM {_TEAM_ROWS})
     GROUP BY team, measure
 )
 SELECT measure, count(team) AS teams,
@@ -115,7 +130,7 @@ TEAM_FEATURE_SCREENING = f"""
 SELECT *, row_number() OVER (ORDER BY round(abs(correlation), 9) DESC NULLS LAST, feature)::INT AS place
 FROM (
     SELECT feature, count(v + market_value_eur) AS teams, {pearson("v", "market_value_eur")} AS correlation
-    FROM (SELECT market_value_eur, {_unpivoted(TEAM_MEASURES, "feature", "v")} FROM {_padded(TEAM_APPEARANCE_MEANS)})
+    FROM (SELECT market_value_eur, {unpivoted(TEAM_MEASURES, "feature", "v")} FROM {_padded(TEAM_APPEARANCE_MEANS)})
     GROUP BY feature
 )
 """

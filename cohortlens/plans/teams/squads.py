@@ -64,3 +64,15 @@ def against_average(squads: DataFrame) -> DataFrame:
     return compare_to_average(with_tournament_average(squads), COMPARED).select(
         "team", "is_average", "metric", "raw_value", "average_value", "pct_of_average", "squad_size", "avg_age"
     )
+
+
+def head_to_head(squads: DataFrame, team: str | None = None, rival: str | None = None) -> DataFrame:
+    """Two members side by side on each compared measure: by default the first team by name, and the average."""
+    members = against_average(squads)
+    chosen = squads.agg(F.min("team")).scalar() if team is None else F.lit(team)
+    is_real, name = ~F.col("is_average"), F.col("team")
+    ours = members.where(is_real & (name == chosen)).select("metric", "team", "raw_value", "pct_of_average")
+    theirs = members.where(~is_real if rival is None else is_real & (name == rival)).selectExpr(
+        "metric", "team AS rival", "raw_value AS rival_value", "pct_of_average AS rival_pct_of_average"
+    )
+    return ours.join(theirs, "metric")

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlens.execution import pin
 from cohortlens.operators.profiling import column_profile, value_counts
 from cohortlens.operators.reshape import null_non_finite
 from cohortlens.plans.appearances.checks import numeric_summary
@@ -25,12 +24,11 @@ def transfer_value_job(spark: SparkSession, source: Source, output: str | None =
         release.write("missing_values", lambda: column_profile(raw))
         release.write("numeric_summary", lambda: numeric_summary(appearances))
         release.write("position_counts", lambda: value_counts(appearances, ["position"]))
-        summary = pin(reports.player_summary(appearances))
-        release.write("players", summary)
+        summary = release.store("players", reports.player_summary(appearances))
         release.write("top_players", lambda: reports.most_valuable(summary))
         release.write("position_means", lambda: reports.position_means(summary))
         release.write("elite_scorers", lambda: reports.elite(summary))
-    return release.read("players")
+    return summary
 
 
 def top_players_by_value(spark: SparkSession, source: Source) -> DataFrame:

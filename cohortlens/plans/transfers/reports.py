@@ -44,13 +44,14 @@ def player_summary(appearances: DataFrame) -> DataFrame:
 
 def most_valuable(summary: DataFrame, count: int = TOP_PLAYERS) -> DataFrame:
     """The most valuable players with their output."""
-    shown = ["player_id", "player_name", "nationality", "position", "club", "total_goals", "total_assists", "avg_rating"]
+    shown = summary.drop("age", "market_value_m", "total_minutes").columns
     return top_k(summary, _by_value(), count).select("place", *shown, "market_value_m")
 
 
 def position_means(summary: DataFrame) -> DataFrame:
     """Players and their mean value per position."""
-    return entity_rollup(summary, "position", {"players": "count(*)", "avg_market_value_m": stable_mean("market_value_m")})
+    measures = {"players": "count(*)", "avg_market_value_m": stable_mean("market_value_m")}
+    return entity_rollup(summary, "position", measures)
 
 
 def elite(summary: DataFrame, goals: int = ELITE_GOALS, value_m: float = ELITE_VALUE_M) -> DataFrame:

@@ -1,6 +1,6 @@
 """The transfer reports, restated for DuckDB."""
 
-from cohortlens.plans.appearances.sql import finite_rows, half_even
+from cohortlens.plans.sql_parts import finite_rows, half_even
 
 TRANSFER_VALUE_JOB = f"""
 SELECT player_id, arg_min(player_name, row_id) AS player_name, arg_min(nationality, row_id) AS nationality,

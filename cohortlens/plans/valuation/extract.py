@@ -88,7 +88,9 @@ def panels(appearances: DataFrame, study: Study) -> dict[str, DataFrame]:
 def list_entries(release: Release) -> DataFrame:
     """One row per entry of every ranked list, read back from the published files."""
     entries = {
-        panel: release.read(panel).selectExpr("bigint(place) AS place", f"{subject} AS subject", f"double({value}) AS value")
+        panel: release.read(panel).selectExpr(
+            "bigint(place) AS place", f"{subject} AS subject", f"double({value}) AS value"
+        )
         for panel, (subject, value) in LISTS.items()
     }
     return union_tagged(entries, "panel")

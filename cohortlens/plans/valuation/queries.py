@@ -6,6 +6,7 @@ The forest depends only on its training rows and settings, so the entry points t
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortlens.execution import pin
 from cohortlens.operators.forest import ForestSettings
@@ -54,6 +55,7 @@ def player_valuation_job(
         release.write("feature_importance", lambda: models.importance_table(spark, study.forest))
         release.write("valuations", study.valuations)
         release.write("deal_boards", lambda: deals.boards(study.projected))
+        release.write("squad_rankings", lambda: deals.squad_rankings(study.projected))
     return release.read("valuations")
 
 
@@ -79,10 +81,11 @@ def linear_value_coefficients(spark: SparkSession, source: Source) -> DataFrame:
     return models.coefficient_table(spark, models.train_linear(_model_rows(spark, source)))
 
 
-def squad_value_projection(spark: SparkSession, source: Source) -> DataFrame:
-    """Next year's values by the linear model instead of the forest, with each squad ranked by value gap."""
+def squad_value_projection(spark: SparkSession, source: Source, team: str | None = None) -> DataFrame:
+    """Next year's values by the linear model instead of the forest, with every squad, or one, ranked by value gap."""
     rows = pin(_model_rows(spark, source))
-    predicted = rows.withColumn("predicted_log", models.train_linear(rows).prediction())
+    shown = rows if team is None else rows.where(F.col("team") == team)
+    predicted = shown.withColumn("predicted_log", models.train_linear(rows).prediction())
     return deals.squad_rankings(deals.project(predicted))
 
 
@@ -91,7 +94,8 @@ def forest_holdout_predictions(spark: SparkSession, source: Source, forest: Fore
     return (
         _forest_predictions(spark, source, forest)
         .where("is_test")
-        .selectExpr("player_id", "market_value_eur AS actual_eur", "predicted_log", "expm1(predicted_log) AS predicted_eur")
+        .selectExpr("player_id", "market_value_eur AS actual_eur", "predicted_log")
+        .withColumn("predicted_eur", F.expm1("predicted_log"))
     )
 
 

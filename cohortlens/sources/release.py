@@ -22,6 +22,8 @@ from cohortlens.sources.filesystem import Location
 
 MANIFEST = "_manifest.json"
 
+Table = DataFrame | Callable[[], DataFrame]
+
 _WRITERS: dict[str, Callable[[DataFrame, str], None]] = {
     "parquet": lambda df, path: df.write.parquet(path),
     "json": lambda df, path: df.write.json(path, ignoreNullFields=False),
@@ -41,7 +43,7 @@ class Release:
         return json.loads(Location(self.spark, f"{self.folder}/{MANIFEST}").read())
 
     def names(self) -> list[str]:
-        return list(self._manifest())
+        return sorted(self._manifest())
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
@@ -62,23 +64,32 @@ class Draft(Release):
         super().__init__(spark, folder)
         self._file_format = file_format
         self._pool = pool
-        self._writes: dict[str, Future] = {}
+        self._pending: list[Future] = []
+        self._written: dict[str, dict] = {}
+
+    def _manifest(self) -> dict[str, dict]:
+        return self._written
 
-    def write(self, name: str, table: DataFrame | Callable[[], DataFrame], file_format: str | None = None) -> None:
-        """Start writing a table. Pass a function where building the table already runs Spark jobs."""
-        chosen = file_format or self._file_format
+    def _save(self, name: str, table: Table, file_format: str) -> None:
+        df = table if isinstance(table, DataFrame) else table()
+        _WRITERS[file_format](df, self.path(name))
+        self._written[name] = {"format": file_format, "schema": df.schema.jsonValue()}
 
-        def store() -> dict:
-            df = table if isinstance(table, DataFrame) else table()
-            _WRITERS[chosen](df, self.path(name))
-            return {"format": chosen, "schema": df.schema.jsonValue()}
+    def write(self, name: str, table: Table, file_format: str | None = None) -> None:
+        """Start writing a table in the background. Given as a function, it is also built there."""
+        save = inheritable_thread_target(self.spark)(self._save)
+        self._pending.append(self._pool.submit(save, name, table, file_format or self._file_format))
 
-        self._writes[name] = self._pool.submit(inheritable_thread_target(self.spark)(store))
+    def store(self, name: str, table: DataFrame) -> DataFrame:
+        """Write a table now and return it as stored, so that later steps read it instead of computing it again."""
+        self._save(name, table, self._file_format)
+        return self.read(name)
 
     def finish(self) -> None:
         """Wait for every table, raising the first failure, and record what the release holds."""
-        manifest = {name: write.result() for name, write in self._writes.items()}
-        Location(self.spark, f"{self.folder}/{MANIFEST}").create(json.dumps(manifest))
+        for write in self._pending:
+            write.result()
+        Location(self.spark, f"{self.folder}/{MANIFEST}").create(json.dumps(self._written))
 
 
 @contextmanager

@@ -45,7 +45,10 @@ _DECODED = pa.schema(
 _DECODED_DDL = """sheet_no int, sheet_name string, data_rows bigint, problem string,
     sheet_row int, texts array<string>, numbers array<double>"""
 
-_DAMAGE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, LookupError, ValueError, EOFError, OSError, RuntimeError)
+# What the archive, XML and number readers raise on a damaged, encrypted or foreign file.
+_DAMAGE = (
+    zipfile.BadZipFile, zlib.error, ElementTree.ParseError, LookupError, ValueError, EOFError, OSError, RuntimeError,
+)
 _ESCAPED_CHARACTER = re.compile(r"_x(?![Dd][89A-Fa-f])([0-9A-Fa-f]{4})_")
 
 
@@ -55,7 +58,8 @@ def _local_name(element: Element) -> str:
 
 def _rich_text(item: Element) -> str:
     """The text of a plain or formatted string, without its phonetic guide."""
-    parts = (part.text if _local_name(part) == "t" else part.findtext("{*}t") for part in item if _local_name(part) != "rPh")
+    shown = (part for part in item if _local_name(part) != "rPh")
+    parts = (part.text if _local_name(part) == "t" else part.findtext("{*}t") for part in shown)
     return _ESCAPED_CHARACTER.sub(lambda match: chr(int(match[1], 16)), "".join(filter(None, parts)))
 
 

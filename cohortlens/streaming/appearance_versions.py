@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cohortlens.operators.ranking import best_per_group
 from cohortlens.operators.rollup import summarise
 from cohortlens.streaming.runner import start_query
 from cohortlens.streaming.tables import BatchLog, MergedTable
@@ -14,9 +16,8 @@ KEY = ["player_id", "match_id"]
 
 def latest_versions(rows: DataFrame) -> DataFrame:
     """Per key, the row received last, whole, and the sum of ``versions``. It can be applied to its own results."""
-    payload = ", ".join(name for name in rows.columns if name not in (*KEY, "versions"))
-    measures = {"latest": f"max_by(struct({payload}), struct(received_at, row_id))", "versions": "sum(versions)"}
-    return summarise(rows, KEY, measures).select(*KEY, "latest.*", "versions")
+    latest = best_per_group(rows.drop("versions"), KEY, [F.desc("received_at"), F.desc("row_id")])
+    return latest.join(summarise(rows, KEY, {"versions": "sum(versions)"}), KEY)
 
 
 def current_table(spark: SparkSession, store: str) -> MergedTable:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,9 +10,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cohortlens.sources.commits import CommitLog
 from cohortlens.sources.filesystem import Location
+from cohortlens.sources.schemas import SCHEMAS
 from cohortlens.sources.tables import Source, locate, read_table
 
-REPLAY_BATCHES = 3
+MIN_BATCHES = 3
+
+# Together these bound how much work a stop can lose.
+MAX_FILES_PER_BATCH = 4000
+MAX_ROWS_PER_FILE = 250_000
 
 # Without watermarks, state grows with the keys seen. RocksDB keeps it on disk and uploads only the changes.
 STATE_SETTINGS = {
@@ -19,6 +25,7 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -42,20 +49,25 @@ def start_query(
             settings.unset(name)
 
 
-def table_stream(spark: SparkSession, source: Source, name: str, store: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """A table as a stream of about ``batches`` batches.
+def _land(table: DataFrame, root: str, batches: int) -> str:
+    """Cut a table into at least ``batches`` files without a shuffle, unless an earlier run has done so."""
+    landing = CommitLog(table.sparkSession, root)
+    if landing.latest() is None:
+        rows_per_file = max(math.ceil(table.count() / batches), 1)
+        with landing.commit() as commit:
+            table.write.option("maxRecordsPerFile", min(rows_per_file, MAX_ROWS_PER_FILE)).parquet(commit.folder)
+    return landing.latest().folder
+
+
+def table_stream(spark: SparkSession, source: Source, name: str, store: str, batches: int = MIN_BATCHES) -> DataFrame:
+    """A table as a stream of ``batches`` or more batches, as far as its files go.
 
     A folder of Parquet files is followed in place, so that files added later arrive too. Any other table cannot
-    grow or be read in parts, and is dealt into files under ``store`` once.
+    grow or be read in parts, and is cut into files under ``store`` once.
     """
-    table = read_table(spark, source, name)
     path, file_format = locate(spark, source, name)
-    files = table.inputFiles()
     if file_format != "parquet" or not Location(spark, path).is_folder():
-        landing = CommitLog(spark, f"{store}/landing/{name}")
-        if landing.latest() is None:
-            with landing.commit() as commit:
-                table.repartition(max(batches, table.rdd.getNumPartitions())).write.parquet(commit.folder)
-        path = landing.latest().folder
-        files = Location(spark, path).names()
-    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", max(len(files) // batches, 1)).parquet(path)
+        path = _land(read_table(spark, source, name), f"{store}/landing/{name}", batches)
+    files = len(spark.read.schema(SCHEMAS[name]).parquet(path).inputFiles())
+    files_per_batch = min(max(files // batches, 1), MAX_FILES_PER_BATCH)
+    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(path)

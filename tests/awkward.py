@@ -13,7 +13,9 @@ from cohortlens.plans.operations.schema import FEEDS
 from cohortlens.sources.schemas import SCHEMAS
 from tests.support import numbered, workbook
 
-TEXTS = ["Alda", "alda", "Alda ", "Álda", "al da", "", 'Ovane, "Jr"\\', "two\nlines", "cr\r\nlf", "東", "😀", "～", "Total"]
+TEXTS = [
+    "Alda", "alda", "Alda ", "Álda", "al da", "", 'Ovane, "Jr"\\', "two\nlines", "cr\r\nlf", "東", "😀", "～", "Total",
+]
 INSTANTS = [datetime(2026, 3, 31, 22, 50, tzinfo=UTC) + timedelta(minutes=step) for step in (0, 5, 10, 69, 70, 200_000)]
 VALUES = {
     "string": [*TEXTS, "😀" * 10, "x" * 31, None],
@@ -23,7 +25,7 @@ VALUES = {
     "timestamp": [*INSTANTS, None],
     "decimal(7,2)": [*map(Decimal, ["0", "1.25", "7.01", "999.99", "1000", "-3.5"]), None],
     "decimal(10,2)": [*map(Decimal, ["18.5", "0.01", "999999.99", "99999999.99"]), None],
-    "decimal(16,2)": [*map(Decimal, ["0", "1", "200", "200.01", "-200", "800", "99999999.99", "-99999999999999.99"]), None],
+    "decimal(16,2)": [*map(Decimal, "0 1 200 200.01 -200 800 99999999.99 -99999999999999.99".split()), None],
 }
 BROKEN_BODIES = [None, "", "[]", "7", "null", '{"cut": [1, ', "{} and more", "{}{}", "{'a': 1}", "<html>", " {}\n"]
 WRONG_KINDS = [None, True, [], {}, [1], {"x": 1}, "text", 12, 2.5]
@@ -83,7 +85,8 @@ def _service_log(make):
         return {"id": make.choice(["007", 8]), **make.texts("fullName"), **details, **numbers}
 
     def player():
-        stats = {name: make.choice([8, 8.5, 0.25]) for name in make.sample(["ppg", "rpg", "apg", "per", "PPG", "a.b"], 5)}
+        names = make.sample(["ppg", "rpg", "apg", "per", "PPG", "a.b"], 5)
+        stats = {name: make.choice([8, 8.5, 0.25]) for name in names}
         return {**make.texts("name"), "position": make.choice(["SG", "PG", "sg", "C"]), "age": 30, "stats": stats}
 
     def event():
@@ -115,7 +118,9 @@ def _service_log(make):
 def _season_documents(make):
     def sales(label):
         amounts = [0.1, 0.2, -0.3, 999.5, 1500, -2500, 1_005_000, -1_250_000.0]
-        return make.some(5, lambda: {"season": make.randint(2023, 2026), **make.texts(label), "revenue": make.choice(amounts)})
+        return make.some(
+            5, lambda: {"season": make.randint(2023, 2026), **make.texts(label), "revenue": make.choice(amounts)}
+        )
 
     def game():
         crowd = {"attendance": make.randint(0, 900), "capacity_pct": make.choice([0.7, 0.705, 0.7065, 1])}
@@ -143,11 +148,13 @@ def _workbooks(make, contracts):
         ("a", b""),
         ("z", None),
     ]
-    return numbered([{"league": league, "file_name": "x.xlsx", "content": data} for league, data in contents], "workbook_id")
+    books = [{"league": league, "file_name": "x.xlsx", "content": content} for league, content in contents]
+    return numbered(books, "workbook_id")
 
 
 def _operations(make):
-    targets = {feed: [spec.name for spec in specs] * 4 + ["elsewhere", "fact_gate_entries"] for feed, specs in FEEDS.items()}
+    foreign = ["elsewhere", "fact_gate_entries"]
+    targets = {feed: [spec.name for spec in specs] * 4 + foreign for feed, specs in FEEDS.items()}
     members = make.rows("ops_dimensions", 60, mart_table=targets["ops_dimensions"])
 
     def ids(dimension):
@@ -156,11 +163,14 @@ def _operations(make):
     gates = ids("dim_gate")
     for member in members:
         member["gate_id"] = make.choice(gates)
-    links = {"tier_id": ids("dim_ticket_tier"), **{f"{name}_id": ids(f"dim_{name}") for name in ("sponsor", "department", "vendor")}}
+    links = {f"{name}_id": ids(f"dim_{name}") for name in ("sponsor", "department", "vendor")}
+    links["tier_id"] = ids("dim_ticket_tier")
     return {
         "ops_dimensions": members,
         "gate_entries": make.feed("gate_entries", 150, gate_id=gates[1:]),
-        "security_incidents": make.feed("security_incidents", 200, gate_id=gates[1:], incident_type=["Fall", "x" * 31, None]),
+        "security_incidents": make.feed(
+            "security_incidents", 200, gate_id=gates[1:], incident_type=["Fall", "x" * 31, None]
+        ),
         "ops_revenue": make.feed("ops_revenue", 300, mart_table=targets["ops_revenue"], gate_id=gates[1:], **links),
         "ops_costs": make.feed("ops_costs", 300, mart_table=targets["ops_costs"], **links),
     }
@@ -168,12 +178,13 @@ def _operations(make):
 
 def tables(seed=1):
     make = Maker(seed)
-    amounts = ["1,250", " 4,000,001 ", "0", "150", "110,000,001", ",1,,2", "9" * 18, "9" * 19, "-5", "1.5", "٣", "5\n", "", None]
+    amounts = ["1,250", " 4,000,001 ", "0", "150", "110,000,001", ",1,,2"]
+    amounts += ["9" * 18, "9" * 19, "-5", "1.5", "٣", "5\n", "", None]
     seasons = {"league": ["a", "A", "b"], "season": [2024, 2025, 2025, None]}
     names = [text for text in TEXTS if "\r" not in text] + [None]
-    contracts = make.rows(
-        "player_contracts", 250, player_name=names, team_name=names, position=["PG", "SG", "pg", "Total", None], **seasons
-    )
+    positions = ["PG", "SG", "pg", "Total", None]
+    contracts = make.rows("player_contracts", 250, player_name=names, team_name=names, position=positions, **seasons)
+    prices = [0, -4_000_000, 999, 2_500, 1_250_000, 1_350_000, 49_950_000, 36_000_000, 76_000_000, None]
     return {
         "appearances": make.rows(
             "appearances",
@@ -185,7 +196,7 @@ def tables(seed=1):
             age=[20, 21, 23, 24, 29, 30, 32, 33, None],
             goals=[0, 0, 1, 6, None],
             minutes_played=[0, 0, 30, 45, 90, 90, None],
-            market_value_eur=[0, -4_000_000, 999, 2_500, 1_250_000, 1_350_000, 49_950_000, 36_000_000, 76_000_000, None],
+            market_value_eur=prices,
             received_at=INSTANTS,
         ),
         "broadcasts": make.rows(

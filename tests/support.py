@@ -136,7 +136,8 @@ def workbook(sheets, shared=""):
             links += f'<Relationship Id="tab{index}" Type="{_LINKS}/worksheet" Target="{part}"/>'
             data = rows if isinstance(rows, str) else "".join(row(*entry) for entry in enumerate(rows, start=1))
             archive.writestr(f"xl/{part}", f'<worksheet xmlns="{_MAIN}"><sheetData>{data}</sheetData></worksheet>')
-        archive.writestr("xl/workbook.xml", f'<workbook xmlns="{_MAIN}" xmlns:r="{_LINKS}"><sheets>{tabs}</sheets></workbook>')
+        book = f'<workbook xmlns="{_MAIN}" xmlns:r="{_LINKS}"><sheets>{tabs}</sheets></workbook>'
+        archive.writestr("xl/workbook.xml", book)
         archive.writestr("xl/_rels/workbook.xml.rels", f"<Relationships>{links}</Relationships>")
         archive.writestr("xl/sharedStrings.xml", f'<sst xmlns="{_MAIN}">{shared}</sst>')
     return content.getvalue()

@@ -37,7 +37,8 @@ def test_estimated_distinct_counts(spark, tables):
     """
     rows = (row.values() for row in records(run_sql(tables, exact)))
     expected = {("Total" if is_total else team, is_total): counts for team, is_total, *counts in rows}
-    actual = {(team, is_total): counts for team, is_total, *counts in approx_team_distinct_counts(spark, tables).collect()}
+    estimates = approx_team_distinct_counts(spark, tables).collect()
+    actual = {(team, is_total): counts for team, is_total, *counts in estimates}
     # The sketches are still exact at this size.
     assert actual == expected
 
@@ -51,8 +52,9 @@ def test_steady_growth_is_forecast_exactly(spark, tmp_path):
     def final(competition, date, cost):
         return {"competition": competition, "game_date": date, "cost_per_30s_ad": cost, "average_viewers": "1"}
 
-    finals = [final("Doubling", f"1/1/{year % 100:02d}", f"{1000 * 2 ** (year - 1997):,}") for year in range(1997, 2003)]
-    finals += [finals[0], final("Doubling", "1/1/1990", "0"), final("Doubling", "1/1/2030", "n/a"), final("New", "2020", "70")]
+    finals = [final("Doubling", f"1/1/{(97 + step) % 100:02d}", f"{1000 * 2**step:,}") for step in range(6)]
+    finals += [finals[0], final("Doubling", "1/1/1990", "0"), final("Doubling", "1/1/2030", "n/a")]
+    finals += [final("New", "2020", "70")]
     tables = write_tables(tmp_path, broadcasts=numbered(finals))
     forecast = sorted(map(tuple, ad_cost_forecast(spark, tables, horizon=2).collect()))
     assert forecast == [

@@ -110,7 +110,8 @@ def test_stable_aggregates_do_not_depend_on_the_order_of_adding(spark):
     values = [0.1, 0.2, 0.3, 0.7, 1e-6, 99.99] * 20
     orders = [(seed, value) for seed in range(20) for value in random.Random(seed).sample(values, len(values))]
     measures = ("sum(v)", aggregates.stable_total("v"), aggregates.stable_mean("v"))
-    _, plain, totals, means = map(set, zip(*from_records(spark, orders, "k int, v double").groupBy("k").agg(*map(F.expr, measures)).collect()))
+    sums = from_records(spark, orders, "k int, v double").groupBy("k").agg(*map(F.expr, measures))
+    _, plain, totals, means = map(set, zip(*sums.collect()))
     assert len(plain) > 1
     assert totals == {2025.80002}
     assert len(means) == 1
@@ -129,4 +130,5 @@ def test_rounded_means_take_values_as_written(spark, values, mean):
 
 def test_names_and_text_are_never_read_as_syntax(spark):
     awkward = "it's a.b `c` \\n"
-    assert spark.range(1).selectExpr(f"{text_literal(awkward)} AS {quoted(awkward)}").first().asDict() == {awkward: awkward}
+    row = spark.range(1).selectExpr(f"{text_literal(awkward)} AS {quoted(awkward)}").first()
+    assert row.asDict() == {awkward: awkward}

@@ -107,7 +107,8 @@ def mart(spark, sample_tables, tmp_path_factory):
 
 def test_mart_rows_are_numbered_and_point_at_their_parents_numbers(spark, sample_tables, mart):
     staging, quarantine = Staging(spark, sample_tables), mart.read("quarantine").collect()
-    loaded = {name: {row[spec.key]: row for row in spark.table(f"event_mart.{name}").collect()} for name, spec in TABLES.items()}
+    views = {name: spark.table(f"event_mart.{name}").collect() for name in TABLES}
+    loaded = {name: {row[spec.key]: row for row in views[name]} for name, spec in TABLES.items()}
     for name, spec in TABLES.items():
         offered = {row.source_id: row for row in staging[name].collect()}
         rejected = [row.source_id for row in quarantine if row.mart_table == name and row.reason]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions.literals import from_records
 from cohortlens.operators import ranking
-from cohortlens.operators.percentiles import approx_percentile_rank, percentile_rank
+from cohortlens.operators.percentiles import approx_cohort_percentiles, cohort_percentiles, percentile_rank
 from cohortlens.operators.reshape import null_non_finite
 from tests.support import column, physical_plan
 
@@ -52,7 +52,8 @@ def test_groups_are_numbered_across_slices(rows, table):
 
 
 def test_a_hot_group_is_shared_among_tasks(rows):
-    numbered = ranking.number_rows(rows, [F.desc("value"), "id"], by=["group"]).withColumn("task", F.spark_partition_id())
+    numbered = ranking.number_rows(rows, [F.desc("value"), "id"], by=["group"])
+    numbered = numbered.withColumn("task", F.spark_partition_id())
     assert len({row.task for row in numbered.collect() if row.group == "hot"}) > 2
 
 
@@ -88,7 +89,13 @@ def test_ties_share_their_average_rank(spark):
     assert column(percentile_rank(rows, ["k"], "v"), "percentile", "id") == [25, 62.5, 62.5, 100, None, 100, None]
 
 
-@pytest.mark.parametrize(("rank", "tolerance"), [(percentile_rank, 1e-12), (approx_percentile_rank, 0.5)])
+@pytest.mark.parametrize(("rank", "tolerance"), [(cohort_percentiles, 1e-12), (approx_cohort_percentiles, 0.5)])
 def test_percentiles_within_groups(rows, table, rank, tolerance):
-    actual = np.array(column(rank(rows, ["group"], "value"), "percentile", "id"), dtype=float)
+    actual = np.array(column(rank(rows, "id", "group", ["weight", "value"]), "value", "id"), dtype=float)
     np.testing.assert_allclose(actual, table.groupby("group")["value"].rank(pct=True) * 100, rtol=0, atol=tolerance)
+
+
+def test_estimated_percentiles_of_a_cohort_larger_than_its_sketch(spark):
+    rows = spark.range(120_000, numPartitions=7).selectExpr("id", "'a' AS k", "IF(id % 3 = 0, 0, hash(id)) AS v")
+    estimates = approx_cohort_percentiles(rows, "id", "k", ["v"]).orderBy("id").toPandas()["v"]
+    np.testing.assert_allclose(estimates, rows.toPandas()["v"].rank(pct=True) * 100, rtol=0, atol=0.5)

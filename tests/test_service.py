@@ -15,7 +15,10 @@ from cohortlens.sources.release import current_release
 from cohortlens.sources.service import HttpService, fetch_documents
 from tests.support import assert_same_rows, mapping, records, run_sql
 
-KINDS = {dict: "object", list: "array", str: "string", int: "number", float: "number", bool: "boolean", type(None): "null"}
+KINDS = {
+    dict: "object", list: "array", str: "string", int: "number", float: "number", bool: "boolean", type(None): "null",
+}
+NESTED_PARTS = ("status", "competitions")
 
 
 @pytest.fixture(params=["sample_tables", "awkward_tables", "empty_tables"])
@@ -39,7 +42,8 @@ def requests(spark, *endpoints):
 
 def test_only_a_single_whole_object_parses(spark):
     expected = {' {"a": 1, "a": 2}\n': '{"a":2}', "{}": "{}"}
-    expected |= dict.fromkeys(['{"a": 1} x', "{}{}", "{},{}", "{}]", '{"a": NaN}', '{"a": 1,}', "[{}]", '"{}"', "", None])
+    invalid = ['{"a": 1} x', "{}{}", "{},{}", "{}]", '{"a": NaN}', '{"a": 1,}', "[{}]", '"{}"', "", None]
+    expected |= dict.fromkeys(invalid)
     parsed = parse_objects(from_records(spark, [[body] for body in expected], "body string"), "body")
     assert mapping(parsed.selectExpr("body", "to_json(document) AS text"), "body", "text") == expected
 
@@ -56,7 +60,8 @@ def test_the_shape_profile(spark, tables):
         row = profile[group]
         lengths = [len(value) for value in values if isinstance(value, list)]
         inner = [value[0] if isinstance(value, list) and value else value for value in values]
-        assert (row.documents, row.min_length, row.max_length) == (len(values), min(lengths, default=None), max(lengths, default=None))
+        assert row.documents == len(values)
+        assert (row.min_length, row.max_length) == (min(lengths, default=None), max(lengths, default=None))
         assert row.child_keys == ",".join(sorted({key for item in inner if isinstance(item, dict) for key in item}))
         shown = [(value if isinstance(value, str) else json.dumps(value))[:80] for value in values]
         assert row.preview in ([None] if row.json_kind in ("object", "array") else shown)
@@ -74,12 +79,12 @@ def test_scoreboard_events_survive_their_export(spark, tables, tmp_path):
                 expected.append(
                     {"response_id": response["response_id"], "event_no": number, "league": response["league"]}
                     | {f"event_{name}": text(event.get(name)) for name in ("id", "date", "name")}
-                    | {f"{name}_json": json.dumps(event.get(name), sort_keys=True) for name in ("status", "competitions")}
+                    | {f"{name}_json": json.dumps(event.get(name), sort_keys=True) for name in NESTED_PARTS}
                 )
 
     exported = records(queries.scoreboard_events_export(spark, tables, str(tmp_path)))
     for row in exported:
-        for name in ("status_json", "competitions_json"):
+        for name in (f"{part}_json" for part in NESTED_PARTS):
             row[name] = json.dumps(json.loads(row[name] or "null"), sort_keys=True)
     assert_same_rows(exported, expected)
 
@@ -114,4 +119,5 @@ def test_a_restart_requests_only_what_is_not_stored(spark, tmp_path):
     for name in ("one", "two"):
         (tmp_path / name).write_text("second run")
     replies = fetch_documents(requests(spark, "one", "two"), service, store)
-    assert sorted((row.endpoint, row.body) for row in replies.collect()) == [("one", "first run"), ("two", "second run")]
+    bodies = sorted((row.endpoint, row.body) for row in replies.collect())
+    assert bodies == [("one", "first run"), ("two", "second run")]

@@ -39,7 +39,8 @@ def test_a_spreadsheet_export_needs_no_preparation(spark, tmp_path):
         ["1/16/72", "VI", "Herons", "n/a", "56,640,000", "", "A"],
         ["2/4/2018", "LII", "Tides", "5,000,000", "103,400,000", "67,612", "B"],
     )
-    finals = ad_history_job(spark, {"broadcasts": path}).select("row_id", "year", "winning_team", "ad_cost", "attendance", "network")
+    shown = ["row_id", "year", "winning_team", "ad_cost", "attendance", "network"]
+    finals = ad_history_job(spark, {"broadcasts": path}).select(*shown)
     assert sorted(map(tuple, finals.collect())) == [
         (1, 1971, 'The "Otters",\nSenior', 72_500, 79_204, "A/B"),
         (3, 2018, "Tides", 5_000_000, 67_612, "B"),
@@ -74,7 +75,8 @@ def test_season_documents_can_be_json_files(spark, tmp_path):
 @pytest.mark.parametrize("file_format", FILE_FORMATS)
 def test_a_release_gives_back_what_was_written(spark, tmp_path, file_format):
     texts = [text for text in TEXTS if text] + [None, " ", "\r", '"', '""', "#note", "a\x00b", "\\N", "null"]
-    table = from_records(spark, [(text, [text], 0.1) for text in texts], "text string, list array<string>, share double")
+    rows = [(text, [text], 0.1) for text in texts]
+    table = from_records(spark, rows, "text string, list array<string>, share double")
     with publish(spark, str(tmp_path), file_format) as release:
         release.write("table", table)
     assert_same_rows(release.read("table"), table, tolerance=0)
@@ -94,7 +96,7 @@ def test_a_failed_run_leaves_the_last_release_in_place(spark, tmp_path):
     assert current_release(spark, str(tmp_path)).read("numbers").count() == 3
 
     run(5, "id")
-    assert current_release(spark, str(tmp_path)).names() == ["only_in_5", "numbers"]
+    assert current_release(spark, str(tmp_path)).names() == ["numbers", "only_in_5"]
     assert current_release(spark, str(tmp_path)).read("numbers").count() == 5
 
 

@@ -84,7 +84,8 @@ def test_a_constant_y_has_a_flat_trend_but_no_r2(tiny):
 
 def test_scales_span_the_population_and_not_only_what_is_shown(tiny):
     scaled = minmax_scale(tiny.where("x = 3"), tiny, [], COLUMNS)
-    assert mapping(scaled, "metric", "scaled_value") == pytest.approx({"x": 200 / 9, "gappy": 100 / 6, "flat": None, "none": None})
+    expected = {"x": 200 / 9, "gappy": 100 / 6, "flat": None, "none": None}
+    assert mapping(scaled, "metric", "scaled_value") == pytest.approx(expected)
 
 
 def test_least_squares(spark, linear_table):
@@ -98,7 +99,9 @@ def test_least_squares(spark, linear_table):
     assert predictions == pytest.approx(linear_table["y"].mean() + centred[features] @ slopes, abs=1e-6)
 
 
-@pytest.mark.parametrize(("features", "rows"), [(["c", "twin"], 500), (["a", "flat"], 500), (["a", "b"], 2), (["a"], 0)])
+@pytest.mark.parametrize(
+    ("features", "rows"), [(["c", "twin"], 500), (["a", "flat"], 500), (["a", "b"], 2), (["a"], 0)]
+)
 def test_a_fit_that_is_not_unique_is_not_reported(spark, linear_table, features, rows):
     table = spark.createDataFrame(linear_table.assign(flat=0.1)).where(F.col("id") < rows)
     summary = regression.moments(table, [*features, "y"])
@@ -121,7 +124,8 @@ def test_r2_is_null_for_a_constant_target(tiny):
 def test_bootstrap_bands_do_not_depend_on_partitioning(spark, linear_table):
     rows = spark.createDataFrame(linear_table.head(40).assign(flat=1.0))
     pairs = [("c", "y"), ("flat", "y")]
-    one, other = (trend_bands(rows.repartition(parts), "id", pairs, points=5).orderBy("point").toPandas() for parts in (1, 11))
+    bands = (trend_bands(rows.repartition(parts), "id", pairs, points=5) for parts in (1, 11))
+    one, other = (band.orderBy("point").toPandas() for band in bands)
     assert one["x_measure"].tolist() == ["c"] * 5
     pd.testing.assert_frame_equal(one, other, rtol=1e-10)
 

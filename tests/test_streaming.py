@@ -22,7 +22,8 @@ FEEDS = {
 
 @pytest.mark.parametrize("stream", FEEDS, ids=lambda stream: stream.__name__)
 def test_a_stop_after_the_write_neither_loses_nor_recounts_rows(spark, awkward_tables, tmp_path, monkeypatch, stream):
-    source = {"ops_dimensions": f"{awkward_tables}/ops_dimensions.parquet"} | {feed: tmp_path / feed for feed in FEEDS[stream]}
+    source = {feed: tmp_path / feed for feed in FEEDS[stream]}
+    source["ops_dimensions"] = f"{awkward_tables}/ops_dimensions.parquet"
     store = str(tmp_path / "store")
 
     def deliver(part):
@@ -52,7 +53,8 @@ def test_a_single_file_arrives_in_batches_and_only_once(spark, awkward_tables, t
     quarantined = appearance_versions.quarantine(spark, str(tmp_path)).read()
     assert len(list(Path(tmp_path, "current", "batches").iterdir())) == 3
     assert sum(row.versions for row in current.collect()) + quarantined.count() == 660
-    assert set(appearance_versions.current_table(spark, str(tmp_path)).read().columns) == {*quarantined.columns, "versions"}
+    stored = appearance_versions.current_table(spark, str(tmp_path)).read()
+    assert set(stored.columns) == {*quarantined.columns, "versions"}
 
 
 def test_a_newer_snapshot_replaces_a_league_even_when_empty(spark, tmp_path):
@@ -62,10 +64,12 @@ def test_a_newer_snapshot_replaces_a_league_even_when_empty(spark, tmp_path):
     def arrives(response_id, instant, status, *teams):
         entries = [{"team": {"id": team}} for team in teams]
         body = json.dumps({"children": [{"children": [{"standings": {"entries": entries}}]}]})
-        response = {"league": "a", "endpoint": "standings", "fetched_at": INSTANTS[instant], "status": status, "body": body}
+        request = {"league": "a", "endpoint": "standings", "fetched_at": INSTANTS[instant]}
+        response = {**request, "status": status, "body": body}
         write_tables(tmp_path, api_responses=[{"response_id": response_id, **response}])
         (log / f"{response_id}.parquet").write_bytes((tmp_path / "api_responses.parquet").read_bytes())
-        return sorted(row.team_id for row in queries.stream_standings_upsert(spark, {"api_responses": log}, store).collect())
+        stored = queries.stream_standings_upsert(spark, {"api_responses": log}, store)
+        return sorted(row.team_id for row in stored.collect())
 
     assert arrives(1, 1, 200, "x", "x", "y") == ["x", "x", "y"]
     assert arrives(2, 4, 500, "failed") == ["x", "x", "y"]
@@ -75,7 +79,10 @@ def test_a_newer_snapshot_replaces_a_league_even_when_empty(spark, tmp_path):
 
 
 def test_snapshots_bound_what_a_reader_merges(spark, tmp_path):
-    table = MergedTable(spark, str(tmp_path), lambda rows: summarise(rows, ["id"], {"n": "sum(n)"}), batches_per_snapshot=2)
+    def add_up(rows):
+        return summarise(rows, ["id"], {"n": "sum(n)"})
+
+    table = MergedTable(spark, str(tmp_path), add_up, batches_per_snapshot=2)
     for batch_id in (0, 1, 1, 2, 3, 4):
         table.add(spark.range(batch_id + 1, numPartitions=1).selectExpr("id", "1L AS n"), batch_id)
     assert mapping(table.read(), "id", "n") == {0: 5, 1: 4, 2: 3, 3: 2, 4: 1}

@@ -33,7 +33,8 @@ def fits(teams, seed):
 
 def contest(teams, seed):
     return [
-        {"model": model, "train_teams": len(train), "test_teams": len(test), **prediction_errors(test[TARGET], predicted)}
+        {"model": model, "train_teams": len(train), "test_teams": len(test)}
+        | prediction_errors(test[TARGET], predicted)
         for model, train, test, _, predicted in fits(teams, seed)
     ]
 
@@ -54,7 +55,8 @@ def test_coefficients_and_residuals(spark, tables, teams):
         for term, value in zip(["intercept", *MODELS[model]], terms):
             coefficients.append({"model": model, "term": term, "coefficient": value})
         for team, actual, fit in zip(test["team"], test[TARGET], predicted):
-            residuals.append({"model": model, "team": team, "actual": actual, "predicted": fit, "residual": actual - fit})
+            outcome = {"actual": actual, "predicted": fit, "residual": actual - fit}
+            residuals.append({"model": model, "team": team, **outcome})
     assert_same_rows(queries.team_model_coefficients(spark, tables), coefficients, 1e-8)
     assert_same_rows(queries.team_model_residuals(spark, tables), residuals, 1e-8)
 
@@ -72,7 +74,9 @@ def test_the_contest_over_five_seeds(spark, tables, teams):
 def test_inflation_factors(spark, tables, teams):
     complete = teams.dropna(subset=list(FEATURES))
     factors = {name: inflation(complete, name, FEATURES) for name in FEATURES}
-    expected = [{"feature": name, "teams": len(complete), "vif": vif, "concerning": vif > 10} for name, vif in factors.items()]
+    expected = [
+        {"feature": name, "teams": len(complete), "vif": vif, "concerning": vif > 10} for name, vif in factors.items()
+    ]
     assert_same_rows(queries.team_feature_vif(spark, tables), expected, 1e-8)
 
 
@@ -113,5 +117,6 @@ def test_without_teams_the_reports_keep_their_rows(spark, empty_tables):
     stability = queries.team_model_seed_stability(spark, empty_tables).collect()
     assert [tuple(row[2:]) for row in stability] == [(0, 0, None, None, None, False, 0)] * 10
     assert [tuple(row[1:]) for row in queries.team_feature_vif(spark, empty_tables).collect()] == [(0, None, None)] * 11
-    assert [tuple(row[2:]) for row in queries.team_vif_elimination(spark, empty_tables).collect()] == [(None, None)] * 13
+    elimination = queries.team_vif_elimination(spark, empty_tables).collect()
+    assert [tuple(row[2:]) for row in elimination] == [(None, None)] * 13
     assert queries.team_trend_bootstrap_bands(spark, empty_tables).isEmpty()

@@ -21,7 +21,8 @@ SMALL_FOREST = ForestSettings(trees=9, depth=4)
 
 
 def age_factor(age):
-    return next((factor for limit, factor in [(20, 1.12), (23, 1.06), (29, 1.0), (32, 0.9)] if age and age <= limit), 0.78)
+    oldest_ages = {20: 1.12, 23: 1.06, 29: 1.0, 32: 0.9}
+    return next((factor for limit, factor in oldest_ages.items() if age and age <= limit), 0.78)
 
 
 def linear_fit(tables):
@@ -58,7 +59,8 @@ def test_the_linear_model_and_its_projections(spark, request, source):
         row["value_gap_pct"] = 100 * row["value_gap_eur"] / row["market_value_eur"] if row["market_value_eur"] else None
     squads.sort(key=lambda row: (math.inf if row["value_gap_pct"] is None else -row["value_gap_pct"], row["player_id"]))
     for index, row in enumerate(squads, start=1):
-        row["squad_place"] = None if row["team"] is None else sum(mate["team"] == row["team"] for mate in squads[:index])
+        place = sum(mate["team"] == row["team"] for mate in squads[:index])
+        row["squad_place"] = None if row["team"] is None else place
     assert_same_rows(queries.squad_value_projection(spark, tables), squads, 1e-7)
 
 
@@ -69,14 +71,16 @@ def test_the_forest_is_about_as_accurate_as_the_line(spark, sample_tables):
     r2 = prediction_errors(test[TARGET], test["predicted"])["r2"]
 
     line, forest = queries.value_model_comparison(spark, sample_tables).orderBy("model").collect()
-    assert tuple(line[1:]) == pytest.approx((len(players) - len(test), len(test), in_euros["mae"], in_euros["rmse"], r2))
+    assert (line.train_players, line.test_players) == (len(players) - len(test), len(test))
+    assert (line.mae_eur, line.rmse_eur, line.r2) == pytest.approx((in_euros["mae"], in_euros["rmse"], r2))
     assert (forest.model, forest.train_players, forest.test_players) == ("random_forest", *line[1:3])
     assert forest.r2 >= r2 - 0.15
 
 
 def test_a_forest_finds_a_planted_signal_and_ignores_partitioning(spark):
     random = np.random.default_rng(5)
-    table = pd.DataFrame({"id": range(900), "signal": random.normal(size=900), "noise": random.normal(size=900), "flat": 1.0})
+    signal, noise = random.normal(size=(2, 900))
+    table = pd.DataFrame({"id": range(900), "signal": signal, "noise": noise, "flat": 1.0})
     rows = spark.createDataFrame(table.assign(y=table["signal"].abs() + 0.1 * random.normal(size=900)))
     training, test = rows.where("id >= 200"), rows.where("id < 200")
 
@@ -127,7 +131,8 @@ def test_deal_boards_agree_with_the_job(spark, awkward_tables, valuation):
     for name, listed in expected.items():
         board = boards[boards["board"] == name]
         assert board["place"].tolist() == list(range(1, len(listed) + 1))
-        assert board[["player_id", "value_gap_pct"]].values.tolist() == listed[["player_id", "value_gap_pct"]].values.tolist()
+        assert board["player_id"].tolist() == listed["player_id"].tolist()
+        assert board["value_gap_pct"].tolist() == listed["value_gap_pct"].tolist()
 
 
 def test_the_scatter_and_the_holdout_agree_with_the_job(spark, awkward_tables, valuation):
@@ -156,6 +161,7 @@ def test_the_extract_lists_what_its_sources_say(spark, awkward_tables, valuation
 
     leaders, deals = stated(player_sql.VALUE_SCORE_LEADERBOARDS), valuation.read("deal_boards")
     teams = source(stated(team_sql.TEAM_ROLLUP), "team", "total_market_value_eur", "value_place")
+    correlations = stated(player_sql.VALUE_DRIVERS).where("cohort = 'all'")
     score, gap = ("player_id", "value_score"), ("player_id", "value_gap_pct")
     expected = {
         "teams": teams,
@@ -163,7 +169,7 @@ def test_the_extract_lists_what_its_sources_say(spark, awkward_tables, valuation
         "players_top10": source(board(leaders, "overall"), *score)[:10],
         "best_per_team_top10": source(board(leaders, "team_best"), *score)[:10],
         "top_by_position": source(board(leaders, "position").where("place <= 6"), *score, ["position", "place"]),
-        "correlation_with_value": source(stated(player_sql.VALUE_DRIVERS).where("cohort = 'all'"), "metric", "correlation"),
+        "correlation_with_value": source(correlations, "metric", "correlation"),
         "model_comparison": source(valuation.read("model_comparison"), "model", "r2", "model"),
         "feature_importance": source(valuation.read("feature_importance"), "feature", "importance"),
         "best_deals_top12": source(board(deals, "best_deals"), *gap)[:12],
@@ -183,7 +189,8 @@ def test_the_extract_lists_what_its_sources_say(spark, awkward_tables, valuation
 
 
 def test_without_players_there_are_no_fits(spark, empty_tables):
-    assert [tuple(row[1:]) for row in queries.linear_value_coefficients(spark, empty_tables).collect()] == [(None, 0)] * 15
+    coefficients = queries.linear_value_coefficients(spark, empty_tables).collect()
+    assert [tuple(row[1:]) for row in coefficients] == [(None, 0)] * 15
     comparison = queries.value_model_comparison(spark, empty_tables).collect()
     assert [tuple(row[1:]) for row in comparison] == [(0, 0, None, None, None)] * 2
     assert queries.forest_feature_importance(spark, empty_tables).isEmpty()

@@ -13,7 +13,9 @@ SHARED = """
     <si><t>line_x000D_break_x005F_x000D_</t></si>
 """
 CONTRACTS = """
-    <row r="1"><c r="A1" t="str"><v>age</v></c><c t="inlineStr"><is><t>ppg</t></is></c><c r="AB1" t="s"><v>0</v></c></row>
+    <row r="1">
+        <c r="A1" t="str"><v>age</v></c><c t="inlineStr"><is><t>ppg</t></is></c><c r="AB1" t="s"><v>0</v></c>
+    </row>
     <row r="2"><c r="A2"><v>25.0</v></c><c><f>1/8</f><v>1.25E-1</v></c><c r="AB2" t="s"><v>1</v></c></row>
     <row r="3"><c r="A3" s="4"/></row>
     <row r="7"><c r="A7"><v>25.5</v></c><c r="B7" t="str"><v>12</v></c><c r="AB7" t="s"><v>2</v></c></row>
@@ -21,7 +23,8 @@ CONTRACTS = """
     <row r="9"><c r="B9" t="b"><v>1</v></c><c r="AB9" t="b"><v>1</v></c></row>
     <row r="10"><c r="Z10"><v>1</v></c></row>
 """
-BOOK = workbook({"Notes & 東 ": [], "Player_Contracts": CONTRACTS, "Teams": [["city", "arena_capacity"], ["Alda", 900]]}, SHARED)
+TEAMS = [["city", "arena_capacity"], ["Alda", 900]]
+BOOK = workbook({"Notes & 東 ": [], "Player_Contracts": CONTRACTS, "Teams": TEAMS}, SHARED)
 
 
 @pytest.fixture(scope="module")
@@ -73,13 +76,17 @@ def test_reconciliation_against_counting_in_python(spark, request, source):
     sheets = records(queries.workbook_ingest_job(spark, tables))
     contracts = records(load_table(spark, tables, "player_contracts"))
 
+    def at_six_decimals(value):
+        return round(value, 6) if isinstance(value, float) else value
+
     def tally(rows, key, wanted):
-        contents = ([row[name] for name in ledgers.SHEETS[ledgers.CONTRACTS].names] for row in rows if row[key] == wanted)
-        return Counter(tuple(round(value, 6) if isinstance(value, float) else value for value in row) for row in contents)
+        names = ledgers.SHEETS[ledgers.CONTRACTS].names
+        return Counter(tuple(at_six_decimals(row[name]) for name in names) for row in rows if row[key] == wanted)
 
     expected = records(load_table(spark, tables, "league_workbooks").select("workbook_id", "league"))
     for book in expected:
         sheet, table = tally(sheets, "workbook_id", book["workbook_id"]), tally(contracts, "league", book["league"])
         book.update(sheet_rows=sheet.total(), table_rows=table.total())
-        book.update(only_in_sheet=(sheet - table).total(), only_in_table=(table - sheet).total(), same_data=sheet == table)
+        book.update(only_in_sheet=(sheet - table).total(), only_in_table=(table - sheet).total())
+        book.update(same_data=sheet == table)
     assert_same_rows(queries.workbook_table_reconciliation(spark, tables), expected)
