@@ -13,7 +13,7 @@ from cohortlens.functions.literals import quoted, text_literal
 from cohortlens.functions.numeric import percent_of
 from cohortlens.operators.ranking import number_rows
 from cohortlens.operators.reshape import attach_totals, floating_columns
-from cohortlens.operators.rollup import entity_rollup, summarise
+from cohortlens.operators.rollup import entity_rollup, join_summary, summarise
 
 
 def column_profile(df: DataFrame) -> DataFrame:
@@ -90,13 +90,13 @@ def reconcile_copies(
     in_copy = summarise(copied, [copy_key, part_key, "content"], {"n": "count(*)"})
     in_master = summarise(master.withColumn("content", content), [part_key, "content"], {"master_n": "count(*)"})
     overlap = summarise(
-        in_copy.join(in_master, [part_key, "content"], "left"),
+        join_summary(in_copy, in_master, [part_key, "content"], "left"),
         [copy_key],
         {"copy_rows": "sum(n)", "shared": "sum(least(n, coalesce(master_n, 0)))"},
     )
     return (
-        copies.join(overlap, copy_key, "left")
-        .join(summarise(master, [part_key], {"master_rows": "count(*)"}), part_key, "left")
+        join_summary(copies, summarise(master, [part_key], {"master_rows": "count(*)"}), [part_key], "left")
+        .join(overlap, copy_key, "left")
         .fillna(0, ["copy_rows", "master_rows", "shared"])
         .selectExpr(
             copy_key,

@@ -13,11 +13,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cohortlens.execution import pin
 from cohortlens.functions.literals import constant, quoted
+from cohortlens.operators.rollup import summarise
 
 Order = Sequence[Column | str]
 
@@ -42,6 +43,13 @@ def number_rows(
     return sliced.withColumn(name, first_of_slice + F.col("_row")).drop("_slice", "_row")
 
 
+def _sums_over(weight: str, window: WindowSpec) -> tuple[Column, Column]:
+    """The sum of ``weight`` over the window's earlier rows, and over all its rows."""
+    so_far = F.sum(weight).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    in_all = F.sum(weight).over(window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    return so_far - F.col(weight), in_all
+
+
 def running_total(df: DataFrame, by: Sequence[str], order: Order, weight: str) -> DataFrame:
     """Add ``weight_before``, the sum of ``weight`` over a group's earlier rows, and the group's ``weight_total``."""
     sliced = pin(df.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id()))
@@ -49,27 +57,20 @@ def running_total(df: DataFrame, by: Sequence[str], order: Order, weight: str) -
 
     # This window sees one row per slice of a group. Only a slice's first and last group can reach into other
     # slices, so what is broadcast is at most two rows per shuffle partition.
-    slices = Window.partitionBy(*by)
+    in_earlier_slices, in_group = _sums_over("_own", Window.partitionBy(*by).orderBy("_slice"))
     elsewhere = (
-        sliced.groupBy("_slice", *by)
-        .agg(F.sum(weight).alias("_own"))
-        .select(
-            piece,
-            (F.sum("_own").over(slices.orderBy("_slice")) - F.col("_own")).alias("_earlier"),
-            (F.sum("_own").over(slices) - F.col("_own")).alias("_others"),
-        )
+        summarise(sliced, ["_slice", *by], {"_own": f"sum({quoted(weight)})"})
+        .select(piece, in_earlier_slices.alias("_earlier"), (in_group - F.col("_own")).alias("_others"))
         .where("_earlier != 0 OR _others != 0")
     )
 
-    within = Window.partitionBy("_slice", *by).orderBy(*order)
-    so_far = F.sum(weight).over(within.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    in_slice = F.sum(weight).over(within.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    earlier_in_slice, in_slice = _sums_over(weight, Window.partitionBy("_slice", *by).orderBy(*order))
     return (
         sliced.select("*", piece)
         .join(F.broadcast(elsewhere), "_piece", "left")
         .select(
             *map(quoted, df.columns),
-            (so_far + F.expr(f"coalesce(_earlier, 0) - {quoted(weight)}")).alias("weight_before"),
+            (earlier_in_slice + F.expr("coalesce(_earlier, 0)")).alias("weight_before"),
             (in_slice + F.expr("coalesce(_others, 0)")).alias("weight_total"),
         )
     )

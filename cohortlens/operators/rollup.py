@@ -28,6 +28,15 @@ def summarise(df: DataFrame, keys: Sequence[str], measures: Measures) -> DataFra
     return df.groupBy(*keys).agg(*(F.expr(f"{sql} AS {quoted(name)}") for name, sql in measures.items()))
 
 
+def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join per-key aggregates onto rows among which one key may be hot.
+
+    Spark would join straight on the aggregate's own partitioning, and a hot key would stay in one task. With the
+    summary in a stage of its own, adaptive execution broadcasts it if it is small and otherwise splits the key.
+    """
+    return rows.join(summary.hint("rebalance"), list(keys), how)
+
+
 def firsts(columns: Iterable[str], order_by: str) -> dict[str, str]:
     """Measures that take each column's first non-null value."""
     return {name: first_known(name, order_by) for name in columns}

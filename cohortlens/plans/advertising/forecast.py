@@ -11,7 +11,7 @@ from statistics import NormalDist
 from pyspark.sql import DataFrame
 
 from cohortlens.operators.correlation import pair_statistics
-from cohortlens.operators.rollup import summarise
+from cohortlens.operators.rollup import join_summary, summarise
 from cohortlens.plans.advertising.history import clean_finals
 
 HORIZON_YEARS = 5
@@ -74,7 +74,7 @@ def backtest(prices: DataFrame, horizon: int = HORIZON_YEARS) -> DataFrame:
     ``prices`` is read several times.
     """
     ends = summarise(prices, ["competition"], {"last_year": "max(year)"})
-    known = prices.join(ends, "competition").where(f"year <= last_year - {horizon}")
+    known = join_summary(prices, ends, ["competition"]).where(f"year <= last_year - {horizon}")
     last_prices = summarise(known, ["competition"], {"naive_cost": "exp(max_by(log_cost, year))"})
     outcomes = (
         forecast(known, horizon)

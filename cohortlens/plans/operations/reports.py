@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cohortlens.functions.numeric import variance_pct
 from cohortlens.operators.ranking import number_rows
 from cohortlens.operators.reshape import union_all
-from cohortlens.operators.rollup import summarise
+from cohortlens.operators.rollup import join_summary, summarise
 
 # By total: the fact that holds a stream of revenue, and its amount column.
 REVENUE_STREAMS = {
@@ -75,7 +75,8 @@ def staffing_costs(star: Star) -> DataFrame:
     crews = star.fact("fact_staffing_cost", "department_id", "vendor_id", "total_cost")
     hired = crews.join(star.dimension("dim_vendor"), "vendor_id")
     totals = summarise(hired, ["department_id"], {"department_total": "CAST(sum(total_cost) AS decimal(38,4))"})
-    return hired.join(totals.join(star.dimension("dim_department"), "department_id"), "department_id").selectExpr(
+    departments = totals.join(star.dimension("dim_department"), "department_id")
+    return join_summary(hired, departments, ["department_id"]).selectExpr(
         "source_id AS record_id",
         "department_id",
         "department_name",
