@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+from pyspark.ml.regression import DecisionTreeRegressionModel, RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,8 +30,23 @@ ROWS_PER_PARTITION = 200_000
 _SEED_STRIDE = 10_000_019
 
 
+class _Grove(RandomForestRegressionModel):
+    # While listing a model's parameters, PySpark evaluates every attribute that is not a plain property. For
+    # ``trees`` that wraps each tree in Python, which takes about as long as growing them on a small table.
+    @property
+    def trees(self) -> list[DecisionTreeRegressionModel]:
+        return super().trees
+
+
+class _GroveRegressor(RandomForestRegressor):
+    def _create_model(self, java_model: object) -> _Grove:
+        return _Grove(java_model)
+
+
 @dataclass(frozen=True)
 class ForestSettings:
+    """The number of trees, their greatest depth, and the seed of their bootstrap samples."""
+
     trees: int = 300
     depth: int = 8
     seed: int = 42
@@ -92,7 +107,7 @@ def fit_forest(
     examples = pin(_with_vector(arranged, features).select("_features", label))
 
     def grow(grove: int) -> RandomForestRegressionModel:
-        return RandomForestRegressor(
+        return _GroveRegressor(
             featuresCol="_features",
             predictionCol=f"_grove_{grove}",
             numTrees=len(range(grove, settings.trees, groves)),

@@ -21,6 +21,13 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# On one machine most tasks are small, and would spend their time touching fresh memory for cluster-sized buffers.
+LOCAL_SETTINGS = {
+    "spark.buffer.pageSize": "2m",
+    "spark.broadcast.blockSize": "512k",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:MaxNewSize=768m",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` applies.
@@ -36,4 +43,4 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def local_session(cores: int, memory: str = "8g", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A single-machine session with one shuffle partition per core."""
     sizing = {"spark.sql.shuffle.partitions": str(cores), "spark.driver.memory": memory}
-    return build_session(f"local[{cores}]", {**sizing, **(settings or {})})
+    return build_session(f"local[{cores}]", {**LOCAL_SETTINGS, **sizing, **(settings or {})})
