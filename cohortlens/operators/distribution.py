@@ -103,7 +103,8 @@ def _bin_number(column: str, low: float | None, high: float | None, bins: int) -
     if isinstance(low, int):
         below = f"(CAST({name} AS decimal(20,0)) - {low}) * {bins} DIV {high - low}"
     else:
-        below = f"floor(({name} - {float(low)!r}D) * {bins} / {float(high - low)!r}D)"
+        # Rounding first keeps floating-point noise from moving a value that lies on an edge.
+        below = f"floor(rint(({name} - {float(low)!r}D) * {bins} / {float(high - low)!r}D * 1e11) / 1e11)"
     return f"nvl2({name}, least(int({below}) + 1, {bins}), NULL)"
 
 

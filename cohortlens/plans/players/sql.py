@@ -148,7 +148,7 @@ placed AS (
     SELECT scale, v, CASE
         WHEN v = high THEN bins
         WHEN scale = 'raw' THEN 1 + (whole - whole_low) * 40 // (whole_high - whole_low)
-        ELSE 1 + floor((v - low) * 40 / (high - low))
+        ELSE least(1 + floor(round((v - low) * 40 / (high - low), 11)), 40)
     END::INT AS bin
     FROM known JOIN extents USING (scale)
 )

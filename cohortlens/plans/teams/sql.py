@@ -86,7 +86,7 @@ extents AS (
     FROM known GROUP BY measure
 )
 SELECT measure, bin, low + (high - low) * (bin - 1) / bins AS lower_edge, low + (high - low) * bin / bins AS upper_edge,
-    count(*) FILTER (CASE WHEN v = high THEN bins ELSE 1 + floor((v - low) * bins / (high - low)) END = bin) AS teams
+    count(*) FILTER (bin = least(1 + floor(round((v - low) * bins / nullif(high - low, 0), 11)), bins)) AS teams
 FROM (SELECT *, unnest(range(1, bins + 1))::INT AS bin FROM extents) JOIN known USING (measure)
 GROUP BY measure, bin, low, high, bins
 """

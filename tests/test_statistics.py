@@ -62,6 +62,11 @@ def test_histogram_judges_huge_whole_numbers_exactly(spark):
     assert column(distribution.histogram(rows, ["v"], bins=2), "value_count", "bin") == [2, 2]
 
 
+def test_a_fraction_on_an_edge_belongs_to_the_bin_above(spark):
+    rows = from_records(spark, [(0.1,), (0.3,), (0.5,)], "v double")
+    assert column(distribution.histogram(rows, ["v"], bins=2), "value_count", "bin") == [1, 2]
+
+
 def test_a_density_integrates_to_one(tiny):
     curve = distribution.density(tiny, ["x", "flat", "none"], points=200).orderBy("point").toPandas()
     assert set(curve["column_name"]) == {"x"}
