@@ -8,7 +8,7 @@ import json
 from collections.abc import Sequence
 
 from cohortlens.catalog import entry_points, keeps_own_output
-from cohortlens.session import build_session
+from cohortlens.session import build_session, local_session
 from cohortlens.sources.release import FILE_FORMATS, publish
 from cohortlens.sources.schemas import SCHEMAS
 
@@ -44,7 +44,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     run.add_argument("--format", choices=FILE_FORMATS, default="parquet", help="the file format of a single report")
     run.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many result rows to print")
-    run.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+    run.add_argument("--cores", type=int, help="run on this machine with so many cores, instead of under spark-submit")
     return parser
 
 
@@ -63,7 +63,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if unknown := parameters.keys() - inspect.signature(function).parameters.keys():
         parser.error(f"{options.name} has no parameter {', '.join(unknown)}")
 
-    spark = build_session(options.master)
+    spark = local_session(options.cores) if options.cores else build_session()
     if keeps_own_output(function):
         result = function(spark, source, output=options.output, **parameters)
     else:

@@ -24,6 +24,11 @@ Result = TypeVar("Result")
 _checkpoint_lock = threading.Lock()
 
 
+def is_single_machine(master: str) -> bool:
+    """Whether a Spark master URL runs everything on this machine."""
+    return re.fullmatch(r"local(-cluster)?(\[.*\])?", master) is not None
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate results, which every executor can reach.
 
@@ -39,7 +44,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def _temporary_folder(master: str) -> str:
-    if not re.fullmatch(r"local(\[.*\])?", master):
+    if not is_single_machine(master):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors of {master} share.")
     folder = tempfile.mkdtemp(prefix="cohortlens-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)

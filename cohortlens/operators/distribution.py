@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.execution import spread
 from cohortlens.functions.aggregates import quantile_sketch
-from cohortlens.functions.literals import from_records, name_at, quoted, text_literal
+from cohortlens.functions.literals import from_records, name_at, quoted
 from cohortlens.operators.ranking import running_total
 from cohortlens.operators.reshape import melt_slots
 from cohortlens.operators.rollup import Measures, summarise
@@ -73,19 +73,15 @@ def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def approx_quartiles(df: DataFrame, columns: Sequence[str], sketch_size: int = QUARTILE_SKETCH_SIZE) -> DataFrame:
     """Exact counts and estimated quartiles, each of which occurs in its column. Only sketches are shuffled."""
-    sketches = ", ".join(f"struct({text_literal(name)}, {quantile_sketch(name, sketch_size)})" for name in columns)
+    count = "kll_sketch_get_n_double(sketch)"
+    quartiles = (
+        f"IF({count} > 0, kll_sketch_get_quantile_double(sketch, {level}D), NULL) AS {name}"
+        for name, level in QUARTILES.items()
+    )
     return (
-        summarise(df, [], {"sketches": f"array({sketches})"})
-        .selectExpr("inline(sketches) AS (column_name, sketch)")
-        .selectExpr("column_name", "sketch", "kll_sketch_get_n_double(sketch) AS value_count")
-        .selectExpr(
-            "column_name",
-            "value_count",
-            *(
-                f"IF(value_count > 0, kll_sketch_get_quantile_double(sketch, {level}D), NULL) AS {name}"
-                for name, level in QUARTILES.items()
-            ),
-        )
+        summarise(df, [], {name: quantile_sketch(name, sketch_size) for name in columns})
+        .unpivot([], None, "column_name", "sketch")
+        .selectExpr("column_name", f"{count} AS value_count", *quartiles)
     )
 
 

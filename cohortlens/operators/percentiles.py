@@ -37,7 +37,8 @@ def percentile_rank(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     ranked = running_total(tied, by, [value], "ties").select(
         *by, value, F.expr("(weight_before + (ties + 1) / 2) / weight_total * 100 AS percentile")
     )
-    return df.join(ranked, [*by, value], "left")
+    # The value goes first because Spark's sort compares only the leading key cheaply.
+    return df.join(ranked, [value, *by], "left")
 
 
 def _one_column_per_metric(ranked: DataFrame, key: str, cohort: str, metrics: Sequence[str]) -> DataFrame:

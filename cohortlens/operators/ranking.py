@@ -37,6 +37,7 @@ def number_rows(
     ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
     row_in_slice = f"monotonically_increasing_id() & {_ROW_MASK} AS _row"
     sliced = pin(ordered.selectExpr("*", "spark_partition_id() AS _slice", row_in_slice))
+    # One count per shuffle partition is collected.
     sizes = dict(sliced.groupBy("_slice").count().collect())
     firsts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=start)
     first_of_slice = F.get(constant(list(firsts), "array<bigint>"), "_slice")

@@ -116,6 +116,7 @@ def subset_moments(df: DataFrame, columns: Sequence[str], subsets: Sequence[Colu
     rows = [0] * len(subsets)
     means = np.zeros((len(subsets), len(columns)))
     scatter = np.zeros((len(subsets), len(columns), len(columns)))
+    # One row per subset and pair of columns is collected.
     for cell in statistics.select("subset", "x_name", "y_name", "n", "mean_x", "sxy").collect():
         x, y = columns.index(cell.x_name), columns.index(cell.y_name)
         rows[cell.subset] = cell.n

@@ -26,8 +26,11 @@ MIN_YEARS_FOR_INTERVAL = 5
 
 
 def yearly_prices(broadcasts: DataFrame) -> DataFrame:
-    """One ``log_cost`` per competition and year, so that a final entered twice weighs no more than another."""
-    priced = clean_finals(broadcasts, YEAR_PIVOT).where("ad_cost > 0")
+    """One ``log_cost`` per competition and year, so that a final entered twice weighs no more than another.
+
+    A price of 0 has no logarithm, and a year without four digits is a slip that would decide the whole line.
+    """
+    priced = clean_finals(broadcasts, YEAR_PIVOT).where("ad_cost > 0 AND year BETWEEN 1000 AND 9999")
     return summarise(priced, ["competition", "year"], {"log_cost": "avg(ln(ad_cost))"})
 
 

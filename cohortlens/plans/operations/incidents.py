@@ -13,7 +13,8 @@ from cohortlens.sources.identity import IdentityTable
 def append_by_quarter(incidents: DataFrame, path: str) -> DataFrame:
     """Append one batch per UTC quarter, oldest first, then one for incidents without a time. Returns the register.
 
-    The feed is split by quarter once, so that each batch reads only its own files.
+    The feed is split by quarter once, so that each batch reads only its own files. Only the list of quarters,
+    which the calendar bounds, is collected.
     """
     spark = incidents.sparkSession
     dated = incidents.withColumn("quarter", utc_quarter_number("occurred_at"))

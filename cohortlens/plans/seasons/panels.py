@@ -1,8 +1,8 @@
 """From season export documents to dashboard panels.
 
 A panel is computed for each ``selection`` that the dashboard offers: 'all', and every season that has a game.
-Entries are shuffled once, by document. Every grouping and window after that lies within one document, which
-already had to fit into a single input row.
+Documents are shuffled once, by id, which also spreads their parsing. Every grouping and window after that lies
+within one document, which already had to fit into a single input row.
 """
 
 from __future__ import annotations
@@ -54,14 +54,14 @@ def subtotals(documents: DataFrame) -> DataFrame:
     """
     lists = ", ".join(f"'{panel}', {elements('document', f'$.raw.{panel}')}" for panel in LISTS)
     entries = (
-        parse_objects(documents, "body")
+        parse_objects(documents.repartition("document_id"), "body")
         .where("document IS NOT NULL")
         .selectExpr("document_id", "school", f"explode(map({lists})) AS (panel, list)")
         .selectExpr("document_id", "school", "panel", "posexplode_outer(list) AS (entry_no, entry)")
         .selectExpr("document_id", "school", "panel", "entry_no", *map(_read, ("season", "label", *_AMOUNTS)))
     )
     return summarise(
-        entries.repartition("document_id"),
+        entries,
         ["document_id", "school", "panel", "season", "label"],
         {"entries": "count(entry_no)", **{name: total(name) for name in _AMOUNTS}},
     )

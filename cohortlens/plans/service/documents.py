@@ -170,7 +170,7 @@ def squad_lists(responses: DataFrame) -> DataFrame:
 
 
 def scoreboard_events(responses: DataFrame) -> DataFrame:
-    """One row per game of every scoreboard response, with its nested parts as JSON text."""
+    """One row per game of every scoreboard response, with nested parts as JSON and empty text as null."""
     scoreboards = usable(responses.where("endpoint = 'scoreboard'"))
     events = flatten_records(scoreboards, "$.events", ["response_id", "league"], EVENT, position="event_no")
-    return events.select("response_id", "event_no", "league", *EVENT)
+    return events.select("response_id", "event_no", "league", *EVENT).replace("", None, list(EVENT))

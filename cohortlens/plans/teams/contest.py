@@ -27,7 +27,10 @@ STABILITY_SEEDS = tuple(range(SEED, SEED + 5))
 
 @dataclass(frozen=True)
 class Contest:
-    """Both models fitted on the same training teams, for each of some seeds."""
+    """Both models fitted on the same training teams, for each of some seeds.
+
+    An entrant is one seed and model. The broadcasts and windows here hold one row per entrant.
+    """
 
     teams: DataFrame
     fits: Mapping[tuple[int, str], LinearModel]

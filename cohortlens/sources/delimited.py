@@ -14,7 +14,12 @@ from cohortlens.operators.ranking import number_rows
 
 ROW_NUMBER = "row_id"
 
+# Set this to false for files without line breaks inside fields, which Spark can then split among tasks.
+MULTI_LINE_SETTING = "spark.cohortlens.csv.multiLine"
+
 _DIALECT = {"header": True, "escape": '"', "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+# An empty field is always null. Naming another null marker, a noncharacter, keeps a quoted empty one as text.
+_READING = {**_DIALECT, "nullValue": "\uffff"}
 
 
 def column_name(header: str) -> str:
@@ -23,19 +28,15 @@ def column_name(header: str) -> str:
 
 
 def read_csv(
-    spark: SparkSession,
-    path: str,
-    schema: StructType | None = None,
-    renamed: Mapping[str, str] | None = None,
-    multi_line: bool = True,
+    spark: SparkSession, path: str, schema: StructType | None = None, renamed: Mapping[str, str] | None = None
 ) -> DataFrame:
     """Read CSV files that share one header, into ``schema`` or, without one, with inferred types.
 
     Declared columns are found by :func:`column_name`, or through ``renamed``, wherever they stand. An absent
     column and a value that does not fit its type give null. If ``row_id`` is declared but absent, rows are
-    numbered in file order. Without ``multi_line``, fields cannot hold line breaks, but Spark can split large files.
+    numbered in file order.
     """
-    reader = spark.read.options(header=True, escape='"', multiLine=multi_line, enforceSchema=False)
+    reader = spark.read.options(multiLine=spark.conf.get(MULTI_LINE_SETTING, "true"), enforceSchema=False, **_READING)
     if schema is None:
         return reader.csv(path, inferSchema=True)
 
@@ -73,8 +74,8 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 
 def read_exported_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read back what :func:`write_csv` wrote. Empty text comes back as null."""
+    """Read back what :func:`write_csv` wrote."""
     nested = _nested_columns(schema)
     flat = StructType([StructField(field.name, StringType()) if field.name in nested else field for field in schema])
-    stored = spark.read.csv(path, flat, multiLine=True, lineSep="\n", mode="FAILFAST", **_DIALECT)
+    stored = spark.read.csv(path, flat, multiLine=True, lineSep="\n", mode="FAILFAST", **_READING)
     return stored.withColumns({name: F.from_json(quoted(name), schema[name].dataType) for name in nested})

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from cohortlens.execution import is_single_machine
 from cohortlens.sources.commits import CommitLog
 from cohortlens.sources.filesystem import Location
 from cohortlens.sources.schemas import SCHEMAS
@@ -28,25 +31,35 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_settings_lock = threading.Lock()
+
+
+@contextmanager
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """Apply the state settings where the session has no choice of its own. A query copies them as it starts."""
+    defaults = dict(STATE_SETTINGS)
+    if is_single_machine(spark.sparkContext.master):
+        # Streams open one state store per shuffle partition, and never merge small ones.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with _settings_lock:
+        unset = [name for name in defaults if spark.conf.get(name, None) is None]
+        try:
+            for name in unset:
+                spark.conf.set(name, defaults[name])
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
+
 
 def start_query(
     stream: DataFrame, sink: Callable[[DataFrame, int], None], store: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Hand each batch's new or changed rows to ``sink``, every ``interval`` or until the input is used up.
-
-    ``STATE_SETTINGS`` apply to this query where the session has no choice of its own.
-    """
+    """Hand each batch's new or changed rows to ``sink``, every ``interval`` or until the input is used up."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(sink).trigger(**trigger)
-    settings = stream.sparkSession.conf
-    defaults = [name for name in STATE_SETTINGS if settings.get(name, None) is None]
-    try:
-        for name in defaults:
-            settings.set(name, STATE_SETTINGS[name])
+    with _stream_defaults(stream.sparkSession):
         return writer.start(checkpointLocation=f"{store}/checkpoint")
-    finally:
-        for name in defaults:
-            settings.unset(name)
 
 
 def _land(table: DataFrame, root: str, batches: int) -> str:

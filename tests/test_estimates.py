@@ -54,7 +54,7 @@ def test_steady_growth_is_forecast_exactly(spark, tmp_path):
 
     finals = [final("Doubling", f"1/1/{(97 + step) % 100:02d}", f"{1000 * 2**step:,}") for step in range(6)]
     finals += [finals[0], final("Doubling", "1/1/1990", "0"), final("Doubling", "1/1/2030", "n/a")]
-    finals += [final("New", "2020", "70")]
+    finals += [final("Doubling", "1/1/20011", "5"), final("New", "2020", "70")]
     tables = write_tables(tmp_path, broadcasts=numbered(finals))
     forecast = sorted(map(tuple, ad_cost_forecast(spark, tables, horizon=2).collect()))
     assert forecast == [

@@ -106,6 +106,12 @@ def test_picking_from_lists(spark):
     assert list(map(tuple, picked.collect())) == [(["a", "b"], "a", None, 9), ([], None, None, None)]
 
 
+def test_editing_lists_and_maps(spark):
+    rows = from_records(spark, [(["a", "b", "a"], {"a": 1, "b": 2}), (["b"], {})], "v array<string>, m map<string,int>")
+    edited = rows.select(nested.without_first(F.col("v"), "a"), nested.with_entry("m", "a", F.lit(9)))
+    assert list(map(tuple, edited.collect())) == [(["b", "a"], {"a": 9, "b": 2}), (["b"], {"a": 9})]
+
+
 def test_stable_aggregates_do_not_depend_on_the_order_of_adding(spark):
     values = [0.1, 0.2, 0.3, 0.7, 1e-6, 99.99] * 20
     orders = [(seed, value) for seed in range(20) for value in random.Random(seed).sample(values, len(values))]

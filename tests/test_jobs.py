@@ -156,7 +156,7 @@ def test_the_command_line_lists_every_entry_point(capsys):
 
 
 def test_the_command_line_runs_jobs_and_reports(spark, small_tables, tmp_path, monkeypatch, capsys):
-    monkeypatch.setattr("cohortlens.cli.build_session", lambda master: spark)
+    monkeypatch.setattr("cohortlens.cli.build_session", lambda: spark)
     main(["run", "scoreboard_events_export", "--input", small_tables, "--output", str(tmp_path), "--show", "0"])
     assert current_release(spark, str(tmp_path)).names() == ["events"]
 
@@ -165,5 +165,12 @@ def test_the_command_line_runs_jobs_and_reports(spark, small_tables, tmp_path, m
     assert current_release(spark, str(tmp_path)).read("payroll_win_trend").count() == 1
     assert "intercept" in capsys.readouterr().out
 
+    main(["run", "market_value_histogram", "--input", small_tables, "--output", str(tmp_path), "--set", "bins=3"])
+    assert current_release(spark, str(tmp_path)).read("market_value_histogram").count() == 6
+
+
+@pytest.mark.parametrize("arguments", [["no_such_report"], ["revenue_mix", "--set", "no_such_parameter=1"]])
+def test_the_command_line_refuses_unknown_names(capsys, arguments):
     with pytest.raises(SystemExit):
-        main(["run", "no_such_report", "--input", small_tables])
+        main(["run", *arguments, "--input", "anywhere"])
+    assert "no_such" in capsys.readouterr().err

@@ -8,12 +8,12 @@ from cohortlens import execution
 from cohortlens.functions.literals import from_records
 from cohortlens.plans.advertising.queries import ad_history_job
 from cohortlens.plans.seasons.queries import season_capacity_trend
-from cohortlens.sources.delimited import read_csv, write_csv
+from cohortlens.sources.delimited import MULTI_LINE_SETTING, read_csv, write_csv
 from cohortlens.sources.identity import IdentityTable
 from cohortlens.sources.release import FILE_FORMATS, current_release, publish
 from cohortlens.sources.tables import load_table, read_table
 from tests.awkward import TEXTS
-from tests.support import assert_same_rows, column, records
+from tests.support import assert_same_rows, column
 
 
 def write_lines(path, *rows):
@@ -26,9 +26,7 @@ def write_lines(path, *rows):
 def test_a_table_reads_the_same_from_csv(spark, awkward_tables, tmp_path, name):
     stored = read_table(spark, awkward_tables, name)
     write_csv(stored.select(*reversed(stored.columns)).repartition(2), f"{tmp_path}/{name}")
-    rows = records(load_table(spark, awkward_tables, name))
-    expected = [{name: None if value == "" else value for name, value in row.items()} for row in rows]
-    assert_same_rows(load_table(spark, str(tmp_path), name), expected, tolerance=0)
+    assert_same_rows(load_table(spark, str(tmp_path), name), load_table(spark, awkward_tables, name), tolerance=0)
 
 
 def test_a_spreadsheet_export_needs_no_preparation(spark, tmp_path):
@@ -47,7 +45,9 @@ def test_a_spreadsheet_export_needs_no_preparation(spark, tmp_path):
     ]
 
 
-def test_rows_without_ids_are_numbered_in_file_order(spark, tmp_path, scattered):
+@pytest.mark.parametrize("multi_line", ["true", "false"])
+def test_rows_without_ids_are_numbered_in_file_order(spark, tmp_path, scattered, configure, multi_line):
+    configure({MULTI_LINE_SETTING: multi_line, "spark.sql.files.maxPartitionBytes": "64"})
     for part in range(3):
         write_lines(tmp_path / f"{part}.csv", ["wins"], *([wins] for wins in range(part * 40, part * 40 + 40)))
     seasons = read_table(spark, {"team_seasons": str(tmp_path)}, "team_seasons")
@@ -74,7 +74,7 @@ def test_season_documents_can_be_json_files(spark, tmp_path):
 
 @pytest.mark.parametrize("file_format", FILE_FORMATS)
 def test_a_release_gives_back_what_was_written(spark, tmp_path, file_format):
-    texts = [text for text in TEXTS if text] + [None, " ", "\r", '"', '""', "#note", "a\x00b", "\\N", "null"]
+    texts = [*TEXTS, None, " ", "\r", '"', '""', "#note", "a\x00b", "\\N", "null"]
     rows = [(text, [text], 0.1) for text in texts]
     table = from_records(spark, rows, "text string, list array<string>, share double")
     with publish(spark, str(tmp_path), file_format) as release:
@@ -120,7 +120,7 @@ def test_intermediate_results_go_to_the_configured_folder(spark):
     assert "ReliableCheckpointRDD" in execution.pin(spark.range(3)).rdd.toDebugString().decode()
 
 
-@pytest.mark.parametrize("master", ["yarn", "k8s://cluster", "local-cluster[2,1,1024]"])
+@pytest.mark.parametrize("master", ["yarn", "k8s://cluster", "spark://localhost:7077"])
 def test_a_cluster_never_falls_back_to_a_local_folder(master):
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         execution._temporary_folder(master)
