@@ -7,7 +7,7 @@ import inspect
 import json
 from collections.abc import Sequence
 
-from cohortlens.catalog import entry_points, keeps_own_output
+from cohortlens.catalog import EntryPoint, entry_points, keeps_own_output
 from cohortlens.session import build_session, local_session
 from cohortlens.sources.release import FILE_FORMATS, publish
 from cohortlens.sources.schemas import SCHEMAS
@@ -20,12 +20,15 @@ def _table_path(text: str) -> tuple[str, str]:
     return name, path
 
 
-def _parameter(text: str) -> tuple[str, object]:
-    name, _, value = text.partition("=")
-    try:
-        return name, json.loads(value)
-    except ValueError:
-        return name, value
+def _parameters(entry_point: EntryPoint, assignments: Sequence[str]) -> dict[str, object]:
+    """NAME=VALUE pairs as arguments. A text parameter takes its value as it stands, and any other as JSON."""
+    declared = inspect.signature(entry_point).parameters
+    values = {}
+    for name, _, text in (assignment.partition("=") for assignment in assignments):
+        if name not in declared:
+            raise ValueError(f"{entry_point.__name__} has no parameter {name}")
+        values[name] = text if "str" in declared[name].annotation.split(" | ") else json.loads(text)
+    return values
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -39,38 +42,42 @@ def _parser() -> argparse.ArgumentParser:
     inputs.add_argument("--input", help="a folder that holds the input tables under their names")
     inputs.add_argument("--table", type=_table_path, action="append", metavar="NAME=PATH", help="one table's own path")
     run.add_argument("--output", help="the folder to publish to; without it, the result is only shown")
-    run.add_argument(
-        "--set", type=_parameter, action="append", default=[], metavar="NAME=VALUE", help="a parameter, as text or JSON"
-    )
+    run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter, as text or JSON")
     run.add_argument("--format", choices=FILE_FORMATS, default="parquet", help="the file format of a single report")
     run.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many result rows to print")
     run.add_argument("--cores", type=int, help="run on this machine with so many cores, instead of under spark-submit")
     return parser
 
 
+def _run(entry_point: EntryPoint, parameters: dict[str, object], options: argparse.Namespace) -> None:
+    spark = local_session(options.cores) if options.cores else build_session()
+    source = options.input or dict(options.table)
+    if keeps_own_output(entry_point):
+        result = entry_point(spark, source, output=options.output, **parameters)
+    else:
+        result = entry_point(spark, source, **parameters)
+        if options.output:
+            with publish(spark, options.output, options.format) as release:
+                result = release.store(options.name, result)
+    if options.show:
+        result.show(options.show)
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser()
     options = parser.parse_args(arguments)
     known = entry_points()
     if options.command == "list":
-        for name, function in known.items():
-            print(f"{name:31} {inspect.getdoc(function).splitlines()[0]}")
+        for name, entry_point in known.items():
+            print(f"{name:31} {inspect.getdoc(entry_point).splitlines()[0]}")
         return
     if options.name not in known:
         parser.error(f"there is no job or report named {options.name}; see 'cohortlens list'")
-
-    function, source, parameters = known[options.name], options.input or dict(options.table), dict(options.set)
-    if unknown := parameters.keys() - inspect.signature(function).parameters.keys():
-        parser.error(f"{options.name} has no parameter {', '.join(unknown)}")
-
-    spark = local_session(options.cores) if options.cores else build_session()
-    if keeps_own_output(function):
-        result = function(spark, source, output=options.output, **parameters)
-    else:
-        result = function(spark, source, **parameters)
-        if options.output:
-            with publish(spark, options.output, options.format) as release:
-                release.write(options.name, result)
-            result = release.read(options.name)
-    if options.show:
-        result.show(options.show)
+    try:
+        parameters = _parameters(known[options.name], options.set)
+    except ValueError as error:
+        parser.error(f"--set: {error}")
+    try:
+        _run(known[options.name], parameters, options)
+    except FileNotFoundError as error:
+        parser.error(str(error))

@@ -28,13 +28,17 @@ def column_name(header: str) -> str:
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType | None = None, renamed: Mapping[str, str] | None = None
+    spark: SparkSession,
+    path: str,
+    schema: StructType | None = None,
+    renamed: Mapping[str, str] | None = None,
+    defaults: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Read CSV files that share one header, into ``schema`` or, without one, with inferred types.
 
     Declared columns are found by :func:`column_name`, or through ``renamed``, wherever they stand. An absent
-    column and a value that does not fit its type give null. If ``row_id`` is declared but absent, rows are
-    numbered in file order.
+    column takes its SQL in ``defaults``, or else null. A value that does not fit its type gives null.
+    If ``row_id`` is declared but absent, rows are numbered in file order.
     """
     reader = spark.read.options(multiLine=spark.conf.get(MULTI_LINE_SETTING, "true"), enforceSchema=False, **_READING)
     if schema is None:
@@ -44,9 +48,9 @@ def read_csv(
     headers = {(renamed or {}).get(header, column_name(header)): quoted(header) for header in raw.columns}
     if not headers.keys() & set(schema.names):
         raise ValueError(f"{path} has none of the columns {schema.names}.")
+    texts = {**dict.fromkeys(schema.names, "NULL"), **(defaults or {}), **headers}
     typed = [
-        f"{_convert(headers.get(field.name, 'NULL'), field.dataType.simpleString())} AS {quoted(field.name)}"
-        for field in schema
+        f"{_convert(texts[field.name], field.dataType.simpleString())} AS {quoted(field.name)}" for field in schema
     ]
     if ROW_NUMBER in headers or ROW_NUMBER not in schema.names:
         return raw.selectExpr(*typed)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortlens.operators.reshape import null_non_finite
 from cohortlens.sources.delimited import read_csv
 from cohortlens.sources.filesystem import Location
-from cohortlens.sources.schemas import CSV_HEADERS, SCHEMAS
+from cohortlens.sources.schemas import CSV_DEFAULTS, CSV_HEADERS, SCHEMAS
 
 # A folder that holds each table as <name>.parquet, <name>.csv or a folder <name>; or each table's own path.
 Source = str | Mapping[str, str]
@@ -36,6 +36,8 @@ _FILE_TABLES = {
 def locate(spark: SparkSession, source: Source, name: str) -> tuple[str, str]:
     """A table's path and format. The format shows in the path's suffix, or else in its files'."""
     if isinstance(source, Mapping):
+        if name not in source:
+            raise FileNotFoundError(f"No path is given for table {name}.")
         path = str(source[name]).rstrip("/")
     else:
         candidates = [f"{source}/{name}{suffix}" for suffix in (".parquet", ".csv", "")]
@@ -54,7 +56,7 @@ def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
     """A table with its declared columns and its values as stored."""
     path, file_format = locate(spark, source, name)
     if file_format == "csv":
-        return read_csv(spark, path, SCHEMAS[name], CSV_HEADERS.get(name))
+        return read_csv(spark, path, SCHEMAS[name], CSV_HEADERS.get(name), CSV_DEFAULTS.get(name))
     if (name, file_format) in _FILE_TABLES:
         files = spark.read.load(path, "binaryFile", pathGlobFilter=f"*.{file_format}", recursiveFileLookup=True)
         return files.selectExpr(*_FILE_TABLES[name, file_format])

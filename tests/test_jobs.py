@@ -8,7 +8,7 @@ from cohortlens.plans.operations import queries as operations
 from cohortlens.plans.operations.reports import BUSINESS_REPORTS
 from cohortlens.plans.operations.schema import FEED_OF, TABLES, Staging, feed_key
 from cohortlens.sources.release import current_release
-from tests.support import assert_same_rows, mapping, records, run_sql, statement_of, write_tables
+from tests.support import assert_same_rows, mapping, numbered, records, run_sql, statement_of, write_tables
 
 # By job: each table that it publishes, and the single report that the table must equal, if there is one.
 PUBLISHED = {
@@ -169,6 +169,13 @@ def test_the_command_line_runs_jobs_and_reports(spark, small_tables, tmp_path, m
     assert current_release(spark, str(tmp_path)).read("market_value_histogram").count() == 6
 
 
+def test_a_team_name_of_digits_stays_text_on_the_command_line(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr("cohortlens.cli.build_session", lambda: spark)
+    rows = numbered([{"player_id": team, "team": team} for team in ("1860", "Alda")])
+    main(["run", "team_head_to_head", "--input", write_tables(tmp_path, appearances=rows), "--set", "team=1860"])
+    assert capsys.readouterr().out.count("|1860|") == 5
+
+
 @pytest.mark.parametrize("arguments", [["no_such_report"], ["revenue_mix", "--set", "no_such_parameter=1"]])
 def test_the_command_line_refuses_unknown_names(capsys, arguments):
     with pytest.raises(SystemExit):

@@ -38,8 +38,9 @@ def test_a_spreadsheet_export_needs_no_preparation(spark, tmp_path):
         ["2/4/2018", "LII", "Tides", "5,000,000", "103,400,000", "67,612", "B"],
     )
     shown = ["row_id", "year", "winning_team", "ad_cost", "attendance", "network"]
-    finals = ad_history_job(spark, {"broadcasts": path}).select(*shown)
-    assert sorted(map(tuple, finals.collect())) == [
+    finals = ad_history_job(spark, {"broadcasts": path})
+    assert {row.competition for row in finals.collect()} == {"Winter Bowl"}
+    assert sorted(map(tuple, finals.select(*shown).collect())) == [
         (1, 1971, 'The "Otters",\nSenior', 72_500, 79_204, "A/B"),
         (3, 2018, "Tides", 5_000_000, 67_612, "B"),
     ]
@@ -60,8 +61,9 @@ def test_types_are_inferred_without_a_schema(spark, tmp_path):
 
 
 def test_a_missing_or_foreign_input_is_refused(spark, tmp_path):
-    with pytest.raises(FileNotFoundError, match="appearances"):
-        read_table(spark, str(tmp_path), "appearances")
+    for source in (str(tmp_path), {}):
+        with pytest.raises(FileNotFoundError, match="appearances"):
+            read_table(spark, source, "appearances")
     with pytest.raises(ValueError, match="none of the columns"):
         read_table(spark, {"appearances": write_lines(tmp_path / "other.csv", ["x"], [1])}, "appearances")
 
