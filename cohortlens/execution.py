@@ -62,13 +62,15 @@ def pin(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Deal the rows out to all cores before a step that is costly per row, unless they already are.
+def partition_count(df: DataFrame) -> int:
+    """The number of partitions of a file scan or a pinned table, which is known without running anything."""
+    return df.rdd.getNumPartitions()
 
-    Meant for file scans and pinned tables, whose number of partitions is known without running them.
-    """
+
+def spread(df: DataFrame) -> DataFrame:
+    """Deal a scan or a pinned table out to all cores before a step that is costly per row, unless it already is."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df if df.rdd.getNumPartitions() >= cores else df.repartition(cores)
+    return df if partition_count(df) >= cores else df.repartition(cores)
 
 
 def run_concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

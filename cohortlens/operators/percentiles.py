@@ -26,6 +26,9 @@ GRID_BITS = 8
 GRID_SIZE = 2**GRID_BITS - 1
 SKETCH_SIZE = 3000
 
+# Up to this size the grids go to the rows. Beyond it, the rows are shuffled to their grids.
+BROADCAST_GRID_BYTES = 16 * 2**20
+
 
 def percentile_rank(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     """Add the exact ``percentile`` of ``value`` within its cohort, null for a null value or cohort.
@@ -73,6 +76,9 @@ def approx_cohort_percentiles(df: DataFrame, key: str, cohort: str, metrics: Seq
     """
     # Sketches are randomised. Pinned, they give equal values the same estimate even if a task is retried.
     grids = pin(_quantile_grids(df, cohort, metrics))
+    size = grids.agg(F.sum(F.octet_length(F.col(cohort).cast("string")) + 8 * GRID_SIZE)).first()[0]
+    if (size or 0) <= BROADCAST_GRID_BYTES:
+        grids = F.broadcast(grids)
     searched = melt_slots(df, metrics, keep=[key, cohort]).join(grids, [cohort, "slot"], "left")
     searched = searched.selectExpr("*", "0 AS below", "0 AS up_to")
     for bit in reversed(range(GRID_BITS)):

@@ -16,7 +16,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from cohortlens.execution import pin
+from cohortlens.execution import partition_count, pin
 from cohortlens.functions.literals import constant, quoted
 from cohortlens.operators.rollup import summarise
 
@@ -37,13 +37,27 @@ def number_rows(
     ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
     row_in_slice = f"monotonically_increasing_id() & {_ROW_MASK} AS _row"
     sliced = pin(ordered.selectExpr("*", "spark_partition_id() AS _slice", row_in_slice))
-    # One count per shuffle partition is collected.
-    sizes = dict(sliced.groupBy("_slice").count().collect())
-    firsts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=start)
-    first_of_slice = F.get(constant(list(firsts), "array<bigint>"), "_slice")
+    first_of_slice = F.get(constant(_slice_starts(sliced, start), "array<bigint>"), "_slice")
     return sliced.withColumn(name, first_of_slice + F.col("_row")).drop("_slice", "_row")
 
 
+def _slice_starts(sliced: DataFrame, start: int) -> list[int]:
+    """The number of each slice's first row. At most one count per shuffle partition is collected."""
+    leading = range(partition_count(sliced) - 1)
+    sizes = dict(sliced.groupBy("_slice").count().collect()) if leading else {}
+    return list(accumulate((sizes.get(index, 0) for index in leading), initial=start))
+
+
+def running_total(df: DataFrame, by: Sequence[str], order: Order, weight: str) -> DataFrame:
+    """Add ``weight_before``, the sum of ``weight`` over a group's earlier rows, and the group's ``weight_total``."""
+    sliced = pin(df.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id()))
+    before, total = _sums_over(weight, Window.partitionBy("_slice", *by).orderBy(*order))
+    if partition_count(sliced) > 1:
+        sliced = _with_other_slices(sliced, by, weight)
+        before, total = before + F.col("_earlier"), total + F.col("_others")
+    return sliced.select(*map(quoted, df.columns), before.alias("weight_before"), total.alias("weight_total"))
+
+
 def _sums_over(weight: str, window: WindowSpec) -> tuple[Column, Column]:
     """The sum of ``weight`` over the window's earlier rows, and over all its rows."""
     so_far = F.sum(weight).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -51,30 +65,20 @@ def _sums_over(weight: str, window: WindowSpec) -> tuple[Column, Column]:
     return so_far - F.col(weight), in_all
 
 
-def running_total(df: DataFrame, by: Sequence[str], order: Order, weight: str) -> DataFrame:
-    """Add ``weight_before``, the sum of ``weight`` over a group's earlier rows, and the group's ``weight_total``."""
-    sliced = pin(df.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id()))
-    piece = F.struct("_slice", *by).alias("_piece")
+def _with_other_slices(sliced: DataFrame, by: Sequence[str], weight: str) -> DataFrame:
+    """Add the weight that a row's group has in ``_earlier`` slices, and in all ``_others``.
 
-    # This window sees one row per slice of a group. Only a slice's first and last group can reach into other
-    # slices, so what is broadcast is at most two rows per shuffle partition.
-    in_earlier_slices, in_group = _sums_over("_own", Window.partitionBy(*by).orderBy("_slice"))
+    The window sees one row per slice of a group. Only a slice's first and last group can reach into other
+    slices, so what is broadcast is at most two rows per shuffle partition.
+    """
+    piece = F.struct("_slice", *by).alias("_piece")
+    earlier, in_group = _sums_over("_own", Window.partitionBy(*by).orderBy("_slice"))
     elsewhere = (
         summarise(sliced, ["_slice", *by], {"_own": f"sum({quoted(weight)})"})
-        .select(piece, in_earlier_slices.alias("_earlier"), (in_group - F.col("_own")).alias("_others"))
+        .select(piece, earlier.alias("_earlier"), (in_group - F.col("_own")).alias("_others"))
         .where("_earlier != 0 OR _others != 0")
     )
-
-    earlier_in_slice, in_slice = _sums_over(weight, Window.partitionBy("_slice", *by).orderBy(*order))
-    return (
-        sliced.select("*", piece)
-        .join(F.broadcast(elsewhere), "_piece", "left")
-        .select(
-            *map(quoted, df.columns),
-            (earlier_in_slice + F.expr("coalesce(_earlier, 0)")).alias("weight_before"),
-            (in_slice + F.expr("coalesce(_others, 0)")).alias("weight_total"),
-        )
-    )
+    return sliced.select("*", piece).join(F.broadcast(elsewhere), "_piece", "left").fillna(0, ["_earlier", "_others"])
 
 
 def top_k(df: DataFrame, order: Order, k: int, name: str = "place") -> DataFrame:

@@ -68,14 +68,14 @@ def team_radar(spark: SparkSession, source: Source) -> DataFrame:
 
 def team_vs_average(spark: SparkSession, source: Source) -> DataFrame:
     """Every team beside the tournament average, raw and as a percent of it."""
-    return squads.against_average(pin(_squads(spark, source)))
+    return squads.against_average(pin(_squads(spark, source).select(*squads.COMPARISON_COLUMNS)))
 
 
 def team_head_to_head(
     spark: SparkSession, source: Source, team: str | None = None, rival: str | None = None
 ) -> DataFrame:
     """One team against a rival or the tournament average, on a scale that all five measures share."""
-    return squads.head_to_head(pin(_squads(spark, source)), team, rival)
+    return squads.head_to_head(pin(_squads(spark, source).select(*squads.COMPARISON_COLUMNS)), team, rival)
 
 
 def team_correlation_matrix(spark: SparkSession, source: Source) -> DataFrame:

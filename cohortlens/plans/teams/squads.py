@@ -29,6 +29,7 @@ SQUAD_MEASURES = {
 
 # The measures on which squads are set side by side.
 COMPARED = ("total_market_value_eur", "total_goals", "avg_pass_accuracy", "avg_player_rating", "avg_distance_km")
+COMPARISON_COLUMNS = ("team", "squad_size", "avg_age", *COMPARED)
 RADAR_TEAMS = 5
 AVERAGE_LABEL = "Tournament Average"
 
@@ -56,7 +57,7 @@ def radar(squads: DataFrame, teams: int = RADAR_TEAMS) -> DataFrame:
 
 def with_tournament_average(squads: DataFrame) -> DataFrame:
     """The squads, and one more member that holds their plain means."""
-    return with_average_row(squads, "team", AVERAGE_LABEL, list(SQUAD_MEASURES))
+    return with_average_row(squads, "team", AVERAGE_LABEL, [name for name in squads.columns if name in SQUAD_MEASURES])
 
 
 def against_average(squads: DataFrame) -> DataFrame:

@@ -95,7 +95,9 @@ def test_percentiles_within_groups(rows, table, rank, tolerance):
     np.testing.assert_allclose(actual, table.groupby("group")["value"].rank(pct=True) * 100, rtol=0, atol=tolerance)
 
 
-def test_estimated_percentiles_of_a_cohort_larger_than_its_sketch(spark):
+@pytest.mark.parametrize("broadcast_limit", [0, 2**20])
+def test_estimated_percentiles_of_a_cohort_larger_than_its_sketch(spark, monkeypatch, broadcast_limit):
+    monkeypatch.setattr("cohortlens.operators.percentiles.BROADCAST_GRID_BYTES", broadcast_limit)
     rows = spark.range(120_000, numPartitions=7).selectExpr("id", "'a' AS k", "IF(id % 3 = 0, 0, hash(id)) AS v")
     estimates = approx_cohort_percentiles(rows, "id", "k", ["v"]).orderBy("id").toPandas()["v"]
     np.testing.assert_allclose(estimates, rows.toPandas()["v"].rank(pct=True) * 100, rtol=0, atol=0.5)
