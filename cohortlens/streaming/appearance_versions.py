@@ -21,6 +21,7 @@ def latest_versions(rows: DataFrame) -> DataFrame:
 
 
 def current_table(spark: SparkSession, store: str) -> MergedTable:
+    """Every column of each player and match's current row, and how many ``versions`` of it have arrived."""
     return MergedTable(spark, f"{store}/current", latest_versions)
 
 
@@ -35,6 +36,6 @@ def start(appearances: DataFrame, store: str, interval: str | None = None) -> St
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         quarantine(spark, store).add(batch.where("player_id IS NULL OR match_id IS NULL"), batch_id)
-        current_table(spark, store).add(batch.dropna(subset=KEY).selectExpr("*", "1L AS versions"), batch_id)
+        current_table(spark, store).upsert(batch.dropna(subset=KEY).selectExpr("*", "1L AS versions"), batch_id)
 
     return start_query(appearances, upsert, store, interval)

@@ -1,63 +1,56 @@
-"""Hourly crowd load, waits and incidents per gate, from two feeds."""
+"""Hourly crowd load, waits and incidents per gate, from two feeds. Exact copies count once."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from cohortlens.functions.aggregates import total
 from cohortlens.functions.periods import utc_hour_start
-from cohortlens.operators.reshape import union_tagged
-from cohortlens.operators.rollup import summarise
+from cohortlens.operators.reshape import union_all
+from cohortlens.operators.rollup import summarise, totals
 from cohortlens.streaming.runner import start_query
-from cohortlens.streaming.tables import KeyedTable
+from cohortlens.streaming.sightings import first_sightings
+from cohortlens.streaming.tables import MergedTable
 
 KEY = ["gate_id", "hour_start"]
 
 
-def hourly_load(entries: DataFrame, incidents: DataFrame, gates: DataFrame) -> DataFrame:
-    """One row per known gate and UTC hour with any record, over streams or tables. Exact copies count once.
+def _contributions(entries: DataFrame, incidents: DataFrame, gates: DataFrame) -> DataFrame:
+    """What each new record with a time and a known gate adds to its UTC hour.
 
     The feeds are stacked rather than joined, so an hour needs no partner in the other feed and nothing waits.
     """
-    records = union_tagged(
-        {
-            "reading": entries.selectExpr(
-                "entry_id AS id", "gate_id", "counted_at AS instant", "fans_entered", "avg_wait_time_minutes"
-            ),
-            "incident": incidents.selectExpr("incident_id AS id", "gate_id", "occurred_at AS instant"),
-        },
-        "feed",
-    )
-    timed = records.dropna(subset=["gate_id", "instant"]).withColumn("hour_start", utc_hour_start("instant"))
-    hours = summarise(
-        timed.dropDuplicates(["feed", "id"]),
-        KEY,
-        {
-            "readings": "count_if(feed = 'reading')",
-            "fans": total("fans_entered"),
-            "max_wait_minutes": "max(avg_wait_time_minutes)",
-            "incidents": "count_if(feed = 'incident')",
-        },
-    )
-    return hours.join(gates, "gate_id").selectExpr(
-        *KEY,
-        "gate_name",
-        "readings",
-        "fans",
-        "max_wait_minutes",
-        "try_divide(fans, max_capacity_per_hour) AS utilisation",
-        "incidents",
+    measured = ("fans_entered AS fans", "avg_wait_time_minutes AS max_wait_minutes")
+    records = union_all(
+        [
+            entries.selectExpr("entry_id", "gate_id", "counted_at AS instant", "1L AS readings", *measured),
+            incidents.selectExpr("incident_id", "gate_id", "occurred_at AS instant", "1L AS incidents"),
+        ]
     )
+    new = first_sightings(records.dropna(subset=["gate_id", "instant"]))
+    known = new.join(gates.select("gate_id", "gate_name", "max_capacity_per_hour"), "gate_id")
+    return known.withColumn("hour_start", utc_hour_start("instant"))
+
+
+def _add_up(rows: DataFrame) -> DataFrame:
+    highest = {name: f"max({name})" for name in ("max_wait_minutes", "gate_name", "max_capacity_per_hour")}
+    return summarise(rows, KEY, totals(rows, ["readings", "fans", "incidents"]) | highest)
+
+
+def _table(spark: SparkSession, store: str) -> MergedTable:
+    return MergedTable(spark, f"{store}/hourly", _add_up)
 
 
-def hourly_table(spark: SparkSession, store: str) -> KeyedTable:
-    return KeyedTable(spark, f"{store}/hourly", KEY)
+def current_load(spark: SparkSession, store: str) -> DataFrame:
+    """One row per gate and hour with any record, as of the last completed batch."""
+    utilisation = "try_divide(fans, max_capacity_per_hour) AS utilisation"
+    hours = _table(spark, store).read()
+    return hours.selectExpr(*KEY, "gate_name", "readings", "fans", "max_wait_minutes", utilisation, "incidents")
 
 
 def start(
     entries: DataFrame, incidents: DataFrame, gates: DataFrame, store: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep :func:`hourly_table` current. ``gates`` is the static gate dimension."""
-    sink = hourly_table(entries.sparkSession, store).add
-    return start_query(hourly_load(entries, incidents, gates), sink, store, interval)
+    """Keep :func:`current_load` current. ``gates`` is the static gate dimension."""
+    sink = _table(entries.sparkSession, store).upsert
+    return start_query(_contributions(entries, incidents, gates), sink, store, interval)

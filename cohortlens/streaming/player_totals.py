@@ -1,48 +1,57 @@
-"""Each player's running totals and scoring rate."""
+"""Each player's running totals and scoring rate. Late, repeated and corrected rows all count."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from cohortlens.functions.aggregates import stable_mean
 from cohortlens.operators.reshape import null_non_finite, union_all
 from cohortlens.operators.rollup import summarise, totals
 from cohortlens.operators.scoring import exposure_rates
 from cohortlens.streaming.runner import start_query
-from cohortlens.streaming.tables import KeyedTable
+from cohortlens.streaming.sightings import first_sightings
+from cohortlens.streaming.tables import MergedTable
 
-_SUMMED = ("goals", "assists", "minutes_played")
+_OUTPUT = ("goals", "assists", "minutes_played")
+_COUNTS = ("match_rows", "matches_played", *_OUTPUT)
 
 
-def running_totals(appearances: DataFrame) -> DataFrame:
-    """Totals per player, over a stream or a table. Late, repeated and corrected rows all count.
+def _contributions(appearances: DataFrame) -> DataFrame:
+    """What each arriving row adds to its player's totals.
 
-    A stream cannot count distinct values, and a set of matches per player would grow without bound in one state
-    row. So the first sighting of each player and match joins the stream as a row of its own, and is counted.
+    A set of matches per player would grow without bound in one state row. Instead, the first sighting of a
+    player and match becomes a row of its own, which adds one match.
     """
     rows = null_non_finite(appearances).where("player_id IS NOT NULL")
-    first_sightings = rows.select("player_id", "match_id").dropna().dropDuplicates()
-    players = summarise(
-        union_all([rows.select("player_id", "row_id", *_SUMMED, "player_rating", "received_at"), first_sightings]),
-        ["player_id"],
-        {
-            "match_rows": "count(row_id)",
-            "matches_played": "count(match_id)",
-            **totals(rows, _SUMMED),
-            "avg_rating": stable_mean("player_rating"),
-            "last_received_at": "max(received_at)",
-        },
-    )
-    return exposure_rates(players, {"goals_p90": "goals"}, "minutes_played", per=90).select(
-        "player_id", "match_rows", "matches_played", *_SUMMED, "goals_p90", "avg_rating", "last_received_at"
+    new_matches = first_sightings(rows.select("player_id", "match_id").dropna())
+    amounts = rows.selectExpr(
+        "player_id",
+        "1L AS match_rows",
+        *_OUTPUT,
+        "player_rating AS rating_sum",
+        "bigint(player_rating IS NOT NULL) AS ratings",
+        "received_at AS last_received_at",
     )
+    return union_all([amounts, new_matches.selectExpr("player_id", "1L AS matches_played")])
+
+
+def _add_up(rows: DataFrame) -> DataFrame:
+    sums = totals(rows, [*_COUNTS, "rating_sum", "ratings"])
+    return summarise(rows, ["player_id"], {**sums, "last_received_at": "max(last_received_at)"})
 
 
-def totals_table(spark: SparkSession, store: str) -> KeyedTable:
-    return KeyedTable(spark, f"{store}/totals", ["player_id"])
+def _table(spark: SparkSession, store: str) -> MergedTable:
+    return MergedTable(spark, f"{store}/totals", _add_up)
+
+
+def current_totals(spark: SparkSession, store: str) -> DataFrame:
+    """The stored totals as of the last completed batch."""
+    rated = exposure_rates(_table(spark, store).read(), {"goals_p90": "goals"}, "minutes_played", per=90)
+    return rated.selectExpr(
+        "player_id", *_COUNTS, "goals_p90", "try_divide(rating_sum, ratings) AS avg_rating", "last_received_at"
+    )
 
 
 def start(appearances: DataFrame, store: str, interval: str | None = None) -> StreamingQuery:
-    """Keep :func:`totals_table` current."""
-    return start_query(running_totals(appearances), totals_table(appearances.sparkSession, store).add, store, interval)
+    """Keep :func:`current_totals` current."""
+    return start_query(_contributions(appearances), _table(appearances.sparkSession, store).upsert, store, interval)

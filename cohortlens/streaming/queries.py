@@ -18,7 +18,7 @@ def stream_player_totals(spark: SparkSession, source: Source, output: str | None
     """Each player's running totals and scoring rate, kept current as match rows arrive."""
     store = output or scratch_folder(spark, "player-totals")
     player_totals.start(table_stream(spark, source, "appearances", store), store).awaitTermination()
-    return player_totals.totals_table(spark, store).read()
+    return player_totals.current_totals(spark, store)
 
 
 def stream_appearance_upsert(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -34,7 +34,7 @@ def stream_gate_hourly_load(spark: SparkSession, source: Source, output: str | N
     store = output or scratch_folder(spark, "gate-load")
     entries, incidents = (table_stream(spark, source, feed, store) for feed in ("gate_entries", "security_incidents"))
     gate_load.start(entries, incidents, Staging(spark, source)["dim_gate"], store).awaitTermination()
-    return gate_load.hourly_table(spark, store).read()
+    return gate_load.current_load(spark, store)
 
 
 def stream_standings_upsert(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:

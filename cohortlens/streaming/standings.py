@@ -48,6 +48,6 @@ def start(responses: DataFrame, store: str, interval: str | None = None) -> Stre
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         failure_log(spark, store).add(failures(batch), batch_id)
-        _table(spark, store).add(_snapshot_rows(batch), batch_id)
+        _table(spark, store).upsert(_snapshot_rows(batch), batch_id)
 
     return start_query(responses.where("endpoint = 'standings'"), upsert, store, interval)

@@ -6,9 +6,7 @@ from collections.abc import Callable, Sequence
 from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from cohortlens.operators.ranking import best_per_group
 from cohortlens.sources.commits import CommitLog
 
 BATCHES_PER_SNAPSHOT = 32
@@ -46,8 +44,8 @@ class BatchLog:
 class MergedTable(BatchLog):
     """A table of upserts, merged on reading, so that a batch costs its own size and not the table's.
 
-    ``merge`` reduces any mix of stored rows to the current ones. Every so many batches its result is saved as a
-    snapshot, which bounds what a reader has to merge.
+    ``merge`` reduces any mix of new rows and its own earlier results to the current rows. Every so many batches
+    those are saved as a snapshot, which bounds what a reader has to merge.
     """
 
     def __init__(
@@ -62,30 +60,16 @@ class MergedTable(BatchLog):
         self._merge = merge
         self._batches_per_snapshot = batches_per_snapshot
 
-    def add(self, rows: DataFrame, batch_id: int) -> None:
-        super().add(rows, batch_id)
+    def upsert(self, rows: DataFrame, batch_id: int) -> None:
+        """Store a batch, merged within itself, and take a snapshot if one is due."""
+        self.add(self._merge(rows), batch_id)
         snapshot = self._snapshots.latest()
         if batch_id - (snapshot.number if snapshot else -1) >= self._batches_per_snapshot:
             with self._snapshots.commit(batch_id) as commit:
-                self._merged().write.parquet(commit.folder)
+                self.read().write.parquet(commit.folder)
 
-    def _merged(self) -> DataFrame:
+    def read(self) -> DataFrame:
+        """The current rows, as of the last completed batch."""
         snapshot = self._snapshots.latest()
         since = takewhile(lambda batch: not snapshot or batch.number > snapshot.number, self._batches.newest_first())
         return self._merge(self._read([commit.folder for commit in (*since, snapshot) if commit]))
-
-    def read(self) -> DataFrame:
-        return self._merged()
-
-
-class KeyedTable(MergedTable):
-    """The sink of an aggregation in update mode: for each key, the row of the latest batch that had one."""
-
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str]):
-        super().__init__(spark, path, lambda rows: best_per_group(rows, key, [F.desc("_batch_id")]))
-
-    def add(self, rows: DataFrame, batch_id: int) -> None:
-        super().add(rows.selectExpr("*", f"{batch_id}L AS _batch_id"), batch_id)
-
-    def read(self) -> DataFrame:
-        return super().read().drop("_batch_id")

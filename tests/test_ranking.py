@@ -57,6 +57,15 @@ def test_a_hot_group_is_shared_among_tasks(rows):
     assert len({row.task for row in numbered.collect() if row.group == "hot"}) > 2
 
 
+@pytest.mark.parametrize("by", [[], ["group"]])
+def test_places_survive_the_loss_of_all_shuffle_output(spark, rows, by):
+    numbered = ranking.number_rows(rows, [F.desc("value"), "id"], by)
+    before = sorted((row.id, row.place) for row in numbered.collect())
+    environment = spark._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert sorted((row.id, row.place) for row in numbered.collect()) == before
+
+
 def test_running_totals_allow_zero_and_negative_weights(rows, table):
     totals = ranking.running_total(rows, ["group"], ["id"], "weight")
     weights = table.groupby("group", dropna=False)["weight"]

@@ -10,7 +10,7 @@ from cohortlens.operators.rollup import summarise
 from cohortlens.streaming import appearance_versions, queries, standings
 from cohortlens.streaming.tables import BatchLog, MergedTable
 from tests.awkward import INSTANTS
-from tests.support import assert_same_rows, mapping, run_sql, statement_of, write_tables
+from tests.support import assert_same_rows, mapping, numbered, run_sql, statement_of, write_tables
 
 FEEDS = {
     queries.stream_player_totals: ["appearances"],
@@ -57,6 +57,24 @@ def test_a_single_file_arrives_in_batches_and_only_once(spark, awkward_tables, t
     assert set(stored.columns) == {*quarantined.columns, "versions"}
 
 
+def test_copies_count_once_within_and_across_batches(spark, tmp_path):
+    reading = {"entry_id": 1, "gate_id": 7, "fans_entered": 10, "counted_at": INSTANTS[0]}
+    incident = {"incident_id": 1, "gate_id": 7, "occurred_at": INSTANTS[0]}
+    tables = write_tables(
+        tmp_path,
+        ops_dimensions=[{"member_id": 7, "mart_table": "dim_gate", "max_capacity_per_hour": 80}],
+        gate_entries=[reading] * 3000 + [{**reading, "entry_id": 2}],
+        security_incidents=[incident] * 3,
+    )
+    (hour,) = queries.stream_gate_hourly_load(spark, tables).collect()
+    assert (hour.readings, hour.fans, hour.utilisation, hour.incidents) == (2, 20, 0.25, 1)
+
+
+def test_a_feed_without_known_gates_gives_no_hours(spark, tmp_path):
+    readings = numbered([{"gate_id": 7, "counted_at": INSTANTS[0]}] * 3, "entry_id")
+    assert queries.stream_gate_hourly_load(spark, write_tables(tmp_path, gate_entries=readings)).isEmpty()
+
+
 def test_a_newer_snapshot_replaces_a_league_even_when_empty(spark, tmp_path):
     log, store = tmp_path / "log", str(tmp_path / "store")
     log.mkdir()
@@ -84,8 +102,8 @@ def test_snapshots_bound_what_a_reader_merges(spark, tmp_path):
 
     table = MergedTable(spark, str(tmp_path), add_up, batches_per_snapshot=2)
     for batch_id in (0, 1, 1, 2, 3, 4):
-        table.add(spark.range(batch_id + 1, numPartitions=1).selectExpr("id", "1L AS n"), batch_id)
+        table.upsert(spark.range(batch_id + 1, numPartitions=1).selectExpr("id", "1L AS n"), batch_id)
     assert mapping(table.read(), "id", "n") == {0: 5, 1: 4, 2: 3, 3: 2, 4: 1}
     assert len(table.read().inputFiles()) == 2
     with pytest.raises(RuntimeError, match="ahead of its stream"):
-        table.add(table.read(), 0)
+        table.upsert(table.read(), 0)
