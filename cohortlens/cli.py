@@ -64,6 +64,7 @@ def _run(entry_point: EntryPoint, parameters: dict[str, object], options: argpar
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Carry out a command. A mistake in it, or a missing input, ends the process with status 2."""
     parser = _parser()
     options = parser.parse_args(arguments)
     known = entry_points()

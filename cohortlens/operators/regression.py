@@ -47,9 +47,11 @@ class LinearModel:
     coefficients: Mapping[str, float | None]
 
     def terms(self) -> dict[str, float | None]:
+        """The 'intercept', then each feature's coefficient."""
         return {"intercept": self.intercept, **self.coefficients}
 
     def prediction(self) -> Column:
+        """The fitted value, as an expression over the features' columns."""
         if self.intercept is None:
             return F.lit(None).cast("double")
         return weighted_sum(self.coefficients) + self.intercept

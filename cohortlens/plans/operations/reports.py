@@ -34,6 +34,7 @@ class Star:
     has_copies: bool = False
 
     def dimension(self, table: str) -> DataFrame:
+        """A dimension's members, keyed by the column through which facts point at them."""
         return self.tables[table].drop("source_id")
 
     def fact(self, table: str, *columns: str) -> DataFrame:

@@ -57,7 +57,7 @@ _RANK_KEYS = {
 }
 
 RANK_KEY_COLUMNS = tuple(f"{metric}_key" for metric in _EXACT_RANK_KEYS)
-SCORING_COLUMNS = ("player_id", "position", *METRICS[:-1], "cards_p90", *RANK_KEY_COLUMNS)
+SCORING_COLUMNS = ("player_id", "position", *(name.removesuffix("_inverse") for name in METRICS), *RANK_KEY_COLUMNS)
 
 
 def scorable_players(appearances: DataFrame) -> DataFrame:

@@ -106,7 +106,6 @@ def headlines(sums: DataFrame) -> DataFrame:
         compact_currency(F.col("tickets"), "$", million_digits=2).alias("ticket_label"),
         compact_currency(F.col("gameday"), "$", million_digits=2).alias("gameday_label"),
         percent_label(F.col("fullness")).alias("capacity_label"),
-        F.format_number("attendance", 0).alias("attendance_label"),
     )
 
 

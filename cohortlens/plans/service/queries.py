@@ -56,16 +56,19 @@ def roster_fetch(
 ) -> DataFrame:
     """Request every listed team's roster and store the raw replies. Returns each request's outcome.
 
-    A failure is stored with its error and affects no other request. Running again with the same ``output`` asks
-    only for what is not stored yet. Without a ``service``, the log itself answers.
+    Failures are published with their errors and affect no other request. Running again with the same ``output``
+    asks only for what is not stored yet. Without a ``service``, the log itself answers.
     """
-    log = _log(spark, source)
+    log, store = _log(spark, source), output or scratch_folder(spark, "rosters")
     teams = documents.teams(log).select(*reports.TEAM_KEY).dropna().distinct()
     requests = teams.selectExpr("*", "concat('teams/', team_id, '/roster') AS endpoint")
-    replies = fetch_documents(requests, service or LoggedService(log), output or scratch_folder(spark, "replies"))
-    return responses.judged(replies).selectExpr(
-        *reports.TEAM_KEY, "status", "outcome", "IF(outcome = 'ok', bigint(length(body)), NULL) AS body_chars"
-    )
+    replies = responses.judged(fetch_documents(requests, service or LoggedService(log), f"{store}/replies"))
+
+    shown = [*reports.TEAM_KEY, "status", "outcome"]
+    with publish(spark, store) as release:
+        failed = replies.where("outcome != 'ok'")
+        release.write("failed_requests", failed.selectExpr(*shown, "coalesce(error, 'not a JSON object') AS error"))
+    return replies.selectExpr(*shown, "IF(outcome = 'ok', bigint(length(body)), NULL) AS body_chars")
 
 
 def scoreboard_events_export(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:

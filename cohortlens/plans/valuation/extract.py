@@ -39,15 +39,12 @@ def _head(boards: DataFrame, board: str, length: int) -> DataFrame:
 
 
 def _team_panels(study: Study) -> dict[str, DataFrame]:
-    radar = {
-        "place": "min(value_place)",
-        "total_market_value_eur": "max(raw_value) FILTER (WHERE metric = 'total_market_value_eur')",
-        "axes": "sort_array(collect_list(struct(metric, raw_value, scaled_value)))",
-    }
+    teams = study.teams.selectExpr("value_place AS place", "*")
+    axes = "sort_array(collect_list(struct(metric, raw_value, scaled_value)))"
     return {
-        "teams": study.teams.selectExpr("value_place AS place", "*"),
+        "teams": teams,
         "tournament_avg": squads.with_tournament_average(study.teams).where("is_average").drop("is_average"),
-        "radar_teams_top5": summarise(squads.radar(study.teams), ["team"], radar),
+        "radar_teams_top5": teams.join(summarise(squads.radar(study.teams), ["team"], {"axes": axes}), "team"),
     }
 
 
@@ -75,14 +72,15 @@ def _model_panels(study: Study) -> dict[str, DataFrame]:
 
 
 def panels(appearances: DataFrame, study: Study) -> dict[str, DataFrame]:
-    """Every panel by name."""
+    """Every panel by name, with the lists in their order."""
     meta = summarise(appearances, [], {"row_count": "count(*)"})
     meta = attach_totals(meta, {"player_count": F.count("*")}, over=study.players)
     meta = attach_totals(meta, {"team_count": F.count("*")}, over=study.teams)
     groups = run_concurrently(
         appearances.sparkSession, lambda build: build(study), [_team_panels, _player_panels, _model_panels]
     )
-    return {"meta": meta, **{name: panel for group in groups for name, panel in group.items()}}
+    built = {"meta": meta, **{name: panel for group in groups for name, panel in group.items()}}
+    return {name: panel.orderBy("place") if name in LISTS else panel for name, panel in built.items()}
 
 
 def list_entries(release: Release) -> DataFrame:

@@ -41,9 +41,11 @@ class CommitLog:
         return (commit for commit in attempts if Location(self._spark, f"{commit.folder}/{MARKER}").exists())
 
     def latest(self) -> Commit | None:
+        """The completed write with the highest number, if there is any."""
         return next(self.newest_first(), None)
 
     def folders(self) -> list[str]:
+        """The folders of all completed writes."""
         return [commit.folder for commit in self.newest_first()]
 
     @contextmanager

@@ -23,6 +23,7 @@ class IdentityTable:
         return self._spark.read.schema(self._schema).parquet(*folders)
 
     def read(self) -> DataFrame:
+        """The records of all completed batches."""
         return self._read(*self._log.folders())
 
     def highest_identity(self) -> int:

@@ -27,9 +27,14 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 REQUEST_KEY = ["league", "endpoint"]
 REPLY_SCHEMA = "league string, endpoint string, status int, body string, error string"
 
+_ERROR = "coalesce(error, CASE WHEN status IS NULL THEN 'no reply' WHEN status >= 400 THEN 'HTTP ' || status END)"
+
 
 class Service(Protocol):
-    """Answers a table of distinct requests with one reply each. The status is null when nothing came back."""
+    """Answers a table of distinct requests with one row of ``REPLY_SCHEMA`` each, asked in ``waves`` parts.
+
+    The status is null when nothing came back.
+    """
 
     waves: int
 
@@ -86,10 +91,7 @@ class LoggedService:
     def answer(self, requests: DataFrame) -> DataFrame:
         latest = best_per_group(self.log, REQUEST_KEY, [F.desc("fetched_at"), F.desc("response_id")])
         return requests.join(latest, REQUEST_KEY, "left").selectExpr(
-            *REQUEST_KEY,
-            "IF(response_id IS NULL, 404, status) AS status",
-            "body",
-            "IF(response_id IS NOT NULL AND status IS NULL, 'timed out', NULL) AS error",
+            *REQUEST_KEY, "IF(response_id IS NULL, 404, status) AS status", "body", "string(NULL) AS error"
         )
 
 
@@ -109,5 +111,5 @@ def fetch_documents(requests: DataFrame, service: Service, store: str) -> DataFr
     for wave in range(service.waves):
         share = pending.where(F.pmod(F.xxhash64(*REQUEST_KEY), F.lit(service.waves)) == wave)
         with log.commit() as commit:
-            service.answer(share).write.parquet(commit.folder)
+            service.answer(share).withColumn("error", F.expr(_ERROR)).write.parquet(commit.folder)
     return requests.join(stored(), REQUEST_KEY)

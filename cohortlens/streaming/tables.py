@@ -38,6 +38,7 @@ class BatchLog:
         return self._spark.read.parquet(*folders)
 
     def read(self) -> DataFrame:
+        """The rows of all completed batches."""
         return self._read(self._batches.folders())
 
 

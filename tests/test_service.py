@@ -13,7 +13,7 @@ from cohortlens.operators.documents import parse_objects
 from cohortlens.plans.service import queries
 from cohortlens.sources.release import current_release
 from cohortlens.sources.service import HttpService, fetch_documents
-from tests.support import assert_same_rows, mapping, records, run_sql
+from tests.support import assert_same_rows, mapping, numbered, records, run_sql, write_tables
 
 KINDS = {
     dict: "object", list: "array", str: "string", int: "number", float: "number", bool: "boolean", type(None): "null",
@@ -106,10 +106,29 @@ def test_a_failed_request_affects_no_other(spark, tmp_path):
     assert {row.endpoint: (row.status, row.body, row.error) for row in replies.collect()} == {
         "up/1?": (200, "stand-in/a%20b/up/1%3F", None),
         "slow": (None, None, "TimeoutError: after 10.0 seconds"),
-        "down": (503, "busy", None),
+        "down": (503, "busy", "HTTP 503"),
     }
 
 
+def test_every_failed_roster_is_recorded_with_its_error(spark, tmp_path):
+    replies = {"fine": (200, '{"a": "😀"}'), "slow": (None, None), "down": (503, "{}"), "cut": (200, '{"a": ')}
+    listed = [{"team": {"id": team}} for team in (*replies, "unknown", "fine", None)]
+    logged = {f"teams/{team}/roster": reply for team, reply in replies.items()}
+    logged["teams"] = (200, json.dumps({"sports": [{"leagues": [{"teams": listed}]}]}))
+    log = [{"league": "a", "endpoint": path, "status": status, "body": body} for path, (status, body) in logged.items()]
+    tables, output = write_tables(tmp_path, api_responses=numbered(log, "response_id")), f"{tmp_path}/rosters"
+
+    assert {row.team_id: tuple(row[2:]) for row in queries.roster_fetch(spark, tables, output).collect()} == {
+        "fine": (200, "ok", 10),
+        "slow": (None, "timeout", None),
+        "down": (503, "http_error", None),
+        "cut": (200, "bad_json", None),
+        "unknown": (404, "http_error", None),
+    }
+    errors = mapping(current_release(spark, output).read("failed_requests"), "team_id", "error")
+    assert errors == {"slow": "no reply", "down": "HTTP 503", "cut": "not a JSON object", "unknown": "HTTP 404"}
+
+
 def test_a_restart_requests_only_what_is_not_stored(spark, tmp_path):
     service = HttpService(f"{tmp_path.as_uri()}/{{endpoint}}", pause_seconds=0, waves=1)
     store = str(tmp_path / "replies")

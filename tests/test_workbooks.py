@@ -70,6 +70,12 @@ def test_a_table_written_to_a_sheet_comes_back_the_same(spark, awkward_tables):
     assert (drifted.only_in_sheet, drifted.only_in_table, drifted.same_data) == (2, 3, False)
 
 
+def test_sample_workbooks_hold_mostly_the_rows_of_the_exported_table(spark, sample_tables):
+    books = queries.workbook_table_reconciliation(spark, sample_tables).where("sheet_rows > 0").collect()
+    assert any(book.same_data for book in books)
+    assert all(book.only_in_sheet < book.sheet_rows / 4 for book in books)
+
+
 @pytest.mark.parametrize("source", ["sample_tables", "awkward_tables", "empty_tables"])
 def test_reconciliation_against_counting_in_python(spark, request, source):
     tables = request.getfixturevalue(source)
