@@ -8,23 +8,18 @@ from __future__ import annotations
 
 from cohortlens.functions.literals import text_literal
 
+# How the names of the SQL types that hold a JSON string, whole number and fraction begin.
+_STRING = "'STRI'"
+_WHOLE = "'BIGI'"
+_NUMBER = f"{_WHOLE}, 'DECI', 'DOUB'"
+
 
 def _get(node: str, path: str, data_type: str) -> str:
     return f"try_variant_get({node}, {text_literal(path)}, '{data_type}')"
 
 
-def _type_prefix(node: str, path: str) -> str:
-    return f"left(schema_of_variant({member(node, path)}), 4)"
-
-
 def _when_kind(node: str, path: str, prefixes: str, data_type: str) -> str:
-    return f"IF({_type_prefix(node, path)} IN ({prefixes}), {_get(node, path, data_type)}, NULL)"
-
-
-# How the names of the SQL types that hold a JSON string, whole number and fraction begin.
-_STRING = "'STRI'"
-_WHOLE = "'BIGI'"
-_NUMBER = f"{_WHOLE}, 'DECI', 'DOUB'"
+    return f"IF(left(schema_of_variant({member(node, path)}), 4) IN ({prefixes}), {_get(node, path, data_type)}, NULL)"
 
 
 def member(node: str, path: str) -> str:
@@ -33,10 +28,13 @@ def member(node: str, path: str) -> str:
 
 
 def kind(node: str, path: str = "$") -> str:
-    """'object', 'array', 'string', 'number', 'boolean' or 'null'."""
-    return f"""CASE coalesce({_type_prefix(node, path)}, 'VOID')
-        WHEN 'OBJE' THEN 'object' WHEN 'ARRA' THEN 'array' WHEN {_STRING} THEN 'string'
-        WHEN 'BOOL' THEN 'boolean' WHEN 'VOID' THEN 'null' ELSE 'number' END"""
+    """'object', 'array', 'string', 'number', 'boolean' or 'null'.
+
+    The first character tells. Inferring a type instead would merge the keys of all elements of a long list.
+    """
+    return f"""CASE coalesce(left(to_json({member(node, path)}), 1), 'n')
+        WHEN '{{' THEN 'object' WHEN '[' THEN 'array' WHEN '"' THEN 'string'
+        WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean' WHEN 'n' THEN 'null' ELSE 'number' END"""
 
 
 def string(node: str, path: str) -> str:

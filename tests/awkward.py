@@ -108,7 +108,7 @@ def _service_log(make):
             "status": make.choice([200, 200, 200, 200, 399, 400, None]),
             "body": make.body(document(), 0.1 if endpoint.startswith("s") and endpoint != "standings" else 0.025),
         }
-        for league in ["a", "A", "b", "c", "d", "e"]
+        for league in "aAbcdefghijklmno"
         for endpoint, document in documents.items()
         for _ in range(3)
     ]
