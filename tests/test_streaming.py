@@ -6,8 +6,10 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from cohortlens.functions.literals import from_records
 from cohortlens.operators.rollup import summarise
-from cohortlens.streaming import appearance_versions, queries, standings
+from cohortlens.sources.schemas import SCHEMAS
+from cohortlens.streaming import appearance_versions, player_totals, queries, standings
 from cohortlens.streaming.tables import BatchLog, MergedTable
 from tests.awkward import INSTANTS
 from tests.support import assert_same_rows, mapping, numbered, run_sql, statement_of, write_tables
@@ -47,6 +49,25 @@ def test_a_stop_after_the_write_neither_loses_nor_recounts_rows(spark, awkward_t
     assert_same_rows(stream(spark, source, store), run_sql(awkward_tables, statement_of(stream)))
 
 
+def test_a_running_stream_is_current_after_each_batch(spark, tmp_path):
+    inbox, store = tmp_path / "inbox", str(tmp_path / "store")
+    inbox.mkdir()
+    arrivals = spark.readStream.schema(SCHEMAS["appearances"]).parquet(str(inbox))
+    query = player_totals.start(arrivals, store, interval="100 milliseconds")
+    seen = []
+    try:
+        for match in ("m1", "m1", "m2"):
+            outing = from_records(spark, [("p", match, 2)], "player_id string, match_id string, goals bigint")
+            outing.write.parquet(str(inbox), mode="append")
+            # The first wait can end on a look at the folder that began just before the file arrived.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            seen += [(row.matches_played, row.goals) for row in player_totals.current_totals(spark, store).collect()]
+    finally:
+        query.stop()
+    assert seen == [(1, 2), (1, 4), (2, 6)]
+
+
 def test_a_single_file_arrives_in_batches_and_only_once(spark, awkward_tables, tmp_path):
     for _ in range(2):
         current = queries.stream_appearance_upsert(spark, awkward_tables, str(tmp_path))
