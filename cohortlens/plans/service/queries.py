@@ -62,13 +62,11 @@ def roster_fetch(
     log, store = _log(spark, source), output or scratch_folder(spark, "rosters")
     teams = documents.teams(log).select(*reports.TEAM_KEY).dropna().distinct()
     requests = teams.selectExpr("*", "concat('teams/', team_id, '/roster') AS endpoint")
-    replies = responses.judged(fetch_documents(requests, service or LoggedService(log), f"{store}/replies"))
-
-    shown = [*reports.TEAM_KEY, "status", "outcome"]
+    replies = fetch_documents(requests, service or LoggedService(log), f"{store}/replies")
     with publish(spark, store) as release:
-        failed = replies.where("outcome != 'ok'")
-        release.write("failed_requests", failed.selectExpr(*shown, "coalesce(error, 'not a JSON object') AS error"))
-    return replies.selectExpr(*shown, "IF(outcome = 'ok', bigint(length(body)), NULL) AS body_chars")
+        outcomes = release.store("outcomes", reports.request_outcomes(replies))
+        release.write("failed_requests", outcomes.where("outcome != 'ok'").drop("body_chars"))
+    return outcomes.drop("error")
 
 
 def scoreboard_events_export(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:

@@ -12,7 +12,7 @@ from cohortlens.operators.correlation import pair_statistics
 from cohortlens.operators.ranking import best_per_group, number_rows
 from cohortlens.operators.rollup import summarise
 from cohortlens.plans.service.documents import roster_responses
-from cohortlens.plans.service.responses import judged, newest_first
+from cohortlens.plans.service.responses import FAILURE_KIND, judged, newest_first
 
 TEAM_KEY = ["league", "team_id"]
 TOP_TEAMS = 10
@@ -71,6 +71,17 @@ def with_standings(players: DataFrame, standings: DataFrame) -> DataFrame:
     return players.join(records, TEAM_KEY, "left")
 
 
+def request_outcomes(replies: DataFrame) -> DataFrame:
+    """What came of each roster request: the size of a good reply, or the error of a bad one."""
+    return judged(replies).selectExpr(
+        *TEAM_KEY,
+        "status",
+        "outcome",
+        "IF(outcome = 'ok', bigint(length(body)), NULL) AS body_chars",
+        "IF(outcome = 'bad_json', 'not a JSON object', error) AS error",
+    )
+
+
 def skipped_teams(teams: DataFrame, roster_documents: DataFrame, responses: DataFrame) -> DataFrame:
     """The listed teams without a usable roster.
 
@@ -84,7 +95,8 @@ def skipped_teams(teams: DataFrame, roster_documents: DataFrame, responses: Data
         .join(rosters, TEAM_KEY, "left")
         .where("is_complete IS NOT TRUE")
     )
-    attempts = judged(roster_responses(responses)).drop("body", "document")
+    # Every response for a team without a document has failed, so no body needs to be read again.
+    attempts = roster_responses(responses).selectExpr("*", f"{FAILURE_KIND} AS outcome")
     last_attempts = best_per_group(attempts, TEAM_KEY, newest_first())
     return skipped.join(last_attempts, TEAM_KEY, "left").selectExpr(
         *TEAM_KEY,

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from cohortlens.operators.documents import json_shape, parse_objects
 from cohortlens.operators.ranking import best_per_group
 
+# Why a response that is not usable failed.
+FAILURE_KIND = "CASE WHEN status IS NULL THEN 'timeout' WHEN status >= 400 THEN 'http_error' ELSE 'bad_json' END"
+
 
 def newest_first() -> list[Column]:
     """The order in which responses supersede each other. The log itself may be in any order."""
@@ -16,11 +19,8 @@ def newest_first() -> list[Column]:
 
 def judged(responses: DataFrame) -> DataFrame:
     """Add the parsed ``document`` and the ``outcome``: 'ok', 'timeout', 'http_error' or 'bad_json'."""
-    return parse_objects(responses, "body").selectExpr(
-        "*",
-        """CASE WHEN status IS NULL THEN 'timeout' WHEN status >= 400 THEN 'http_error'
-            WHEN document IS NULL THEN 'bad_json' ELSE 'ok' END AS outcome""",
-    )
+    outcome = f"IF(status < 400 AND document IS NOT NULL, 'ok', {FAILURE_KIND}) AS outcome"
+    return parse_objects(responses, "body").selectExpr("*", outcome)
 
 
 def usable(responses: DataFrame) -> DataFrame:

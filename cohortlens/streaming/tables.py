@@ -9,7 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.sources.commits import CommitLog
 
+# A snapshot waits for this many new batches, and for the history to grow by this share. The second condition
+# keeps the cost of all snapshots together within a few times that of the last one.
 BATCHES_PER_SNAPSHOT = 32
+SNAPSHOT_GROWTH = 0.25
 
 
 class BatchLog:
@@ -45,7 +48,7 @@ class BatchLog:
 class MergedTable(BatchLog):
     """A table of upserts, merged on reading, so that a batch costs its own size and not the table's.
 
-    ``merge`` reduces any mix of new rows and its own earlier results to the current rows. Every so many batches
+    ``merge`` reduces any mix of new rows and its own earlier results to the current rows. From time to time
     those are saved as a snapshot, which bounds what a reader has to merge.
     """
 
@@ -65,7 +68,8 @@ class MergedTable(BatchLog):
         """Store a batch, merged within itself, and take a snapshot if one is due."""
         self.add(self._merge(rows), batch_id)
         snapshot = self._snapshots.latest()
-        if batch_id - (snapshot.number if snapshot else -1) >= self._batches_per_snapshot:
+        covered = snapshot.number + 1 if snapshot else 0
+        if batch_id + 1 - covered >= max(self._batches_per_snapshot, covered * SNAPSHOT_GROWTH):
             with self._snapshots.commit(batch_id) as commit:
                 self.read().write.parquet(commit.folder)
 

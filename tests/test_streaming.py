@@ -8,6 +8,7 @@ import pytest
 
 from cohortlens.functions.literals import from_records
 from cohortlens.operators.rollup import summarise
+from cohortlens.sources.commits import CommitLog
 from cohortlens.sources.schemas import SCHEMAS
 from cohortlens.streaming import appearance_versions, player_totals, queries, standings
 from cohortlens.streaming.tables import BatchLog, MergedTable
@@ -117,6 +118,14 @@ def test_a_newer_snapshot_replaces_a_league_even_when_empty(spark, tmp_path):
     assert mapping(standings.failure_log(spark, store).read(), "response_id", "outcome") == {2: "http_error"}
 
 
+def test_snapshots_grow_rarer_as_the_history_grows(spark, tmp_path):
+    table = MergedTable(spark, str(tmp_path), lambda rows: rows, batches_per_snapshot=1)
+    for batch_id in range(12):
+        table.upsert(spark.range(1, numPartitions=1), batch_id)
+    taken = [commit.number for commit in CommitLog(spark, f"{tmp_path}/snapshots").newest_first()]
+    assert (taken, table.read().count()) == ([11, 8, 6, 4, 3, 2, 1, 0], 12)
+
+
 def test_snapshots_bound_what_a_reader_merges(spark, tmp_path):
     def add_up(rows):
         return summarise(rows, ["id"], {"n": "sum(n)"})
