@@ -24,7 +24,12 @@ from cohortlens.execution import pin, run_concurrently
 from cohortlens.functions.numeric import weighted_sum
 
 GROVES = 8
-ROWS_PER_PARTITION = 200_000
+
+# Each partition shuffles a full set of split histograms, however few rows it has. Partitions therefore start at
+# the smaller size, and grow towards the larger one once there are enough of them to fill a cluster.
+MIN_PARTITION_ROWS = 200_000
+MAX_PARTITION_ROWS = 5_000_000
+ENOUGH_PARTITIONS = 2_000
 
 # MLlib adds the partition number to the seed, so the groves' seeds must lie further apart than that.
 _SEED_STRIDE = 10_000_019
@@ -87,6 +92,11 @@ def _with_vector(df: DataFrame, features: Sequence[str]) -> DataFrame:
     return VectorAssembler(inputCols=list(features), outputCol="_features").transform(df)
 
 
+def _partitions_for(rows: int) -> int:
+    """A number of partitions that depends on the data alone, and not on the cluster."""
+    return max(min(math.ceil(rows / MIN_PARTITION_ROWS), ENOUGH_PARTITIONS), math.ceil(rows / MAX_PARTITION_ROWS))
+
+
 def _exact_step(rows: int, span: float) -> float:
     """The finest power of two whose multiples up to ``span`` can be squared and summed over ``rows`` exactly."""
     bits = (52 - rows.bit_length()) // 2
@@ -103,7 +113,7 @@ def fit_forest(
 
     step = _exact_step(rows, highest - lowest)
     label = (F.rint((F.col(target) - lowest) / step) * step).alias("label")
-    arranged = training.repartition(math.ceil(rows / ROWS_PER_PARTITION), key).sortWithinPartitions(key)
+    arranged = training.repartition(_partitions_for(rows), key).sortWithinPartitions(key)
     examples = pin(_with_vector(arranged, features).select("_features", label))
 
     def grow(grove: int) -> RandomForestRegressionModel:
