@@ -34,13 +34,14 @@ def read_csv(
     renamed: Mapping[str, str] | None = None,
     defaults: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Read CSV files that share one header, into ``schema`` or, without one, with inferred types.
+    """Read all CSV files under a path, which share one header, into ``schema`` or, without one, with inferred types.
 
     Declared columns are found by :func:`column_name`, or through ``renamed``, wherever they stand. An absent
     column takes its SQL in ``defaults``, or else null. A value that does not fit its type gives null.
     If ``row_id`` is declared but absent, rows are numbered in file order.
     """
-    reader = spark.read.options(multiLine=spark.conf.get(MULTI_LINE_SETTING, "true"), enforceSchema=False, **_READING)
+    multi_line = spark.conf.get(MULTI_LINE_SETTING, "true")
+    reader = spark.read.options(multiLine=multi_line, enforceSchema=False, recursiveFileLookup=True, **_READING)
     if schema is None:
         return reader.csv(path, inferSchema=True)
 

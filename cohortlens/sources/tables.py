@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,12 +45,22 @@ def locate(spark: SparkSession, source: Source, name: str) -> tuple[str, str]:
         path = next((candidate for candidate in candidates if Location(spark, candidate).exists()), None)
         if path is None:
             raise FileNotFoundError(f"Table {name} is at none of {', '.join(candidates)}.")
-    return path, _format_of([path]) or _format_of(Location(spark, path).names()) or "parquet"
+    return path, _format_of(path) or _format_within(spark, path) or "parquet"
 
 
-def _format_of(names: list[str]) -> str | None:
-    suffixes = (name.removesuffix(".gz").rpartition(".")[2] for name in names)
-    return next((suffix for suffix in suffixes if suffix in FORMATS), None)
+def _format_of(name: str) -> str | None:
+    suffix = name.removesuffix(".gz").rpartition(".")[2]
+    return suffix if suffix in FORMATS else None
+
+
+def _format_within(spark: SparkSession, path: str) -> str | None:
+    """The format of the first recognised file in a folder, or failing that in its subfolders."""
+    folder = Location(spark, path)
+    if not folder.exists() or not folder.is_folder():
+        return None
+    names = folder.names()
+    found = chain(map(_format_of, names), (_format_within(spark, f"{path}/{name}") for name in names))
+    return next(filter(None, found), None)
 
 
 def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:

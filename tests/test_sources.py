@@ -55,6 +55,13 @@ def test_rows_without_ids_are_numbered_in_file_order(spark, tmp_path, scattered,
     assert column(seasons, "row_id", "wins") == list(range(1, 121))
 
 
+def test_csv_files_in_subfolders_are_all_read(spark, tmp_path):
+    for season in (2024, 2025):
+        (tmp_path / str(season)).mkdir()
+        write_lines(tmp_path / str(season) / "export.csv", ["season"], [season])
+    assert column(read_table(spark, {"team_seasons": tmp_path}, "team_seasons"), "season", "row_id") == [2024, 2025]
+
+
 def test_types_are_inferred_without_a_schema(spark, tmp_path):
     path = write_lines(tmp_path / "any.csv", ["a.b", "c"], [1, 0.5])
     assert read_csv(spark, path).dtypes == [("a.b", "int"), ("c", "double")]

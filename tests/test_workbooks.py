@@ -55,9 +55,11 @@ def test_cells_read_as_a_spreadsheet_shows_them(spark, tables, tmp_path):
     assert problems[0].detail == ledgers.FINANCIALS
 
 
-def test_a_folder_of_files_is_read_like_the_table(spark, tmp_path):
+@pytest.mark.parametrize("subfolder", ["", "2026/spring"])
+def test_a_folder_of_files_is_read_like_the_table(spark, tmp_path, subfolder):
+    (tmp_path / subfolder).mkdir(parents=True, exist_ok=True)
     for name in ("north ledger.xlsx", "south.xlsx"):
-        (tmp_path / name).write_bytes(BOOK)
+        (tmp_path / subfolder / name).write_bytes(BOOK)
     (tmp_path / "notes.txt").write_text("ignored")
     teams = queries.workbook_teams(spark, {"league_workbooks": str(tmp_path)}).orderBy("league").collect()
     assert [tuple(row[1:]) for row in teams] == [(2, league, None, "Alda", None, 900) for league in ("north", "south")]
