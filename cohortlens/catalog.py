@@ -6,6 +6,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -14,18 +15,22 @@ from cohortlens import plans
 EntryPoint = Callable[..., DataFrame]
 
 
-def entry_points() -> dict[str, EntryPoint]:
-    """The public functions of every ``queries`` module."""
-    packages = [package.name for package in pkgutil.iter_modules(plans.__path__, "cohortlens.plans.") if package.ispkg]
-    modules = [importlib.import_module(f"{package}.queries") for package in (*packages, "cohortlens.streaming")]
+def public_functions(module: ModuleType) -> dict[str, EntryPoint]:
+    """The functions that a module defines for others, by name."""
     return {
         name: function
-        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }
 
 
+def entry_points() -> dict[str, EntryPoint]:
+    """The public functions of every subject's ``queries`` module, and of the streams'."""
+    packages = [package.name for package in pkgutil.iter_modules(plans.__path__, "cohortlens.plans.") if package.ispkg]
+    modules = [importlib.import_module(f"{package}.queries") for package in (*packages, "cohortlens.streaming")]
+    return {name: function for module in modules for name, function in public_functions(module).items()}
+
+
 def keeps_own_output(entry_point: EntryPoint) -> bool:
     """Whether it is a job or stream that stores its tables in an ``output`` folder, rather than a single report."""
     return "output" in inspect.signature(entry_point).parameters

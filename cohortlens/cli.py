@@ -5,7 +5,8 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
+from functools import partial
 
 from cohortlens.catalog import EntryPoint, entry_points, keeps_own_output
 from cohortlens.session import build_session, local_session
@@ -13,10 +14,10 @@ from cohortlens.sources.release import FILE_FORMATS, publish
 from cohortlens.sources.schemas import SCHEMAS
 
 
-def _table_path(text: str) -> tuple[str, str]:
+def _table_path(tables: Collection[str], text: str) -> tuple[str, str]:
     name, _, path = text.partition("=")
-    if name not in SCHEMAS or not path:
-        raise argparse.ArgumentTypeError(f"expected NAME=PATH, with NAME one of {', '.join(SCHEMAS)}")
+    if name not in tables or not path:
+        raise argparse.ArgumentTypeError(f"expected NAME=PATH, with NAME one of {', '.join(tables)}")
     return name, path
 
 
@@ -31,8 +32,8 @@ def _parameters(entry_point: EntryPoint, assignments: Sequence[str]) -> dict[str
     return values
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="cohortlens", description=__doc__)
+def _parser(program: str, tables: Collection[str]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=program, description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="name and describe every job and report")
 
@@ -40,7 +41,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("name", help="as shown by 'list'")
     inputs = run.add_mutually_exclusive_group(required=True)
     inputs.add_argument("--input", help="a folder that holds the input tables under their names")
-    inputs.add_argument("--table", type=_table_path, action="append", metavar="NAME=PATH", help="one table's own path")
+    own_path = partial(_table_path, tables)
+    inputs.add_argument("--table", type=own_path, action="append", metavar="NAME=PATH", help="one table's own path")
     run.add_argument("--output", help="the folder to publish to; without it, the result is only shown")
     run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter, as text or JSON")
     run.add_argument("--format", choices=FILE_FORMATS, default="parquet", help="the file format of a single report")
@@ -63,17 +65,25 @@ def _run(entry_point: EntryPoint, parameters: dict[str, object], options: argpar
         result.show(options.show)
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Carry out a command. A mistake in it, or a missing input, ends the process with status 2."""
-    parser = _parser()
+def main(
+    arguments: Sequence[str] | None = None,
+    known: Mapping[str, EntryPoint] | None = None,
+    tables: Collection[str] = tuple(SCHEMAS),
+    program: str = "cohortlens",
+) -> None:
+    """Carry out a command. A mistake in it, or a missing input, ends the process with status 2.
+
+    Another ``program`` gets the same commands for its own ``known`` entry points and input ``tables``.
+    """
+    parser = _parser(program, tables)
     options = parser.parse_args(arguments)
-    known = entry_points()
+    known = known or entry_points()
     if options.command == "list":
         for name, entry_point in known.items():
             print(f"{name:31} {inspect.getdoc(entry_point).splitlines()[0]}")
         return
     if options.name not in known:
-        parser.error(f"there is no job or report named {options.name}; see 'cohortlens list'")
+        parser.error(f"there is no job or report named {options.name}; see '{program} list'")
     try:
         parameters = _parameters(known[options.name], options.set)
     except ValueError as error:
