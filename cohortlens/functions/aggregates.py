@@ -2,13 +2,17 @@
 
 Floating-point sums depend on the order of adding, which a cluster does not fix. That would break ties between
 equal players and make a constant measure look variable. The ``stable_`` aggregates therefore add whole
-millionths, which doubles hold exactly up to 2**53, and add whatever lies beyond six decimals separately.
+millionths, in a high and a low part that stay exact for over ten billion rows per key, and add separately whatever
+lies beyond six decimals. A value too large to have millionths goes into that rest whole.
 """
 
 from __future__ import annotations
 
 from cohortlens.functions.literals import quoted
 
+_LARGEST_WITH_MICROS = 2**53 // 10**6
+_LOW_PART = 2**20
+
 
 def first_known(column: str, order_by: str) -> str:
     """The non-null value that comes first by ``order_by``."""
@@ -25,19 +29,23 @@ def micros(column: str) -> str:
     return f"rint({quoted(column)} * 1e6)"
 
 
-def _beyond_micros(column: str) -> str:
-    return f"sum({quoted(column)} - {micros(column)} / 1e6)"
+def _stable_sums(column: str) -> tuple[str, str]:
+    """The sum of a column's whole millionths, and the sum of the rest."""
+    whole = f"IF(abs({quoted(column)}) < {_LARGEST_WITH_MICROS}D, {micros(column)}, 0D)"
+    high = f"rint({whole} * {1 / _LOW_PART}D) * {_LOW_PART}D"
+    return f"(sum({high}) + sum({whole} - {high}))", f"sum({quoted(column)} - {whole} / 1e6)"
 
 
 def stable_total(column: str) -> str:
     """:func:`total` for doubles, the same in any order of adding for values of up to six decimals."""
-    return f"coalesce(sum({micros(column)}) / 1e6 + {_beyond_micros(column)}, 0)"
+    millionths, rest = _stable_sums(column)
+    return f"coalesce({millionths} / 1e6 + {rest}, 0)"
 
 
 def stable_mean(column: str) -> str:
     """The mean of doubles. Mathematically equal means of values of up to six decimals are the same double."""
-    count = f"count({quoted(column)})"
-    return f"try_divide(sum({micros(column)}), {count}) / 1e6 + try_divide({_beyond_micros(column)}, {count})"
+    (millionths, rest), count = _stable_sums(column), f"count({quoted(column)})"
+    return f"try_divide({millionths}, {count}) / 1e6 + try_divide({rest}, {count})"
 
 
 def quantile_sketch(column: str, size: int) -> str:
@@ -49,11 +57,11 @@ def rounded_mean(column: str, digits: int, decimals: int = 0, unit: int = 1) ->
     """The mean, in multiples of ``unit``, rounded half to even to ``digits`` places.
 
     Values are taken at ``decimals`` places and averaged as decimals, so that a mean which lies exactly on a
-    half is seen to. Values too large for that have no fraction left, and are averaged as doubles.
+    half is seen to. Only the values that are too large for that are added as doubles.
     """
     name = quoted(column)
     exact = f"try_cast({name} AS decimal({min(18 + decimals, 28)}, {decimals}))"
+    exact_share = f"try_divide(coalesce(sum({exact}), 0), count({name}) * {unit})"
+    large_share = f"avg(nvl2({exact}, 0D, {name})) / {unit}"
     return f"""IF(
-        count({exact}) = count({name}),
-        double(bround(try_divide(sum({exact}), count({name}) * {unit}), {digits})),
-        bround(avg({name}) / {unit}, {digits}))"""
+        {large_share} = 0, double(bround({exact_share}, {digits})), bround({large_share} + {exact_share}, {digits}))"""

@@ -24,18 +24,6 @@ def last_named_value(entries: Column | str, name: str) -> Column:
     return F.try_element_at(F.filter(entries, lambda entry: entry["name"] == name), F.lit(-1))["value"]
 
 
-def without_first(items: Column, item: object) -> Column:
-    """The list less the first occurrence of ``item``. ``array_remove`` would drop every one."""
-    position = F.array_position(items, item).cast("int")
-    rest = F.concat(F.slice(items, 1, position - 1), F.slice(items, position + 1, F.size(items)))
-    return F.when(position > 0, rest).otherwise(items)
-
-
-def with_entry(mapping: Column | str, key: str, value: Column) -> Column:
-    """The map with ``key`` added or replaced. ``map_concat`` alone fails on a key that is already there."""
-    return F.map_concat(without_keys(mapping, [key]), F.create_map(F.lit(key), value))
-
-
 def without_keys(mapping: Column | str, keys: Sequence[str]) -> Column:
     """The map less the given keys."""
     return F.map_filter(mapping, lambda key, _: ~key.isin(*keys))

@@ -106,12 +106,6 @@ def test_picking_from_lists(spark):
     assert list(map(tuple, picked.collect())) == [(["a", "b"], "a", None, 9), ([], None, None, None)]
 
 
-def test_editing_lists_and_maps(spark):
-    rows = from_records(spark, [(["a", "b", "a"], {"a": 1, "b": 2}), (["b"], {})], "v array<string>, m map<string,int>")
-    edited = rows.select(nested.without_first(F.col("v"), "a"), nested.with_entry("m", "a", F.lit(9)))
-    assert list(map(tuple, edited.collect())) == [(["b", "a"], {"a": 9, "b": 2}), (["b"], {"a": 9})]
-
-
 def test_stable_aggregates_do_not_depend_on_the_order_of_adding(spark):
     values = [0.1, 0.2, 0.3, 0.7, 1e-6, 99.99] * 20
     orders = [(seed, value) for seed in range(20) for value in random.Random(seed).sample(values, len(values))]
@@ -128,7 +122,20 @@ def test_stable_aggregates_keep_digits_beyond_the_sixth(spark):
     assert rows.selectExpr(aggregates.stable_total("v")).first()[0] == pytest.approx(1e-9 + 1 / 3, rel=1e-15)
 
 
-@pytest.mark.parametrize(("values", "mean"), [([2.675], 2.68), ([0.33, 0.34], 0.34), ([0.125], 0.12), ([1e30], 1e30)])
+def test_stable_aggregates_hold_for_totals_and_values_of_any_size(spark):
+    values = [8_000_000_000.000001, 7_123_456_789.1, 0.000003] * 30
+    orders = [(seed, value) for seed in range(20) for value in random.Random(seed).sample(values, len(values))]
+    rows = from_records(spark, [*orders, (-1, 1e303), (-1, 1.0)], "k int, v double")
+    sums = rows.groupBy("k").agg(F.expr(aggregates.stable_total("v")), F.expr(aggregates.stable_mean("v")))
+    vast, *large = (row[1:] for row in sums.orderBy("k").collect())
+    assert vast == (1e303, 5e302)
+    assert len(set(large)) == 1
+
+
+@pytest.mark.parametrize(
+    ("values", "mean"),
+    [([2.675], 2.68), ([0.33, 0.34], 0.34), ([0.125], 0.12), ([1e30], 1e30), ([1e30, 8.025, -1e30], 2.68)],
+)
 def test_rounded_means_take_values_as_written(spark, values, mean):
     rows = from_records(spark, [(value,) for value in [*values, None]], "v double")
     assert rows.selectExpr(aggregates.rounded_mean("v", digits=2, decimals=17)).first()[0] == mean
