@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 CONCURRENT_ACTIONS = 8
+BROADCAST_BYTES = 16 * 2**20
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -62,6 +63,12 @@ def pin(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """Measure a pinned table, as JSON text, and mark it for broadcast if it is small. Otherwise a join shuffles it."""
+    size = df.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
+    return df.hint("broadcast") if size <= BROADCAST_BYTES else df
+
+
 def partition_count(df: DataFrame) -> int:
     """The number of partitions of a file scan or a pinned table, which is known without running anything."""
     return df.rdd.getNumPartitions()

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from cohortlens.execution import pin
 from cohortlens.functions.aggregates import quantile_sketch
-from cohortlens.functions.literals import constant
+from cohortlens.functions.literals import constant, quoted
 from cohortlens.operators.ranking import running_total
-from cohortlens.operators.reshape import melt_slots
+from cohortlens.operators.reshape import melt_slots, union_all
 from cohortlens.operators.rollup import entity_rollup, summarise
 
 # Takes a table, its key, its cohort column and some metrics; gives the same columns with percentiles as values.
@@ -34,14 +34,16 @@ def percentile_rank(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     """Add the exact ``percentile`` of ``value`` within its cohort, null for a null value or cohort.
 
     Only distinct values are sorted, so ties cost nothing there, and adaptive execution splits a heavily tied
-    value in the join back. ``df`` is read twice.
+    value in the join back, which the nulls stay out of. ``df`` is read three times.
     """
-    tied = summarise(df.dropna(subset=[*by, value]), [*by, value], {"ties": "count(*)"})
+    is_known = " AND ".join(f"{quoted(name)} IS NOT NULL" for name in (*by, value))
+    known = df.where(is_known)
+    tied = summarise(known, [*by, value], {"ties": "count(*)"})
     ranked = running_total(tied, by, [value], "ties").select(
         *by, value, F.expr("(weight_before + (ties + 1) / 2) / weight_total * 100 AS percentile")
     )
     # The value goes first because Spark's sort compares only the leading key cheaply.
-    return df.join(ranked, [value, *by], "left")
+    return union_all([known.join(ranked, [value, *by], "left"), df.where(f"NOT ({is_known})")])
 
 
 def _one_column_per_metric(ranked: DataFrame, key: str, cohort: str, metrics: Sequence[str]) -> DataFrame:

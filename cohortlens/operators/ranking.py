@@ -2,8 +2,8 @@
 
 A plain window sorts each group, or the whole table, in a single task. Here the rows are cut into slices of
 similar size along the sort order instead, so a large group spans many slices. Each slice is handled on its
-own and shifted by what the slices before it hold. Range boundaries come from a sample, so the sliced table is
-pinned before anything is counted.
+own and shifted by what the slices before it hold. The rows are shuffled once, and whatever a slice's boundaries
+depend on is pinned before anything is counted.
 
 Every ``order`` must end in a column that is unique within a group.
 """
@@ -16,7 +16,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from cohortlens.execution import partition_count, pin
+from cohortlens.execution import broadcast_if_small, partition_count, pin
 from cohortlens.functions.literals import constant, quoted
 from cohortlens.operators.rollup import summarise
 
@@ -25,14 +25,20 @@ Order = Sequence[Column | str]
 # monotonically_increasing_id counts a partition's rows in its lowest 33 bits.
 _ROW_MASK = 2**33 - 1
 
+# Slices that are dealt out by a hash of their number fill the tasks evenly only if there are several per task.
+_SLICES_PER_PARTITION = 4
+_SAMPLES_PER_SLICE = 8
+
 
 def number_rows(
     df: DataFrame, order: Order, by: Sequence[str] = (), name: str = "place", start: int = 1
 ) -> DataFrame:
     """Add a bigint that numbers the rows of each ``by`` group, or of the whole table, without gaps."""
     if by:
-        counted = running_total(df.withColumn("_one", F.lit(1)), by, order, "_one")
-        return counted.selectExpr(*map(quoted, df.columns), f"weight_before + {start} AS {quoted(name)}")
+        overall = number_rows(df, [*by, *order], name="_overall").withColumn("_group", F.struct(*by))
+        firsts = broadcast_if_small(pin(summarise(overall, ["_group"], {"_first": "min(_overall)"})))
+        place = f"_overall - _first + {start} AS {quoted(name)}"
+        return overall.join(firsts, "_group").selectExpr(*map(quoted, df.columns), place)
 
     ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
     row_in_slice = f"monotonically_increasing_id() & {_ROW_MASK} AS _row"
@@ -48,16 +54,35 @@ def _slice_starts(sliced: DataFrame, start: int) -> list[int]:
     return list(accumulate((sizes.get(index, 0) for index in leading), initial=start))
 
 
-def running_total(df: DataFrame, by: Sequence[str], order: Order, weight: str) -> DataFrame:
-    """Add ``weight_before``, the sum of ``weight`` over a group's earlier rows, and the group's ``weight_total``."""
-    sliced = pin(df.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id()))
+def running_total(df: DataFrame, by: Sequence[str], order: Sequence[str], weight: str) -> DataFrame:
+    """Add ``weight_before``, the sum of ``weight`` over a group's earlier rows, and the group's ``weight_total``.
+
+    ``order`` names columns, all ascending.
+    """
+    rows = pin(df)
     before, total = _sums_over(weight, Window.partitionBy("_slice", *by).orderBy(*order))
-    if partition_count(sliced) > 1:
-        sliced = _with_other_slices(sliced, by, weight)
+    if partition_count(rows) > 1:
+        sliced = _with_other_slices(_with_slice(rows, [*by, *order]), by, weight)
         before, total = before + F.col("_earlier"), total + F.col("_others")
+    else:
+        sliced = rows.coalesce(1).withColumn("_slice", F.spark_partition_id())
     return sliced.select(*map(quoted, df.columns), before.alias("weight_before"), total.alias("weight_total"))
 
 
+def _with_slice(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``_slice`` without moving a row: its place among bounds from a repeatable sample, by binary search."""
+    bits = (_SLICES_PER_PARTITION * partition_count(rows) - 1).bit_length()
+    key = F.struct(*keys)
+    sample = sample_rows(rows.select(key.alias("key")), "key", _SAMPLES_PER_SLICE * 2**bits, seed=0)
+    evenly_spaced = f"filter(sort_array(collect_list(key)), (bound, place) -> place % {_SAMPLES_PER_SLICE} = 0)"
+    bounds = sample.selectExpr(evenly_spaced).scalar()
+    sliced = rows.withColumn("_slice", F.lit(0))
+    for bit in reversed(range(bits)):
+        further = F.col("_slice") + 2**bit
+        sliced = sliced.withColumn("_slice", F.when(F.get(bounds, further) <= key, further).otherwise(F.col("_slice")))
+    return sliced
+
+
 def _sums_over(weight: str, window: WindowSpec) -> tuple[Column, Column]:
     """The sum of ``weight`` over the window's earlier rows, and over all its rows."""
     so_far = F.sum(weight).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))

@@ -66,6 +66,12 @@ def test_places_survive_the_loss_of_all_shuffle_output(spark, rows, by):
     assert sorted((row.id, row.place) for row in numbered.collect()) == before
 
 
+def test_running_totals_of_a_hot_group_are_shared_among_tasks(rows):
+    totals = ranking.running_total(rows, ["group"], ["id"], "weight").withColumn("task", F.spark_partition_id())
+    tasks = pd.Series([row.task for row in totals.collect() if row.group == "hot"])
+    assert tasks.value_counts(normalize=True).max() < 0.5
+
+
 def test_running_totals_allow_zero_and_negative_weights(rows, table):
     totals = ranking.running_total(rows, ["group"], ["id"], "weight")
     weights = table.groupby("group", dropna=False)["weight"]
