@@ -62,9 +62,14 @@ def number(node: str, path: str) -> str:
     return _when_kind(node, path, _NUMBER, "double")
 
 
-def exact_number(node: str, path: str) -> str:
-    """Any number, as a decimal that keeps it as written."""
-    return _when_kind(node, path, _NUMBER, "decimal(38,18)")
+def boolean(node: str, path: str) -> str:
+    """JSON true or false."""
+    return _when_kind(node, path, "'BOOL'", "boolean")
+
+
+def any_number(node: str, path: str) -> str:
+    """Any number, still as a variant, so that it is kept as written."""
+    return _when_kind(node, path, _NUMBER, "variant")
 
 
 def json_text(node: str, path: str) -> str:

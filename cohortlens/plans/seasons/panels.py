@@ -1,23 +1,25 @@
 """From season export documents to dashboard panels.
 
 A panel is computed for each ``selection`` that the dashboard offers: 'all', and every season that has a game.
-Documents are shuffled once, by id, which also spreads their parsing. Every grouping and window after that lies
-within one document, which already had to fit into a single input row.
+Documents are parsed where they are read, and only their subtotals are shuffled. Every grouping and window after
+that lies within one document, which already had to fit into a single input row.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortlens.execution import spread
+from cohortlens.functions import amounts
 from cohortlens.functions.aggregates import total
 from cohortlens.functions.text import compact_currency, percent_label
-from cohortlens.functions.variant import elements, exact_number, integer, long, string
+from cohortlens.functions.variant import any_number, elements, integer, long, string
 from cohortlens.operators.documents import JsonField, parse_objects
 from cohortlens.operators.rollup import summarise
 
 _SEASON = JsonField("$.season", integer)
-_REVENUE = JsonField("$.revenue", exact_number)
+_REVENUE = JsonField("$.revenue", any_number)
 
 # The three lists under ``raw``, and the declared fields of their entries.
 LISTS = {
@@ -25,13 +27,14 @@ LISTS = {
         "season": _SEASON,
         "label": JsonField("$.opponent", string),
         "attendance": JsonField("$.attendance", long),
-        "capacity": JsonField("$.capacity_pct", exact_number),
+        "capacity": JsonField("$.capacity_pct", any_number),
     },
     "tickets": {"season": _SEASON, "label": JsonField("$.tier", string), "revenue": _REVENUE},
     "gameday": {"season": _SEASON, "label": JsonField("$.category", string), "revenue": _REVENUE},
 }
 
-_AMOUNTS = ("attendance", "capacity", "revenue")
+_AMOUNTS = ("capacity", "revenue")
+_DOCUMENT = ["document_id", "school", "reason"]
 _SELECTION = ["document_id", "selection"]
 
 
@@ -41,37 +44,38 @@ def _read(column: str) -> str:
     return f"CASE panel {cases} END AS {column}"
 
 
-def unreadable(documents: DataFrame) -> DataFrame:
-    """The documents that give no panels, and why."""
-    failed = parse_objects(documents, "body").where("document IS NULL")
-    return failed.selectExpr("document_id", "school", "nvl2(body, 'not a JSON object', 'no body') AS reason")
-
-
 def subtotals(documents: DataFrame) -> DataFrame:
     """Entries and exact sums per document, list (``panel``), season and label: the input of every panel.
 
-    An empty list leaves one row with no ``entries``, so that its document still gets its zeros.
+    An empty list leaves one row with no ``entries``, so that its document still gets its zeros. A document that
+    cannot be read leaves one row without a panel, which gives the ``reason``.
     """
     lists = ", ".join(f"'{panel}', {elements('document', f'$.raw.{panel}')}" for panel in LISTS)
     entries = (
-        parse_objects(documents.repartition("document_id"), "body")
-        .where("document IS NOT NULL")
-        .selectExpr("document_id", "school", f"explode(map({lists})) AS (panel, list)")
-        .selectExpr("document_id", "school", "panel", "posexplode_outer(list) AS (entry_no, entry)")
-        .selectExpr("document_id", "school", "panel", "entry_no", *map(_read, ("season", "label", *_AMOUNTS)))
-    )
-    return summarise(
-        entries,
-        ["document_id", "school", "panel", "season", "label"],
-        {"entries": "count(entry_no)", **{name: total(name) for name in _AMOUNTS}},
+        parse_objects(spread(documents), "body", "document_id")
+        .selectExpr("*", "IF(document IS NULL, nvl2(body, 'not a JSON object', 'no body'), NULL) AS reason")
+        .selectExpr(*_DOCUMENT, f"explode_outer(IF(reason IS NULL, map({lists}), NULL)) AS (panel, list)")
+        .selectExpr(*_DOCUMENT, "panel", "posexplode_outer(list) AS (entry_no, entry)")
+        .selectExpr(*_DOCUMENT, "panel", "entry_no", *map(_read, ("season", "label", "attendance", *_AMOUNTS)))
+        .withColumns({name: F.expr(amounts.of(name)) for name in _AMOUNTS})
     )
+    counts = {"entries": "count(entry_no)", "attendance": total("attendance")}
+    sums = {name: amounts.total(name) for name in _AMOUNTS}
+    return summarise(entries, [*_DOCUMENT, "panel", "season", "label"], counts | sums)
+
+
+def unreadable(sums: DataFrame) -> DataFrame:
+    """The documents that give no panels, and why."""
+    return sums.where("reason IS NOT NULL").select(*_DOCUMENT)
 
 
 def _per_selection(sums: DataFrame) -> DataFrame:
     """Each row under 'all', and again under its season if that has a game."""
     offered = "bool_or(panel = 'games') OVER (PARTITION BY document_id, season)"
     return (
-        sums.selectExpr("*", f"IF({offered}, string(season), NULL) AS own_selection")
+        sums.where("panel IS NOT NULL")
+        .repartition("document_id")
+        .selectExpr("*", f"IF({offered}, string(season), NULL) AS own_selection")
         .selectExpr("*", "explode(array('all', own_selection)) AS selection")
         .where("selection IS NOT NULL")
     )
@@ -82,40 +86,54 @@ def selected(panel: DataFrame, selection: str | int | None) -> DataFrame:
     return panel if selection is None else panel.where(F.col("selection") == str(selection))
 
 
+def _dollar_label(amount: str) -> Column:
+    exact = compact_currency(F.col(f"{amount}.exact"), "$", million_digits=2)
+    vast = F.expr(f"format_string('$%.2fM', {amount}.rough / 1e6)")
+    return F.when(F.expr(amounts.is_exact(amount)), exact).otherwise(vast)
+
+
+def _capacity_label() -> Column:
+    exact = percent_label(F.expr("coalesce(try_divide(capacity.exact, games), 0)"))
+    vast = F.expr("format_string('%.1f%%', 100 * capacity.rough / games)")
+    return F.when(F.expr(amounts.is_exact("capacity")), exact).otherwise(vast)
+
+
 def headlines(sums: DataFrame) -> DataFrame:
     """The tiles at the top of the dashboard, as figures and as the labels that it shows."""
-    exact = summarise(
+    added = summarise(
         _per_selection(sums),
         [*_SELECTION, "school"],
         {
-            "tickets": "coalesce(sum(revenue) FILTER (WHERE panel = 'tickets'), 0)",
-            "gameday": "coalesce(sum(revenue) FILTER (WHERE panel = 'gameday'), 0)",
+            "tickets": amounts.total("revenue", where="panel = 'tickets'"),
+            "gameday": amounts.total("revenue", where="panel = 'gameday'"),
             "games": "sum(entries) FILTER (WHERE panel = 'games')",
             "attendance": "sum(attendance)",
-            "capacity": "sum(capacity)",
+            "capacity": amounts.total("capacity"),
         },
-    ).selectExpr("*", "coalesce(try_divide(capacity, games), 0) AS fullness")
-    return exact.select(
+    )
+    return added.select(
         *_SELECTION,
         "school",
-        F.expr("double(tickets) AS ticket_revenue"),
-        F.expr("double(gameday) AS gameday_revenue"),
+        F.expr(amounts.value("tickets")).alias("ticket_revenue"),
+        F.expr(amounts.value("gameday")).alias("gameday_revenue"),
         "games",
         "attendance",
-        F.expr("double(fullness) AS avg_capacity"),
-        compact_currency(F.col("tickets"), "$", million_digits=2).alias("ticket_label"),
-        compact_currency(F.col("gameday"), "$", million_digits=2).alias("gameday_label"),
-        percent_label(F.col("fullness")).alias("capacity_label"),
+        F.expr(amounts.mean("capacity", "games")).alias("avg_capacity"),
+        _dollar_label("tickets").alias("ticket_label"),
+        _dollar_label("gameday").alias("gameday_label"),
+        _capacity_label().alias("capacity_label"),
+        F.format_number("attendance", 0).alias("attendance_label"),
     )
 
 
 def revenue_breakdown(sums: DataFrame) -> DataFrame:
     """Ticket revenue by tier and gameday revenue by category, largest first."""
     sales = _per_selection(sums).where("panel != 'games' AND entries > 0")
-    order = Window.partitionBy(*_SELECTION, "panel").orderBy(F.desc("amount"), F.asc_nulls_last("label"))
-    return summarise(sales, [*_SELECTION, "panel", "label"], {"amount": "sum(revenue)"}).select(
-        *_SELECTION, "panel", F.row_number().over(order).alias("place"), "label", F.expr("double(amount) AS revenue")
-    )
+    lines = summarise(sales, [*_SELECTION, "panel", "label"], {"amount": amounts.total("revenue")})
+    largest_first = [F.desc("revenue"), F.desc("amount.exact"), F.asc_nulls_last("label")]
+    place = F.row_number().over(Window.partitionBy(*_SELECTION, "panel").orderBy(*largest_first))
+    lines = lines.withColumn("revenue", F.expr(amounts.value("amount")))
+    return lines.select(*_SELECTION, "panel", place.alias("place"), "label", "revenue")
 
 
 def opponents(sums: DataFrame) -> DataFrame:
@@ -134,8 +152,7 @@ def opponents(sums: DataFrame) -> DataFrame:
 
 def capacity_by_season(sums: DataFrame) -> DataFrame:
     """How full the stadium was in each season. As a trend, it ignores the selection."""
-    return summarise(
-        sums.where("panel = 'games' AND season IS NOT NULL"),
-        ["document_id", "school", "season"],
-        {"games": "sum(entries)", "avg_capacity": "double(sum(capacity) / sum(entries))"},
-    )
+    keys = ["document_id", "school", "season"]
+    played = sums.where("panel = 'games' AND season IS NOT NULL")
+    seasons = summarise(played, keys, {"games": "sum(entries)", "capacity": amounts.total("capacity")})
+    return seasons.selectExpr(*keys, "games", f"{amounts.mean('capacity', 'games')} AS avg_capacity")

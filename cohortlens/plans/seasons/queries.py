@@ -16,15 +16,14 @@ def _subtotals(spark: SparkSession, source: Source) -> DataFrame:
 
 def season_dashboard_job(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Publish every document's panels, for all seasons and for each one. Returns the headline figures."""
-    documents = read_table(spark, source, "season_documents")
+    sums = pin(_subtotals(spark, source))
     with publish(spark, output) as release:
-        release.write("unreadable_documents", lambda: panels.unreadable(documents))
-        sums = pin(panels.subtotals(documents))
+        release.write("unreadable_documents", lambda: panels.unreadable(sums))
         release.write("headlines", lambda: panels.headlines(sums))
         release.write("revenue", lambda: panels.revenue_breakdown(sums))
         release.write("opponents", lambda: panels.opponents(sums))
         release.write("capacity_by_season", lambda: panels.capacity_by_season(sums))
-    return release.read("headlines")
+    return release.read("headlines").drop("attendance_label")
 
 
 def season_revenue_breakdown(spark: SparkSession, source: Source, selection: str | int | None = None) -> DataFrame:

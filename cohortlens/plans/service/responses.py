@@ -10,6 +10,7 @@ from cohortlens.operators.ranking import best_per_group
 
 # Why a response that is not usable failed.
 FAILURE_KIND = "CASE WHEN status IS NULL THEN 'timeout' WHEN status >= 400 THEN 'http_error' ELSE 'bad_json' END"
+FAILURE_COLUMNS = ("response_id", "league", "endpoint", "fetched_at", "status", "outcome")
 
 
 def newest_first() -> list[Column]:
@@ -20,18 +21,18 @@ def newest_first() -> list[Column]:
 def judged(responses: DataFrame) -> DataFrame:
     """Add the parsed ``document`` and the ``outcome``: 'ok', 'timeout', 'http_error' or 'bad_json'."""
     outcome = f"IF(status < 400 AND document IS NOT NULL, 'ok', {FAILURE_KIND}) AS outcome"
-    return parse_objects(responses, "body").selectExpr("*", outcome)
+    return parse_objects(responses, "body", "response_id").selectExpr("*", outcome)
 
 
 def usable(responses: DataFrame) -> DataFrame:
     """The successful responses whose body is a JSON object, with that ``document`` in place of the body."""
-    return parse_objects(responses.where("status < 400"), "body").where("document IS NOT NULL").drop("body")
+    parsed = parse_objects(responses.where("status < 400"), "body", "response_id")
+    return parsed.where("document IS NOT NULL").drop("body")
 
 
 def failures(responses: DataFrame) -> DataFrame:
     """The responses that :func:`usable` leaves out, with their outcome."""
-    failed = judged(responses).where("outcome != 'ok'")
-    return failed.select("response_id", "league", "endpoint", "fetched_at", "status", "outcome")
+    return judged(responses).where("outcome != 'ok'").select(*FAILURE_COLUMNS)
 
 
 def current(responses: DataFrame) -> DataFrame:

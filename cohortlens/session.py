@@ -14,6 +14,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM never compiles a larger method, so very wide stages run faster without whole-stage code generation.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Parse JSON that repeats a key in the JVM, instead of rewriting it in Python first.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

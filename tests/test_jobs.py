@@ -93,7 +93,9 @@ def test_a_job_publishes_its_reports(spark, awkward_tables, tmp_path, scattered,
     assert set(release.names()) == set(PUBLISHED[job])
     for table, report in PUBLISHED[job].items():
         if report:
-            assert_same_rows(release.read(table), run_sql(awkward_tables, statement_of(known[report])))
+            # The season headlines carry one label more than the job returns, which the source tests cover.
+            published = release.read(table).drop("attendance_label")
+            assert_same_rows(published, run_sql(awkward_tables, statement_of(known[report])))
         else:
             assert not release.read(table).isEmpty()
 
