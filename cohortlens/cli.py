@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
+import sys
 from collections.abc import Collection, Mapping, Sequence
 from functools import partial
 
@@ -12,6 +13,7 @@ from cohortlens.catalog import EntryPoint, entry_points, keeps_own_output
 from cohortlens.session import build_session, local_session
 from cohortlens.sources.release import FILE_FORMATS, publish
 from cohortlens.sources.schemas import SCHEMAS
+from cohortlens.sources.tables import input_problems
 
 
 def _table_path(tables: Collection[str], text: str) -> tuple[str, str]:
@@ -54,6 +56,10 @@ def _parser(program: str, tables: Collection[str]) -> argparse.ArgumentParser:
 def _run(entry_point: EntryPoint, parameters: dict[str, object], options: argparse.Namespace) -> None:
     spark = local_session(options.cores) if options.cores else build_session()
     source = options.input or dict(options.table)
+    own_files = [name for name, _ in options.table or () if name in SCHEMAS]
+    if (problems := input_problems(spark, source, *own_files)) is not None:
+        for problem in problems.orderBy("table_name", "problem", "column_name").collect():
+            print("Warning:", *(value for value in problem if value is not None), file=sys.stderr)
     if keeps_own_output(entry_point):
         result = entry_point(spark, source, output=options.output, **parameters)
     else:

@@ -33,10 +33,10 @@ def sheet_table(books: WorkbookReader, decoded: DataFrame, sheet: str) -> DataFr
     return books.sheet(decoded, sheet).select("workbook_id", "sheet_row", "league", *SHEETS[sheet].names)
 
 
-def read_sheet(workbooks: DataFrame, sheet: str) -> DataFrame:
-    """:func:`sheet_table` straight from the workbooks."""
+def read_sheet(workbooks: DataFrame, sheet: str, check_others: bool = False) -> DataFrame:
+    """:func:`sheet_table` straight from the workbooks. With ``check_others``, damage in any sheet voids a file."""
     books = reader(sheet)
-    return sheet_table(books, books.decode(workbooks), sheet)
+    return sheet_table(books, books.decode(workbooks, all_sheets=check_others), sheet)
 
 
 def problems(catalog: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from cohortlens.operators.distribution import describe
 from cohortlens.operators.reshape import numeric_columns
 from cohortlens.plans.league import contracts, finances, ledgers
 from cohortlens.sources.release import publish
-from cohortlens.sources.tables import Source, load_table, read_table
+from cohortlens.sources.tables import Source, load_table, publish_input_problems, read_table
 
 
 def league_business_job(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -22,6 +22,7 @@ def league_business_job(spark: SparkSession, source: Source, output: str | None
     seasons = load_table(spark, source, "team_seasons")
     signed = load_table(spark, source, "player_contracts")
     with publish(spark, output) as release:
+        publish_input_problems(release, source, "team_seasons", "player_contracts")
         release.write("pricing_and_efficiency", lambda: finances.pricing_and_efficiency(seasons))
         release.write("revenue_mix", lambda: finances.revenue_by_source(seasons))
         release.write("market_income_trend", lambda: finances.income_by_market(seasons))
@@ -106,5 +107,5 @@ def workbook_teams(spark: SparkSession, source: Source) -> DataFrame:
 def workbook_table_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     """Whether each workbook's contract sheet holds the same data as its league's exported contract table."""
     workbooks = read_table(spark, source, "league_workbooks")
-    sheet_rows = ledgers.read_sheet(workbooks, ledgers.CONTRACTS)
+    sheet_rows = ledgers.read_sheet(workbooks, ledgers.CONTRACTS, check_others=True)
     return ledgers.reconciliation(workbooks, sheet_rows, load_table(spark, source, "player_contracts"))

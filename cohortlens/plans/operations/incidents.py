@@ -13,16 +13,16 @@ from cohortlens.sources.identity import IdentityTable
 def append_by_quarter(incidents: DataFrame, path: str) -> DataFrame:
     """Append one batch per UTC quarter, oldest first, then one for incidents without a time. Returns the register.
 
-    The feed is split by quarter once, so that each batch reads only its own files. Only the list of quarters,
-    which the calendar bounds, is collected.
+    The feed is compared with the register and split by quarter once, so that each batch reads only its own files.
+    Only the list of quarters, which the calendar bounds, is collected.
     """
     spark = incidents.sparkSession
-    dated = incidents.withColumn("quarter", utc_quarter_number("occurred_at"))
+    register = IdentityTable(spark, path, incidents.schema, key="incident_id")
+    dated = register.unseen(incidents).withColumn("quarter", utc_quarter_number("occurred_at"))
     folder = scratch_folder(spark, "quarters")
     dated.write.parquet(folder, partitionBy="quarter")
     split = spark.read.schema(dated.schema).parquet(folder)
 
-    register = IdentityTable(spark, path, incidents.schema, key="incident_id")
     quarters = [row.quarter for row in split.select("quarter").distinct().collect()]
     for quarter in sorted(quarters, key=lambda number: (number is None, number)):
         register.append(split.where(F.col("quarter").eqNullSafe(quarter)).drop("quarter"))

@@ -9,7 +9,7 @@ from cohortlens.plans.advertising import history
 from cohortlens.plans.overview.tiles import headline_tiles
 from cohortlens.plans.transfers import reports
 from cohortlens.sources.release import publish
-from cohortlens.sources.tables import Source, load_table
+from cohortlens.sources.tables import Source, load_table, publish_input_problems
 
 HEADLINE_PLAYERS = 10
 
@@ -18,6 +18,7 @@ def summary_dashboard_job(spark: SparkSession, source: Source, output: str | Non
     """Publish the combined transfer-value and advertising overview as one JSON extract. Returns its tiles."""
     finals = history.clean_finals(load_table(spark, source, "broadcasts"))
     with publish(spark, output, "json") as release:
+        publish_input_problems(release, source, "appearances", "broadcasts")
         release.write("ad_series", finals)
         release.write("network_means", lambda: history.network_costs(finals).where("NOT is_shared"))
         players = pin(reports.player_summary(load_table(spark, source, "appearances")))

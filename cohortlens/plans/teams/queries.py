@@ -12,7 +12,7 @@ from cohortlens.plans.players.rollup import player_table
 from cohortlens.plans.teams import profile, screening, squads
 from cohortlens.plans.teams.contest import FEATURES, STABILITY_SEEDS, Contest
 from cohortlens.sources.release import publish
-from cohortlens.sources.tables import Source, load_table, read_table
+from cohortlens.sources.tables import Source, load_table, publish_input_problems, read_table
 
 
 def _squads(spark: SparkSession, source: Source) -> DataFrame:
@@ -32,6 +32,7 @@ def team_exploration_job(spark: SparkSession, source: Source, output: str | None
     raw = read_table(spark, source, "appearances")
     appearances = null_non_finite(raw)
     with publish(spark, output) as release:
+        publish_input_problems(release, source, "appearances")
         release.write("missing_values", lambda: column_profile(raw))
         release.write("numeric_summary", lambda: numeric_summary(appearances))
         teams = release.store("team_profiles", profile.team_profiles(appearances))
@@ -44,6 +45,7 @@ def team_value_regression_job(spark: SparkSession, source: Source, output: str |
     """Screen team features and pit the attacking against the possession model. Returns their held-out errors."""
     appearances = load_table(spark, source, "appearances")
     with publish(spark, output) as release:
+        publish_input_problems(release, source, "appearances")
         release.write("exposure_confound", lambda: screening.exposure_confound(appearances))
         teams = release.store("team_means", screening.team_means(appearances))
         release.write("feature_screening", lambda: screening.feature_ranking(teams))

@@ -9,7 +9,7 @@ from cohortlens.operators.reshape import null_non_finite
 from cohortlens.plans.appearances.checks import numeric_summary
 from cohortlens.plans.transfers import reports
 from cohortlens.sources.release import publish
-from cohortlens.sources.tables import Source, load_table, read_table
+from cohortlens.sources.tables import Source, load_table, publish_input_problems, read_table
 
 
 def _summary(spark: SparkSession, source: Source) -> DataFrame:
@@ -21,6 +21,7 @@ def transfer_value_job(spark: SparkSession, source: Source, output: str | None =
     raw = read_table(spark, source, "appearances")
     appearances = null_non_finite(raw)
     with publish(spark, output) as release:
+        publish_input_problems(release, source, "appearances")
         release.write("missing_values", lambda: column_profile(raw))
         release.write("numeric_summary", lambda: numeric_summary(appearances))
         release.write("position_counts", lambda: value_counts(appearances, ["position"]))

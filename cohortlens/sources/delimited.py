@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import re
+import uuid
+import warnings
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
-from cohortlens.functions.literals import quoted
+from cohortlens.functions.literals import from_records, quoted, text_literal
 from cohortlens.operators.ranking import number_rows
+from cohortlens.operators.reshape import union_tagged
+from cohortlens.operators.rollup import summarise
 
 ROW_NUMBER = "row_id"
 
@@ -18,8 +22,8 @@ ROW_NUMBER = "row_id"
 MULTI_LINE_SETTING = "spark.cohortlens.csv.multiLine"
 
 _DIALECT = {"header": True, "escape": '"', "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
-# An empty field is always null. Naming another null marker, a noncharacter, keeps a quoted empty one as text.
-_READING = {**_DIALECT, "nullValue": "\uffff"}
+# An empty field is always null. Naming another null marker, which no text has, keeps a quoted empty one as text.
+_READING = {**_DIALECT, "nullValue": uuid.uuid4().hex}
 
 
 def column_name(header: str) -> str:
@@ -27,37 +31,71 @@ def column_name(header: str) -> str:
     return re.sub(r"\W+", "_", header.replace(".", "")).strip("_").lower()
 
 
-def read_csv(
-    spark: SparkSession,
-    path: str,
-    schema: StructType | None = None,
-    renamed: Mapping[str, str] | None = None,
-    defaults: Mapping[str, str] | None = None,
-) -> DataFrame:
-    """Read all CSV files under a path, which share one header, into ``schema`` or, without one, with inferred types.
-
-    Declared columns are found by :func:`column_name`, or through ``renamed``, wherever they stand. An absent
-    column takes its SQL in ``defaults``, or else null. A value that does not fit its type gives null.
-    If ``row_id`` is declared but absent, rows are numbered in file order.
-    """
+def read_csv(spark: SparkSession, path: str | list[str], infer_types: bool = True) -> DataFrame:
+    """Read all CSV files under the paths, which share one header, with inferred types or else as text."""
     multi_line = spark.conf.get(MULTI_LINE_SETTING, "true")
     reader = spark.read.options(multiLine=multi_line, enforceSchema=False, recursiveFileLookup=True, **_READING)
-    if schema is None:
-        return reader.csv(path, inferSchema=True)
-
-    raw = reader.csv(path)
-    headers = {(renamed or {}).get(header, column_name(header)): quoted(header) for header in raw.columns}
-    if not headers.keys() & set(schema.names):
-        raise ValueError(f"{path} has none of the columns {schema.names}.")
-    texts = {**dict.fromkeys(schema.names, "NULL"), **(defaults or {}), **headers}
-    typed = [
-        f"{_convert(texts[field.name], field.dataType.simpleString())} AS {quoted(field.name)}" for field in schema
-    ]
-    if ROW_NUMBER in headers or ROW_NUMBER not in schema.names:
-        return raw.selectExpr(*typed)
-
-    position = "struct(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id()) AS _position"
-    return number_rows(raw.selectExpr(*typed, position), ["_position"], name=ROW_NUMBER).drop("_position")
+    if not infer_types and isinstance(path, list) and any("\\" in name for name in path):
+        # To find a header that may span lines, Spark would take the escaped names for patterns after all.
+        reader = reader.schema(spark.read.csv(path, **_READING).schema)
+    return reader.csv(path, inferSchema=infer_types)
+
+
+class CsvTable:
+    """CSV files that are meant to hold ``schema``.
+
+    Declared columns are found by :func:`column_name`, or through ``renamed``, wherever they stand. An absent column
+    takes its SQL in ``defaults``, and an absent ``row_id`` numbers the rows in file order.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str | list[str],
+        schema: StructType,
+        renamed: Mapping[str, str] | None = None,
+        defaults: Mapping[str, str] | None = None,
+    ):
+        self._path, self._raw = path, read_csv(spark, path, infer_types=False)
+        self._types = {field.name: field.dataType.simpleString() for field in schema}
+        headers = {(renamed or {}).get(header, column_name(header)): quoted(header) for header in self._raw.columns}
+        self._headers = {name: header for name, header in headers.items() if name in self._types}
+        if not self._headers:
+            raise ValueError(f"{path} has none of the columns {schema.names}.")
+        self._texts = {**(defaults or {}), **self._headers}
+        self._absent = [name for name in schema.names if name not in self._texts and name != ROW_NUMBER]
+
+    def rows(self, first_row: int = 1) -> DataFrame:
+        """The typed rows. A value that does not fit its type is null, and so, with a warning, is an absent column."""
+        if self._absent:
+            warnings.warn(f"{self._path} lacks the columns {', '.join(self._absent)}.", stacklevel=2)
+        texts = dict.fromkeys(self._types, "NULL") | self._texts
+        typed = [f"{_convert(texts[name], kind)} AS {quoted(name)}" for name, kind in self._types.items()]
+        if ROW_NUMBER in self._headers or ROW_NUMBER not in self._types:
+            return self._raw.selectExpr(*typed)
+        position = "struct(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id()) AS _position"
+        placed = self._raw.selectExpr(*typed, position)
+        return number_rows(placed, ["_position"], name=ROW_NUMBER, start=first_row).drop("_position")
+
+    def problems(self) -> DataFrame:
+        """The nulls of :meth:`rows` that were not blank cells, by ``problem`` and ``column_name``.
+
+        'unreadable_cells' have their number of ``cells`` and an ``example``. A misspelt header shows as both an
+        'absent_column' and an 'unknown_column'.
+        """
+        failures = ", ".join(
+            f"{text_literal(name)}, IF({_convert(text, self._types[name])} IS NULL, {text}, NULL)"
+            for name, text in self._headers.items()
+        )
+        cells = self._raw.selectExpr(f"stack({len(self._headers)}, {failures}) AS (column_name, cell)")
+        unknown = [header for header in self._raw.columns if quoted(header) not in self._headers.values()]
+        counted = {"cells": "count(*)", "example": "min(cell)"}
+        found = {
+            "unreadable_cells": summarise(cells.where("trim(cell) != ''"), ["column_name"], counted),
+            "absent_column": from_records(cells.sparkSession, zip(self._absent), "column_name string"),
+            "unknown_column": from_records(cells.sparkSession, zip(unknown), "column_name string"),
+        }
+        return union_tagged(found, "problem")
 
 
 def _convert(text: str, data_type: str) -> str:

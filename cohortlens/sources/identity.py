@@ -31,13 +31,16 @@ class IdentityTable:
         latest = self._log.latest()
         return self._read(latest.folder).agg(F.max("identity")).first()[0] if latest else 0
 
+    def unseen(self, records: DataFrame) -> DataFrame:
+        """The records that the table lacks, once each. This reads all stored keys, so call it once for many batches."""
+        return records.distinct().join(self.read(), self._key, "left_anti")
+
     def append(self, records: DataFrame) -> bool:
-        """Store the records not yet held as one batch, numbered in key order. Returns whether there were any.
+        """Store :meth:`unseen` records as one batch, numbered in key order. Returns whether there were any.
 
-        A batch is stored whole or not at all, so after a stop it can simply be offered again.
+        A batch is stored whole or not at all, so after a stop its records are simply unseen again.
         """
-        unseen = records.distinct().join(self.read(), self._key, "left_anti")
-        numbered = number_rows(unseen, [self._key], name="identity", start=self.highest_identity() + 1)
+        numbered = number_rows(records, [self._key], name="identity", start=self.highest_identity() + 1)
         if numbered.isEmpty():
             return False
         with self._log.commit() as commit:

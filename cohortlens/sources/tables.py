@@ -7,9 +7,11 @@ from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlens.operators.reshape import null_non_finite
-from cohortlens.sources.delimited import read_csv
+from cohortlens.operators.reshape import null_non_finite, union_tagged
+from cohortlens.sources import whole_files
+from cohortlens.sources.delimited import CsvTable
 from cohortlens.sources.filesystem import Location
+from cohortlens.sources.release import Draft
 from cohortlens.sources.schemas import CSV_DEFAULTS, CSV_HEADERS, SCHEMAS
 
 # A folder that holds each table as <name>.parquet, <name>.csv or a folder <name>; or each table's own path.
@@ -17,20 +19,10 @@ Source = str | Mapping[str, str]
 
 FORMATS = ("parquet", "csv", "json", "xlsx")
 
-# Tables that can also be a folder of whole files: the format, and how a file becomes a row. Its id is a hash of
-# its path. A document's school is its file name, and a workbook's league is the first word of that.
+# Tables that can also be a folder of whole files, by name and format.
 _FILE_TABLES = {
-    ("season_documents", "json"): [
-        "xxhash64(path) AS document_id",
-        r"regexp_extract(path, r'([^/]*)\.json$') AS school",
-        "string(content) AS body",
-    ],
-    ("league_workbooks", "xlsx"): [
-        "xxhash64(path) AS workbook_id",
-        r"regexp_extract(path, r'/([^/ ]*)[^/]*\.xlsx$') AS league",
-        "substring_index(path, '/', -1) AS file_name",
-        "content",
-    ],
+    ("season_documents", "json"): whole_files.season_documents,
+    ("league_workbooks", "xlsx"): whole_files.league_workbooks,
 }
 
 
@@ -49,7 +41,7 @@ def locate(spark: SparkSession, source: Source, name: str) -> tuple[str, str]:
 
 
 def _format_of(name: str) -> str | None:
-    suffix = name.removesuffix(".gz").rpartition(".")[2]
+    suffix = name.lower().removesuffix(".gz").rpartition(".")[2]
     return suffix if suffix in FORMATS else None
 
 
@@ -63,17 +55,39 @@ def _format_within(spark: SparkSession, path: str) -> str | None:
     return next(filter(None, found), None)
 
 
-def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
-    """A table with its declared columns and its values as stored."""
-    path, file_format = locate(spark, source, name)
+def _csv_table(spark: SparkSession, name: str, path: str | list[str]) -> CsvTable:
+    return CsvTable(spark, path, SCHEMAS[name], CSV_HEADERS.get(name), CSV_DEFAULTS.get(name))
+
+
+def read_files(
+    spark: SparkSession, name: str, path: str | list[str], file_format: str, first_row: int = 1
+) -> DataFrame:
+    """Some or all of a table's files. CSV rows without a ``row_id`` are numbered from ``first_row``."""
     if file_format == "csv":
-        return read_csv(spark, path, SCHEMAS[name], CSV_HEADERS.get(name), CSV_DEFAULTS.get(name))
+        return _csv_table(spark, name, path).rows(first_row)
     if (name, file_format) in _FILE_TABLES:
-        files = spark.read.load(path, "binaryFile", pathGlobFilter=f"*.{file_format}", recursiveFileLookup=True)
-        return files.selectExpr(*_FILE_TABLES[name, file_format])
+        return _FILE_TABLES[name, file_format](spark, path)
     return spark.read.load(path, file_format, SCHEMAS[name])
 
 
+def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
+    """A table with its declared columns and its values as stored."""
+    return read_files(spark, name, *locate(spark, source, name))
+
+
+def input_problems(spark: SparkSession, source: Source, *names: str) -> DataFrame | None:
+    """The absent columns and unreadable cells of those tables that come as CSV, if any does."""
+    located = {name: locate(spark, source, name) for name in names}
+    found = {name: _csv_table(spark, name, path).problems() for name, (path, kind) in located.items() if kind == "csv"}
+    return union_tagged(found, "table_name") if found else None
+
+
+def publish_input_problems(release: Draft, source: Source, *names: str) -> None:
+    """Add :func:`input_problems` to a job's release, so that damaged input is not mistaken for missing values."""
+    if (problems := input_problems(release.spark, source, *names)) is not None:
+        release.write("input_problems", problems)
+
+
 def load_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
     """A table ready for analysis: :func:`read_table` with NaN and infinities as null."""
     return null_non_finite(read_table(spark, source, name))

@@ -13,6 +13,7 @@ import sys
 import zipfile
 import zlib
 from collections.abc import Iterator, Sequence
+from itertools import batched
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
@@ -31,6 +32,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Cell = str | float
 
+_ROWS_AT_ONCE = 10_000
+
 _DECODED = pa.schema(
     {
         "sheet_no": pa.int32(),
@@ -114,10 +117,14 @@ def _sheet_parts(archive: zipfile.ZipFile) -> tuple[list[tuple[str, str]], list[
     return [(tab["name"], parts[tab["id"]]) for tab in tabs], shared
 
 
-def _decode(content: bytes | None, texts: Sequence[str], numbers: Sequence[str], wanted: set[str]) -> Iterator[dict]:
+def _decode(
+    content: bytes | None, texts: Sequence[str], numbers: Sequence[str], wanted: set[str], all_sheets: bool
+) -> Iterator[dict]:
     archive = zipfile.ZipFile(io.BytesIO(content or b""))
     tabs, shared = _sheet_parts(archive)
     for sheet_no, (name, part) in enumerate(tabs, start=1):
+        if not all_sheets and name not in wanted:
+            continue
         sheet, columns, data_rows = {"sheet_no": sheet_no, "sheet_name": name}, {}, 0
         for row_number, values in _filled_rows(archive.open(part), shared):
             if row_number == 1:
@@ -149,20 +156,26 @@ class WorkbookReader:
         self._texts = sorted({field.name for field in fields if field.dataType == StringType()})
         self._numbers = sorted({field.name for field in fields if field.dataType != StringType()})
 
-    def decode(self, workbooks: DataFrame) -> DataFrame:
-        """The input of :meth:`catalog` and :meth:`sheet`. Pin it to open each file only once for several of those."""
-        keep, layout = self._keep, (self._texts, self._numbers, set(self._sheets))
+    def decode(self, workbooks: DataFrame, all_sheets: bool = True) -> DataFrame:
+        """The input of :meth:`catalog` and :meth:`sheet`. Pin it to open each file only once for several of those.
+
+        A damaged file gives no rows, so a file's rows wait in compact Arrow form until it has been read through.
+        Without ``all_sheets``, other sheets than the reader's are not opened, and so neither listed nor checked.
+        """
+        keep, layout = self._keep, (self._texts, self._numbers, set(self._sheets), all_sheets)
 
         def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for index in range(batch.num_rows):
                     try:
-                        rows = list(_decode(batch["content"][index].as_py(), *layout))
+                        rows = batched(_decode(batch["content"][index].as_py(), *layout), _ROWS_AT_ONCE)
+                        parts = [pa.RecordBatch.from_pylist(some, _DECODED) for some in rows]
                     except _DAMAGE as error:
-                        rows = [{"sheet_no": 0, "problem": f"{type(error).__name__}: {error}"}]
-                    kept = [pa.repeat(batch[name][index], len(rows)) for name in keep]
-                    decoded = pa.RecordBatch.from_pylist(rows, _DECODED)
-                    yield pa.RecordBatch.from_arrays(kept + decoded.columns, keep + _DECODED.names)
+                        failure = {"sheet_no": 0, "problem": f"{type(error).__name__}: {error}"}
+                        parts = [pa.RecordBatch.from_pylist([failure], _DECODED)]
+                    for decoded in parts:
+                        kept = [pa.repeat(batch[name][index], len(decoded)) for name in keep]
+                        yield pa.RecordBatch.from_arrays(kept + decoded.columns, keep + _DECODED.names)
 
         schema = StructType([workbooks.schema[name] for name in keep] + StructType.fromDDL(_DECODED_DDL).fields)
         return spread(workbooks.select(*keep, "content")).mapInArrow(decode_batches, schema)

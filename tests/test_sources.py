@@ -1,20 +1,23 @@
 """Reading CSV and JSON inputs, and writing results that survive a stop."""
 
 import csv
+import gzip
 
 import pytest
 
 from cohortlens import execution
 from cohortlens.functions.literals import from_records
 from cohortlens.plans.advertising.queries import ad_history_job
-from cohortlens.plans.seasons.queries import season_capacity_trend
+from cohortlens.plans.seasons.queries import season_dashboard_job
 from cohortlens.sources.delimited import MULTI_LINE_SETTING, read_csv, write_csv
 from cohortlens.sources.identity import IdentityTable
 from cohortlens.sources.release import FILE_FORMATS, current_release, publish
-from cohortlens.sources.tables import load_table, read_table
+from cohortlens.sources.tables import input_problems, load_table, read_table
 from tests.awkward import TEXTS
 from tests.support import assert_same_rows, column
 
+pytestmark = pytest.mark.filterwarnings("ignore:.*lacks the columns")
+
 
 def write_lines(path, *rows):
     with path.open("w", newline="", encoding="utf-8") as file:
@@ -75,15 +78,47 @@ def test_a_missing_or_foreign_input_is_refused(spark, tmp_path):
         read_table(spark, {"appearances": write_lines(tmp_path / "other.csv", ["x"], [1])}, "appearances")
 
 
-def test_season_documents_can_be_json_files(spark, tmp_path):
-    (tmp_path / "Alda State.json").write_text('{\n"raw": {"games": [{"season": 2024, "capacity_pct": 0.5}]}\n}')
-    trend = season_capacity_trend(spark, {"season_documents": str(tmp_path)})
-    assert [tuple(row[1:]) for row in trend.collect()] == [("Alda State", 2024, 1, 0.5)]
+def test_damage_in_a_csv_file_is_told_from_blank_cells(spark, tmp_path):
+    cells = [["p", 1, "ninety", 1], ["q", 2, "", " "], ["r", 3, "4.5", "1,000"]]
+    source = {"appearances": write_lines(tmp_path / "a.csv", ["player_id", "goal", "Minutes played", "shots"], *cells)}
+    with pytest.warns(UserWarning, match="lacks the columns .*goals"):
+        read_table(spark, source, "appearances")
+    problems = {row[1:3]: row[3:] for row in input_problems(spark, source, "appearances").collect()}
+    assert {key: found for key, found in problems.items() if key[0] != "absent_column"} == {
+        ("unreadable_cells", "minutes_played"): (2, "4.5"),
+        ("unknown_column", "goal"): (None, None),
+    }
+    assert ("absent_column", "goals") in problems and ("absent_column", "row_id") not in problems
+
+
+def test_a_job_publishes_the_problems_of_its_csv_input(spark, tmp_path):
+    path = write_lines(tmp_path / "Cup.csv", ["Date", "Attendance"], ["1/15/71", "sold out"])
+    ad_history_job(spark, {"broadcasts": path}, f"{tmp_path}/out")
+    (problem,) = current_release(spark, f"{tmp_path}/out").read("input_problems").dropna().collect()
+    assert problem == ("broadcasts", "unreadable_cells", "attendance", 1, "sold out")
+
+
+def test_every_file_of_a_folder_of_documents_is_read_or_reported(spark, tmp_path):
+    body = b'{\n"raw": {"games": [{"season": 2024, "capacity_pct": 0.5, "attendance": 1234567}]}\n}'
+    # The last three files are damaged on purpose.
+    files = {"Alda State.json": body, "St. B.JSON": body, "C+D 5%.json.gz": gzip.compress(body)}
+    files |= {"empty.json": b"", "cut.json.gz": gzip.compress(body)[:20], "notes.txt": b"{}"}
+    folder, output = tmp_path / "documents", f"{tmp_path}/out"
+    folder.mkdir()
+    for name, content in files.items():
+        (folder / name).write_bytes(content)
+    season_dashboard_job(spark, {"season_documents": folder}, output)
+
+    release = current_release(spark, output)
+    trend = sorted(row[1:] for row in release.read("capacity_by_season").collect())
+    assert trend == [(school, 2024, 1, 0.5) for school in ("Alda State", "C+D 5%", "St. B")]
+    assert sorted(row.school for row in release.read("unreadable_documents").collect()) == ["cut", "empty", "notes"]
+    assert {row.attendance_label for row in release.read("headlines").collect()} == {"1,234,567"}
 
 
 @pytest.mark.parametrize("file_format", FILE_FORMATS)
 def test_a_release_gives_back_what_was_written(spark, tmp_path, file_format):
-    texts = [*TEXTS, None, " ", "\r", '"', '""', "#note", "a\x00b", "\\N", "null"]
+    texts = [*TEXTS, None, " ", "\r", '"', '""', "#note", "a\x00b", "\\N", "null", "\uffff"]
     rows = [(text, [text], 0.1) for text in texts]
     table = from_records(spark, rows, "text string, list array<string>, share double")
     with publish(spark, str(tmp_path), file_format) as release:
@@ -113,7 +148,7 @@ def test_identities_continue_without_gaps_after_a_stop(spark, tmp_path, scattere
     def append(*keys):
         batch = from_records(spark, [[key] for key in keys], "key int")
         table = IdentityTable(spark, str(tmp_path), batch.schema, "key")
-        table.append(batch)
+        table.append(table.unseen(batch))
         return sorted(map(tuple, table.read().collect()), key=lambda row: row[1])
 
     first = [(10, 1, 1), (20, 2, 1), (30, 3, 1)]

@@ -5,6 +5,7 @@ import pytest
 from cohortlens.plans.league import ledgers, queries
 from cohortlens.sources.release import current_release
 from cohortlens.sources.tables import load_table
+from cohortlens.sources.whole_files import LEAGUE_SETTING
 from tests.support import assert_same_rows, numbered, records, workbook, write_tables
 
 SHARED = """
@@ -56,14 +57,29 @@ def test_cells_read_as_a_spreadsheet_shows_them(spark, tables, tmp_path):
 
 
 @pytest.mark.parametrize("subfolder", ["", "2026/spring"])
-def test_a_folder_of_files_is_read_like_the_table(spark, tmp_path, subfolder):
-    (tmp_path / subfolder).mkdir(parents=True, exist_ok=True)
-    for name in ("north ledger.xlsx", "south.xlsx"):
-        (tmp_path / subfolder / name).write_bytes(BOOK)
-    (tmp_path / "notes.txt").write_text("ignored")
-    teams = queries.workbook_teams(spark, {"league_workbooks": str(tmp_path)}).orderBy("league").collect()
-    assert [tuple(row[1:]) for row in teams] == [(2, league, None, "Alda", None, 900) for league in ("north", "south")]
+def test_every_file_of_a_folder_is_loaded_or_reported(spark, tmp_path, subfolder):
+    folder, output = tmp_path / "books" / subfolder, str(tmp_path / "out")
+    folder.mkdir(parents=True)
+    files = {"North League.xlsx": BOOK, "North Shore+5%.XLSX": BOOK, "empty é.xlsx": b"", "notes.txt": b"no workbook"}
+    for name, content in files.items():
+        (folder / name).write_bytes(content)
+    queries.workbook_ingest_job(spark, {"league_workbooks": tmp_path / "books"}, output)
+
+    release = current_release(spark, output)
+    teams = release.read("Teams").orderBy("league").collect()
+    leagues = ("North League", "North Shore+5%")
+    assert [tuple(row[1:]) for row in teams] == [(2, league, None, "Alda", None, 900) for league in leagues]
     assert teams[0].workbook_id != teams[1].workbook_id
+    unreadable = release.read("problems").where("problem = 'unreadable'")
+    assert sorted(row.file_name for row in unreadable.collect()) == ["empty é.xlsx", "notes.txt"]
+
+
+def test_a_pattern_can_take_the_league_from_a_file_name(spark, tmp_path, configure):
+    configure({LEAGUE_SETTING: "(.*) ledger"})
+    for name in ("North Shore ledger 2026.xlsx", "South.xlsx"):
+        (tmp_path / name).write_bytes(BOOK)
+    teams = queries.workbook_teams(spark, {"league_workbooks": tmp_path})
+    assert sorted(row.league for row in teams.collect()) == ["North Shore", "South"]
 
 
 def test_a_table_written_to_a_sheet_comes_back_the_same(spark, awkward_tables):
