@@ -1,6 +1,7 @@
 """Table rules that Parquet does not enforce: keys, required values, lengths, precisions and foreign keys.
 
 The operators take records that carry their table's own columns and, in ``source_id``, their id at the source.
+A feed holds the records of several tables, told apart by ``table_name``, and is scanned once for all of them.
 """
 
 from __future__ import annotations
@@ -12,9 +13,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortlens.execution import pin
 from cohortlens.functions.literals import name_at, quoted, text_literal
 from cohortlens.operators.ranking import number_rows
-from cohortlens.operators.reshape import union_all, union_tagged
+from cohortlens.operators.reshape import union_all
 from cohortlens.operators.rollup import summarise
 
 
@@ -87,18 +89,32 @@ class TableSpec:
         return [rule for own in self.fields for rule in own.rules()]
 
 
-def check_constraints(records: Mapping[str, DataFrame], specs: Sequence[TableSpec]) -> DataFrame:
+class Feed(NamedTuple):
+    """Records with their ``table_name``, and the tables that they may belong to. Other records are ignored."""
+
+    records: DataFrame
+    specs: Sequence[TableSpec]
+
+
+def _belongs_to(spec: TableSpec) -> str:
+    return f"table_name = {text_literal(spec.name)}"
+
+
+def check_constraints(feeds: Sequence[Feed]) -> DataFrame:
     """One row per ``table_name``, ``source_id``, ``column_name`` and broken ``rule``, however often a record repeats.
 
     A repeated ``source_id`` breaks 'primary_key'. All tables share one shuffle of two numbers per finding or id.
     """
     catalogue: list[tuple[str, Rule]] = []
     findings = []
-    for spec in specs:
-        rules = [Rule("source_id", "primary_key", "true"), *spec.rules()]
-        tests = ", ".join(f"IF({rule.broken}, {number}, NULL)" for number, rule in enumerate(rules, len(catalogue)))
-        findings.append(records[spec.name].selectExpr("source_id", f"explode(array({tests})) AS rule_no"))
-        catalogue += [(spec.name, rule) for rule in rules]
+    for records, specs in feeds:
+        cases = []
+        for spec in specs:
+            rules = [Rule("source_id", "primary_key", "true"), *spec.rules()]
+            tests = (f"IF({rule.broken}, {number}, NULL)" for number, rule in enumerate(rules, len(catalogue)))
+            cases.append(f"WHEN {_belongs_to(spec)} THEN array({', '.join(tests)})")
+            catalogue += [(spec.name, rule) for rule in rules]
+        findings.append(records.selectExpr("source_id", f"explode(CASE {' '.join(cases)} END) AS rule_no"))
 
     counted = summarise(union_all(findings).where("rule_no IS NOT NULL"), ["source_id", "rule_no"], {"n": "count(*)"})
     return (
@@ -114,23 +130,23 @@ def check_constraints(records: Mapping[str, DataFrame], specs: Sequence[TableSpe
     )
 
 
-def check_foreign_keys(records: Mapping[str, DataFrame], specs: Sequence[TableSpec]) -> DataFrame:
+def check_foreign_keys(feeds: Sequence[Feed]) -> DataFrame:
     """Per ``table_name``, ``column_name`` and ``missing_id``, the distinct records that point at no parent."""
-    links = [(spec, key) for spec in specs for key in spec.foreign_keys]
-    pointers = union_all(
-        records[spec.name].selectExpr(
-            f"{text_literal(spec.name)} AS table_name",
-            f"{text_literal(key.name)} AS column_name",
-            f"{text_literal(key.parent)} AS parent",
-            f"{quoted(key.name)} AS missing_id",
-            "source_id",
-        )
-        for spec, key in links
-    )
-    parents = {key.parent: records[key.parent].selectExpr("source_id AS missing_id") for _, key in links}
-    orphans = pointers.where("missing_id IS NOT NULL").join(
-        union_tagged(parents, "parent"), ["parent", "missing_id"], "left_anti"
-    )
+    parent_tables = {key.parent for feed in feeds for spec in feed.specs for key in spec.foreign_keys}
+    pointers, parents = [], []
+    for records, specs in feeds:
+        links = [
+            f"{text_literal(key.name)}, {text_literal(key.parent)}, IF({_belongs_to(spec)}, {quoted(key.name)}, NULL)"
+            for spec in specs
+            for key in spec.foreign_keys
+        ]
+        if links:
+            stacked = f"stack({len(links)}, {', '.join(links)}) AS (column_name, parent, missing_id)"
+            pointers.append(records.selectExpr("table_name", "source_id", stacked).where("missing_id IS NOT NULL"))
+        if own := [spec.name for spec in specs if spec.name in parent_tables]:
+            members = records.where(F.col("table_name").isin(own))
+            parents.append(members.selectExpr("table_name AS parent", "source_id AS missing_id"))
+    orphans = union_all(pointers).join(pin(union_all(parents)), ["parent", "missing_id"], "left_anti")
     return summarise(
         orphans, ["table_name", "column_name", "missing_id"], {"orphan_records": "count(DISTINCT source_id)"}
     )

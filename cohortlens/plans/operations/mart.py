@@ -13,7 +13,7 @@ from cohortlens.functions.literals import constant, quoted
 from cohortlens.operators.constraints import Screening, check_constraints, check_foreign_keys
 from cohortlens.operators.reshape import union_tagged
 from cohortlens.operators.rollup import summarise
-from cohortlens.plans.operations.schema import TABLES, feed_key
+from cohortlens.plans.operations.schema import TABLES, Staging, feed_key
 from cohortlens.sources.release import Draft, Release
 
 Tables = Mapping[str, DataFrame]
@@ -22,17 +22,17 @@ QUARANTINE = "quarantine"
 SUMMARY = "load_summary"
 
 
-def constraint_report(staging: Tables) -> DataFrame:
+def constraint_report(staging: Staging) -> DataFrame:
     """Every broken key, null, length and precision rule, by record and column."""
     feed_keys = constant({table: feed_key(table) for table in TABLES}, "map<string,string>")
     column = F.when(F.col("rule") == "primary_key", feed_keys[F.col("table_name")]).otherwise(F.col("column_name"))
-    findings = check_constraints(staging, list(TABLES.values())).withColumn("column_name", column)
+    findings = check_constraints(staging.feeds()).withColumn("column_name", column)
     return findings.withColumnRenamed("table_name", "mart_table")
 
 
-def orphan_report(staging: Tables) -> DataFrame:
+def orphan_report(staging: Staging) -> DataFrame:
     """The ids that records point at although the right dimension has no such member."""
-    return check_foreign_keys(staging, list(TABLES.values())).withColumnRenamed("table_name", "mart_table")
+    return check_foreign_keys(staging.feeds()).withColumnRenamed("table_name", "mart_table")
 
 
 def load(staging: Tables, release: Draft) -> Tables:

@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.execution import scratch_folder
 from cohortlens.plans.operations import incidents, mart, reports
-from cohortlens.plans.operations.schema import Staging
+from cohortlens.plans.operations.schema import FEEDS, Staging
 from cohortlens.sources.release import publish
-from cohortlens.sources.tables import Source, read_table
+from cohortlens.sources.tables import Source, publish_input_problems, read_table
 
 
 def _staged(spark: SparkSession, source: Source) -> reports.Star:
@@ -30,6 +30,7 @@ def event_mart_job(
     in the catalog.
     """
     with publish(spark, output) as release:
+        publish_input_problems(release, source, *FEEDS)
         loaded = mart.load(Staging(spark, source), release)
         for name, report in reports.BUSINESS_REPORTS.items():
             release.write(name, partial(report, reports.Star(loaded)))

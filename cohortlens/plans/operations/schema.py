@@ -6,7 +6,7 @@ from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlens.operators.constraints import Field, TableSpec
+from cohortlens.operators.constraints import Feed, Field, TableSpec
 from cohortlens.sources.schemas import SCHEMAS
 from cohortlens.sources.tables import Source, read_table
 
@@ -128,11 +128,23 @@ class Staging(Mapping[str, DataFrame]):
         self._source = source
         self._feeds: dict[str, DataFrame] = {}
 
-    def __getitem__(self, table: str) -> DataFrame:
-        spec, feed, key = TABLES[table], FEED_OF[table], feed_key(table)
+    def _open(self, feed: str) -> DataFrame:
         if feed not in self._feeds:
             self._feeds[feed] = read_table(self._spark, self._source, feed)
-        records = self._feeds[feed]
+        return self._feeds[feed]
+
+    def feeds(self) -> list[Feed]:
+        """The feeds whole, for checks that cover all their tables."""
+        feeds = []
+        for feed, specs in FEEDS.items():
+            table = "mart_table" if len(specs) > 1 else f"'{specs[0].name}'"
+            origin = (f"{table} AS table_name", f"{feed_key(specs[0].name)} AS source_id")
+            feeds.append(Feed(self._open(feed).selectExpr("*", *origin), specs))
+        return feeds
+
+    def __getitem__(self, table: str) -> DataFrame:
+        spec, feed, key = TABLES[table], FEED_OF[table], feed_key(table)
+        records = self._open(feed)
         if len(FEEDS[feed]) > 1:
             records = records.where(f"mart_table = '{table}'")
         return records.selectExpr(f"{key} AS {spec.key}", *spec.stored_expressions(), f"{key} AS source_id")
