@@ -31,7 +31,13 @@ def yearly_prices(broadcasts: DataFrame) -> DataFrame:
     A price of 0 has no logarithm, and a year without four digits is a slip that would decide the whole line.
     """
     priced = clean_finals(broadcasts, YEAR_PIVOT).where("ad_cost > 0 AND year BETWEEN 1000 AND 9999")
-    return summarise(priced, ["competition", "year"], {"log_cost": "avg(ln(ad_cost))"})
+    return summarise(priced, ["competition", "year"], {"log_cost": "avg(ln(ad_cost))", "finals": "count(*)"})
+
+
+def left_out(broadcasts: DataFrame, prices: DataFrame) -> DataFrame:
+    """Every competition with its number of ``finals_left_out`` of ``prices``, as unreadable or implausible."""
+    offered, used = broadcasts.selectExpr("competition", "1L AS n"), prices.selectExpr("competition", "-finals AS n")
+    return summarise(offered.union(used), ["competition"], {"finals_left_out": "sum(n)"})
 
 
 def _student_quantile(degrees: str) -> str:

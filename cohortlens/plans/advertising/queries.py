@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortlens.execution import pin
 from cohortlens.operators.profiling import column_profile
-from cohortlens.operators.reshape import null_non_finite
+from cohortlens.operators.reshape import attach_totals, null_non_finite
 from cohortlens.plans.advertising import forecast, history
 from cohortlens.sources.release import publish
-from cohortlens.sources.tables import Source, load_table, read_table
+from cohortlens.sources.tables import Source, load_table, publish_input_problems, read_table
 
 
 def _finals(spark: SparkSession, source: Source) -> DataFrame:
@@ -21,6 +22,7 @@ def ad_history_job(spark: SparkSession, source: Source, output: str | None = Non
     raw = read_table(spark, source, "broadcasts")
     broadcasts = null_non_finite(raw)
     with publish(spark, output) as release:
+        publish_input_problems(release, source, "broadcasts")
         release.write("missing_values", lambda: column_profile(raw))
         release.write("quarantine", lambda: history.rejected_finals(broadcasts))
         finals = release.store("finals", history.clean_finals(broadcasts))
@@ -51,10 +53,18 @@ def network_ad_costs(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def ad_cost_forecast(spark: SparkSession, source: Source, horizon: int = forecast.HORIZON_YEARS) -> DataFrame:
-    """Each competition's price for thirty seconds over the next five years, with a 95% prediction interval."""
-    return forecast.forecast(forecast.yearly_prices(read_table(spark, source, "broadcasts")), horizon)
+    """Each competition's price for thirty seconds over the next five years, with a 95% prediction interval.
+
+    ``finals_left_out`` counts the rows that could not be used. A competition with no others has one row of nulls.
+    """
+    broadcasts = read_table(spark, source, "broadcasts")
+    prices = pin(forecast.yearly_prices(broadcasts))
+    return forecast.forecast(prices, horizon).join(forecast.left_out(broadcasts, prices), "competition", "right")
 
 
 def ad_forecast_backtest(spark: SparkSession, source: Source, horizon: int = forecast.HORIZON_YEARS) -> DataFrame:
     """How the forecast would have done on the last five years, against repeating the last known price."""
-    return forecast.backtest(pin(forecast.yearly_prices(read_table(spark, source, "broadcasts"))), horizon)
+    broadcasts = read_table(spark, source, "broadcasts")
+    prices = pin(forecast.yearly_prices(broadcasts))
+    unused = {"finals_left_out": F.sum("finals_left_out")}
+    return attach_totals(forecast.backtest(prices, horizon), unused, over=forecast.left_out(broadcasts, prices))

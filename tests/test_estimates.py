@@ -54,15 +54,17 @@ def test_steady_growth_is_forecast_exactly(spark, tmp_path):
 
     finals = [final("Doubling", f"1/1/{(97 + step) % 100:02d}", f"{1000 * 2**step:,}") for step in range(6)]
     finals += [finals[0], final("Doubling", "1/1/1990", "0"), final("Doubling", "1/1/2030", "n/a")]
-    finals += [final("Doubling", "1/1/20011", "5"), final("New", "2020", "70")]
+    finals += [final("Doubling", "1/1/20011", "5"), final("New", "2020", "70"), final("Free", "2020", "0")]
     tables = write_tables(tmp_path, broadcasts=numbered(finals))
     forecast = sorted(map(tuple, ad_cost_forecast(spark, tables, horizon=2).collect()))
     assert forecast == [
-        pytest.approx(("Doubling", 2003, 1, 64_000, 64_000, 64_000, 100, 6)),
-        pytest.approx(("Doubling", 2004, 2, 128_000, 128_000, 128_000, 100, 6)),
-        pytest.approx(("New", 2021, 1, 70, None, None, 0, 1)),
-        pytest.approx(("New", 2022, 2, 70, None, None, 0, 1)),
+        pytest.approx(("Doubling", 2003, 1, 64_000, 64_000, 64_000, 100, 6, 3)),
+        pytest.approx(("Doubling", 2004, 2, 128_000, 128_000, 128_000, 100, 6, 3)),
+        ("Free", *[None] * 7, 1),
+        pytest.approx(("New", 2021, 1, 70, None, None, 0, 1, 0)),
+        pytest.approx(("New", 2022, 2, 70, None, None, 0, 1, 0)),
     ]
+    assert {row.finals_left_out for row in ad_forecast_backtest(spark, tables, horizon=2).collect()} == {4}
 
 
 def test_the_forecast_beats_repeating_the_last_price(spark, sample_tables):
