@@ -34,11 +34,20 @@ class CommitLog:
         self._spark = spark
         self._root = str(root).rstrip("/")
 
+    def _attempts(self) -> list[Commit]:
+        matches = filter(None, map(_FOLDER_NAME.fullmatch, Location(self._spark, self._root).names()))
+        return sorted((Commit(int(match[1]), f"{self._root}/{match[0]}") for match in matches), reverse=True)
+
+    def _is_complete(self, attempt: Commit) -> bool:
+        return Location(self._spark, f"{attempt.folder}/{MARKER}").exists()
+
     def newest_first(self) -> Iterator[Commit]:
         """The completed writes. Markers are checked as the caller advances, so stopping early is cheap."""
-        matches = filter(None, map(_FOLDER_NAME.fullmatch, Location(self._spark, self._root).names()))
-        attempts = sorted((Commit(int(match[1]), f"{self._root}/{match[0]}") for match in matches), reverse=True)
-        return (commit for commit in attempts if Location(self._spark, f"{commit.folder}/{MARKER}").exists())
+        return filter(self._is_complete, self._attempts())
+
+    def abandoned(self) -> list[str]:
+        """The names of the folders whose writes were stopped."""
+        return [attempt.folder.rpartition("/")[2] for attempt in self._attempts() if not self._is_complete(attempt)]
 
     def latest(self) -> Commit | None:
         """The completed write with the highest number, if there is any."""
@@ -49,11 +58,10 @@ class CommitLog:
         return [commit.folder for commit in self.newest_first()]
 
     @contextmanager
-    def commit(self, number: int | None = None) -> Iterator[Commit]:
-        """Yield a new folder, by default the next in line, and mark it complete if the block ends normally."""
-        if number is None:
-            latest = self.latest()
-            number = latest.number + 1 if latest else 1
+    def commit(self) -> Iterator[Commit]:
+        """Yield a new folder, the next in line, and mark it complete if the block ends normally."""
+        latest = self.latest()
+        number = latest.number + 1 if latest else 1
         attempt = Commit(number, f"{self._root}/{number:06d}-{uuid.uuid4().hex[:8]}")
         yield attempt
         Location(self._spark, f"{attempt.folder}/{MARKER}").create()

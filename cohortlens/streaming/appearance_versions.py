@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cohortlens.operators.ranking import best_per_group
 from cohortlens.operators.rollup import summarise
 from cohortlens.streaming.runner import start_query
-from cohortlens.streaming.tables import BatchLog, MergedTable
+from cohortlens.streaming.tables import StreamTable
 
 KEY = ["player_id", "match_id"]
 
@@ -20,14 +20,14 @@ def latest_versions(rows: DataFrame) -> DataFrame:
     return latest.join(summarise(rows, KEY, {"versions": "sum(versions)"}), KEY)
 
 
-def current_table(spark: SparkSession, store: str) -> MergedTable:
+def current_table(spark: SparkSession, store: str) -> StreamTable:
     """Every column of each player and match's current row, and how many ``versions`` of it have arrived."""
-    return MergedTable(spark, f"{store}/current", latest_versions)
+    return StreamTable(spark, f"{store}/current", latest_versions)
 
 
-def quarantine(spark: SparkSession, store: str) -> BatchLog:
+def quarantine(spark: SparkSession, store: str) -> StreamTable:
     """The rows that lack a player or match id."""
-    return BatchLog(spark, f"{store}/quarantine")
+    return StreamTable(spark, f"{store}/quarantine")
 
 
 def start(appearances: DataFrame, store: str, interval: str | None = None) -> StreamingQuery:
@@ -36,6 +36,6 @@ def start(appearances: DataFrame, store: str, interval: str | None = None) -> St
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         quarantine(spark, store).add(batch.where("player_id IS NULL OR match_id IS NULL"), batch_id)
-        current_table(spark, store).upsert(batch.dropna(subset=KEY).selectExpr("*", "1L AS versions"), batch_id)
+        current_table(spark, store).add(batch.dropna(subset=KEY).selectExpr("*", "1L AS versions"), batch_id)
 
     return start_query(appearances, upsert, store, interval)

@@ -5,18 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from cohortlens.execution import pin
 from cohortlens.functions.periods import utc_hour_start
 from cohortlens.operators.reshape import union_all
 from cohortlens.operators.rollup import summarise, totals
 from cohortlens.streaming.runner import start_query
-from cohortlens.streaming.sightings import first_sightings
-from cohortlens.streaming.tables import MergedTable
+from cohortlens.streaming.sightings import BALANCE, IS_NEW, with_counts
+from cohortlens.streaming.tables import StreamTable
 
 KEY = ["gate_id", "hour_start"]
 
 
-def _contributions(entries: DataFrame, incidents: DataFrame, gates: DataFrame) -> DataFrame:
-    """What each new record with a time and a known gate adds to its UTC hour.
+def _records(entries: DataFrame, incidents: DataFrame) -> DataFrame:
+    """The records that have a time and a gate, with the counts that tell new ones from copies.
 
     The feeds are stacked rather than joined, so an hour needs no partner in the other feed and nothing waits.
     """
@@ -27,7 +28,13 @@ def _contributions(entries: DataFrame, incidents: DataFrame, gates: DataFrame) -
             incidents.selectExpr("incident_id", "gate_id", "occurred_at AS instant", "1L AS incidents"),
         ]
     )
-    new = first_sightings(records.dropna(subset=["gate_id", "instant"]))
+    return with_counts(records.dropna(subset=["gate_id", "instant"]), records.columns)
+
+
+def _contributions(batch: DataFrame, gates: DataFrame) -> DataFrame:
+    """What each new record at a known gate adds to its UTC hour."""
+    # Pinned, the batch is consumed and its state saved even if Spark skips the join for want of gates.
+    new = pin(summarise(batch, batch.drop(BALANCE).columns, {"is_new": IS_NEW}).where("is_new"))
     known = new.join(gates.select("gate_id", "gate_name", "max_capacity_per_hour"), "gate_id")
     return known.withColumn("hour_start", utc_hour_start("instant"))
 
@@ -37,8 +44,8 @@ def _add_up(rows: DataFrame) -> DataFrame:
     return summarise(rows, KEY, totals(rows, ["readings", "fans", "incidents"]) | highest)
 
 
-def _table(spark: SparkSession, store: str) -> MergedTable:
-    return MergedTable(spark, f"{store}/hourly", _add_up)
+def _table(spark: SparkSession, store: str) -> StreamTable:
+    return StreamTable(spark, f"{store}/hourly", _add_up)
 
 
 def current_load(spark: SparkSession, store: str) -> DataFrame:
@@ -52,5 +59,9 @@ def start(
     entries: DataFrame, incidents: DataFrame, gates: DataFrame, store: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep :func:`current_load` current. ``gates`` is the static gate dimension."""
-    sink = _table(entries.sparkSession, store).upsert
-    return start_query(_contributions(entries, incidents, gates), sink, store, interval)
+    table = _table(entries.sparkSession, store)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        table.add(_contributions(batch, gates), batch_id)
+
+    return start_query(_records(entries, incidents), add, store, interval)

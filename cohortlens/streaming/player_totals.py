@@ -2,56 +2,68 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from cohortlens.operators.reshape import null_non_finite, union_all
+from cohortlens.operators.reshape import null_non_finite
 from cohortlens.operators.rollup import summarise, totals
 from cohortlens.operators.scoring import exposure_rates
 from cohortlens.streaming.runner import start_query
-from cohortlens.streaming.sightings import first_sightings
-from cohortlens.streaming.tables import MergedTable
+from cohortlens.streaming.sightings import IS_NEW, with_counts
+from cohortlens.streaming.tables import StreamTable
 
 _OUTPUT = ("goals", "assists", "minutes_played")
-_COUNTS = ("match_rows", "matches_played", *_OUTPUT)
+_SUMMED = ("match_rows", *_OUTPUT, "rating_sum", "ratings")
+_OUTING = ["player_id", "match_id"]
 
 
 def _contributions(appearances: DataFrame) -> DataFrame:
-    """What each arriving row adds to its player's totals.
-
-    A set of matches per player would grow without bound in one state row. Instead, the first sighting of a
-    player and match becomes a row of its own, which adds one match.
-    """
+    """What each arriving row adds to its player's totals."""
     rows = null_non_finite(appearances).where("player_id IS NOT NULL")
-    new_matches = first_sightings(rows.select("player_id", "match_id").dropna())
-    amounts = rows.selectExpr(
-        "player_id",
+    return rows.selectExpr(
+        *_OUTING,
         "1L AS match_rows",
         *_OUTPUT,
         "player_rating AS rating_sum",
         "bigint(player_rating IS NOT NULL) AS ratings",
         "received_at AS last_received_at",
     )
-    return union_all([amounts, new_matches.selectExpr("player_id", "1L AS matches_played")])
 
 
-def _add_up(rows: DataFrame) -> DataFrame:
-    sums = totals(rows, [*_COUNTS, "rating_sum", "ratings"])
-    return summarise(rows, ["player_id"], {**sums, "last_received_at": "max(last_received_at)"})
+def _add_up(rows: DataFrame, keys: Sequence[str] = ("player_id",), matches: str = "sum(matches_played)") -> DataFrame:
+    others = {"matches_played": matches, "last_received_at": "max(last_received_at)"}
+    return summarise(rows, keys, totals(rows, _SUMMED) | others)
 
 
-def _table(spark: SparkSession, store: str) -> MergedTable:
-    return MergedTable(spark, f"{store}/totals", _add_up)
+def _table(spark: SparkSession, store: str) -> StreamTable:
+    return StreamTable(spark, f"{store}/totals", _add_up)
 
 
 def current_totals(spark: SparkSession, store: str) -> DataFrame:
     """The stored totals as of the last completed batch."""
     rated = exposure_rates(_table(spark, store).read(), {"goals_p90": "goals"}, "minutes_played", per=90)
     return rated.selectExpr(
-        "player_id", *_COUNTS, "goals_p90", "try_divide(rating_sum, ratings) AS avg_rating", "last_received_at"
+        "player_id",
+        "match_rows",
+        "matches_played",
+        *_OUTPUT,
+        "goals_p90",
+        "try_divide(rating_sum, ratings) AS avg_rating",
+        "last_received_at",
     )
 
 
 def start(appearances: DataFrame, store: str, interval: str | None = None) -> StreamingQuery:
-    """Keep :func:`current_totals` current."""
-    return start_query(_contributions(appearances), _table(appearances.sparkSession, store).upsert, store, interval)
+    """Keep :func:`current_totals` current.
+
+    A set of matches per player would grow without bound in one state row. Instead, the state counts the rows of
+    each player and match, and the batch that first brings them adds one match.
+    """
+    table = _table(appearances.sparkSession, store)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        table.add(_add_up(batch, _OUTING, f"bigint(match_id IS NOT NULL AND {IS_NEW})"), batch_id)
+
+    return start_query(with_counts(_contributions(appearances), _OUTING), add, store, interval)

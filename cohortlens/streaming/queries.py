@@ -1,6 +1,7 @@
 """Entry points that read whole tables as streams and return the stored result.
 
-With the same ``output`` folder, a later run takes up where the last one stopped.
+With the same ``output`` folder, a later run takes up where the last one stopped. Each run ends by publishing its
+result there as the table ``result`` of a new release, which any Parquet reader gets right.
 """
 
 from __future__ import annotations
@@ -9,16 +10,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.execution import scratch_folder
 from cohortlens.plans.operations.schema import Staging
+from cohortlens.sources.release import publish
 from cohortlens.sources.tables import Source
 from cohortlens.streaming import appearance_versions, gate_load, player_totals, standings
 from cohortlens.streaming.runner import table_stream
 
 
+def _published(result: DataFrame, store: str) -> DataFrame:
+    with publish(result.sparkSession, store) as release:
+        return release.store("result", result)
+
+
 def stream_player_totals(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Each player's running totals and scoring rate, kept current as match rows arrive."""
     store = output or scratch_folder(spark, "player-totals")
     player_totals.start(table_stream(spark, source, "appearances", store), store).awaitTermination()
-    return player_totals.current_totals(spark, store)
+    return _published(player_totals.current_totals(spark, store), store)
 
 
 def stream_appearance_upsert(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -26,7 +33,8 @@ def stream_appearance_upsert(spark: SparkSession, source: Source, output: str |
     store = output or scratch_folder(spark, "appearance-versions")
     appearance_versions.start(table_stream(spark, source, "appearances", store), store).awaitTermination()
     shown = ["row_id", "received_at", "team", "goals", "assists", "minutes_played", "versions"]
-    return appearance_versions.current_table(spark, store).read().select(*appearance_versions.KEY, *shown)
+    current = _published(appearance_versions.current_table(spark, store).read(), store)
+    return current.select(*appearance_versions.KEY, *shown)
 
 
 def stream_gate_hourly_load(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -34,11 +42,11 @@ def stream_gate_hourly_load(spark: SparkSession, source: Source, output: str | N
     store = output or scratch_folder(spark, "gate-load")
     entries, incidents = (table_stream(spark, source, feed, store) for feed in ("gate_entries", "security_incidents"))
     gate_load.start(entries, incidents, Staging(spark, source)["dim_gate"], store).awaitTermination()
-    return gate_load.current_load(spark, store)
+    return _published(gate_load.current_load(spark, store), store)
 
 
 def stream_standings_upsert(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Each league's latest standings, kept current from service responses while ignoring failures and stale ones."""
     store = output or scratch_folder(spark, "standings")
     standings.start(table_stream(spark, source, "api_responses", store), store).awaitTermination()
-    return standings.current_standings(spark, store)
+    return _published(standings.current_standings(spark, store), store)

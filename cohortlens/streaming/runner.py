@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+import json
 import math
+import re
 import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cohortlens.execution import is_single_machine
 from cohortlens.sources.commits import CommitLog
 from cohortlens.sources.filesystem import Location
 from cohortlens.sources.schemas import SCHEMAS
-from cohortlens.sources.tables import Source, locate, read_table
+from cohortlens.sources.tables import Source, locate, read_files
+from cohortlens.sources.whole_files import visible_files
 
 MIN_BATCHES = 3
 
@@ -31,6 +35,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_LANDED_FILES = "_files.json"
+
 _settings_lock = threading.Lock()
 
 
@@ -62,25 +68,43 @@ def start_query(
         return writer.start(checkpointLocation=f"{store}/checkpoint")
 
 
-def _land(table: DataFrame, root: str, batches: int) -> str:
-    """Cut a table into at least ``batches`` files without a shuffle, unless an earlier run has done so."""
-    landing = CommitLog(table.sparkSession, root)
-    if landing.latest() is None:
-        rows_per_file = max(math.ceil(table.count() / batches), 1)
-        with landing.commit() as commit:
-            table.write.option("maxRecordsPerFile", min(rows_per_file, MAX_ROWS_PER_FILE)).parquet(commit.folder)
-    return landing.latest().folder
+def _land_new_files(spark: SparkSession, source: Source, name: str, landing: CommitLog, batches: int) -> None:
+    """Cut the files that no earlier run has landed into at least ``batches`` Parquet files, and record their sizes."""
+    path, file_format = locate(spark, source, name)
+    records = [json.loads(Location(spark, f"{folder}/{_LANDED_FILES}").read()) for folder in landing.folders()]
+    landed = {file: size for record in records for file, size in record["sizes"].items()}
+    present = dict(visible_files(spark, path).select("path", "length").collect())
+    if changed := [file for file, size in present.items() if landed.get(file, size) != size]:
+        raise RuntimeError(f"{changed[0]} has changed since it was read. Deliver new rows as new files.")
+    sizes = {file: size for file, size in present.items() if file not in landed}
+    if records and not sizes:
+        return
+    literal_paths = [re.sub(r"([\\*?\[\]{}])", r"\\\1", file) for file in sizes]
+    table = read_files(spark, name, literal_paths or path, file_format, 1 + sum(record["rows"] for record in records))
+    rows = table.count()
+    rows_per_file = min(max(math.ceil(rows / batches), 1), MAX_ROWS_PER_FILE)
+    with landing.commit() as commit:
+        table.write.option("maxRecordsPerFile", rows_per_file).parquet(commit.folder)
+        Location(spark, f"{commit.folder}/{_LANDED_FILES}").create(json.dumps({"rows": rows, "sizes": sizes}))
+
+
+def _follow(spark: SparkSession, name: str, path: str, batches: int) -> DataFrame:
+    files = len(spark.read.schema(SCHEMAS[name]).parquet(path).inputFiles())
+    files_per_batch = min(max(files // batches, 1), MAX_FILES_PER_BATCH)
+    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
 def table_stream(spark: SparkSession, source: Source, name: str, store: str, batches: int = MIN_BATCHES) -> DataFrame:
-    """A table as a stream of ``batches`` or more batches, as far as its files go.
+    """A table as a stream of ``batches`` or more batches, as far as its files go. Files added later arrive too.
 
-    A folder of Parquet files is followed in place, so that files added later arrive too. Any other table cannot
-    grow or be read in parts, and is cut into files under ``store`` once.
+    A folder of Parquet files is followed in place. Of any other table, each run first lands the new files under
+    ``store`` as Parquet. What a stopped landing has left there is passed over.
     """
     path, file_format = locate(spark, source, name)
-    if file_format != "parquet" or not Location(spark, path).is_folder():
-        path = _land(read_table(spark, source, name), f"{store}/landing/{name}", batches)
-    files = len(spark.read.schema(SCHEMAS[name]).parquet(path).inputFiles())
-    files_per_batch = min(max(files // batches, 1), MAX_FILES_PER_BATCH)
-    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    if file_format == "parquet" and Location(spark, path).is_folder():
+        return _follow(spark, name, path, batches)
+    root = f"{store}/landing/{name}"
+    landing = CommitLog(spark, root)
+    _land_new_files(spark, source, name, landing, batches)
+    folder = F.expr("element_at(split(_metadata.file_path, '/'), -2)")
+    return _follow(spark, name, f"{root}/*", batches).where(~folder.isin(landing.abandoned()))

@@ -1,20 +1,24 @@
-"""Telling a stream's new rows from repeats."""
+"""Telling a stream's new keys from repeats.
+
+On a stream, ``dropDuplicates`` sends all copies of a key to one task, whereas a count merges them before the shuffle.
+A key is new in a batch exactly if its count so far equals its number of rows in that batch.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from cohortlens.operators.reshape import union_all
 from cohortlens.operators.rollup import summarise
 
+BALANCE = "_balance"
+
+# An aggregate over one key's rows in one batch of :func:`with_counts`.
+IS_NEW = f"sum({BALANCE}) = 0"
 
-def first_sightings(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, in the batch that first brings it. The query must run in update mode.
 
-    On a stream, ``dropDuplicates`` sends all copies of a row to one task, whereas an aggregation merges them
-    before the shuffle. Update mode emits the rows that a batch touches, and those that bear only this batch's
-    time are new. Spark logs that time, so a replayed batch decides the same.
-    """
-    stamped = stream.withColumn("_batch_time", F.current_timestamp())
-    seen = summarise(stamped, stream.columns, {"_is_new": "min(_batch_time) = max(_batch_time)"})
-    return seen.where("_is_new").drop("_is_new")
+def with_counts(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stream's rows, and one more for each key in a batch, with its count so far. It must run in update mode."""
+    return union_all([stream.selectExpr("*", f"-1L AS {BALANCE}"), summarise(stream, keys, {BALANCE: "count(*)"})])

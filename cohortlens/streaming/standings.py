@@ -10,7 +10,7 @@ from cohortlens.operators.reshape import union_tagged
 from cohortlens.plans.service.documents import standings_entries
 from cohortlens.plans.service.responses import current, failures, newest_first
 from cohortlens.streaming.runner import start_query
-from cohortlens.streaming.tables import BatchLog, MergedTable
+from cohortlens.streaming.tables import StreamTable
 
 _SNAPSHOT = ("response_id", "fetched_at")
 
@@ -28,8 +28,8 @@ def _snapshot_rows(responses: DataFrame) -> DataFrame:
     return union_tagged(parts, "row_kind")
 
 
-def _table(spark: SparkSession, store: str) -> MergedTable:
-    return MergedTable(spark, f"{store}/standings", _newest_snapshots)
+def _table(spark: SparkSession, store: str) -> StreamTable:
+    return StreamTable(spark, f"{store}/standings", _newest_snapshots)
 
 
 def current_standings(spark: SparkSession, store: str) -> DataFrame:
@@ -37,9 +37,9 @@ def current_standings(spark: SparkSession, store: str) -> DataFrame:
     return _table(spark, store).read().where("row_kind = 'entry'").drop("row_kind")
 
 
-def failure_log(spark: SparkSession, store: str) -> BatchLog:
+def failure_log(spark: SparkSession, store: str) -> StreamTable:
     """The standings responses that failed or were malformed."""
-    return BatchLog(spark, f"{store}/failures")
+    return StreamTable(spark, f"{store}/failures")
 
 
 def start(responses: DataFrame, store: str, interval: str | None = None) -> StreamingQuery:
@@ -48,6 +48,6 @@ def start(responses: DataFrame, store: str, interval: str | None = None) -> Stre
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         failure_log(spark, store).add(failures(batch), batch_id)
-        _table(spark, store).upsert(_snapshot_rows(batch), batch_id)
+        _table(spark, store).add(_snapshot_rows(batch), batch_id)
 
     return start_query(responses.where("endpoint = 'standings'"), upsert, store, interval)

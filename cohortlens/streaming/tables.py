@@ -2,79 +2,75 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from itertools import takewhile
+from bisect import bisect_left
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.sources.commits import CommitLog
 
-# A snapshot waits for this many new batches, and for the history to grow by this share. The second condition
-# keeps the cost of all snapshots together within a few times that of the last one.
-BATCHES_PER_SNAPSHOT = 32
-SNAPSHOT_GROWTH = 0.25
+FAN_IN = 16
 
 
-class BatchLog:
-    """The rows of every batch, one committed folder each."""
+class StreamTable:
+    """The rows of every batch, merged on reading, so that a batch costs its own size and not the table's.
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
-        self._path = path
-        self._batches = CommitLog(spark, f"{path}/batches")
-
-    def add(self, rows: DataFrame, batch_id: int) -> None:
-        """Store a batch, unless it is being replayed after a stop and is already there."""
-        latest = self._batches.latest()
-        if latest and latest.number > batch_id:
-            raise RuntimeError(f"{self._path} is ahead of its stream. Was the checkpoint replaced?")
-        if latest and latest.number == batch_id:
-            # Stateful operators save their state only when their output is consumed.
-            rows.write.save(format="noop", mode="append")
-            return
-        with self._batches.commit(batch_id) as commit:
-            rows.write.parquet(commit.folder)
-
-    def _read(self, folders: Sequence[str]) -> DataFrame:
-        if not folders:
-            raise FileNotFoundError(f"No batch has reached {self._path} yet.")
-        return self._spark.read.parquet(*folders)
-
-    def read(self) -> DataFrame:
-        """The rows of all completed batches."""
-        return self._read(self._batches.folders())
-
-
-class MergedTable(BatchLog):
-    """A table of upserts, merged on reading, so that a batch costs its own size and not the table's.
-
-    ``merge`` reduces any mix of new rows and its own earlier results to the current rows. From time to time
-    those are saved as a snapshot, which bounds what a reader has to merge.
+    ``merge`` reduces any mix of new rows and its own earlier results to the current rows; without it, all rows are
+    kept. Every ``fan_in`` batches are merged into one run, every ``fan_in`` such runs into a longer one, and so on.
+    A reader therefore needs fewer than ``fan_in`` runs of each length, and a row is rewritten once per length.
+    Runs are looked up by their first and last batch, so nothing ever lists the history.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
-        merge: Callable[[DataFrame], DataFrame],
-        batches_per_snapshot: int = BATCHES_PER_SNAPSHOT,
+        merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        fan_in: int = FAN_IN,
     ):
-        super().__init__(spark, path)
-        self._snapshots = CommitLog(spark, f"{path}/snapshots")
+        self._spark = spark
+        self._path = path
         self._merge = merge
-        self._batches_per_snapshot = batches_per_snapshot
+        self._fan_in = fan_in
+
+    def _run(self, end: int, length: int = 1) -> CommitLog:
+        """The attempts to write the ``length`` batches before batch ``end``."""
+        return CommitLog(self._spark, f"{self._path}/batches-{end - length}-{end - 1}")
 
-    def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Store a batch, merged within itself, and take a snapshot if one is due."""
-        self.add(self._merge(rows), batch_id)
-        snapshot = self._snapshots.latest()
-        covered = snapshot.number + 1 if snapshot else 0
-        if batch_id + 1 - covered >= max(self._batches_per_snapshot, covered * SNAPSHOT_GROWTH):
-            with self._snapshots.commit(batch_id) as commit:
-                self.read().write.parquet(commit.folder)
+    def _lengths_ending_at(self, end: int) -> list[int]:
+        return [length for level in range(end.bit_length()) if end % (length := self._fan_in**level) == 0]
+
+    def add(self, rows: DataFrame, batch_id: int) -> None:
+        """Store a batch, unless it is being replayed after a stop and is already there, and the runs that it ends."""
+        end = batch_id + 1
+        if self._run(end + 1).latest():
+            raise RuntimeError(f"{self._path} is ahead of its stream. Was the checkpoint replaced?")
+        if batch_id and not self._run(batch_id).latest():
+            raise RuntimeError(f"{self._path} lacks batch {batch_id - 1}. Was the table replaced?")
+        if self._run(end).latest():
+            # Stateful operators save their state only when their output is consumed.
+            rows.write.save(format="noop", mode="append")
+        for length in self._lengths_ending_at(end):
+            if not self._run(end, length).latest():
+                merged = self._merge(rows) if length == 1 else self._between(end - length, end)
+                with self._run(end, length).commit() as commit:
+                    merged.write.parquet(commit.folder)
+
+    def _between(self, start: int, end: int) -> DataFrame:
+        folders = []
+        while end > start:
+            stored = ((length, self._run(end, length).latest()) for length in reversed(self._lengths_ending_at(end)))
+            length, commit = next(run for run in stored if run[1])
+            folders.append(commit.folder)
+            end -= length
+        return self._merge(self._spark.read.parquet(*folders))
 
     def read(self) -> DataFrame:
-        """The current rows, as of the last completed batch."""
-        snapshot = self._snapshots.latest()
-        since = takewhile(lambda batch: not snapshot or batch.number > snapshot.number, self._batches.newest_first())
-        return self._merge(self._read([commit.folder for commit in (*since, snapshot) if commit]))
+        """The current rows, as of the last completed batch, which is found by doubling and halving."""
+        limit = 1
+        while self._run(limit).latest():
+            limit *= 2
+        batches = bisect_left(range(1, limit), True, lo=limit // 2, key=lambda end: not self._run(end).latest())
+        if not batches:
+            raise FileNotFoundError(f"No batch has reached {self._path} yet.")
+        return self._between(0, batches)

@@ -8,10 +8,12 @@ import pytest
 
 from cohortlens.functions.literals import from_records
 from cohortlens.operators.rollup import summarise
-from cohortlens.sources.commits import CommitLog
+from cohortlens.sources.delimited import write_csv
+from cohortlens.sources.filesystem import Location
+from cohortlens.sources.release import current_release
 from cohortlens.sources.schemas import SCHEMAS
 from cohortlens.streaming import appearance_versions, player_totals, queries, standings
-from cohortlens.streaming.tables import BatchLog, MergedTable
+from cohortlens.streaming.tables import StreamTable
 from tests.awkward import INSTANTS
 from tests.support import assert_same_rows, mapping, numbered, run_sql, statement_of, write_tables
 
@@ -23,8 +25,11 @@ FEEDS = {
 }
 
 
+@pytest.mark.parametrize("file_format", ["parquet", "csv"])
 @pytest.mark.parametrize("stream", FEEDS, ids=lambda stream: stream.__name__)
-def test_a_stop_after_the_write_neither_loses_nor_recounts_rows(spark, awkward_tables, tmp_path, monkeypatch, stream):
+def test_a_stop_after_the_write_neither_loses_nor_recounts_rows(
+    spark, awkward_tables, tmp_path, monkeypatch, stream, file_format
+):
     source = {feed: tmp_path / feed for feed in FEEDS[stream]}
     source["ops_dimensions"] = f"{awkward_tables}/ops_dimensions.parquet"
     store = str(tmp_path / "store")
@@ -32,22 +37,53 @@ def test_a_stop_after_the_write_neither_loses_nor_recounts_rows(spark, awkward_t
     def deliver(part):
         for feed in FEEDS[stream]:
             rows = pq.read_table(f"{awkward_tables}/{feed}.parquet")
+            rows = rows.take(list(range(part, len(rows), 3)))
             source[feed].mkdir(exist_ok=True)
-            pq.write_table(rows.take(list(range(part, len(rows), 3))), source[feed] / f"{part}.parquet")
+            if file_format == "csv":
+                write_csv(spark.createDataFrame(rows).coalesce(1), f"{source[feed]}/delivery {part}")
+            else:
+                pq.write_table(rows, source[feed] / f"{part}.parquet")
 
-    def add_then_stop(table, rows, batch_id, add=BatchLog.add):
+    def add_then_stop(table, rows, batch_id, add=StreamTable.add):
         add(table, rows, batch_id)
-        if isinstance(table, MergedTable):
+        if not table._path.endswith(("quarantine", "failures")):
             raise OSError("stopped")
 
     deliver(2)
     assert not stream(spark, source, store).isEmpty()
     deliver(0)
     with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
-        patch.setattr(BatchLog, "add", add_then_stop)
+        patch.setattr(StreamTable, "add", add_then_stop)
         stream(spark, source, store)
     deliver(1)
-    assert_same_rows(stream(spark, source, store), run_sql(awkward_tables, statement_of(stream)))
+    expected = run_sql(awkward_tables, statement_of(stream))
+    assert_same_rows(stream(spark, source, store), expected)
+    plain_read = spark.read.parquet(current_release(spark, store).path("result"))
+    assert_same_rows(plain_read.select(expected.column_names), expected)
+
+
+@pytest.mark.filterwarnings("ignore:.*lacks the columns")
+def test_csv_files_land_once_and_later_ones_get_later_row_ids(spark, tmp_path, monkeypatch):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+
+    def run():
+        (row,) = queries.stream_appearance_upsert(spark, {"appearances": inbox}, f"{tmp_path}/store").collect()
+        return row.row_id, row.goals, row.versions
+
+    def stop(*_):
+        raise OSError("stopped")
+
+    (inbox / "b.csv").write_text("player_id,match_id,goals\np,m,1\n")
+    assert run() == (1, 1, 1)
+    (inbox / "a [2].csv").write_text("player_id,match_id,goals\np,m,2\n")
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(Location, "create", stop)
+        run()
+    assert run() == (2, 2, 2)
+    (inbox / "b.csv").write_text("player_id,match_id,goals\np,m,1\np,m,3\n")
+    with pytest.raises(RuntimeError, match="b.csv has changed"):
+        run()
 
 
 def test_a_running_stream_is_current_after_each_batch(spark, tmp_path):
@@ -73,7 +109,7 @@ def test_a_single_file_arrives_in_batches_and_only_once(spark, awkward_tables, t
     for _ in range(2):
         current = queries.stream_appearance_upsert(spark, awkward_tables, str(tmp_path))
     quarantined = appearance_versions.quarantine(spark, str(tmp_path)).read()
-    assert len(list(Path(tmp_path, "current", "batches").iterdir())) == 3
+    assert len(list(Path(tmp_path, "current").iterdir())) == 3
     assert sum(row.versions for row in current.collect()) + quarantined.count() == 660
     stored = appearance_versions.current_table(spark, str(tmp_path)).read()
     assert set(stored.columns) == {*quarantined.columns, "versions"}
@@ -118,22 +154,24 @@ def test_a_newer_snapshot_replaces_a_league_even_when_empty(spark, tmp_path):
     assert mapping(standings.failure_log(spark, store).read(), "response_id", "outcome") == {2: "http_error"}
 
 
-def test_snapshots_grow_rarer_as_the_history_grows(spark, tmp_path):
-    table = MergedTable(spark, str(tmp_path), lambda rows: rows, batches_per_snapshot=1)
-    for batch_id in range(12):
-        table.upsert(spark.range(1, numPartitions=1), batch_id)
-    taken = [commit.number for commit in CommitLog(spark, f"{tmp_path}/snapshots").newest_first()]
-    assert (taken, table.read().count()) == ([11, 8, 6, 4, 3, 2, 1, 0], 12)
-
-
-def test_snapshots_bound_what_a_reader_merges(spark, tmp_path):
+def test_neither_a_reader_nor_a_batch_goes_through_the_history(spark, tmp_path, monkeypatch):
     def add_up(rows):
         return summarise(rows, ["id"], {"n": "sum(n)"})
 
-    table = MergedTable(spark, str(tmp_path), add_up, batches_per_snapshot=2)
-    for batch_id in (0, 1, 1, 2, 3, 4):
-        table.upsert(spark.range(batch_id + 1, numPartitions=1).selectExpr("id", "1L AS n"), batch_id)
-    assert mapping(table.read(), "id", "n") == {0: 5, 1: 4, 2: 3, 3: 2, 4: 1}
-    assert len(table.read().inputFiles()) == 2
-    with pytest.raises(RuntimeError, match="ahead of its stream"):
-        table.upsert(table.read(), 0)
+    def names(location, names=Location.names):
+        assert len(found := names(location)) <= 1
+        return found
+
+    monkeypatch.setattr(Location, "names", names)
+    table = StreamTable(spark, str(tmp_path), add_up, fan_in=3)
+    with pytest.raises(FileNotFoundError):
+        table.read()
+    files = []
+    for batch_id in (0, 1, 2, 2, *range(3, 10)):
+        table.add(spark.range(batch_id + 1, numPartitions=1).selectExpr("id", "1L AS n"), batch_id)
+        files.append(len(table.read().inputFiles()))
+    assert mapping(table.read(), "id", "n") == {key: 10 - key for key in range(10)}
+    assert files == [1, 2, 1, 1, 2, 3, 2, 3, 4, 1, 2]
+    for batch_id, complaint in [(0, "ahead of its stream"), (12, "lacks batch 11")]:
+        with pytest.raises(RuntimeError, match=complaint):
+            table.add(table.read(), batch_id)
