@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortlens.execution import pin, run_concurrently, scratch_folder
-from cohortlens.plans.service import documents, reports, responses
+from cohortlens.functions.literals import from_records
+from cohortlens.plans.service import documents, games, ingest, reports, responses
 from cohortlens.sources.release import publish
 from cohortlens.sources.service import LoggedService, Service, fetch_documents
 from cohortlens.sources.tables import Source, read_table
@@ -15,6 +19,10 @@ def _log(spark: SparkSession, source: Source) -> DataFrame:
     return read_table(spark, source, "api_responses")
 
 
+def _stand_in(spark: SparkSession, source: Source, endpoints: Column) -> Service:
+    return LoggedService(_log(spark, source).where(endpoints))
+
+
 def _team_standings(log: DataFrame) -> DataFrame:
     return reports.team_standings(documents.teams(log), documents.standings(log))
 
@@ -52,23 +60,79 @@ def api_roster_export_job(spark: SparkSession, source: Source, output: str | Non
 
 
 def roster_fetch(
-    spark: SparkSession, source: Source, output: str | None = None, service: Service | None = None
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    service: Service | None = None,
+    parameters: ingest.Parameters | None = None,
 ) -> DataFrame:
     """Request every listed team's roster and store the raw replies. Returns each request's outcome.
 
     Failures are published with their errors and affect no other request. Running again with the same ``output``
-    asks only for what is not stored yet. Without a ``service``, the log itself answers.
+    asks only for what has no answer yet. Without a ``service``, the log itself answers.
     """
-    log, store = _log(spark, source), output or scratch_folder(spark, "rosters")
-    teams = documents.teams(log).select(*reports.TEAM_KEY).dropna().distinct()
-    requests = teams.selectExpr("*", "concat('teams/', team_id, '/roster') AS endpoint")
-    replies = fetch_documents(requests, service or LoggedService(log), f"{store}/replies")
+    store = output or scratch_folder(spark, "rosters")
+    requests = ingest.roster_requests(documents.teams(_log(spark, source)), parameters)
+    service = service or _stand_in(spark, source, F.col("endpoint").startswith("teams/"))
+    replies = fetch_documents(requests, service, f"{store}/replies")
     with publish(spark, store) as release:
-        outcomes = release.store("outcomes", reports.request_outcomes(replies))
+        outcomes = release.store("outcomes", reports.request_outcomes(replies, reports.TEAM_KEY))
         release.write("failed_requests", outcomes.where("outcome != 'ok'").drop("body_chars"))
     return outcomes.drop("error")
 
 
+def api_live_ingest_job(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    service: Service | None = None,
+    leagues: Sequence[str] | None = None,
+    parameters: ingest.Parameters | None = None,
+) -> DataFrame:
+    """Fetch, log, flatten and export each league's teams, standings, scoreboard and rosters. Returns each request.
+
+    Failures are published with their errors and stop nothing. Running again with the same ``output`` asks only for
+    what has no answer yet, so a fresh look at the service takes a new folder. ``source`` is read only in place of
+    ``leagues`` or a ``service`` that is not given.
+    """
+    store = output or scratch_folder(spark, "ingest")
+
+    def fetch(requests: DataFrame, endpoints: Column) -> DataFrame:
+        return pin(fetch_documents(requests, service or _stand_in(spark, source, endpoints), f"{store}/replies"))
+
+    named = _log(spark, source) if leagues is None else from_records(spark, zip(leagues), "league string")
+    first = fetch(ingest.league_requests(named, parameters), F.col("endpoint").isin(*ingest.LEAGUE_ENDPOINTS))
+    flatteners = [documents.teams, documents.standings, documents.scoreboard_events]
+    teams, standings, events = run_concurrently(spark, lambda flatten: pin(flatten(first)), flatteners)
+    second = fetch(ingest.roster_requests(teams, parameters).drop("team_id"), F.col("endpoint").startswith("teams/"))
+    players = pin(documents.rosters(second))
+
+    with publish(spark, store, "csv") as release:
+        tables = {
+            "team_standings": reports.team_standings(teams, standings),
+            "events": events,
+            "rosters": reports.team_players(players, teams),
+        }
+        paired, *others = run_concurrently(spark, lambda table: release.store(*table), tables.items())
+        flat = dict(zip(ingest.KINDS, (teams, standings, events, players)))
+        exported = dict(zip(ingest.KINDS, (paired, paired, *others)))
+        outcomes = reports.request_outcomes(first.unionByName(second), ["league", "endpoint"]).drop("body_chars")
+        requests = release.store("requests", ingest.account(outcomes, flat, exported))
+        release.write("failed_requests", requests.where("outcome != 'ok'").select(*outcomes.columns))
+    return requests.drop("error")
+
+
+def scoreboard_season_job(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+    """Merge all scoreboards into one typed table of games with sides, scores and results. Returns that table."""
+    log = _log(spark, source)
+    listings, teams = run_concurrently(spark, pin, [games.versions(log), documents.teams(log)])
+    with publish(spark, output) as release:
+        release.write("failed_responses", games.failed_responses(listings))
+        release.write("events_without_id", games.without_id(listings))
+        release.write("games", games.season(listings, teams))
+    return release.read("games")
+
+
 def scoreboard_events_export(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Export the games of all scoreboard responses as CSV. Returns them as read back from the files."""
     with publish(spark, output, "csv") as release:

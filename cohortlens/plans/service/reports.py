@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from itertools import combinations
 
 from pyspark.sql import DataFrame, Window
@@ -71,10 +72,10 @@ def with_standings(players: DataFrame, standings: DataFrame) -> DataFrame:
     return players.join(records, TEAM_KEY, "left")
 
 
-def request_outcomes(replies: DataFrame) -> DataFrame:
-    """What came of each roster request: the size of a good reply, or the error of a bad one."""
+def request_outcomes(replies: DataFrame, key: Sequence[str]) -> DataFrame:
+    """What came of each request: the size of a good reply, or the error of a bad one."""
     return judged(replies).selectExpr(
-        *TEAM_KEY,
+        *key,
         "status",
         "outcome",
         "IF(outcome = 'ok', bigint(length(body)), NULL) AS body_chars",

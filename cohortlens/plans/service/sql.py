@@ -190,3 +190,62 @@ SELECT response_id, s.team, count(player_no)::INT AS player_count,
     max(per) AS best_per, first(name ORDER BY per DESC, player_no) FILTER (per IS NOT NULL) AS best_per_player
 FROM {_SQUADS} s LEFT JOIN ({SQUAD_PLAYERS_FLAT}) USING (response_id) GROUP BY response_id, s.team
 """
+
+# The latest attempt per league and endpoint takes the log's place, as only fetched replies count.
+API_LIVE_INGEST_JOB = f"""
+WITH replies AS MATERIALIZED (SELECT * FROM api_responses QUALIFY {_NEWEST})
+FROM (
+    WITH api_responses AS (FROM replies),
+    requests AS (
+        SELECT league, unnest(['teams', 'standings', 'scoreboard']) AS endpoint FROM api_responses
+        UNION SELECT league, endpoint FROM {_REQUESTS}
+    ),
+    events AS (
+        SELECT league, endpoint, unnest({elements("doc", "$.events")}) FROM {_USABLE} WHERE endpoint = 'scoreboard'
+    ),
+    origins AS (
+        SELECT league, 'teams' AS endpoint, 1 AS flat, 0 AS exported FROM ({API_TEAMS_FLAT})
+        UNION ALL SELECT league, 'standings', 1, 0 FROM ({API_STANDINGS_FLAT})
+        UNION ALL SELECT league, unnest(['teams', 'standings']), 0, 1 FROM ({API_STANDINGS_EXPORT_JOB})
+        UNION ALL SELECT league, endpoint, 1, 1 FROM events
+        UNION ALL SELECT league, 'teams/' || team_id || '/roster', 1, 0 FROM ({API_ROSTERS_FLAT})
+        UNION ALL SELECT league, 'teams/' || team_id || '/roster', 0, 1
+        FROM ({API_ROSTERS_FLAT}) JOIN ({API_TEAMS_FLAT}) USING (league, team_id)
+    )
+    SELECT league, endpoint, CASE WHEN a.outcome IS NULL THEN 404 ELSE a.status END AS status,
+        coalesce(a.outcome, 'http_error') AS outcome,
+        coalesce(sum(flat), 0)::BIGINT AS flat_rows, coalesce(sum(exported), 0)::BIGINT AS exported_rows
+    FROM requests LEFT JOIN {_LAST_ATTEMPTS} a USING (league, endpoint) LEFT JOIN origins USING (league, endpoint)
+    GROUP BY ALL
+)
+"""
+
+
+def _side(side: str) -> str:
+    competitors = elements("e", "$.competitions[0].competitors")
+    first = f"list_filter({competitors}, lambda team: (team ->> '$.homeAway') = '{side}')[1]"
+    score = f"try_cast(regexp_extract({_text(first, '$.score')}, '^[0-9]{{1,9}}$') AS INT)"
+    return f"{_text(first, '$.id')} AS {side}_team_id, {score} AS {side}_score"
+
+
+SCOREBOARD_SEASON_JOB = f"""
+WITH events AS (
+    SELECT *, unnest(list) AS e, unnest(range(len(list))) AS event_no
+    FROM (SELECT *, {elements("doc", "$.events")} AS list FROM {_USABLE} WHERE endpoint = 'scoreboard')
+),
+games AS (
+    SELECT league, {_text("e", "$.id")} AS event_id, response_id, {_side("home")}, {_side("away")},
+        try_cast(regexp_extract({_text("e", "$.date")}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AS DATE) AS game_day,
+        coalesce({typed("e", "$.status.completed", "BOOLEAN", "'BOOLEAN'")}, false) AS completed,
+        {typed("e", "$.competitions[0].attendance", "BIGINT")} AS attendance
+    FROM events WHERE event_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY league, event_id ORDER BY (fetched_at, response_id, event_no) DESC) = 1
+),
+names AS (SELECT league, team_id, min(display_name) AS name FROM ({API_TEAMS_FLAT}) GROUP BY ALL)
+SELECT g.league, event_id, response_id, game_day, completed, attendance,
+    home_team_id, h.name AS home_team, home_score, away_team_id, a.name AS away_team, away_score,
+    CASE WHEN completed THEN ['away', 'tie', 'home'][2 + sign(home_score - away_score)] END AS result
+FROM games g
+LEFT JOIN names h ON h.league = g.league AND h.team_id = home_team_id
+LEFT JOIN names a ON a.league = g.league AND a.team_id = away_team_id
+"""

@@ -1,4 +1,4 @@
-"""Requesting one document per key from a web service, and storing the raw replies before anything parses them."""
+"""Requesting one document per key from a web service, and logging the raw replies before anything parses them."""
 
 from __future__ import annotations
 
@@ -7,36 +7,39 @@ import time
 import urllib.request
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from http.client import HTTPException
 from typing import Protocol
 from urllib.error import HTTPError
 from urllib.parse import quote
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.execution import pin
-from cohortlens.operators.ranking import best_per_group
+from cohortlens.operators.ranking import best_per_group, number_rows
 from cohortlens.sources.commits import CommitLog
 
 # Send this module's code with the tasks, so that executors need no installation of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-REQUEST_KEY = ["league", "endpoint"]
-REPLY_SCHEMA = "league string, endpoint string, status int, body string, error string"
+# ``parameters`` is a URL's query string, and empty for a request without any.
+REQUEST_KEY = ["league", "endpoint", "parameters"]
+REPLY_SCHEMA = """response_id bigint, league string, endpoint string, parameters string,
+    status int, body string, error string"""
+LOG_SCHEMA = """response_id bigint, league string, endpoint string, fetched_at timestamp, status int, body string,
+    parameters string, error string"""
 
 _ERROR = "coalesce(error, CASE WHEN status IS NULL THEN 'no reply' WHEN status >= 400 THEN 'HTTP ' || status END)"
 
 
 class Service(Protocol):
-    """Answers a table of distinct requests with one row of ``REPLY_SCHEMA`` each, asked in ``waves`` parts.
+    """Answers distinct requests, each with its ``response_id``, with one row of ``REPLY_SCHEMA`` each.
 
-    The status is null when nothing came back.
+    The status is null when nothing came back. It is given ``wave_size`` requests at a time, or all for None.
     """
 
-    waves: int
+    wave_size: int | None
 
     def answer(self, requests: DataFrame) -> DataFrame: ...
 
@@ -55,61 +58,75 @@ def http_get(url: str, timeout: float) -> tuple[int, str]:
 class HttpService:
     """A live service. ``url`` is a template with ``{league}`` and ``{endpoint}``.
 
-    At most ``connections`` tasks call it at once, each pausing after every request.
+    At most ``connections`` tasks call it at once, each pausing after every request. Whatever ``get`` raises becomes
+    that one request's error.
     """
 
     url: str
     timeout_seconds: float = 10.0
     pause_seconds: float = 0.2
     connections: int = 8
-    waves: int = 4
+    wave_size: int | None = 5000
     get: Callable[[str, float], tuple[int, str]] = http_get
 
     def answer(self, requests: DataFrame) -> DataFrame:
-        return requests.repartition(self.connections, *REQUEST_KEY).mapInPandas(self._answer_batches, REPLY_SCHEMA)
+        asked = requests.select("response_id", *REQUEST_KEY).repartition(self.connections, "response_id")
+        return asked.mapInPandas(self._answer_batches, REPLY_SCHEMA)
+
+    def _address(self, league: str, endpoint: str, parameters: str) -> str:
+        url = self.url.format(league=quote(league, safe=""), endpoint=quote(endpoint))
+        return f"{url}{'&' if '?' in url else '?'}{parameters}" if parameters else url
 
     def _answer_batches(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for league, endpoint in zip(batch["league"], batch["endpoint"]):
+            for response_id, *request in batch.itertuples(index=False):
                 status = body = error = None
                 try:
-                    url = self.url.format(league=quote(league, safe=""), endpoint=quote(endpoint))
-                    status, body = self.get(url, self.timeout_seconds)
-                except (OSError, HTTPException, ValueError) as failure:
+                    status, body = self.get(self._address(*request), self.timeout_seconds)
+                except Exception as failure:
                     error = f"{type(failure).__name__}: {failure}"
-                yield pd.DataFrame([(league, endpoint, status, body, error)])
+                yield pd.DataFrame([(response_id, *request, status, body, error)])
                 time.sleep(self.pause_seconds)
 
 
 @dataclass(frozen=True)
 class LoggedService:
-    """Stands in for the service with a response log: the latest logged reply, or 404 if there is none."""
+    """Stands in for the service with a response log: the latest logged reply whatever the parameters, or else 404."""
 
     log: DataFrame
-    waves: int = 1
+    wave_size: int | None = None
 
     def answer(self, requests: DataFrame) -> DataFrame:
-        latest = best_per_group(self.log, REQUEST_KEY, [F.desc("fetched_at"), F.desc("response_id")])
-        return requests.join(latest, REQUEST_KEY, "left").selectExpr(
-            *REQUEST_KEY, "IF(response_id IS NULL, 404, status) AS status", "body", "string(NULL) AS error"
+        key = ["league", "endpoint"]
+        asked_for = self.log.join(requests, key, "left_semi")
+        latest = best_per_group(asked_for, key, [F.desc("fetched_at"), F.desc("response_id")])
+        return requests.join(latest.selectExpr(*key, "status", "body", "true AS is_logged"), key, "left").selectExpr(
+            "response_id", *REQUEST_KEY, "IF(is_logged, status, 404) AS status", "body", "string(NULL) AS error"
         )
 
 
+def reply_log(spark: SparkSession, store: str) -> DataFrame:
+    """Every attempt that ``store`` holds. It has the columns of ``api_responses``, and can serve as that table."""
+    return spark.read.schema(LOG_SCHEMA).parquet(*CommitLog(spark, store).folders())
+
+
 def fetch_documents(requests: DataFrame, service: Service, store: str) -> DataFrame:
-    """``requests`` with their replies, asking ``service`` only for those that ``store`` does not hold yet.
+    """``requests`` with their newest replies, asking ``service`` only for those that have no answer in ``store`` yet.
 
-    Replies are committed in ``service.waves`` parts, so a stop loses at most one part's requests.
+    A timeout is logged, but is no answer, so the next run asks again. Replies are committed wave by wave, so a stop
+    loses at most ``service.wave_size`` requests.
     """
-    spark = requests.sparkSession
-    log = CommitLog(spark, store)
-    requests = pin(requests)
-
-    def stored() -> DataFrame:
-        return spark.read.schema(REPLY_SCHEMA).parquet(*log.folders())
-
-    pending = requests.select(*REQUEST_KEY).distinct().join(stored(), REQUEST_KEY, "left_anti")
-    for wave in range(service.waves):
-        share = pending.where(F.pmod(F.xxhash64(*REQUEST_KEY), F.lit(service.waves)) == wave)
-        with log.commit() as commit:
-            service.answer(share).withColumn("error", F.expr(_ERROR)).write.parquet(commit.folder)
-    return requests.join(stored(), REQUEST_KEY)
+    spark, requests = requests.sparkSession, pin(requests)
+    commits, earlier = CommitLog(spark, store), reply_log(spark, store)
+    first_id = (earlier.agg(F.max("response_id")).first()[0] or 0) + 1 if commits.latest() else 1
+    pending = requests.select(*REQUEST_KEY).distinct().join(earlier.dropna(subset="status"), REQUEST_KEY, "left_anti")
+    pending = number_rows(pending, REQUEST_KEY, name="response_id", start=first_id)
+    count = pending.count()
+    size = service.wave_size or max(count, 1)
+    for start in range(first_id, first_id + count, size):
+        replies = service.answer(pending.where(F.col("response_id").between(start, start + size - 1)))
+        logged = replies.withColumns({"fetched_at": F.current_timestamp(), "error": F.expr(_ERROR)})
+        with commits.commit() as commit:
+            logged.select(*earlier.columns).write.parquet(commit.folder)
+    own = reply_log(spark, store).join(requests, REQUEST_KEY, "left_semi")
+    return requests.join(best_per_group(own, REQUEST_KEY, [F.desc("response_id")]), REQUEST_KEY)

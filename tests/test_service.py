@@ -4,15 +4,16 @@ import csv
 import json
 import re
 from collections import defaultdict
+from datetime import date
 from pathlib import Path
 
 import pytest
 
 from cohortlens.functions.literals import from_records
-from cohortlens.operators.documents import parse_objects
+from cohortlens.operators.documents import REPEATED_KEYS_SETTING, parse_objects
 from cohortlens.plans.service import queries
 from cohortlens.sources.release import current_release
-from cohortlens.sources.service import HttpService, fetch_documents
+from cohortlens.sources.service import HttpService, fetch_documents, reply_log
 from tests.support import assert_same_rows, mapping, numbered, records, run_sql, write_tables
 
 KINDS = {
@@ -37,15 +38,44 @@ def usable_documents(tables):
 
 
 def requests(spark, *endpoints):
-    return from_records(spark, [("a b", endpoint) for endpoint in endpoints], "league string, endpoint string")
+    rows = [("a b", endpoint, "") for endpoint in endpoints]
+    return from_records(spark, rows, "league string, endpoint string, parameters string")
 
 
-def test_only_a_single_whole_object_parses(spark):
+def team_list(*teams):
+    return json.dumps({"sports": [{"leagues": [{"teams": [{"team": team} for team in teams]}]}]})
+
+
+def logged(folder, *replies):
+    """A log of (endpoint, body) for one league, in which later replies supersede earlier ones."""
+    rows = [{"league": "a", "endpoint": path, "status": 200, "body": body} for path, body in replies]
+    return write_tables(folder, api_responses=numbered(rows, "response_id"))
+
+
+@pytest.mark.parametrize("repeated_keys", ["true", "false"])
+def test_only_a_single_whole_object_parses(spark, configure, repeated_keys):
+    configure({REPEATED_KEYS_SETTING: repeated_keys})
+    settings = spark.conf.getAll
+    nested = '{"b": [{"a": 1, "a": 0.123456789012345678901}, "é\\n", null, true]}'
     expected = {' {"a": 1, "a": 2}\n': '{"a":2}', "{}": "{}"}
+    expected[nested] = '{"b":[{"a":0.123456789012345678901},"é\\n",null,true]}'
     invalid = ['{"a": 1} x', "{}{}", "{},{}", "{}]", '{"a": NaN}', '{"a": 1,}', "[{}]", '"{}"', "", None]
-    expected |= dict.fromkeys(invalid)
-    parsed = parse_objects(from_records(spark, [[body] for body in expected], "body string"), "body")
+    expected |= dict.fromkeys([*invalid, '{},"end of document"', '{},{"end": true}]', "{'a': 1}", '{"a": 01}'])
+    parsed = parse_objects(from_records(spark, [[body] for body in expected], "body string"), "body", "body")
     assert mapping(parsed.selectExpr("body", "to_json(document) AS text"), "body", "text") == expected
+    assert spark.conf.getAll == settings
+
+
+def test_a_very_long_string_does_not_bring_back_an_older_snapshot(spark, tmp_path):
+    newer = team_list({"id": "new", "about": "x" * 21_000_000})
+    tables = logged(tmp_path, ("teams", team_list({"id": "old"})), ("teams", newer))
+    assert [row.team_id for row in queries.api_teams_flat(spark, tables).collect()] == ["new"]
+
+
+def test_a_valid_document_that_cannot_be_held_is_named(spark, tmp_path):
+    tables = logged(tmp_path, ("teams", team_list({"id": "old"})), ("teams", '{"a":' * 1500 + "1" + "}" * 1500))
+    with pytest.raises(Exception, match="response_id 2 is too large or too deep"):
+        queries.api_teams_flat(spark, tables).collect()
 
 
 def test_the_shape_profile(spark, tables):
@@ -99,15 +129,19 @@ def test_a_failed_request_affects_no_other(spark, tmp_path):
     def get(url, timeout):
         if url.endswith("slow"):
             raise TimeoutError(f"after {timeout} seconds")
+        if url.endswith("odd"):
+            raise RuntimeError("anything")
         return (503, "busy") if url.endswith("down") else (200, url)
 
-    service = HttpService("stand-in/{league}/{endpoint}", pause_seconds=0, waves=2, get=get)
-    replies = fetch_documents(requests(spark, "up/1?", "slow", "down"), service, str(tmp_path))
+    service = HttpService("stand-in/{league}/{endpoint}", pause_seconds=0, wave_size=3, get=get)
+    replies = fetch_documents(requests(spark, "up/1?", "slow", "down", "odd"), service, str(tmp_path))
     assert {row.endpoint: (row.status, row.body, row.error) for row in replies.collect()} == {
         "up/1?": (200, "stand-in/a%20b/up/1%3F", None),
         "slow": (None, None, "TimeoutError: after 10.0 seconds"),
         "down": (503, "busy", "HTTP 503"),
+        "odd": (None, None, "RuntimeError: anything"),
     }
+    assert len(list(tmp_path.iterdir())) == 2
 
 
 def test_every_failed_roster_is_recorded_with_its_error(spark, tmp_path):
@@ -129,14 +163,75 @@ def test_every_failed_roster_is_recorded_with_its_error(spark, tmp_path):
     assert errors == {"slow": "no reply", "down": "HTTP 503", "cut": "not a JSON object", "unknown": "HTTP 404"}
 
 
-def test_a_restart_requests_only_what_is_not_stored(spark, tmp_path):
-    service = HttpService(f"{tmp_path.as_uri()}/{{endpoint}}", pause_seconds=0, waves=1)
+def test_a_restart_requests_only_what_has_no_answer(spark, tmp_path):
+    service = HttpService(f"{tmp_path.as_uri()}/{{endpoint}}", pause_seconds=0)
     store = str(tmp_path / "replies")
     (tmp_path / "one").write_text("first run")
-    fetch_documents(requests(spark, "one"), service, store)
+    fetch_documents(requests(spark, "one", "silent"), service, store)
 
-    for name in ("one", "two"):
+    for name in ("one", "silent", "two"):
         (tmp_path / name).write_text("second run")
-    replies = fetch_documents(requests(spark, "one", "two"), service, store)
+    replies = fetch_documents(requests(spark, "one", "silent", "two"), service, store)
     bodies = sorted((row.endpoint, row.body) for row in replies.collect())
-    assert bodies == [("one", "first run"), ("two", "second run")]
+    assert bodies == [("one", "first run"), ("silent", "second run"), ("two", "second run")]
+    assert mapping(reply_log(spark, store), "response_id", "status") == {1: 200, 2: None, 3: 200, 4: 200}
+
+
+def test_a_live_ingest_runs_from_a_service_to_the_exports_and_resumes(spark, tmp_path):
+    entries = [{"team": {"id": "1"}, "stats": [{"name": "wins", "value": 9}]}]
+    bodies = {
+        "a/teams?limit=50": team_list({"id": "1", "displayName": "Otters"}, {"id": "2"}, {"id": "3"}),
+        "a/standings": json.dumps({"children": [{"children": [{"standings": {"entries": entries}}]}]}),
+        "a/scoreboard?dates=2026+09&week=1": '{"events": [{"id": "007"}, {}]}',
+        "a/teams/1/roster": '{"athletes": [{"items": [{"id": "x"}, {"id": "y"}]}]}',
+        "a/teams/3/roster": '{"athletes": ',
+    }
+
+    def ingest(known):
+        service = HttpService("{league}/{endpoint}", pause_seconds=0, get=lambda url, timeout: (200, known[url]))
+        parameters = {"teams": {"limit": 50}, "scoreboard": {"week": 1, "dates": "2026 09"}}
+        result = queries.api_live_ingest_job(spark, {}, str(tmp_path), service, ["a"], parameters)
+        return {row.endpoint: row[2:] for row in result.collect()}
+
+    first = {
+        "teams": (200, "ok", 3, 1),
+        "standings": (200, "ok", 1, 1),
+        "scoreboard": (200, "ok", 2, 2),
+        "teams/1/roster": (200, "ok", 2, 2),
+        "teams/2/roster": (None, "timeout", 0, 0),
+        "teams/3/roster": (200, "bad_json", 0, 0),
+    }
+    assert ingest(bodies) == first
+    late = {"a/teams/2/roster": '{"athletes": [{"items": [{"id": "z"}]}]}'}
+    assert ingest(late) == first | {"teams/2/roster": (200, "ok", 1, 1)}
+
+    release = current_release(spark, str(tmp_path))
+    assert mapping(release.read("rosters"), "player_id", "display_name") == {"x": "Otters", "y": "Otters", "z": None}
+    assert mapping(release.read("team_standings"), "team_id", "wins") == {"1": 9}
+    assert mapping(release.read("failed_requests"), "endpoint", "error") == {"teams/3/roster": "not a JSON object"}
+    reply_log(spark, f"{tmp_path}/replies").write.parquet(f"{tmp_path}/api_responses")
+    assert queries.api_rosters_flat(spark, str(tmp_path)).count() == 3
+
+
+def test_each_game_counts_once_in_its_latest_version(spark, tmp_path):
+    def event(key, day, completed, *competitors):
+        sides = [dict(zip(("homeAway", "id", "score"), competitor)) for competitor in competitors]
+        details = [{"attendance": 100, "competitors": sides}, {"attendance": 5}]
+        return {"id": key, "date": day, "status": {"completed": completed}, "competitions": details}
+
+    early = [event("1", "2026-09-01", False), event(2, "2026-02-30", True, ("home", 7, 3), ("away", "8", "003"))]
+    late = [event("1", "2026-09-02", False), event(None, "", True)]
+    late += [event("1", "2026-09-03T18:00Z", True, ("away", "7", "21"), ("home", "8", "9"), ("home", "9", "99"))]
+    late += [event("3", "2026-9-3", "true", ("home", "7", "-1"), ("Away", "8", "1"))]
+    teams = team_list({"id": "7", "displayName": "otters"}, {"id": "7", "displayName": "Tides"})
+    boards = [("scoreboard", json.dumps({"events": events})) for events in (early, late)]
+    tables, output = logged(tmp_path, *boards, ("scoreboard", "{"), ("teams", teams)), f"{tmp_path}/out"
+
+    assert sorted(row[1:] for row in queries.scoreboard_season_job(spark, tables, output).collect()) == [
+        ("1", 2, date(2026, 9, 3), True, 100, "8", None, 9, "7", "Tides", 21, "away"),
+        ("2", 1, None, True, 100, "7", "Tides", 3, "8", None, 3, "tie"),
+        ("3", 2, None, False, 100, "7", "Tides", None, None, None, None, None),
+    ]
+    release = current_release(spark, output)
+    assert mapping(release.read("failed_responses"), "response_id", "outcome") == {3: "bad_json"}
+    assert release.read("events_without_id").collect() == [(2, "a", 1)]
