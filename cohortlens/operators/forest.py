@@ -3,9 +3,8 @@
 MLlib's bootstrap follows the partitioning and row order, and its choice between equally good splits follows the
 order in which partial sums arrive. Both are fixed here, so the same rows give the same forest on any cluster.
 
-The trees are grown in several groves side by side. Each grove is an MLlib forest over all training rows, with
-its own seed. Their split histograms are small enough for one pass per tree level, and a training set of few
-partitions still keeps many cores busy.
+A training set of only a few partitions would leave most cores idle, so its trees are grown in several groves side
+by side, each an MLlib forest over all the rows with its own seed. A larger one is binned, cached and fitted once.
 """
 
 from __future__ import annotations
@@ -23,7 +22,12 @@ from pyspark.sql import functions as F
 from cohortlens.execution import pin, run_concurrently
 from cohortlens.functions.numeric import weighted_sum
 
-GROVES = 8
+# Groves are added until so many tasks can run at once.
+BUSY_TASKS = 8
+
+# Labels are held to a millionth of their range, at every size. Their sums are then exact in any order of adding,
+# and so are the sums of their squares in the small nodes where different splits can be equally good.
+LABEL_BITS = 20
 
 # Each partition shuffles a full set of split histograms, however few rows it has. Partitions therefore start at
 # the smaller size, and grow towards the larger one once there are enough of them to fill a cluster.
@@ -97,12 +101,6 @@ def _partitions_for(rows: int) -> int:
     return max(min(math.ceil(rows / MIN_PARTITION_ROWS), ENOUGH_PARTITIONS), math.ceil(rows / MAX_PARTITION_ROWS))
 
 
-def _exact_step(rows: int, span: float) -> float:
-    """The finest power of two whose multiples up to ``span`` can be squared and summed over ``rows`` exactly."""
-    bits = (52 - rows.bit_length()) // 2
-    return 2.0 ** (math.frexp(span)[1] - bits)
-
-
 def fit_forest(
     training: DataFrame, key: str, features: Sequence[str], target: str, settings: ForestSettings = ForestSettings()
 ) -> Forest:
@@ -111,9 +109,11 @@ def fit_forest(
     if rows == 0:
         return Forest(features)
 
-    step = _exact_step(rows, highest - lowest)
+    partitions = _partitions_for(rows)
+    groves = min(math.ceil(BUSY_TASKS / partitions), settings.trees)
+    step = 2.0 ** (math.frexp(highest - lowest)[1] - LABEL_BITS)
     label = (F.rint((F.col(target) - lowest) / step) * step).alias("label")
-    arranged = training.repartition(_partitions_for(rows), key).sortWithinPartitions(key)
+    arranged = training.repartition(partitions, key).sortWithinPartitions(key)
     examples = pin(_with_vector(arranged, features).select("_features", label))
 
     def grow(grove: int) -> RandomForestRegressionModel:
@@ -127,5 +127,4 @@ def fit_forest(
             cacheNodeIds=True,
         ).fit(examples)
 
-    groves = min(GROVES, settings.trees)
     return Forest(features, run_concurrently(training.sparkSession, grow, range(groves)), lowest, highest)

@@ -13,7 +13,7 @@ from cohortlens.functions.literals import quoted, text_literal
 from cohortlens.functions.numeric import percent_of
 from cohortlens.operators.ranking import number_rows
 from cohortlens.operators.reshape import attach_totals, floating_columns
-from cohortlens.operators.rollup import entity_rollup, join_summary, summarise
+from cohortlens.operators.rollup import Measures, join_summary, summarise
 
 
 def column_profile(df: DataFrame) -> DataFrame:
@@ -52,23 +52,31 @@ def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return number_rows(counted, [F.desc("row_count"), "value"], by=["column_name"])
 
 
-def check_constant(df: DataFrame, key: str, column: str) -> DataFrame:
+def constancy_measure(column: str) -> Measures:
+    """The per-entity measure that :func:`check_constant` needs."""
+    return {"distinct_values": f"count(DISTINCT {quoted(column)})"}
+
+
+def check_constant(entities: DataFrame) -> DataFrame:
     """How many ``entities`` have each number of ``distinct_values``. It passes when all have exactly one."""
-    per_entity = entity_rollup(df, key, {"distinct_values": f"count(DISTINCT {quoted(column)})"})
-    tally = pin(summarise(per_entity, ["distinct_values"], {"entities": "count(*)"}))
+    tally = pin(summarise(entities, ["distinct_values"], {"entities": "count(*)"}))
     return attach_totals(tally, {"check_passed": F.expr("bool_and(distinct_values = 1)")})
 
 
-def reconcile_totals(df: DataFrame, key: str, order_by: str, pairs: Mapping[str, tuple[str, str]]) -> DataFrame:
-    """Per ``measure``, how many entities' summed values equal the first total supplied for them.
+def agreement_measures(order_by: str, pairs: Mapping[str, tuple[str, str]]) -> Measures:
+    """Whether an entity's summed values equal the first total supplied for it, for :func:`reconcile_totals`.
 
     ``pairs`` maps a measure to its per-row column and its supplied-total column. A missing total is a mismatch.
     """
-    agreement = {name: f"{total(parts)} = {first_known(whole, order_by)}" for name, (parts, whole) in pairs.items()}
-    matching = {name: f"count_if({quoted(name)})" for name in pairs}
+    return {f"{name}_agree": f"{total(own)} = {first_known(given, order_by)}" for name, (own, given) in pairs.items()}
+
+
+def reconcile_totals(entities: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Per ``measure``, how many ``entities`` have a matching total."""
+    matching = {name: f"count_if({quoted(f'{name}_agree')})" for name in measures}
     return (
-        summarise(entity_rollup(df, key, agreement), [], {"entities": "count(*)", **matching})
-        .unpivot("entities", list(pairs), "measure", "matching")
+        summarise(entities, [], {"entities": "count(*)", **matching})
+        .unpivot("entities", list(measures), "measure", "matching")
         .select("measure", "entities", "matching", percent_of("matching", "entities").alias("match_pct"))
     )
 

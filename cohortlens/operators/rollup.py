@@ -54,20 +54,16 @@ def means(df: DataFrame, columns: Iterable[str], prefix: str = "") -> dict[str,
     return {prefix + name: stable_mean(name) if name in floating else f"avg({quoted(name)})" for name in columns}
 
 
-def entity_rollup(
-    df: DataFrame, key: str, measures: Measures, distinct: Mapping[str, str] | None = None
-) -> DataFrame:
-    """One row per non-null ``key``, with ``measures`` and exact counts of the ``distinct`` columns' values.
+def entity_rollup(df: DataFrame, key: str, measures: Measures, apart: Measures | None = None) -> DataFrame:
+    """One row per non-null ``key``, with ``measures`` and those that are better computed ``apart``.
 
-    Inside one aggregation, a distinct count makes Spark shuffle every other measure once per distinct value.
-    Each is therefore counted from its own two columns and joined on, both sides being partitioned by the key.
+    A measure whose state is text makes Spark sort the rows instead of hashing them, and a distinct count makes it
+    shuffle every other measure once per distinct value. Such measures get a narrow aggregation of their own, which
+    is joined on with both sides already partitioned by the key.
     """
     events = df.where(f"{quoted(key)} IS NOT NULL")
     entities = summarise(events, [key], measures)
-    for name, column in (distinct or {}).items():
-        counted = summarise(events, [key], {name: f"count(DISTINCT {quoted(column)})"})
-        entities = entities.join(counted, key, "left")
-    return entities
+    return entities.join(summarise(events, [key], apart), key, "left") if apart else entities
 
 
 def group_with_total(df: DataFrame, key: str, measures: Measures, label: str = "Total") -> DataFrame:

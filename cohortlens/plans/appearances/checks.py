@@ -5,10 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from cohortlens.operators.distribution import describe
-from cohortlens.operators.profiling import check_constant, reconcile_totals
+from cohortlens.operators.profiling import agreement_measures, check_constant, constancy_measure, reconcile_totals
 from cohortlens.operators.reshape import numeric_columns
+from cohortlens.operators.rollup import entity_rollup
 from cohortlens.plans.appearances.columns import SUPPLIED_TOTALS
 
+# What the two checks below need per player. A job that rolls players up anyway adds these to its own measures.
+TOTALS_AGREE = agreement_measures("row_id", SUPPLIED_TOTALS)
+DISTINCT_VALUES = constancy_measure("market_value_eur")
+
 
 def measured_columns(appearances: DataFrame) -> list[str]:
     """Every numeric column but the row number."""
@@ -20,12 +25,17 @@ def numeric_summary(appearances: DataFrame) -> DataFrame:
     return describe(appearances, measured_columns(appearances))
 
 
-def value_constancy(appearances: DataFrame) -> DataFrame:
+def checked_players(appearances: DataFrame) -> DataFrame:
+    """The input of the two checks, where nothing else is wanted."""
+    return entity_rollup(appearances, "player_id", {**TOTALS_AGREE, **DISTINCT_VALUES})
+
+
+def value_constancy(players: DataFrame) -> DataFrame:
     """How many players have how many different market values. The rollups trust the first one."""
-    return check_constant(appearances, "player_id", "market_value_eur").withColumnRenamed("entities", "players")
+    return check_constant(players).withColumnRenamed("entities", "players")
 
 
-def supplied_totals(appearances: DataFrame) -> DataFrame:
+def supplied_totals(players: DataFrame) -> DataFrame:
     """How often the supplier's tournament totals equal the sums of a player's match rows."""
-    agreement = reconcile_totals(appearances, "player_id", "row_id", SUPPLIED_TOTALS)
+    agreement = reconcile_totals(players, list(SUPPLIED_TOTALS))
     return agreement.withColumnsRenamed({"entities": "players", "matching": "matching_players"})

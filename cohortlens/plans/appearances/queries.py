@@ -35,12 +35,12 @@ def appearance_value_counts(spark: SparkSession, source: Source) -> DataFrame:
 
 def market_value_constancy(spark: SparkSession, source: Source) -> DataFrame:
     """Whether each player has a single market value."""
-    return checks.value_constancy(read_table(spark, source, "appearances"))
+    return checks.value_constancy(checks.checked_players(read_table(spark, source, "appearances")))
 
 
 def supplied_totals_check(spark: SparkSession, source: Source) -> DataFrame:
     """Whether the supplier's totals of goals, assists and minutes agree with the match rows."""
-    return checks.supplied_totals(read_table(spark, source, "appearances"))
+    return checks.supplied_totals(checks.checked_players(read_table(spark, source, "appearances")))
 
 
 def approx_team_distinct_counts(spark: SparkSession, source: Source) -> DataFrame:

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.execution import pin
 from cohortlens.operators.distribution import histogram, skewness
 from cohortlens.operators.percentiles import approx_cohort_percentiles
 from cohortlens.plans.appearances.columns import IDENTITY, RATED, SUMMED
-from cohortlens.plans.players import market, scores
+from cohortlens.plans.players import market, scores, weighting
 from cohortlens.plans.players.rollup import PER_90, player_table
+from cohortlens.plans.players.scores import WEIGHTS, Weights
+from cohortlens.sources.release import publish
 from cohortlens.sources.tables import Source, load_table, read_table
 
 HISTOGRAM_BINS = 40
@@ -38,23 +42,45 @@ def position_percentiles(spark: SparkSession, source: Source) -> DataFrame:
     return scores.metric_percentiles(_scorable(spark, source))
 
 
-def player_value_scores(spark: SparkSession, source: Source) -> DataFrame:
+def player_value_scores(spark: SparkSession, source: Source, weights: Weights = WEIGHTS) -> DataFrame:
     """Each player's category scores, and the value score that weighs them by position."""
-    return scores.value_scores(_scorable(spark, source))
+    return scores.value_scores(_scorable(spark, source), weights=weights)
 
 
-def approx_value_scores(spark: SparkSession, source: Source) -> DataFrame:
+def approx_value_scores(spark: SparkSession, source: Source, weights: Weights = WEIGHTS) -> DataFrame:
     """Value scores from quantile sketches instead of sorts, within half a point of the exact ones."""
-    estimates = scores.value_scores(_scorable(spark, source), approx_cohort_percentiles)
+    estimates = scores.value_scores(_scorable(spark, source), approx_cohort_percentiles, weights)
     return estimates.select("player_id", "position", "value_score")
 
 
-def value_score_leaderboards(spark: SparkSession, source: Source) -> DataFrame:
+def value_score_leaderboards(spark: SparkSession, source: Source, weights: Weights = WEIGHTS) -> DataFrame:
     """The fifteen best players, the eight best of each position, and each team's best."""
-    scored = scores.with_scores(_scorable(spark, source, "player_name", "team"))
+    scored = scores.with_scores(_scorable(spark, source, "player_name", "team"), weights)
     return scores.leaderboards(pin(scored.select(*scores.BOARD_COLUMNS)))
 
 
+def score_weight_validation(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    weight_sets: Mapping[str, Weights] = weighting.WEIGHT_SETS,
+    ratings: DataFrame | str | None = None,
+) -> DataFrame:
+    """Publish the scores under several sets of weights. Returns how each ranks against a rating and the standard set.
+
+    ``ratings`` is a table, or the path of a Parquet one, with ``player_id`` and ``rating``. Without it, the supplier's
+    tournament rating serves.
+    """
+    players = _scorable(spark, source, "tournament_rating")
+    if ratings is None:
+        ratings = players.selectExpr("player_id", "tournament_rating AS rating")
+    else:
+        ratings = weighting.one_rating_each(spark.read.parquet(ratings) if isinstance(ratings, str) else ratings)
+    with publish(spark, output) as release:
+        scored = release.store("scores", weighting.scores_by_set(scores.score_terms(players), weight_sets))
+        return release.store("agreement", weighting.agreement(scored, ratings, list(weight_sets)))
+
+
 def score_rating_correlations(spark: SparkSession, source: Source) -> DataFrame:
     """How well the value score agrees with the supplier's own ratings."""
     return market.rating_agreement(scores.with_scores(_scorable(spark, source, "player_rating", "performance_score")))

@@ -29,12 +29,16 @@ PER_90 = {
 }
 
 
-def player_table(appearances: DataFrame, extra: Measures | None = None) -> DataFrame:
+def player_table(appearances: DataFrame, extra: Measures | None = None, apart: Measures | None = None) -> DataFrame:
     """Per player: first known identity, summed counts, mean ratings, distinct matches and rates per 90 minutes.
 
     Rates divide totals by total minutes, so a substitute's short outing weighs little. Spark reads and computes
-    only the columns that are selected from the result.
+    only the columns that are selected from the result. ``extra`` and ``apart`` add measures to the same two scans.
     """
-    measures = firsts(IDENTITY, "row_id") | totals(appearances, SUMMED) | means(appearances, RATED) | dict(extra or {})
-    players = entity_rollup(appearances, "player_id", measures, distinct={"matches_played": "match_id"})
+    texts = [name for name in IDENTITY if dict(appearances.dtypes)[name] == "string"]
+    numbers = firsts([name for name in IDENTITY if name not in texts], "row_id")
+    wide = numbers | totals(appearances, SUMMED) | means(appearances, RATED) | dict(extra or {})
+    narrow = firsts(texts, "row_id") | {"matches_played": "count(DISTINCT match_id)"} | dict(apart or {})
+    players = entity_rollup(appearances, "player_id", wide, narrow)
+    players = players.select(*dict.fromkeys(["player_id", *IDENTITY, *players.columns]))
     return exposure_rates(players, PER_90, "minutes_played", per=90)

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from itertools import chain
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.functions.aggregates import micros
@@ -13,6 +14,7 @@ from cohortlens.functions.text import qualified_label
 from cohortlens.operators.percentiles import Ranker, cohort_percentiles, percentile_rank
 from cohortlens.operators.ranking import best_per_group, number_rows, top_k, top_k_per_group
 from cohortlens.operators.reshape import doubles, union_tagged
+from cohortlens.operators.rollup import Measures
 from cohortlens.operators.scoring import category_scores, cohort_weighted_score, invert_metric
 from cohortlens.plans.players.rollup import player_table
 
@@ -26,6 +28,9 @@ CATEGORIES = {
 }
 METRICS = tuple(chain(*CATEGORIES.values()))
 
+# By position, the weight of each term: a category, or the percentile of a metric or of shot_stopping.
+Weights = Mapping[str, Mapping[str, float]]
+
 # What each position's score is made of. Outfield weights follow the order of the categories above.
 WEIGHTS = {
     "Defender": dict(zip(CATEGORIES, (0.10, 0.15, 0.45, 0.15, 0.15))),
@@ -60,9 +65,9 @@ RANK_KEY_COLUMNS = tuple(f"{metric}_key" for metric in _EXACT_RANK_KEYS)
 SCORING_COLUMNS = ("player_id", "position", *(name.removesuffix("_inverse") for name in METRICS), *RANK_KEY_COLUMNS)
 
 
-def scorable_players(appearances: DataFrame) -> DataFrame:
+def scorable_players(appearances: DataFrame, extra: Measures | None = None, apart: Measures | None = None) -> DataFrame:
     """The player table with its rank keys. Scoring reads ``SCORING_COLUMNS`` of it twice, so pin those."""
-    return player_table(appearances, dict(zip(RANK_KEY_COLUMNS, _EXACT_RANK_KEYS.values())))
+    return player_table(appearances, dict(zip(RANK_KEY_COLUMNS, _EXACT_RANK_KEYS.values())) | dict(extra or {}), apart)
 
 
 def metric_percentiles(players: DataFrame) -> DataFrame:
@@ -79,17 +84,29 @@ def metric_percentiles(players: DataFrame) -> DataFrame:
     )
 
 
-def value_scores(players: DataFrame, rank: Ranker = cohort_percentiles) -> DataFrame:
-    """The five category scores and the ``value_score``, which is null for an unknown position or a missing term."""
+def score_terms(players: DataFrame, rank: Ranker = cohort_percentiles) -> DataFrame:
+    """All that a score can be made of: each player's percentiles within the position, and the five categories."""
     keys = players.selectExpr("player_id", "position", *(f"{sql} AS {name}" for name, sql in _RANK_KEYS.items()))
-    percentiles = rank(keys, "player_id", "position", list(_RANK_KEYS))
-    score = cohort_weighted_score("position", WEIGHTS).alias("value_score")
-    return category_scores(percentiles, CATEGORIES).select("player_id", "position", *CATEGORIES, score)
+    return category_scores(rank(keys, "player_id", "position", list(_RANK_KEYS)), CATEGORIES)
+
+
+def weighted_score(weights: Weights) -> Column:
+    """A score from :func:`score_terms`, which is null for a position without weights or for a missing term."""
+    known = {*CATEGORIES, *_RANK_KEYS}
+    if not weights or not all(terms and known >= set(terms) for terms in weights.values()):
+        raise ValueError(f"Weights map each position to some of the terms {', '.join(sorted(known))}.")
+    return cohort_weighted_score("position", weights)
+
+
+def value_scores(players: DataFrame, rank: Ranker = cohort_percentiles, weights: Weights = WEIGHTS) -> DataFrame:
+    """The five category scores and the ``value_score``."""
+    score = weighted_score(weights).alias("value_score")
+    return score_terms(players, rank).select("player_id", "position", *CATEGORIES, score)
 
 
-def with_scores(players: DataFrame) -> DataFrame:
+def with_scores(players: DataFrame, weights: Weights = WEIGHTS) -> DataFrame:
     """The player table with its scores in place of its rank keys."""
-    return players.drop(*RANK_KEY_COLUMNS).join(value_scores(players).drop("position"), "player_id")
+    return players.drop(*RANK_KEY_COLUMNS).join(value_scores(players, weights=weights).drop("position"), "player_id")
 
 
 def leaderboards(scored: DataFrame) -> DataFrame:

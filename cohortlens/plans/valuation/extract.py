@@ -62,8 +62,8 @@ def _player_panels(study: Study) -> dict[str, DataFrame]:
 def _model_panels(study: Study) -> dict[str, DataFrame]:
     boards = pin(deals.boards(study.projected))
     return {
-        "model_comparison": top_k(models.comparison(study.projected, study.linear), ["model"], 2),
-        "feature_importance": models.importance_table(study.players.sparkSession, study.forest),
+        "model_comparison": top_k(study.rivals.comparison(), ["model"], 2),
+        "feature_importance": models.importance_table(study.players.sparkSession, study.rivals.forest),
         "best_deals_top12": _head(boards, "best_deals", 12),
         "most_overvalued_top10": _head(boards, "most_overvalued", 10),
         "best_deal_per_team_top15": _head(boards, "team_best", 15),

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlens.execution import pin, run_concurrently
 from cohortlens.functions.literals import from_records
 from cohortlens.operators.forest import Forest, ForestSettings, fit_forest
 from cohortlens.operators.regression import LinearModel, error_metrics, indicators, is_held_out, moments
@@ -21,6 +24,9 @@ FEATURES = (*NUMERIC_FEATURES, "pos_forward", "pos_goalkeeper", "pos_midfielder"
 TARGET = "log_market_value"
 SPLIT_SEED = 42
 
+LINEAR, FOREST, BEST = "linear_regression", "random_forest", "best"
+_CHOICES = {"linear": LINEAR, LINEAR: LINEAR, "forest": FOREST, FOREST: FOREST, BEST: BEST}
+
 
 def model_rows(players: DataFrame) -> DataFrame:
     """The players that the models can value: their details, features, target and side of the 80/20 split.
@@ -65,13 +71,55 @@ def importance_table(spark: SparkSession, forest: Forest) -> DataFrame:
     return from_records(spark, rows, "feature string, importance double, place int")
 
 
-def comparison(predicted: DataFrame, linear: LinearModel) -> DataFrame:
-    """Both models' errors on the held-out players. ``predicted`` carries the forest's ``predicted_log``."""
-    held_out = predicted.where("is_test").withColumn("linear_log", linear.prediction())
-
-    def errors(prediction: str) -> DataFrame:
-        sizes = {"train_players": f"{linear.rows}L", "test_players": "count(*)"}
-        return summarise(held_out, [], {**sizes, **error_metrics(TARGET, prediction, log_target=True)})
-
-    both = union_tagged({"linear_regression": errors("linear_log"), "random_forest": errors("predicted_log")}, "model")
-    return both.withColumnsRenamed({"mae": "mae_eur", "rmse": "rmse_eur"})
+def _full_name(choice: str) -> str:
+    if choice not in _CHOICES:
+        raise ValueError(f"model must be one of {', '.join(_CHOICES)}.")
+    return _CHOICES[choice]
+
+
+@dataclass(frozen=True)
+class Rivals:
+    """Both fitted models, and the pinned rows with each one's log prediction in a column of its name."""
+
+    linear: LinearModel
+    forest: Forest
+    rows: DataFrame
+
+    @classmethod
+    def fit(cls, rows: DataFrame, settings: ForestSettings) -> Rivals:
+        rows = pin(rows)
+        fits = [lambda: train_linear(rows), lambda: train_forest(rows, settings)]
+        linear, forest = run_concurrently(rows.sparkSession, lambda fit: fit(), fits)
+        return cls(linear, forest, pin(forest.predict(rows, FOREST).withColumn(LINEAR, linear.prediction())))
+
+    def comparison(self) -> DataFrame:
+        """Both models' errors on the held-out players."""
+        sizes = {"train_players": f"{self.linear.rows}L", "test_players": "count(*)"}
+        errors = {
+            name: summarise(self.rows.where("is_test"), [], {**sizes, **error_metrics(TARGET, name, log_target=True)})
+            for name in (LINEAR, FOREST)
+        }
+        return union_tagged(errors, "model").withColumnsRenamed({"mae": "mae_eur", "rmse": "rmse_eur"})
+
+    def choose(self, model: str) -> str:
+        """The name of the 'linear', 'forest' or 'best' model. The line is best only if it wins on all three metrics."""
+        if _full_name(model) != BEST:
+            return _full_name(model)
+        line, forest = self.comparison().orderBy("model").selectExpr("mae_eur", "rmse_eur", "-r2").collect()
+        line_wins = None not in (*line, *forest) and all(own < other for own, other in zip(line, forest))
+        return LINEAR if line_wins else FOREST
+
+    def predictions(self, name: str) -> DataFrame:
+        """The rows with the named model's ``predicted_log``."""
+        return self.rows.withColumn("predicted_log", F.col(name))
+
+
+def predictions(rows: DataFrame, model: str, settings: ForestSettings) -> DataFrame:
+    """The rows with the ``predicted_log`` of the 'linear', 'forest' or 'best' model. Only what is needed is fitted."""
+    if _full_name(model) == BEST:
+        rivals = Rivals.fit(rows, settings)
+        return rivals.predictions(rivals.choose(BEST))
+    rows = pin(rows)
+    if _full_name(model) == LINEAR:
+        return rows.withColumn("predicted_log", train_linear(rows).prediction())
+    return train_forest(rows, settings).predict(rows, "predicted_log")

@@ -18,7 +18,7 @@ from cohortlens.plans.players.rollup import player_table
 from cohortlens.plans.valuation import deals, extract, models
 from cohortlens.plans.valuation.study import Study
 from cohortlens.sources.release import publish
-from cohortlens.sources.tables import Source, load_table, read_table
+from cohortlens.sources.tables import Source, load_table, publish_input_problems, read_table
 
 FOREST = ForestSettings(trees=300, depth=8, seed=42)
 
@@ -27,32 +27,35 @@ def _model_rows(spark: SparkSession, source: Source) -> DataFrame:
     return models.model_rows(player_table(load_table(spark, source, "appearances")))
 
 
-def _forest_predictions(spark: SparkSession, source: Source, forest: ForestSettings) -> DataFrame:
-    rows = pin(_model_rows(spark, source))
-    return models.train_forest(rows, forest).predict(rows, "predicted_log")
-
-
 def player_valuation_job(
-    spark: SparkSession, source: Source, output: str | None = None, forest: ForestSettings = FOREST
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    forest: ForestSettings = FOREST,
+    model: str = "forest",
+    weights: scores.Weights = scores.WEIGHTS,
 ) -> DataFrame:
     """From match rows to checked, scored and valued players. Returns each one's projection and gap to today's price.
 
-    What the checks find is published beside the results and does not stop the run.
+    The projections come from the 'forest', the 'linear' or the 'best' ``model``. What the checks find is published
+    beside the results and does not stop the run.
     """
     raw = read_table(spark, source, "appearances")
     with publish(spark, output) as release:
+        publish_input_problems(release, source, "appearances")
         release.write("missing_values", lambda: column_profile(raw).where("missing_count > 0"))
-        release.write("market_value_constancy", lambda: checks.value_constancy(raw))
-        release.write("supplied_totals", lambda: checks.supplied_totals(raw))
-        study = Study.of(null_non_finite(raw), forest)
+        checked = pin(scores.scorable_players(null_non_finite(raw), checks.TOTALS_AGREE, checks.DISTINCT_VALUES))
+        release.write("market_value_constancy", lambda: checks.value_constancy(checked))
+        release.write("supplied_totals", lambda: checks.supplied_totals(checked))
+        study = Study.of(checked.drop(*checks.TOTALS_AGREE, *checks.DISTINCT_VALUES), forest, model, weights)
         release.write("players", study.players)
         release.write("teams", study.teams)
         release.write("leaderboards", lambda: scores.leaderboards(study.players))
         release.write("rating_agreement", lambda: market.rating_agreement(study.players))
         release.write("value_correlations", lambda: market.value_correlations(study.players))
-        release.write("model_comparison", lambda: models.comparison(study.projected, study.linear))
-        release.write("linear_coefficients", lambda: models.coefficient_table(spark, study.linear))
-        release.write("feature_importance", lambda: models.importance_table(spark, study.forest))
+        release.write("model_comparison", study.rivals.comparison)
+        release.write("linear_coefficients", lambda: models.coefficient_table(spark, study.rivals.linear))
+        release.write("feature_importance", lambda: models.importance_table(spark, study.rivals.forest))
         release.write("valuations", study.valuations)
         release.write("deal_boards", lambda: deals.boards(study.projected))
         release.write("squad_rankings", lambda: deals.squad_rankings(study.projected))
@@ -60,16 +63,50 @@ def player_valuation_job(
 
 
 def valuation_extract_job(
-    spark: SparkSession, source: Source, output: str | None = None, forest: ForestSettings = FOREST
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    forest: ForestSettings = FOREST,
+    model: str = "forest",
+    weights: scores.Weights = scores.WEIGHTS,
 ) -> DataFrame:
-    """Publish the valuation as the dashboard's JSON panels, all from one forest. Returns every list's entries."""
+    """Publish the valuation as the dashboard's JSON panels, all from one model. Returns every list's entries."""
     appearances = load_table(spark, source, "appearances")
+    study = Study.of(pin(scores.scorable_players(appearances)), forest, model, weights)
     with publish(spark, output, "json") as release:
-        for name, panel in extract.panels(appearances, Study.of(appearances, forest)).items():
+        publish_input_problems(release, source, "appearances")
+        for name, panel in extract.panels(appearances, study).items():
             release.write(name, panel)
     return extract.list_entries(release)
 
 
+def best_model_projection_job(
+    spark: SparkSession, source: Source, output: str | None = None, forest: ForestSettings = FOREST, model: str = "best"
+) -> DataFrame:
+    """Let the held-out players choose between the line and the forest, and project with the winner. Returns that.
+
+    Both models' values are shown, and nothing is refitted after the choice. ``model`` may name either one instead.
+    """
+    rivals = models.Rivals.fit(_model_rows(spark, source), forest)
+    chosen = rivals.choose(model)
+    projected = deals.project(rivals.predictions(chosen))
+    projections = projected.select(
+        "player_id",
+        "is_test",
+        "market_value_eur",
+        F.expm1(models.LINEAR).alias("linear_value"),
+        F.expm1(models.FOREST).alias("forest_value"),
+        F.lit(chosen).alias("model"),
+        *deals.PROJECTION,
+    )
+    with publish(spark, output) as release:
+        publish_input_problems(release, source, "appearances")
+        release.write("model_comparison", rivals.comparison().withColumn("is_chosen", F.col("model") == chosen))
+        release.write("projections", projections.drop("performance_implied_value"))
+        release.write("deal_boards", lambda: deals.boards(projected))
+    return release.read("projections")
+
+
 def player_model_features(spark: SparkSession, source: Source) -> DataFrame:
     """The models' input: fourteen features, the log of market value, and a repeatable 80/20 split."""
     features = (f"double({name}) AS {name}" for name in models.FEATURES)
@@ -92,7 +129,7 @@ def squad_value_projection(spark: SparkSession, source: Source, team: str | None
 def forest_holdout_predictions(spark: SparkSession, source: Source, forest: ForestSettings = FOREST) -> DataFrame:
     """The forest's predictions beside the actual values of the players that it has not seen."""
     return (
-        _forest_predictions(spark, source, forest)
+        models.predictions(_model_rows(spark, source), "forest", forest)
         .where("is_test")
         .selectExpr("player_id", "market_value_eur AS actual_eur", "predicted_log")
         .withColumn("predicted_eur", F.expm1("predicted_log"))
@@ -101,9 +138,7 @@ def forest_holdout_predictions(spark: SparkSession, source: Source, forest: Fore
 
 def value_model_comparison(spark: SparkSession, source: Source, forest: ForestSettings = FOREST) -> DataFrame:
     """The linear model against the forest on the same held-out players: errors in euros, R² on the log scale."""
-    rows = pin(_model_rows(spark, source))
-    predicted = models.train_forest(rows, forest).predict(rows, "predicted_log")
-    return models.comparison(predicted, models.train_linear(rows))
+    return models.Rivals.fit(_model_rows(spark, source), forest).comparison()
 
 
 def forest_feature_importance(spark: SparkSession, source: Source, forest: ForestSettings = FOREST) -> DataFrame:
@@ -111,16 +146,22 @@ def forest_feature_importance(spark: SparkSession, source: Source, forest: Fores
     return models.importance_table(spark, models.train_forest(pin(_model_rows(spark, source)), forest))
 
 
-def deal_boards(spark: SparkSession, source: Source, forest: ForestSettings = FOREST) -> DataFrame:
+def deal_boards(
+    spark: SparkSession, source: Source, forest: ForestSettings = FOREST, model: str = "forest"
+) -> DataFrame:
     """The most underpriced and overpriced players by projected value gap, and each team's best deal."""
-    return deals.boards(pin(deals.project(_forest_predictions(spark, source, forest))))
+    return deals.boards(pin(deals.project(models.predictions(_model_rows(spark, source), model, forest))))
 
 
 def value_scatter_sample(
-    spark: SparkSession, source: Source, output: str | None = None, forest: ForestSettings = FOREST
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    forest: ForestSettings = FOREST,
+    model: str = "forest",
 ) -> DataFrame:
     """Publish a sample of 400 players' current and projected values, one list per position. Returns the points."""
-    projected = deals.project(_forest_predictions(spark, source, forest))
+    projected = deals.project(models.predictions(_model_rows(spark, source), model, forest))
     with publish(spark, output, "json") as release:
         release.write("scatter", deals.scatter_series(deals.scatter_sample(projected)))
     return (

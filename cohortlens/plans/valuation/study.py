@@ -7,8 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from cohortlens.execution import pin, run_concurrently
-from cohortlens.operators.forest import Forest, ForestSettings
-from cohortlens.operators.regression import LinearModel
+from cohortlens.operators.forest import ForestSettings
 from cohortlens.plans.players import scores
 from cohortlens.plans.teams import squads
 from cohortlens.plans.valuation import deals, models
@@ -16,27 +15,23 @@ from cohortlens.plans.valuation import deals, models
 
 @dataclass(frozen=True)
 class Study:
-    """Scored players, ranked squads, both fitted models, and the forest's projections. All tables are pinned."""
+    """Scored players, ranked squads, both fitted models, and the chosen one's projections, all from pinned tables."""
 
     players: DataFrame
     teams: DataFrame
-    linear: LinearModel
-    forest: Forest
+    rivals: models.Rivals
     projected: DataFrame
 
     @classmethod
-    def of(cls, appearances: DataFrame, settings: ForestSettings) -> Study:
-        """Roll the match rows up once, then score, rank and fit side by side."""
-        players = pin(scores.scorable_players(appearances))
-        rows = pin(models.model_rows(players))
+    def of(cls, players: DataFrame, settings: ForestSettings, model: str, weights: scores.Weights) -> Study:
+        """Score, rank and fit side by side, from the pinned result of :func:`scores.scorable_players`."""
         steps = [
-            lambda: pin(scores.with_scores(players)),
+            lambda: pin(scores.with_scores(players, weights)),
             lambda: squads.ranked_by_value(squads.squad_table(players)),
-            lambda: models.train_linear(rows),
-            lambda: models.train_forest(rows, settings),
+            lambda: models.Rivals.fit(models.model_rows(players), settings),
         ]
-        scored, teams, linear, forest = run_concurrently(appearances.sparkSession, lambda step: step(), steps)
-        return cls(scored, teams, linear, forest, pin(deals.project(forest.predict(rows, "predicted_log"))))
+        scored, teams, rivals = run_concurrently(players.sparkSession, lambda step: step(), steps)
+        return cls(scored, teams, rivals, deals.project(rivals.predictions(rivals.choose(model))))
 
     def valuations(self) -> DataFrame:
         """Every player with score and projection. Those whom the models cannot value keep null projections."""

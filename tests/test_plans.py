@@ -3,12 +3,18 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from cohortlens.catalog import entry_points
+from cohortlens.execution import broadcast_if_small
+from cohortlens.operators.forest import ForestSettings
 from cohortlens.operators.percentiles import percentile_rank
+from cohortlens.operators.ranking import number_rows, running_total
 from cohortlens.operators.rollup import join_summary, summarise
 from tests.support import physical_plan
 
+PARSE = "from_json(ArrayType(VariantType"
+
 # Entry points that place, rank or total rows within groups of unbounded size.
 RANKING_QUERIES = [
     "appearance_numeric_summary",
@@ -25,21 +31,26 @@ RANKING_QUERIES = [
 
 
 @pytest.fixture
-def plans_of(spark, small_tables, monkeypatch):
-    """The plans of an entry point's result and of every table that it pins on the way."""
+def plans_behind(spark, monkeypatch):
+    """The plans of a result and of every table that is pinned or written on the way to it."""
+    plans, frame = [], type(spark.range(1))
+
+    def pinning(df, checkpoint=frame.checkpoint):
+        plans.append(physical_plan(df))
+        return checkpoint(df)
 
-    def collect(name):
-        plans, frame = [], type(spark.range(1))
+    def writing(writer, *arguments, parquet=DataFrameWriter.parquet, **options):
+        plans.append(physical_plan(writer._df))
+        return parquet(writer, *arguments, **options)
 
-        def recording(df, checkpoint=frame.checkpoint):
-            plans.append(physical_plan(df))
-            return checkpoint(df)
+    monkeypatch.setattr(frame, "checkpoint", pinning)
+    monkeypatch.setattr(DataFrameWriter, "parquet", writing)
+    return lambda result: "\n".join([*plans, physical_plan(result)])
 
-        monkeypatch.setattr(frame, "checkpoint", recording)
-        result = entry_points()[name](spark, small_tables)
-        return "\n".join([*plans, physical_plan(result)])
 
-    return collect
+@pytest.fixture
+def plans_of(spark, small_tables, plans_behind):
+    return lambda name, **parameters: plans_behind(entry_points()[name](spark, small_tables, **parameters))
 
 
 @pytest.mark.parametrize("name", RANKING_QUERIES)
@@ -54,6 +65,12 @@ def test_nothing_that_can_grow_is_forced_into_a_broadcast(plans_of, scattered, n
     assert "Broadcast" not in plans_of(name)
 
 
+@pytest.mark.parametrize(("characters", "is_broadcast"), [(10, True), (2**20, False)])
+def test_a_table_is_broadcast_by_its_measured_size(spark, scattered, characters, is_broadcast):
+    table = spark.range(20).selectExpr("id", f"repeat('x', {characters}) AS text")
+    assert ("Broadcast" in physical_plan(spark.range(99).join(broadcast_if_small(table), "id"))) == is_broadcast
+
+
 @pytest.mark.parametrize(
     "join_back",
     [
@@ -78,11 +95,11 @@ def test_a_hot_key_is_split_where_aggregates_are_joined_back(spark, scattered, c
 
 def test_a_report_reads_only_its_own_columns_of_the_wide_table(plans_of, configure):
     configure({"spark.sql.maxMetadataStringLength": "2000"})
-    (scan,) = re.findall(r"ReadSchema: struct<(.*)>", plans_of("team_radar"))
-    assert {column.partition(":")[0] for column in scan.split(",")} == {
-        "row_id", "player_id", "team", "market_value_eur", "goals",
-        "pass_accuracy", "distance_covered_km", "player_rating",
-    }
+    scans = re.findall(r"ReadSchema: struct<(.*)>", plans_of("team_radar"))
+    assert [{column.partition(":")[0] for column in scan.split(",")} for scan in scans] == [
+        {"row_id", "player_id", "market_value_eur", "goals", "pass_accuracy", "distance_covered_km", "player_rating"},
+        {"row_id", "player_id", "team"},
+    ]
 
 
 @pytest.mark.parametrize(
@@ -90,6 +107,7 @@ def test_a_report_reads_only_its_own_columns_of_the_wide_table(plans_of, configu
     [
         ("api_teams_flat", "EqualTo(endpoint,teams)"),
         ("api_rosters_flat", "LessThan(status,400)"),
+        ("roster_fetch", "StringStartsWith(endpoint,teams/)"),
         ("sponsor_revenue", "EqualTo(mart_table,fact_sponsorship_revenue)"),
         ("contract_search", "StringContains(player_name,vane)"),
     ],
@@ -99,7 +117,45 @@ def test_filters_reach_the_scan(plans_of, configure, name, pushed):
     assert pushed in plans_of(name)
 
 
-@pytest.mark.parametrize("name", ["api_rosters_flat", "opponent_attendance", "season_revenue_breakdown"])
-def test_documents_are_parsed_and_shuffled_once(plans_of, name):
+def test_documents_are_parsed_and_shuffled_once(plans_of):
+    plan = plans_of("api_rosters_flat")
+    assert (plan.count(PARSE), plan.count("Exchange")) == (1, 1)
+
+
+@pytest.mark.parametrize("name", ["opponent_attendance", "season_revenue_breakdown", "season_dashboard_job"])
+def test_season_documents_are_parsed_once_where_they_are_read(plans_of, configure, name):
+    configure({"spark.sql.files.maxPartitionBytes": "256"})
     plan = plans_of(name)
-    assert (plan.count("parseJson"), plan.count("Exchange")) == (1, 1)
+    assert plan.count(PARSE) == plan.count("season_documents") == 1
+    assert "Exchange" not in plan[plan.index(PARSE) : plan.index("season_documents")]
+
+
+@pytest.mark.parametrize(
+    "place",
+    [lambda rows: number_rows(rows, ["id"], ["cohort"]), lambda rows: running_total(rows, ["cohort"], ["id"], "id")],
+    ids=["number_rows", "running_total"],
+)
+def test_placing_rows_within_groups_shuffles_them_once(spark, scattered, plans_behind, place):
+    plans = plans_behind(place(spark.range(1000, numPartitions=4).selectExpr("id", "id % 2 AS cohort")))
+    shuffled = re.findall(r"Exchange (?:hash|range)partitioning.*\n(.*)", plans)
+    assert sum("Aggregate" not in source for source in shuffled) == 1
+
+
+def test_the_wide_player_rollup_is_hashed_and_not_sorted(plans_of, configure):
+    configure({"spark.sql.debug.maxToStringFields": "1000"})
+    aggregates = re.findall(r"(\w+)Aggregate\(.*sum\(goals#", plans_of("player_rollup"))
+    assert set(aggregates) == {"Hash"}
+
+
+@pytest.mark.parametrize(
+    ("name", "parameters", "scans"),
+    [
+        ("player_valuation_job", {"forest": ForestSettings(trees=2, depth=2)}, 3),
+        ("mart_constraint_report", {}, 5),
+        ("mart_orphan_report", {}, 6),
+        ("scoreboard_season_job", {}, 2),
+    ],
+)
+def test_inputs_are_scanned_no_more_than_needed(plans_of, configure, small_tables, name, parameters, scans):
+    configure({"spark.sql.maxMetadataStringLength": "2000"})
+    assert plans_of(name, **parameters).count(small_tables) == scans

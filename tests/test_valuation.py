@@ -1,18 +1,20 @@
 """The valuation models: the line against numpy, and the forest by its held-out accuracy and its repeatability."""
 
 import math
+from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from cohortlens.functions.literals import from_records
 from cohortlens.operators.forest import ForestSettings, fit_forest
 from cohortlens.plans.players import sql as player_sql
 from cohortlens.plans.teams import sql as team_sql
 from cohortlens.plans.valuation import queries, sql
 from cohortlens.plans.valuation.deals import DETAILS
-from cohortlens.plans.valuation.models import FEATURES, TARGET
+from cohortlens.plans.valuation.models import FEATURES, TARGET, Rivals
 from cohortlens.sources.release import current_release
 from tests.support import assert_same_rows, column, least_squares, mapping, prediction_errors, records, run_sql
 
@@ -96,6 +98,23 @@ def test_a_forest_finds_a_planted_signal_and_ignores_partitioning(spark):
     assert column(grow(training.orderBy("noise").repartition(5)).predict(test, "p"), "p", "id") == predicted
 
 
+@pytest.mark.parametrize(("partition_rows", "groves"), [(700, 3), (200, 1)])
+def test_a_forest_over_several_partitions_is_the_same_twice(spark, monkeypatch, partition_rows, groves):
+    monkeypatch.setattr("cohortlens.operators.forest.MIN_PARTITION_ROWS", partition_rows)
+    rows = spark.range(2000).selectExpr("id", "sin(id) AS a", "cos(3 * id) AS b", "14 + sin(id) + sin(id * id) AS y")
+    forests = [fit_forest(df, "id", ["a", "b"], "y", ForestSettings(trees=6)) for df in (rows, rows.repartition(7))]
+    first, second = (column(forest.predict(rows, "p"), "p", "id") for forest in forests)
+    assert (first, len(forests[0].groves)) == (second, groves)
+
+
+@pytest.mark.parametrize("size", [300, 300_000])
+def test_labels_keep_their_precision_at_every_size(spark, size):
+    labels = [0.0, 7.00004, 19.0]
+    rows = spark.range(size).selectExpr("id", "double(id % 3) AS x").withColumn("y", F.lit(labels)[F.col("id") % 3])
+    forest = fit_forest(rows, "id", ["x"], "y", ForestSettings(trees=1, depth=2))
+    assert column(forest.predict(rows.where("id < 3"), "p"), "p", "id") == pytest.approx(labels, abs=2e-5)
+
+
 def test_a_forest_on_one_row_predicts_that_row(spark):
     rows = spark.range(1).selectExpr("id", "1D AS x", "0.1D AS y")
     forest = fit_forest(rows, "id", ["x"], "y", ForestSettings(trees=20))
@@ -197,3 +216,58 @@ def test_without_players_there_are_no_fits(spark, empty_tables):
     assert queries.player_valuation_job(spark, empty_tables).isEmpty()
     panels = {row.panel for row in queries.valuation_extract_job(spark, empty_tables).collect()}
     assert panels == {"correlation_with_value", "model_comparison"}
+
+
+@pytest.mark.parametrize(
+    ("line", "forest", "winner"),
+    [
+        ((1.0, 9.0), (1.1, 9.1), "linear_regression"),
+        ((1.1, 9.1), (1.1, 9.1), "random_forest"),
+        ((2.0, 9.0), (1.0, 9.1), "random_forest"),
+        ((None, None), (5.0, 5.0), "random_forest"),
+    ],
+    ids=["better", "equal", "better_only_in_euros", "unfitted"],
+)
+def test_the_line_is_best_only_if_it_wins_on_every_metric(spark, line, forest, winner):
+    schema = "is_test boolean, log_market_value double, linear_regression double, random_forest double"
+    rows = from_records(spark, [*zip([True, True], [1.0, 9.0], line, forest), (False, 1.0, 9.0, 1.0)], schema)
+    rivals = Rivals(SimpleNamespace(rows=1), None, rows)
+    chosen = [rivals.choose(model) for model in ("best", "linear", "forest")]
+    assert chosen == [winner, "linear_regression", "random_forest"]
+    with pytest.raises(ValueError, match="model must be"):
+        rivals.choose("oracle")
+
+
+@pytest.mark.parametrize("model", ["best", "linear", "forest"])
+def test_projections_come_from_the_chosen_model(spark, awkward_tables, valuation, tmp_path, model):
+    found = queries.best_model_projection_job(spark, awkward_tables, str(tmp_path), SMALL_FOREST, model).toPandas()
+    found, players = found.set_index("player_id"), linear_fit(awkward_tables)[0].set_index("player_id")
+    by_forest = valuation.read("valuations").toPandas().set_index("player_id").loc[found.index]
+    assert found["is_test"].to_dict() == players["is_test"].to_dict()
+    assert found["linear_value"].to_dict() == pytest.approx(np.expm1(players["predicted"]).to_dict())
+    assert found["forest_value"].tolist() == by_forest["performance_implied_value"].tolist()
+
+    def misses(name):
+        actual, predicted = (found[found["is_test"]][side] for side in ("market_value_eur", name))
+        in_euros, in_logs = prediction_errors(actual, predicted), prediction_errors(*np.log1p([actual, predicted]))
+        return np.array([in_euros["mae"], in_euros["rmse"], -in_logs["r2"]])
+
+    is_linear = model == "linear" or (model == "best" and all(misses("linear_value") < misses("forest_value")))
+    name, values = ("linear_regression", "linear_value") if is_linear else ("random_forest", "forest_value")
+    assert set(found["model"]) == {name}
+    assert list(found["projected_value"]) == pytest.approx(list(found[values] * by_forest["age_adjustment_factor"]))
+
+    release = current_release(spark, str(tmp_path))
+    assert [row.model for row in release.read("model_comparison").where("is_chosen").collect()] == [name]
+    assert_same_rows(queries.deal_boards(spark, awkward_tables, SMALL_FOREST, model), release.read("deal_boards"))
+
+
+def test_the_job_takes_another_model_and_other_weights(spark, awkward_tables):
+    weights = {"Forward": {"score_attacking": 1}}
+    found = queries.player_valuation_job(spark, awkward_tables, None, SMALL_FOREST, "linear", weights)
+    players, _ = linear_fit(awkward_tables)
+    implied = mapping(found.dropna(subset="projected_value"), "player_id", "performance_implied_value")
+    assert implied == pytest.approx(dict(zip(players["player_id"], np.expm1(players["predicted"]))))
+    scores = records(run_sql(awkward_tables, player_sql.PLAYER_VALUE_SCORES))
+    attacking = {row["player_id"]: row["score_attacking"] for row in scores if row["position"] == "Forward"}
+    assert mapping(found.dropna(subset="value_score"), "player_id", "value_score") == pytest.approx(attacking)
