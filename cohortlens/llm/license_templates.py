@@ -37,7 +37,13 @@ _NAMES = {
     "MPL-2.0": ["Mozilla Public License, version 2.0"],
     "Unlicense": ["Unlicense"],
 }
-_PHRASES = ("{}", "Licensed under {}", "This work is licensed under the {}", "Released under the {}")
+_PHRASES = (
+    "{}",
+    "Licensed under the {}",
+    "Released under the {}",
+    "Available under the {}",
+    "Distributed under the terms of the {}",
+)
 
 # The headers and opening terms that the licences themselves prescribe.
 _GNU_HEADER = """This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU

@@ -35,6 +35,12 @@ CUES = (
     r"|gpl|\bcc0|\bcc[ -]by"
 )
 
+# Words for what is licensed, and the like, which say nothing about the terms.
+_NEUTRAL = frozenset(
+    """a an are article code content document documentation file files is its library page program project site
+    software text the these this work""".split()
+)
+
 _CUE = re.compile(CUES, re.I)
 _TERM = re.compile(r"\d+(?:\.\d+)*|[^\W\d_]+")
 _SPELLING = re.compile(r"v(?=\.? ?\d)|(?<=\d)\.0\b")
@@ -52,7 +58,8 @@ class Match(NamedTuple):
 
 def _terms(text: str) -> Counter[str]:
     """Words and version numbers, with 'v3', '3.0' and '3' alike, and 'licence' as 'license'."""
-    return Counter(_TERM.findall(_SPELLING.sub(" ", text.lower().replace("licenc", "licens"))))
+    terms = _TERM.findall(_SPELLING.sub(" ", text.lower().replace("licenc", "licens")))
+    return Counter(term for term in terms if term not in _NEUTRAL)
 
 
 def passages(text: str) -> Iterator[str]:
