@@ -15,7 +15,11 @@ import numpy as np
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """The number and depth of trees, the share of each step that is taken, and what keeps leaves from overfitting."""
+    """The number and depth of trees, the share of each step that is taken, and what keeps leaves from overfitting.
+
+    Each tree sees a random ``feature_share`` of the features. Otherwise, of several that separate the examples
+    equally well, one would be used alone, even if it does so by luck.
+    """
 
     trees: int = 60
     depth: int = 4
@@ -23,6 +27,8 @@ class BoostingSettings:
     ridge: float = 1.0
     min_leaf_rows: int = 2
     min_gain: float = 0.01
+    feature_share: float = 0.6
+    seed: int = 42
 
 
 @dataclass(frozen=True)
@@ -62,11 +68,15 @@ class _Grower:
         self.order = np.argsort(self.columns, axis=1, kind="stable")
         self.bias = float(np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1)))
         self.log_odds = np.full(len(labels), self.bias)
+        self.random = np.random.default_rng(settings.seed)
+        self.is_open = np.ones_like(self.directions, bool)
         self.nodes: list[tuple[int, float, int, float] | None] = []
 
     def add_tree(self) -> int:
         predicted = _logistic(self.log_odds)
         slopes = np.stack([predicted - self.labels, predicted * (1 - predicted)])
+        count = len(self.columns)
+        self.is_open[:, 0] = self.random.permutation(count) < self.settings.feature_share * count
         root = len(self.nodes)
         self.nodes.append(None)
         self._grow(root, self.order, slopes, (-np.inf, np.inf), self.settings.depth)
@@ -86,7 +96,7 @@ class _Grower:
             low, low_saved = self._step(before, bounds)
             high, high_saved = self._step(total[:, None, None] - before, bounds)
             smaller_side = np.minimum(np.arange(1, rows), np.arange(rows - 1, 0, -1))
-            allowed = (values[:, 1:] > values[:, :-1]) & (smaller_side >= self.settings.min_leaf_rows)
+            allowed = self.is_open & (values[:, 1:] > values[:, :-1]) & (smaller_side >= self.settings.min_leaf_rows)
             gains = np.where(allowed & (self.directions * (high - low) >= 0), low_saved + high_saved - saved, 0)
             feature, cut = np.unravel_index(gains.argmax(), gains.shape)
             if gains[feature, cut] > self.settings.min_gain:
