@@ -19,11 +19,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlens.execution import pin
+from cohortlens.execution import broadcast_if_small, pin
 from cohortlens.llm.batches import Batches, map_batches, offsets_of
 from cohortlens.llm.components import connected_components, spanning_forest
 from cohortlens.llm.projection_forest import Forest, ForestSettings
-from cohortlens.llm.rows import bounded_sample, broadcast_if_small
+from cohortlens.llm.rows import bounded_sample
 from cohortlens.operators.rollup import join_summary, summarise
 
 PIVOT_SAMPLE = 2048

@@ -18,9 +18,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlens.execution import pin
+from cohortlens.execution import broadcast_if_small, pin
 from cohortlens.llm.batches import Batches, look_up, map_batches, offsets_of, ranges, slices, text_bytes
-from cohortlens.llm.rows import broadcast_if_small
 from cohortlens.operators.reshape import union_all
 from cohortlens.operators.rollup import summarise
 

@@ -18,11 +18,11 @@ import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlens.execution import pin
+from cohortlens.execution import broadcast_if_small, pin
 from cohortlens.llm import kneser_ney
 from cohortlens.llm.batches import Batches, look_up, map_batches, offsets_of, slices, text_bytes
 from cohortlens.llm.kneser_ney import MODEL_KEY, MODEL_KEY_SCHEMA
-from cohortlens.llm.rows import DOCUMENT_KEY, broadcast_if_small, join_verdicts, text_hash
+from cohortlens.llm.rows import DOCUMENT_KEY, join_verdicts, text_hash
 from cohortlens.operators.rollup import summarise
 
 _BLOCK = [*MODEL_KEY, "block"]
@@ -172,4 +172,4 @@ def classify(
 def drop_improbable(docs: DataFrame, trusted: DataFrame, order: int = 5, cutoff: Cutoff = Cutoff()) -> DataFrame:
     """The whole rows of ``docs`` that :func:`classify` keeps."""
     rejected = pin(classify(docs, trusted, order, cutoff).where("NOT kept").select(*DOCUMENT_KEY))
-    return join_verdicts(docs, broadcast_if_small(rejected), "left_anti")
+    return join_verdicts(docs(rejected), "left_anti")

@@ -11,6 +11,7 @@ from cohortlens.execution import scratch_folder, spread
 from cohortlens.functions.literals import from_records
 from cohortlens.llm import extraction, mixing, perplexity, quality_rules, recipe, simhash
 from cohortlens.llm.embedding_dedup import near_duplicate_vectors
+from cohortlens.llm.licenses import scan_licenses
 from cohortlens.llm.tables import read_corpus_table, trusted_ids
 from cohortlens.llm.token_store import write_token_store
 from cohortlens.llm.tokens import tokenizer_file
@@ -57,6 +58,11 @@ def packed_sequences(
     return recipe.sequence_layout(read_corpus_table(spark, source, "documents"), tokenizers, output)
 
 
+def file_licenses(spark: SparkSession, source: Source) -> DataFrame:
+    """Give every row of ``files`` its own licence, or that of its nearest folder with a licence file."""
+    return scan_licenses(spread(read_corpus_table(spark, source, "files")))
+
+
 def token_store_digest(
     spark: SparkSession, source: Source, output: str | None = None, tokenizers: str | None = None
 ) -> DataFrame:

@@ -12,9 +12,6 @@ from cohortlens.operators.ranking import sample_rows
 
 SEED = 42
 
-# A table of a few short columns and so many rows takes some tens of megabytes as a hash table.
-BROADCAST_ROWS = 1_000_000
-
 # An id may be null or used twice, so a verdict finds its document by the id and a hash of the text.
 DOCUMENT_KEY = ("doc_id", "text_hash")
 
@@ -34,11 +31,6 @@ def uniform(seed: int, *keys: str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *keys), 11) / float(2**53)
 
 
-def broadcast_if_small(df: DataFrame) -> DataFrame:
-    """Count a narrow scan or pinned table and mark it for broadcast if it is small. Otherwise a join shuffles it."""
-    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
-
-
 def bounded_sample(df: DataFrame, key: str, size: int) -> DataFrame:
     """At most ``size`` rows, chosen by a hash of ``key``. All tasks together send on about twice as many."""
     share = (2 * size + 100) / max(df.count(), 1)

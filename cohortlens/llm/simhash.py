@@ -21,10 +21,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from cohortlens.execution import pin
+from cohortlens.execution import broadcast_if_small, pin
 from cohortlens.llm.batches import Batches, map_batches, slices, text_bytes, whole_groups
 from cohortlens.llm.components import LINK_SCHEMA, LINKS_IN_MEMORY, connected_components, spanning_forest
-from cohortlens.llm.rows import DOCUMENT_KEY, broadcast_if_small, join_verdicts, private_name, text_hash
+from cohortlens.llm.rows import DOCUMENT_KEY, join_verdicts, private_name, text_hash
 from cohortlens.operators.ranking import top_k_per_group
 from cohortlens.operators.reshape import union_all
 from cohortlens.operators.rollup import join_summary, summarise

@@ -8,9 +8,11 @@ from cohortlens.sources.tables import Source, locate
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
+    "files": "doc_id bigint, path string, text string",
     "labels": "doc_id bigint, quality bigint",
     "pages": "page_id bigint, url string, html string",
 }
+TABLES = (*SCHEMAS, "embeddings")
 
 
 def read_corpus_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
