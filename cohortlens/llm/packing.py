@@ -7,6 +7,8 @@ trainer draws batches from. Nothing is padded or dropped, and no sequence holds
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -21,6 +23,13 @@ from cohortlens.sources.commits import CommitLog
 MAX_LENGTH = 1024
 
 
+class Packed(NamedTuple):
+    """The written pieces with their ids, and their places. A piece is known by document, start and checksum."""
+
+    buckets: DataFrame
+    layout: DataFrame
+
+
 def binary_pieces(doc_tokens: np.ndarray, max_length: int) -> tuple[np.ndarray, np.ndarray]:
     """For every piece in order, the position of its document and its length."""
     sizes = max_length >> np.arange(max_length.bit_length())
@@ -61,17 +70,24 @@ def decompose(docs: DataFrame, tokenizer_path: str, end_id: int, max_length: int
 
 
 def bucket_sequences(pieces: DataFrame) -> DataFrame:
-    """Add ``sequence_id``, counted from 0 so that each bucket is one run of numbers, and ``offset``, always 0.
+    """The layout: each piece without its ids, with its ``sequence_id`` and its ``offset`` there, which is always 0.
 
-    Longer buckets come first, and inside one the order is by document and start, whatever the storage order.
-    A bucket is numbered in slices, so no task holds it whole. Drop ``ids`` first if only the layout is wanted.
+    Sequences are counted from 0, each bucket being one run of numbers. Longer buckets come first, and inside one the
+    order is by document and start, whatever the storage order. They are numbered in slices, so no task holds a bucket.
     """
     order = [F.desc("length"), "doc_id", "start", "ids_crc32", "doc_tokens"]
-    return number_rows(pin(pieces), order, name="sequence_id", start=0).withColumn("offset", F.lit(0).cast("bigint"))
+    numbered = number_rows(pin(pieces.drop("ids")), order, name="sequence_id", start=0)
+    return numbered.withColumn("offset", F.lit(0).cast("bigint"))
+
 
+def write_buckets(pieces: DataFrame, output: str) -> Packed:
+    """Write the pieces, one Parquet folder per length, and their layout, all or nothing, in a new commit.
 
-def write_buckets(sequences: DataFrame, output: str) -> DataFrame:
-    """Write one Parquet folder per length, all or nothing, in a new commit under ``output``, and read them back."""
-    with CommitLog(sequences.sparkSession, output).commit() as commit:
-        sequences.sortWithinPartitions("length", "sequence_id").write.partitionBy("length").parquet(commit.folder)
-    return sequences.sparkSession.read.schema(sequences.schema).parquet(commit.folder).select(*sequences.columns)
+    The ids go straight from the tasks that cut them into the files. Only the layout is shuffled.
+    """
+    spark = pieces.sparkSession
+    with CommitLog(spark, output).commit() as commit:
+        pieces.write.partitionBy("length").parquet(f"{commit.folder}/buckets")
+        buckets = spark.read.schema(pieces.schema).parquet(f"{commit.folder}/buckets")
+        bucket_sequences(buckets).write.parquet(f"{commit.folder}/layout")
+    return Packed(buckets, spark.read.parquet(f"{commit.folder}/layout"))

@@ -58,12 +58,10 @@ def language_mixture(
 
 
 def sequence_layout(docs: DataFrame, tokenizers: str | None = None, output: str | None = None) -> DataFrame:
-    """Where each piece of ``docs`` goes. With ``output``, the sequences' ids are written there and it is read back."""
+    """Where each piece of ``docs`` goes. With ``output``, that and the sequences' ids are written there."""
     pieces = packing.decompose(spread(docs), tokenizer_file(PACKING_TOKENIZER, tokenizers), PACKING_END_ID)
-    sequences = packing.bucket_sequences(pieces if output else pieces.drop("ids"))
-    if output:
-        sequences = packing.write_buckets(sequences, output)
-    return sequences.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+    layout = packing.write_buckets(pieces, output).layout if output else packing.bucket_sequences(pieces)
+    return layout.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 
 def filter_by_perplexity(spark: SparkSession, docs: DataFrame, source: Source) -> DataFrame:

@@ -26,7 +26,7 @@ REMEMBERED_WORDS = 2_000_000
 _WORDS_AT_ONCE = 5000
 _PROBES = [
     "It's 12.5, isn't it?  Yes...\n\n  No,   \n\ta.b,'s \n",
-    "ΣΑΣ. é ́x, 漢字　 。 🙂 a  \n b ",
+    "ΣΑΣ. é ́x, 漢字　 。 🙂 a  \n b  ",
     " a \n b ",
     "A.",
 ]

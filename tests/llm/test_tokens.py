@@ -63,12 +63,14 @@ def test_written_buckets_hold_every_id_once(spark, scattered, tmp_path):
             start += length
 
     pieces = packing.decompose(with_clashing_columns(documents(spark, rows)), tokenizer_file(BYTES), end_id=0)
-    stored = packing.write_buckets(packing.bucket_sequences(pieces), str(tmp_path)).orderBy("sequence_id").collect()
+    buckets, layout = packing.write_buckets(pieces, str(tmp_path))
+    stored, places = buckets.collect(), layout.orderBy("sequence_id").collect()
     assert Counter((row.doc_id, row.start, row.doc_tokens, tuple(unpack(row.ids))) for row in stored) == expected
-    assert [row.sequence_id for row in stored] == list(range(len(stored)))
-    assert [row.length for row in stored] == sorted((len(row.ids) // 4 for row in stored), reverse=True)
-    assert all((row.offset, row.ids_crc32) == (0, zlib.crc32(row.ids)) for row in stored)
-    assert {folder.name for folder in tmp_path.glob("*/length=*")} == {f"length={row.length}" for row in stored}
+    digests = Counter((row.doc_id, row.start, len(row.ids) // 4, zlib.crc32(row.ids)) for row in stored)
+    assert Counter((row.doc_id, row.start, row.length, row.ids_crc32) for row in places) == digests
+    assert [(row.sequence_id, row.offset) for row in places] == [(number, 0) for number in range(len(stored))]
+    assert [row.length for row in places] == sorted((row.length for row in stored), reverse=True)
+    assert {folder.name for folder in tmp_path.glob("*/buckets/length=*")} == {f"length={row.length}" for row in stored}
 
 
 def test_sequence_numbers_ignore_storage_order_and_cutting_needs_no_shuffle(spark):
