@@ -6,10 +6,15 @@ from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """One wording of a licence. A ``fallback`` counts only in a file where no other template is found."""
+    """One wording of a licence.
+
+    Notices of different licences can be alike but for a name or version, so a passage must have all the ``required``
+    words. A ``fallback`` counts only in a file where no other template is found.
+    """
 
     license: str
     text: str
+    required: str = ""
     fallback: bool = False
 
 
@@ -82,15 +87,16 @@ _WORDINGS = {
         MPL was not distributed with this file, You can obtain one at""",
     "Unlicense": "This is free and unencumbered software released into the public domain.",
 }
+_VERSIONS = {"Apache-2.0": "Apache 2.0", "MPL-2.0": "Mozilla 2.0"}
 
 TEMPLATES = (
-    *(Template(key, phrase.format(name)) for key, names in _NAMES.items() for name in names for phrase in _PHRASES),
-    *(Template(key, f"SPDX-License-Identifier: {key}") for key in _NAMES),
-    *(Template(key, text) for key, text in _WORDINGS.items()),
+    *(Template(key, form.format(name), name) for key, names in _NAMES.items() for name in names for form in _PHRASES),
+    *(Template(key, f"SPDX-License-Identifier: {key}", key) for key in _NAMES),
+    *(Template(key, text, _VERSIONS.get(key, "")) for key, text in _WORDINGS.items()),
     *(
-        Template(key, text.format(work=work, name=name, version=version, date=date))
+        Template(key, text.format(work=work, name=name, version=version, date=date), f"{name} {version}")
         for key, work, name, version, date in _GNU_LICENSES
         for text in (_GNU_HEADER, "GNU {name} Public License Version {version}, {date}")
     ),
-    Template("LicenseRef-Proprietary", "All rights reserved.", fallback=True),
+    Template("LicenseRef-Proprietary", "All rights reserved.", "rights reserved", fallback=True),
 )

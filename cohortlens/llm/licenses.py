@@ -82,6 +82,7 @@ class TemplateIndex:
 
     def __init__(self, templates: Sequence[Template]):
         self._templates = list(templates)
+        self._required = [set(_terms(template.required)) for template in templates]
         counted = [_terms(template.text) for template in templates]
         self._frequencies = Counter(term for terms in counted for term in terms)
         postings = defaultdict(list)
@@ -112,10 +113,11 @@ class TemplateIndex:
         """The best match of any passage, the earliest among equals."""
         matches = []
         for passage in dict.fromkeys(passages(text)):
-            cosines = self.similarities(passage)
-            if (similarity := round(float(cosines.max(initial=0)), 9)) >= min_similarity:
-                template = self._templates[cosines.argmax()]
-                matches.append(Match(not template.fallback, similarity, template.license))
+            cosines = self.similarities(passage).round(9)
+            for number in np.flatnonzero(cosines >= min_similarity):
+                if self._required[number] <= _terms(passage).keys():
+                    template = self._templates[number]
+                    matches.append(Match(not template.fallback, float(cosines[number]), template.license))
         return max(matches, key=lambda match: match[:2], default=None)
 
 

@@ -40,6 +40,8 @@ int main() { return 0; }"""
         ("(c) Nobody. All rights reserved.", "LicenseRef-Proprietary"),
         ("She lost her driving license in Boston, near MIT.", None),
         ("See the license.", None),
+        ("Distributed under the terms of this License.", None),
+        (GPL_2_HEADER.replace("version 2", "version 1").replace("All rights reserved.", ""), None),
         ("Licensed under the Frobnicator License.", None),
         (prose(5), None),
     ],
