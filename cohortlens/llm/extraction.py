@@ -11,7 +11,7 @@ Training adds up a bounded table of counts, and extraction is one pass over the
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from itertools import accumulate
 from typing import NamedTuple
@@ -93,13 +93,21 @@ def _landmark_of(tokens: Sequence[Token]) -> tuple[int, Landmark]:
     return min(credible, key=lambda found: (found[0], -found[1]), default=(0, Landmark.NONE))
 
 
+def _block_starts(tokens: Iterable[Token]) -> Iterator[bool]:
+    """Whether each token is a block's tag, or the second of two line breaks. A single one is only white space."""
+    after_break = False
+    for token in tokens:
+        yield token.tag in BLOCKS or (token.tag == "br" and after_break)
+        after_break = token.tag == "br" or (after_break and not token.text.strip())
+
+
 class Page:
     """A page's tokens with their ``features``, their ``sizes`` (a run's words, or one tag) and their ``blocks``."""
 
     def __init__(self, markup: str | None):
         tokens = list(tokenize(markup or ""))
         self._doubts, self.landmark = _landmark_of(tokens)
-        numbered = zip(accumulate(token.tag in BLOCKS for token in tokens), tokens)
+        numbered = zip(accumulate(_block_starts(tokens)), tokens)
         kept = [(block, token, zone) for block, token in numbered if (zone := self._zone(token.context))]
         self.blocks = [block for block, _, _ in kept]
         self.sizes = [1 if token.tag else len(token.text.split()) for _, token, _ in kept]

@@ -60,6 +60,7 @@ def test_learned_weights_find_the_text_of_unseen_unmarked_pages(spark, weights,
     ("html", "text"),
     [
         ("plain  text", "plain text"),
+        ("<main>one<br>two<br/> <br/>three</main>", "one two\n\nthree"),
         ("<p>a &amp;&lt;b&gt; &#233;&#x1F642; &amp;amp; 1 < 2</p>", "a &<b> é🙂 &amp; 1 < 2"),
         ("<ARTICLE><H1> T </H1><p><b>un<i>closed<br>line<p>\n next\t one </ARTICLE>", "T\n\nunclosed line\n\nnext one"),
         ('<title>no</title><script>x="</p>"</script><style>p{}</style><!-- <p>no --><p title="a>b">yes', "yes"),
