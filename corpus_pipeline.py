@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortlens.cli import main
 from cohortlens.llm import recipe
+from cohortlens.llm.tables import TABLES
 
 STAGES = [
     ("quality_classifier", recipe.filter_by_perplexity),
@@ -18,3 +20,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply the stages to the folder's documents, and publish each one's result under ``output`` or as scratch."""
     return recipe.run_stages(spark, sf_dir, STAGES, output)
+
+
+if __name__ == "__main__":
+    main(known={"pipeline": run}, tables=TABLES, program="corpus_pipeline.py")
