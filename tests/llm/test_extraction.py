@@ -74,7 +74,7 @@ def test_learned_weights_find_the_text_of_unseen_unmarked_pages(spark, weights,
             <div>Tags</div></main><div class="sidebar"><article>Teaser</article></div>""",
             "Title\n\nOne.\n\na\n\nb\n\nEnd.",
         ),
-        ('<form><div class="has-sidebar"><div class="post"><p>Wrapped</p></div><p class="side">no</div></form>', "Wrapped"),
+        ('<form><div class="has-sidebar"><div class="post"><p>Wrapped</div><p class="side">no</div></form>', "Wrapped"),
         ("<article><table><tr><td>1<td>2</table><p>cut off <a href='x", "1\n\n2\n\ncut off"),
     ],
 )

@@ -35,7 +35,8 @@ def test_groups_are_never_parted(keys, size):
 
 def test_components_of_a_long_chain_a_hub_and_odd_links(spark, scattered):
     chain = random.Random(1).sample(range(-150, 150), 300)
-    links = [*pairwise(chain), *((5000, spoke) for spoke in range(1000, 1500)), (7000, 7001), (7001, 7000), (8000, 8000)]
+    hub = [(5000, spoke) for spoke in range(1000, 1500)]
+    links = [*pairwise(chain), *hub, (7000, 7001), (7001, 7000), (8000, 8000)]
     roots = components({node for link in links for node in link}, links)
     found = connected_components(frame(spark, [*links, (None, 3)], LINK_SCHEMA))
     assert Counter(map(tuple, found.collect())) == Counter((node, root) for node, root in roots.items() if node != root)

@@ -5,7 +5,6 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from cohortlens.llm import kneser_ney, perplexity
 from tests.llm.corpus import documents, frame, junk, odd_rows, prose, with_clashing_columns
@@ -54,7 +53,7 @@ def test_perplexities_equal_the_textbook_model_of_the_other_fold(spark, scattere
     training = documents(spark, [(n, prose(n, 90, lang), lang) for n in range(14) for lang in ("en", "el")])
     scored = [(n, (junk if n % 5 == 0 else prose)(n, 100, lang), lang) for n in range(90) for lang in ("en", "el")]
     docs = documents(spark, [*scored, (500, "🙂\x00"), (501, "a")])
-    folded = [df.select("doc_id", "lang", "text", F.xxhash64("text").bitwiseAND(1)).collect() for df in (training, docs)]
+    folded = [df.selectExpr("doc_id", "lang", "text", "xxhash64(text) & 1").collect() for df in (training, docs)]
     models = {
         (lang, fold): PlainModel([row.text for row in folded[0] if (row.lang, row[3]) == (lang, 1 - fold)], order)
         for lang in ("en", "el")
@@ -83,7 +82,8 @@ def test_the_text_is_shuffled_once(spark, tmp_path):
 
 
 def test_each_language_has_its_own_quantile(spark):
-    scores = [("en", float(n)) for n in range(1, 101)] + [("fi", 3.0)] * 5 + [("el", 2.0), ("en", None), ("en", math.inf)]
+    scores = [("en", float(n)) for n in range(1, 101)] + [("fi", 3.0)] * 5
+    scores += [("el", 2.0), ("en", None), ("en", math.inf)]
     cutoff = perplexity.Cutoff(quantile=0.9, margin=2)
     found = perplexity.thresholds(frame(spark, scores, "lang string, perplexity double"), cutoff)
     assert mapping(found, "lang", "threshold") == pytest.approx({"en": 180, "fi": 6}, rel=0.0011)

@@ -27,7 +27,8 @@ def write_corpus(spark, folder, **tables):
 @pytest.fixture(scope="module")
 def planted(spark, tmp_path_factory):
     """Prose below 300, junk from 300, stuttering from 400, and from 500 copies and near copies of one text."""
-    rows = [(n, prose(n + 10, lang=lang), lang, "web" if n % 5 else "book") for n, lang in enumerate(["en", "en", "fi"] * 100)]
+    languages = enumerate(["en", "en", "fi"] * 100)
+    rows = [(n, prose(n + 10, lang=lang), lang, "web" if n % 5 else "book") for n, lang in languages]
     rows += [(n, junk(n)) for n in range(300, 345)]
     rows += [(n, f"{prose(n, 12)} " * 10) for n in range(400, 410)]
     rows += [(n, prose(0, 3000) + " ly" * (n % 2)) for n in range(500, 520)] + odd_rows()
@@ -42,7 +43,8 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, planted, tmp_path):
     tables = [release.read(name) for name, _ in corpus_pipeline.STAGES[:-1]]
     assert all(table.columns == ["doc_id", "text", "lang", "source", "n_chars"] for table in tables)
 
-    scored, ruled, distinct, mixed = ([row.doc_id for row in table.where("doc_id BETWEEN 0 AND 999").collect()] for table in tables)
+    ordinary = (table.where("doc_id BETWEEN 0 AND 999") for table in tables)
+    scored, ruled, distinct, mixed = ([row.doc_id for row in table.collect()] for table in ordinary)
     assert sorted(scored) == [*range(300), *range(400, 410), *range(500, 520)]
     assert sorted(ruled) == [*range(300), *range(500, 520)]
     assert sorted(distinct) == [*range(300), 500]
@@ -76,7 +78,9 @@ def test_url_verdicts_equal_their_sql(spark, sample_tables):
         assert_same_rows(queries.url_verdicts(spark, sample_tables), connection.sql(sql.URL_VERDICTS).to_arrow_table())
 
 
-@pytest.mark.parametrize(("query", "caught"), [(queries.perplexity_verdicts, 0.6), (queries.quality_rule_verdicts, 0.95)])
+@pytest.mark.parametrize(
+    ("query", "caught"), [(queries.perplexity_verdicts, 0.6), (queries.quality_rule_verdicts, 0.95)]
+)
 def test_the_filters_agree_with_labels_that_they_have_not_seen(spark, sample_tables, tmp_path, query, caught):
     labels, texts = spark.read.parquet(f"{sample_tables}/labels.parquet"), f"{sample_tables}/documents.parquet"
     labels.where("doc_id % 3 > 0").write.parquet(f"{tmp_path}/labels")
@@ -88,6 +92,6 @@ def test_the_filters_agree_with_labels_that_they_have_not_seen(spark, sample_tab
 
 
 def test_the_command_line_lists_the_entry_points():
-    command = [sys.executable, "-m", "cohortlens.llm", "list"]
-    listed = subprocess.run(command, cwd=Path(corpus_pipeline.__file__).parent, capture_output=True, text=True, check=True)
+    command, top = [sys.executable, "-m", "cohortlens.llm", "list"], Path(corpus_pipeline.__file__).parent
+    listed = subprocess.run(command, cwd=top, capture_output=True, text=True, check=True)
     assert [line.split()[0] for line in listed.stdout.splitlines()] == list(public_functions(queries))

@@ -99,4 +99,5 @@ def test_scoring_all_rows_at_once_equals_walking_each_tree(noisy):
         return walk(model.left[node] + (row[model.feature[node]] > model.threshold[node]), row)
 
     rows = noisy[0][:50]
-    assert model.log_odds(rows) == pytest.approx([model.bias + sum(walk(root, row) for root in model.roots) for row in rows])
+    walked = [model.bias + sum(walk(root, row) for root in model.roots) for row in rows]
+    assert model.log_odds(rows) == pytest.approx(walked)

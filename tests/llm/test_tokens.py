@@ -21,7 +21,9 @@ from tests.llm.corpus import documents, odd_rows, plain_ids, prose, unpack, with
 from tests.support import physical_plan
 
 BYTES, WORDS = "byte_bpe_50k.json", "word_bpe_49k.json"
-PARTS = [*"aZ9 \n\t\r.,'!é×Σİ漢🙂\x00\x1c\x7f\x85\u00a0\u0301\u1680\u2003\u2028\u3000", "'s", "  ", " the", "<|endoftext|>"]
+PARTS = [*"aZ9 \n\t\r.,'!é×Σİ漢🙂\x00\x1c\x7f\x85\u00a0\u0301\u1680\u2003\u2028\u3000"]
+PARTS += ["'s", "  ", " the", "<|endoftext|>"]
+REPEATED_PATTERNS = st.tuples(st.lists(st.integers(0, 4), max_size=5), st.integers(1, 400))
 
 
 @cache
@@ -83,7 +85,7 @@ def test_sequence_numbers_ignore_storage_order_and_cutting_needs_no_shuffle(spar
 
 
 @settings(deadline=None)
-@given(st.lists(st.tuples(st.lists(st.integers(0, 4), max_size=5), st.integers(1, 400)), max_size=8), st.booleans(), st.data())
+@given(st.lists(REPEATED_PATTERNS, max_size=8), st.booleans(), st.data())
 def test_a_grammar_gives_back_all_ids_and_any_range(runs, wide, data):
     ids = [value * (40_000 if wide else 1) for pattern, times in runs for value in pattern * times]
     grammar = Grammar.from_bytes(compress(np.array(ids, np.uint32)).to_bytes())

@@ -54,7 +54,8 @@ def test_many_nested_rules_across_slices(spark):
         return host, path, *max(fits, default=(None, "block"))[-2:]
 
     pages = frame(spark, [(n, f"http://{host}{path}") for n, (host, path) in enumerate(places)], PAGES)
-    given = [(verdict, host.upper(), path or None) for verdict, host, path in rules] + [(None, "a", ""), ("block", None, "")]
+    given = [(verdict, host.upper(), path or None) for verdict, host, path in rules]
+    given += [(None, "a", ""), ("block", None, "")]
     found = judge_urls(pages, frame(spark, given, URL_RULE_SCHEMA), default="block")
     assert sorted(found.collect()) == [(n, *decide(*where)) for n, where in enumerate(places)]
 
