@@ -20,7 +20,7 @@ def spearman(left, right):
 @pytest.mark.parametrize("source", ["sample_tables", "awkward_tables", "empty_tables"])
 def test_standard_and_equal_weights(spark, request, source):
     tables = request.getfixturevalue(source)
-    passing = f"SELECT player_id, percentile AS passing FROM ({sql.POSITION_PERCENTILES}) WHERE metric = 'pass_accuracy'"
+    passing = f"SELECT player_id, percentile passing FROM ({sql.POSITION_PERCENTILES}) WHERE metric = 'pass_accuracy'"
     rating = f"SELECT player_id, tournament_rating AS rating FROM ({sql.PLAYER_ROLLUP})"
     scores, passing, rating = (run_sql(tables, part).to_pandas() for part in (sql.PLAYER_VALUE_SCORES, passing, rating))
     players = scores.merge(passing).merge(rating).rename(columns={"value_score": "standard"})
@@ -44,7 +44,8 @@ def test_standard_and_equal_weights(spark, request, source):
 def test_own_weights_against_own_ratings(spark, tmp_path):
     lines = [("a", 0, 3), ("b", 1, 2), ("c", 2, 1), ("unrated", 3, 0)]
     rows = [{"player_id": key, "goals": goals, "tackles": tackles} for key, goals, tackles in lines]
-    tables = write_tables(tmp_path, appearances=numbered([{**row, "position": "Forward", "minutes_played": 90} for row in rows]))
+    rows = [{**row, "position": "Forward", "minutes_played": 90} for row in rows]
+    tables = write_tables(tmp_path, appearances=numbered(rows))
     sets = {"goals": {"Forward": {"goals_p90": 1}}, "tackles": {"Forward": {"tackles_p90": 0.5}}}
     ratings = spark.createDataFrame(pd.DataFrame({"player_id": list("abbcc"), "rating": [1, 0, 4, 3, np.inf]}))
 

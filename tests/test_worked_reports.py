@@ -24,14 +24,14 @@ def ordered(df, *keys):
 @pytest.fixture(scope="module")
 def event(tmp_path_factory):
     gate, tier = "member_id gate_name zone", "member_id tier_name face_value gate_id"
-    sponsor = "member_id sponsor_name category sponsorship_tier"
+    sponsor, department = "member_id sponsor_name category sponsorship_tier", "member_id department_name"
     dimensions = [
         *table(gate, (1, "A", "N"), (2, "A", "S"), (3, "B" * 21, ""), mart_table="dim_gate", max_capacity_per_hour=9),
         *table(tier, (10, "Club", D("99999999.99"), 1), (11, "Box", D("1e8"), 20), mart_table="dim_ticket_tier"),
         *table(sponsor, (20, "Zip", "Cars", "Gold"), (21, "Zip", "Cars", "Gold"), mart_table="dim_sponsor"),
         *table(sponsor, (22, "ace", "Food", "Gold"), (23, None, "Food", "Gold"), mart_table="dim_sponsor"),
         *table(sponsor, (24, "Idle", "Food", "Gold"), (25, "Blank", "Food", "Gold"), mart_table="dim_sponsor"),
-        *table("member_id department_name", (30, "Gates"), (31, "Bar"), mart_table="dim_department", department_group="Ops"),
+        *table(department, (30, "Gates"), (31, "Bar"), mart_table="dim_department", department_group="Ops"),
         *table("member_id vendor_name", (40, "V"), mart_table="dim_vendor", vendor_category="", contract_amount=D(1)),
     ]
     entries = [(1, 1, 100, D(2)), (1, 1, 100, D(2)), (2, 1, 300, D(6)), (3, 1, 600, None), (4, 99, 5, D(1000))]
@@ -39,6 +39,8 @@ def event(tmp_path_factory):
     incidents += [(4, 1, "Fall", None), (5, 2, "Theft", D(5)), (6, 2, "Fight", D(5)), (7, 3, "Fall", None)]
     crews = [(1, 30, 40, 3, D("1.25")), (1, 30, 40, 3, D("1.25")), (2, 30, 40, 1, D(2)), (3, 31, 40, None, D(2))]
     deals = [(5, 20, D(70)), (5, 20, D(70)), (6, 21, D(-20)), (7, 22, D(50)), (8, 23, D(50)), (9, 25, None)]
+    deals += [(10, 1, D(9)), (11, 1, D(9))]
+    ticket, snack = "record_id tier_id quantity_sold gross_revenue", "record_id gate_id category units_sold revenue"
     return write_tables(
         tmp_path_factory.mktemp("event"),
         ops_dimensions=dimensions,
@@ -47,9 +49,9 @@ def event(tmp_path_factory):
             "incident_id gate_id incident_type response_time_minutes", *incidents, severity="Low", incident_hour=9
         ),
         ops_revenue=[
-            *table("record_id tier_id", (1, 10), (2, 11), mart_table="fact_ticket_sales", quantity_sold=1, gross_revenue=D(8)),
-            *table("record_id revenue", (3, D("2.50")), mart_table="fact_concessions_sales", gate_id=2, category="", units_sold=1),
-            *table("record_id sponsor_id amount", *deals, (10, 1, D(9)), (11, 1, D(9)), mart_table="fact_sponsorship_revenue", revenue_category=""),
+            *table(ticket, (1, 10, 1, D(8)), (2, 11, 1, D(8)), mart_table="fact_ticket_sales"),
+            *table(snack, (3, 2, "", 1, D("2.50")), mart_table="fact_concessions_sales"),
+            *table("record_id sponsor_id amount", *deals, mart_table="fact_sponsorship_revenue", revenue_category=""),
             {"record_id": 12, "mart_table": "fact_staffing_cost"},
         ],
         ops_costs=table(
@@ -148,7 +150,8 @@ def test_standings_rankings(spark, tmp_path):
     rates = dict(zip("abcdefghijkl", [0.9, 0.9, 0.8, 0.7, 0.6, 0.5, 0.4, 0.3, 0.2, 0.1, 0.1, 0.0]))
     entries = [({"id": key}, [("winPercent", rate), ("pointsAgainst", int(key < "l"))]) for key, rate in rates.items()]
     teams = {"sports": [{"leagues": [{"teams": [{"team": {"id": key}} for key in (*rates, "unranked")]}]}]}
-    ranked = service.standings_rankings(spark, responses(tmp_path, ("teams", 0, teams), ("standings", 0, standings(*entries))))
+    tables = responses(tmp_path, ("teams", 0, teams), ("standings", 0, standings(*entries)))
+    ranked = service.standings_rankings(spark, tables)
     assert ordered(ranked.select("team_id", "win_pct_rank", "point_diff", "point_diff_rank", "top_ten"), "team_id") == [
         *((key, rank, -1, 2, True) for key, rank in zip("abcdefghijk", [1, 1, 3, 4, 5, 6, 7, 8, 9, 10, 10])),
         ("l", 12, 0, 1, False),
