@@ -12,26 +12,32 @@ gain in links and a spanning forest. Large groups of copies are dealt with in th
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlens.execution import broadcast_if_small, pin
-from cohortlens.llm.batches import Batches, map_batches, offsets_of
+from cohortlens.execution import broadcast_if_small, pin, spread
+from cohortlens.llm.batches import Batches, map_batches
 from cohortlens.llm.components import connected_components, spanning_forest
 from cohortlens.llm.projection_forest import Forest, ForestSettings
 from cohortlens.llm.rows import bounded_sample
+from cohortlens.operators.reshape import union_all
 from cohortlens.operators.rollup import join_summary, summarise
 
 PIVOT_SAMPLE = 2048
 
+# Every tree shuffles all vectors. A pass of so many trees is pinned before the next, so its shuffle files can go.
+TREES_PER_PASS = 8
+
 _MIN_SAMPLED_CLIQUE = 4
 _NO_CLIQUE = -1
 _LEAF = ["dimensions", "leaf"]
-_ROWS_AT_ONCE = 256
+_ROUTED_AT_ONCE = 2048
+_COMPARED_AT_ONCE = 512
 _GAIN_SCHEMA = "node bigint, root bigint, gained bigint"
 _COMPARABLE = "forall(embedding, x -> abs(x) < double('inf')) AND exists(embedding, x -> x != 0)"
 
@@ -43,58 +49,70 @@ def _units(embeddings: pa.Array) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _by_dimensions(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    lengths = batch["embedding"].value_lengths().to_numpy()
-    for length in np.unique(lengths):
-        rows = batch.filter(lengths == length)
-        yield rows, _units(rows["embedding"])
+def _by_dimensions(
+    batches: Iterable[pa.RecordBatch], size: int = _ROUTED_AT_ONCE
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """At most ``size`` rows at a time whose vectors have one length, with their unit vectors."""
+    for batch in (whole[start : start + size] for whole in batches for start in range(0, len(whole), size)):
+        lengths = batch["embedding"].value_lengths().to_numpy()
+        for length in np.unique(lengths):
+            rows = batch.filter(lengths == length)
+            yield rows, _units(rows["embedding"])
 
 
 def _pivots(sample: pa.Table, closeness: float) -> dict[int, np.ndarray]:
     """By number of dimensions, the centres of the sample's tight groups, largest first."""
     pivots = {}
-    for batch in sample.combine_chunks().to_batches():
-        for _, units in _by_dimensions(batch):
-            close, centres = units @ units.T >= closeness, []
-            degrees = close.sum(axis=1)
-            while degrees.max() >= _MIN_SAMPLED_CLIQUE:
-                members = close[degrees.argmax()].copy()
-                centres.append(units[members].sum(axis=0))
-                degrees -= close[:, members].sum(axis=1)
-                close[:, members] = False
-            if centres:
-                pivots[units.shape[1]] = np.array(centres) / np.linalg.norm(centres, axis=1, keepdims=True)
+    for _, units in _by_dimensions(sample.combine_chunks().to_batches(), max(len(sample), 1)):
+        close, centres = units @ units.T >= closeness, []
+        degrees = close.sum(axis=1)
+        while degrees.max() >= _MIN_SAMPLED_CLIQUE:
+            members = close[degrees.argmax()].copy()
+            centres.append(units[members].sum(axis=0))
+            degrees -= close[:, members].sum(axis=1)
+            close[:, members] = False
+        if centres:
+            pivots[units.shape[1]] = np.array(centres) / np.linalg.norm(centres, axis=1, keepdims=True)
     return pivots
 
 
-def _route(distinct: DataFrame, threshold: float, settings: ForestSettings, pivot_sample: int) -> DataFrame:
-    """Add each vector's ``clique`` and ``leaves``."""
-    forest = Forest.sized_for(distinct.count(), threshold, settings)
+def _with_cliques(distinct: DataFrame, threshold: float, pivot_sample: int) -> DataFrame:
+    """Add each vector's ``dimensions`` and its ``clique``: the first pivot within half the linking angle, if any."""
     closeness = math.cos(math.acos(threshold) / 2) + 1e-9
     pivots = _pivots(bounded_sample(distinct, "node", pivot_sample).toArrow(), closeness)
 
-    def route(batches: Batches) -> Batches:
-        for rows, units in (part for batch in batches for part in _by_dimensions(batch)):
+    def assign(batches: Batches) -> Batches:
+        for rows, units in _by_dimensions(batches):
             clique = np.full(len(units), _NO_CLIQUE)
             if units.shape[1] in pivots:
                 close = units @ pivots[units.shape[1]].T >= closeness
                 clique = np.where(close.any(axis=1), close.argmax(axis=1), clique)
-            leaves, counts = forest.route(units)
-            leaves = pa.ListArray.from_arrays(offsets_of(counts), leaves)
-            yield rows.append_column("clique", pa.array(clique)).append_column("leaves", leaves)
+            yield rows.append_column("clique", pa.array(clique))
+
+    schema = distinct.selectExpr("*", "bigint(NULL) AS clique").schema
+    return map_batches(distinct, assign, schema).withColumn("dimensions", F.size("embedding"))
 
-    schema = distinct.selectExpr("*", "bigint(NULL) AS clique", "array(bigint(NULL)) AS leaves").schema
-    return map_batches(distinct, route, schema).withColumn("dimensions", F.size("embedding"))
 
+def _in_leaves(points: DataFrame, forest: Forest, trees: Iterable[int], columns: list[str]) -> DataFrame:
+    """Each vector's ``columns``, once for every ``leaf`` that it reaches in these trees."""
+
+    def route(batches: Batches) -> Batches:
+        for rows, units in _by_dimensions(batches):
+            for tree in trees:
+                positions, leaves = forest.route(units, tree)
+                yield rows.select(columns).take(positions).append_column("leaf", pa.array(leaves))
 
-def _tiles(routed: DataFrame, leaf_size: int) -> DataFrame:
+    return map_batches(points, route, points.selectExpr(*columns, "bigint(NULL) AS leaf").schema)
+
+
+def _tiles(points: DataFrame, forest: Forest, trees: Iterable[int], leaf_size: int) -> DataFrame:
     """Each vector in each of its leaves, with its ``stripe``, once per tile of stripes ``low`` and ``high``.
 
     An ordinary leaf is one stripe. In a crowded one every clique has stripes of its own, which need not meet.
     """
-    members = routed.selectExpr("*", "explode(leaves) AS leaf")
     leaf, stripes = Window.partitionBy(*_LEAF), F.ceil(F.col("count") / leaf_size)
-    layout = members.groupBy(*_LEAF, "clique").count().select(
+    sizes = _in_leaves(points, forest, trees, ["dimensions", "clique"]).groupBy(*_LEAF, "clique").count()
+    layout = sizes.select(
         *_LEAF,
         "clique",
         F.sum("count").over(leaf).alias("rows"),
@@ -104,55 +122,40 @@ def _tiles(routed: DataFrame, leaf_size: int) -> DataFrame:
     )
     crowded = broadcast_if_small(pin(layout.where(F.col("rows") > 2 * leaf_size)))
     return (
-        members.join(crowded, [*_LEAF, "clique"], "left")
+        _in_leaves(points, forest, trees, points.columns)
+        .join(crowded, [*_LEAF, "clique"], "left")
         .withColumn("skipped", F.expr(f"IF(clique = {_NO_CLIQUE}, 0, stripes)"))
         .fillna({"stripes": 1, "earlier": 0, "all_stripes": 1, "skipped": 0})
         .where("all_stripes > skipped")
         .withColumn("stripe", F.expr("earlier + pmod(xxhash64(node), stripes)"))
         .withColumn("other", F.expr("explode(sequence(0, all_stripes - skipped - 1))"))
         .withColumn("other", F.expr("IF(other < earlier, other, other + skipped)"))
-        .selectExpr(*members.columns, "stripe", "least(stripe, other) AS low", "greatest(stripe, other) AS high")
+        .selectExpr(*points.columns, "leaf", "stripe", "least(stripe, other) AS low", "greatest(stripe, other) AS high")
     )
 
 
-def _first_meetings(left: np.ndarray, right: np.ndarray, leaves: pa.Array, leaf: int) -> np.ndarray:
-    """Which pairs of rows share no leaf before this one. Most that do are found at the left row's first leaves."""
-    names, codes = np.unique(leaves.flatten().to_numpy(), return_inverse=True)
-    counts, current = leaves.value_lengths().to_numpy(), np.searchsorted(names, leaf)
-    held = np.repeat(np.arange(len(counts)), counts) * len(names) + codes
-    is_first, pairs, places = np.zeros(len(left), bool), np.arange(len(left)), offsets_of(counts)[left]
-    while len(pairs):
-        wanted = right[pairs] * len(names) + codes[places]
-        shared = held[np.searchsorted(held, wanted)] == wanted
-        is_first[pairs[codes[places] == current]] = True
-        pairs, places = pairs[~shared], places[~shared] + 1
-    return is_first
-
-
-def _compare_tile(tile: pa.Table, threshold: float) -> pa.Table:
+def _compare_tile(tile: pa.Table, forest: Forest, threshold: float) -> pa.Table:
     node, weight, clique, stripe = (tile[name].to_numpy() for name in ("node", "weight", "clique", "stripe"))
     leaf, low, high = (tile[name][0].as_py() for name in ("leaf", "low", "high"))
-    units, leaves = _units(tile["embedding"].combine_chunks()), tile["leaves"].combine_chunks()
+    units = _units(tile["embedding"].combine_chunks())
     lower, upper = np.flatnonzero(stripe == low), np.flatnonzero(stripe == high)
     gained, roots = np.zeros(len(tile), np.int64), np.arange(len(tile))
-    for start in range(0, len(lower), _ROWS_AT_ONCE):
-        some, others = lower[start : start + _ROWS_AT_ONCE], upper[start if low == high else 0 :]
-        left, right = np.nonzero(units[some] @ units[others].T >= threshold)
+    for start in range(0, len(lower), _COMPARED_AT_ONCE):
+        some, others = lower[start : start + _COMPARED_AT_ONCE], upper[start if low == high else 0 :]
+        left, right = np.divmod(np.flatnonzero(units[some] @ units[others].T >= threshold), max(len(others), 1))
         left, right = some[left], others[right]
         wanted = ((left < right) | (low != high)) & ((clique[left] != clique[right]) | (clique[left] == _NO_CLIQUE))
-        if wanted.any():
-            wanted[wanted] = _first_meetings(left[wanted], right[wanted], leaves, leaf)
-            left, right = left[wanted], right[wanted]
-            np.add.at(gained, np.concatenate([left, right]), weight[np.concatenate([right, left])])
-            merged, into = spanning_forest(roots[left], roots[right])
-            roots[merged] = into
-            roots = roots[roots]
+        pairs = forest.meet_first_in(leaf, units, np.stack([left[wanted], right[wanted]]))
+        np.add.at(gained, pairs, weight[pairs[::-1]])
+        merged, into = spanning_forest(*roots[pairs])
+        roots[merged] = into
+        roots = roots[roots]
     return pa.table({"node": node, "root": node[roots], "gained": gained}).filter(gained > 0)
 
 
-def _clique_gains(routed: DataFrame) -> DataFrame:
+def _clique_gains(points: DataFrame) -> DataFrame:
     """The links inside cliques, of which there are fewer than sampled rows."""
-    members, clique = routed.where(F.col("clique") != _NO_CLIQUE), ["dimensions", "clique"]
+    members, clique = points.where(F.col("clique") != _NO_CLIQUE), ["dimensions", "clique"]
     cliques = summarise(members, clique, {"root": "min(node)", "total": "sum(weight)"})
     return members.join(F.broadcast(cliques), clique).selectExpr("node", "root", "total - weight AS gained")
 
@@ -176,13 +179,17 @@ def near_duplicate_vectors(
     usable = vectors.selectExpr("bigint(vec_id) AS vec_id", f"IF({_COMPARABLE}, embedding, NULL) AS embedding")
     named = pin(summarise(usable, ["vec_id"], {"embedding": "min(IF(vec_id IS NULL, NULL, embedding))"}))
     distinct = pin(summarise(named.dropna(), ["embedding"], {"node": "min(vec_id)", "weight": "count(*)"}))
-    routed = pin(_route(distinct, threshold, settings, pivot_sample))
+    points = pin(_with_cliques(spread(distinct), threshold, pivot_sample))
+    forest = Forest.sized_for(points.count(), threshold, settings)
 
     def compare(tile: pa.Table) -> pa.Table:
-        return _compare_tile(tile, threshold)
+        return _compare_tile(tile, forest, threshold)
 
-    compared = _tiles(routed, settings.leaf_size).groupBy(*_LEAF, "low", "high").applyInArrow(compare, _GAIN_SCHEMA)
-    gains = pin(compared.unionByName(_clique_gains(routed)))
+    passes = [_clique_gains(points)]
+    for trees in batched(range(forest.trees), TREES_PER_PASS):
+        tiles = _tiles(points, forest, trees, settings.leaf_size).groupBy(*_LEAF, "low", "high")
+        passes.append(pin(tiles.applyInArrow(compare, _GAIN_SCHEMA)))
+    gains = union_all(passes)
     roots = connected_components(gains.where("node != root"))
     totals = summarise(gains, ["node"], {"gained": "sum(gained)"})
     outcomes = distinct.join(totals, "node", "left").join(roots, "node", "left")

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.execution import broadcast_if_small, pin
@@ -138,16 +138,13 @@ def score(docs: DataFrame, model: DataFrame, sharding: Sharding = Sharding()) ->
 
 
 def thresholds(trusted_scores: DataFrame, cutoff: Cutoff) -> DataFrame:
-    """Each language's ``threshold``. The window sees a histogram of bounded length, and never the documents."""
+    """Each language's ``threshold``. With rounded values, the quantile's state is a histogram of bounded length."""
     finite = trusted_scores.where(F.col("perplexity") < math.inf)
-    histogram = finite.groupBy("lang", F.ceil(F.log("perplexity") / _LOG_STEP).alias("step")).count()
-    language = Window.partitionBy("lang")
-    counted = histogram.withColumns(
-        {"up_to": F.sum("count").over(language.orderBy("step")), "trusted": F.sum("count").over(language)}
-    )
-    reached = (F.col("up_to") >= cutoff.quantile * F.col("trusted")) & (F.col("trusted") >= cutoff.min_trusted)
-    threshold = F.exp(F.min("step") * _LOG_STEP) * cutoff.margin
-    return counted.where(reached).groupBy("lang").agg(threshold.alias("threshold"))
+    steps = finite.withColumn("step", F.ceil(F.log("perplexity") / _LOG_STEP))
+    quantile = f"percentile_disc({float(cutoff.quantile)}) WITHIN GROUP (ORDER BY step)"
+    languages = summarise(steps, ["lang"], {"trusted": "count(*)", "step": quantile})
+    threshold = F.exp(F.col("step") * _LOG_STEP) * cutoff.margin
+    return languages.where(F.col("trusted") >= cutoff.min_trusted).select("lang", threshold.alias("threshold"))
 
 
 def classify(

@@ -2,7 +2,8 @@
 
 Every node splits its unit vectors by a random hyperplane of its own through the origin, and those close to the plane
 go to both children. Planes follow from the seed and the node's number, so trees are never stored, and the chance
-that a pair meets in a leaf depends on its angle alone, whatever the other vectors are like.
+that a pair meets in a leaf depends on its angle alone, whatever the other vectors are like. Projections are sums of
+whole numbers, so every machine sends a vector to the same leaves.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ import numpy as np
 
 _DIRECTION_BITS = 11
 _TREE_SHIFT = 48
+_GRID = 2.0**16
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -38,7 +40,7 @@ class ForestSettings:
 
 @lru_cache(maxsize=2)
 def _directions(seed: int, dimensions: int) -> np.ndarray:
-    return np.random.default_rng([seed, dimensions]).standard_normal((2**_DIRECTION_BITS, dimensions), np.float32)
+    return np.rint(_GRID * np.random.default_rng([seed, dimensions]).standard_normal((2**_DIRECTION_BITS, dimensions)))
 
 
 def _parting_chance(cosine: float, spill: float) -> float:
@@ -63,19 +65,29 @@ class Forest:
         missed = 1 - (1 - _parting_chance(threshold, settings.spill)) ** depth
         return cls(math.ceil(math.log(1 - settings.recall, max(missed, 1e-12))), depth, settings.spill, settings.seed)
 
-    def route(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The leaves that each unit vector reaches, ascending and one vector after the other, and how many each has."""
-        directions, units = _directions(self.seed, units.shape[1]), units.astype(np.float32)
-        reached = []
-        for tree in range(self.trees):
-            rows, nodes = np.arange(len(units)), np.ones(len(units), np.int64)
-            for _ in range(self.depth):
-                mixed = (nodes | tree << _TREE_SHIFT).view(np.uint64) * _GOLDEN_RATIO
-                planes = ((mixed ^ mixed >> 32) * _GOLDEN_RATIO) >> (64 - _DIRECTION_BITS)
-                side = np.einsum("ij,ij->i", units[rows], directions[planes])
-                left, right = side <= self.spill, side > -self.spill
-                rows = np.concatenate([rows[left], rows[right]])
-                nodes = np.concatenate([2 * nodes[left], 2 * nodes[right] + 1])
-            reached.append([rows, nodes | tree << _TREE_SHIFT])
-        rows, leaves = np.hstack(reached)
-        return leaves[np.lexsort((leaves, rows))], np.bincount(rows, minlength=len(units))
+    def route(self, units: np.ndarray, tree: int) -> tuple[np.ndarray, np.ndarray]:
+        """The positions of unit vectors, once for each leaf of the tree that they reach, and those leaves."""
+        directions, points = _directions(self.seed, units.shape[1]), np.rint(_GRID * units)
+        rows, nodes = np.arange(len(units)), np.ones(len(units), np.int64)
+        for _ in range(self.depth):
+            mixed = (nodes | tree << _TREE_SHIFT).view(np.uint64) * _GOLDEN_RATIO
+            planes = ((mixed ^ mixed >> 32) * _GOLDEN_RATIO) >> (64 - _DIRECTION_BITS)
+            side = np.einsum("ij,ij->i", points[rows], directions[planes]) / _GRID**2
+            left, right = side <= self.spill, side > -self.spill
+            rows = np.concatenate([rows[left], rows[right]])
+            nodes = np.concatenate([2 * nodes[left], 2 * nodes[right] + 1])
+        return rows, nodes | tree << _TREE_SHIFT
+
+    def meet_first_in(self, leaf: int, units: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+        """Those pairs of positions, given as two rows, that share no earlier leaf. Few outlast the first trees."""
+        for tree in range((leaf >> _TREE_SHIFT) + 1):
+            if not pairs.size:
+                break
+            members, ends = np.unique(pairs, return_inverse=True)
+            rows, leaves = self.route(units[members], tree)
+            earlier, columns = np.unique(leaves[leaves < leaf], return_inverse=True)
+            reaches = np.zeros((len(members), len(earlier)), bool)
+            reaches[rows[leaves < leaf], columns] = True
+            left, right = np.packbits(reaches, axis=1)[ends.reshape(2, -1)]
+            pairs = pairs[:, ~(left & right).any(axis=1)]
+        return pairs

@@ -51,10 +51,12 @@ def test_pairs_at_the_threshold_meet_as_often_as_promised(rows):
     draw = np.random.default_rng(9)
     left = units(draw.normal(size=(2000, 64)))
     forest = Forest.sized_for(rows, 0.9, ForestSettings(recall=0.95))
-    routes = [forest.route(side) for side in (left, at_cosine(draw, left, 0.9))]
-    reached = [np.split(leaves, np.cumsum(counts)[:-1]) for leaves, counts in routes]
-    assert np.mean([bool(set(one) & set(other)) for one, other in zip(*reached)]) > 0.935
-    assert routes[0][1].mean() > forest.trees
+    sides, met = (left, at_cosine(draw, left, 0.9)), set()
+    for tree in range(forest.trees):
+        one, other = (set(zip(*forest.route(side, tree))) for side in sides)
+        met |= {row for row, _ in one & other}
+        assert len(one) > len(left)
+    assert len(met) / len(left) > 0.935
 
 
 def test_a_tight_group_is_never_compared_within_itself(spark):
@@ -62,7 +64,8 @@ def test_a_tight_group_is_never_compared_within_itself(spark):
     loners = units(draw.normal(size=(20, 32)))
     vectors = np.vstack([loners, at_cosine(draw, np.tile(loners[0], (3000, 1)), 0.999)])
     distinct = frame(spark, enumerate(vectors.tolist()), VECTORS).selectExpr("embedding", "vec_id AS node")
-    tiles = embedding_dedup._tiles(embedding_dedup._route(distinct, 0.9, ForestSettings(50), 100), 50)
+    forest = Forest.sized_for(len(vectors), 0.9, ForestSettings(50))
+    tiles = embedding_dedup._tiles(embedding_dedup._with_cliques(distinct, 0.9, 100), forest, range(forest.trees), 50)
     assert tiles.groupBy("leaf", "low", "high").count().where("count > 200").isEmpty()
     assert tiles.where("node >= 20").groupBy("leaf", "node").count().where("count > 1").isEmpty()
 
