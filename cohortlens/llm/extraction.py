@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.llm.batches import Batches, map_batches, slices
 from cohortlens.llm.html_tokens import BLOCKS, Context, Landmark, Token, tokenize
-from cohortlens.llm.rows import labelled_sample
+from cohortlens.llm.rows import decodable, labelled_sample
 
 MAX_EXAMPLES = 5000
 
@@ -172,8 +172,8 @@ def fit_token_weights(pages: DataFrame, label: str | None = None, max_examples:
     The column ``label`` holds a page's known main text. A page without one is labelled by its own article or main
     element, and is passed over if it has neither. Every page also teaches the weights for unmarked pages.
     """
-    known = F.col(label) if label else F.lit(None)
-    examples = pages.select("page_id", "html", known.cast("string").alias("main_text"))
+    known = decodable(label) if label else F.lit(None)
+    examples = pages.select("page_id", decodable("html"), known.cast("string").alias("main_text"))
     sample = labelled_sample(examples, examples.select("page_id"), "page_id", max_examples)
     counts = map_batches(sample, _count_tokens, _COUNT_SCHEMA).groupBy("zone", "kind")
     chances = {}
@@ -196,6 +196,6 @@ def extract_main_text(pages: DataFrame, weights: TokenWeights) -> DataFrame:
             texts = [Page(markup).main_text(weights) for markup in batch["html"].to_pylist()]
             yield batch.drop_columns("html").append_column("text", pa.array(texts, pa.string()))
 
-    own = pages.select("page_id", "url", "html")
+    own = pages.select("page_id", "url", decodable("html"))
     extracted = map_batches(own, extract, own.withColumnRenamed("html", "text").schema)
     return extracted.withColumn("n_chars", F.length("text").cast("bigint"))

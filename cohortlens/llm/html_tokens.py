@@ -41,6 +41,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+_DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _REMARK = re.compile(r"(?<![a-z])(?:has|with|no|tag|category)[-_]\S*")
 
 
@@ -72,6 +73,11 @@ class Token(NamedTuple):
     context: Context
 
 
+def _decoded(text: str) -> str:
+    """Python refuses numbers of thousands of digits. The first eight already say that a reference is no character."""
+    return html.unescape(_DECIMAL_REFERENCE.sub(r"&#\1", text))
+
+
 def _enter(outer: Context, name: str, attribute_text: str, depth: int) -> Context:
     attributes = {key: value.strip("\"'") for key, value in _ATTRIBUTE.findall(attribute_text.lower())}
     role, names = attributes.get("role"), set()
@@ -109,7 +115,7 @@ def tokenize(page: str) -> Iterator[Token]:
 
     while markup := _MARKUP.search(page, position):
         if markup.start() > position:
-            yield Token(None, html.unescape(page[position : markup.start()]), stack[-1])
+            yield Token(None, _decoded(page[position : markup.start()]), stack[-1])
         position, (ends, name, attribute_text) = markup.end(), markup.groups("")
         if not (name := name.lower()):
             continue
@@ -128,4 +134,4 @@ def tokenize(page: str) -> Iterator[Token]:
             is_open[name] += 1
             yield Token(name, "", stack[-1])
     if position < len(page):
-        yield Token(None, html.unescape(page[position:]), stack[-1])
+        yield Token(None, _decoded(page[position:]), stack[-1])

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from cohortlens.execution import pin
 from cohortlens.llm.batches import Batches, map_batches, slices
 from cohortlens.llm.license_templates import TEMPLATES, Template
+from cohortlens.llm.rows import decodable
 from cohortlens.operators.rollup import join_summary, summarise
 
 MIN_SIMILARITY = 0.7
@@ -137,7 +138,7 @@ def detect_licenses(
                 {"doc_id": batch["doc_id"], "path": batch["path"], "declared_license": names, "similarity": cosines}
             )
 
-    own = files.select(F.col("doc_id").cast("bigint"), "path", "text")
+    own = files.select(F.col("doc_id").cast("bigint"), "path", decodable("text"))
     return map_batches(own, detect, "doc_id bigint, path string, declared_license string, similarity double")
 
 

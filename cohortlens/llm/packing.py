@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.execution import pin
 from cohortlens.llm.batches import Batches, map_batches, offsets_of, slices
+from cohortlens.llm.rows import decodable
 from cohortlens.llm.tokens import id_bytes, load_encoder, share_tokenizer
 from cohortlens.operators.ranking import number_rows
 from cohortlens.sources.commits import CommitLog
@@ -64,7 +65,7 @@ def decompose(docs: DataFrame, tokenizer_path: str, end_id: int, max_length: int
                 }
             )
 
-    texts = docs.select(F.col("doc_id").cast("bigint"), "text")
+    texts = docs.select(F.col("doc_id").cast("bigint"), decodable("text"))
     pieces = map_batches(texts, cut, "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary")
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 

@@ -21,6 +21,11 @@ def text_hash() -> Column:
     return F.xxhash64("text").alias("text_hash")
 
 
+def decodable(name: str) -> Column:
+    """A text column with U+FFFD in place of bytes that are not UTF-8, so that one broken row cannot stop a job."""
+    return F.make_valid_utf8(name).alias(name)
+
+
 def private_name(stem: str) -> str:
     """A column name that no table of the caller has."""
     return f"{stem}_{uuid.uuid4().hex}"

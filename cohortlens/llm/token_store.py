@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from cohortlens.functions.literals import from_records
 from cohortlens.llm.batches import SLICE_BYTES, Batches, map_batches, offsets_of, slices
 from cohortlens.llm.grammar import Grammar, compress
-from cohortlens.llm.rows import DOCUMENT_KEY, text_hash
+from cohortlens.llm.rows import DOCUMENT_KEY, decodable, text_hash
 from cohortlens.llm.tokens import id_bytes, load_encoder, share_tokenizer
 from cohortlens.sources.commits import CommitLog
 
@@ -117,7 +117,7 @@ def write_token_store(
             )
             written += len(ids)
 
-    texts = docs.select(F.col("doc_id").cast("bigint"), text_hash(), "text")
+    texts = docs.select(F.col("doc_id").cast("bigint"), text_hash(), decodable("text"))
     ordered = texts.repartitionByRange(*DOCUMENT_KEY).sortWithinPartitions(*DOCUMENT_KEY)
     shards = map_batches(ordered.withColumn("part", F.spark_partition_id()), encode, SHARD_SCHEMA)
     with CommitLog(spark, output).commit() as commit:

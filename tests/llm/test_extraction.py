@@ -89,6 +89,10 @@ def test_hostile_markup_takes_linear_time(part):
     assert time.process_time() - start < 5
 
 
+def test_references_of_any_length_are_decoded():
+    assert Page(f"&#{'0' * 5000}65; &#{'9' * 5000};").main_text(TokenWeights()) == "A \ufffd"
+
+
 def test_odd_rows(spark, weights):
     long = [words(n, 50) for n in range(3000)]
     cases = {None: "", "": "", "<p>🙂": "🙂", "<article><p>" + "<p>".join(long): "\n\n".join(long)}
