@@ -18,29 +18,51 @@ class Template(NamedTuple):
     fallback: bool = False
 
 
+# The conditions of the Creative Commons licences, abbreviated and in full.
+_CREATIVE_COMMONS = {
+    "BY": "Attribution",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-SA": "Attribution-ShareAlike",
+}
+
 # The names under which each licence is commonly cited.
 _NAMES = {
     "AGPL-3.0": ["GNU Affero General Public License, version 3", "GNU AGPL v3"],
     "Apache-2.0": ["Apache License, Version 2.0", "Apache 2.0 License"],
+    "Artistic-1.0": ["Artistic License"],
+    "Artistic-2.0": ["Artistic License 2.0"],
     "BSD-2-Clause": ["BSD 2-Clause License", "Simplified BSD License"],
     "BSD-3-Clause": ["BSD 3-Clause License", "New BSD License"],
     "BSL-1.0": ["Boost Software License, Version 1.0"],
-    "CC-BY-4.0": ["CC BY 4.0", "Creative Commons Attribution 4.0 International License"],
-    "CC-BY-NC-4.0": ["CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0 International License"],
-    "CC-BY-NC-SA-4.0": ["CC BY-NC-SA 4.0", "Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International"],
-    "CC-BY-ND-4.0": ["CC BY-ND 4.0", "Creative Commons Attribution-NoDerivatives 4.0 International License"],
-    "CC-BY-SA-4.0": ["CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0 International License"],
+    **{
+        f"CC-{short}-{version}": [
+            f"CC {short} {version}",
+            f"Creative Commons {conditions} {version}",
+            f"Creative Commons {conditions} {version} {reach} License",
+        ]
+        for short, conditions in _CREATIVE_COMMONS.items()
+        for version, reach in (("3.0", "Unported"), ("4.0", "International"))
+    },
     "CC0-1.0": ["CC0 1.0 Universal", "Creative Commons Zero public domain dedication"],
+    "EPL-1.0": ["Eclipse Public License 1.0"],
     "EPL-2.0": ["Eclipse Public License 2.0"],
+    "GFDL-1.2": ["GNU Free Documentation License, Version 1.2"],
     "GFDL-1.3": ["GNU Free Documentation License, Version 1.3"],
     "GPL-2.0": ["GNU General Public License, version 2", "GNU GPL v2"],
     "GPL-3.0": ["GNU General Public License, version 3", "GNU GPL v3"],
     "ISC": ["ISC License"],
+    "LGPL-2.0": ["GNU Library General Public License, version 2", "GNU LGPL v2"],
     "LGPL-2.1": ["GNU Lesser General Public License, version 2.1", "GNU LGPL v2.1"],
     "LGPL-3.0": ["GNU Lesser General Public License, version 3", "GNU LGPL v3"],
     "MIT": ["MIT License"],
+    "MPL-1.1": ["Mozilla Public License, version 1.1"],
     "MPL-2.0": ["Mozilla Public License, version 2.0"],
+    "PSF-2.0": ["Python Software Foundation License, Version 2"],
     "Unlicense": ["Unlicense"],
+    "Zlib": ["zlib License"],
 }
 _PHRASES = (
     "{}",
@@ -58,6 +80,7 @@ _GNU_LICENSES = (
     ("AGPL-3.0", "program", "Affero General", "3", "19 November 2007"),
     ("GPL-2.0", "program", "General", "2", "June 1991"),
     ("GPL-3.0", "program", "General", "3", "29 June 2007"),
+    ("LGPL-2.0", "library", "Library General", "2", "June 1991"),
     ("LGPL-2.1", "library", "Lesser General", "2.1", "February 1999"),
     ("LGPL-3.0", "library", "Lesser General", "3", "29 June 2007"),
 )
@@ -71,28 +94,47 @@ _BSD_TERMS = """Redistribution and use in source and binary forms, with or witho
     disclaimed."""
 _BSD_ENDORSEMENT = """Neither the name of the copyright holder nor the names of its contributors may be used to endorse
     or promote products derived from this software without specific prior written permission."""
-_WORDINGS = {
-    "Apache-2.0": """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
+_WORDINGS = (
+    Template("Apache-2.0", "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/", "Apache 2.0"),
+    Template(
+        "Apache-2.0",
+        """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
         compliance with the License. You may obtain a copy of the License at""",
-    "BSD-2-Clause": _BSD_TERMS.format(""),
-    "BSD-3-Clause": _BSD_TERMS.format(_BSD_ENDORSEMENT),
-    "ISC": """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
+        "Apache 2.0",
+    ),
+    Template("BSD-2-Clause", _BSD_TERMS.format("")),
+    Template("BSD-3-Clause", _BSD_TERMS.format(_BSD_ENDORSEMENT)),
+    Template(
+        "ISC",
+        """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
         hereby granted, provided that the above copyright notice and this permission notice appear in all copies.""",
-    "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
+    ),
+    Template(
+        "MIT",
+        """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
         associated documentation files (the "Software"), to deal in the Software without restriction, including without
         limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the
         Software, and to permit persons to whom the Software is furnished to do so, subject to the following
         conditions:""",
-    "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the
+    ),
+    Template(
+        "MPL-2.0",
+        """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the
         MPL was not distributed with this file, You can obtain one at""",
-    "Unlicense": "This is free and unencumbered software released into the public domain.",
-}
-_VERSIONS = {"Apache-2.0": "Apache 2.0", "MPL-2.0": "Mozilla 2.0"}
+        "Mozilla 2.0",
+    ),
+    Template("Unlicense", "This is free and unencumbered software released into the public domain."),
+    Template(
+        "Zlib",
+        """Permission is granted to anyone to use this software for any purpose, including commercial applications, and
+        to alter it and redistribute it freely, subject to the following restrictions:""",
+    ),
+)
 
 TEMPLATES = (
     *(Template(key, form.format(name), name) for key, names in _NAMES.items() for name in names for form in _PHRASES),
     *(Template(key, f"SPDX-License-Identifier: {key}", key) for key in _NAMES),
-    *(Template(key, text, _VERSIONS.get(key, "")) for key, text in _WORDINGS.items()),
+    *_WORDINGS,
     *(
         Template(key, text.format(work=work, name=name, version=version, date=date), f"{name} {version}")
         for key, work, name, version, date in _GNU_LICENSES

@@ -45,6 +45,7 @@ _NEUTRAL = frozenset(
 _CUE = re.compile(CUES, re.I)
 _TERM = re.compile(r"\d+(?:\.\d+)*|[^\W\d_]+")
 _SPELLING = re.compile(r"v(?=\.? ?\d)|(?<=\d)\.0\b")
+_FORMER_NAME = re.compile(r"library(?=\W+general)")
 _PARAGRAPH_END = re.compile(r"\n(?:[^\w\n]*\n)+")
 _SENTENCE_END = re.compile(r"(?<=\w\w|\d\)|.\d)[.;!?]\s+")
 
@@ -58,8 +59,8 @@ class Match(NamedTuple):
 
 
 def _terms(text: str) -> Counter[str]:
-    """Words and version numbers, with 'v3', '3.0' and '3' alike, and 'licence' as 'license'."""
-    terms = _TERM.findall(_SPELLING.sub(" ", text.lower().replace("licenc", "licens")))
+    """Words and version numbers, with 'v3', '3.0' and '3' alike, 'licence' as 'license', and the LGPL by one name."""
+    terms = _TERM.findall(_SPELLING.sub(" ", _FORMER_NAME.sub("lesser", text.lower().replace("licenc", "licens"))))
     return Counter(term for term in terms if term not in _NEUTRAL)
 
 

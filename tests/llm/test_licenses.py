@@ -36,7 +36,13 @@ int main() { return 0; }"""
         (f"{prose(1, 20_000)}\nLicensed under CC BY-NC 4.0.\n{prose(2)}", "CC-BY-NC-4.0"),
         (f"{prose(3, 5)} This page is licenced under CC BY 4.0. {prose(4, 5)}", "CC-BY-4.0"),
         ("Licensed under the Apache License, Version 2.0.", "Apache-2.0"),
+        ("  Apache License\n  Version 2.0, January 2004\n  http://www.apache.org/licenses/\n\nTERMS", "Apache-2.0"),
         ("Released under the GNU GPLv3", "GPL-3.0"),
+        ("GNU LIBRARY GENERAL PUBLIC LICENSE\nVersion 2, June 1991", "LGPL-2.0"),
+        ("MOZILLA PUBLIC LICENSE\nVersion 1.1\n\nAll Rights Reserved.", "MPL-1.1"),
+        ("Text is available under the Creative Commons Attribution-ShareAlike License 3.0;", "CC-BY-SA-3.0"),
+        ("This work is licensed under a Creative Commons Attribution 4.0 International License.", "CC-BY-4.0"),
+        ("Licensed under CC BY-NC-ND 4.0.", "CC-BY-NC-ND-4.0"),
         ("(c) Nobody. All rights reserved.", "LicenseRef-Proprietary"),
         ("She lost her driving license in Boston, near MIT.", None),
         ("See the license.", None),
