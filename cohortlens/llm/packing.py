@@ -70,6 +70,16 @@ def decompose(docs: DataFrame, tokenizer_path: str, end_id: int, max_length: int
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
+def bucket_in_place(pieces: DataFrame) -> DataFrame:
+    """The pieces, ids included, with a unique ``sequence_id`` and their ``offset`` there, which is always 0.
+
+    Each task groups its own pieces by length, longest first, so a file holds one run of every bucket and nothing
+    is shuffled. The numbers have gaps between tasks.
+    """
+    ordered = pieces.sortWithinPartitions(F.desc("length"), "doc_id", "start")
+    return ordered.selectExpr("*", "monotonically_increasing_id() AS sequence_id", "0L AS offset")
+
+
 def bucket_sequences(pieces: DataFrame) -> DataFrame:
     """The layout: each piece without its ids, with its ``sequence_id`` and its ``offset`` there, which is always 0.
 

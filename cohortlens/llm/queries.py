@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.execution import scratch_folder, spread
 from cohortlens.functions.literals import from_records
-from cohortlens.llm import extraction, mixing, perplexity, quality_rules, recipe, simhash
+from cohortlens.llm import extraction, mixing, packing, perplexity, quality_rules, recipe, simhash
 from cohortlens.llm.embedding_dedup import near_duplicate_vectors
 from cohortlens.llm.licenses import scan_licenses
 from cohortlens.llm.tables import read_corpus_table, trusted_ids
@@ -54,8 +54,13 @@ def quality_rule_verdicts(spark: SparkSession, source: Source, min_probability:
 def packed_sequences(
     spark: SparkSession, source: Source, output: str | None = None, tokenizers: str | None = None
 ) -> DataFrame:
-    """Cut every document into sequences whose lengths are powers of two, and number them bucket by bucket."""
-    return recipe.sequence_layout(read_corpus_table(spark, source, "documents"), tokenizers, output)
+    """Cut every document into sequences whose lengths are powers of two, and number them bucket by bucket.
+
+    With ``output``, that layout and the sequences' ids are also written there.
+    """
+    pieces = recipe.training_pieces(read_corpus_table(spark, source, "documents"), tokenizers)
+    layout = packing.write_buckets(pieces, output).layout if output else packing.bucket_sequences(pieces)
+    return layout.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 
 def file_licenses(spark: SparkSession, source: Source) -> DataFrame:

@@ -57,11 +57,9 @@ def language_mixture(
     return mixing.fit_mixture(docs, fit_domain_classifier(examples, "lang"), targets)
 
 
-def sequence_layout(docs: DataFrame, tokenizers: str | None = None, output: str | None = None) -> DataFrame:
-    """Where each piece of ``docs`` goes. With ``output``, that and the sequences' ids are written there."""
-    pieces = packing.decompose(spread(docs), tokenizer_file(PACKING_TOKENIZER, tokenizers), PACKING_END_ID)
-    layout = packing.write_buckets(pieces, output).layout if output else packing.bucket_sequences(pieces)
-    return layout.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+def training_pieces(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
+    """The token ids of ``docs`` in pieces whose lengths are powers of two."""
+    return packing.decompose(spread(docs), tokenizer_file(PACKING_TOKENIZER, tokenizers), PACKING_END_ID)
 
 
 def filter_by_perplexity(spark: SparkSession, docs: DataFrame, source: Source) -> DataFrame:
@@ -85,8 +83,8 @@ def mix(spark: SparkSession, docs: DataFrame, source: Source) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, source: Source) -> DataFrame:
-    """Cut every row into sequences whose lengths are powers of two."""
-    return sequence_layout(docs)
+    """Turn every row into training sequences whose lengths are powers of two, with their token ids."""
+    return packing.bucket_in_place(training_pieces(docs))
 
 
 def run_stages(

@@ -14,7 +14,7 @@ from cohortlens.execution import run_concurrently
 from cohortlens.llm import queries, sql
 from cohortlens.llm.tables import SCHEMAS
 from cohortlens.sources.release import current_release
-from tests.llm.corpus import document, documents, frame, junk, odd_rows, plain_ids, prose, with_clashing_columns
+from tests.llm.corpus import document, documents, frame, junk, odd_rows, plain_ids, prose, unpack, with_clashing_columns
 from tests.support import assert_same_rows
 
 
@@ -51,12 +51,10 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, planted, tmp_path):
     assert set(mixed) < set(distinct)
     assert sum(n % 5 == 0 for n in mixed) > 1.3 * sum(n % 5 == 0 for n in distinct)
 
-    packed, expected = Counter(), Counter()
-    for piece in pieces:
-        packed[piece.doc_id] += piece.length
-    for row in tables[-1].collect():
-        expected[row.doc_id] += len(plain_ids("byte_bpe_50k.json", row.text)) + 1
-    assert packed == expected
+    packed = Counter((piece.doc_id, token) for piece in pieces for token in enumerate(unpack(piece.ids), piece.start))
+    whole = ((row.doc_id, plain_ids("byte_bpe_50k.json", row.text) + [0]) for row in tables[-1].collect())
+    assert packed == Counter((doc_id, token) for doc_id, ids in whole for token in enumerate(ids))
+    assert len({piece.sequence_id for piece in pieces}) == len(pieces)
 
 
 def test_every_stage_takes_odd_rows_and_clashing_columns(spark, planted):
