@@ -9,6 +9,7 @@ from __future__ import annotations
 import operator
 import string
 from collections import Counter
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -52,7 +53,7 @@ _STATISTICS_SCHEMA = ", ".join(f"{name} bigint" for name in STATISTICS)
 
 def _repeated_words(words: list[bytes]) -> int:
     """How many words lie in a window that occurs twice or more. Hashes find candidates, which are then compared."""
-    hashes = np.fromiter(map(hash, zip(*(words[skip:] for skip in range(WINDOW_WORDS)))), np.int64)
+    hashes = np.fromiter(map(hash, zip(*(islice(words, skip, None) for skip in range(WINDOW_WORDS)))), np.int64)
     ordered = np.sort(hashes)
     shared = ordered[1:][ordered[1:] == ordered[:-1]]
     if not len(shared):

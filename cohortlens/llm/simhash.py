@@ -62,7 +62,7 @@ class Ring:
 def fingerprint(text: bytes, shingle_words: int) -> int:
     """The signed 64-bit SimHash of UTF-8 text. Bytes change case and split on ASCII characters only."""
     words = text.lower().split()
-    shingles = map(b" ".join, zip(*(words[skip:] for skip in range(min(shingle_words, len(words))))))
+    shingles = map(b" ".join, zip(*(islice(words, skip, None) for skip in range(min(shingle_words, len(words))))))
     hashes = map(xxh64_intdigest, shingles, repeat(HASH_SEED))
     votes, count = np.zeros(BITS, np.int64), 0
     while len(some := np.fromiter(islice(hashes, _SHINGLES_AT_ONCE), "<u8")):
