@@ -28,7 +28,8 @@ from cohortlens.llm.rows import bounded_sample
 from cohortlens.operators.reshape import union_all
 from cohortlens.operators.rollup import join_summary, summarise
 
-PIVOT_SAMPLE = 2048
+# Pivots and the depth of the trees are chosen from so many vectors. They decide the cost, and never the recall.
+SAMPLE_SIZE = 2048
 
 # Every tree shuffles all vectors. A pass of so many trees is pinned before the next, so its shuffle files can go.
 TREES_PER_PASS = 8
@@ -60,10 +61,21 @@ def _by_dimensions(
             yield rows, _units(rows["embedding"])
 
 
-def _pivots(sample: pa.Table, closeness: float) -> dict[int, np.ndarray]:
+def _sampled_units(distinct: DataFrame, size: int) -> list[np.ndarray]:
+    """At most ``size`` unit vectors, in one matrix for each number of dimensions."""
+    sample = bounded_sample(distinct, "node", size).toArrow().combine_chunks()
+    return [units for _, units in _by_dimensions(sample.to_batches(), max(size, 1))]
+
+
+def _unlinked_cosines(sample: list[np.ndarray], threshold: float) -> np.ndarray:
+    cosines = np.concatenate([[], *((units @ units.T)[np.triu_indices(len(units), 1)] for units in sample)])
+    return cosines[cosines < threshold]
+
+
+def _pivots(sample: list[np.ndarray], closeness: float) -> dict[int, np.ndarray]:
     """By number of dimensions, the centres of the sample's tight groups, largest first."""
     pivots = {}
-    for _, units in _by_dimensions(sample.combine_chunks().to_batches(), max(len(sample), 1)):
+    for units in sample:
         close, centres = units @ units.T >= closeness, []
         degrees = close.sum(axis=1)
         while degrees.max() >= _MIN_SAMPLED_CLIQUE:
@@ -76,10 +88,10 @@ def _pivots(sample: pa.Table, closeness: float) -> dict[int, np.ndarray]:
     return pivots
 
 
-def _with_cliques(distinct: DataFrame, threshold: float, pivot_sample: int) -> DataFrame:
+def _with_cliques(distinct: DataFrame, threshold: float, sample: list[np.ndarray]) -> DataFrame:
     """Add each vector's ``dimensions`` and its ``clique``: the first pivot within half the linking angle, if any."""
     closeness = math.cos(math.acos(threshold) / 2) + 1e-9
-    pivots = _pivots(bounded_sample(distinct, "node", pivot_sample).toArrow(), closeness)
+    pivots = _pivots(sample, closeness)
 
     def assign(batches: Batches) -> Batches:
         for rows, units in _by_dimensions(batches):
@@ -164,7 +176,7 @@ def near_duplicate_vectors(
     vectors: DataFrame,
     threshold: float = 0.9,
     settings: ForestSettings = ForestSettings(),
-    pivot_sample: int = PIVOT_SAMPLE,
+    sample_size: int = SAMPLE_SIZE,
 ) -> DataFrame:
     """Per ``vec_id``: ``n_links`` to other vectors, ``component_id`` (the smallest id reachable) and ``kept``.
 
@@ -179,8 +191,9 @@ def near_duplicate_vectors(
     usable = vectors.selectExpr("bigint(vec_id) AS vec_id", f"IF({_COMPARABLE}, embedding, NULL) AS embedding")
     named = pin(summarise(usable, ["vec_id"], {"embedding": "min(IF(vec_id IS NULL, NULL, embedding))"}))
     distinct = pin(summarise(named.dropna(), ["embedding"], {"node": "min(vec_id)", "weight": "count(*)"}))
-    points = pin(_with_cliques(spread(distinct), threshold, pivot_sample))
-    forest = Forest.sized_for(points.count(), threshold, settings)
+    sample = _sampled_units(distinct, sample_size)
+    points = pin(_with_cliques(spread(distinct), threshold, sample))
+    forest = Forest.sized_for(points.count(), threshold, settings, _unlinked_cosines(sample, threshold))
 
     def compare(tile: pa.Table) -> pa.Table:
         return _compare_tile(tile, forest, threshold)

@@ -9,6 +9,7 @@ whole numbers, so every machine sends a vector to the same leaves.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 from statistics import NormalDist
@@ -43,11 +44,11 @@ def _directions(seed: int, dimensions: int) -> np.ndarray:
     return np.rint(_GRID * np.random.default_rng([seed, dimensions]).standard_normal((2**_DIRECTION_BITS, dimensions)))
 
 
-def _parting_chance(cosine: float, spill: float) -> float:
-    """The chance that one projection of a pair lies above the overlap and the other below it."""
-    normal, spread, step = NormalDist(), max(math.sqrt(1 - cosine**2), 1e-9), 0.002
-    above = spill + step * (np.arange(3000) + 0.5)
-    return 2 * step * sum(normal.pdf(value) * normal.cdf((-spill - cosine * value) / spread) for value in above)
+def _both_below(cosine: float, limit: float) -> float:
+    """The chance that the projections of two unit vectors with this cosine both lie below ``limit``."""
+    normal, spread, step = NormalDist(), max(math.sqrt(1 - cosine**2), 1e-9), 0.005
+    below = (limit - step * (k + 0.5) for k in range(1200))
+    return step * sum(normal.pdf(value) * normal.cdf((limit - cosine * value) / spread) for value in below)
 
 
 @dataclass(frozen=True)
@@ -58,12 +59,20 @@ class Forest:
     seed: int
 
     @classmethod
-    def sized_for(cls, rows: int, threshold: float, settings: ForestSettings) -> Forest:
-        """Trees deep enough for the wanted leaf size, and enough of them for the wanted recall at that depth."""
-        child_share = NormalDist().cdf(settings.spill)
-        depth = max(1, math.ceil(math.log(settings.leaf_size / max(rows, 1), child_share)))
-        missed = 1 - (1 - _parting_chance(threshold, settings.spill)) ** depth
-        return cls(math.ceil(math.log(1 - settings.recall, max(missed, 1e-12))), depth, settings.spill, settings.seed)
+    def sized_for(cls, rows: int, threshold: float, settings: ForestSettings, cosines: Sequence[float] = ()) -> Forest:
+        """The forest that reaches the wanted recall with the least work, given ``cosines`` of some unlinked pairs.
+
+        Deeper trees have smaller leaves, but part more pairs, so more of them are needed. Vectors that all point
+        roughly one way, as those of most models do, part slowly and so get deeper trees than evenly spread ones.
+        """
+        depths, child_share = np.arange(1, _TREE_SHIFT), NormalDist().cdf(settings.spill)
+        meeting = (1 - 2 * _both_below(-threshold, -settings.spill)) ** depths
+        trees = np.ceil(math.log(1 - settings.recall) / np.log1p(-np.minimum(meeting, settings.recall)))
+        typical, pairs = np.unique(np.round(cosines if len(cosines) else [0.0], 2), return_counts=True)
+        following = np.array([_both_below(cosine, settings.spill) / child_share for cosine in typical.tolist()])
+        leaf_rows = rows * np.average(following ** depths[:, None], axis=1, weights=pairs)
+        best = np.argmin(trees * (2 * child_share) ** depths * np.maximum(leaf_rows, settings.leaf_size))
+        return cls(int(trees[best]), int(depths[best]), settings.spill, settings.seed)
 
     def route(self, units: np.ndarray, tree: int) -> tuple[np.ndarray, np.ndarray]:
         """The positions of unit vectors, once for each leaf of the tree that they reach, and those leaves."""

@@ -37,12 +37,12 @@ def crowd():
     return draw.permutation(np.vstack([loners, chain, *partners, *groups, np.tile(chain[5], (200, 1))]))
 
 
-@pytest.mark.parametrize(("leaf_size", "pivot_sample"), [(2048, 2048), (40, 200), (60, 0)])
-def test_links_and_components_equal_brute_force(spark, crowd, leaf_size, pivot_sample):
+@pytest.mark.parametrize(("leaf_size", "sample_size"), [(2048, 2048), (40, 200), (60, 0)])
+def test_links_and_components_equal_brute_force(spark, crowd, leaf_size, sample_size):
     linked = crowd @ crowd.T >= 0.9
     roots = plain.components(range(len(crowd)), np.argwhere(linked).tolist())
     settings = ForestSettings(leaf_size, recall=0.99999)
-    found = near_duplicate_vectors(frame(spark, enumerate(crowd.tolist()), VECTORS), 0.9, settings, pivot_sample)
+    found = near_duplicate_vectors(frame(spark, enumerate(crowd.tolist()), VECTORS), 0.9, settings, sample_size)
     assert sorted(found.collect()) == [(n, linked[n].sum() - 1, root, root == n) for n, root in roots.items()]
 
 
@@ -59,13 +59,27 @@ def test_pairs_at_the_threshold_meet_as_often_as_promised(rows):
     assert len(met) / len(left) > 0.935
 
 
+def test_leaves_stay_small_when_all_vectors_point_roughly_one_way():
+    draw = np.random.default_rng(11)
+    cone, settings = at_cosine(draw, np.tile(units(draw.normal(size=64)), (20_000, 1)), 0.75), ForestSettings(200)
+
+    def rows_met_per_leaf(forest):
+        sizes = np.concatenate([np.unique(forest.route(cone, tree)[1], return_counts=True)[1] for tree in range(6)])
+        return np.average(sizes, weights=sizes)
+
+    cosines = embedding_dedup._unlinked_cosines([cone[:300]], 0.9)
+    assert rows_met_per_leaf(Forest.sized_for(len(cone), 0.9, settings, cosines)) < 2 * settings.leaf_size
+    assert rows_met_per_leaf(Forest.sized_for(len(cone), 0.9, settings)) > 4 * settings.leaf_size
+
+
 def test_a_tight_group_is_never_compared_within_itself(spark):
     draw = np.random.default_rng(10)
     loners = units(draw.normal(size=(20, 32)))
     vectors = np.vstack([loners, at_cosine(draw, np.tile(loners[0], (3000, 1)), 0.999)])
     distinct = frame(spark, enumerate(vectors.tolist()), VECTORS).selectExpr("embedding", "vec_id AS node")
     forest = Forest.sized_for(len(vectors), 0.9, ForestSettings(50))
-    tiles = embedding_dedup._tiles(embedding_dedup._with_cliques(distinct, 0.9, 100), forest, range(forest.trees), 50)
+    points = embedding_dedup._with_cliques(distinct, 0.9, embedding_dedup._sampled_units(distinct, 100))
+    tiles = embedding_dedup._tiles(points, forest, range(forest.trees), 50)
     assert tiles.groupBy("leaf", "low", "high").count().where("count > 200").isEmpty()
     assert tiles.where("node >= 20").groupBy("leaf", "node").count().where("count > 1").isEmpty()
 
