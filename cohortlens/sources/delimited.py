@@ -18,9 +18,12 @@ from cohortlens.operators.rollup import summarise
 
 ROW_NUMBER = "row_id"
 
-# Set this to false for files without line breaks inside fields, which Spark can then split among tasks.
+# Set this to true or false to say whether fields hold line breaks, which saves the pass that finds it out.
 MULTI_LINE_SETTING = "spark.cohortlens.csv.multiLine"
 
+_FIELD = '(?:"(?:[^"]++|"")*+"|[^",]*+)'
+_WHOLE_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+
 _DIALECT = {"header": True, "escape": '"', "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 # An empty field is always null. Naming another null marker, which no text has, keeps a quoted empty one as text.
 _READING = {**_DIALECT, "nullValue": uuid.uuid4().hex}
@@ -31,9 +34,18 @@ def column_name(header: str) -> str:
     return re.sub(r"\W+", "_", header.replace(".", "")).strip("_").lower()
 
 
+def _spans_lines(spark: SparkSession, path: str | list[str]) -> bool:
+    """Whether any line is less than a whole record."""
+    lines, line = spark.read.text(path, recursiveFileLookup=True), F.col("value")
+    return not lines.where(line.contains('"') & ~line.rlike(_WHOLE_RECORD)).isEmpty()
+
+
 def read_csv(spark: SparkSession, path: str | list[str], infer_types: bool = True) -> DataFrame:
-    """Read all CSV files under the paths, which share one header, with inferred types or else as text."""
-    multi_line = spark.conf.get(MULTI_LINE_SETTING, "true")
+    """Read all CSV files under the paths, which share one header, with inferred types or else as text.
+
+    Large files are split among tasks, unless a field holds a line break: then each file needs a task of its own.
+    """
+    multi_line = spark.conf.get(MULTI_LINE_SETTING, None) or _spans_lines(spark, path)
     reader = spark.read.options(multiLine=multi_line, enforceSchema=False, recursiveFileLookup=True, **_READING)
     if not infer_types and isinstance(path, list) and any("\\" in name for name in path):
         # To find a header that may span lines, Spark would take the escaped names for patterns after all.

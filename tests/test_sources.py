@@ -58,6 +58,15 @@ def test_rows_without_ids_are_numbered_in_file_order(spark, tmp_path, scattered,
     assert column(seasons, "row_id", "wins") == list(range(1, 121))
 
 
+@pytest.mark.parametrize(("last_note", "is_split"), [('a "b", c' * 5000, True), ('a\n"b"', False)], ids=["one", "two"])
+def test_a_large_file_is_split_unless_a_field_spans_lines(spark, tmp_path, configure, last_note, is_split):
+    configure({"spark.sql.files.maxPartitionBytes": "8k"})
+    rows = [(str(number), "x, y") for number in range(3000)] + [("last", last_note)]
+    table = read_csv(spark, write_lines(tmp_path / "notes.csv", ["id", "note"], *rows), infer_types=False)
+    assert (execution.partition_count(table) > 1) == is_split
+    assert sorted(table.collect()) == sorted(rows)
+
+
 def test_csv_files_in_subfolders_are_all_read(spark, tmp_path):
     for season in (2024, 2025):
         (tmp_path / str(season)).mkdir()
