@@ -7,8 +7,9 @@ tokenizer is given each distinct word once, and every worker remembers a bounded
 from __future__ import annotations
 
 import os
+from array import array
+from collections.abc import Callable
 from functools import lru_cache
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -18,12 +19,17 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from cohortlens.llm.batches import offsets_of, ranges
+from cohortlens.llm.batches import offsets_of
 
 ID_TYPE = np.dtype("<u4")
-REMEMBERED_WORDS = 2_000_000
 
-_WORDS_AT_ONCE = 5000
+# What a worker may spend on remembering words and their ids. Two million ordinary words fit.
+MEMORY_BYTES = 96 * 2**20
+
+# Much of a short word's cost is the call itself, so several go in one text, parted by a token that no word contains.
+_WORDS_PER_CALL = 16
+_SEPARATOR = "~ "
+
 _PROBES = [
     "It's 12.5, isn't it?  Yes...\n\n  No,   \n\ta.b,'s \n",
     "ΣΑΣ. é ́x, 漢字　 。 🙂 a  \n b  ",
@@ -61,35 +67,81 @@ def _word_starts(data: np.ndarray) -> np.ndarray:
     return places[np.where(data[places] <= 0x20, visible, letter)]
 
 
+def _plain_tokenizer(definition: str) -> Tokenizer:
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
+class _WordMemory:
+    """Words with their ids, in at most about ``capacity`` bytes. ``encode`` gives the ids of words that it lacks."""
+
+    def __init__(self, encode: Callable[[pa.Array], pa.ListArray], capacity: int):
+        self._encode, self._capacity = encode, capacity
+        self._parts: list[pa.RecordBatch] = []
+
+    def ids_of(self, words: pa.Array) -> pa.ListArray:
+        """The ids of each of some distinct words."""
+        known = pa.chunked_array([part["word"] for part in self._parts], words.type)
+        places = pc.index_in(known, value_set=words)
+        recalled = pa.chunked_array([part["ids"] for part in self._parts], pa.list_(pa.uint32()))
+        recalled, places = recalled.filter(places.is_valid()), places.drop_null().to_numpy()
+        unknown = np.delete(np.arange(len(words)), places)
+        new_words = words.take(unknown)
+        learned = pa.record_batch({"word": new_words, "ids": self._encode(new_words)})
+        self._remember(learned)
+        return pa.concat_arrays([*recalled.chunks, learned["ids"]]).take(np.argsort(np.append(places, unknown)))
+
+    def _remember(self, part: pa.RecordBatch) -> None:
+        """Frequent words turn up early, so a full memory forgets the later half. Small parts are merged."""
+        sizes = np.cumsum([known.nbytes for known in (*self._parts, part)])
+        if sizes[-1] > self._capacity:
+            del self._parts[np.searchsorted(sizes, self._capacity // 2) :]
+        if self._parts and self._parts[-1].nbytes < self._capacity // 16:
+            part = pa.concat_batches([self._parts.pop(), part])
+        self._parts.append(part)
+
+
 class Encoder:
     """Gives the ids that the tokenizer gives without special tokens, truncation or padding.
 
-    A tokenizer whose pieces reach across words shows that on a few awkward texts, and is then given whole texts.
+    A tokenizer whose pieces reach across words shows that on its added tokens or on a few awkward texts, and is then
+    given whole texts.
     """
 
-    def __init__(self, definition: str, remembered_words: int = REMEMBERED_WORDS):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._capacity = remembered_words
-        self._known: list[pa.RecordBatch] = []
-        probes = pa.array(_PROBES, pa.large_string())
-        self._cuts_at_words = all(map(np.array_equal, self._encode_by_word(probes), self._encode_whole(probes)))
+    def __init__(self, definition: str, memory_bytes: int = MEMORY_BYTES):
+        self._tokenizer = _plain_tokenizer(definition)
+        self._memory = _WordMemory(self._encode_words, memory_bytes)
+        added = [f"a {token.content} b" for token in self._tokenizer.get_added_tokens_decoder().values()]
+        probes = pa.array([*_PROBES, *added], pa.large_string())
+        expected = self._encode_whole(probes)
+        self._tokenizer.add_special_tokens([_SEPARATOR])
+        self.cuts_at_words = all(map(np.array_equal, self._encode_by_word(probes), expected))
+        if not self.cuts_at_words:
+            self._tokenizer = _plain_tokenizer(definition)
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All texts' ids in one array, each text's followed by ``end_id``, and their numbers. Null counts as empty."""
         texts = texts.cast(pa.large_string()).fill_null("")
-        ids, lengths = self._encode_by_word(texts) if self._cuts_at_words else self._encode_whole(texts)
+        ids, lengths = self._encode_by_word(texts) if self.cuts_at_words else self._encode_whole(texts)
         return np.insert(ids, np.cumsum(lengths), end_id), lengths + 1
 
     def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids, lengths = [np.empty(0, ID_TYPE)], []
-        for start in range(0, len(texts), _WORDS_AT_ONCE):
-            some = texts[start : start + _WORDS_AT_ONCE].to_pylist()
-            encoded = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-            ids.append(np.fromiter(chain.from_iterable(encoded), ID_TYPE))
-            lengths.extend(map(len, encoded))
-        return np.concatenate(ids), np.array(lengths, np.int64)
+        ids, offsets = array("I"), [0]
+        for text in texts.to_pylist():
+            (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+            ids.fromlist(encoding.ids)
+            offsets.append(len(ids))
+        return np.array(ids, ID_TYPE), np.diff(offsets)
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        nothing, separator = pa.array(["", _SEPARATOR], words.type)
+        ended = pc.binary_join_element_wise(words, nothing, separator)
+        groups = pa.ListArray.from_arrays([*range(0, len(words), _WORDS_PER_CALL), len(words)], ended)
+        ids, _ = self._encode_whole(pc.binary_join(groups, nothing))
+        ends = np.flatnonzero(ids == self._tokenizer.token_to_id(_SEPARATOR))
+        return pa.ListArray.from_arrays(np.append(0, ends - np.arange(len(words))), np.delete(ids, ends))
 
     def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         offsets = np.frombuffer(texts.buffers()[1], np.int64, len(texts) + 1, 8 * texts.offset)
@@ -100,43 +152,9 @@ class Encoder:
         cuts = np.flatnonzero(is_cut)
         words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
         coded = words.dictionary_encode()
-        ids, starts, lengths = self._recall(coded.dictionary)
-        codes = coded.indices.to_numpy()
-        lengths = lengths.take(codes)
-        text_offsets = offsets_of(lengths)[np.searchsorted(cuts, offsets)]
-        return ids.take(ranges(starts.take(codes), lengths)), np.diff(text_offsets)
-
-    def _recall(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The ids of distinct words, with each word's start and length in them. New words are remembered."""
-        answers, places = [], []
-        if self._known:
-            found = pc.index_in(pa.chunked_array([part["word"] for part in self._known]), value_set=words)
-            found = found.fill_null(-1).to_numpy()
-            for part, place in zip(self._known, np.split(found, np.cumsum([len(part) for part in self._known]))):
-                answers.append(part["ids"].take(np.flatnonzero(place >= 0)))
-                places.append(place[place >= 0])
-        is_new = np.ones(len(words), bool)
-        for place in places:
-            is_new[place] = False
-        new_words = words.filter(is_new)
-        ids, lengths = self._encode_whole(new_words)
-        answers.append(pa.ListArray.from_arrays(offsets_of(lengths), ids))
-        self._remember(pa.record_batch([new_words, answers[-1]], ["word", "ids"]))
-
-        answer = pa.concat_arrays(answers)
-        offsets = answer.offsets.to_numpy().astype(np.int64)
-        row = np.empty(len(words), np.int64)
-        row[np.concatenate([*places, np.flatnonzero(is_new)])] = np.arange(len(words))
-        return answer.values.to_numpy(), offsets[row], np.diff(offsets)[row]
-
-    def _remember(self, part: pa.RecordBatch) -> None:
-        """Frequent words turn up early, so a full memory forgets the later half. Small parts are merged."""
-        sizes = np.cumsum([len(known) for known in (*self._known, part)])
-        if sizes[-1] > self._capacity:
-            del self._known[np.searchsorted(sizes, self._capacity // 2) :]
-        if self._known and len(self._known[-1]) < self._capacity // 16:
-            part = pa.concat_batches([self._known.pop(), part])
-        self._known.append(part)
+        ids = self._memory.ids_of(coded.dictionary).take(coded.indices)
+        text_offsets = ids.offsets.to_numpy().astype(np.int64)[np.searchsorted(cuts, offsets)]
+        return ids.values.to_numpy(), np.diff(text_offsets)
 
 
 @lru_cache(maxsize=1)

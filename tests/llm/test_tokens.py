@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
 
 from cohortlens.llm import packing
 from cohortlens.llm.grammar import Grammar, compress
@@ -22,13 +23,13 @@ from tests.support import physical_plan
 
 BYTES, WORDS = "byte_bpe_50k.json", "word_bpe_49k.json"
 PARTS = [*"aZ9 \n\t\r.,'!é×Σİ漢🙂\x00\x1c\x7f\x85\u00a0\u0301\u1680\u2003\u2028\u3000"]
-PARTS += ["'s", "  ", " the", "<|endoftext|>"]
+PARTS += ["'s", "  ", " the", "<|endoftext|>", "~", "~ "]
 REPEATED_PATTERNS = st.tuples(st.lists(st.integers(0, 4), max_size=5), st.integers(1, 400))
 
 
 @cache
 def forgetful_encoder(name):
-    return Encoder(Path(tokenizer_file(name)).read_text(), remembered_words=64)
+    return Encoder(Path(tokenizer_file(name)).read_text(), memory_bytes=2000)
 
 
 @pytest.mark.parametrize("name", [BYTES, WORDS])
@@ -38,7 +39,7 @@ def test_encoding_word_by_word_changes_no_id(name, texts):
     ids, lengths = forgetful_encoder(name).encode(pa.array(["skipped", *texts], pa.string())[1:], end_id=7)
     expected = [plain_ids(name, text) + [7] for text in texts]
     assert (ids.tolist(), lengths.tolist()) == (sum(expected, []), list(map(len, expected)))
-    assert forgetful_encoder(name)._cuts_at_words
+    assert forgetful_encoder(name).cuts_at_words
 
 
 def test_a_tokenizer_that_looks_across_words_gets_whole_texts():
@@ -48,6 +49,13 @@ def test_a_tokenizer_that_looks_across_words_gets_whole_texts():
     assert ids.tolist() == plain_ids(BYTES, " Hello, you.\nBye") + [0]
 
 
+def test_so_does_one_with_an_added_token_of_several_words():
+    tokenizer, text = Tokenizer.from_file(tokenizer_file(BYTES)), "From New York ~ with love."
+    tokenizer.add_tokens(["New York"])
+    ids, _ = Encoder(tokenizer.to_str()).encode(pa.array([text]), end_id=0)
+    assert ids.tolist() == tokenizer.encode(text).ids + [0]
+
+
 def test_a_length_splits_into_its_binary_digits():
     owners, lengths = packing.binary_pieces(np.array([2600, 1, 1024, 7]), 1024)
     assert lengths.tolist() == [1024, 1024, 512, 32, 8, 1, 1024, 4, 2, 1]
