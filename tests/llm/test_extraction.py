@@ -1,11 +1,14 @@
-"""Main text of made-up pages whose articles are known."""
+"""Main text of made-up and sample pages whose articles are known."""
 
+import re
 import time
 from collections import Counter
+from html import unescape
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from cohortlens.llm.extraction import Feature, Page, TokenWeights, best_region, extract_main_text, fit_token_weights
 from tests.llm.corpus import frame, prose, with_clashing_columns
@@ -56,6 +59,24 @@ def test_learned_weights_find_the_text_of_unseen_unmarked_pages(spark, weights,
     assert mapping(found, "page_id", "text") == {n: text for n, (_, text) in unseen.items()}
 
 
+def test_held_out_sample_pages_with_and_without_their_landmarks(spark, sample_tables):
+    def article(markup):
+        blocks = re.split("</?(?:p|h1)>", re.search("<article>(.*)</article>", markup, re.S)[1])
+        return "\n\n".join(filter(None, (" ".join(unescape(re.sub("<[^>]*>", " ", part)).split()) for part in blocks)))
+
+    def bag(texts):
+        return Counter((page_id, word) for page_id, text in texts.items() for word in text.split())
+
+    pages = spark.read.parquet(f"{sample_tables}/pages.parquet")
+    learned, unseen = fit_token_weights(pages.where("page_id % 2 = 0")), pages.where("page_id % 2 = 1")
+    expected = {page_id: article(markup) for page_id, markup in mapping(unseen, "page_id", "html").items()}
+    assert mapping(extract_main_text(unseen, learned), "page_id", "text") == expected
+
+    bare = unseen.withColumn("html", F.regexp_replace("html", "<(/?)(article|nav|footer|div)[^>]*>", "<$1div>"))
+    found, wanted = bag(mapping(extract_main_text(bare, learned), "page_id", "text")), bag(expected)
+    assert (found & wanted).total() > max(0.97 * found.total(), 0.999 * wanted.total())
+
+
 @pytest.mark.parametrize(
     ("html", "text"),
     [
