@@ -5,7 +5,8 @@ form an interval of the sort order, and two such intervals are nested or apart.
 and one sweep that keeps the open rules on a stack finds every rule around each URL.
 
 A rule is an interval of hosts and an interval of paths, so there are two sweeps: the first finds the ruled hosts
-that a URL lies under, and the second the longest ruled path at each. Neither side is ever broadcast.
+that a URL lies under, and the second the longest ruled path at each. A URL under no ruled host is done after the
+first. Neither side is ever broadcast.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.execution import pin
 from cohortlens.llm.batches import Batches, map_batches
+from cohortlens.operators.rollup import summarise
 
 VERDICTS = ("allow", "block")
 
@@ -105,6 +107,21 @@ def _distinct_rules(rules: DataFrame) -> DataFrame:
     return pin(merged.selectExpr("host", "path", "IF(blocks, 'block', 'allow') AS verdict"))
 
 
+def _longest_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
+    """Replace ``labels``, the ruled hosts that a URL lies under, by the longest fitting ``rule`` and its ``verdict``."""
+    own = urls.drop("labels").columns
+    candidates = (
+        urls.withColumn("row", F.monotonically_increasing_id())
+        .selectExpr("row", *own, "explode(labels) AS rule_host")
+        .selectExpr("*", "rule_host || '/' || path AS key")
+    )
+    ruled_paths = rules.selectExpr("host || '/' || path AS key", "verdict || ' ' || host || path AS label")
+    innermost = "split(try_element_at(labels, -1), ' ', 2) AS fit"
+    fitted = prefix_join(candidates, ruled_paths, "row").selectExpr("*", innermost)
+    ranking = "struct(length(fit[1]), length(rule_host), fit[1] AS rule, fit[0] AS verdict)"
+    return summarise(fitted, ["row", *own], {"best": f"max({ranking})"}).select(*own, "best.rule", "best.verdict")
+
+
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> DataFrame:
     """Per row of ``pages``: ``page_id``, the ``host`` and ``path`` of its ``url``, the deciding ``rule``, ``verdict``.
 
@@ -123,15 +140,5 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
 
     ruled_hosts = rules.select(_host_key(), F.col("host").alias("label")).distinct()
     under = prefix_join(urls.select("*", _host_key()), ruled_hosts, "page_id")
-    candidates = (
-        under.withColumn("row", F.monotonically_increasing_id())
-        .selectExpr("row", *urls.columns, "explode_outer(labels) AS rule_host")
-        .selectExpr("*", "coalesce(rule_host || '/' || path, '') AS key")
-    )
-    ruled_paths = rules.selectExpr("host || '/' || path AS key", "verdict || ' ' || host || path AS label")
-    innermost = "split(try_element_at(labels, -1), ' ', 2) AS fit"
-    fitted = prefix_join(candidates, ruled_paths, "row").selectExpr("*", innermost)
-
-    ranking = "struct(length(fit[1]), length(rule_host), fit[1] AS rule, fit[0] AS verdict)"
-    decided = fitted.groupBy("row", *urls.columns).agg(F.expr(f"max({ranking}) AS best"))
-    return decided.select(*urls.columns, "best.rule", F.coalesce("best.verdict", F.lit(default)).alias("verdict"))
+    ruled, unruled = under.where("size(labels) > 0"), under.where("size(labels) = 0").drop("labels")
+    return _longest_rules(ruled, rules).unionByName(unruled, allowMissingColumns=True).fillna(default, "verdict")
