@@ -24,6 +24,8 @@ Batches = Iterator[pa.RecordBatch]
 # Working arrays are ten to twenty times as large as the text that they come from.
 SLICE_BYTES = 4 * 2**20
 
+_GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
+
 _shipping_lock = threading.Lock()
 _supplied_applications: set[str] = set()
 
@@ -101,6 +103,14 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return positions
 
 
+def hash_slots(columns: Iterable[np.ndarray], slots: int) -> np.ndarray:
+    """A slot below ``slots`` for each row of some columns of unsigned integers, by multiplicative hashing."""
+    mixed = np.uint64(0)
+    for column in columns:
+        mixed = (mixed ^ mixed >> 32 ^ column) * _GOLDEN_RATIO
+    return ((mixed >> 32) * slots >> 32).view(np.int64)
+
+
 def look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: float) -> np.ndarray:
     """The value of each ``wanted`` key, or ``default`` for one that ``keys`` lacks."""
     found = pc.index_in(pa.array(wanted), value_set=pa.array(keys)).fill_null(len(keys))

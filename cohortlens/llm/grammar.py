@@ -10,10 +10,8 @@ from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 
-from cohortlens.llm.batches import offsets_of, ranges
+from cohortlens.llm.batches import hash_slots, offsets_of, ranges
 
 # The position of every so many symbols is stored, so that a read starts near its first id.
 MARK_SPACING = 512
@@ -26,6 +24,7 @@ MIN_RULES = 4096
 MAX_RULES = 65536
 
 _MIN_GAIN = 0.01
+_SLOTS = 2**18
 _HEADER = np.dtype("<u8")
 _LENGTH = np.dtype("<u4")
 
@@ -92,20 +91,28 @@ class Grammar:
             symbols = self._expand_once(symbols)
 
 
+def _positions_in(chosen: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Each key's position in ``chosen``, or else their number. Of two with one hash the later waits for a next pass."""
+    table = np.full(_SLOTS, len(chosen), np.uint16)
+    np.minimum.at(table, hash_slots([chosen], _SLOTS), np.arange(len(chosen), dtype=np.uint16))
+    positions = table.take(hash_slots([keys], _SLOTS))
+    return np.where(np.append(chosen, keys[:1]).take(positions) == keys, positions, len(chosen))
+
+
 def _winning_places(sequence: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
     """Occurrences of the ``most`` frequent pairs that do not overlap, and the frequency rank of each one's pair."""
     keys = sequence[:-1].astype(f"u{2 * sequence.itemsize}") << 8 * sequence.itemsize | sequence[1:]
     pairs, counts = np.unique(keys, return_counts=True)
     pairs, counts = pairs[counts >= MIN_USES], counts[counts >= MIN_USES]
     chosen = pairs[np.argsort(-counts, kind="stable")[:most]]
-    rank = pc.index_in(pa.array(keys), value_set=pa.array(chosen)).fill_null(most).to_numpy().copy()
+    rank, unranked = _positions_in(chosen, keys), len(chosen)
 
     # In a run of one symbol, only every other occurrence of its pair can be taken.
     inner = np.flatnonzero(keys[1:] == keys[:-1]) + 1
     run_start = np.maximum.accumulate(np.where(np.diff(inner, prepend=-1) > 1, inner, 0))
-    rank[inner[(inner - run_start) % 2 == 0]] = most
+    rank[inner[(inner - run_start) % 2 == 0]] = unranked
 
-    wins = rank < most
+    wins = rank < unranked
     wins[1:] &= rank[1:] < rank[:-1]
     wins[:-1] &= rank[:-1] < rank[1:]
     places = np.flatnonzero(wins)

@@ -9,7 +9,7 @@ from __future__ import annotations
 import os
 from array import array
 from collections.abc import Callable
-from functools import lru_cache
+from functools import lru_cache, reduce
 from pathlib import Path
 
 import numpy as np
@@ -19,18 +19,26 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from cohortlens.llm.batches import offsets_of
+from cohortlens.llm.batches import hash_slots, offsets_of, ranges
 
 ID_TYPE = np.dtype("<u4")
 
-# What a worker may spend on remembering words and their ids. Two million ordinary words fit.
-MEMORY_BYTES = 96 * 2**20
+# A worker remembers at most so many words, each shorter than so many bytes and of at most so many ids: 114 MiB.
+REMEMBERED_WORDS = 2**21
+_KEY_BYTES = 24
+_IDS_PER_WORD = 8
+
+# For each length, what fills a key after a word of that length: a byte that UTF-8 never has.
+_PADDING = np.triu(np.full((_KEY_BYTES + 1, _KEY_BYTES), 0xFF, np.uint8)).view(np.uint64)
 
 # Much of a short word's cost is the call itself, so several go in one text, parted by a token that no word contains.
 _WORDS_PER_CALL = 16
 _SEPARATOR = "~ "
 
+_MARKS = '.,;:!?")#$%&*'
+_MAY_START_WORD = bytes(chr(byte) in f" \n{_MARKS}" for byte in range(256))
 _PROBES = [
+    *(f"a{mark}b é{mark}{mark} c{mark}\n" for mark in _MARKS),
     "It's 12.5, isn't it?  Yes...\n\n  No,   \n\ta.b,'s \n",
     "ΣΑΣ. é ́x, 漢字　 。 🙂 a  \n b  ",
     " a \n b ",
@@ -58,12 +66,12 @@ def id_bytes(ids: np.ndarray, lengths: np.ndarray) -> pa.Array:
 
 
 def _word_starts(data: np.ndarray) -> np.ndarray:
-    """Where a space or line feed follows a visible character, or a full stop or comma follows an ASCII letter."""
-    places = np.flatnonzero((data == 0x20) | (data == 0x0A) | (data | 2 == 0x2E))
+    """Where a space or line feed follows a visible character, or a common mark follows a Latin letter."""
+    places = np.flatnonzero(np.frombuffer(data.tobytes().translate(_MAY_START_WORD), bool))
     last, second, third = (data.take(places - back, mode="clip") for back in (1, 2, 3))
-    # In UTF-8, white space beyond ASCII starts with C2, E1, E2 or E3.
+    # In UTF-8, white space beyond ASCII starts with C2, E1, E2 or E3. What starts with C3 is a letter, but for × and ÷.
     visible = (last > 0x20) & ((last < 0x7F) | (last > 0x7F) & (second != 0xC2) & ((third < 0xE1) | (third > 0xE3)))
-    letter = (last | 0x20 >= ord("a")) & (last | 0x20 <= ord("z"))
+    letter = (last | 0x20 >= ord("a")) & (last | 0x20 <= ord("z")) | (second == 0xC3) & (last | 0x20 != 0xB7)
     return places[np.where(data[places] <= 0x20, visible, letter)]
 
 
@@ -75,32 +83,40 @@ def _plain_tokenizer(definition: str) -> Tokenizer:
 
 
 class _WordMemory:
-    """Words with their ids, in at most about ``capacity`` bytes. ``encode`` gives the ids of words that it lacks."""
-
-    def __init__(self, encode: Callable[[pa.Array], pa.ListArray], capacity: int):
-        self._encode, self._capacity = encode, capacity
-        self._parts: list[pa.RecordBatch] = []
-
-    def ids_of(self, words: pa.Array) -> pa.ListArray:
-        """The ids of each of some distinct words."""
-        known = pa.chunked_array([part["word"] for part in self._parts], words.type)
-        places = pc.index_in(known, value_set=words)
-        recalled = pa.chunked_array([part["ids"] for part in self._parts], pa.list_(pa.uint32()))
-        recalled, places = recalled.filter(places.is_valid()), places.drop_null().to_numpy()
-        unknown = np.delete(np.arange(len(words)), places)
-        new_words = words.take(unknown)
-        learned = pa.record_batch({"word": new_words, "ids": self._encode(new_words)})
-        self._remember(learned)
-        return pa.concat_arrays([*recalled.chunks, learned["ids"]]).take(np.argsort(np.append(places, unknown)))
-
-    def _remember(self, part: pa.RecordBatch) -> None:
-        """Frequent words turn up early, so a full memory forgets the later half. Small parts are merged."""
-        sizes = np.cumsum([known.nbytes for known in (*self._parts, part)])
-        if sizes[-1] > self._capacity:
-            del self._parts[np.searchsorted(sizes, self._capacity // 2) :]
-        if self._parts and self._parts[-1].nbytes < self._capacity // 16:
-            part = pa.concat_batches([self._parts.pop(), part])
-        self._parts.append(part)
+    """A hash table of fixed size from short words to their ids. ``encode`` gives the ids of words that it lacks.
+
+    A new word takes the place of the one in its slot, and a frequent word soon wins its slot back.
+    """
+
+    def __init__(self, encode: Callable[[pa.Array], pa.ListArray], slots: int):
+        self._encode = encode
+        self._keys = np.zeros((slots, _KEY_BYTES // 8), np.uint64)
+        self._lengths = np.zeros(slots, np.uint8)
+        self._ids = np.zeros(slots * _IDS_PER_WORD, ID_TYPE)
+
+    def ids_of(self, data: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the words that lie between ``cuts`` in ``data``, and where each cut falls in those ids."""
+        sizes = np.minimum(np.diff(cuts), _KEY_BYTES)
+        windows = np.ndarray(len(data), f"V{_KEY_BYTES}", np.pad(data, (0, _KEY_BYTES)), strides=1)
+        keys = windows[cuts[:-1]].view(np.uint64).reshape(-1, _KEY_BYTES // 8) | _PADDING.take(sizes, axis=0)
+        slots = hash_slots(keys.T, len(self._keys))
+        differs = reduce(np.logical_or, (self._keys.take(slots, axis=0) != keys).T)
+        unknown = np.flatnonzero(differs | (sizes == _KEY_BYTES))
+
+        words = pa.LargeStringArray.from_buffers(len(sizes), pa.py_buffer(cuts), pa.py_buffer(data))
+        distinct = words.take(unknown).dictionary_encode()
+        learned = self._encode(distinct.dictionary).take(distinct.indices)
+        lengths = self._lengths.take(slots).astype(np.int64)
+        lengths[unknown] = learned.value_lengths()
+        ids, offsets = self._ids.take(ranges(slots * _IDS_PER_WORD, lengths), mode="clip"), offsets_of(lengths)
+        ids[ranges(offsets[unknown], lengths[unknown])] = learned.flatten()
+
+        fitting = unknown[(sizes[unknown] < _KEY_BYTES) & (lengths[unknown] <= _IDS_PER_WORD)]
+        taken, first = np.unique(slots[fitting], return_index=True)
+        kept = fitting[first]
+        self._keys[taken], self._lengths[taken] = keys[kept], lengths[kept]
+        self._ids[ranges(taken * _IDS_PER_WORD, lengths[kept])] = ids[ranges(offsets[kept], lengths[kept])]
+        return ids, offsets
 
 
 class Encoder:
@@ -110,9 +126,9 @@ class Encoder:
     given whole texts.
     """
 
-    def __init__(self, definition: str, memory_bytes: int = MEMORY_BYTES):
+    def __init__(self, definition: str, remembered_words: int = REMEMBERED_WORDS):
         self._tokenizer = _plain_tokenizer(definition)
-        self._memory = _WordMemory(self._encode_words, memory_bytes)
+        self._memory = _WordMemory(self._encode_words, remembered_words)
         added = [f"a {token.content} b" for token in self._tokenizer.get_added_tokens_decoder().values()]
         probes = pa.array([*_PROBES, *added], pa.large_string())
         expected = self._encode_whole(probes)
@@ -150,11 +166,8 @@ class Encoder:
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[_word_starts(data)] = is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
-        words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-        coded = words.dictionary_encode()
-        ids = self._memory.ids_of(coded.dictionary).take(coded.indices)
-        text_offsets = ids.offsets.to_numpy().astype(np.int64)[np.searchsorted(cuts, offsets)]
-        return ids.values.to_numpy(), np.diff(text_offsets)
+        ids, id_offsets = self._memory.ids_of(data, cuts)
+        return ids, np.diff(id_offsets[np.searchsorted(cuts, offsets)])
 
 
 @lru_cache(maxsize=1)

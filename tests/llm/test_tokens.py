@@ -23,13 +23,13 @@ from tests.support import physical_plan
 
 BYTES, WORDS = "byte_bpe_50k.json", "word_bpe_49k.json"
 PARTS = [*"aZ9 \n\t\r.,'!é×Σİ漢🙂\x00\x1c\x7f\x85\u00a0\u0301\u1680\u2003\u2028\u3000"]
-PARTS += ["'s", "  ", " the", "<|endoftext|>", "~", "~ "]
+PARTS += ["'s", "  ", " the", "<|endoftext|>", "~", "~ ", *'"#$);?÷ß', "x" * 22]
 REPEATED_PATTERNS = st.tuples(st.lists(st.integers(0, 4), max_size=5), st.integers(1, 400))
 
 
 @cache
 def forgetful_encoder(name):
-    return Encoder(Path(tokenizer_file(name)).read_text(), memory_bytes=2000)
+    return Encoder(Path(tokenizer_file(name)).read_text(), remembered_words=64)
 
 
 @pytest.mark.parametrize("name", [BYTES, WORDS])
