@@ -108,7 +108,7 @@ def _distinct_rules(rules: DataFrame) -> DataFrame:
 
 
 def _longest_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
-    """Replace ``labels``, the ruled hosts that a URL lies under, by the longest fitting ``rule`` and its ``verdict``."""
+    """Replace ``labels``, the ruled hosts that a URL lies under, by the longest fitting ``rule`` and ``verdict``."""
     own = urls.drop("labels").columns
     candidates = (
         urls.withColumn("row", F.monotonically_increasing_id())
