@@ -21,8 +21,8 @@ from cohortlens.sources.filesystem import Location
 
 Batches = Iterator[pa.RecordBatch]
 
-# Working arrays are ten to twenty times as large as the text that they come from.
-SLICE_BYTES = 4 * 2**20
+# Working arrays are up to thirty times as large as the text that they come from.
+SLICE_BYTES = 2**20
 
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
@@ -47,9 +47,14 @@ def ship_library(spark: SparkSession) -> None:
 
 
 def map_batches(df: DataFrame, function: Callable[[Batches], Batches], schema: str | StructType) -> DataFrame:
-    """``mapInArrow`` with a function of this library."""
+    """``mapInArrow`` with a function of this library. Workers outlive tasks, so freed memory is handed back."""
+
+    def apply(batches: Batches) -> Batches:
+        yield from function(batches)
+        pa.default_memory_pool().release_unused()
+
     ship_library(df.sparkSession)
-    return df.mapInArrow(function, schema)
+    return df.mapInArrow(apply, schema)
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES) -> Batches:

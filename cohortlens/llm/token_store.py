@@ -17,12 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.functions.literals import from_records
-from cohortlens.llm.batches import SLICE_BYTES, Batches, map_batches, offsets_of, slices
+from cohortlens.llm.batches import Batches, map_batches, offsets_of, slices
 from cohortlens.llm.grammar import Grammar, compress
 from cohortlens.llm.rows import DOCUMENT_KEY, decodable, text_hash
 from cohortlens.llm.tokens import id_bytes, load_encoder, share_tokenizer
 from cohortlens.sources.commits import CommitLog
 
+SHARD_TEXT_BYTES = 4 * 2**20
+
 SHARD_SCHEMA = """part int, start_in_part bigint, n_tokens bigint, first_doc_id bigint, last_doc_id bigint,
     doc_ids array<bigint>, doc_tokens array<bigint>, grammar binary"""
 PART_SCHEMA = "part int, part_start bigint"
@@ -90,7 +92,7 @@ def _read(shards: DataFrame, select: Callable[[pa.Array], np.ndarray]) -> DataFr
 
 
 def write_token_store(
-    docs: DataFrame, output: str, tokenizer_path: str, end_id: int, shard_text_bytes: int = SLICE_BYTES
+    docs: DataFrame, output: str, tokenizer_path: str, end_id: int, shard_text_bytes: int = SHARD_TEXT_BYTES
 ) -> TokenStore:
     """Store the ids of each whole ``text``, followed by ``end_id``, in a new commit under ``output``.
 

@@ -23,7 +23,8 @@ from cohortlens.llm.batches import hash_slots, offsets_of, ranges
 
 ID_TYPE = np.dtype("<u4")
 
-# A worker remembers at most so many words, each shorter than so many bytes and of at most so many ids: 114 MiB.
+# A worker remembers at most so many words, each shorter than so many bytes and of at most so many ids.
+# With a vocabulary of up to 65,535 that takes 82 MiB.
 REMEMBERED_WORDS = 2**21
 _KEY_BYTES = 24
 _IDS_PER_WORD = 8
@@ -69,7 +70,7 @@ def _word_starts(data: np.ndarray) -> np.ndarray:
     """Where a space or line feed follows a visible character, or a common mark follows a Latin letter."""
     places = np.flatnonzero(np.frombuffer(data.tobytes().translate(_MAY_START_WORD), bool))
     last, second, third = (data.take(places - back, mode="clip") for back in (1, 2, 3))
-    # In UTF-8, white space beyond ASCII starts with C2, E1, E2 or E3. What starts with C3 is a letter, but for × and ÷.
+    # In UTF-8, white space beyond ASCII starts with C2, E1, E2 or E3. C3 starts a letter, but for × and ÷.
     visible = (last > 0x20) & ((last < 0x7F) | (last > 0x7F) & (second != 0xC2) & ((third < 0xE1) | (third > 0xE3)))
     letter = (last | 0x20 >= ord("a")) & (last | 0x20 <= ord("z")) | (second == 0xC3) & (last | 0x20 != 0xB7)
     return places[np.where(data[places] <= 0x20, visible, letter)]
@@ -88,11 +89,11 @@ class _WordMemory:
     A new word takes the place of the one in its slot, and a frequent word soon wins its slot back.
     """
 
-    def __init__(self, encode: Callable[[pa.Array], pa.ListArray], slots: int):
+    def __init__(self, encode: Callable[[pa.Array], pa.ListArray], slots: int, highest_id: int):
         self._encode = encode
         self._keys = np.zeros((slots, _KEY_BYTES // 8), np.uint64)
         self._lengths = np.zeros(slots, np.uint8)
-        self._ids = np.zeros(slots * _IDS_PER_WORD, ID_TYPE)
+        self._ids = np.zeros(slots * _IDS_PER_WORD, np.min_scalar_type(highest_id))
 
     def ids_of(self, data: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the words that lie between ``cuts`` in ``data``, and where each cut falls in those ids."""
@@ -116,7 +117,7 @@ class _WordMemory:
         kept = fitting[first]
         self._keys[taken], self._lengths[taken] = keys[kept], lengths[kept]
         self._ids[ranges(taken * _IDS_PER_WORD, lengths[kept])] = ids[ranges(offsets[kept], lengths[kept])]
-        return ids, offsets
+        return ids.astype(ID_TYPE), offsets
 
 
 class Encoder:
@@ -128,7 +129,7 @@ class Encoder:
 
     def __init__(self, definition: str, remembered_words: int = REMEMBERED_WORDS):
         self._tokenizer = _plain_tokenizer(definition)
-        self._memory = _WordMemory(self._encode_words, remembered_words)
+        self._memory = _WordMemory(self._encode_words, remembered_words, max(self._tokenizer.get_vocab().values()))
         added = [f"a {token.content} b" for token in self._tokenizer.get_added_tokens_decoder().values()]
         probes = pa.array([*_PROBES, *added], pa.large_string())
         expected = self._encode_whole(probes)
