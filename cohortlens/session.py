@@ -12,6 +12,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even when that costs the next operator one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The player rollup keeps over a hundred partial sums, which by default is too wide for generated code.
+    "spark.sql.codegen.maxFields": "300",
     # The JVM never compiles a larger method, so very wide stages run faster without whole-stage code generation.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Parse JSON that repeats a key in the JVM, instead of rewriting it in Python first.
