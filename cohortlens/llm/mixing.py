@@ -4,8 +4,9 @@ A document belongs to each domain with its posterior probability, and wholly to
 is expected to add rate * tokens * membership to each of those totals. The rates minimise the weighted squared gap
 between the expected and the wanted totals, by gradient steps that are projected onto [0, max_rate].
 
-A step is one aggregation over a narrow table, and only the totals leave the executors. Gaps are weighted by the
-inverse of the memberships' Gram matrix, so a step of length one is safe and rare domains settle as fast as large ones.
+A step is one aggregation over a narrow table. Gaps are weighted by the inverse of the memberships' Gram matrix, so a
+step of length one is safe and rare domains settle as fast as large ones. The sources' block of that matrix is diagonal,
+so they are eliminated where they lie, however many there are, and only a domains-by-domains system is collected.
 """
 
 from __future__ import annotations
@@ -17,14 +18,16 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.execution import pin
+from cohortlens.execution import BROADCAST_BYTES, pin, scratch_folder
 from cohortlens.functions.literals import constant, from_records
 from cohortlens.llm.domains import DomainClassifier
 from cohortlens.llm.rows import DOCUMENT_KEY, SEED, join_verdicts, private_name, text_hash, uniform
 
 # Keeps the weighting finite where memberships are collinear, as those of domains and of sources always are.
 _RIDGE = 0.02
+_DIAGONAL = f"(present + {_RIDGE}D * greatest(present, 1))"
 _STEPS_PER_CHECKPOINT = 8
+_SLOPE_ROW_BYTES = 8 * (_STEPS_PER_CHECKPOINT + 4)
 
 
 @dataclass(frozen=True)
@@ -32,16 +35,14 @@ class Targets:
     """Relative weights of domains and of sources, and the size of the mixture in tokens, by default the corpus's.
 
     Where weights are given, a name without one gets zero and a name without tokens is passed over. Where none are
-    given, each name's present share is raised to ``smoothing``: 1 leaves the mix alone and 0 makes it even. The
-    ``max_sources`` first sources, named ones and then the largest, have targets of their own. Any others, and the
-    null source, are mixed as one source named None.
+    given, each name's present share is raised to ``smoothing``: 1 leaves the mix alone and 0 makes it even. Every
+    source has a target of its own, and the null source is named None.
     """
 
     domains: Mapping[str, float] | None = None
     sources: Mapping[str | None, float] | None = None
     tokens: float | None = None
     smoothing: float = 0.5
-    max_sources: int = 1000
 
     def __post_init__(self) -> None:
         amounts = [*(self.domains or {}).values(), *(self.sources or {}).values(), self.tokens or 0]
@@ -66,33 +67,32 @@ class Mixture:
     totals: DataFrame
 
 
-def _with_source_slots(table: DataFrame, targets: Targets) -> tuple[DataFrame, list[str | None]]:
-    """Add each row's ``slot`` in the list of sources, whose first entry stands for all that have no target."""
-    named = F.col("source").isin([name for name in targets.sources or () if name is not None])
-    sizes = table.dropna(subset="source").groupBy("source").agg(F.sum("tokens").alias("tokens"))
-    leading = sizes.orderBy(named.desc(), F.desc("tokens"), "source").limit(targets.max_sources)
-    sources = [None, *sorted(row.source for row in leading.collect())]
-    slots = from_records(table.sparkSession, enumerate(sources), "slot int, source string")
-    return table.join(F.broadcast(slots), "source", "left").fillna(0, "slot"), sources
+def _vector_sum(weight: str, vector: str, size: int) -> Column:
+    """The sum over rows of ``weight`` times the array ``vector``."""
+    sums = ", ".join(f"coalesce(sum({weight} * {vector}[{k}]), 0)" for k in range(size))
+    return F.expr(f"array({sums})").cast("array<double>")
 
 
-def _membership_sums(table: DataFrame, weights: Sequence[Column], domains: int, sources: int) -> np.ndarray:
-    """For each weight, its sum over the members of every domain and then of every source."""
-    shares = [*(F.col("posteriors")[k] for k in range(domains)), F.lit(1.0)]
-    sums = F.array(*(F.array(*(F.sum(weight * share) for share in shares)) for weight in weights))
-    by_source = np.zeros((sources, len(weights), domains + 1))
-    for slot, values in table.groupBy("slot").agg(sums).collect():
-        by_source[slot] = values
-    return np.hstack([by_source[:, :, :-1].sum(axis=0), by_source[:, :, -1].T])
+def _outer_sum(rows: DataFrame, weight: str, vector: str, size: int) -> np.ndarray:
+    """The sum over rows of ``weight`` times the product of every two entries of ``vector``."""
+    sums = F.array(*(_vector_sum(f"{weight} * {vector}[{k}]", vector, size) for k in range(size)))
+    return np.array(rows.agg(sums).first()[0]).reshape(size, size)
 
 
-def _gram(table: DataFrame, domains: int, sources: int) -> tuple[np.ndarray, np.ndarray]:
-    """The present token totals, and the token-weighted products of every two memberships."""
-    weights = [F.col("tokens"), *(F.col("tokens") * F.col("posteriors")[k] for k in range(domains))]
-    sums = _membership_sums(table, weights, domains, sources)
-    gram = np.diag(sums[0])
-    gram[:domains], gram[:, :domains] = sums[1:], sums[1:].T
-    return sums[0], gram
+def _dot(vector: str, slopes: np.ndarray) -> Column:
+    return sum((F.col(vector)[k] * slope for k, slope in enumerate(slopes.tolist())), F.lit(0.0))
+
+
+def _source_totals(table: DataFrame, domains: int, carried: Sequence[str] = ()) -> DataFrame:
+    """Per source ``name``: its ``present`` and ``expected`` tokens, in all and by domain, and what is ``carried``."""
+    totals = table.groupBy(F.col("source").alias("name")).agg(
+        F.sum("tokens").cast("double").alias("present"),
+        F.expr("sum(rate * tokens)").alias("expected"),
+        _vector_sum("tokens", "posteriors", domains).alias("present_in"),
+        _vector_sum("rate * tokens", "posteriors", domains).alias("expected_in"),
+        *(F.first(name).alias(name) for name in carried),
+    )
+    return pin(totals)
 
 
 def _shares(names: Sequence, present: np.ndarray, weights: Mapping | None, smoothing: float) -> np.ndarray:
@@ -101,26 +101,63 @@ def _shares(names: Sequence, present: np.ndarray, weights: Mapping | None, smoot
     return wanted / (wanted.sum() or 1.0)
 
 
+def _with_targets(sources: DataFrame, targets: Targets, tokens: float) -> DataFrame:
+    """Add each source's share of ``tokens`` as its ``target``."""
+    if targets.sources is None:
+        weighted = sources.withColumn("weight", F.pow("present", float(targets.smoothing)))
+    else:
+        records = [(name, float(weight)) for name, weight in targets.sources.items()]
+        weights = from_records(sources.sparkSession, records, "named string, weight double")
+        weighted = sources.join(F.broadcast(weights), F.expr("name <=> named"), "left")
+    weight = F.expr("IF(present > 0, coalesce(weight, 0), 0)")
+    total = weighted.agg(F.sum(weight)).first()[0] or 1.0
+    return weighted.select(*sources.columns, (weight / total * tokens).alias("target"))
+
+
+def _stored(rows: DataFrame) -> DataFrame:
+    """``rows`` read back from files. A checkpoint would keep their estimated size, which every join multiplies."""
+    folder = scratch_folder(rows.sparkSession, "slopes")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def _descend(
-    table: DataFrame, present: np.ndarray, gram: np.ndarray, wanted: np.ndarray, domains: int, descent: Descent
-) -> tuple[DataFrame, np.ndarray]:
-    """``table`` with the fitted ``rate``, starting from one for every document, and the totals that it gives."""
-    scale = np.maximum(present, 1.0)
-    weighting = np.linalg.inv(gram + _RIDGE * np.diag(scale))
-    table, expected = table.withColumn("rate", F.lit(1.0)), present
+    table: DataFrame, sources: DataFrame, present: np.ndarray, wanted: np.ndarray, descent: Descent
+) -> tuple[DataFrame, DataFrame, np.ndarray]:
+    """``table`` with the fitted ``rate``, and the totals that it gives for the sources and for the domains."""
+    domains, scale = len(present), np.maximum(present, 1.0)
+    gram = _outer_sum(table, "tokens", "posteriors", domains) + _RIDGE * np.diag(scale)
+    weighting = np.linalg.inv(gram - _outer_sum(sources, f"1 / {_DIAGONAL}", "present_in", domains))
+    source_gaps = _vector_sum(f"(expected - target) / {_DIAGONAL}", "present_in", domains).alias("source_gaps")
+    state = sources.agg(source_gaps, F.expr(f"sum(nvl(octet_length(name), 0) + {_SLOPE_ROW_BYTES}) AS size")).first()
+    is_small = (state.size or 0) <= BROADCAST_BYTES
+
+    # The slopes of all steps since the last checkpoint stay beside their source, so that a step needs only one join.
+    pinned, rate, pending, expected = table, F.col("rate"), [], present
     for step in range(1, descent.max_steps + 1):
-        slopes = (weighting @ (expected - wanted)).tolist()
-        gradient = F.get(constant(slopes[domains:], "array<double>"), "slot")
-        gradient = sum((F.col("posteriors")[k] * slopes[k] for k in range(domains)), gradient)
-        projected = F.least(F.greatest(F.col("rate") - gradient, F.lit(0.0)), F.lit(float(descent.max_rate)))
-        table = table.withColumn("rate", projected)
-        if step % _STEPS_PER_CHECKPOINT == 0:
+        slopes = weighting @ (expected - wanted - state.source_gaps)
+        own = (F.expr("expected - target") - _dot("present_in", slopes)) / F.expr(_DIAGONAL)
+        lookup = sources.select("name", "target", F.expr("expected AS before"), *pending, own.alias(f"slope_{step}"))
+        pending.append(f"slope_{step}")
+        rate = rate - F.col(pending[-1]) - _dot("posteriors", slopes)
+        rate = F.least(F.greatest(rate, F.lit(0.0)), F.lit(float(descent.max_rate)))
+        if is_checkpoint := step % _STEPS_PER_CHECKPOINT == 0:
+            lookup = _stored(lookup)
+        joined = pinned.join(F.broadcast(lookup) if is_small else lookup, F.expr("source <=> name"))
+        joined = joined.withColumn("rate", rate).drop("name")
+        table, sources = joined.select(pinned.columns), _source_totals(joined, domains, ["target", "before", *pending])
+        if is_checkpoint:
             table = pin(table)
-        before = expected
-        (expected,) = _membership_sums(table, [F.expr("rate * tokens")], domains, len(present) - domains)
-        if np.all(np.abs(expected - before) <= descent.tolerance * scale):
+            pinned, rate, pending = table, F.col("rate"), []
+        state = sources.agg(
+            source_gaps,
+            _vector_sum("1", "expected_in", domains).alias("expected"),
+            F.expr("nvl(max(abs(expected - before) / greatest(present, 1)), 0) AS moved"),
+        ).first()
+        before, expected = expected, np.array(state.expected)
+        if np.max(np.abs(expected - before) / scale, initial=state.moved) <= descent.tolerance:
             break
-    return table, expected
+    return table, sources, expected
 
 
 def fit_mixture(
@@ -139,23 +176,20 @@ def fit_mixture(
     """
     keys, domains = [*DOCUMENT_KEY, "source"], list(classifier.domains)
     table = pin(classifier.posteriors(docs.select("doc_id", text_hash(), "source", "text"), keys))
-    table, sources = _with_source_slots(table, targets)
-    present, gram = _gram(table, len(domains), len(sources))
-    of_domains, of_sources = np.split(present, [len(domains)])
-    shares = [
-        *_shares(domains, of_domains, targets.domains, targets.smoothing),
-        *_shares(sources, of_sources, targets.sources, targets.smoothing),
-    ]
-    wanted = np.array(shares) * (of_sources.sum() if targets.tokens is None else targets.tokens)
-    table, expected = _descend(table, present, gram, wanted, len(domains), descent)
+    table = table.withColumn("rate", F.lit(1.0))
+    sources = _source_totals(table, len(domains))
+    by_domain, in_all = sources.agg(_vector_sum("1", "present_in", len(domains)), F.sum("present")).first()
+    present, tokens = np.array(by_domain), float((in_all or 0) if targets.tokens is None else targets.tokens)
+    wanted = _shares(domains, present, targets.domains, targets.smoothing) * tokens
+    table, sources, expected = _descend(table, _with_targets(sources, targets, tokens), present, wanted, descent)
 
     posteriors = F.map_from_arrays(constant(domains, "array<string>"), "posteriors").alias("posteriors")
     copies = F.floor(F.col("rate") + uniform(seed, *DOCUMENT_KEY)).alias("copies")
-    kinds = ["domain"] * len(domains) + ["source"] * len(sources)
-    totals = zip(kinds, domains + sources, present.tolist(), wanted.tolist(), expected.tolist())
+    records = zip(["domain"] * len(domains), domains, present.tolist(), wanted.tolist(), expected.tolist())
     schema = "kind string, name string, present_tokens double, target_tokens double, expected_tokens double"
-    rates = table.select(*keys, "tokens", posteriors, "rate", copies)
-    return Mixture(rates, from_records(docs.sparkSession, totals, schema))
+    of_sources = sources.select(F.lit("source"), "name", "present", "target", "expected")
+    totals = from_records(docs.sparkSession, records, schema).union(of_sources)
+    return Mixture(table.select(*keys, "tokens", posteriors, "rate", copies), totals)
 
 
 def resample(docs: DataFrame, mixture: Mixture) -> DataFrame:

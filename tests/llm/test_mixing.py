@@ -71,15 +71,31 @@ def test_rates_stay_within_their_bounds_when_those_bind(classifier, corpus):
     assert totals(rates, "rate") == pytest.approx(wanted, abs=400)
 
 
-def test_default_targets_smooth_the_shares_and_pool_small_sources(classifier, corpus):
-    found = fit_mixture(corpus, classifier, Targets(max_sources=1)).totals.toPandas()
-    assert found["name"].tolist() == ["el", "en", "fi", None, "hot"]
+def test_default_targets_smooth_the_shares(classifier, corpus):
+    found = fit_mixture(corpus, classifier).totals.orderBy("kind", "name").toPandas()
+    assert found["name"].tolist() == ["el", "en", "fi", "book", "hot", "news"]
     for _, kind in found.groupby("kind"):
         roots = np.sqrt(kind["present_tokens"])
         wanted = list(roots / roots.sum() * kind["present_tokens"].sum())
         assert list(kind["expected_tokens"]) == pytest.approx(wanted, rel=1e-3)
 
 
+def test_thousands_of_equal_sources_are_all_kept(spark, classifier):
+    text = prose(1, 30)
+    docs = documents(spark, [(n, text, None, f"site-{n}") for n in range(4000)])
+    assert [row.rate for row in fit_mixture(docs, classifier).rates.collect()] == pytest.approx([1] * 4000, abs=0.01)
+
+
+@pytest.mark.parametrize("shuffled", [False, True])
+def test_thousands_of_named_sources_get_their_own_weights(spark, classifier, scattered, monkeypatch, shuffled):
+    if shuffled:
+        monkeypatch.setattr("cohortlens.llm.mixing.BROADCAST_BYTES", 0)
+    weights = {None: 2, "": 1, **{f"site-{n}": 1 + n % 2 for n in range(2998)}}
+    docs = documents(spark, [(n, "one two three", None, name) for n, name in enumerate([*weights, "unwanted"])])
+    rates = fit_mixture(docs, classifier, Targets(sources=weights, tokens=13_500, smoothing=1)).rates
+    assert mapping(rates, "source", "rate") == pytest.approx({**weights, "unwanted": 0}, abs=1e-3)
+
+
 @pytest.mark.parametrize("has_examples", [True, False])
 def test_odd_rows_are_repeated_whole_and_without_python(spark, classifier, has_examples):
     rows = odd_rows() + [(n, prose(n, 3000, "fi"), "fi", "book") for n in range(9)]
