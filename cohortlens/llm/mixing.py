@@ -2,7 +2,7 @@
 
 A document belongs to each domain with its posterior probability, and wholly to its source. Taken ``rate`` times, it
 is expected to add rate * tokens * membership to each of those totals. The rates minimise the weighted squared gap
-between the expected and the wanted totals, by gradient steps that are projected onto [0, max_rate].
+between the expected and the wanted totals, by gradient steps that are projected onto rates of at least zero.
 
 A step is one aggregation over a narrow table. Gaps are weighted by the inverse of the memberships' Gram matrix, so a
 step of length one is safe and rare domains settle as fast as large ones. The sources' block of that matrix is diagonal,
@@ -11,6 +11,7 @@ so they are eliminated where they lie, however many there are, and only a domain
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -29,6 +30,10 @@ _DIAGONAL = f"(present + {_RIDGE}D * greatest(present, 1))"
 _STEPS_PER_CHECKPOINT = 8
 _SLOPE_ROW_BYTES = 8 * (_STEPS_PER_CHECKPOINT + 4)
 
+# A total is still on its way to its target while a step closes this share of the gap.
+_MIN_PROGRESS = 0.01
+_MISSES_NAMED = 10
+
 
 @dataclass(frozen=True)
 class Targets:
@@ -52,16 +57,24 @@ class Targets:
 
 @dataclass(frozen=True)
 class Descent:
-    """The highest rate, and when to stop: once a step moves no total by over ``tolerance`` of its present size."""
+    """The highest rate, if there is to be one, and when to stop.
+
+    A target is missed if its total is off by over ``tolerance`` of it, or of the present size for a target of zero.
+    The descent ends once a step moves no total by over ``tolerance`` of its present size, and no total that misses
+    its target is still on its way.
+    """
 
-    max_rate: float = 4.0
+    max_rate: float | None = None
     tolerance: float = 1e-3
     max_steps: int = 100
 
 
 @dataclass(frozen=True)
 class Mixture:
-    """``rates`` has a row per document; ``totals`` the present, target and expected tokens per domain and source."""
+    """``rates`` has a row per document, and ``totals`` one per domain and source.
+
+    The latter has the present, target and expected tokens, and whether the target is ``missed``.
+    """
 
     rates: DataFrame
     totals: DataFrame
@@ -121,6 +134,22 @@ def _stored(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def _misses(present: str, target: str, expected: str, tolerance: float) -> Column:
+    size = F.expr(f"IF({target} > 0, {target}, {present})")
+    return F.abs(F.col(expected) - F.col(target)) > tolerance * F.greatest(size, F.lit(1.0))
+
+
+def _warn_of_misses(totals: DataFrame) -> None:
+    missed = totals.where("missed")
+    if count := missed.count():
+        widest = missed.orderBy(F.expr("abs(expected_tokens - target_tokens)").desc(), "kind", "name")
+        gaps = ", ".join(
+            f"{row.kind} {row.name!r} gets {row.expected_tokens:.1f} of {row.target_tokens:.1f} tokens"
+            for row in widest.take(_MISSES_NAMED)
+        )
+        warnings.warn(f"The mixture misses {count} of its targets, all marked in its totals: {gaps}.", stacklevel=3)
+
+
 def _descend(
     table: DataFrame, sources: DataFrame, present: np.ndarray, wanted: np.ndarray, descent: Descent
 ) -> tuple[DataFrame, DataFrame, np.ndarray]:
@@ -131,6 +160,9 @@ def _descend(
     source_gaps = _vector_sum(f"(expected - target) / {_DIAGONAL}", "present_in", domains).alias("source_gaps")
     state = sources.agg(source_gaps, F.expr(f"sum(nvl(octet_length(name), 0) + {_SLOPE_ROW_BYTES}) AS size")).first()
     is_small = (state.size or 0) <= BROADCAST_BYTES
+    allowed = descent.tolerance * np.maximum(np.where(wanted > 0, wanted, present), 1.0)
+    nearer = F.expr("abs(expected - target)") < (1 - _MIN_PROGRESS) * F.expr("abs(before - target)")
+    on_their_way = F.count_if(_misses("present", "target", "expected", descent.tolerance) & nearer)
 
     # The slopes of all steps since the last checkpoint stay beside their source, so that a step needs only one join.
     pinned, rate, pending, expected = table, F.col("rate"), [], present
@@ -139,8 +171,9 @@ def _descend(
         own = (F.expr("expected - target") - _dot("present_in", slopes)) / F.expr(_DIAGONAL)
         lookup = sources.select("name", "target", F.expr("expected AS before"), *pending, own.alias(f"slope_{step}"))
         pending.append(f"slope_{step}")
-        rate = rate - F.col(pending[-1]) - _dot("posteriors", slopes)
-        rate = F.least(F.greatest(rate, F.lit(0.0)), F.lit(float(descent.max_rate)))
+        rate = F.greatest(rate - F.col(pending[-1]) - _dot("posteriors", slopes), F.lit(0.0))
+        if descent.max_rate is not None:
+            rate = F.least(rate, F.lit(float(descent.max_rate)))
         if is_checkpoint := step % _STEPS_PER_CHECKPOINT == 0:
             lookup = _stored(lookup)
         joined = pinned.join(F.broadcast(lookup) if is_small else lookup, F.expr("source <=> name"))
@@ -153,9 +186,12 @@ def _descend(
             source_gaps,
             _vector_sum("1", "expected_in", domains).alias("expected"),
             F.expr("nvl(max(abs(expected - before) / greatest(present, 1)), 0) AS moved"),
+            on_their_way.alias("on_their_way"),
         ).first()
         before, expected = expected, np.array(state.expected)
-        if np.max(np.abs(expected - before) / scale, initial=state.moved) <= descent.tolerance:
+        moved, gaps = np.max(np.abs(expected - before) / scale, initial=state.moved), np.abs(expected - wanted)
+        closing = (gaps > allowed) & (gaps < (1 - _MIN_PROGRESS) * np.abs(before - wanted))
+        if moved <= descent.tolerance and not state.on_their_way and not closing.any():
             break
     return table, sources, expected
 
@@ -171,8 +207,8 @@ def fit_mixture(
 
     ``rates`` has ``doc_id``, ``text_hash``, ``source``, ``tokens``, ``posteriors`` by domain, ``rate`` and ``copies``.
     Rows that agree in the first three share one row, which counts the tokens of them all. Null and empty texts
-    weigh nothing, and get the rate of their source at the prior. Targets that cannot all be met are approached as
-    closely as the bounds allow; ``totals`` shows the gap.
+    weigh nothing: they get the rate of their source at the prior, but are never repeated. Targets that cannot all be
+    met are approached as closely as possible. Every miss is marked in ``totals``, and a warning names the widest.
     """
     keys, domains = [*DOCUMENT_KEY, "source"], list(classifier.domains)
     table = pin(classifier.posteriors(docs.select("doc_id", text_hash(), "source", "text"), keys))
@@ -182,6 +218,7 @@ def fit_mixture(
     present, tokens = np.array(by_domain), float((in_all or 0) if targets.tokens is None else targets.tokens)
     wanted = _shares(domains, present, targets.domains, targets.smoothing) * tokens
     table, sources, expected = _descend(table, _with_targets(sources, targets, tokens), present, wanted, descent)
+    table = table.withColumn("rate", F.expr("IF(tokens > 0, rate, least(rate, 1))"))
 
     posteriors = F.map_from_arrays(constant(domains, "array<string>"), "posteriors").alias("posteriors")
     copies = F.floor(F.col("rate") + uniform(seed, *DOCUMENT_KEY)).alias("copies")
@@ -189,6 +226,9 @@ def fit_mixture(
     schema = "kind string, name string, present_tokens double, target_tokens double, expected_tokens double"
     of_sources = sources.select(F.lit("source"), "name", "present", "target", "expected")
     totals = from_records(docs.sparkSession, records, schema).union(of_sources)
+    missed = _misses("present_tokens", "target_tokens", "expected_tokens", descent.tolerance)
+    totals = totals.withColumn("missed", missed)
+    _warn_of_misses(totals)
     return Mixture(table.select(*keys, "tokens", posteriors, "rate", copies), totals)
 
 

@@ -37,10 +37,12 @@ def mixing_rates(
     languages: Mapping[str, float] | None = None,
     sources: Mapping[str, float] | None = None,
     tokens: float | None = None,
+    max_rate: float | None = None,
 ) -> DataFrame:
     """Give every document the rate and number of copies that bring languages and sources to their target weights."""
     documents = read_corpus_table(spark, source, "documents")
-    mixture = recipe.language_mixture(spark, documents, source, mixing.Targets(languages, sources, tokens))
+    targets = mixing.Targets(languages, sources, tokens)
+    mixture = recipe.language_mixture(spark, documents, source, targets, max_rate=max_rate)
     return mixture.rates.drop("text_hash")
 
 

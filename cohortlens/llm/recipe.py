@@ -50,11 +50,12 @@ def language_mixture(
     source: Source,
     targets: mixing.Targets = mixing.Targets(),
     max_examples: int = DOMAIN_EXAMPLES,
+    max_rate: float | None = None,
 ) -> mixing.Mixture:
     """Rates for ``docs``, with languages as the domains, learned from the folder's documents that are labelled good."""
     documents = read_corpus_table(spark, source, "documents")
     examples = labelled_sample(documents, trusted_ids(spark, source), "doc_id", max_examples)
-    return mixing.fit_mixture(docs, fit_domain_classifier(examples, "lang"), targets)
+    return mixing.fit_mixture(docs, fit_domain_classifier(examples, "lang"), targets, mixing.Descent(max_rate))
 
 
 def training_pieces(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
@@ -77,9 +78,9 @@ def deduplicate(spark: SparkSession, docs: DataFrame, source: Source) -> DataFra
     return simhash.drop_near_duplicates(spread(docs))
 
 
-def mix(spark: SparkSession, docs: DataFrame, source: Source) -> DataFrame:
+def mix(spark: SparkSession, docs: DataFrame, source: Source, max_rate: float | None = None) -> DataFrame:
     """Repeat and thin out documents until languages and sources have their target shares of the tokens."""
-    return mixing.resample(docs, language_mixture(spark, docs, source))
+    return mixing.resample(docs, language_mixture(spark, docs, source, max_rate=max_rate))
 
 
 def pack(spark: SparkSession, docs: DataFrame, source: Source) -> DataFrame:

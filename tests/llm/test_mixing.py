@@ -96,6 +96,30 @@ def test_thousands_of_named_sources_get_their_own_weights(spark, classifier, sca
     assert mapping(rates, "source", "rate") == pytest.approx({**weights, "unwanted": 0}, abs=1e-3)
 
 
+@pytest.fixture(scope="module")
+def skewed(spark):
+    return documents(spark, [(n, "one two three", None, "hot" if n else "rare") for n in range(200)])
+
+
+def test_a_rare_source_reaches_its_target_however_high_its_rate(classifier, skewed):
+    mixture = fit_mixture(skewed, classifier, Targets(sources={"hot": 9, "rare": 1}, smoothing=1))
+    assert mapping(mixture.rates, "doc_id", "rate")[0] == pytest.approx(20, rel=1e-3)
+    assert mixture.totals.where("missed").isEmpty()
+
+
+def test_targets_missed_under_a_chosen_bound_are_reported(classifier, skewed):
+    targets = Targets(sources={"hot": 9, "rare": 1}, smoothing=1)
+    with pytest.warns(UserWarning, match="source 'rare' gets 12.0 of 60.0 tokens"):
+        mixture = fit_mixture(skewed, classifier, targets, Descent(max_rate=4))
+    assert mapping(mixture.totals, "name", "missed")["rare"]
+
+
+def test_empty_texts_are_not_repeated(spark, classifier):
+    docs = documents(spark, [(1, "one two three", None, "web"), (2, "", None, "web")])
+    rates = fit_mixture(docs, classifier, Targets(tokens=300, smoothing=1)).rates
+    assert mapping(rates, "doc_id", "rate") == pytest.approx({1: 100, 2: 1}, rel=1e-3)
+
+
 @pytest.mark.parametrize("has_examples", [True, False])
 def test_odd_rows_are_repeated_whole_and_without_python(spark, classifier, has_examples):
     rows = odd_rows() + [(n, prose(n, 3000, "fi"), "fi", "book") for n in range(9)]
