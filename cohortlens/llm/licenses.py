@@ -3,15 +3,18 @@
 Notices are matched to templates by the cosine of sparse TF-IDF vectors. The templates are the collection that is
 searched, so they give the inverse document frequencies, and their small inverted index travels with the tasks. Texts
 are scanned once where they lie; only paths are shuffled.
+
+Whole passages are compared, and so are windows of a template's length, which leave out the words around a notice.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
-from itertools import groupby
+from itertools import accumulate, groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -42,10 +45,14 @@ _NEUTRAL = frozenset(
     software text the these this work""".split()
 )
 
+# A window may have so many terms more than its template.
+_SLACK = 2
+
 _CUE = re.compile(CUES, re.I)
 _TERM = re.compile(r"\d+(?:\.\d+)*|[^\W\d_]+")
 _SPELLING = re.compile(r"v(?=\.? ?\d)|(?<=\d)\.0\b")
 _FORMER_NAME = re.compile(r"library(?=\W+general)")
+_DENIAL = re.compile(r"(?:\b(?:(?:can)?not|never|no\s+longer|nor)|n['’]t)\s+(?:\w+\s+){0,2}under(?:\s+the\s+terms)?")
 _PARAGRAPH_END = re.compile(r"\n(?:[^\w\n]*\n)+")
 _SENTENCE_END = re.compile(r"(?<=\w\w|\d\)|.\d)[.;!?]\s+")
 
@@ -58,25 +65,33 @@ class Match(NamedTuple):
     license: str
 
 
-def _terms(text: str) -> Counter[str]:
+def _term_list(text: str) -> list[str]:
     """Words and version numbers, with 'v3', '3.0' and '3' alike, 'licence' as 'license', and the LGPL by one name."""
     terms = _TERM.findall(_SPELLING.sub(" ", _FORMER_NAME.sub("lesser", text.lower().replace("licenc", "licens"))))
-    return Counter(term for term in terms if term not in _NEUTRAL)
+    return [term for term in terms if term not in _NEUTRAL]
+
+
+def _terms(text: str) -> Counter[str]:
+    return Counter(_term_list(text))
 
 
-def passages(text: str) -> Iterator[str]:
-    """What may be a notice, anywhere in the text: runs of paragraphs with a cue, and their paragraphs and lines."""
+def _runs(text: str) -> Iterator[list[str]]:
+    """The runs of paragraphs with a cue, anywhere in the text."""
     for has_cue, run in groupby(_PARAGRAPH_END.split(text), lambda paragraph: bool(_CUE.search(paragraph))):
         if has_cue:
-            paragraphs = list(run)
-            yield "\n".join(paragraphs)
-            for paragraph in paragraphs:
-                lines = paragraph.split("\n")
-                cued = [number for number, line in enumerate(lines) if _CUE.search(line)]
-                span = "\n".join(lines[cued[0] : cued[-1] + 2])
-                for part in (paragraph, span, *(lines[number] for number in cued)):
-                    yield part
-                    yield from filter(_CUE.search, _SENTENCE_END.split(part))
+            yield list(run)
+
+
+def passages(paragraphs: Sequence[str]) -> Iterator[str]:
+    """What may be a notice in a run of paragraphs: the run, and its paragraphs, lines and sentences."""
+    yield "\n".join(paragraphs)
+    for paragraph in paragraphs:
+        lines = paragraph.split("\n")
+        cued = [number for number, line in enumerate(lines) if _CUE.search(line)]
+        span = "\n".join(lines[cued[0] : cued[-1] + 2])
+        for part in (paragraph, span, *(lines[number] for number in cued)):
+            yield part
+            yield from filter(_CUE.search, _SENTENCE_END.split(part))
 
 
 class TemplateIndex:
@@ -84,12 +99,15 @@ class TemplateIndex:
 
     def __init__(self, templates: Sequence[Template]):
         self._templates = list(templates)
-        self._required = [set(_terms(template.required)) for template in templates]
+        self._names = [set(_terms(template.required)) for template in templates]
+        self._required = [name - {"version"} for name in self._names]
         counted = [_terms(template.text) for template in templates]
         self._frequencies = Counter(term for terms in counted for term in terms)
+        self._lengths = [terms.total() for terms in counted]
+        self._vectors = [self._unit_vector(terms) for terms in counted]
         postings = defaultdict(list)
-        for number, terms in enumerate(counted):
-            for term, weight in self._unit_vector(terms).items():
+        for number, vector in enumerate(self._vectors):
+            for term, weight in vector.items():
                 postings[term].append((number, weight))
         self._postings = {term: tuple(map(np.array, zip(*entries))) for term, entries in postings.items()}
 
@@ -111,16 +129,60 @@ class TemplateIndex:
                 cosines[numbers] += weight * weights
         return cosines
 
+    def _windows(self, terms: Sequence[str], min_similarity: float) -> Iterator[tuple[int, int, int]]:
+        """Each template's number with the windows that begin and end with its terms, and have enough of them."""
+        places = defaultdict(list)
+        for place, term in enumerate(terms):
+            if term in self._postings:
+                places[term].append(place)
+
+        # A cosine is at most the length of the part of the template's vector that the text has.
+        needed, reach = min_similarity**2 - 1e-9, np.zeros(len(self._templates))
+        for term in places:
+            numbers, weights = self._postings[term]
+            reach[numbers] += weights**2
+        for number in np.flatnonzero(reach >= needed):
+            if not self._required[number] <= places.keys():
+                continue
+            vector, length = self._vectors[number], self._lengths[number]
+            hits = sorted(place for term in vector for place in places.get(term, ()))
+            squares = [0.0, *accumulate(vector[terms[place]] ** 2 for place in hits)]
+            for first, start in enumerate(hits):
+                for end in {bisect_left(hits, start + length + extra) for extra in range(_SLACK + 1)}:
+                    if squares[end] - squares[first] >= needed:
+                        yield number, start, hits[end - 1] + 1
+
+    def _window_similarity(self, terms: Sequence[str], number: int, start: int, stop: int) -> float:
+        """The cosine, or zero where the licence is only named, without half of the template's other terms.
+
+        Unknown words ahead of the name, as in 'under the permissive MIT License', do not count against it.
+        """
+        vector, name = self._vectors[number], self._names[number]
+        named = next((place for place in range(start, stop) if terms[place] in name), start)
+        window = Counter([*(term for term in terms[start:named] if term in self._postings), *terms[named:stop]])
+        others = vector.keys() - name
+        is_notice = self._templates[number].fallback or 2 * len(others & window.keys()) >= max(len(others), 1)
+        if not is_notice or not self._required[number] <= window.keys():
+            return 0.0
+        return round(sum(weight * vector.get(term, 0.0) for term, weight in self._unit_vector(window).items()), 9)
+
     def best_match(self, text: str, min_similarity: float) -> Match | None:
-        """The best match of any passage, the earliest among equals."""
-        matches = []
-        for passage in dict.fromkeys(passages(text)):
-            cosines = self.similarities(passage).round(9)
-            for number in np.flatnonzero(cosines >= min_similarity):
-                if self._required[number] <= _terms(passage).keys():
-                    template = self._templates[number]
-                    matches.append(Match(not template.fallback, float(cosines[number]), template.license))
-        return max(matches, key=lambda match: match[:2], default=None)
+        """The best match of any passage or window, the longest and then the earliest among equals."""
+        found = []
+        for paragraphs in _runs(text):
+            for passage in dict.fromkeys(passages(paragraphs)):
+                cosines = self.similarities(passage).round(9)
+                for number in np.flatnonzero(cosines >= min_similarity):
+                    if self._required[number] <= _terms(passage).keys():
+                        found.append((number, float(cosines[number]), _terms(passage).total()))
+            terms = _term_list(_DENIAL.sub(" ", "\n".join(paragraphs).lower()))
+            for number, start, stop in self._windows(terms, min_similarity):
+                if (cosine := self._window_similarity(terms, number, start, stop)) >= min_similarity:
+                    found.append((number, cosine, stop - start))
+        if not found:
+            return None
+        number, cosine, _ = max(found, key=lambda hit: (not self._templates[hit[0]].fallback, *hit[1:]))
+        return Match(not self._templates[number].fallback, cosine, self._templates[number].license)
 
 
 def detect_licenses(

@@ -58,6 +58,34 @@ def test_notices_are_recognised_anywhere_and_mere_mentions_are_not(text, expecte
     assert (match and match.license) == expected
 
 
+# The projects and owners are made up for the test.
+@pytest.mark.parametrize(
+    ("text", "expected"),
+    [
+        ("Foo is licensed under the MIT License.", "MIT"),
+        ("Frob Nicator Deluxe is released under the permissive MIT license by its authors", "MIT"),
+        (
+            """// Copyright (c) Nobody, Inc. All rights reserved.
+            // This source code is licensed under the MIT license found in the
+            // LICENSE file in the root directory of this source tree.""",
+            "MIT",
+        ),
+        ("Frob and its plugins are provided under the Artistic License 2.0, see the wiki", "Artistic-2.0"),
+        ("Photos by Nobody Else are licensed under CC BY-NC-SA 4.0 unless noted otherwise", "CC-BY-NC-SA-4.0"),
+        ("Frob Kit is released under the GNU Lesser General Public License v3 since last spring", "LGPL-3.0"),
+        ("Copyright 2031 Nobody Frobnicating Company, all rights reserved", "LicenseRef-Proprietary"),
+        ("Frob Kit is not licensed under the MIT License.", None),
+        ("Frob Kit is no longer distributed under the terms of the MIT License.", None),
+        ("Our lawyers spent a week reading the MIT License and its history.", None),
+        ("Frob is licensed under the Frobnicator License by people from MIT.", None),
+    ],
+    ids=lambda value: str(value)[:20],
+)
+def test_notices_are_recognised_among_other_words(text, expected):
+    match = INDEX.best_match(text, MIN_SIMILARITY)
+    assert (match and match.license) == expected
+
+
 def test_every_template_is_its_own_best_match():
     assert [INDEX.best_match(template.text, 0.99).license for template in TEMPLATES] == [key for key, *_ in TEMPLATES]
 
