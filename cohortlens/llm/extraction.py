@@ -5,6 +5,9 @@ and a tag loses the opposite chance, so words are positive and tags negative. On
 region with the highest sum. Adverts, forms and the like that are set into the text are taken out before the scan,
 since one region cannot have holes.
 
+A landmark, such as an article element, counts only if it holds most of the page's text, and then has a bounded head
+start. The text around it keeps its learned weights, so the scan can reach beyond it.
+
 Training adds up a bounded table of counts, and extraction is one pass over the pages without a shuffle.
 """
 
@@ -13,7 +16,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
-from itertools import accumulate
+from itertools import accumulate, groupby
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -32,13 +35,16 @@ TAG_COST = 3.25
 # A region that scores less is no text at all.
 MIN_SCORE = 0.1
 
+# A landmark's head start: the words of each stretch outside it score so much less in all, and never below zero.
+LANDMARK_BONUS = 30.0
+
 _PRIOR_TOKENS = 10
 _PROSE_TAGS = frozenset("blockquote h1 h2 h3 h4 h5 h6 inline p pre".split())
 _COUNT_SCHEMA = "zone string, kind string, is_content boolean, tokens bigint"
 
 
 class Feature(NamedTuple):
-    """A kind of token, and whether it is ``inside`` or ``outside`` the page's landmark, or on an ``unmarked`` page.
+    """A kind of token, and whether it is ``inside`` the page's landmark, ``furniture`` around it, or ``unmarked``.
 
     Words are of the kinds link, short, medium and long, after their block, and tags are named in angle brackets.
     """
@@ -78,19 +84,29 @@ def best_region(scores: Iterable[float]) -> tuple[range, float]:
     return best, highest
 
 
-def _landmark_of(tokens: Sequence[Token]) -> tuple[int, Landmark]:
-    """The least doubtful and then plainest landmark. A doubtful one must outweigh the text that is free of doubt."""
-    sizes = Counter()
-    for token in tokens:
-        if not token.context.furniture and not token.context.in_link:
-            sizes[token.context.doubts, token.context.landmark] += len(token.text.strip())
-    unmarked = sizes[0, Landmark.NONE]
+def _doubts_allowed(sizes: Mapping[tuple[int, Landmark], int]) -> int:
+    """Those of the least doubtful landmark that no other dwarfs. A doubtful one must outweigh the undoubted text."""
+    unmarked = sizes.get((0, Landmark.NONE), 0)
     credible = [
-        (doubts, landmark)
-        for (doubts, landmark), size in sizes.items()
-        if (landmark > Landmark.NAMED and not doubts) or (landmark and size > unmarked / (1 if doubts else 10))
+        (doubts, size) for (doubts, landmark), size in sizes.items() if landmark and size > (unmarked if doubts else 0)
     ]
-    return min(credible, key=lambda found: (found[0], -found[1]), default=(0, Landmark.NONE))
+    largest = max((size for _, size in credible), default=0)
+    return min((doubts for doubts, size in credible if size > largest / 10), default=0)
+
+
+def _landmark_of(tokens: Sequence[Token]) -> tuple[int, Landmark]:
+    """How doubtful the page's text may be, and the plainest kind of landmark that holds over half of that text."""
+    sizes, plainest, held = Counter(), Counter(), Counter()
+    for token in tokens:
+        if token.text and not token.context.furniture and not token.context.in_link:
+            sizes[token.context.doubts, token.context.landmarks] += len(token.text.strip())
+    for (doubts, landmarks), size in sizes.items():
+        plainest[doubts, max(landmarks)] += size
+    allowed = _doubts_allowed(plainest)
+    for (doubts, landmarks), size in sizes.items():
+        if doubts <= allowed:
+            held.update(dict.fromkeys(landmarks, size))
+    return allowed, max((kind for kind, size in held.items() if size > held[Landmark.NONE] / 2), default=Landmark.NONE)
 
 
 def _block_starts(tokens: Iterable[Token]) -> Iterator[bool]:
@@ -113,18 +129,17 @@ class Page:
         self.sizes = [1 if token.tag else len(token.text.split()) for _, token, _ in kept]
         self._parts: dict[int, list[str]] = {}
         words = Counter()
-        for (block, token, _), size in zip(kept, self.sizes):
-            self._parts.setdefault(block, []).append(token.text)
+        for (block, token, zone), size in zip(kept, self.sizes):
+            self._parts.setdefault(block, []).append("" if zone == "furniture" else token.text)
             words[block] += 0 if token.tag else size
         self.features = [Feature(zone, self._kind(token, words[block])) for block, token, zone in kept]
 
     def _zone(self, context: Context) -> str | None:
         """None for what is set into the text."""
-        if context.landmark < self.landmark:
-            return "outside"
+        is_outside = self.landmark not in context.landmarks
         if context.furniture or context.doubts > self._doubts:
-            return None
-        return "inside" if self.landmark else "unmarked"
+            return "furniture" if is_outside else None
+        return "inside" if self.landmark and not is_outside else "unmarked"
 
     @staticmethod
     def _kind(token: Token, block_words: int) -> str:
@@ -137,10 +152,18 @@ class Page:
     def _block_text(self, block: int) -> str:
         return " ".join("".join(self._parts[block]).split())
 
+    def _scores(self, weights: TokenWeights) -> Iterator[float]:
+        each = {feature: weights.score(feature) for feature in set(self.features)}
+        for is_inside, stretch in groupby(zip(self.features, self.sizes), lambda token: token[0].zone == "inside"):
+            scores = [each[feature] * size for feature, size in stretch]
+            if self.landmark and not is_inside:
+                share = 1 - LANDMARK_BONUS / max(sum(score for score in scores if score > 0), LANDMARK_BONUS)
+                scores = [score * share if score > 0 else score for score in scores]
+            yield from scores
+
     def main_text(self, weights: TokenWeights) -> str:
         """The whole blocks that the best region touches."""
-        scores = {feature: weights.score(feature) for feature in set(self.features)}
-        region, total = best_region(scores[feature] * size for feature, size in zip(self.features, self.sizes))
+        region, total = best_region(self._scores(weights))
         blocks = dict.fromkeys(self.blocks[region.start : region.stop]) if total >= MIN_SCORE else ()
         return "\n\n".join(filter(None, map(self._block_text, blocks)))
 
@@ -159,7 +182,7 @@ def _count_tokens(batches: Batches) -> Batches:
         for markup, main_text in zip(batch["html"].to_pylist(), batch["main_text"].to_pylist()):
             page = Page(markup)
             for (zone, kind), size, is_content in zip(page.features, page.sizes, page.labels(main_text)):
-                for seen_as in {zone, "unmarked"}:
+                for seen_as in {"unmarked"} if main_text is None else {zone, "unmarked"}:
                     counts[seen_as, kind, is_content] += size
     if counts:
         columns = [*map(list, zip(*counts)), list(counts.values())]
@@ -170,7 +193,8 @@ def fit_token_weights(pages: DataFrame, label: str | None = None, max_examples:
     """Learn from the ``html`` of at most ``max_examples`` pages, chosen by a hash of ``page_id``.
 
     The column ``label`` holds a page's known main text. A page without one is labelled by its own article or main
-    element, and is passed over if it has neither. Every page also teaches the weights for unmarked pages.
+    element, and is passed over if neither holds most of its text. Every page teaches the weights of unmarked tokens,
+    but only a known text teaches those inside a landmark, which would otherwise be its own label.
     """
     known = decodable(label) if label else F.lit(None)
     examples = pages.select("page_id", decodable("html"), known.cast("string").alias("main_text"))

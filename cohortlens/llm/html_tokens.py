@@ -55,7 +55,10 @@ class Landmark(IntEnum):
 
 
 class Context(NamedTuple):
-    """What an element and those around it say. ``doubts`` counts the forms and suspicious names among them."""
+    """What an element and those around it say. ``doubts`` counts the forms and suspicious names among them.
+
+    ``landmarks`` has all kinds of landmark among them, and ``landmark`` is the plainest.
+    """
 
     name: str = ""
     in_link: bool = False
@@ -63,6 +66,7 @@ class Context(NamedTuple):
     furniture: bool = False
     doubts: int = 0
     block_depth: int = 0
+    landmarks: frozenset[Landmark] = frozenset({Landmark.NONE})
 
 
 class Token(NamedTuple):
@@ -99,6 +103,7 @@ def _enter(outer: Context, name: str, attribute_text: str, depth: int) -> Contex
         outer.furniture or bool(furniture),
         outer.doubts + bool(doubtful),
         depth if name in BLOCKS else outer.block_depth,
+        outer.landmarks | {landmark} if landmark else outer.landmarks,
     )
 
 

@@ -86,7 +86,7 @@ def test_held_out_sample_pages_with_and_without_their_landmarks(spark, sample_ta
         ("<ARTICLE><H1> T </H1><p><b>un<i>closed<br>line<p>\n next\t one </ARTICLE>", "T\n\nunclosed line\n\nnext one"),
         ('<title>no</title><script>x="</p>"</script><style>p{}</style><!-- <p>no --><p title="a>b">yes', "yes"),
         ("<nav><a>Home</a></nav><footer>Small print</footer>", ""),
-        ("<div>Some other words</div><article></article>", ""),
+        ("<div>Some other words</div><article></article>", "Some other words"),
         (
             """<header><h1>Site</h1></header><div id="cookie-notice">We use many cookies here.</div><main><article>
             <header><h1>Title</h1></header><p>One.</p><div class="ad box">Buy now</div><aside><p>More</aside>
@@ -103,6 +103,35 @@ def test_worked_examples(weights, html, text):
     assert Page(html).main_text(weights) == Page(html).main_text(TokenWeights()) == text
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<main>{story}</main>{teaser}",
+        "<main>{story}{teaser}</main>",
+        '{teaser}<div class="content">{story}</div>',
+        "<div>{story}</div>{teaser}",
+        "<form><div>{story}</div>{teaser}</form>",
+        "{teaser}<form><main>{story}</main></form>",
+    ],
+)
+def test_a_small_article_does_not_hide_the_story(weights, layout):
+    blocks = [words(n, 100) for n in range(20)]
+    story = "".join(f"<p>{block}</p>" for block in blocks)
+    html = layout.format(story=story, teaser=f"<article><p>{words(99, 12)}</p></article>")
+    assert all("\n\n".join(blocks) in Page(html).main_text(each) for each in (weights, TokenWeights()))
+
+
+def test_long_text_beside_a_landmark_is_kept_and_a_teaser_is_not(weights):
+    first, rest = words(1, 300), words(2, 200)
+    assert Page(f"<article><p>{first}</article><div><p>{rest}</div>").main_text(weights) == f"{first}\n\n{rest}"
+    assert Page(f"<main><p>{first}</main><article><p>{words(3, 20)}</article>").main_text(weights) == first
+
+
+def test_a_landmark_does_not_teach_its_own_weights(weights):
+    assert {feature.zone for feature in weights.chances} == {"unmarked"}
+    assert Page(f"<p>{words(1, 200)}</p><article>Teaser</article>").labels(None) == []
+
+
 @pytest.mark.parametrize("part", ["<div>", "<b>", "</p>", "<", "<a ", '<a b="', "<!--", "<script>", "&", "<p =", "a "])
 def test_hostile_markup_takes_linear_time(part):
     start = time.process_time()
