@@ -131,6 +131,17 @@ _WORDINGS = (
     ),
 )
 
+# Where the texts of the GPL, the AGPL, the MPL and the EPL name other licences without granting them.
+CITATIONS = (
+    "combine any covered work with a work licensed under version 3 of the GNU Affero General Public License",
+    "combine any covered work with a work licensed under version 3 of the GNU General Public License",
+    "Corresponding Source for any work covered by version 3 of the GNU General Public License",
+    "with which it is combined will remain governed by version 3 of the GNU General Public License",
+    """means either the GNU General Public License, Version 2.0, the GNU Lesser General Public License, Version 2.1,
+    the GNU Affero General Public License, Version 3.0""",
+    "means either the GNU General Public License, Version 2.0",
+)
+
 TEMPLATES = (
     *(Template(key, form.format(name), name) for key, names in _NAMES.items() for name in names for form in _PHRASES),
     *(Template(key, f"SPDX-License-Identifier: {key}", key) for key in _NAMES),

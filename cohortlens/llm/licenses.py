@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.execution import pin
 from cohortlens.llm.batches import Batches, map_batches, slices
-from cohortlens.llm.license_templates import TEMPLATES, Template
+from cohortlens.llm.license_templates import CITATIONS, TEMPLATES, Template
 from cohortlens.llm.rows import decodable
 from cohortlens.operators.rollup import join_summary, summarise
 
@@ -52,6 +52,7 @@ _CUE = re.compile(CUES, re.I)
 _TERM = re.compile(r"\d+(?:\.\d+)*|[^\W\d_]+")
 _SPELLING = re.compile(r"v(?=\.? ?\d)|(?<=\d)\.0\b")
 _FORMER_NAME = re.compile(r"library(?=\W+general)")
+_CITATION = re.compile("|".join(r"\W+".join(re.findall(r"\w+", text.lower())) for text in CITATIONS))
 _DENIAL = re.compile(r"(?:\b(?:(?:can)?not|never|no\s+longer|nor)|n['’]t)\s+(?:\w+\s+){0,2}under(?:\s+the\s+terms)?")
 _PARAGRAPH_END = re.compile(r"\n(?:[^\w\n]*\n)+")
 _SENTENCE_END = re.compile(r"(?<=\w\w|\d\)|.\d)[.;!?]\s+")
@@ -65,14 +66,19 @@ class Match(NamedTuple):
     license: str
 
 
-def _term_list(text: str) -> list[str]:
-    """Words and version numbers, with 'v3', '3.0' and '3' alike, 'licence' as 'license', and the LGPL by one name."""
-    terms = _TERM.findall(_SPELLING.sub(" ", _FORMER_NAME.sub("lesser", text.lower().replace("licenc", "licens"))))
-    return [term for term in terms if term not in _NEUTRAL]
+def _blanked(pattern: re.Pattern, text: str) -> str:
+    return pattern.sub(lambda found: " " * len(found[0]), text)
+
+
+def _placed_terms(lowered: str) -> dict[int, str]:
+    """The terms of a lower-case text by their positions in it."""
+    spelled = _blanked(_SPELLING, _FORMER_NAME.sub("lesser ", lowered.replace("licenc", "licens")))
+    return {found.start(): term for found in _TERM.finditer(spelled) if (term := found[0]) not in _NEUTRAL}
 
 
 def _terms(text: str) -> Counter[str]:
-    return Counter(_term_list(text))
+    """Words and version numbers, with 'v3', '3.0' and '3' alike, 'licence' as 'license', and the LGPL by one name."""
+    return Counter(_placed_terms(text.lower()).values())
 
 
 def _runs(text: str) -> Iterator[list[str]]:
@@ -82,16 +88,23 @@ def _runs(text: str) -> Iterator[list[str]]:
             yield list(run)
 
 
-def passages(paragraphs: Sequence[str]) -> Iterator[str]:
-    """What may be a notice in a run of paragraphs: the run, and its paragraphs, lines and sentences."""
-    yield "\n".join(paragraphs)
-    for paragraph in paragraphs:
+def _starts(lines: Sequence[str], first: int) -> list[int]:
+    return list(accumulate((len(line) + 1 for line in lines), initial=first))
+
+
+def passages(paragraphs: Sequence[str]) -> Iterator[tuple[int, str]]:
+    """What may be a notice in a run of paragraphs, with its position: the run, its paragraphs, lines and sentences."""
+    yield 0, "\n".join(paragraphs)
+    for first, paragraph in zip(_starts(paragraphs, 0), paragraphs):
         lines = paragraph.split("\n")
+        starts = _starts(lines, first)
         cued = [number for number, line in enumerate(lines) if _CUE.search(line)]
-        span = "\n".join(lines[cued[0] : cued[-1] + 2])
-        for part in (paragraph, span, *(lines[number] for number in cued)):
-            yield part
-            yield from filter(_CUE.search, _SENTENCE_END.split(part))
+        span = starts[cued[0]], "\n".join(lines[cued[0] : cued[-1] + 2])
+        for start, part in ((first, paragraph), span, *((starts[number], lines[number]) for number in cued)):
+            yield start, part
+            offsets = [0, *(end.end() for end in _SENTENCE_END.finditer(part))]
+            sentences = zip(offsets, _SENTENCE_END.split(part))
+            yield from ((start + offset, sentence) for offset, sentence in sentences if _CUE.search(sentence))
 
 
 class TemplateIndex:
@@ -166,29 +179,53 @@ class TemplateIndex:
             return 0.0
         return round(sum(weight * vector.get(term, 0.0) for term, weight in self._unit_vector(window).items()), 9)
 
-    def best_match(self, text: str, min_similarity: float) -> Match | None:
-        """The best match of any passage or window, the longest and then the earliest among equals."""
+    def _hits(self, paragraphs: Sequence[str], min_similarity: float) -> Iterator[tuple[int, float, int, int]]:
+        """The template's number, the cosine, and the start and end of every passage or window that matches."""
+        for start, passage in dict.fromkeys(passages(paragraphs)):
+            cosines = self.similarities(passage).round(9)
+            for number in np.flatnonzero(cosines >= min_similarity):
+                if self._required[number] <= _terms(passage).keys():
+                    yield number, float(cosines[number]), start, start + len(passage)
+        placed = _placed_terms(_blanked(_DENIAL, "\n".join(paragraphs)))
+        positions, terms = list(placed), list(placed.values())
+        for number, start, stop in self._windows(terms, min_similarity):
+            if (cosine := self._window_similarity(terms, number, start, stop)) >= min_similarity:
+                yield number, cosine, positions[start], positions[stop - 1] + len(terms[stop - 1])
+
+    def matches(self, text: str, min_similarity: float) -> list[Match]:
+        """One match per licence of the text, the best first. Of overlapping ones the best, then longest, counts."""
         found = []
-        for paragraphs in _runs(text):
-            for passage in dict.fromkeys(passages(paragraphs)):
-                cosines = self.similarities(passage).round(9)
-                for number in np.flatnonzero(cosines >= min_similarity):
-                    if self._required[number] <= _terms(passage).keys():
-                        found.append((number, float(cosines[number]), _terms(passage).total()))
-            terms = _term_list(_DENIAL.sub(" ", "\n".join(paragraphs).lower()))
-            for number, start, stop in self._windows(terms, min_similarity):
-                if (cosine := self._window_similarity(terms, number, start, stop)) >= min_similarity:
-                    found.append((number, cosine, stop - start))
-        if not found:
+        for paragraphs in _runs(_CITATION.sub(" ", text.lower())):
+            hits = [
+                (Match(not self._templates[number].fallback, cosine, self._templates[number].license), start, end)
+                for number, cosine, start, end in self._hits(paragraphs, min_similarity)
+            ]
+            taken = np.zeros(_starts(paragraphs, 0)[-1], bool)
+            for match, start, end in sorted(hits, key=lambda hit: (hit[0][:2], hit[2] - hit[1]), reverse=True):
+                if not taken[start:end].any():
+                    taken[start:end] = True
+                    found.append(match)
+        found.sort(key=lambda match: match[:2], reverse=True)
+        best = {}
+        for match in found:
+            if match.is_grant == found[0].is_grant:
+                best.setdefault(match.license, match)
+        return list(best.values())
+
+    def best_match(self, text: str, min_similarity: float) -> Match | None:
+        """The best of :meth:`matches`, under the names of them all, sorted and joined by AND."""
+        if not (found := self.matches(text, min_similarity)):
             return None
-        number, cosine, _ = max(found, key=lambda hit: (not self._templates[hit[0]].fallback, *hit[1:]))
-        return Match(not self._templates[number].fallback, cosine, self._templates[number].license)
+        return found[0]._replace(license=" AND ".join(sorted(match.license for match in found)))
 
 
 def detect_licenses(
     files: DataFrame, templates: Sequence[Template] = TEMPLATES, min_similarity: float = MIN_SIMILARITY
 ) -> DataFrame:
-    """Per row: ``doc_id``, ``path``, the ``declared_license`` of its whole ``text`` and its ``similarity``."""
+    """Per row: ``doc_id``, ``path``, the ``declared_license`` of its whole ``text`` and its ``similarity``.
+
+    The licences of separate notices are joined by AND, and the similarity is then that of the closest.
+    """
     index = TemplateIndex(templates)
 
     def detect(batches: Batches) -> Batches:
@@ -214,7 +251,8 @@ def inherit_licenses(detected: DataFrame) -> DataFrame:
     """
     parts = "filter(slice(split(path, '/'), 1, size(split(path, '/')) - 1), part -> part NOT IN ('', '.'))"
     files = pin(detected.withColumn("folder", F.expr(f"nvl2(path, concat_ws('/', '', {parts}, ''), NULL)")))
-    names = "array_join(sort_array(collect_set(declared_license)), ' AND ')"
+    each = "flatten(collect_set(split(declared_license, ' AND ')))"
+    names = f"array_join(sort_array(array_distinct({each})), ' AND ')"
     licensed = summarise(
         files.where(F.col("path").rlike(LICENSE_FILE)).withColumnRenamed("folder", "ancestor"),
         ["ancestor"],

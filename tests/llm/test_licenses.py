@@ -122,6 +122,24 @@ def test_the_nearest_licence_file_decides(spark):
     assert Counter(found.collect()) == Counter((doc_id, path, *expected[path, text]) for doc_id, path, text in rows)
 
 
+@pytest.mark.parametrize("gap", [" ", "\n", "\n\n", "\n\nBundled parts:\n\n"])
+def test_separate_notices_are_all_kept(gap):
+    text = gap.join([MIT, GPL_2_HEADER, "Licensed under CC BY-NC 4.0.", MIT])
+    assert INDEX.best_match(text, MIN_SIMILARITY).license == "CC-BY-NC-4.0 AND GPL-2.0 AND MIT"
+
+
+def test_a_licence_named_in_the_terms_of_another_is_no_second_notice():
+    terms = """You have permission to link or combine any covered work with a work licensed
+        under version 3 of the GNU Affero General Public License into a single combined work."""
+    assert INDEX.best_match(f"{GPL}\n\n{terms}", MIN_SIMILARITY).license == "GPL-3.0"
+
+
+def test_a_folder_inherits_each_licence_of_its_files_once(spark):
+    rows = [(1, "a/LICENSE", f"{MIT}\n\n{GPL}"), (2, "a/COPYING", MIT), (3, "a/b.c", "x")]
+    found = scan_licenses(frame(spark, rows, FILES)).orderBy("doc_id")
+    assert [row.license for row in found.collect()] == ["GPL-3.0 AND MIT", "MIT", "GPL-3.0 AND MIT"]
+
+
 def test_inheritance_in_a_random_tree_with_a_crowded_folder(spark, scattered):
     draw = random.Random(6)
     folders = [tuple(draw.choices(["a", "ab", "b c"], k=draw.randint(0, 5))) for _ in range(400)] + [("a", "a")] * 300
