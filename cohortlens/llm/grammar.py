@@ -19,14 +19,11 @@ MARK_SPACING = 512
 # A rule costs two symbols and a length, so it pays from this many uses on.
 MIN_USES = 5
 
-# Symbols take two bytes if that leaves room for the smaller number of rules, and otherwise four.
-MIN_RULES = 4096
-MAX_RULES = 65536
-
-_MIN_GAIN = 0.01
+_PAIRS_PER_PASS = 2**13
 _SLOTS = 2**18
 _HEADER = np.dtype("<u8")
 _LENGTH = np.dtype("<u4")
+_SHORT_LENGTHS = 2**8
 
 
 @dataclass(frozen=True)
@@ -43,18 +40,34 @@ class Grammar:
     sequence: np.ndarray
 
     def to_bytes(self) -> bytes:
-        """Four 64-bit sizes, then marks, lengths, rules and sequence, all little-endian."""
-        header = np.array([self.sequence.itemsize, self.terminals, len(self.rules), len(self.sequence)], _HEADER)
-        parts = (header, self.marks.astype(_LENGTH), self.lengths.astype(_LENGTH), self.rules, self.sequence)
+        """Four 64-bit sizes, then marks, lengths, rules and sequence, all little-endian.
+
+        The first size is that of a symbol's low bytes, with a flag for lengths of two bytes instead of four. Each
+        further bit that the symbols need follows as a bitmap.
+        """
+        flag = _SHORT_LENGTHS if self.lengths.max(initial=0) < 2**16 else 0
+        header = np.array([2 | flag, self.terminals, len(self.rules), len(self.sequence)], _HEADER)
+        lengths = self.lengths.astype("<u2" if flag else _LENGTH)
+        body = np.concatenate([self.rules.ravel(), self.sequence])
+        bits = range(16, (self.terminals + len(self.rules) - 1).bit_length())
+        bitmaps = [np.packbits((body >> bit & 1).astype(bool)) for bit in bits]
+        parts = (header, self.marks.astype(_LENGTH), lengths, body.astype("<u2"), *bitmaps)
         return b"".join(part.tobytes() for part in parts)
 
     @classmethod
     def from_bytes(cls, content: bytes) -> Grammar:
         width, terminals, rule_count, symbols = np.frombuffer(content, _HEADER, 4).tolist()
         mark_count, start = -(-symbols // MARK_SPACING), 4 * _HEADER.itemsize
-        counts = np.frombuffer(content, _LENGTH, mark_count + rule_count, start)
-        marks, lengths = np.split(counts.astype(np.int64), [mark_count])
-        body = np.frombuffer(content, f"<u{width}", 2 * rule_count + symbols, start + counts.nbytes)
+        is_short, width = divmod(width, _SHORT_LENGTHS)
+        marks = np.frombuffer(content, _LENGTH, mark_count, start)
+        lengths = np.frombuffer(content, "<u2" if is_short else _LENGTH, rule_count, start + marks.nbytes)
+        start += marks.nbytes + lengths.nbytes
+        body = np.frombuffer(content, f"<u{width}", 2 * rule_count + symbols, start)
+        marks, lengths, start = marks.astype(np.int64), lengths.astype(np.int64), start + body.nbytes
+        for bit in range(8 * width, (terminals + rule_count - 1).bit_length()):
+            bitmap = np.frombuffer(content, np.uint8, -(-len(body) // 8), start)
+            body = body | np.unpackbits(bitmap, count=len(body)).astype("<u4") << bit
+            start += bitmap.nbytes
         return cls(terminals, body[: 2 * rule_count].reshape(-1, 2), lengths, marks, body[2 * rule_count :])
 
     @cached_property
@@ -91,53 +104,59 @@ class Grammar:
             symbols = self._expand_once(symbols)
 
 
-def _positions_in(chosen: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """Each key's position in ``chosen``, or else their number. Of two with one hash the later waits for a next pass."""
-    table = np.full(_SLOTS, len(chosen), np.uint16)
-    np.minimum.at(table, hash_slots([chosen], _SLOTS), np.arange(len(chosen), dtype=np.uint16))
-    positions = table.take(hash_slots([keys], _SLOTS))
-    return np.where(np.append(chosen, keys[:1]).take(positions) == keys, positions, len(chosen))
-
+def _winning_places(sequence: np.ndarray, live: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Among the ``live`` places: the most frequent pairs' that do not overlap, their ranks, and those still live.
 
-def _winning_places(sequence: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """Occurrences of the ``most`` frequent pairs that do not overlap, and the frequency rank of each one's pair."""
-    keys = sequence[:-1].astype(f"u{2 * sequence.itemsize}") << 8 * sequence.itemsize | sequence[1:]
+    Of two pairs with one hash the rarer waits for a next pass. A pair that is too rare stays so, and is dropped.
+    """
+    keys = sequence.take(live).astype(f"u{2 * sequence.itemsize}") << 8 * sequence.itemsize | sequence[1:].take(live)
     pairs, counts = np.unique(keys, return_counts=True)
     pairs, counts = pairs[counts >= MIN_USES], counts[counts >= MIN_USES]
-    chosen = pairs[np.argsort(-counts, kind="stable")[:most]]
-    rank, unranked = _positions_in(chosen, keys), len(chosen)
+    chosen = pairs[np.argsort(-counts, kind="stable")[:_PAIRS_PER_PASS]]
+    unranked = len(chosen)
+    table = np.full(_SLOTS, unranked + 1, np.uint16)
+    table[hash_slots([pairs], _SLOTS)] = unranked
+    np.minimum.at(table, hash_slots([chosen], _SLOTS), np.arange(unranked, dtype=np.uint16))
+    rank = table.take(hash_slots([keys], _SLOTS))
+    frequent = np.flatnonzero(rank <= unranked)
+    live, keys, rank = (values.take(frequent) for values in (live, keys, rank))
+    rank = np.where(np.append(chosen, keys[:1]).take(rank) == keys, rank, unranked)
+    apart = np.diff(live) > 1
 
     # In a run of one symbol, only every other occurrence of its pair can be taken.
-    inner = np.flatnonzero(keys[1:] == keys[:-1]) + 1
+    inner = np.flatnonzero((keys[1:] == keys[:-1]) & ~apart) + 1
     run_start = np.maximum.accumulate(np.where(np.diff(inner, prepend=-1) > 1, inner, 0))
     rank[inner[(inner - run_start) % 2 == 0]] = unranked
 
     wins = rank < unranked
-    wins[1:] &= rank[1:] < rank[:-1]
-    wins[:-1] &= rank[:-1] < rank[1:]
-    places = np.flatnonzero(wins)
-    return places, rank.take(places)
+    wins[1:] &= (rank[1:] < rank[:-1]) | apart
+    wins[:-1] &= (rank[:-1] < rank[1:]) | apart
+    winners = np.flatnonzero(wins)
+    return live.take(winners), rank.take(winners), live
 
 
 def compress(ids: np.ndarray) -> Grammar:
-    """Replace pairs until the symbols run out or a pass saves under a hundredth of the sequence."""
+    """Replace pairs for as long as any pays for its rule. Symbols are widened when the rules need it."""
     terminals = int(ids.max(initial=0)) + 1
-    narrow = terminals + MIN_RULES <= 2**16
-    budget = 2**16 - terminals if narrow else MAX_RULES
-    sequence = ids.astype("<u2" if narrow else "<u4")
+    sequence, live = ids.astype("<u2" if terminals <= 2**16 else "<u4"), np.arange(len(ids) - 1)
     rules, lengths = np.empty((0, 2), sequence.dtype), np.ones(terminals, np.int64)
-    while (room := budget - len(rules)) > budget // 8 and len(sequence) > MIN_USES:
-        places, ranks = _winning_places(sequence, min(room, budget // 3))
+    while len(live) >= MIN_USES:
+        places, ranks, live = _winning_places(sequence, live)
         pays = np.bincount(ranks) >= MIN_USES
+        if not pays.any():
+            break
+        if len(lengths) + pays.sum() > 2**16:
+            sequence = sequence.astype("<u4", copy=False)
         places, ranks = (values[pays.take(ranks)] for values in (places, ranks))
         numbers = (np.cumsum(pays) - 1).take(ranks)
         example = np.empty(pays.sum(), np.int64)
         example[numbers] = places
         added = np.stack([sequence[example], sequence[example + 1]], axis=1)
         sequence[places] = len(lengths) + numbers
-        sequence = np.delete(sequence, places + 1)
+        is_live, stays = np.zeros(len(sequence), bool), np.ones(len(sequence), bool)
+        is_live[live] = is_live[places - 1] = True
+        stays[places + 1] = False
+        sequence, live = sequence[stays], np.flatnonzero(is_live[stays][:-1])
         rules, lengths = np.concatenate([rules, added]), np.concatenate([lengths, lengths[added].sum(axis=1)])
-        if len(places) <= _MIN_GAIN * len(sequence):
-            break
     marks = offsets_of(lengths.take(sequence))[:-1:MARK_SPACING]
     return Grammar(terminals, rules, lengths[terminals:], marks, sequence)

@@ -117,6 +117,15 @@ def test_rules_nest_and_know_their_lengths():
     assert all(grammar.extract(start, 3).tolist() == ids[start : start + 3].tolist() for start in range(0, 9000, 7))
 
 
+def test_copies_fold_into_long_rules_beyond_two_byte_symbols():
+    ids = np.tile(np.random.default_rng(1).permutation(49_000), 20)
+    grammar = Grammar.from_bytes(compress(ids).to_bytes())
+    assert grammar.lengths.max() >= 49_000
+    assert len(grammar.to_bytes()) < 0.25 * 2 * len(ids)
+    assert np.array_equal(grammar.decode(), ids)
+    assert np.array_equal(grammar.extract(48_990, 50), ids[48_990:49_040])
+
+
 def test_the_store_gives_back_every_document_in_order(spark, scattered, tmp_path):
     rows = [(n, prose(n)) for n in range(80)] + odd_rows()
     docs = with_clashing_columns(documents(spark, rows))
