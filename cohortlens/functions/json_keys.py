@@ -22,16 +22,13 @@ def _written(value: object) -> str:
     return value.decode() if isinstance(value, bytes) else json.dumps(value)
 
 
-def _rewrite(text: str) -> str | None:
+def _rewrite(text: str) -> str:
     """Numbers pass through as bytes, so they stay as written."""
-    try:
-        return _written(json.loads(text, parse_float=str.encode, parse_int=str.encode))
-    except RecursionError:
-        return None
+    return _written(json.loads(text, parse_float=str.encode, parse_int=str.encode))
 
 
 def without_repeated_keys(text: Column) -> Column:
-    """Valid JSON text in which only the last of equal keys remains. Null for null, or if it is nested too deeply."""
+    """Valid JSON text of moderate depth, rewritten so that only the last of equal keys remains. Null for null."""
 
     @F.arrow_udf("string")
     def rewrite(texts: pa.Array) -> pa.Array:

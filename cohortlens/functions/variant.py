@@ -6,6 +6,7 @@ A value that is absent, JSON null or of the wrong kind reads as SQL null and aff
 
 from __future__ import annotations
 
+from cohortlens.functions.json_parsing import unfolded
 from cohortlens.functions.literals import text_literal
 
 # How the names of the SQL types that hold a JSON string, whole number and fraction begin.
@@ -73,8 +74,8 @@ def any_number(node: str, path: str) -> str:
 
 
 def json_text(node: str, path: str) -> str:
-    """Any value but JSON null, written back as JSON."""
-    return f"nullif(to_json({member(node, path)}), 'null')"
+    """Any value but JSON null, written back as JSON however deep it is."""
+    return unfolded(f"nullif(to_json({member(node, path)}), 'null')")
 
 
 def elements(node: str, path: str) -> str:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
@@ -11,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions import variant
 from cohortlens.functions.json_keys import without_repeated_keys
+from cohortlens.functions.json_parsing import Outline, folded, is_object, parsed_object, whole_object
 from cohortlens.functions.literals import quoted
 from cohortlens.operators.rollup import summarise
 
@@ -18,13 +18,6 @@ PREVIEW_LENGTH = 80
 
 REPEATED_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
 
-# A parser ignores whatever follows the first value. Inside a list, before a mark that no body knows, it cannot.
-_END_MARK = f"end_{uuid.uuid4().hex}"
-
-_NO_LIMIT = f"'{2**31 - 1}'"
-_STRICT = f"""'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
-    'maxStringLen', {_NO_LIMIT}, 'maxNumLen', {_NO_LIMIT}"""
-
 
 class JsonField(NamedTuple):
     """Where a value stands, the reader from :mod:`cohortlens.functions.variant`, and a SQL default for it."""
@@ -50,37 +43,30 @@ def read_records(node: str, path: str, schema: JsonSchema) -> str:
     return f"transform({variant.elements(node, path)}, record -> struct({', '.join(read_fields('record', schema))}))"
 
 
-def _marked(text: str) -> str:
-    return rf"""IF({text} RLIKE r'\A\s*\{{', concat('[', {text}, ',{{"{_END_MARK}": true}}]'), NULL)"""
-
-
-def _parse(df: DataFrame, text: str, name: str) -> DataFrame:
-    listed = f"from_json({_marked(text)}, 'array<variant>', map({_STRICT}))"
-    is_whole = f"try_variant_get(get(parsed, 1), '$.{_END_MARK}', 'boolean')"
-    # A generator's output is never inlined into later filters and projections, so each body is parsed once.
-    return df.selectExpr("*", f"explode(transform(array({listed}), parsed -> IF({is_whole}, parsed[0], NULL))) {name}")
+def outline_of(schema: JsonSchema, *lists: str) -> tuple[str, ...]:
+    """The paths of the declared fields, where they are read from the elements of ``lists``, each inside the last."""
+    within = "".join(f"{path.removeprefix('$')}[0]" for path in lists)
+    return tuple(f"${within}{field.path.removeprefix('$')}" for field in schema.values())
 
 
-def _is_valid(text: str) -> str:
-    """Whether the text is one JSON object. This only skims it, so neither size nor depth matters."""
-    options = f"map({_STRICT}, 'maxNestingDepth', {_NO_LIMIT})"
-    return f"get(from_json({_marked(text)}, 'array<struct<{_END_MARK} boolean>>', {options}), 1).{_END_MARK}"
-
-
-def parse_objects(df: DataFrame, body: str, key: str) -> DataFrame:
+def parse_objects(df: DataFrame, body: str, outline: Outline = (), where: str = "true") -> DataFrame:
     """Add ``document``: the text in ``body`` parsed, or null unless it is exactly one valid JSON object.
 
-    Of a repeated key the last one counts. Unless the session has ``REPEATED_KEYS_SETTING`` on, the few bodies
-    that have one make a detour through Python. A valid body that Spark cannot hold, at over 128 MiB or a thousand
-    levels, is never taken for a malformed one: it stops the query with an error that names its ``key``.
+    Only the rows that meet the SQL condition ``where`` are parsed, and no body raises an error. Any depth is read. A
+    body of over 128 MiB is cut down to the paths in ``outline``; only if that fails too is its document null although
+    the body is valid. Of a repeated key the last one counts. Unless the session has ``REPEATED_KEYS_SETTING`` on,
+    the few bodies that have one may make a detour through Python.
     """
-    parsed, text = _parse(df, quoted(body), "_document"), quoted(body)
-    refused = f"_document IS NULL AND {_is_valid(text)}"
-    if df.sparkSession.conf.get(REPEATED_KEYS_SETTING).lower() != "true":
-        mended = parsed.withColumn("_mended", without_repeated_keys(F.expr(f"IF({refused}, {text}, NULL)")))
-        parsed = _parse(mended, "_mended", "_again").withColumn("_document", F.coalesce("_document", "_again"))
-    error = f"raise_error(format_string('The document with {key} %s is too large or too deep.', {quoted(key)}))"
-    return parsed.selectExpr(*map(quoted, df.columns), f"explode(array(IF({refused}, {error}, _document))) AS document")
+    text = f"IF({where}, {quoted(body)}, NULL)"
+    # A generator's output is never inlined into later filters and projections, so each body is parsed once.
+    parsed = df.selectExpr("*", f"explode(array({parsed_object(text, outline)})) AS document")
+    if df.sparkSession.conf.get(REPEATED_KEYS_SETTING).lower() == "true":
+        return parsed
+    refused = f"explode(array(IF(document IS NULL AND {is_object(text)}, {folded(text)}, NULL))) AS _refused"
+    mended = parsed.selectExpr("*", refused).withColumn("_mended", without_repeated_keys(F.col("_refused")))
+    return mended.selectExpr(
+        *map(quoted, df.columns), f"explode(array(coalesce(document, {whole_object('_mended')}))) AS document"
+    )
 
 
 def flatten_records(

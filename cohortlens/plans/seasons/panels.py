@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from cohortlens.execution import spread
 from cohortlens.functions import amounts
 from cohortlens.functions.aggregates import total
+from cohortlens.functions.json_parsing import is_object
 from cohortlens.functions.text import compact_currency, percent_label
 from cohortlens.functions.variant import any_number, elements, integer, long, string
-from cohortlens.operators.documents import JsonField, parse_objects
+from cohortlens.operators.documents import JsonField, outline_of, parse_objects
 from cohortlens.operators.rollup import summarise
 
 _SEASON = JsonField("$.season", integer)
@@ -33,6 +34,10 @@ LISTS = {
     "gameday": {"season": _SEASON, "label": JsonField("$.category", string), "revenue": _REVENUE},
 }
 
+OUTLINE = tuple(path for panel, schema in LISTS.items() for path in outline_of(schema, f"$.raw.{panel}"))
+
+_REASON = f"""CASE WHEN document IS NOT NULL THEN NULL WHEN body IS NULL THEN 'no body'
+    WHEN {is_object("body")} THEN 'too large' ELSE 'not a JSON object' END"""
 _AMOUNTS = ("capacity", "revenue")
 _DOCUMENT = ["document_id", "school", "reason"]
 _SELECTION = ["document_id", "selection"]
@@ -52,8 +57,8 @@ def subtotals(documents: DataFrame) -> DataFrame:
     """
     lists = ", ".join(f"'{panel}', {elements('document', f'$.raw.{panel}')}" for panel in LISTS)
     entries = (
-        parse_objects(spread(documents), "body", "document_id")
-        .selectExpr("*", "IF(document IS NULL, nvl2(body, 'not a JSON object', 'no body'), NULL) AS reason")
+        parse_objects(spread(documents), "body", OUTLINE)
+        .selectExpr("*", f"{_REASON} AS reason")
         .selectExpr(*_DOCUMENT, f"explode_outer(IF(reason IS NULL, map({lists}), NULL)) AS (panel, list)")
         .selectExpr(*_DOCUMENT, "panel", "posexplode_outer(list) AS (entry_no, entry)")
         .selectExpr(*_DOCUMENT, "panel", "entry_no", *map(_read, ("season", "label", "attendance", *_AMOUNTS)))

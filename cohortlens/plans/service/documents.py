@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions.nested import filter_pluck, first_with_highest, last_named_value, without_keys
 from cohortlens.functions.variant import elements, entries, integer, json_text, number, text
-from cohortlens.operators.documents import JsonField, flatten_records, read_fields, read_records
+from cohortlens.operators.documents import JsonField, flatten_records, outline_of, read_fields, read_records
 from cohortlens.plans.service.responses import current, usable
 
 EMPTY_TEXT = "''"
 
+TEAM_LIST = "$.sports[0].leagues[0].teams"
 TEAM = {
     "team_id": JsonField("$.team.id"),
     "abbreviation": JsonField("$.team.abbreviation"),
@@ -57,6 +58,7 @@ SQUAD_PLAYER = {
     "age": JsonField("$.age", integer),
     **{stat: JsonField(f"$.stats.{stat}", number) for stat in SQUAD_STATS},
 }
+SQUAD_PLAYER_WITH_STATS = {**SQUAD_PLAYER, "stats": JsonField("$.stats", entries)}
 HIGH_SCORING_PPG = 8
 GUARD_POSITIONS = ("SG", "PG")
 
@@ -68,11 +70,26 @@ EVENT = {
     "competitions_json": JsonField("$.competitions", json_text),
 }
 
+_NAMED = {"name": JsonField("$.name")}
+_ENTRY_LISTS = ("$.children", "$.children", "$.standings.entries")
+
+# All that is read of each kind of document.
+TEAMS_OUTLINE = outline_of(TEAM, TEAM_LIST)
+STANDINGS_OUTLINE = (
+    *outline_of(_NAMED, *_ENTRY_LISTS[:1]),
+    *outline_of(_NAMED, *_ENTRY_LISTS[:2]),
+    *outline_of(STANDING, *_ENTRY_LISTS),
+    *outline_of(STAT, *_ENTRY_LISTS, "$.stats"),
+)
+ROSTER_OUTLINE = outline_of(ROSTER_PLAYER, "$.athletes", "$.items")
+SQUAD_OUTLINE = (*outline_of(SQUAD), *outline_of(SQUAD_PLAYER_WITH_STATS, "$.players"))
+SCOREBOARD_OUTLINE = outline_of(EVENT, "$.events")
+OUTLINE = (*TEAMS_OUTLINE, *STANDINGS_OUTLINE, *ROSTER_OUTLINE, *SQUAD_OUTLINE, *SCOREBOARD_OUTLINE)
+
 
 def teams(responses: DataFrame) -> DataFrame:
     """Each league's current teams: those of the first league of the first sport in its document."""
-    documents = current(responses.where("endpoint = 'teams'"))
-    return flatten_records(documents, "$.sports[0].leagues[0].teams", ["league"], TEAM)
+    return flatten_records(current(responses.where("endpoint = 'teams'"), TEAMS_OUTLINE), TEAM_LIST, ["league"], TEAM)
 
 
 def standings_entries(documents: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -94,7 +111,7 @@ def standings_entries(documents: DataFrame, keep: Sequence[str] = ()) -> DataFra
 
 def standings(responses: DataFrame) -> DataFrame:
     """Each league's current standings."""
-    return standings_entries(current(responses.where("endpoint = 'standings'")))
+    return standings_entries(current(responses.where("endpoint = 'standings'"), STANDINGS_OUTLINE))
 
 
 def roster_responses(responses: DataFrame) -> DataFrame:
@@ -104,19 +121,21 @@ def roster_responses(responses: DataFrame) -> DataFrame:
 
 
 def roster_documents(responses: DataFrame) -> DataFrame:
-    """Each team's current list of ``players``, and whether it ``is_complete`` in that they all have an id."""
+    """Each team's current list of ``players``, and its ``flaw``: 'too_large', 'player_without_id' or null."""
     players = f"flatten(transform({elements('document', '$.athletes')}, unit -> {elements('unit', '$.items')}))"
+    flaw = f"""CASE WHEN document IS NULL THEN 'too_large'
+        WHEN exists(players, player -> {text("player", "$.id")} IS NULL) THEN 'player_without_id' END"""
     return (
-        current(roster_responses(responses))
-        .selectExpr("league", "team_id", f"{players} AS players")
-        .selectExpr("*", f"forall(players, player -> {text('player', '$.id')} IS NOT NULL) AS is_complete")
+        current(roster_responses(responses), ROSTER_OUTLINE)
+        .selectExpr("league", "team_id", "document", f"{players} AS players")
+        .selectExpr("league", "team_id", "players", f"{flaw} AS flaw")
     )
 
 
 def roster_players(documents: DataFrame) -> DataFrame:
-    """One row per player of each complete roster in :func:`roster_documents`."""
+    """One row per player of each flawless roster in :func:`roster_documents`."""
     # A filter would be pushed below the list's construction, and repeat it.
-    players = documents.selectExpr("league", "team_id", "explode(IF(is_complete, players, NULL)) AS player")
+    players = documents.selectExpr("league", "team_id", "explode(IF(flaw IS NULL, players, NULL)) AS player")
     return players.selectExpr("league", "team_id", *read_fields("player", ROSTER_PLAYER))
 
 
@@ -126,15 +145,14 @@ def rosters(responses: DataFrame) -> DataFrame:
 
 
 def _squads(responses: DataFrame) -> DataFrame:
-    squads = usable(responses.where("startswith(endpoint, 'squads/')"))
+    squads = usable(responses.where("startswith(endpoint, 'squads/')"), SQUAD_OUTLINE)
     return squads.selectExpr("response_id", "document", *read_fields("document", SQUAD))
 
 
 def squad_players(responses: DataFrame) -> DataFrame:
     """One row per player of every squad response. Statistics without a column are kept in ``other_stats``."""
-    schema = {**SQUAD_PLAYER, "stats": JsonField("$.stats", entries)}
     return (
-        flatten_records(_squads(responses), "$.players", ["response_id", *SQUAD], schema, position="player_no")
+        flatten_records(_squads(responses), "$.players", ["response_id", *SQUAD], SQUAD_PLAYER_WITH_STATS, "player_no")
         .withColumn("others", without_keys("stats", SQUAD_STATS))
         .selectExpr(
             "response_id",
@@ -171,6 +189,6 @@ def squad_lists(responses: DataFrame) -> DataFrame:
 
 def scoreboard_events(responses: DataFrame) -> DataFrame:
     """One row per game of every scoreboard response, with nested parts as JSON and empty text as null."""
-    scoreboards = usable(responses.where("endpoint = 'scoreboard'"))
+    scoreboards = usable(responses.where("endpoint = 'scoreboard'"), SCOREBOARD_OUTLINE)
     events = flatten_records(scoreboards, "$.events", ["response_id", "league"], EVENT, position="event_no")
     return events.select("response_id", "event_no", "league", *EVENT).replace("", None, list(EVENT))

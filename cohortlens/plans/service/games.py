@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.functions.variant import boolean, elements, long
-from cohortlens.operators.documents import JsonField, read_fields, read_records
+from cohortlens.operators.documents import JsonField, outline_of, read_fields, read_records
 from cohortlens.operators.ranking import best_per_group
 from cohortlens.operators.rollup import join_summary, summarise
 from cohortlens.plans.service.reports import TEAM_KEY
@@ -21,6 +21,8 @@ GAME = {
     "attendance": JsonField("$.competitions[0].attendance", long),
 }
 COMPETITOR = {"id": JsonField("$.id"), "side": JsonField("$.homeAway"), "score": JsonField("$.score")}
+COMPETITOR_LIST = "$.competitions[0].competitors"
+OUTLINE = (*outline_of(GAME, "$.events"), *outline_of(COMPETITOR, "$.events", COMPETITOR_LIST))
 
 _DAY = r"try_cast(regexp_extract(date, r'\A((?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2})') AS date)"
 _RESULT = """IF(completed, CASE WHEN home_score > away_score THEN 'home' WHEN home_score < away_score THEN 'away'
@@ -29,10 +31,9 @@ _RESULT = """IF(completed, CASE WHEN home_score > away_score THEN 'home' WHEN ho
 
 def versions(responses: DataFrame) -> DataFrame:
     """Every listing of a game, from one parse. A response that failed or lists none has a row without ``event_no``."""
-    listed = f"IF(outcome = 'ok', {elements('document', '$.events')}, NULL)"
-    competitors = read_records("event", "$.competitions[0].competitors", COMPETITOR)
+    listed, competitors = elements("document", "$.events"), read_records("event", COMPETITOR_LIST, COMPETITOR)
     events = (
-        judged(responses.where("endpoint = 'scoreboard'"))
+        judged(responses.where("endpoint = 'scoreboard'"), OUTLINE)
         .selectExpr(*FAILURE_COLUMNS, f"posexplode_outer({listed}) AS (event_no, event)")
         .selectExpr("* EXCEPT (event)", *read_fields("event", GAME), f"{competitors} AS competitors")
         .selectExpr("*", *(f"get(filter(competitors, team -> team.side = '{side}'), 0) AS {side}" for side in SIDES))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,19 +23,24 @@ def _stand_in(spark: SparkSession, source: Source, endpoints: Column) -> Service
     return LoggedService(_log(spark, source).where(endpoints))
 
 
+def _flattened(log: DataFrame, *flatteners: Callable[[DataFrame], DataFrame]) -> list[DataFrame]:
+    """Several tables from one log. Their current responses are looked for side by side."""
+    return run_concurrently(log.sparkSession, lambda flatten: flatten(log), flatteners)
+
+
 def _team_standings(log: DataFrame) -> DataFrame:
-    return reports.team_standings(documents.teams(log), documents.standings(log))
+    return reports.team_standings(*_flattened(log, documents.teams, documents.standings))
 
 
 def _team_players(log: DataFrame) -> DataFrame:
-    return reports.team_players(documents.rosters(log), documents.teams(log))
+    return reports.team_players(*_flattened(log, documents.rosters, documents.teams))
 
 
 def api_standings_export_job(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Export the teams with their current standings as CSV, beside rankings and group means. Returns that table."""
-    log = _log(spark, source)
+    log = _log(spark, source).where("endpoint IN ('teams', 'standings')")
     with publish(spark, output) as release:
-        release.write("failed_responses", lambda: responses.failures(log.where("endpoint IN ('teams', 'standings')")))
+        release.write("failed_responses", lambda: responses.failures(log, documents.OUTLINE))
         table = pin(_team_standings(log))
         release.write("team_standings", table, "csv")
         release.write("rankings", lambda: reports.rankings(table))
@@ -125,7 +130,7 @@ def api_live_ingest_job(
 def scoreboard_season_job(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Merge all scoreboards into one typed table of games with sides, scores and results. Returns that table."""
     log = _log(spark, source)
-    listings, teams = run_concurrently(spark, pin, [games.versions(log), documents.teams(log)])
+    listings, teams = run_concurrently(spark, lambda flatten: pin(flatten(log)), [games.versions, documents.teams])
     with publish(spark, output) as release:
         release.write("failed_responses", games.failed_responses(listings))
         release.write("events_without_id", games.without_id(listings))
@@ -146,8 +151,8 @@ def response_shape_profile(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def api_failed_responses(spark: SparkSession, source: Source) -> DataFrame:
-    """Every response that timed out, was refused or is not a JSON object."""
-    return responses.failures(_log(spark, source))
+    """Every response that timed out, was refused, is not a JSON object or is too large to be read."""
+    return responses.failures(_log(spark, source), documents.OUTLINE)
 
 
 def api_teams_flat(spark: SparkSession, source: Source) -> DataFrame:
@@ -198,10 +203,10 @@ def roster_position_counts(spark: SparkSession, source: Source) -> DataFrame:
 def roster_skipped_teams(spark: SparkSession, source: Source) -> DataFrame:
     """The listed teams that have no usable roster, and why."""
     log = _log(spark, source)
-    return reports.skipped_teams(documents.teams(log), documents.roster_documents(log), log)
+    return reports.skipped_teams(*_flattened(log, documents.teams, documents.roster_documents), log)
 
 
 def experience_win_correlation(spark: SparkSession, source: Source) -> DataFrame:
     """Per league, whether teams with older or more experienced rosters win more."""
-    log = _log(spark, source)
-    return reports.experience_correlations(reports.with_standings(_team_players(log), documents.standings(log)))
+    players, standings = _flattened(_log(spark, source), _team_players, documents.standings)
+    return reports.experience_correlations(reports.with_standings(players, standings))

@@ -12,8 +12,8 @@ from cohortlens.functions.aggregates import rounded_mean
 from cohortlens.operators.correlation import pair_statistics
 from cohortlens.operators.ranking import best_per_group, number_rows
 from cohortlens.operators.rollup import summarise
-from cohortlens.plans.service.documents import roster_responses
-from cohortlens.plans.service.responses import FAILURE_KIND, judged, newest_first
+from cohortlens.plans.service.documents import OUTLINE, roster_responses
+from cohortlens.plans.service.responses import FAILURE_KIND, REPLY_ERROR, newest_first, outcomes
 
 TEAM_KEY = ["league", "team_id"]
 TOP_TEAMS = 10
@@ -74,21 +74,21 @@ def with_standings(players: DataFrame, standings: DataFrame) -> DataFrame:
 
 def request_outcomes(replies: DataFrame, key: Sequence[str]) -> DataFrame:
     """What came of each request: the size of a good reply, or the error of a bad one."""
-    return judged(replies).selectExpr(
+    return outcomes(replies, OUTLINE).selectExpr(
         *key,
         "status",
         "outcome",
         "IF(outcome = 'ok', bigint(length(body)), NULL) AS body_chars",
-        "IF(outcome = 'bad_json', 'not a JSON object', error) AS error",
+        f"{REPLY_ERROR} AS error",
     )
 
 
 def skipped_teams(teams: DataFrame, roster_documents: DataFrame, responses: DataFrame) -> DataFrame:
     """The listed teams without a usable roster.
 
-    The ``reason`` is 'player_without_id', 'never_requested', or else the outcome of the last request.
+    The ``reason`` is the flaw of the current roster, 'never_requested', or else the outcome of the last request.
     """
-    rosters = roster_documents.select(*TEAM_KEY, "is_complete")
+    rosters = roster_documents.select(*TEAM_KEY, "flaw", F.expr("flaw IS NULL AS is_complete"))
     skipped = (
         teams.select(*TEAM_KEY, "display_name")
         .dropna(subset=TEAM_KEY)
@@ -102,7 +102,7 @@ def skipped_teams(teams: DataFrame, roster_documents: DataFrame, responses: Data
     return skipped.join(last_attempts, TEAM_KEY, "left").selectExpr(
         *TEAM_KEY,
         "display_name",
-        "IF(NOT is_complete, 'player_without_id', coalesce(outcome, 'never_requested')) AS reason",
+        "coalesce(flaw, outcome, 'never_requested') AS reason",
     )
 
 

@@ -5,39 +5,65 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortlens.functions.json_parsing import ALWAYS_HELD_BYTES, Outline, is_object
 from cohortlens.operators.documents import json_shape, parse_objects
-from cohortlens.operators.ranking import best_per_group
+from cohortlens.operators.lookup import latest_passing
+
+RECENCY = ("fetched_at", "response_id")
 
 # Why a response that is not usable failed.
 FAILURE_KIND = "CASE WHEN status IS NULL THEN 'timeout' WHEN status >= 400 THEN 'http_error' ELSE 'bad_json' END"
 FAILURE_COLUMNS = ("response_id", "league", "endpoint", "fetched_at", "status", "outcome")
 
+# The error of a fetched reply that has been judged.
+REPLY_ERROR = """CASE outcome
+    WHEN 'bad_json' THEN 'not a JSON object' WHEN 'too_large' THEN 'over 128 MiB to be read' ELSE error END"""
+
 
 def newest_first() -> list[Column]:
     """The order in which responses supersede each other. The log itself may be in any order."""
-    return [F.desc("fetched_at"), F.desc("response_id")]
+    return [F.desc(name) for name in RECENCY]
+
+
+def judged(responses: DataFrame, outline: Outline = (), parse: str = "true") -> DataFrame:
+    """Add the ``outcome`` of each response and, where the SQL condition ``parse`` holds, its ``document``.
+
+    The outcome is 'ok', 'timeout', 'http_error', 'bad_json', or 'too_large' for a valid body that cannot be held even
+    when cut down to ``outline``. It is a value on the response's own row, and never stops a job. The body of a
+    timeout or an HTTP error is not looked at.
+    """
+    outcome = f"""CASE WHEN document IS NOT NULL THEN 'ok'
+        WHEN {is_object("IF(status < 400, body, NULL)")} THEN IF({parse}, 'too_large', 'ok') ELSE {FAILURE_KIND} END"""
+    parsed = parse_objects(responses, "body", outline, f"status < 400 AND {parse}")
+    return parsed.selectExpr("*", f"explode(array({outcome})) AS outcome")
+
+
+def outcomes(responses: DataFrame, outline: Outline = ()) -> DataFrame:
+    """:func:`judged` without the documents. Bodies are only skimmed, unless they may be too large."""
+    return judged(responses, outline, f"octet_length(body) > {ALWAYS_HELD_BYTES}").drop("document")
+
 
+def failures(responses: DataFrame, outline: Outline = ()) -> DataFrame:
+    """The responses that give no document, with their outcome."""
+    return outcomes(responses, outline).where("outcome != 'ok'").select(*FAILURE_COLUMNS)
 
-def judged(responses: DataFrame) -> DataFrame:
-    """Add the parsed ``document`` and the ``outcome``: 'ok', 'timeout', 'http_error' or 'bad_json'."""
-    outcome = f"IF(status < 400 AND document IS NOT NULL, 'ok', {FAILURE_KIND}) AS outcome"
-    return parse_objects(responses, "body", "response_id").selectExpr("*", outcome)
 
+def usable(responses: DataFrame, outline: Outline = ()) -> DataFrame:
+    """All responses but the :func:`failures`, with their ``document`` in place of the body."""
+    return parse_objects(responses.where("status < 400"), "body", outline).where("document IS NOT NULL").drop("body")
 
-def usable(responses: DataFrame) -> DataFrame:
-    """The successful responses whose body is a JSON object, with that ``document`` in place of the body."""
-    parsed = parse_objects(responses.where("status < 400"), "body", "response_id")
-    return parsed.where("document IS NOT NULL").drop("body")
 
+def latest_valid(responses: DataFrame) -> DataFrame:
+    """Per league and endpoint, the latest success whose body is a JSON object. A later failure does not hide it.
 
-def failures(responses: DataFrame) -> DataFrame:
-    """The responses that :func:`usable` leaves out, with their outcome."""
-    return judged(responses).where("outcome != 'ok'").select(*FAILURE_COLUMNS)
+    It is chosen by its time and status, so the bodies that it supersedes are neither shuffled nor parsed.
+    """
+    return latest_passing(responses.where("status < 400"), ["league", "endpoint"], RECENCY, "body", is_object)
 
 
-def current(responses: DataFrame) -> DataFrame:
-    """The latest usable response per league and endpoint. A later failure does not hide it."""
-    return best_per_group(usable(responses), ["league", "endpoint"], newest_first())
+def current(responses: DataFrame, outline: Outline = ()) -> DataFrame:
+    """:func:`latest_valid` with its ``document``. That is null if it is too large: an older one would be stale."""
+    return parse_objects(latest_valid(responses), "body", outline).drop("body")
 
 
 def shapes(responses: DataFrame) -> DataFrame:

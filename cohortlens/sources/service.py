@@ -54,12 +54,18 @@ def http_get(url: str, timeout: float) -> tuple[int, str]:
         return reply.status or 200, reply.read().decode(errors="replace")
 
 
+def _storable(text: str | bytes | None) -> str | None:
+    """Text that is valid UTF-8. A lone surrogate in one reply would otherwise fail the task that holds many."""
+    encoded = text.encode(errors="surrogatepass") if isinstance(text, str) else text
+    return None if text is None else encoded.decode(errors="replace")
+
+
 @dataclass(frozen=True)
 class HttpService:
     """A live service. ``url`` is a template with ``{league}`` and ``{endpoint}``.
 
-    At most ``connections`` tasks call it at once, each pausing after every request. Whatever ``get`` raises becomes
-    that one request's error.
+    At most ``connections`` tasks call it at once, each pausing after every request. Whatever ``get`` raises, or
+    returns that cannot be stored, becomes that one request's error.
     """
 
     url: str
@@ -77,15 +83,19 @@ class HttpService:
         url = self.url.format(league=quote(league, safe=""), endpoint=quote(endpoint))
         return f"{url}{'&' if '?' in url else '?'}{parameters}" if parameters else url
 
+    def _reply(self, *request: str) -> tuple[int | None, str | None, str | None]:
+        try:
+            status, body = self.get(self._address(*request), self.timeout_seconds)
+            if status not in range(100, 1000):
+                raise ValueError(f"{status!r} is no HTTP status")
+            return int(status), _storable(body), None
+        except Exception as failure:
+            return None, None, _storable(f"{type(failure).__name__}: {failure}")
+
     def _answer_batches(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for response_id, *request in batch.itertuples(index=False):
-                status = body = error = None
-                try:
-                    status, body = self.get(self._address(*request), self.timeout_seconds)
-                except Exception as failure:
-                    error = f"{type(failure).__name__}: {failure}"
-                yield pd.DataFrame([(response_id, *request, status, body, error)])
+                yield pd.DataFrame([(response_id, *request, *self._reply(*request))])
                 time.sleep(self.pause_seconds)
 
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cohortlens.operators.reshape import union_tagged
-from cohortlens.plans.service.documents import standings_entries
-from cohortlens.plans.service.responses import current, failures, newest_first
+from cohortlens.plans.service.documents import STANDINGS_OUTLINE, standings_entries
+from cohortlens.plans.service.responses import failures, latest_valid, newest_first, usable
 from cohortlens.streaming.runner import start_query
 from cohortlens.streaming.tables import StreamTable
 
@@ -22,10 +22,13 @@ def _newest_snapshots(rows: DataFrame) -> DataFrame:
 
 
 def _snapshot_rows(responses: DataFrame) -> DataFrame:
-    """Each snapshot's entries under a heading row, through which even an empty one replaces the one before."""
-    snapshots = current(responses)
-    parts = {"entry": standings_entries(snapshots, _SNAPSHOT), "heading": snapshots.select("league", *_SNAPSHOT)}
-    return union_tagged(parts, "row_kind")
+    """The entries of each league's latest snapshot in a batch, which is the only one that is parsed.
+
+    They stand under a heading row, through which even an empty snapshot replaces the one before.
+    """
+    snapshots = latest_valid(responses)
+    entries = standings_entries(usable(snapshots, STANDINGS_OUTLINE), _SNAPSHOT)
+    return union_tagged({"entry": entries, "heading": snapshots.select("league", *_SNAPSHOT)}, "row_kind")
 
 
 def _table(spark: SparkSession, store: str) -> StreamTable:
@@ -47,7 +50,7 @@ def start(responses: DataFrame, store: str, interval: str | None = None) -> Stre
     spark = responses.sparkSession
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        failure_log(spark, store).add(failures(batch), batch_id)
+        failure_log(spark, store).add(failures(batch, STANDINGS_OUTLINE), batch_id)
         _table(spark, store).add(_snapshot_rows(batch), batch_id)
 
     return start_query(responses.where("endpoint = 'standings'"), upsert, store, interval)

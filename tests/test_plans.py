@@ -13,7 +13,7 @@ from cohortlens.operators.ranking import number_rows, running_total
 from cohortlens.operators.rollup import join_summary, summarise
 from tests.support import physical_plan
 
-PARSE = "from_json(ArrayType(VariantType"
+PARSE = "coalesce(transform(array(from_json(ArrayType(VariantType"
 
 # Entry points that place, rank or total rows within groups of unbounded size.
 RANKING_QUERIES = [
@@ -117,9 +117,10 @@ def test_filters_reach_the_scan(plans_of, configure, name, pushed):
     assert pushed in plans_of(name)
 
 
-def test_documents_are_parsed_and_shuffled_once(plans_of):
-    plan = plans_of("api_rosters_flat")
-    assert (plan.count(PARSE), plan.count("Exchange")) == (1, 1)
+def test_current_documents_are_parsed_once_after_they_are_chosen(spark, small_tables, plans_behind):
+    rosters = entry_points()["api_rosters_flat"](spark, small_tables)
+    assert plans_behind(rosters).count(PARSE) == physical_plan(rosters).count(PARSE) == 1
+    assert not re.search("Exchange|FileScan", physical_plan(rosters))
 
 
 @pytest.mark.parametrize("name", ["opponent_attendance", "season_revenue_breakdown", "season_dashboard_job"])

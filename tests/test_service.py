@@ -61,7 +61,7 @@ def test_only_a_single_whole_object_parses(spark, configure, repeated_keys):
     expected[nested] = '{"b":[{"a":0.123456789012345678901},"é\\n",null,true]}'
     invalid = ['{"a": 1} x', "{}{}", "{},{}", "{}]", '{"a": NaN}', '{"a": 1,}', "[{}]", '"{}"', "", None]
     expected |= dict.fromkeys([*invalid, '{},"end of document"', '{},{"end": true}]', "{'a': 1}", '{"a": 01}'])
-    parsed = parse_objects(from_records(spark, [[body] for body in expected], "body string"), "body", "body")
+    parsed = parse_objects(from_records(spark, [[body] for body in expected], "body string"), "body")
     assert mapping(parsed.selectExpr("body", "to_json(document) AS text"), "body", "text") == expected
     assert spark.conf.getAll == settings
 
@@ -72,10 +72,9 @@ def test_a_very_long_string_does_not_bring_back_an_older_snapshot(spark, tmp_pat
     assert [row.team_id for row in queries.api_teams_flat(spark, tables).collect()] == ["new"]
 
 
-def test_a_valid_document_that_cannot_be_held_is_named(spark, tmp_path):
+def test_a_very_deep_document_does_not_bring_back_an_older_snapshot(spark, tmp_path):
     tables = logged(tmp_path, ("teams", team_list({"id": "old"})), ("teams", '{"a":' * 1500 + "1" + "}" * 1500))
-    with pytest.raises(Exception, match="response_id 2 is too large or too deep"):
-        queries.api_teams_flat(spark, tables).collect()
+    assert queries.api_teams_flat(spark, tables).collect() == []
 
 
 def test_the_shape_profile(spark, tables):
