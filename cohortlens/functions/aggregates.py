@@ -14,14 +14,34 @@ _LARGEST_WITH_MICROS = 2**53 // 10**6
 _LOW_PART = 2**20
 
 
+class Aggregates:
+    """The two aggregates that the totals and means below are made of. They take SQL for one row's value.
+
+    These apply to the rows themselves. A subclass can answer with partial states that it merges later.
+    """
+
+    def sum(self, value: str) -> str:
+        return f"sum({value})"
+
+    def count(self, value: str) -> str:
+        return f"count({value})"
+
+    def mean(self, value: str) -> str:
+        """The mean of the non-null values as a double, null when there are none."""
+        return f"try_divide({self.sum(f'double({value})')}, {self.count(value)})"
+
+
+ROWS = Aggregates()
+
+
 def first_known(column: str, order_by: str) -> str:
     """The non-null value that comes first by ``order_by``."""
     return f"min_by({quoted(column)}, IF({quoted(column)} IS NULL, NULL, {quoted(order_by)}))"
 
 
-def total(column: str) -> str:
+def total(column: str, over: Aggregates = ROWS) -> str:
     """The sum of the non-null values, 0 when there are none."""
-    return f"coalesce(sum({quoted(column)}), 0)"
+    return f"coalesce({over.sum(quoted(column))}, 0)"
 
 
 def micros(column: str) -> str:
@@ -29,22 +49,22 @@ def micros(column: str) -> str:
     return f"rint({quoted(column)} * 1e6)"
 
 
-def _stable_sums(column: str) -> tuple[str, str]:
+def _stable_sums(column: str, over: Aggregates) -> tuple[str, str]:
     """The sum of a column's whole millionths, and the sum of the rest."""
     whole = f"IF(abs({quoted(column)}) < {_LARGEST_WITH_MICROS}D, {micros(column)}, 0D)"
     high = f"rint({whole} * {1 / _LOW_PART}D) * {_LOW_PART}D"
-    return f"(sum({high}) + sum({whole} - {high}))", f"sum({quoted(column)} - {whole} / 1e6)"
+    return f"({over.sum(high)} + {over.sum(f'{whole} - {high}')})", over.sum(f"{quoted(column)} - {whole} / 1e6")
 
 
-def stable_total(column: str) -> str:
+def stable_total(column: str, over: Aggregates = ROWS) -> str:
     """:func:`total` for doubles, the same in any order of adding for values of up to six decimals."""
-    millionths, rest = _stable_sums(column)
+    millionths, rest = _stable_sums(column, over)
     return f"coalesce({millionths} / 1e6 + {rest}, 0)"
 
 
-def stable_mean(column: str) -> str:
+def stable_mean(column: str, over: Aggregates = ROWS) -> str:
     """The mean of doubles. Mathematically equal means of values of up to six decimals are the same double."""
-    (millionths, rest), count = _stable_sums(column), f"count({quoted(column)})"
+    (millionths, rest), count = _stable_sums(column, over), over.count(quoted(column))
     return f"try_divide({millionths}, {count}) / 1e6 + try_divide({rest}, {count})"
 
 

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.execution import pin
-from cohortlens.functions.aggregates import first_known, micros, total
+from cohortlens.functions.aggregates import micros, total
 from cohortlens.functions.literals import quoted, text_literal
 from cohortlens.functions.numeric import percent_of
+from cohortlens.operators.entities import Rollup
 from cohortlens.operators.ranking import number_rows
 from cohortlens.operators.reshape import attach_totals, floating_columns
 from cohortlens.operators.rollup import Measures, join_summary, summarise
@@ -52,9 +53,9 @@ def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return number_rows(counted, [F.desc("row_count"), "value"], by=["column_name"])
 
 
-def constancy_measure(column: str) -> Measures:
+def constancy_measure(entities: Rollup, column: str) -> Measures:
     """The per-entity measure that :func:`check_constant` needs."""
-    return {"distinct_values": f"count(DISTINCT {quoted(column)})"}
+    return {"distinct_values": entities.count_distinct(column)}
 
 
 def check_constant(entities: DataFrame) -> DataFrame:
@@ -63,12 +64,12 @@ def check_constant(entities: DataFrame) -> DataFrame:
     return attach_totals(tally, {"check_passed": F.expr("bool_and(distinct_values = 1)")})
 
 
-def agreement_measures(order_by: str, pairs: Mapping[str, tuple[str, str]]) -> Measures:
+def agreement_measures(entities: Rollup, pairs: Mapping[str, tuple[str, str]]) -> Measures:
     """Whether an entity's summed values equal the first total supplied for it, for :func:`reconcile_totals`.
 
     ``pairs`` maps a measure to its per-row column and its supplied-total column. A missing total is a mismatch.
     """
-    return {f"{name}_agree": f"{total(own)} = {first_known(given, order_by)}" for name, (own, given) in pairs.items()}
+    return {f"{name}_agree": f"{total(own, entities)} = {entities.first(given)}" for name, (own, given) in pairs.items()}
 
 
 def reconcile_totals(entities: DataFrame, measures: Sequence[str]) -> DataFrame:

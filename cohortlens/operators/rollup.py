@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.execution import pin
-from cohortlens.functions.aggregates import first_known, stable_mean, stable_total, total
+from cohortlens.functions.aggregates import ROWS, Aggregates, first_known, stable_mean, stable_total, total
 from cohortlens.functions.literals import quoted
 from cohortlens.operators.reshape import floating_columns
 
@@ -38,32 +38,25 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how:
 
 
 def firsts(columns: Iterable[str], order_by: str) -> dict[str, str]:
-    """Measures that take each column's first non-null value."""
+    """Measures that take each numeric column's first non-null value. For text, see :mod:`.entities`."""
     return {name: first_known(name, order_by) for name in columns}
 
 
-def totals(df: DataFrame, columns: Iterable[str], prefix: str = "") -> dict[str, str]:
+def totals(df: DataFrame, columns: Iterable[str], prefix: str = "", over: Aggregates = ROWS) -> dict[str, str]:
     """Measures that sum each column of ``df``, giving 0 without values."""
     floating = floating_columns(df)
-    return {prefix + name: stable_total(name) if name in floating else total(name) for name in columns}
+    return {prefix + name: (stable_total if name in floating else total)(name, over) for name in columns}
 
 
-def means(df: DataFrame, columns: Iterable[str], prefix: str = "") -> dict[str, str]:
+def means(df: DataFrame, columns: Iterable[str], prefix: str = "", over: Aggregates = ROWS) -> dict[str, str]:
     """Measures that average each column of ``df``, giving null without values."""
     floating = floating_columns(df)
-    return {prefix + name: stable_mean(name) if name in floating else f"avg({quoted(name)})" for name in columns}
+    return {prefix + name: stable_mean(name, over) if name in floating else over.mean(quoted(name)) for name in columns}
 
 
-def entity_rollup(df: DataFrame, key: str, measures: Measures, apart: Measures | None = None) -> DataFrame:
-    """One row per non-null ``key``, with ``measures`` and those that are better computed ``apart``.
-
-    A measure whose state is text makes Spark sort the rows instead of hashing them, and a distinct count makes it
-    shuffle every other measure once per distinct value. Such measures get a narrow aggregation of their own, which
-    is joined on with both sides already partitioned by the key.
-    """
-    events = df.where(f"{quoted(key)} IS NOT NULL")
-    entities = summarise(events, [key], measures)
-    return entities.join(summarise(events, [key], apart), key, "left") if apart else entities
+def entity_rollup(df: DataFrame, key: str, measures: Measures) -> DataFrame:
+    """One row per non-null ``key``, with ``measures``."""
+    return summarise(df.where(f"{quoted(key)} IS NOT NULL"), [key], measures)
 
 
 def group_with_total(df: DataFrame, key: str, measures: Measures, label: str = "Total") -> DataFrame:

@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from cohortlens.operators.distribution import describe
+from cohortlens.operators.entities import Rollup
 from cohortlens.operators.profiling import agreement_measures, check_constant, constancy_measure, reconcile_totals
 from cohortlens.operators.reshape import numeric_columns
-from cohortlens.operators.rollup import entity_rollup
+from cohortlens.operators.rollup import Measures
 from cohortlens.plans.appearances.columns import SUPPLIED_TOTALS
 
-# What the two checks below need per player. A job that rolls players up anyway adds these to its own measures.
-TOTALS_AGREE = agreement_measures("row_id", SUPPLIED_TOTALS)
-DISTINCT_VALUES = constancy_measure("market_value_eur")
+# The column that should never change within a player, and the columns of :func:`player_checks`.
+CONSTANT = "market_value_eur"
+CHECK_COLUMNS = ("distinct_values", *(f"{measure}_agree" for measure in SUPPLIED_TOTALS))
 
 
 def measured_columns(appearances: DataFrame) -> list[str]:
@@ -25,9 +26,15 @@ def numeric_summary(appearances: DataFrame) -> DataFrame:
     return describe(appearances, measured_columns(appearances))
 
 
+def player_checks(players: Rollup) -> Measures:
+    """What the two checks below need per player. A job that rolls players up anyway adds these to its own measures."""
+    return {**constancy_measure(players, CONSTANT), **agreement_measures(players, SUPPLIED_TOTALS)}
+
+
 def checked_players(appearances: DataFrame) -> DataFrame:
     """The input of the two checks, where nothing else is wanted."""
-    return entity_rollup(appearances, "player_id", {**TOTALS_AGREE, **DISTINCT_VALUES})
+    players = Rollup(appearances, "player_id", "row_id", [CONSTANT])
+    return players.table(player_checks(players))
 
 
 def value_constancy(players: DataFrame) -> DataFrame:

@@ -3,10 +3,8 @@
 POSITIONS = ("Goalkeeper", "Defender", "Midfielder", "Forward")
 
 # Facts about the player, repeated on every row.
-IDENTITY = (
-    "player_name", "team", "position", "nationality", "club_name", "preferred_foot",
-    "age", "height_cm", "jersey_number", "market_value_eur",
-)
+LABELS = ("player_name", "team", "position", "nationality", "club_name", "preferred_foot")
+IDENTITY = (*LABELS, "age", "height_cm", "jersey_number", "market_value_eur")
 
 CATEGORIES = ("position", "team", "nationality", "club_name", "preferred_foot")
 

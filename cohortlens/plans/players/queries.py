@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortlens.execution import pin
 from cohortlens.operators.distribution import histogram, skewness
 from cohortlens.operators.percentiles import approx_cohort_percentiles
-from cohortlens.plans.appearances.columns import IDENTITY, RATED, SUMMED
+from cohortlens.plans.appearances.columns import IDENTITY, LABELS, RATED, SUMMED
 from cohortlens.plans.players import market, scores, weighting
 from cohortlens.plans.players.rollup import PER_90, player_table
 from cohortlens.plans.players.scores import WEIGHTS, Weights
@@ -22,8 +22,9 @@ _SCALE_NAMES = {"column_name": "scale", "value_count": "players"}
 
 
 def _scorable(spark: SparkSession, source: Source, *also: str) -> DataFrame:
-    players = scores.scorable_players(load_table(spark, source, "appearances"))
-    return pin(players.select(*scores.SCORING_COLUMNS, *also))
+    wanted = [*scores.SCORING_COLUMNS, *also]
+    labels = [name for name in LABELS if name in wanted]
+    return pin(scores.scorable_players(load_table(spark, source, "appearances"), labels).select(*wanted))
 
 
 def player_rollup(spark: SparkSession, source: Source) -> DataFrame:
@@ -34,7 +35,8 @@ def player_rollup(spark: SparkSession, source: Source) -> DataFrame:
 
 def player_per90_rates(spark: SparkSession, source: Source) -> DataFrame:
     """Sixteen rates per 90 minutes, so that playing time does not bias comparisons."""
-    return player_table(load_table(spark, source, "appearances")).select("player_id", "minutes_played", *PER_90)
+    players = player_table(load_table(spark, source, "appearances"), steady=[])
+    return players.select("player_id", "minutes_played", *PER_90)
 
 
 def position_percentiles(spark: SparkSession, source: Source) -> DataFrame:
@@ -100,4 +102,4 @@ def market_value_skewness(spark: SparkSession, source: Source) -> DataFrame:
 
 def value_drivers(spark: SparkSession, source: Source) -> DataFrame:
     """Twenty-four metrics ranked by their correlation with log market value, overall and by position."""
-    return market.value_correlations(player_table(load_table(spark, source, "appearances")))
+    return market.value_correlations(player_table(load_table(spark, source, "appearances"), ["position"]))

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
-from cohortlens.operators.rollup import Measures, entity_rollup, firsts, means, totals
+from cohortlens.operators.entities import MeasureSet, Rollup
+from cohortlens.operators.rollup import means, totals
 from cohortlens.operators.scoring import exposure_rates
-from cohortlens.plans.appearances.columns import IDENTITY, RATED, SUMMED
+from cohortlens.plans.appearances.columns import IDENTITY, LABELS, RATED, SUMMED
 
 # Each rate, and the total behind it. A red card counts as two yellow ones.
 PER_90 = {
@@ -29,16 +32,17 @@ PER_90 = {
 }
 
 
-def player_table(appearances: DataFrame, extra: Measures | None = None, apart: Measures | None = None) -> DataFrame:
+def player_table(appearances: DataFrame, steady: Sequence[str] = LABELS, extra: Sequence[MeasureSet] = ()) -> DataFrame:
     """Per player: first known identity, summed counts, mean ratings, distinct matches and rates per 90 minutes.
 
-    Rates divide totals by total minutes, so a substitute's short outing weighs little. Spark reads and computes
-    only the columns that are selected from the result. ``extra`` and ``apart`` add measures to the same two scans.
+    Rates divide totals by total minutes, so a substitute's short outing weighs little. Of the labels, such as name
+    and team, the table has those among the ``steady`` columns of its :class:`Rollup`. Of all else, Spark reads and
+    computes only what is selected from the result. ``extra`` adds measures to the same two scans.
     """
-    texts = [name for name in IDENTITY if dict(appearances.dtypes)[name] == "string"]
-    numbers = firsts([name for name in IDENTITY if name not in texts], "row_id")
-    wide = numbers | totals(appearances, SUMMED) | means(appearances, RATED) | dict(extra or {})
-    narrow = firsts(texts, "row_id") | {"matches_played": "count(DISTINCT match_id)"} | dict(apart or {})
-    players = entity_rollup(appearances, "player_id", wide, narrow)
-    players = players.select(*dict.fromkeys(["player_id", *IDENTITY, *players.columns]))
-    return exposure_rates(players, PER_90, "minutes_played", per=90)
+    players = Rollup(appearances, "player_id", "row_id", steady)
+    measures = players.firsts(name for name in IDENTITY if name in steady or name not in LABELS)
+    measures |= totals(appearances, SUMMED, over=players) | means(appearances, RATED, over=players)
+    measures["matches_played"] = players.count_distinct("match_id")
+    for more in extra:
+        measures |= more(players)
+    return exposure_rates(players.table(measures), PER_90, "minutes_played", per=90)

@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.functions.aggregates import micros
-from cohortlens.functions.literals import name_at
+from cohortlens.functions.literals import name_at, quoted
 from cohortlens.functions.text import qualified_label
+from cohortlens.operators.entities import MeasureSet, Rollup
 from cohortlens.operators.percentiles import Ranker, cohort_percentiles, percentile_rank
 from cohortlens.operators.ranking import best_per_group, number_rows, top_k, top_k_per_group
 from cohortlens.operators.reshape import doubles, union_tagged
 from cohortlens.operators.rollup import Measures
 from cohortlens.operators.scoring import category_scores, cohort_weighted_score, invert_metric
+from cohortlens.plans.appearances.columns import LABELS
 from cohortlens.plans.players.rollup import player_table
 
 # The metrics whose percentiles are averaged into each category score.
@@ -43,18 +45,8 @@ BOARD_COLUMNS = ("player_id", "player_name", "team", "position", "value_score")
 OVERALL_BOARD_SIZE = 15
 POSITION_BOARD_SIZE = 8
 
-# Players are ranked on keys that order like the metrics but are a single quotient of whole numbers, with
-# fractions taken at six decimals. Mathematically equal values are then the same double, and tie.
-_EXACT_RANK_KEYS = {
-    "xg_p90": f"coalesce(try_divide(sum({micros('expected_goals_xg')}), sum(minutes_played)), 0)",
-    "xa_p90": f"coalesce(try_divide(sum({micros('expected_assists_xa')}), sum(minutes_played)), 0)",
-    "pass_accuracy": f"avg({micros('pass_accuracy')})",
-    "distance_covered_km": f"avg({micros('distance_covered_km')})",
-    "stamina_score": f"avg({micros('stamina_score')})",
-    # Saves per minute times the mean save percentage.
-    "shot_stopping": f"""IF(count(save_percentage) = 0, NULL, coalesce(try_divide(
-        sum(saves) * sum({micros("save_percentage")}), double(sum(minutes_played)) * count(save_percentage)), 0))""",
-}
+# The metrics that are ranked on the keys of :func:`_exact_rank_keys`.
+_EXACT_RANK_KEYS = ("xg_p90", "xa_p90", "pass_accuracy", "distance_covered_km", "stamina_score", "shot_stopping")
 _RANK_KEYS = {
     **{metric: f"{metric}_key" if metric in _EXACT_RANK_KEYS else metric for metric in METRICS},
     "cards_p90_inverse": "-cards_p90",
@@ -65,9 +57,29 @@ RANK_KEY_COLUMNS = tuple(f"{metric}_key" for metric in _EXACT_RANK_KEYS)
 SCORING_COLUMNS = ("player_id", "position", *(name.removesuffix("_inverse") for name in METRICS), *RANK_KEY_COLUMNS)
 
 
-def scorable_players(appearances: DataFrame, extra: Measures | None = None, apart: Measures | None = None) -> DataFrame:
+def _exact_rank_keys(players: Rollup) -> Measures:
+    """Keys that order like the metrics but are a single quotient of whole numbers, with fractions at six decimals.
+
+    Mathematically equal values are then the same double, and tie.
+    """
+    minutes, faced = players.sum(quoted("minutes_played")), players.count(quoted("save_percentage"))
+    stopped = f"{players.sum(quoted('saves'))} * {players.sum(micros('save_percentage'))}"
+    return {
+        "xg_p90_key": f"coalesce(try_divide({players.sum(micros('expected_goals_xg'))}, {minutes}), 0)",
+        "xa_p90_key": f"coalesce(try_divide({players.sum(micros('expected_assists_xa'))}, {minutes}), 0)",
+        "pass_accuracy_key": players.mean(micros("pass_accuracy")),
+        "distance_covered_km_key": players.mean(micros("distance_covered_km")),
+        "stamina_score_key": players.mean(micros("stamina_score")),
+        # Saves per minute times the mean save percentage.
+        "shot_stopping_key": f"IF({faced} = 0, NULL, coalesce(try_divide({stopped}, double({minutes}) * {faced}), 0))",
+    }
+
+
+def scorable_players(
+    appearances: DataFrame, steady: Sequence[str] = LABELS, extra: Sequence[MeasureSet] = ()
+) -> DataFrame:
     """The player table with its rank keys. Scoring reads ``SCORING_COLUMNS`` of it twice, so pin those."""
-    return player_table(appearances, dict(zip(RANK_KEY_COLUMNS, _EXACT_RANK_KEYS.values())) | dict(extra or {}), apart)
+    return player_table(appearances, steady, [_exact_rank_keys, *extra])
 
 
 def metric_percentiles(players: DataFrame) -> DataFrame:

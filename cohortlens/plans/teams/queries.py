@@ -16,7 +16,7 @@ from cohortlens.sources.tables import Source, load_table, publish_input_problems
 
 
 def _squads(spark: SparkSession, source: Source) -> DataFrame:
-    return squads.squad_table(player_table(load_table(spark, source, "appearances")))
+    return squads.squad_table(player_table(load_table(spark, source, "appearances"), ["team"]))
 
 
 def _totals(spark: SparkSession, source: Source) -> DataFrame:

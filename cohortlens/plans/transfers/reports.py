@@ -8,10 +8,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.functions.aggregates import first_known, micros, stable_mean, total
+from cohortlens.functions.aggregates import micros, stable_mean, total
 from cohortlens.functions.numeric import scale_round
+from cohortlens.operators.entities import Rollup
 from cohortlens.operators.ranking import number_rows, top_k
-from cohortlens.operators.rollup import entity_rollup, firsts
+from cohortlens.operators.rollup import entity_rollup
 
 TOP_PLAYERS = 100
 ELITE_GOALS = 10
@@ -24,19 +25,20 @@ def _by_value() -> list[Column | str]:
 
 def player_summary(appearances: DataFrame) -> DataFrame:
     """One row per player id, so namesakes stay apart, with quoted value, output and mean rating."""
+    players = Rollup(appearances, "player_id", "row_id", ["player_name", "nationality", "position", "club_name"])
+    rating_sum, ratings = players.sum(micros("player_rating")), players.count("player_rating")
     measures = {
-        **firsts(["player_name", "nationality", "position"], "row_id"),
-        "club": first_known("club_name", "row_id"),
-        "age": first_known("age", "row_id"),
-        "market_value_eur": first_known("market_value_eur", "row_id"),
-        "total_goals": total("goals"),
-        "total_assists": total("assists"),
+        **players.firsts(["player_name", "nationality", "position"]),
+        "club": players.first("club_name"),
+        **players.firsts(["age", "market_value_eur"]),
+        "total_goals": total("goals", players),
+        "total_assists": total("assists", players),
         # One division of whole numbers before rounding, so that a mean which lies on a half is seen to.
-        "avg_rating": f"rint(try_divide(sum({micros('player_rating')}), count(player_rating) * 1e5)) / 10",
-        "total_minutes": total("minutes_played"),
+        "avg_rating": f"rint(try_divide({rating_sum}, {ratings} * 1e5)) / 10",
+        "total_minutes": total("minutes_played", players),
     }
     return (
-        entity_rollup(appearances, "player_id", measures)
+        players.table(measures)
         .withColumn("market_value_eur", scale_round("market_value_eur", 1_000_000, digits=1))
         .withColumnRenamed("market_value_eur", "market_value_m")
     )

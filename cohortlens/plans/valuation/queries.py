@@ -24,7 +24,8 @@ FOREST = ForestSettings(trees=300, depth=8, seed=42)
 
 
 def _model_rows(spark: SparkSession, source: Source) -> DataFrame:
-    return models.model_rows(player_table(load_table(spark, source, "appearances")))
+    labels = ["player_name", "team", "position"]
+    return models.model_rows(player_table(load_table(spark, source, "appearances"), labels))
 
 
 def player_valuation_job(
@@ -44,10 +45,10 @@ def player_valuation_job(
     with publish(spark, output) as release:
         publish_input_problems(release, source, "appearances")
         release.write("missing_values", lambda: column_profile(raw).where("missing_count > 0"))
-        checked = pin(scores.scorable_players(null_non_finite(raw), checks.TOTALS_AGREE, checks.DISTINCT_VALUES))
+        checked = pin(scores.scorable_players(null_non_finite(raw), extra=[checks.player_checks]))
         release.write("market_value_constancy", lambda: checks.value_constancy(checked))
         release.write("supplied_totals", lambda: checks.supplied_totals(checked))
-        study = Study.of(checked.drop(*checks.TOTALS_AGREE, *checks.DISTINCT_VALUES), forest, model, weights)
+        study = Study.of(checked.drop(*checks.CHECK_COLUMNS), forest, model, weights)
         release.write("players", study.players)
         release.write("teams", study.teams)
         release.write("leaderboards", lambda: scores.leaderboards(study.players))

@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide whether a query survives large inputs."""
 
 import re
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -96,10 +97,8 @@ def test_a_hot_key_is_split_where_aggregates_are_joined_back(spark, scattered, c
 def test_a_report_reads_only_its_own_columns_of_the_wide_table(plans_of, configure):
     configure({"spark.sql.maxMetadataStringLength": "2000"})
     scans = re.findall(r"ReadSchema: struct<(.*)>", plans_of("team_radar"))
-    assert [{column.partition(":")[0] for column in scan.split(",")} for scan in scans] == [
-        {"row_id", "player_id", "market_value_eur", "goals", "pass_accuracy", "distance_covered_km", "player_rating"},
-        {"row_id", "player_id", "team"},
-    ]
+    needed = "row_id player_id team market_value_eur goals pass_accuracy distance_covered_km player_rating"
+    assert [{column.partition(":")[0] for column in scan.split(",")} for scan in scans] == [set(needed.split())]
 
 
 @pytest.mark.parametrize(
@@ -148,6 +147,19 @@ def test_the_wide_player_rollup_is_hashed_and_not_sorted(plans_of, configure):
     assert set(aggregates) == {"Hash"}
 
 
+@pytest.mark.parametrize(
+    "name",
+    ["player_rollup", "player_value_scores", "team_rollup", "top_players_by_value", "linear_value_coefficients"],
+)
+def test_match_rows_are_hashed_before_anything_is_sorted(plans_of, name):
+    operators = re.findall(r"\b(\w+Aggregate|Sort|Exchange|FileScan)\b", plans_of(name))
+    assert {above for above, below in pairwise(operators) if below == "FileScan"} == {"HashAggregate"}
+
+
+def test_distinct_matches_are_counted_from_two_columns(plans_of):
+    assert "ReadSchema: struct<player_id:string,match_id:string>" in plans_of("player_rollup")
+
+
 @pytest.mark.parametrize(
     ("name", "parameters", "scans"),
     [
