@@ -8,8 +8,10 @@ import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -23,6 +25,8 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 _checkpoint_lock = threading.Lock()
+_settings_lock = threading.Lock()
+_setting_users: Counter[tuple[SparkSession, str]] = Counter()
 
 
 def is_single_machine(master: str) -> bool:
@@ -63,6 +67,33 @@ def pin(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Like :func:`pin`, but as Parquet, so that readers can skip columns and the planner knows the true size."""
+    folder = scratch_folder(df.sparkSession, purpose)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply those ``settings`` for which the session has no choice of its own, until the last such block has ended."""
+    with _settings_lock:
+        borrowed = [name for name in settings if _setting_users[spark, name] or spark.conf.get(name, None) is None]
+        for name in borrowed:
+            if not _setting_users[spark, name]:
+                spark.conf.set(name, settings[name])
+            _setting_users[spark, name] += 1
+    try:
+        yield
+    finally:
+        with _settings_lock:
+            for name in borrowed:
+                _setting_users[spark, name] -= 1
+                if not _setting_users[spark, name]:
+                    del _setting_users[spark, name]
+                    spark.conf.unset(name)
+
+
 def broadcast_if_small(df: DataFrame) -> DataFrame:
     """Measure a pinned table, as JSON text, and mark it for broadcast if it is small. Otherwise a join shuffles it."""
     size = df.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]

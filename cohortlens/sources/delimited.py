@@ -3,54 +3,135 @@
 from __future__ import annotations
 
 import re
+import threading
 import uuid
 import warnings
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import lru_cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
+from cohortlens.execution import default_settings, pin, stored
 from cohortlens.functions.literals import from_records, quoted, text_literal
 from cohortlens.operators.ranking import number_rows
 from cohortlens.operators.reshape import union_tagged
 from cohortlens.operators.rollup import summarise
+from cohortlens.sources import csv_records
+from cohortlens.sources.whole_files import visible_files
 
 ROW_NUMBER = "row_id"
 
-# Set this to true or false to say whether fields hold line breaks, which saves the pass that finds it out.
-MULTI_LINE_SETTING = "spark.cohortlens.csv.multiLine"
+# A struct that sorts rows in file order, and has the ``file_name``.
+ORIGIN = "_origin"
 
-_FIELD = '(?:"(?:[^"]++|"")*+"|[^",]*+)'
-_WHOLE_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+# Set this to skip the pass that looks for line breaks in fields: false says that there are none, and true gives each
+# file to a single task.
+MULTI_LINE_SETTING = "spark.cohortlens.csv.multiLine"
 
-_DIALECT = {"header": True, "escape": '"', "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+_DIALECT = {"escape": '"', "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 # An empty field is always null. Naming another null marker, which no text has, keeps a quoted empty one as text.
 _READING = {**_DIALECT, "nullValue": uuid.uuid4().hex}
 
+# The types that are inferred, narrowest first, and how their text must look besides being convertible.
+_INFERRED = {
+    "int": "",
+    "bigint": "",
+    "double": "",
+    "boolean": r"(?i)\A(true|false)\z",
+    "date": r"\A\d{4}-\d\d-\d\d\z",
+    "timestamp": r"\A\d{4}-\d\d-\d\d",
+}
+
+_REMEMBERED_TABLES = 16
+_reading_lock = threading.Lock()
+
 
 def column_name(header: str) -> str:
     """A header in lower case with underscores: ``Cost Per 30s Ad`` gives ``cost_per_30s_ad``."""
     return re.sub(r"\W+", "_", header.replace(".", "")).strip("_").lower()
 
 
-def _spans_lines(spark: SparkSession, path: str | list[str]) -> bool:
-    """Whether any line is less than a whole record."""
-    lines, line = spark.read.text(path, recursiveFileLookup=True), F.col("value")
-    return not lines.where(line.contains('"') & ~line.rlike(_WHOLE_RECORD)).isEmpty()
+def _with_origin(rows: DataFrame, file: str, line: str, *columns: Column | str) -> DataFrame:
+    origin = f"struct({file}.file_path, {file}.file_block_start, {line} AS line, {file}.file_name)"
+    return rows.select(*columns, F.expr(origin).alias(ORIGIN))
+
+
+def _scanned_rows(spark: SparkSession, paths: list[str], multi_line: bool | str) -> DataFrame:
+    """The rows as Spark's own reader gives them. It splits no file whose records may span lines."""
+    reader = spark.read.options(header=True, enforceSchema=False, recursiveFileLookup=True, **_READING)
+    if any("\\" in name for name in paths):
+        # To find a header that may span lines, Spark would take the escaped names for patterns after all.
+        reader = reader.schema(spark.read.csv(paths, header=True, **_READING).schema)
+    return _with_origin(reader.csv(paths, multiLine=multi_line), "_metadata", "monotonically_increasing_id()", "*")
+
+
+def _assembled_rows(found: csv_records.Survey, headers: Sequence[str]) -> DataFrame:
+    """The same rows from split files. They are parsed once and stored, so that later scans read only their columns."""
+    text = F.expr(r"IF(crlf, replace(string(text), '\r\n', '\n'), string(text))")
+    record = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    slots = ", ".join(f"field_{slot} string" for slot in range(len(headers)))
+    fields = F.when(record != "", F.from_csv(record, slots, {**_READING, "multiLine": "true"}))
+    is_whole = F.col("starts") & F.col("ends")
+    kept = {"fields": F.when(is_whole, fields), "text": F.when(~is_whole, F.col("text"))}
+    pieces = stored(csv_records.pieces(found).withColumns(kept), "csv")
+    straddling = pin(csv_records.straddling_records(pieces.where(~is_whole)).withColumn("fields", fields))
+    records = pieces.unionByName(straddling, allowMissingColumns=True).where("fields IS NOT NULL")
+
+    # A split has fewer lines than bytes, so this number rises through a file. What is broadcast is a row per file.
+    file, place = F.col("origin.file_path"), F.col("origin.file_block_start") + F.col("line")
+    leading = F.broadcast(pin(records.groupBy(file.alias("file")).agg(F.min(place).alias("first_place"))))
+    is_header = (file == F.col("file")) & (place == F.col("first_place"))
+    if records.join(leading, is_header).select(F.lower(F.to_json("fields"))).distinct().count() > 1:
+        raise ValueError("The CSV files do not all have the same header.")
+    named = (F.col(f"fields.field_{slot}").alias(header) for slot, header in enumerate(headers))
+    return _with_origin(records.join(leading, is_header, "left_anti"), "origin", "line", *named)
+
+
+@lru_cache(_REMEMBERED_TABLES)
+def _surveyed_rows(spark: SparkSession, paths: tuple[str, ...], version: int | None) -> DataFrame:
+    """The rows by the cheapest reader that splits the files and gets them right. ``version`` only keys the cache."""
+    # By default the splits depend on the number of cores, which can change between the two passes.
+    with default_settings(spark, {"spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism)}):
+        found = csv_records.survey(spark, list(paths))
+        rows = _scanned_rows(spark, list(paths), found.spans_lines)
+        if found.spans_lines and found.is_split and not found.is_irregular:
+            return _assembled_rows(found, rows.columns[:-1])
+        return rows
+
+
+def text_rows(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """The rows of all CSV files under the paths, which share one header, as text and with their ``ORIGIN``.
+
+    Large files are split among tasks, also where fields hold line breaks. The pass that looks for those is made once
+    for as long as the files stay the same, however often a job asks for the table.
+    """
+    paths = [path] if isinstance(path, str) else path
+    if multi_line := spark.conf.get(MULTI_LINE_SETTING, None):
+        return _scanned_rows(spark, paths, multi_line)
+    version = visible_files(spark, paths).selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
+    with _reading_lock:
+        return _surveyed_rows(spark, tuple(paths), version)
 
 
 def read_csv(spark: SparkSession, path: str | list[str], infer_types: bool = True) -> DataFrame:
-    """Read all CSV files under the paths, which share one header, with inferred types or else as text.
+    """:func:`text_rows`, each column as the narrowest type that holds all its values, or else as text."""
+    rows = text_rows(spark, path).drop(ORIGIN)
+    if not infer_types:
+        return rows
+
+    def narrowest(name: str) -> str:
+        fitting = (
+            f"WHEN every(nvl2({name}, try_cast({name} AS {kind}) IS NOT NULL AND {name} RLIKE r'{shape}', NULL))"
+            f" THEN '{kind}'"
+            for kind, shape in _INFERRED.items()
+        )
+        return f"CASE {' '.join(fitting)} ELSE 'string' END"
 
-    Large files are split among tasks, unless a field holds a line break: then each file needs a task of its own.
-    """
-    multi_line = spark.conf.get(MULTI_LINE_SETTING, None) or _spans_lines(spark, path)
-    reader = spark.read.options(multiLine=multi_line, enforceSchema=False, recursiveFileLookup=True, **_READING)
-    if not infer_types and isinstance(path, list) and any("\\" in name for name in path):
-        # To find a header that may span lines, Spark would take the escaped names for patterns after all.
-        reader = reader.schema(spark.read.csv(path, **_READING).schema)
-    return reader.csv(path, inferSchema=infer_types)
+    names = [quoted(name) for name in rows.columns]
+    kinds = rows.selectExpr(*map(narrowest, names)).first()
+    return rows.selectExpr(*(f"try_cast({name} AS {kind}) AS {name}" for name, kind in zip(names, kinds)))
 
 
 class CsvTable:
@@ -68,9 +149,10 @@ class CsvTable:
         renamed: Mapping[str, str] | None = None,
         defaults: Mapping[str, str] | None = None,
     ):
-        self._path, self._raw = path, read_csv(spark, path, infer_types=False)
+        self._path, self._raw = path, text_rows(spark, path)
+        self._given = self._raw.columns[:-1]
         self._types = {field.name: field.dataType.simpleString() for field in schema}
-        headers = {(renamed or {}).get(header, column_name(header)): quoted(header) for header in self._raw.columns}
+        headers = {(renamed or {}).get(header, column_name(header)): quoted(header) for header in self._given}
         self._headers = {name: header for name, header in headers.items() if name in self._types}
         if not self._headers:
             raise ValueError(f"{path} has none of the columns {schema.names}.")
@@ -85,9 +167,8 @@ class CsvTable:
         typed = [f"{_convert(texts[name], kind)} AS {quoted(name)}" for name, kind in self._types.items()]
         if ROW_NUMBER in self._headers or ROW_NUMBER not in self._types:
             return self._raw.selectExpr(*typed)
-        position = "struct(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id()) AS _position"
-        placed = self._raw.selectExpr(*typed, position)
-        return number_rows(placed, ["_position"], name=ROW_NUMBER, start=first_row).drop("_position")
+        placed = self._raw.selectExpr(*typed, ORIGIN)
+        return number_rows(placed, [ORIGIN], name=ROW_NUMBER, start=first_row).drop(ORIGIN)
 
     def problems(self) -> DataFrame:
         """The nulls of :meth:`rows` that were not blank cells, by ``problem`` and ``column_name``.
@@ -100,7 +181,7 @@ class CsvTable:
             for name, text in self._headers.items()
         )
         cells = self._raw.selectExpr(f"stack({len(self._headers)}, {failures}) AS (column_name, cell)")
-        unknown = [header for header in self._raw.columns if quoted(header) not in self._headers.values()]
+        unknown = [header for header in self._given if quoted(header) not in self._headers.values()]
         counted = {"cells": "count(*)", "example": "min(cell)"}
         found = {
             "unreadable_cells": summarise(cells.where("trim(cell) != ''"), ["column_name"], counted),
@@ -125,12 +206,12 @@ def _nested_columns(schema: StructType) -> list[str]:
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a new folder of CSV files. Text keeps its outer spaces, and nested values become JSON text."""
     flat = df.withColumns({name: F.to_json(quoted(name)) for name in _nested_columns(df.schema)})
-    flat.write.csv(path, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **_DIALECT)
+    flat.write.csv(path, header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **_DIALECT)
 
 
 def read_exported_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read back what :func:`write_csv` wrote."""
     nested = _nested_columns(schema)
     flat = StructType([StructField(field.name, StringType()) if field.name in nested else field for field in schema])
-    stored = spark.read.csv(path, flat, multiLine=True, lineSep="\n", mode="FAILFAST", **_READING)
-    return stored.withColumns({name: F.from_json(quoted(name), schema[name].dataType) for name in nested})
+    written = spark.read.csv(path, flat, header=True, multiLine=True, lineSep="\n", mode="FAILFAST", **_READING)
+    return written.withColumns({name: F.from_json(quoted(name), schema[name].dataType) for name in nested})

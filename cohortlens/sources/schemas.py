@@ -129,4 +129,4 @@ SCHEMAS = {
 CSV_HEADERS = {"broadcasts": {"Date": "game_date", "Average U.S. Viewers": "average_viewers", "Rating": "tv_rating"}}
 
 # SQL for columns that a CSV file may leave out. A single competition's history is named after its file.
-CSV_DEFAULTS = {"broadcasts": {"competition": "url_decode(substring_index(_metadata.file_name, '.csv', 1))"}}
+CSV_DEFAULTS = {"broadcasts": {"competition": "url_decode(substring_index(_origin.file_name, '.csv', 1))"}}

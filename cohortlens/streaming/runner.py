@@ -5,15 +5,13 @@ from __future__ import annotations
 import json
 import math
 import re
-import threading
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cohortlens.execution import is_single_machine
+from cohortlens.execution import default_settings, is_single_machine
 from cohortlens.sources.commits import CommitLog
 from cohortlens.sources.filesystem import Location
 from cohortlens.sources.schemas import SCHEMAS
@@ -37,25 +35,13 @@ STATE_SETTINGS = {
 
 _LANDED_FILES = "_files.json"
 
-_settings_lock = threading.Lock()
 
-
-@contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """Apply the state settings where the session has no choice of its own. A query copies them as it starts."""
-    defaults = dict(STATE_SETTINGS)
-    if is_single_machine(spark.sparkContext.master):
-        # Streams open one state store per shuffle partition, and never merge small ones.
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    with _settings_lock:
-        unset = [name for name in defaults if spark.conf.get(name, None) is None]
-        try:
-            for name in unset:
-                spark.conf.set(name, defaults[name])
-            yield
-        finally:
-            for name in unset:
-                spark.conf.unset(name)
+def _stream_settings(spark: SparkSession) -> dict[str, str]:
+    """The state settings, which a query copies as it starts."""
+    if not is_single_machine(spark.sparkContext.master):
+        return STATE_SETTINGS
+    # Streams open one state store per shuffle partition, and never merge small ones.
+    return STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
 
 
 def start_query(
@@ -64,7 +50,7 @@ def start_query(
     """Hand each batch's new or changed rows to ``sink``, every ``interval`` or until the input is used up."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(sink).trigger(**trigger)
-    with _stream_defaults(stream.sparkSession):
+    with default_settings(stream.sparkSession, _stream_settings(stream.sparkSession)):
         return writer.start(checkpointLocation=f"{store}/checkpoint")
 
 

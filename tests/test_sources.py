@@ -14,7 +14,7 @@ from cohortlens.sources.identity import IdentityTable
 from cohortlens.sources.release import FILE_FORMATS, current_release, publish
 from cohortlens.sources.tables import input_problems, load_table, read_table
 from tests.awkward import TEXTS
-from tests.support import assert_same_rows, column
+from tests.support import assert_same_rows, column, physical_plan
 
 pytestmark = pytest.mark.filterwarnings("ignore:.*lacks the columns")
 
@@ -58,12 +58,13 @@ def test_rows_without_ids_are_numbered_in_file_order(spark, tmp_path, scattered,
     assert column(seasons, "row_id", "wins") == list(range(1, 121))
 
 
-@pytest.mark.parametrize(("last_note", "is_split"), [('a "b", c' * 5000, True), ('a\n"b"', False)], ids=["one", "two"])
-def test_a_large_file_is_split_unless_a_field_spans_lines(spark, tmp_path, configure, last_note, is_split):
+@pytest.mark.parametrize(("last_note", "is_stored"), [('a "b", c' * 5000, False), ('a\n"b"', True)], ids=["one", "two"])
+def test_a_large_file_is_split_even_if_a_field_spans_lines(spark, tmp_path, configure, last_note, is_stored):
     configure({"spark.sql.files.maxPartitionBytes": "8k"})
     rows = [(str(number), "x, y") for number in range(3000)] + [("last", last_note)]
     table = read_csv(spark, write_lines(tmp_path / "notes.csv", ["id", "note"], *rows), infer_types=False)
-    assert (execution.partition_count(table) > 1) == is_split
+    assert execution.partition_count(table) > 1
+    assert ("FileScan csv" not in physical_plan(table)) == is_stored
     assert sorted(table.collect()) == sorted(rows)
 
 
