@@ -12,7 +12,7 @@ from functools import partial
 from cohortlens.catalog import EntryPoint, entry_points, keeps_own_output
 from cohortlens.session import build_session, local_session
 from cohortlens.sources.release import FILE_FORMATS, publish
-from cohortlens.sources.schemas import SCHEMAS
+from cohortlens.sources.schemas import FREE_TABLES, SCHEMAS
 from cohortlens.sources.tables import input_problems
 
 
@@ -24,13 +24,18 @@ def _table_path(tables: Collection[str], text: str) -> tuple[str, str]:
 
 
 def _parameters(entry_point: EntryPoint, assignments: Sequence[str]) -> dict[str, object]:
-    """NAME=VALUE pairs as arguments. A text parameter takes its value as it stands, and any other as JSON."""
+    """NAME=VALUE pairs as arguments. A text parameter takes its value as it stands, and any other as JSON.
+
+    One that may be either text or a mapping is JSON if it begins with a brace and a quote.
+    """
     declared = inspect.signature(entry_point).parameters
     values = {}
     for name, _, text in (assignment.partition("=") for assignment in assignments):
         if name not in declared:
             raise ValueError(f"{entry_point.__name__} has no parameter {name}")
-        values[name] = text if "str" in declared[name].annotation.split(" | ") else json.loads(text)
+        kinds = declared[name].annotation
+        is_mapping = "Mapping" in kinds and text.startswith('{"')
+        values[name] = text if "str" in kinds.split(" | ") and not is_mapping else json.loads(text)
     return values
 
 
@@ -74,7 +79,7 @@ def _run(entry_point: EntryPoint, parameters: dict[str, object], options: argpar
 def main(
     arguments: Sequence[str] | None = None,
     known: Mapping[str, EntryPoint] | None = None,
-    tables: Collection[str] = tuple(SCHEMAS),
+    tables: Collection[str] = (*SCHEMAS, *FREE_TABLES),
     program: str = "cohortlens",
 ) -> None:
     """Carry out a command. A mistake in it, or a missing input, ends the process with status 2.

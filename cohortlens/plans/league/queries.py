@@ -5,16 +5,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.execution import pin
 from cohortlens.operators.distribution import describe
 from cohortlens.operators.reshape import numeric_columns
-from cohortlens.plans.league import contracts, finances, ledgers
+from cohortlens.plans.league import ageing, contracts, finances, ledgers
 from cohortlens.sources.release import publish
-from cohortlens.sources.tables import Source, load_table, publish_input_problems, read_table
+from cohortlens.sources.tables import Source, load_table, publish_input_problems, read_free_table, read_table
 
 
 def league_business_job(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -43,6 +43,34 @@ def workbook_ingest_job(spark: SparkSession, source: Source, output: str | None
     return release.read(ledgers.CONTRACTS)
 
 
+def age_curve_panel_job(
+    spark: SparkSession, source: Source, output: str | None = None, panel: DataFrame | None = None
+) -> DataFrame:
+    """Learn how salaries move with age, test that against the fixed age factors, and project the next season.
+
+    Returns every player and season with its outcome and both forecasts. To study other prices, such as yearly market
+    values, give a ``panel`` as :mod:`.ageing` describes it, or the path of a table of that name. Of its rows that
+    repeat a player and season, the lowest ``row_id`` counts if it has that column, and otherwise the lowest price.
+    """
+    if panel is None and isinstance(source, Mapping) and "panel" in source:
+        panel = read_free_table(spark, source, "panel")
+    with publish(spark, output) as release:
+        if panel is None:
+            publish_input_problems(release, source, "player_contracts")
+            rows = ageing.contract_panel(load_table(spark, source, "player_contracts"))
+        else:
+            rows = ageing.typed_panel(panel)
+        precedence = [name for name in ("row_id", "price", "performance", "age") if name in rows.columns]
+        linked = ageing.with_outcomes(rows, precedence)
+        curve = ageing.AgeCurve.fit(linked)
+        forecast = release.store("forecasts", curve.forecast(linked))
+        release.write("coefficients", curve.coefficients(spark))
+        release.write("age_factors", curve.factors(spark))
+        release.write("test_errors", ageing.held_out_errors(forecast))
+        release.write("projections", ageing.projections(forecast))
+    return ageing.as_contracts(forecast) if panel is None else forecast
+
+
 def revenue_mix(spark: SparkSession, source: Source) -> DataFrame:
     """Each team's latest-season revenue, one row per source."""
     return finances.revenue_by_source(load_table(spark, source, "team_seasons"))

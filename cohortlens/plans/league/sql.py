@@ -87,3 +87,37 @@ SELECT league, team_name, row_id, player_name, position, salary_m, performance_s
 FROM {_LATEST_CONTRACTS} WHERE team_name IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY league, team_name ORDER BY value_ratio DESC NULLS LAST, row_id) = 1
 """
+
+# One intercept per band is the same as centring within bands, which leaves two slopes and a closed form.
+AGE_CURVE_PANEL_JOB = f"""
+WITH usable AS (
+    SELECT *, ln(salary_m) AS x, ppg + 0.7 * rpg + 0.9 * apg + 0.5 * per AS z,
+        CASE WHEN age < 21 THEN 1.12 WHEN age < 24 THEN 1.06 WHEN age <= 29 THEN 1 WHEN age <= 32 THEN 0.9
+            ELSE 0.78 END AS band
+    FROM {_CONTRACTS}
+    WHERE player_name IS NOT NULL AND season IS NOT NULL AND age IS NOT NULL AND z IS NOT NULL AND salary_m > 0
+    QUALIFY row_number() OVER (PARTITION BY league, player_name, season ORDER BY row_id) = 1
+),
+linked AS (
+    SELECT a.*, b.salary_m AS next_salary_m, b.x AS y, CASE WHEN b.season IS NULL THEN 'open'
+        WHEN b.season = max(b.season) OVER () THEN 'test' ELSE 'train' END AS split
+    FROM usable a LEFT JOIN usable b ON a.league = b.league AND a.player_name = b.player_name AND a.season + 1 = b.season
+),
+bands AS (
+    SELECT band, avg(x) AS mean_x, avg(z) AS mean_z, avg(y) AS mean_y, regr_sxx(y, x) AS xx, regr_sxx(y, z) AS zz,
+        regr_sxy(x, z) AS xz, regr_sxy(x, y) AS xy, regr_sxy(z, y) AS zy
+    FROM linked WHERE split = 'train' GROUP BY band
+),
+slopes AS (
+    SELECT sum(xx) * sum(zz) - sum(xz) * sum(xz) AS determinant,
+        (sum(xy) * sum(zz) - sum(zy) * sum(xz)) / determinant AS on_x,
+        (sum(zy) * sum(xx) - sum(xy) * sum(xz)) / determinant AS on_z
+    FROM bands HAVING count(*) = 5 AND determinant > 1e-12 * sum(xx) * sum(zz)
+),
+model AS (SELECT band, on_x, on_z, mean_y - on_x * mean_x - on_z * mean_z AS intercept FROM bands, slopes)
+SELECT row_id, league, player_name, season, age, salary_m, next_salary_m, split,
+    exp(intercept - (SELECT intercept FROM model WHERE band = 1)) AS learned_age_factor,
+    nullif(exp(intercept + on_x * x + on_z * z), 'inf') AS predicted_salary_m,
+    nullif(salary_m * band, 'inf') AS heuristic_salary_m
+FROM linked LEFT JOIN model USING (band)
+"""

@@ -125,6 +125,9 @@ SCHEMAS = {
     ),
 }
 
+# Tables that single jobs take, whose types are the caller's: the ids to fetch, and a panel of prices.
+FREE_TABLES = ("games", "athletes", "panel")
+
 # CSV headers that differ from their column's name by more than case and punctuation.
 CSV_HEADERS = {"broadcasts": {"Date": "game_date", "Average U.S. Viewers": "average_viewers", "Rating": "tv_rating"}}
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.operators.reshape import null_non_finite, union_tagged
 from cohortlens.sources import whole_files
-from cohortlens.sources.delimited import CsvTable
+from cohortlens.sources.delimited import CsvTable, column_name, read_csv
 from cohortlens.sources.filesystem import Location
 from cohortlens.sources.release import Draft
 from cohortlens.sources.schemas import CSV_DEFAULTS, CSV_HEADERS, SCHEMAS
@@ -75,6 +75,15 @@ def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
     return read_files(spark, name, *locate(spark, source, name))
 
 
+def read_free_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
+    """One of the ``FREE_TABLES``, with whatever columns it has. Those of a CSV file are text."""
+    path, file_format = locate(spark, source, name)
+    if file_format != "csv":
+        return spark.read.load(path, file_format)
+    rows = read_csv(spark, path, infer_types=False)
+    return rows.toDF(*map(column_name, rows.columns))
+
+
 def input_problems(spark: SparkSession, source: Source, *names: str) -> DataFrame | None:
     """The absent columns and unreadable cells of those tables that come as CSV, if any does."""
     located = {name: locate(spark, source, name) for name in names}
