@@ -24,6 +24,13 @@ def last_named_value(entries: Column | str, name: str) -> Column:
     return F.try_element_at(F.filter(entries, lambda entry: entry["name"] == name), F.lit(-1))["value"]
 
 
+def last_named_values(entries: str) -> Column:
+    """A list of name and value records as a map, in which the last of each name counts and nameless ones do not."""
+    names, count = F.reverse(F.col(entries)["name"]), F.size(entries)
+    last = F.filter(entries, lambda entry, place: F.array_position(names, entry["name"]) == count - place)
+    return F.map_from_entries(F.transform(last, lambda entry: F.struct(entry["name"], entry["value"])))
+
+
 def without_keys(mapping: Column | str, keys: Sequence[str]) -> Column:
     """The map less the given keys."""
     return F.map_filter(mapping, lambda key, _: ~key.isin(*keys))

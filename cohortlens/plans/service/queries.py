@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.execution import pin, run_concurrently, scratch_folder
 from cohortlens.functions.literals import from_records
-from cohortlens.plans.service import documents, games, ingest, reports, responses
+from cohortlens.plans.service import box_scores, careers, documents, games, ingest, reports, responses
 from cohortlens.sources.release import publish
-from cohortlens.sources.service import LoggedService, Service, fetch_documents
-from cohortlens.sources.tables import Source, read_table
+from cohortlens.sources.service import LoggedService, Service, as_service, fetch_documents
+from cohortlens.sources.tables import Source, read_free_table, read_table
 
 
 def _log(spark: SparkSession, source: Source) -> DataFrame:
@@ -127,6 +127,54 @@ def api_live_ingest_job(
     return requests.drop("error")
 
 
+def api_box_score_job(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    service: Service | str | Mapping[str, object] | None = None,
+    ids: DataFrame | None = None,
+    league: str = "",
+) -> DataFrame:
+    """Fetch every game's summary, and publish its player lines and team totals. Returns the player lines.
+
+    The games are the ``match_id`` of ``ids``, or else of the table ``games``. Replies are stored before they are
+    parsed. Failures are published with their errors and stop nothing. Running again with the same ``output`` asks only
+    for what has no answer yet.
+    """
+    store = output or scratch_folder(spark, "box-scores")
+    requests = box_scores.requests(read_free_table(spark, source, "games") if ids is None else ids, league)
+    listed = pin(box_scores.listings(fetch_documents(requests, as_service(service), f"{store}/replies")))
+    with publish(spark, store) as release:
+        release.write("failed_requests", listed.where("outcome != 'ok'").select("match_id", *responses.REQUEST_REPORT))
+        release.write("players_without_id", box_scores.without_id(listed))
+        lines = release.store("player_lines", box_scores.player_lines(listed))
+        release.write("team_totals", box_scores.team_totals(lines))
+    return lines
+
+
+def api_career_stats_job(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    service: Service | str | Mapping[str, object] | None = None,
+    ids: DataFrame | None = None,
+    league: str = "",
+) -> DataFrame:
+    """Fetch every athlete's record, and publish its season entries and career statistics. Returns the careers.
+
+    The athletes are the ``athlete_id`` of ``ids``, or else of the table ``athletes``. Replies, failures and restarts
+    are handled as by :func:`api_box_score_job`.
+    """
+    store = output or scratch_folder(spark, "careers")
+    requests = careers.requests(read_free_table(spark, source, "athletes") if ids is None else ids, league)
+    listed = pin(careers.listings(fetch_documents(requests, as_service(service), f"{store}/replies")))
+    with publish(spark, store) as release:
+        failed = listed.where("outcome != 'ok'")
+        release.write("failed_requests", failed.select("athlete_id", *responses.REQUEST_REPORT))
+        release.write("season_entries", careers.season_entries(listed))
+        return release.store("careers", careers.summed_up(listed))
+
+
 def scoreboard_season_job(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Merge all scoreboards into one typed table of games with sides, scores and results. Returns that table."""
     log = _log(spark, source)

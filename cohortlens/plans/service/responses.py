@@ -15,7 +15,8 @@ RECENCY = ("fetched_at", "response_id")
 FAILURE_KIND = "CASE WHEN status IS NULL THEN 'timeout' WHEN status >= 400 THEN 'http_error' ELSE 'bad_json' END"
 FAILURE_COLUMNS = ("response_id", "league", "endpoint", "fetched_at", "status", "outcome")
 
-# The error of a fetched reply that has been judged.
+# What came of a request, and the error of a fetched reply that has been judged.
+REQUEST_REPORT = ("response_id", "status", "outcome", "error")
 REPLY_ERROR = """CASE outcome
     WHEN 'bad_json' THEN 'not a JSON object' WHEN 'too_large' THEN 'over 128 MiB to be read' ELSE error END"""
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import sys
 import time
 import urllib.request
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from typing import Protocol
 from urllib.error import HTTPError
@@ -115,6 +115,14 @@ class LoggedService:
         )
 
 
+def as_service(service: Service | str | Mapping[str, object] | None) -> Service:
+    """A service itself, or the :class:`HttpService` at a URL template, or the one with a mapping of settings."""
+    if service is None:
+        raise ValueError("This job needs a service, such as the URL template https://host/{league}/{endpoint}.")
+    settings = {"url": service} if isinstance(service, str) else service
+    return HttpService(**settings) if isinstance(settings, Mapping) else service
+
+
 def reply_log(spark: SparkSession, store: str) -> DataFrame:
     """Every attempt that ``store`` holds. It has the columns of ``api_responses``, and can serve as that table."""
     return spark.read.schema(LOG_SCHEMA).parquet(*CommitLog(spark, store).folders())
