@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from cohortlens.execution import scratch_folder, spread
 from cohortlens.functions.literals import from_records
-from cohortlens.llm import extraction, mixing, packing, perplexity, quality_rules, recipe, simhash
+from cohortlens.llm import extraction, mixing, packing, perplexity, quality_rules, recipe, sharding, simhash
 from cohortlens.llm.embedding_dedup import near_duplicate_vectors
 from cohortlens.llm.licenses import scan_licenses
+from cohortlens.llm.manifest import open_manifest, write_manifest
+from cohortlens.llm.prefix_trie import build_trie
 from cohortlens.llm.tables import read_corpus_table, trusted_ids
 from cohortlens.llm.token_store import write_token_store
 from cohortlens.llm.tokens import tokenizer_file
@@ -100,3 +102,36 @@ def perplexity_verdicts(spark: SparkSession, source: Source, order: int = 5) ->
 def embedding_near_duplicates(spark: SparkSession, source: Source, threshold: float = 0.9) -> DataFrame:
     """Give every vector its number of near copies by cosine, and the smallest id that links lead to."""
     return near_duplicate_vectors(read_corpus_table(spark, source, "embeddings"), threshold)
+
+
+def byte_balanced_shards(spark: SparkSession, source: Source, output: str | None = None, shards: int = 16) -> DataFrame:
+    """Deal all documents into shards of equal size in bytes, and give each one's place and checksum as it arrived.
+
+    With ``output``, the shards are also written there.
+    """
+    sharded = sharding.shard(read_corpus_table(spark, source, "documents"), shards)
+    return (sharding.write_shards(sharded, output) if output else sharded).selectExpr(
+        "doc_id",
+        f"{sharding.Order().size} AS size",
+        "crc32(coalesce(text, '')) AS text_crc32",
+        "'bytes' AS law",
+        *("shard", "slot", "int(NULL) AS grown_shard"),
+    )
+
+
+def conversation_prefixes(spark: SparkSession, source: Source) -> DataFrame:
+    """List every distinct beginning of a conversation with its members, and the bytes that sharing it would save."""
+    return build_trie(read_corpus_table(spark, source, "conversations")).nodes(fingerprint_ends=True)
+
+
+def manifest_proofs(
+    spark: SparkSession, source: Source, output: str | None = None, manifest: str | None = None
+) -> DataFrame:
+    """Give every document its Merkle proof, and say whether it is still what the manifest vouches for.
+
+    ``manifest`` names the ``output`` of an earlier run. Without it, a manifest of these documents is written first.
+    """
+    documents = read_corpus_table(spark, source, "documents")
+    if manifest:
+        return open_manifest(spark, manifest).verify(documents)
+    return write_manifest(documents, output or scratch_folder(spark, "manifest")).verify(documents)

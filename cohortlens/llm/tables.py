@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortlens.sources.tables import Source, locate
 
 SCHEMAS = {
+    "conversations": "conv_id bigint, turn bigint, role string, text string",
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "files": "doc_id bigint, path string, text string",
     "labels": "doc_id bigint, quality bigint",

@@ -1,5 +1,6 @@
 """Brute-force versions that several tests compare with."""
 
+import hashlib
 import re
 from itertools import combinations
 
@@ -27,3 +28,46 @@ def simhash(text, size=3):
 
 def close_fingerprints(values, distance):
     return [(a, b) for a, b in combinations(set(values), 2) if ((a ^ b) % 2**64).bit_count() <= distance]
+
+
+def sha(*texts):
+    return hashlib.sha256("".join(texts).encode()).hexdigest()
+
+
+def leaf_hash(document):
+    doc_id, text, lang, source, n_chars = document
+    values = (doc_id, source, lang, n_chars, text)
+    return sha(*("-" if value is None else f"{len(str(value).encode())}:{value}" for value in values))
+
+
+def fold(digest, proof):
+    for before, after in proof:
+        digest = sha(before, digest, after)
+    return digest
+
+
+def _merkle_tree(digests, fan_out):
+    """The root above ``digests``, and each one's siblings before and after it, level by level."""
+    places, proofs = range(len(digests)), [[] for _ in digests]
+    while len(digests) > 1:
+        runs = [digests[start : start + fan_out] for start in range(0, len(digests), fan_out)]
+        for place, proof in zip(places, proofs):
+            run, slot = runs[place // fan_out], place % fan_out
+            proof.append(("".join(run[:slot]), "".join(run[slot + 1 :])))
+        digests, places = [sha(*run) for run in runs], [place // fan_out for place in places]
+    return digests[0], proofs
+
+
+def merkle_proofs(documents, fan_out=16):
+    """In the order of the leaves: each document, its leaf, its subroot, the root and its proof."""
+    by_source = {}
+    for row in sorted(documents, key=lambda row: (row[0] is not None, row[0], leaf_hash(row))):
+        by_source.setdefault((row[3] is not None, (row[3] or "").encode()), []).append(row)
+    groups = [rows for _, rows in sorted(by_source.items())]
+    trees = [_merkle_tree(list(map(leaf_hash, rows)), fan_out) for rows in groups]
+    root, upper = _merkle_tree([subroot for subroot, _ in trees], fan_out)
+    return [
+        (row, leaf_hash(row), subroot, root, proof + above)
+        for rows, (subroot, proofs), above in zip(groups, trees, upper)
+        for row, proof in zip(rows, proofs)
+    ]

@@ -74,7 +74,7 @@ def test_bytes_that_are_not_utf8_stop_no_entry_point(spark, tmp_path):
     # The damage is made up: a stray byte, and a character that is cut off.
     text = "string(unhex('FF')) || ' http://a.com/ MIT License ' || string(unhex('E282'))"
     texts = (f"{text} AS {name}" for name in ("text", "html", "url", "path"))
-    row = spark.range(1).selectExpr("id AS doc_id", "id AS page_id", "1L AS quality", *texts)
+    row = spark.range(1).selectExpr("id AS doc_id", "id AS page_id", "id AS conv_id", "1L AS quality", *texts)
     row.write.parquet(f"{tmp_path}/row")
     source = dict.fromkeys(SCHEMAS, f"{tmp_path}/row")
     readers = [query for query in public_functions(queries).values() if query is not queries.embedding_near_duplicates]
