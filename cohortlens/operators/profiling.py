@@ -69,7 +69,9 @@ def agreement_measures(entities: Rollup, pairs: Mapping[str, tuple[str, str]]) -
 
     ``pairs`` maps a measure to its per-row column and its supplied-total column. A missing total is a mismatch.
     """
-    return {f"{name}_agree": f"{total(own, entities)} = {entities.first(given)}" for name, (own, given) in pairs.items()}
+    return {
+        f"{name}_agree": f"{total(own, entities)} = {entities.first(given)}" for name, (own, given) in pairs.items()
+    }
 
 
 def reconcile_totals(entities: DataFrame, measures: Sequence[str]) -> DataFrame:

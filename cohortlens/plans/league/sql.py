@@ -101,7 +101,8 @@ WITH usable AS (
 linked AS (
     SELECT a.*, b.salary_m AS next_salary_m, b.x AS y, CASE WHEN b.season IS NULL THEN 'open'
         WHEN b.season = max(b.season) OVER () THEN 'test' ELSE 'train' END AS split
-    FROM usable a LEFT JOIN usable b ON a.league = b.league AND a.player_name = b.player_name AND a.season + 1 = b.season
+    FROM usable a
+    LEFT JOIN usable b ON a.league = b.league AND a.player_name = b.player_name AND a.season + 1 = b.season
 ),
 bands AS (
     SELECT band, avg(x) AS mean_x, avg(z) AS mean_z, avg(y) AS mean_y, regr_sxx(y, x) AS xx, regr_sxx(y, z) AS zz,

@@ -47,7 +47,8 @@ def listings(replies: DataFrame) -> DataFrame:
         .selectExpr(*request, f"posexplode_outer({elements('document', '$.teams')}) AS (team_no, side)")
         .selectExpr("*", *read_fields("side", TEAM))
         .selectExpr("* EXCEPT (side)", f"posexplode_outer({elements('side', '$.players')}) AS (player_no, player)")
-        .selectExpr("*", *read_fields("player", PLAYER), f"{read_records('player', '$.statistics', STATISTIC)} AS given")
+        .selectExpr("*", *read_fields("player", PLAYER))
+        .selectExpr("*", f"{read_records('player', '$.statistics', STATISTIC)} AS given")
     )
     finite = F.map_filter(last_named_values("given"), lambda _, value: F.abs(value) < float("inf"))
     goals = F.try_element_at(F.filter("given", lambda entry: entry["name"] == "goals"), F.lit(-1))

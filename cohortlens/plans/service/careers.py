@@ -63,7 +63,8 @@ def listings(replies: DataFrame) -> DataFrame:
     )
     as_filed = Window.partitionBy("athlete_id").orderBy("season", F.asc_nulls_last("entry_id"), "entry_no")
     # Entries without a season come first, and so follow either nothing or one of their kind.
-    return null_non_finite(entries).withColumn("is_counted", ~F.col("season").eqNullSafe(F.lag("season").over(as_filed)))
+    is_first = ~F.col("season").eqNullSafe(F.lag("season").over(as_filed))
+    return null_non_finite(entries).withColumn("is_counted", is_first)
 
 
 def season_entries(listed: DataFrame) -> DataFrame:

@@ -145,7 +145,8 @@ def pieces(found: Survey) -> DataFrame:
     """
     states = F.broadcast(found.splits.select("split", "starts_inside"))
     known = "coalesce(starts_inside, raise_error('The files have changed since they were surveyed.')) AS starts_inside"
-    lines = found.lines.join(states, "split", "left").selectExpr("split", known, "opens", "stays", "binary(value) value")
+    lines = found.lines.join(states, "split", "left")
+    lines = lines.selectExpr("split", known, "opens", "stays", "binary(value) AS value")
     origins = F.broadcast(found.splits.select("split", "origin", "crlf"))
     return lines.mapInArrow(_join_lines, PIECE_SCHEMA).join(origins, "split").drop("split")
 

@@ -35,7 +35,8 @@ def panel_rows():
 
 def test_the_law_is_recovered_although_the_test_season_breaks_it(spark, tmp_path):
     forecasts = age_curve_panel_job(spark, {}, str(tmp_path), from_records(spark, panel_rows(), PANEL)).collect()
-    assert {(row.season, row.split) for row in forecasts} == {(2022, "train"), (2023, "train"), (2024, "test"), (2025, "open")}
+    splits = {(2022, "train"), (2023, "train"), (2024, "test"), (2025, "open")}
+    assert {(row.season, row.split) for row in forecasts} == splits
     for row in forecasts:
         assert row.predicted_price == pytest.approx(next_price(row.age, row.performance, row.price))
         assert row.learned_age_factor == pytest.approx(factor(row.age))

@@ -159,7 +159,8 @@ def test_a_huge_body_gives_its_declared_fields_unless_those_are_huge_too(spark):
 
 
 def test_a_reply_that_cannot_be_stored_fails_alone(spark, tmp_path):
-    replies = {"fine": (200, "{}"), "bytes": (200, b"\xff{}"), "half": (200, "\ud83d"), "odd": ("OK", ""), "no": (200, 5)}
+    replies = {"fine": (200, "{}"), "bytes": (200, b"\xff{}"), "half": (200, "\ud83d")}
+    replies |= {"odd": ("OK", ""), "no": (200, 5)}
     service = HttpService("{endpoint}", pause_seconds=0, connections=1, get=lambda url, timeout: replies[url])
     requests = from_records(spark, zip(replies), "endpoint string").selectExpr("*", "'' AS league", "'' AS parameters")
     fetched = fetch_documents(requests, service, str(tmp_path)).collect()
