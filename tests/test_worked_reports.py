@@ -10,15 +10,7 @@ from cohortlens.plans.operations import queries as operations
 from cohortlens.plans.players.queries import player_per90_rates, value_drivers
 from cohortlens.plans.service import queries as service
 from tests.awkward import INSTANTS
-from tests.support import numbered, write_tables
-
-
-def table(columns, *rows, **shared):
-    return [{**dict(zip(columns.split(), row, strict=True)), **shared} for row in rows]
-
-
-def ordered(df, *keys):
-    return [tuple(row) for row in df.orderBy(*keys).collect()]
+from tests.support import numbered, ordered, table, write_tables
 
 
 @pytest.fixture(scope="module")
