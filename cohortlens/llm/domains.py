@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from cohortlens.execution import pin
 from cohortlens.operators.rollup import summarise
 
-# Together these bound the table of weights that is broadcast at 32 MB.
 BUCKETS = 2**16
-MAX_DOMAINS = 64
+
+# The weights do not grow with the corpus, and spare a shuffle of all its words. This is room for 500 domains.
+WEIGHT_BROADCAST_BYTES = 256 * 2**20
 
 # The share of each domain's word distribution that is taken from all domains together.
 SMOOTHING = 0.1
@@ -39,17 +40,22 @@ class DomainClassifier:
 
         Words are far from independent, so their evidence is divided by the root of their number. That leaves short
         and mixed texts with soft memberships. A text without known words gets the priors. The words of a text are
-        summed in the task that reads it, and only the sums are shuffled.
+        summed in the task that reads it, and only the sums are shuffled. With more weights than can be broadcast, the
+        words are shuffled to them instead.
         """
         slots = range(len(self.domains))
-        weighted = _hashed_words(docs, keys).join(F.broadcast(self.weights), "bucket", "left")
+        fits = 8 * (len(self.domains) + 2) * BUCKETS <= WEIGHT_BROADCAST_BYTES
+        weights = self.weights.hint("broadcast" if fits else "rebalance")
+        weighted = _hashed_words(docs, keys).join(weights, "bucket", "left")
         summed = summarise(weighted, keys, {"tokens": "count(bucket)", **{f"w{k}": f"sum(w{k})" for k in slots}})
         damping = F.sqrt(F.greatest("tokens", F.lit(1)))
         scores = F.array(*(F.coalesce(f"w{k}", F.lit(0.0)) / damping + self.log_priors[k] for k in slots))
+        # A generator's value is never inlined into the lambda that uses it, where it would be computed per domain.
         return (
             summed.select(*keys, "tokens", scores.cast("array<double>").alias("scores"))
-            .withColumn("odds", F.expr("transform(scores, score -> exp(score - array_max(scores)))"))
-            .withColumn("all_odds", F.expr("aggregate(odds, 0D, (total, odd) -> total + odd)"))
+            .selectExpr("*", "explode(array(array_max(scores))) AS best")
+            .withColumn("odds", F.expr("transform(scores, score -> exp(score - best))"))
+            .selectExpr("*", "explode(array(aggregate(odds, 0D, (total, odd) -> total + odd))) AS all_odds")
             .selectExpr(*keys, "tokens", "transform(odds, odd -> odd / all_odds) AS posteriors")
         )
 
@@ -57,13 +63,11 @@ class DomainClassifier:
 def fit_domain_classifier(examples: DataFrame, label: str) -> DomainClassifier:
     """Learn from a labelled table, whose column ``label`` names the domain of each ``text``.
 
-    Examples without a label or without words are ignored. If there are no others, there are no domains.
+    Examples without a label or without words are ignored. There may be any number of domains, or none.
     """
     labelled = examples.select(F.col(label).cast("string").alias("domain"), "text")
     counts = pin(_hashed_words(labelled, ["domain"]).dropna().groupBy("domain", "bucket").count())
-    sizes = dict(counts.groupBy("domain").sum("count").orderBy("domain").limit(MAX_DOMAINS + 1).collect())
-    if len(sizes) > MAX_DOMAINS:
-        raise ValueError(f"{label} names more than {MAX_DOMAINS} domains.")
+    sizes = dict(sorted(counts.groupBy("domain").sum("count").collect()))
 
     words = sum(sizes.values())
     pooled = F.sum("count") / max(words, 1)

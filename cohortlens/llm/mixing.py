@@ -19,10 +19,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.execution import BROADCAST_BYTES, pin, scratch_folder
+from cohortlens.execution import BROADCAST_BYTES, pin, stored
 from cohortlens.functions.literals import constant, from_records
 from cohortlens.llm.domains import DomainClassifier
-from cohortlens.llm.rows import DOCUMENT_KEY, SEED, join_verdicts, private_name, text_hash, uniform
+from cohortlens.llm.rows import DOCUMENT_KEY, SEED, join_exceptions, private_name, text_hash, uniform
 
 # Keeps the weighting finite where memberships are collinear, as those of domains and of sources always are.
 _RIDGE = 0.02
@@ -87,13 +87,20 @@ def _vector_sum(weight: str, vector: str, size: int) -> Column:
 
 
 def _outer_sum(rows: DataFrame, weight: str, vector: str, size: int) -> np.ndarray:
-    """The sum over rows of ``weight`` times the product of every two entries of ``vector``."""
-    sums = F.array(*(_vector_sum(f"{weight} * {vector}[{k}]", vector, size) for k in range(size)))
-    return np.array(rows.agg(sums).first()[0]).reshape(size, size)
+    """The sum over rows of ``weight`` times the product of every two entries of ``vector``.
+
+    One entry of each pair is a grouping key, so the plan grows with the size and not with its square.
+    """
+    entries = rows.select("*", F.posexplode(vector).alias("line", "entry"))
+    matrix = np.zeros((size, size))
+    for line, sums in entries.groupBy("line").agg(_vector_sum(f"{weight} * entry", vector, size)).collect():
+        matrix[line] = sums
+    return matrix
 
 
 def _dot(vector: str, slopes: np.ndarray) -> Column:
-    return sum((F.col(vector)[k] * slope for k, slope in enumerate(slopes.tolist())), F.lit(0.0))
+    products = F.zip_with(vector, constant(slopes.tolist(), "array<double>"), lambda entry, slope: entry * slope)
+    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
 
 
 def _source_totals(table: DataFrame, domains: int, carried: Sequence[str] = ()) -> DataFrame:
@@ -127,13 +134,6 @@ def _with_targets(sources: DataFrame, targets: Targets, tokens: float) -> DataFr
     return weighted.select(*sources.columns, (weight / total * tokens).alias("target"))
 
 
-def _stored(rows: DataFrame) -> DataFrame:
-    """``rows`` read back from files. A checkpoint would keep their estimated size, which every join multiplies."""
-    folder = scratch_folder(rows.sparkSession, "slopes")
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
-
-
 def _misses(present: str, target: str, expected: str, tolerance: float) -> Column:
     size = F.expr(f"IF({target} > 0, {target}, {present})")
     return F.abs(F.col(expected) - F.col(target)) > tolerance * F.greatest(size, F.lit(1.0))
@@ -175,7 +175,8 @@ def _descend(
         if descent.max_rate is not None:
             rate = F.least(rate, F.lit(float(descent.max_rate)))
         if is_checkpoint := step % _STEPS_PER_CHECKPOINT == 0:
-            lookup = _stored(lookup)
+            # A checkpoint would keep the lookup's estimated size, which every join multiplies.
+            lookup = stored(lookup, "slopes")
         joined = pinned.join(F.broadcast(lookup) if is_small else lookup, F.expr("source <=> name"))
         joined = joined.withColumn("rate", rate).drop("name")
         table, sources = joined.select(pinned.columns), _source_totals(joined, domains, ["target", "before", *pending])
@@ -209,6 +210,7 @@ def fit_mixture(
     Rows that agree in the first three share one row, which counts the tokens of them all. Null and empty texts
     weigh nothing: they get the rate of their source at the prior, but are never repeated. Targets that cannot all be
     met are approached as closely as possible. Every miss is marked in ``totals``, and a warning names the widest.
+    An empty table gives no rates, and other columns are not read. A long text costs one task the list of its words.
     """
     keys, domains = [*DOCUMENT_KEY, "source"], list(classifier.domains)
     table = pin(classifier.posteriors(docs.select("doc_id", text_hash(), "source", "text"), keys))
@@ -233,8 +235,8 @@ def fit_mixture(
 
 
 def resample(docs: DataFrame, mixture: Mixture) -> DataFrame:
-    """Each whole row of ``docs`` as many times as its ``copies`` say, which may be never."""
+    """Each whole row of ``docs``, whatever its columns, as many times as its ``copies`` say, which may be never."""
     copies, copy = private_name("copies"), private_name("copy")
-    drawn = mixture.rates.where("copies > 0").select(*DOCUMENT_KEY, "source", F.col("copies").alias(copies))
-    joined = join_verdicts(docs, drawn, "inner", also_on=["source"])
-    return joined.withColumn(copy, F.explode(F.sequence(F.lit(1), copies))).drop(copies, copy)
+    changed = mixture.rates.where("copies != 1").select(*DOCUMENT_KEY, "source", F.col("copies").alias(copies))
+    joined = join_exceptions(docs, pin(changed), "left", also_on=["source"])
+    return joined.withColumn(copy, F.expr(f"explode(array_repeat(true, int(nvl({copies}, 1))))")).drop(copies, copy)

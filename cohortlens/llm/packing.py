@@ -7,6 +7,7 @@ trainer draws batches from. Nothing is padded or dropped, and no sequence holds
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -16,9 +17,9 @@ from pyspark.sql import functions as F
 
 from cohortlens.execution import pin
 from cohortlens.llm.batches import Batches, map_batches, offsets_of, slices
-from cohortlens.llm.rows import decodable
+from cohortlens.llm.rows import DOCUMENT_KEY, SEED, decodable, join_exceptions, text_hash
 from cohortlens.llm.tokens import id_bytes, load_encoder, share_tokenizer
-from cohortlens.operators.ranking import number_rows
+from cohortlens.operators.ranking import best_per_group, number_rows
 from cohortlens.sources.commits import CommitLog
 
 MAX_LENGTH = 1024
@@ -40,12 +41,15 @@ def binary_pieces(doc_tokens: np.ndarray, max_length: int) -> tuple[np.ndarray,
     return documents, np.repeat(np.tile(sizes, len(doc_tokens)), copies.ravel())
 
 
-def decompose(docs: DataFrame, tokenizer_path: str, end_id: int, max_length: int = MAX_LENGTH) -> DataFrame:
+def decompose(
+    docs: DataFrame, tokenizer_path: str, end_id: int, max_length: int = MAX_LENGTH, keep: Sequence[str] = ()
+) -> DataFrame:
     """Per piece: ``doc_id``, ``start`` in its document, ``length``, ``doc_tokens``, ``ids`` and ``ids_crc32``.
 
     A document is the ids of its whole ``text`` and then ``end_id``, so a null or empty text is one piece of length
     one. Every row is cut, also a repeated one or one without an id. ``ids`` are little-endian unsigned 32-bit
-    integers. Nothing is shuffled.
+    integers. An empty table gives no pieces. Of other columns only those in ``keep`` are read, and each piece repeats
+    them. A long text is encoded whole in one task. Nothing is shuffled.
     """
     if max_length < 1 or max_length & (max_length - 1):
         raise ValueError("max_length must be a power of two.")
@@ -57,7 +61,7 @@ def decompose(docs: DataFrame, tokenizer_path: str, end_id: int, max_length: int
             documents, lengths = binary_pieces(doc_tokens, max_length)
             yield pa.record_batch(
                 {
-                    "doc_id": batch["doc_id"].take(documents),
+                    **{name: batch[name].take(documents) for name in ("doc_id", *keep)},
                     "start": offsets_of(lengths)[:-1] - offsets_of(doc_tokens)[documents],
                     "length": lengths,
                     "doc_tokens": doc_tokens[documents],
@@ -65,19 +69,37 @@ def decompose(docs: DataFrame, tokenizer_path: str, end_id: int, max_length: int
                 }
             )
 
-    texts = docs.select(F.col("doc_id").cast("bigint"), decodable("text"))
-    pieces = map_batches(texts, cut, "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary")
+    texts = docs.select(F.col("doc_id").cast("bigint"), *keep, decodable("text"))
+    carried = texts.drop("text").schema.toDDL()
+    pieces = map_batches(texts, cut, f"{carried}, start bigint, length bigint, doc_tokens bigint, ids binary")
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
-def bucket_in_place(pieces: DataFrame) -> DataFrame:
-    """The pieces, ids included, with a unique ``sequence_id`` and their ``offset`` there, which is always 0.
+def count_copies(docs: DataFrame) -> DataFrame:
+    """Each distinct ``doc_id`` and ``text`` with its ``text_hash`` and its number of ``copies``.
 
-    Each task groups its own pieces by length, longest first, so a file holds one run of every bucket and nothing
-    is shuffled. The numbers have gaps between tasks.
+    Only the documents that are repeated are shuffled, one row from each task that has them.
     """
-    ordered = pieces.sortWithinPartitions(F.desc("length"), "doc_id", "start")
-    return ordered.selectExpr("*", "monotonically_increasing_id() AS sequence_id", "0L AS offset")
+    texts = docs.select("doc_id", "text")
+    counts = texts.groupBy("doc_id", text_hash()).agg(F.count("*").alias("copies"))
+    repeated = pin(counts.where("copies > 1"))
+    single = join_exceptions(texts, repeated, "left_anti").select("*", F.lit(1).alias("copies"), text_hash())
+    several = join_exceptions(texts, repeated, "inner").select("*", text_hash())
+    return single.unionByName(best_per_group(several, DOCUMENT_KEY, ["copies"]))
+
+
+def bucket_in_place(pieces: DataFrame, seed: int = SEED) -> DataFrame:
+    """Each ``copy``, from 0, of the pieces of :func:`count_copies`, with its ids, ``sequence_id`` and ``offset`` 0.
+
+    The sequence id is a seeded 63-bit hash of document, copy and start. So it does not depend on the partitioning,
+    and two sequences share one only by chance: about once in four billion sequences, and with the square of their
+    number beyond. Each task orders its own pieces by length, longest first, and then by that id. A file thus holds one
+    shuffled run of every bucket, in which the copies of a piece are scattered, and no piece moves between tasks.
+    """
+    copies = pieces.selectExpr("*", "explode(sequence(0L, copies - 1)) AS copy")
+    sequence_id = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *DOCUMENT_KEY, "copy", "start"), 1)
+    numbered = copies.withColumns({"sequence_id": sequence_id, "offset": F.expr("0L")}).drop("text_hash", "copies")
+    return numbered.sortWithinPartitions(F.desc("length"), "sequence_id")
 
 
 def bucket_sequences(pieces: DataFrame) -> DataFrame:

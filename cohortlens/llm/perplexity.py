@@ -22,8 +22,8 @@ from cohortlens.execution import broadcast_if_small, pin
 from cohortlens.llm import kneser_ney
 from cohortlens.llm.batches import Batches, look_up, map_batches, offsets_of, slices, text_bytes
 from cohortlens.llm.kneser_ney import MODEL_KEY, MODEL_KEY_SCHEMA
-from cohortlens.llm.rows import DOCUMENT_KEY, join_verdicts, text_hash
-from cohortlens.operators.rollup import summarise
+from cohortlens.llm.rows import DOCUMENT_KEY, join_exceptions, text_hash
+from cohortlens.operators.rollup import join_summary, summarise
 
 _BLOCK = [*MODEL_KEY, "block"]
 _SHARD = [*MODEL_KEY, "shard", "replica"]
@@ -48,14 +48,16 @@ class Cutoff:
     """A language's threshold is ``margin`` times the ``quantile`` of its trusted documents' perplexities.
 
     The quantile alone would reject its share of good documents by construction. One odd word decides the perplexity
-    of a very short text, so every text is also forgiven ``allowance`` nats of surprise in all. A language with fewer
-    than ``min_trusted`` trusted documents gets no threshold.
+    of a very short text, so every text is also forgiven ``allowance`` nats of surprise in all.
+
+    A few documents show a language's typical perplexity, but not how far above it a good text may lie. That distance
+    is therefore also taken over all languages, and counts as much as ``pooled_documents`` of a language's own.
     """
 
     quantile: float = 0.99
     margin: float = 1.5
     allowance: float = 100.0
-    min_trusted: int = 5
+    pooled_documents: float = 5.0
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -138,13 +140,19 @@ def score(docs: DataFrame, model: DataFrame, sharding: Sharding = Sharding()) ->
 
 
 def thresholds(trusted_scores: DataFrame, cutoff: Cutoff) -> DataFrame:
-    """Each language's ``threshold``. With rounded values, the quantile's state is a histogram of bounded length."""
+    """Each language's ``threshold``. With rounded values, a quantile's state is a histogram of bounded length.
+
+    The pooled distance can only raise a threshold, since a language's own documents are known to be good.
+    """
     finite = trusted_scores.where(F.col("perplexity") < math.inf)
     steps = finite.withColumn("step", F.ceil(F.log("perplexity") / _LOG_STEP))
     quantile = f"percentile_disc({float(cutoff.quantile)}) WITHIN GROUP (ORDER BY step)"
-    languages = summarise(steps, ["lang"], {"trusted": "count(*)", "step": quantile})
-    threshold = F.exp(F.col("step") * _LOG_STEP) * cutoff.margin
-    return languages.where(F.col("trusted") >= cutoff.min_trusted).select("lang", threshold.alias("threshold"))
+    languages = summarise(steps, ["lang"], {"trusted": "count(*)", "own": quantile, "typical": "round(avg(step))"})
+    distances = join_summary(steps, languages, ["lang"]).selectExpr("step - typical AS step")
+    pooled = F.col("typical") + distances.selectExpr(quantile).scalar()
+    weight = cutoff.pooled_documents / (F.col("trusted") + cutoff.pooled_documents)
+    step = F.col("own") + weight * F.greatest(pooled - F.col("own"), F.lit(0))
+    return languages.select("lang", (F.exp(step * _LOG_STEP) * cutoff.margin).alias("threshold"))
 
 
 def classify(
@@ -153,8 +161,10 @@ def classify(
     """:func:`score` under models of all documents whose ``doc_id`` is in ``trusted``, with ``threshold`` and ``kept``.
 
     A document is kept unless its perplexity, less the allowance, is above the threshold, or its text is null or
-    empty. So one that cannot be judged, for lack of trusted text in its language, stays. Every row gives one row,
-    equal texts of a language get equal verdicts, and a row without an id is judged but never trusted.
+    empty. One that cannot be judged, because its language lacks trusted text in a fold, stays; :func:`unjudged` counts
+    those. Every row gives one row, equal texts of a language get equal verdicts, and a row without an id is judged
+    but never trusted. An empty table gives no rows, and other columns are not read. A long text is scored whole, and
+    only makes its block larger.
     """
     trusted = broadcast_if_small(pin(trusted.select("doc_id")))
     scores = pin(score(docs, train(docs.join(trusted, "doc_id", "left_semi"), order), sharding))
@@ -166,7 +176,12 @@ def classify(
     )
 
 
-def drop_improbable(docs: DataFrame, trusted: DataFrame, order: int = 5, cutoff: Cutoff = Cutoff()) -> DataFrame:
-    """The whole rows of ``docs`` that :func:`classify` keeps."""
-    rejected = pin(classify(docs, trusted, order, cutoff).where("NOT kept").select(*DOCUMENT_KEY))
-    return join_verdicts(docs, broadcast_if_small(rejected), "left_anti")
+def unjudged(verdicts: DataFrame) -> DataFrame:
+    """Per ``lang``, the ``documents`` and their ``n_bytes`` that :func:`classify` kept without being able to judge."""
+    passed_over = verdicts.where("kept AND (perplexity IS NULL OR threshold IS NULL)")
+    return summarise(passed_over, ["lang"], {"documents": "count(*)", "n_bytes": "sum(n_bytes)"})
+
+
+def drop_rejected(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The whole rows of ``docs``, whatever their columns, that their ``verdicts`` from :func:`classify` keep."""
+    return join_exceptions(docs, pin(verdicts.where("NOT kept").select(*DOCUMENT_KEY)), "left_anti")

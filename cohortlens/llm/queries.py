@@ -18,6 +18,7 @@ from cohortlens.llm.tables import read_corpus_table, trusted_ids
 from cohortlens.llm.token_store import write_token_store
 from cohortlens.llm.tokens import tokenizer_file
 from cohortlens.llm.url_filter import judge_urls
+from cohortlens.sources.release import publish
 from cohortlens.sources.tables import Source
 
 
@@ -36,16 +37,26 @@ def simhash_near_duplicates(
 def mixing_rates(
     spark: SparkSession,
     source: Source,
+    output: str | None = None,
     languages: Mapping[str, float] | None = None,
     sources: Mapping[str, float] | None = None,
     tokens: float | None = None,
     max_rate: float | None = None,
+    max_steps: int = mixing.Descent.max_steps,
 ) -> DataFrame:
-    """Give every document the rate and number of copies that bring languages and sources to their target weights."""
+    """Give every document the rate and number of copies that bring languages and sources to their target weights.
+
+    With ``output``, these ``rates`` are published there beside the ``totals``, which show how each target is met.
+    """
     documents = read_corpus_table(spark, source, "documents")
-    targets = mixing.Targets(languages, sources, tokens)
-    mixture = recipe.language_mixture(spark, documents, source, targets, max_rate=max_rate)
-    return mixture.rates.drop("text_hash")
+    targets, descent = mixing.Targets(languages, sources, tokens), mixing.Descent(max_rate, max_steps=max_steps)
+    mixture = recipe.language_mixture(spark, documents, source, targets, descent=descent)
+    rates = mixture.rates.drop("text_hash")
+    if not output:
+        return rates
+    with publish(spark, output) as release:
+        release.write("totals", mixture.totals)
+        return release.store("rates", rates)
 
 
 def quality_rule_verdicts(spark: SparkSession, source: Source, min_probability: float = 0.5) -> DataFrame:
@@ -72,6 +83,11 @@ def file_licenses(spark: SparkSession, source: Source) -> DataFrame:
     return scan_licenses(spread(read_corpus_table(spark, source, "files")))
 
 
+def document_licenses(spark: SparkSession, source: Source, path: str = "concat_ws('/', source, doc_id)") -> DataFrame:
+    """Give every document its own or its inherited licence, where ``path`` is SQL for its place in a file tree."""
+    return scan_licenses(_documents(spark, source).withColumn("path", F.expr(path)))
+
+
 def token_store_digest(
     spark: SparkSession, source: Source, output: str | None = None, tokenizers: str | None = None
 ) -> DataFrame:

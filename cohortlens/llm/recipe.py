@@ -1,11 +1,14 @@
 """The production choices for a folder of corpus tables, and the curation stages that apply them.
 
 A stage takes the session, the documents that the stage before it kept, and the folder, where it finds the labels.
-All stages take any rows that their operator takes, and all but packing return whole rows of their input.
+All but packing return whole rows of their input, with any further columns untouched whatever their names. No rows in
+give no rows out, and a text of any length is taken whole. A stage that has more to say takes a ``report`` function.
 """
 
 from __future__ import annotations
 
+import inspect
+import warnings
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +25,9 @@ from cohortlens.sources.tables import Source
 
 Stage = Callable[[SparkSession, DataFrame, Source], DataFrame]
 
+# Takes a small table's name and the table.
+Report = Callable[[str, DataFrame], None]
+
 PACKING_TOKENIZER, PACKING_END_ID = "byte_bpe_50k.json", 0
 STORE_TOKENIZER, STORE_END_ID = "word_bpe_49k.json", 2
 
@@ -50,12 +56,12 @@ def language_mixture(
     source: Source,
     targets: mixing.Targets = mixing.Targets(),
     max_examples: int = DOMAIN_EXAMPLES,
-    max_rate: float | None = None,
+    descent: mixing.Descent = mixing.Descent(),
 ) -> mixing.Mixture:
     """Rates for ``docs``, with languages as the domains, learned from the folder's documents that are labelled good."""
     documents = read_corpus_table(spark, source, "documents")
     examples = labelled_sample(documents, trusted_ids(spark, source), "doc_id", max_examples)
-    return mixing.fit_mixture(docs, fit_domain_classifier(examples, "lang"), targets, mixing.Descent(max_rate))
+    return mixing.fit_mixture(docs, fit_domain_classifier(examples, "lang"), targets, descent)
 
 
 def training_pieces(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
@@ -63,37 +69,79 @@ def training_pieces(docs: DataFrame, tokenizers: str | None = None) -> DataFrame
     return packing.decompose(spread(docs), tokenizer_file(PACKING_TOKENIZER, tokenizers), PACKING_END_ID)
 
 
-def filter_by_perplexity(spark: SparkSession, docs: DataFrame, source: Source) -> DataFrame:
-    """Drop the documents that a language model of the trusted ones finds improbable."""
-    return perplexity.drop_improbable(spread(docs), trusted_ids(spark, source))
+def filter_by_perplexity(
+    spark: SparkSession, docs: DataFrame, source: Source, report: Report | None = None
+) -> DataFrame:
+    """Drop the documents that a language model of the trusted ones finds improbable.
+
+    Null and empty texts go, a null language is a language of its own, and repeated rows share their verdict. Documents
+    in a language without a model stay. A warning gives their number, and ``unjudged_languages`` reports them.
+    """
+    docs = spread(docs)
+    verdicts = perplexity.classify(docs, trusted_ids(spark, source))
+    unjudged = perplexity.unjudged(verdicts)
+    languages, documents = unjudged.selectExpr("count(*)", "sum(documents)").first()
+    if languages:
+        warnings.warn(f"{documents} documents in {languages} languages lack trusted text, and stay.", stacklevel=2)
+    if report:
+        report("unjudged_languages", unjudged)
+    return perplexity.drop_rejected(docs, verdicts)
 
 
 def filter_by_rules(spark: SparkSession, docs: DataFrame, source: Source) -> DataFrame:
-    """Drop the documents that break the fixed or the learned quality rules."""
+    """Drop the documents that break the fixed or the learned quality rules.
+
+    Only the text decides, so repeated rows share their verdict. Null and empty texts have too few words, and go.
+    """
     return quality_rules.drop_rule_breakers(spread(docs), quality_trees(spark, source))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, source: Source) -> DataFrame:
-    """Keep one document of each group whose fingerprints of three-word shingles are at most two bits apart."""
+    """Keep one document of each group whose fingerprints of three-word shingles are at most two bits apart.
+
+    The smallest id stays, a null id coming last, and only once if its row is repeated. Wordless texts are one group.
+    """
     return simhash.drop_near_duplicates(spread(docs))
 
 
-def mix(spark: SparkSession, docs: DataFrame, source: Source, max_rate: float | None = None) -> DataFrame:
-    """Repeat and thin out documents until languages and sources have their target shares of the tokens."""
-    return mixing.resample(docs, language_mixture(spark, docs, source, max_rate=max_rate))
+def mix(
+    spark: SparkSession,
+    docs: DataFrame,
+    source: Source,
+    descent: mixing.Descent = mixing.Descent(),
+    report: Report | None = None,
+) -> DataFrame:
+    """Repeat and thin out documents until languages and sources have their target shares of the tokens.
+
+    A null source is a source of its own, null and empty texts are never repeated, and each of several equal rows is
+    taken equally often. ``mixture_totals`` reports what every language and source was meant to get, and gets.
+    """
+    mixture = language_mixture(spark, docs, source, descent=descent)
+    if report:
+        report("mixture_totals", mixture.totals)
+    return mixing.resample(docs, mixture)
 
 
 def pack(spark: SparkSession, docs: DataFrame, source: Source) -> DataFrame:
-    """Turn every row into training sequences whose lengths are powers of two, with their token ids."""
-    return packing.bucket_in_place(training_pieces(docs))
+    """Turn every row into training sequences whose lengths are powers of two, with their token ids.
+
+    A null or empty text is its end id alone. Equal rows are encoded once, and their sequences told apart by ``copy``.
+    """
+    distinct, tokenizer = packing.count_copies(spread(docs)), tokenizer_file(PACKING_TOKENIZER)
+    return packing.bucket_in_place(packing.decompose(distinct, tokenizer, PACKING_END_ID, keep=["text_hash", "copies"]))
 
 
 def run_stages(
-    spark: SparkSession, source: Source, stages: Sequence[tuple[str, Stage]], output: str | None = None
+    spark: SparkSession, source: Source, stages: Sequence[tuple[str, Stage]], output: str | None = None, **settings
 ) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to one release as Parquet, and read by the next."""
+    """Apply the stages to ``documents``. Each result is written to one release as Parquet, and read by the next.
+
+    A stage gets those ``settings`` that it has a parameter for, and its reports go into the same release.
+    """
     docs = read_corpus_table(spark, source, "documents")
     with publish(spark, output) as release:
+        offered = {"report": release.write, **settings}
         for name, stage in stages:
-            docs = release.store(name, stage(spark, docs, source))
+            own = {key: value for key, value in offered.items() if key in inspect.signature(stage).parameters}
+            docs = release.store(name, stage(spark, docs, source, **own))
     return docs

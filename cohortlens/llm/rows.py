@@ -8,7 +8,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortlens.execution import broadcast_if_small
+from cohortlens.operators.lookup import sieve
 from cohortlens.operators.ranking import sample_rows
+from cohortlens.operators.reshape import union_all
 
 SEED = 42
 
@@ -53,3 +56,16 @@ def join_verdicts(docs: DataFrame, verdicts: DataFrame, how: str, also_on: Seque
     own = {name: F.col(name) for name in names} | {"text_hash": F.xxhash64("text")}
     same = [own[name].eqNullSafe(F.col(theirs)) for name, theirs in names.items()]
     return docs.join(verdicts.withColumnsRenamed(names), same, how).drop(*names.values())
+
+
+def join_exceptions(docs: DataFrame, verdicts: DataFrame, how: str, also_on: Sequence[str] = ()) -> DataFrame:
+    """:func:`join_verdicts` for a pinned table that concerns a minority, so that the other texts need not move.
+
+    The verdicts are broadcast if they measure small. Otherwise a sieve of fixed size picks the rows for an exact join.
+    """
+    if (measured := broadcast_if_small(verdicts)) is not verdicts:
+        return join_verdicts(docs, measured, how, also_on)
+    doc_id = F.col("doc_id").cast("string").alias("doc_id")
+    perhaps, others = sieve(docs, [doc_id, text_hash()], verdicts.select(doc_id, "text_hash"))
+    joined = join_verdicts(perhaps, verdicts, how, also_on)
+    return union_all([joined, others]) if how in ("left", "left_anti") else joined

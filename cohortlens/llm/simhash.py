@@ -24,7 +24,7 @@ from xxhash import xxh64_intdigest
 from cohortlens.execution import broadcast_if_small, pin
 from cohortlens.llm.batches import Batches, map_batches, slices, text_bytes, whole_groups
 from cohortlens.llm.components import LINK_SCHEMA, LINKS_IN_MEMORY, connected_components, spanning_forest
-from cohortlens.llm.rows import DOCUMENT_KEY, join_verdicts, private_name, text_hash
+from cohortlens.llm.rows import DOCUMENT_KEY, join_exceptions, private_name, text_hash
 from cohortlens.operators.ranking import top_k_per_group
 from cohortlens.operators.reshape import union_all
 from cohortlens.operators.rollup import join_summary, summarise
@@ -152,7 +152,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, ring: Ring = Ring()
     """:func:`fingerprints` with ``component_id``, the smallest ``doc_id`` reachable, and whether the row is ``kept``.
 
     Every row of ``docs`` gives one row. Null and blank texts link like any others. A component keeps its smallest
-    id, a null id coming last and ``text_hash`` breaking ties; identical rows share their verdict.
+    id, a null id coming last and ``text_hash`` breaking ties; identical rows share their verdict. An empty table gives
+    no rows, and other columns are not read. A long text is hashed whole in one task, in memory linear in its length.
     """
     grouped = pin(fingerprint_groups(pin(fingerprints(docs, shingle_words)), ring))
     precedence = "struct(doc_id IS NULL AS unnamed, doc_id, text_hash)"
@@ -164,13 +165,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, ring: Ring = Ring()
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, ring: Ring = Ring()) -> DataFrame:
     """Exactly one whole row of ``docs`` for each component of :func:`near_duplicates`, even where rows repeat."""
-    kept = near_duplicates(docs, shingle_words, ring).where("kept")
-    rows, digest, place = map(private_name, ("rows", "digest", "place"))
-    keepers = pin(summarise(kept, DOCUMENT_KEY, {rows: "count(*)"}))
-    single, repeated = (keepers.where(f"{rows} {test}") for test in ("= 1", "> 1"))
-    result = join_verdicts(docs, single, "left_semi")
-    if repeated.count() == 0:
+    verdicts = near_duplicates(docs, shingle_words, ring).groupBy(*DOCUMENT_KEY, "kept").count()
+    digest, place = map(private_name, ("digest", "place"))
+    exceptions = pin(verdicts.where("NOT kept OR count > 1"))
+    result = join_exceptions(docs, exceptions.select(*DOCUMENT_KEY), "left_anti")
+    if (repeated := exceptions.where("kept").select(*DOCUMENT_KEY)).count() == 0:
         return result
-    copies = join_verdicts(docs, repeated, "left_semi").withColumn(digest, text_hash())
+    copies = join_exceptions(docs, repeated, "left_semi").withColumn(digest, text_hash())
     first = top_k_per_group(copies, ["doc_id", digest], [F.xxhash64(F.to_json(F.struct("*")))], 1, place)
     return result.union(first.drop(digest, place))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.cli import main
 from cohortlens.llm import recipe
+from cohortlens.llm.mixing import Descent
 from cohortlens.llm.tables import TABLES
 
 STAGES = [
@@ -17,9 +18,18 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Apply the stages to the folder's documents, and publish each one's result under ``output`` or as scratch."""
-    return recipe.run_stages(spark, sf_dir, STAGES, output)
+def run(
+    spark: SparkSession,
+    sf_dir: str,
+    output: str | None = None,
+    max_rate: float | None = None,
+    max_steps: int = Descent.max_steps,
+) -> DataFrame:
+    """Apply the stages to the folder's documents, and publish each one's result under ``output`` or as scratch.
+
+    ``max_rate`` and ``max_steps`` bound the mixing stage's rates and its descent.
+    """
+    return recipe.run_stages(spark, sf_dir, STAGES, output, descent=Descent(max_rate, max_steps=max_steps))
 
 
 if __name__ == "__main__":

@@ -71,6 +71,58 @@ def test_rates_stay_within_their_bounds_when_those_bind(classifier, corpus):
     assert totals(rates, "rate") == pytest.approx(wanted, abs=400)
 
 
+def nonnegative_least_squares(matrix, wanted):
+    """The active-set method of Lawson and Hanson."""
+    solution, free = np.zeros(matrix.shape[1]), np.zeros(matrix.shape[1], bool)
+    while (slopes := np.where(free, 0, matrix.T @ (wanted - matrix @ solution))).max() > 1e-9:
+        free[slopes.argmax()] = True
+        while True:
+            trial = np.zeros_like(solution)
+            trial[free] = np.linalg.lstsq(matrix[:, free], wanted)[0]
+            if not (blocked := free & (trial <= 0)).any():
+                break
+            solution += (solution[blocked] / (solution - trial)[blocked]).min() * (trial - solution)
+            free &= solution > 1e-12
+        solution = trial
+    return solution
+
+
+def test_totals_equal_a_dense_solvers_where_targets_conflict_and_zero_binds(spark, classifier):
+    """All books are English, and the targets ask for many books but little English."""
+    rows = [(n, prose(n, 30, LANGUAGES[n % 7]), None, "book" if n % 7 < 2 else "web") for n in range(140)]
+    wanted = {"el": 1800, "en": 400, "fi": 1800, "book": 2000, "web": 2000}
+    targets = Targets(*(dict(list(wanted.items())[part]) for part in (slice(3), slice(3, 5))), tokens=4000)
+    with pytest.warns(UserWarning, match="misses"):
+        rates = fit_mixture(documents(spark, rows), classifier, targets, Descent(tolerance=1e-4)).rates.collect()
+
+    tokens = np.array([row.tokens for row in rates])
+    shares = np.array([[row.posteriors.get(name, row.source == name) for row in rates] for name in wanted])
+    whitening = np.linalg.inv(np.linalg.cholesky(shares * tokens @ shares.T + 0.02 * np.diag(shares @ tokens)))
+    best = nonnegative_least_squares(whitening @ (shares * tokens), whitening @ list(wanted.values()))
+    assert sum(row.rate == 0 for row in rates) == 40
+    assert totals(rates, "rate") == pytest.approx(dict(zip(wanted, shares * tokens @ best)), abs=4)
+
+
+def test_a_hundred_and_fifty_languages_meet_their_targets(spark):
+    def text(language):
+        return " ".join(f"{language}-{word % 7}" for word in range(40))
+
+    docs = documents(spark, [(10 * n + k, text(n), f"l{n}") for n in range(150) for k in range(1 + n % 4)])
+    mixture = fit_mixture(docs, fit_domain_classifier(docs, "lang"), Targets(smoothing=0))
+    expected = mapping(mixture.totals.where("kind = 'domain'"), "name", "expected_tokens")
+    even_share = docs.count() * 40 / 150
+    assert expected == pytest.approx({f"l{n}": even_share for n in range(150)}, rel=1e-3)
+
+
+def test_weights_that_are_too_many_to_broadcast_give_the_same_posteriors(classifier, corpus, scattered, monkeypatch):
+    few = corpus.where("doc_id < 50")
+    expected = mapping(classifier.posteriors(few, ["doc_id"]), "doc_id", "posteriors")
+    monkeypatch.setattr("cohortlens.llm.domains.WEIGHT_BROADCAST_BYTES", 0)
+    shuffled = classifier.posteriors(few, ["doc_id"])
+    assert "Broadcast" not in physical_plan(shuffled)
+    assert all(row.posteriors == pytest.approx(expected[row.doc_id]) for row in shuffled.collect())
+
+
 def test_default_targets_smooth_the_shares(classifier, corpus):
     found = fit_mixture(corpus, classifier).totals.orderBy("kind", "name").toPandas()
     assert found["name"].tolist() == ["el", "en", "fi", "book", "hot", "news"]

@@ -84,9 +84,23 @@ def test_the_text_is_shuffled_once(spark, tmp_path):
 def test_each_language_has_its_own_quantile(spark):
     scores = [("en", float(n)) for n in range(1, 101)] + [("fi", 3.0)] * 5
     scores += [("el", 2.0), ("en", None), ("en", math.inf)]
-    cutoff = perplexity.Cutoff(quantile=0.9, margin=2)
-    found = perplexity.thresholds(frame(spark, scores, "lang string, perplexity double"), cutoff)
-    assert mapping(found, "lang", "threshold") == pytest.approx({"en": 180, "fi": 6}, rel=0.0011)
+    table = frame(spark, scores, "lang string, perplexity double")
+    alone = perplexity.thresholds(table, perplexity.Cutoff(quantile=0.9, margin=2, pooled_documents=0))
+    assert mapping(alone, "lang", "threshold") == pytest.approx({"en": 180, "fi": 6, "el": 4}, rel=0.0011)
+
+    # Over all languages, the quantile lies this many times above the typical perplexity.
+    spread = 90 / math.factorial(100) ** 0.01
+    pooled = perplexity.thresholds(table, perplexity.Cutoff(quantile=0.9, margin=2, pooled_documents=5))
+    expected = {"en": 180, "fi": 6 * spread ** (5 / 10), "el": 4 * spread ** (5 / 6)}
+    assert mapping(pooled, "lang", "threshold") == pytest.approx(expected, rel=0.002)
+
+
+def test_a_language_with_four_trusted_documents_is_filtered_too(spark):
+    good = [(n, prose(n, 150, "fi" if n % 2 else "en"), "fi" if n % 2 else "en") for n in range(120)]
+    bad = [(500 + n, junk(n, lang="fi"), "fi") for n in range(30)]
+    trusted = frame(spark, zip([*range(0, 120, 2), 1, 3, 5, 7]), "doc_id bigint")
+    kept = mapping(perplexity.classify(documents(spark, good + bad), trusted), "doc_id", "kept")
+    assert kept == {doc_id: doc_id < 500 for doc_id, *_ in good + bad}
 
 
 def test_junk_and_the_wrong_language_go_while_prose_and_the_unjudged_stay(spark):
@@ -96,13 +110,16 @@ def test_junk_and_the_wrong_language_go_while_prose_and_the_unjudged_stay(spark)
     docs = with_clashing_columns(documents(spark, rows))
     trusted = frame(spark, zip([*range(200), 7, None, 1000]), "doc_id bigint")
 
-    judged = perplexity.classify(docs, trusted).collect()
+    classified = perplexity.classify(docs, trusted)
+    judged = classified.collect()
     verdicts = {row.doc_id: (row.perplexity, row.kept) for row in judged}
     assert Counter(row.doc_id for row in judged) == Counter(row[0] for row in rows)
     assert all(verdicts[row[0]][1] for row in good) and not any(verdicts[row[0]][1] for row in bad)
     assert verdicts[700] == (None, True)
     assert verdicts[1000] == verdicts[1001] == (math.inf, False)
 
-    kept = perplexity.drop_improbable(docs, trusted)
+    assert mapping(perplexity.unjudged(classified), "lang", "documents") == {"unknown": 1, "": 1}
+
+    kept = perplexity.drop_rejected(docs, classified)
     assert kept.columns == docs.columns
     assert Counter(row.doc_id for row in kept.collect()) == Counter(row.doc_id for row in judged if row.kept)

@@ -3,6 +3,7 @@
 import subprocess
 import sys
 from collections import Counter
+from itertools import pairwise
 from pathlib import Path
 
 import duckdb
@@ -11,11 +12,12 @@ import pytest
 import corpus_pipeline
 from cohortlens.catalog import public_functions
 from cohortlens.execution import run_concurrently
-from cohortlens.llm import queries, sql
+from cohortlens.llm import queries, recipe, sql
+from cohortlens.llm.rows import join_exceptions, join_verdicts, text_hash
 from cohortlens.llm.tables import SCHEMAS
 from cohortlens.sources.release import current_release
 from tests.llm.corpus import document, documents, frame, junk, odd_rows, plain_ids, prose, unpack, with_clashing_columns
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, mapping, physical_plan
 
 
 def write_corpus(spark, folder, **tables):
@@ -56,6 +58,32 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, planted, tmp_path):
     assert packed == Counter((doc_id, token) for doc_id, ids in whole for token in enumerate(ids))
     assert len({piece.sequence_id for piece in pieces}) == len(pieces)
 
+    assert mapping(release.read("unjudged_languages"), "lang", "documents") == {"": 1}
+    assert {"en", "fi", "web", "book"} <= {row.name for row in release.read("mixture_totals").collect()}
+
+
+def test_copies_are_numbered_and_scattered_whatever_the_partitioning(spark):
+    rows = [(n, prose(n, 40)) for n in range(300) for _ in range(1 + n % 3)]
+    docs = documents(spark, rows)
+    side_by_side, dealt = (recipe.pack(spark, df, {}).collect() for df in (docs.sort("doc_id"), docs.repartition(11)))
+    assert sorted(side_by_side) == sorted(dealt)
+    beginnings = sorted((piece.doc_id, piece["copy"]) for piece in dealt if piece.start == 0)
+    assert beginnings == [(n, copy) for n in range(300) for copy in range(1 + n % 3)]
+    neighbours = sum((a.doc_id, a.start) == (b.doc_id, b.start) for a, b in pairwise(side_by_side))
+    assert neighbours < len(dealt) / 50
+
+
+@pytest.mark.parametrize("is_small", [True, False])
+def test_verdicts_on_a_few_rows_are_joined_without_moving_the_others(spark, scattered, monkeypatch, is_small):
+    monkeypatch.setattr("cohortlens.execution.BROADCAST_BYTES", 10_000 * is_small)
+    docs = with_clashing_columns(documents(spark, odd_rows())).checkpoint()
+    few = docs.where("nvl(doc_id, 0) % 1000 = 0").select("doc_id", text_hash(), "n_chars").distinct()
+    verdicts = few.withColumnRenamed("n_chars", "verdict").checkpoint()
+    for how in ("inner", "left", "left_anti", "left_semi"):
+        joined = join_exceptions(docs, verdicts, how)
+        assert ("SortMergeJoin" in physical_plan(joined), "_sieve" in physical_plan(joined)) == (not is_small,) * 2
+        assert Counter(joined.collect()) == Counter(join_verdicts(docs, verdicts, how).collect())
+
 
 def test_every_stage_takes_odd_rows_and_clashing_columns(spark, planted):
     docs = with_clashing_columns(documents(spark, odd_rows()))

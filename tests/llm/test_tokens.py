@@ -86,7 +86,8 @@ def test_written_buckets_hold_every_id_once(spark, scattered, tmp_path):
 def test_sequence_numbers_ignore_storage_order_and_cutting_needs_no_shuffle(spark):
     docs = spark.range(40).selectExpr("id AS doc_id", "repeat('word ', int(id * 7)) AS text")
     cut = [packing.decompose(df, tokenizer_file(BYTES), 0, max_length=64) for df in (docs, docs.repartition(5))]
-    assert "Exchange" not in physical_plan(packing.bucket_in_place(cut[0]))
+    counted = cut[0].selectExpr("*", "0L AS text_hash", "2L AS copies")
+    assert "Exchange" not in physical_plan(packing.bucket_in_place(counted))
     assert sorted(packing.bucket_sequences(cut[0]).collect()) == sorted(packing.bucket_sequences(cut[1]).collect())
     with pytest.raises(ValueError, match="power of two"):
         packing.decompose(docs, tokenizer_file(BYTES), 0, max_length=1000)
