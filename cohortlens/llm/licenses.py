@@ -5,6 +5,8 @@ searched, so they give the inverse document frequencies, and their small inverte
 are scanned once where they lie; only paths are shuffled.
 
 Whole passages are compared, and so are windows of a template's length, which leave out the words around a notice.
+An SPDX expression is compared operand by operand. A notice that matches nothing gives NOASSERTION, so that a file
+under unknown terms is never taken to be under those of its folder.
 """
 
 from __future__ import annotations
@@ -31,7 +33,17 @@ from cohortlens.operators.rollup import join_summary, summarise
 
 MIN_SIMILARITY = 0.7
 UNRECOGNISED = "NOASSERTION"
-LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][^/]*|\.(txt|md|rst|lesser|lib))?$"
+
+# The suffixes of code, data and media. Such a file may deal with licences, but does not license its folder.
+_OTHER_SUFFIXES = """bat c cc cfg class clj cmake cpp cs css csv cxx dart ex exs gif go gradle h hpp hs ini ipynb java
+    jpeg jpg js json jsx kt lua m mjs ml o php pl pm png proto ps1 py pyc pyi r rb rs scala scss sh sql svg swift toml
+    ts tsx vue xml yaml yml""".split()
+
+# LICENSE, LICENSE.GPL, COPYING3, License-MIT.md and MIT-LICENSE, but not license_check.py.
+LICENSE_FILE = (
+    rf"(^|/)(?![^/]*\.(?i:{'|'.join(_OTHER_SUFFIXES)})$)"
+    r"((?i:(un)?licen[cs]es?|copying)|[^/]+[-_]LICEN[CS]E)((?i:[-_. ]|v?\d)[^/]*)?$"
+)
 
 # A passage is compared with the templates only if it speaks of licensing at all.
 CUES = (
@@ -53,7 +65,22 @@ _TERM = re.compile(r"\d+(?:\.\d+)*|[^\W\d_]+")
 _SPELLING = re.compile(r"v(?=\.? ?\d)|(?<=\d)\.0\b")
 _FORMER_NAME = re.compile(r"library(?=\W+general)")
 _CITATION = re.compile("|".join(r"\W+".join(re.findall(r"\w+", text.lower())) for text in CITATIONS))
-_DENIAL = re.compile(r"(?:\b(?:(?:can)?not|never|no\s+longer|nor)|n['’]t)\s+(?:\w+\s+){0,2}under(?:\s+the\s+terms)?")
+_DENIAL = re.compile(
+    r"(?:\b(?:(?:can)?not|never|no\s+longer|nor)|n['’]t)\s+(?!only)(?:\w+\s+){0,2}under"
+    r"(?:\s(?!but\b)[\w-]+(?:\.\d+)*){0,12}"
+)
+_SPDX = re.compile(r"spdx-licen[cs]e-identifier:([\w.+:() \t-]*[\w+)])", re.I)
+_SPDX_TOKEN = re.compile(r"[()]|[^\s()]+")
+_SPDX_RANGE = re.compile(r"(?:-only|-or-later|\+)$", re.I)
+
+# Wording that grants some licence, and the plainer wording that grants one by its name.
+_GRANT = re.compile(
+    r"licen[cs]ed\s+under|(?:distribute|release|provided|available|published|modify|governed|subject)[^.]{0,60}?"
+    r"\b(?:under|by|to)\s+(?:an?|the)\b[^.]{0,80}?licen[cs]e"
+)
+_NAMED_GRANT = re.compile(
+    r"(?:licen[cs]ed|released)\s+under\s+the\s+(?:terms\s+of\s+the\s+)?((?:(?!terms|same)[\w.-]+\s+){1,5})licen[cs]e"
+)
 _PARAGRAPH_END = re.compile(r"\n(?:[^\w\n]*\n)+")
 _SENTENCE_END = re.compile(r"(?<=\w\w|\d\)|.\d)[.;!?]\s+")
 
@@ -81,6 +108,16 @@ def _terms(text: str) -> Counter[str]:
     return Counter(_placed_terms(text.lower()).values())
 
 
+def _unknown_grants(text: str, taken: np.ndarray, wording: re.Pattern) -> list[Match]:
+    """One match for each grant in that ``wording`` unless a template has ``taken`` it, or its name if it has one."""
+    spans = (slice(*grant.span(wording.groups)) for grant in wording.finditer(text))
+    return [Match(True, 0.0, UNRECOGNISED) for span in spans if not taken[span].any()]
+
+
+def _combined(found: Sequence[Match]) -> Match | None:
+    return found[0]._replace(license=" AND ".join(sorted(match.license for match in found))) if found else None
+
+
 def _runs(text: str) -> Iterator[list[str]]:
     """The runs of paragraphs with a cue, anywhere in the text."""
     for has_cue, run in groupby(_PARAGRAPH_END.split(text), lambda paragraph: bool(_CUE.search(paragraph))):
@@ -186,16 +223,46 @@ class TemplateIndex:
             for number in np.flatnonzero(cosines >= min_similarity):
                 if self._required[number] <= _terms(passage).keys():
                     yield number, float(cosines[number]), start, start + len(passage)
-        placed = _placed_terms(_blanked(_DENIAL, "\n".join(paragraphs)))
+        placed = _placed_terms("\n".join(paragraphs))
         positions, terms = list(placed), list(placed.values())
         for number, start, stop in self._windows(terms, min_similarity):
             if (cosine := self._window_similarity(terms, number, start, stop)) >= min_similarity:
                 yield number, cosine, positions[start], positions[stop - 1] + len(terms[stop - 1])
 
+    def _operand(self, name: str, min_similarity: float) -> Match:
+        """The closest template to one SPDX identifier. It must have all its terms, or MIT-0 would pass for MIT."""
+        passage = f"SPDX-License-Identifier: {_SPDX_RANGE.sub('', name)}"
+        terms, cosines = _terms(passage).keys(), self.similarities(passage).round(9)
+        close = (
+            Match(True, float(cosines[number]), self._templates[number].license)
+            for number in np.flatnonzero(cosines >= min_similarity)
+            if self._required[number] <= terms <= self._vectors[number].keys()
+        )
+        return max(close, default=Match(True, 0.0, UNRECOGNISED))
+
+    def _expression(self, expression: str, min_similarity: float) -> list[Match]:
+        """The terms that all apply under an SPDX expression. A choice is one, and an exception stays as written."""
+        written, cosines = [], [0.0]
+        for token in _SPDX_TOKEN.findall(expression):
+            if token.upper() in ("AND", "OR", "WITH", "(", ")"):
+                written.append(token.upper())
+            elif written[-1:] == ["WITH"]:
+                written.append(token)
+            elif written and written[-1] not in ("AND", "OR", "("):
+                break
+            else:
+                _, cosine, name = self._operand(token, min_similarity)
+                written.append(name)
+                cosines.append(cosine)
+        text = " ".join(written).replace("( ", "(").replace(" )", ")")
+        terms = [f"({text})"] if "OR" in written else re.sub("[()]", "", text).split(" AND ")
+        return [Match(True, max(cosines), term or UNRECOGNISED) for term in terms]
+
     def matches(self, text: str, min_similarity: float) -> list[Match]:
         """One match per licence of the text, the best first. Of overlapping ones the best, then longest, counts."""
-        found = []
-        for paragraphs in _runs(_CITATION.sub(" ", text.lower())):
+        found = [match for expression in _SPDX.findall(text) for match in self._expression(expression, min_similarity)]
+        unmatched = []
+        for paragraphs in _runs(_DENIAL.sub(" ", _CITATION.sub(" ", _SPDX.sub(" ", text).lower()))):
             hits = [
                 (Match(not self._templates[number].fallback, cosine, self._templates[number].license), start, end)
                 for number, cosine, start, end in self._hits(paragraphs, min_similarity)
@@ -205,6 +272,11 @@ class TemplateIndex:
                 if not taken[start:end].any():
                     taken[start:end] = True
                     found.append(match)
+            found += _unknown_grants("\n".join(paragraphs), taken, _NAMED_GRANT)
+            unmatched += _unknown_grants("\n".join(paragraphs), taken, _GRANT)
+        # The full text of a known licence speaks of granting all the time, so loose wording counts only without one.
+        if not any(match.is_grant for match in found):
+            found += unmatched
         found.sort(key=lambda match: match[:2], reverse=True)
         best = {}
         for match in found:
@@ -214,32 +286,36 @@ class TemplateIndex:
 
     def best_match(self, text: str, min_similarity: float) -> Match | None:
         """The best of :meth:`matches`, under the names of them all, sorted and joined by AND."""
-        if not (found := self.matches(text, min_similarity)):
-            return None
-        return found[0]._replace(license=" AND ".join(sorted(match.license for match in found)))
+        return _combined(self.matches(text, min_similarity))
 
 
 def detect_licenses(
     files: DataFrame, templates: Sequence[Template] = TEMPLATES, min_similarity: float = MIN_SIMILARITY
 ) -> DataFrame:
-    """Per row: ``doc_id``, ``path``, the ``declared_license`` of its whole ``text`` and its ``similarity``.
+    """Per row: ``doc_id``, ``path``, the ``declared_license`` of its whole ``text``, its ``similarity`` and ``terms``.
 
-    The licences of separate notices are joined by AND, and the similarity is then that of the closest.
+    The licences of separate notices are the terms, which are joined by AND, and the similarity is that of the closest.
+    An SPDX expression that offers a choice is one term, in parentheses. An unknown one is NOASSERTION, at similarity 0.
     """
     index = TemplateIndex(templates)
 
     def detect(batches: Batches) -> Batches:
         for batch in slices(batches):
             cued = pc.if_else(pc.match_substring_regex(batch["text"], CUES, ignore_case=True), batch["text"], None)
-            matches = [text and index.best_match(text, min_similarity) for text in cued.to_pylist()]
-            names = pa.array([match and match.license for match in matches], pa.string())
-            cosines = pa.array([match and match.similarity for match in matches], pa.float64())
+            found = [index.matches(text, min_similarity) if text else [] for text in cued.to_pylist()]
+            best = list(map(_combined, found))
             yield pa.record_batch(
-                {"doc_id": batch["doc_id"], "path": batch["path"], "declared_license": names, "similarity": cosines}
+                {
+                    **{name: batch[name] for name in ("doc_id", "path")},
+                    "declared_license": pa.array([match and match.license for match in best], pa.string()),
+                    "similarity": pa.array([match and match.similarity for match in best], pa.float64()),
+                    "terms": pa.array([[match.license for match in each] for each in found], pa.list_(pa.string())),
+                }
             )
 
     own = files.select(F.col("doc_id").cast("bigint"), "path", decodable("text"))
-    return map_batches(own, detect, "doc_id bigint, path string, declared_license string, similarity double")
+    schema = "doc_id bigint, path string, declared_license string, similarity double, terms array<string>"
+    return map_batches(own, detect, schema)
 
 
 def inherit_licenses(detected: DataFrame) -> DataFrame:
@@ -251,8 +327,7 @@ def inherit_licenses(detected: DataFrame) -> DataFrame:
     """
     parts = "filter(slice(split(path, '/'), 1, size(split(path, '/')) - 1), part -> part NOT IN ('', '.'))"
     files = pin(detected.withColumn("folder", F.expr(f"nvl2(path, concat_ws('/', '', {parts}, ''), NULL)")))
-    each = "flatten(collect_set(split(declared_license, ' AND ')))"
-    names = f"array_join(sort_array(array_distinct({each})), ' AND ')"
+    names = "array_join(sort_array(array_distinct(flatten(collect_set(terms)))), ' AND ')"
     licensed = summarise(
         files.where(F.col("path").rlike(LICENSE_FILE)).withColumnRenamed("folder", "ancestor"),
         ["ancestor"],
@@ -264,7 +339,7 @@ def inherit_licenses(detected: DataFrame) -> DataFrame:
     above = join_summary(lineage, licensed, ["ancestor"])
     nearest = summarise(above, ["folder"], {"nearest": "max(struct(ancestor, terms))"})
     return join_summary(files, nearest, ["folder"], "left").selectExpr(
-        *detected.columns,
+        *detected.drop("terms").columns,
         "coalesce(declared_license, nearest.terms) AS license",
         "IF(declared_license IS NULL, nearest.ancestor, NULL) AS inherited_from",
     )
@@ -276,6 +351,7 @@ def scan_licenses(
     """:func:`detect_licenses` and then :func:`inherit_licenses`, for files with ``doc_id``, ``path`` and ``text``.
 
     Every row gives one row, also a repeated one. A null or empty text declares nothing, a null path neither inherits
-    nor licenses a folder, and a file with no licence of its own or above it has a null ``license``.
+    nor licenses a folder, and a file with no licence of its own or above it has a null ``license``. An empty table
+    gives no rows, and other columns are not read. A long text is searched whole, but compared only where it has a cue.
     """
     return inherit_licenses(detect_licenses(files, templates, min_similarity))

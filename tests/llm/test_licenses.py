@@ -8,8 +8,10 @@ import numpy as np
 import pytest
 
 from cohortlens.llm.license_templates import TEMPLATES, Template
-from cohortlens.llm.licenses import MIN_SIMILARITY, TemplateIndex, scan_licenses
-from tests.llm.corpus import frame, prose, with_clashing_columns
+from cohortlens.llm.licenses import MIN_SIMILARITY, TemplateIndex, _placed_terms, scan_licenses
+from cohortlens.llm.queries import document_licenses
+from tests.llm.corpus import documents, frame, prose, with_clashing_columns
+from tests.support import mapping
 
 FILES = "doc_id bigint, path string, text string"
 INDEX = TemplateIndex(TEMPLATES)
@@ -46,9 +48,9 @@ int main() { return 0; }"""
         ("(c) Nobody. All rights reserved.", "LicenseRef-Proprietary"),
         ("She lost her driving license in Boston, near MIT.", None),
         ("See the license.", None),
-        ("Distributed under the terms of this License.", None),
-        (GPL_2_HEADER.replace("version 2", "version 1").replace("All rights reserved.", ""), None),
-        ("Licensed under the Frobnicator License.", None),
+        ("Distributed under the terms of this License.", "NOASSERTION"),
+        (GPL_2_HEADER.replace("version 2", "version 1").replace("All rights reserved.", ""), "NOASSERTION"),
+        ("Licensed under the Frobnicator License.", "NOASSERTION"),
         (prose(5), None),
     ],
     ids=lambda value: str(value)[:20],
@@ -77,7 +79,18 @@ def test_notices_are_recognised_anywhere_and_mere_mentions_are_not(text, expecte
         ("Frob Kit is not licensed under the MIT License.", None),
         ("Frob Kit is no longer distributed under the terms of the MIT License.", None),
         ("Our lawyers spent a week reading the MIT License and its history.", None),
-        ("Frob is licensed under the Frobnicator License by people from MIT.", None),
+        ("Frob is licensed under the Frobnicator License by people from MIT.", "NOASSERTION"),
+        ("This file is not licensed under the MIT License.", None),
+        ("Frob is not under the MIT License but is released under the GNU GPLv3", "GPL-3.0"),
+        ("All rights reserved. Licensed under the Business Source License 1.1", "NOASSERTION"),
+        ("Use of this source code is governed by a Frob-style license.", "NOASSERTION"),
+        (f"{MIT} The server is licensed under the Business Source License 1.1.", "MIT AND NOASSERTION"),
+        ("# SPDX-License-Identifier: MIT AND GPL-3.0-only", "GPL-3.0 AND MIT"),
+        ("/* SPDX-License-Identifier: SSPL-1.0 */", "NOASSERTION"),
+        ("<!-- SPDX-License-Identifier: MIT and MIT-Frob -->", "MIT AND NOASSERTION"),
+        ("SPDX-License-Identifier: GPL-2.0+ WITH Linux-syscall-note", "GPL-2.0 WITH Linux-syscall-note"),
+        ("SPDX-License-Identifier: (MIT OR Apache-2.0) AND LGPL-2.1-or-later", "((MIT OR Apache-2.0) AND LGPL-2.1)"),
+        (f"SPDX-License-Identifier: MIT OR ISC\n\n{GPL}", "(MIT OR ISC) AND GPL-3.0"),
     ],
     ids=lambda value: str(value)[:20],
 )
@@ -101,6 +114,33 @@ def test_the_sparse_cosine_equals_the_dense_one():
     assert index.similarities(texts[3]) == pytest.approx(vectors[:3] @ vectors[3])
 
 
+def test_pruning_loses_no_window_that_a_search_of_all_would_match():
+    draw, matched = random.Random(2), 0
+    templates = draw.sample([template for template in TEMPLATES if len(template.text) < 80], 25)
+    index, wordings = TemplateIndex(templates), [list(_placed_terms(each.text.lower()).values()) for each in templates]
+    for _ in range(30):
+        spliced = [term for wording in draw.sample(wordings, 3) for term in wording]
+        terms = [kept for term in spliced for kept in draw.choices([[term], [], [term, "frob"]], [8, 1, 1])[0]]
+        every = {
+            (number, start, max(place for place in window if terms[place] in wording) + 1)
+            for number, wording in enumerate(wordings)
+            for start in range(len(terms))
+            for window in (range(len(terms))[start : start + len(wording) + extra] for extra in range(3))
+            if terms[start] in wording
+        }
+        matching = {window for window in every if index._window_similarity(terms, *window) >= MIN_SIMILARITY}
+        assert matching <= set(index._windows(terms, MIN_SIMILARITY)) < every
+        matched += len(matching)
+    assert matched > 60
+
+
+def test_documents_inherit_along_the_layout_that_is_given(spark, tmp_path):
+    rows = [(1, MIT, "en", "web"), (2, "x", "en", "web"), (3, GPL, "en", "book"), (4, "x", "en", "book")]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents")
+    found = document_licenses(spark, str(tmp_path), "source || IF(doc_id = 1, '/LICENSE', '/text')")
+    assert mapping(found, "doc_id", "license") == {1: "MIT", 2: "MIT", 3: "GPL-3.0", 4: None}
+
+
 def test_the_nearest_licence_file_decides(spark):
     expected = {
         ("app/LICENSE", MIT): ("MIT", None),
@@ -113,6 +153,13 @@ def test_the_nearest_licence_file_decides(spark):
         ("app/both/d.c", "x"): ("GPL-3.0 AND MIT", "/app/both/"),
         ("app/vendor/LICENCE.txt", "Ask first."): ("NOASSERTION", "/app/vendor/"),
         ("app/vendor/e.c", "x"): ("NOASSERTION", "/app/vendor/"),
+        ("app/one/LICENSE.GPL", GPL): ("GPL-3.0", None),
+        ("app/one/g.c", "x"): ("GPL-3.0", "/app/one/"),
+        ("app/two/COPYING3", GPL): ("GPL-3.0", None),
+        ("app/two/DUAL-LICENSE", "SPDX-License-Identifier: MIT OR ISC"): ("(MIT OR ISC)", None),
+        ("app/two/h.c", "x"): ("(MIT OR ISC) AND GPL-3.0", "/app/two/"),
+        ("app/tools/license_check.py", "x"): ("MIT", "/app/"),
+        ("app/tools/server.c", "// SPDX-License-Identifier: SSPL-1.0"): ("NOASSERTION", None),
         ("app2/f.c", "x"): (None, None),
         ("", "x"): (None, None),
         (None, MIT): ("MIT", None),
