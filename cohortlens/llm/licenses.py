@@ -79,7 +79,8 @@ _GRANT = re.compile(
     r"\b(?:under|by|to)\s+(?:an?|the)\b[^.]{0,80}?licen[cs]e"
 )
 _NAMED_GRANT = re.compile(
-    r"(?:licen[cs]ed|released)\s+under\s+the\s+(?:terms\s+of\s+the\s+)?((?:(?!terms|same)[\w.-]+\s+){1,5})licen[cs]e"
+    r"(?:licen[cs]ed|released)\s+under\s+the\s+(?:terms\s+of\s+the\s+)?"
+    r"((?:(?!terms|same)[\w.-]+\s+){1,5}?)licen[cs]e\b"
 )
 _PARAGRAPH_END = re.compile(r"\n(?:[^\w\n]*\n)+")
 _SENTENCE_END = re.compile(r"(?<=\w\w|\d\)|.\d)[.;!?]\s+")
