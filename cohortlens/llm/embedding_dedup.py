@@ -184,7 +184,8 @@ def near_duplicate_vectors(
     link is made, and a true one is found with at least the probability ``settings.recall``. Vectors that are null,
     empty or zero, or hold a null or non-finite number, link with nothing; nor do vectors of different lengths.
     Rows that share an id count as one, with the least of their vectors. Rows without an id become one row that has
-    no links and no component, and is not kept.
+    no links and no component, and is not kept. An empty table gives no rows, and other columns are not read. Vectors
+    may have any length; a task holds a few thousand of them, and as many random directions.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1.")

@@ -1,75 +1,65 @@
 """A page's main text as its maximum-scoring subsequence of tokens (Pasternack and Roth, 2009).
 
-Labelled pages give, for every kind of token, the chance that it belongs to the main text. A word scores that chance
-and a tag loses the opposite chance, so words are positive and tags negative. One linear scan finds the contiguous
-region with the highest sum. Adverts, forms and the like that are set into the text are taken out before the scan,
-since one region cannot have holes.
+Labelled pages give a weight to every feature of a token, and so its chance p of lying within the main text. A word
+scores -ln(1 - p) and a tag ln(p): words are positive, and tags cost the more the less they belong.
+One linear scan finds the contiguous region with the highest sum. A region has no holes, so a second set of weights
+finds the adverts and forms that are set into it. No tag and no name decides anything but through its weight.
 
-A landmark, such as an article element, counts only if it holds most of the page's text, and then has a bounded head
-start. The text around it keeps its learned weights, so the scan can reach beyond it.
-
-Training adds up a bounded table of counts, and extraction is one pass over the pages without a shuffle.
+Training counts the distinct sets of features in a bounded sample. Extraction is one pass without a shuffle.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+import math
+import warnings
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass, field
-from itertools import accumulate, groupby
-from typing import NamedTuple
+from dataclasses import dataclass
+from itertools import groupby, repeat
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortlens.execution import pin
 from cohortlens.llm.batches import Batches, map_batches, slices
-from cohortlens.llm.html_tokens import BLOCKS, Context, Landmark, Token, tokenize
+from cohortlens.llm.logistic import fit_logistic
+from cohortlens.llm.page_features import Features, Page
+from cohortlens.llm.page_layouts import MAIN_WORD, layout
 from cohortlens.llm.rows import decodable, labelled_sample
 
 MAX_EXAMPLES = 5000
+LAYOUTS = 2500
 
-# A tag that is surely outside the main text outweighs so many words that are surely inside.
-TAG_COST = 3.25
-
-# A region that scores less is no text at all.
-MIN_SCORE = 0.1
-
-# A landmark's head start: the words of each stretch outside it score so much less in all, and never below zero.
-LANDMARK_BONUS = 30.0
+# The fit takes at most so many distinct sets of features, the most frequent ones.
+MAX_PATTERNS = 200_000
 
-_PRIOR_TOKENS = 10
-_PROSE_TAGS = frozenset("blockquote h1 h2 h3 h4 h5 h6 inline p pre".split())
-_COUNT_SCHEMA = "zone string, kind string, is_content boolean, tokens bigint"
+# A region that scores less than one word at even odds is no text at all.
+MIN_SCORE = math.log(2)
 
-
-class Feature(NamedTuple):
-    """A kind of token, and whether it is ``inside`` the page's landmark, ``furniture`` around it, or ``unmarked``.
-
-    Words are of the kinds link, short, medium and long, after their block, and tags are named in angle brackets.
-    """
-
-    zone: str
-    kind: str
-
-    def prior(self) -> float:
-        """The chance of being main text before any labelled page is seen."""
-        if self.zone != "unmarked":
-            return 0.999 if self.zone == "inside" else 0.0001
-        if self.kind.startswith("<"):
-            return 0.9 if self.kind[1:-1] in _PROSE_TAGS else 0.2
-        return 0.1 if self.kind == "link" else 0.8
+_RIDGE = 0.3
+# A block that is not in the known text is tried without each of its first so many elements.
+_INSETS_TRIED = 16
+_COUNTS = ("seen", "in_region", "seen_in_region", "inset")
+_COUNT_SCHEMA = "pattern string, " + ", ".join(f"{name} double" for name in _COUNTS)
 
 
 @dataclass(frozen=True)
 class TokenWeights:
-    """The learned chances. Features that the labelled pages lack have their priors."""
+    """By feature, the log-odds of lying in the main text's ``region``, and of being an ``inset`` there."""
+
+    region: Mapping[str, float]
+    inset: Mapping[str, float]
 
-    chances: Mapping[Feature, float] = field(default_factory=dict)
+    def scores(self, page: Page) -> list[float]:
+        """Every token's score: above zero for a run of words, and below for a tag."""
+        odds = np.array([sum(map(self.region.get, features, repeat(0.0))) for features in page.features], float)
+        is_tag = [bool(token.tag) for token in page.tokens]
+        return np.where(is_tag, -np.logaddexp(0, -odds), np.logaddexp(0, odds) * page.sizes).tolist()
 
-    def score(self, feature: Feature) -> float:
-        chance = self.chances.get(feature) or feature.prior()
-        return -TAG_COST * (1 - chance) if feature.kind.startswith("<") else chance
+    def is_inset(self, features: Features) -> bool:
+        return sum(map(self.inset.get, features, repeat(0.0))) > 0
 
 
 def best_region(scores: Iterable[float]) -> tuple[range, float]:
@@ -84,140 +74,105 @@ def best_region(scores: Iterable[float]) -> tuple[range, float]:
     return best, highest
 
 
-def _doubts_allowed(sizes: Mapping[tuple[int, Landmark], int]) -> int:
-    """Those of the least doubtful landmark that no other dwarfs. A doubtful one must outweigh the undoubted text."""
-    unmarked = sizes.get((0, Landmark.NONE), 0)
-    credible = [
-        (doubts, size) for (doubts, landmark), size in sizes.items() if landmark and size > (unmarked if doubts else 0)
-    ]
-    largest = max((size for _, size in credible), default=0)
-    return min((doubts for doubts, size in credible if size > largest / 10), default=0)
-
-
-def _landmark_of(tokens: Sequence[Token]) -> tuple[int, Landmark]:
-    """How doubtful the page's text may be, and the plainest kind of landmark that holds over half of that text."""
-    sizes, plainest, held = Counter(), Counter(), Counter()
-    for token in tokens:
-        if token.text and not token.context.furniture and not token.context.in_link:
-            sizes[token.context.doubts, token.context.landmarks] += len(token.text.strip())
-    for (doubts, landmarks), size in sizes.items():
-        plainest[doubts, max(landmarks)] += size
-    allowed = _doubts_allowed(plainest)
-    for (doubts, landmarks), size in sizes.items():
-        if doubts <= allowed:
-            held.update(dict.fromkeys(landmarks, size))
-    return allowed, max((kind for kind, size in held.items() if size > held[Landmark.NONE] / 2), default=Landmark.NONE)
-
-
-def _block_starts(tokens: Iterable[Token]) -> Iterator[bool]:
-    """Whether each token is a block's tag, or the second of two line breaks. A single one is only white space."""
-    after_break = False
-    for token in tokens:
-        yield token.tag in BLOCKS or (token.tag == "br" and after_break)
-        after_break = token.tag == "br" or (after_break and not token.text.strip())
-
-
-class Page:
-    """A page's tokens with their ``features``, their ``sizes`` (a run's words, or one tag) and their ``blocks``."""
-
-    def __init__(self, markup: str | None):
-        tokens = list(tokenize(markup or ""))
-        self._doubts, self.landmark = _landmark_of(tokens)
-        numbered = zip(accumulate(_block_starts(tokens)), tokens)
-        kept = [(block, token, zone) for block, token in numbered if (zone := self._zone(token.context))]
-        self.blocks = [block for block, _, _ in kept]
-        self.sizes = [1 if token.tag else len(token.text.split()) for _, token, _ in kept]
-        self._parts: dict[int, list[str]] = {}
-        words = Counter()
-        for (block, token, zone), size in zip(kept, self.sizes):
-            self._parts.setdefault(block, []).append("" if zone == "furniture" else token.text)
-            words[block] += 0 if token.tag else size
-        self.features = [Feature(zone, self._kind(token, words[block])) for block, token, zone in kept]
-
-    def _zone(self, context: Context) -> str | None:
-        """None for what is set into the text."""
-        is_outside = self.landmark not in context.landmarks
-        if context.furniture or context.doubts > self._doubts:
-            return "furniture" if is_outside else None
-        return "inside" if self.landmark and not is_outside else "unmarked"
-
-    @staticmethod
-    def _kind(token: Token, block_words: int) -> str:
-        if token.tag:
-            return f"<{token.tag}>" if token.tag in BLOCKS or (token.tag == "a" and block_words < 16) else "<inline>"
-        if token.context.in_link:
-            return "link"
-        return "short" if block_words < 4 else "medium" if block_words < 16 else "long"
-
-    def _block_text(self, block: int) -> str:
-        return " ".join("".join(self._parts[block]).split())
-
-    def _scores(self, weights: TokenWeights) -> Iterator[float]:
-        each = {feature: weights.score(feature) for feature in set(self.features)}
-        for is_inside, stretch in groupby(zip(self.features, self.sizes), lambda token: token[0].zone == "inside"):
-            scores = [each[feature] * size for feature, size in stretch]
-            if self.landmark and not is_inside:
-                share = 1 - LANDMARK_BONUS / max(sum(score for score in scores if score > 0), LANDMARK_BONUS)
-                scores = [score * share if score > 0 else score for score in scores]
-            yield from scores
-
-    def main_text(self, weights: TokenWeights) -> str:
-        """The whole blocks that the best region touches."""
-        region, total = best_region(self._scores(weights))
-        blocks = dict.fromkeys(self.blocks[region.start : region.stop]) if total >= MIN_SCORE else ()
-        return "\n\n".join(filter(None, map(self._block_text, blocks)))
-
-    def labels(self, main_text: str | None) -> list[bool]:
-        """Which tokens lie within the known main text, or else within an article or main element, if there is one."""
-        if main_text is None:
-            return [feature.zone == "inside" for feature in self.features] if self.landmark > Landmark.NAMED else []
-        wanted = {" ".join(block.split()) for block in main_text.split("\n\n")} - {""}
-        found = [block for block in self._parts if self._block_text(block) in wanted]
-        return [bool(found) and found[0] <= block <= found[-1] for block in self.blocks]
-
-
-def _count_tokens(batches: Batches) -> Batches:
-    counts = Counter()
-    for batch in slices(batches, "html"):
-        for markup, main_text in zip(batch["html"].to_pylist(), batch["main_text"].to_pylist()):
-            page = Page(markup)
-            for (zone, kind), size, is_content in zip(page.features, page.sizes, page.labels(main_text)):
-                for seen_as in {"unmarked"} if main_text is None else {zone, "unmarked"}:
-                    counts[seen_as, kind, is_content] += size
+def main_text(page: Page, weights: TokenWeights) -> str:
+    """The whole blocks that the best region touches, less their insets."""
+    region, total = best_region(weights.scores(page))
+    touched, parts = set(page.blocks[region.start : region.stop] if total >= MIN_SCORE else ()), defaultdict(list)
+    for token, block, size, features in zip(page.tokens, page.blocks, page.sizes, page.features):
+        if block in touched and not (size and weights.is_inset(features)):
+            parts[block].append(token.text)
+    return "\n\n".join(filter(None, (" ".join("".join(texts).split()) for texts in parts.values())))
+
+
+def known_runs(page: Page, text: str) -> list[int]:
+    """The positions of the runs that make up the known main ``text``: whole blocks, or blocks less one element."""
+    wanted, found = {"".join(block.split()) for block in text.split("\n\n")}, []
+    runs = (position for position, size in enumerate(page.sizes) if size)
+    for block in (list(own) for _, own in groupby(runs, page.blocks.__getitem__)):
+        for inset in [None, *dict.fromkeys(page.tokens[position].element for position in block)][:_INSETS_TRIED]:
+            rest = [position for position in block if page.tokens[position].element is not inset]
+            if "".join("".join(page.tokens[position].text for position in rest).split()) in wanted:
+                found += rest
+                break
+    return found
+
+
+def article_runs(page: Page) -> list[int]:
+    """The positions of the runs inside an article element that holds most of the page's text."""
+    tags = [place for place, token in enumerate(page.tokens) if token.tag == "article" and page.is_large(token.element)]
+    return [position for position in range(tags[0], tags[-1]) if page.sizes[position]] if tags else []
+
+
+def _count(examples: Iterable[tuple[Page, Sequence[int], bool]]) -> Batches:
+    """Add up pages, each with the positions of its main runs and whether the runs between those are surely insets."""
+    counts = defaultdict(lambda: [0.0] * len(_COUNTS))
+    for page, runs, shows_insets in examples:
+        region, main = range(page.blocks[runs[0]], page.blocks[runs[-1]] + 1) if runs else (), set(runs)
+        for position, (features, block, size) in enumerate(zip(page.features, page.blocks, page.sizes)):
+            if features:
+                # The words of a run share their fate, so they are far from as many examples.
+                own, weight = counts[features], math.isqrt(size) + 1
+                own[0] += weight
+                own[1] += weight * (block in region)
+                if shows_insets and size and block in region:
+                    own[2] += weight
+                    own[3] += weight * (position not in main)
     if counts:
-        columns = [*map(list, zip(*counts)), list(counts.values())]
-        yield pa.record_batch(columns, ["zone", "kind", "is_content", "tokens"])
+        yield pa.record_batch([list(map("\n".join, counts)), *map(list, zip(*counts.values()))], ["pattern", *_COUNTS])
+
+
+def _layout_examples(batches: Batches) -> Iterator[tuple[Page, list[int], bool]]:
+    for page in (Page(layout(number)) for batch in batches for number in batch["id"].to_pylist()):
+        yield page, [position for position, token in enumerate(page.tokens) if MAIN_WORD in token.text], True
+
+
+def _own_examples(batches: Batches) -> Iterator[tuple[Page, list[int], bool]]:
+    for batch in slices(batches, "html"):
+        for page, text in zip(map(Page, batch["html"].to_pylist()), batch["main_text"].to_pylist()):
+            if (runs := article_runs(page) if text is None else known_runs(page, text)) or text == "":
+                yield page, runs, text is not None
 
 
-def fit_token_weights(pages: DataFrame, label: str | None = None, max_examples: int = MAX_EXAMPLES) -> TokenWeights:
-    """Learn from the ``html`` of at most ``max_examples`` pages, chosen by a hash of ``page_id``.
+def fit_token_weights(
+    pages: DataFrame, label: str | None = None, max_examples: int = MAX_EXAMPLES, layouts: int = LAYOUTS
+) -> TokenWeights:
+    """Learn from at most ``max_examples`` labelled pages, chosen by a hash of ``page_id``, and from drawn ``layouts``.
 
-    The column ``label`` holds a page's known main text. A page without one is labelled by its own article or main
-    element, and is passed over if neither holds most of its text. Every page teaches the weights of unmarked tokens,
-    but only a known text teaches those inside a landmark, which would otherwise be its own label.
+    The column ``label`` holds a page's known main text. A page without one is labelled by its own article element, if
+    that holds most of its text, but then says nothing about insets. A warning tells if no page has a label.
     """
     known = decodable(label) if label else F.lit(None)
     examples = pages.select("page_id", decodable("html"), known.cast("string").alias("main_text"))
-    sample = labelled_sample(examples, examples.select("page_id"), "page_id", max_examples)
-    counts = map_batches(sample, _count_tokens, _COUNT_SCHEMA).groupBy("zone", "kind")
-    chances = {}
-    for zone, kind, content, seen in counts.agg(F.expr("sum(IF(is_content, tokens, 0))"), F.sum("tokens")).collect():
-        feature = Feature(zone, kind)
-        chances[feature] = (content + _PRIOR_TOKENS * feature.prior()) / (seen + _PRIOR_TOKENS)
-    return TokenWeights(chances)
+    labelled = pin(examples.where("main_text IS NOT NULL OR html RLIKE '(?i)<article'").select("page_id"))
+    sample = labelled_sample(examples, labelled, "page_id", max_examples)
+    own = map_batches(sample, lambda batches: _count(_own_examples(batches)), _COUNT_SCHEMA)
+    drawn = map_batches(pages.sparkSession.range(layouts), lambda ids: _count(_layout_examples(ids)), _COUNT_SCHEMA)
+    counted = own.withColumn("own", F.lit(1)).union(drawn.withColumn("own", F.lit(0))).groupBy("pattern")
+    summed = counted.agg(*(F.sum(name).alias(name) for name in (*_COUNTS, "own")))
+    table = summed.orderBy(F.desc("seen"), "pattern").limit(MAX_PATTERNS).toArrow()
+    if not table["own"].to_numpy().any():
+        warnings.warn("No page is labelled, so the weights come from the drawn layouts alone.", stacklevel=2)
+
+    def fit(positive: str, seen: str) -> dict[str, float]:
+        rows = table.filter(table[seen].to_numpy() > 0)
+        patterns = [pattern.split("\n") for pattern in rows["pattern"].to_pylist()]
+        return fit_logistic(patterns, rows[positive].to_numpy(), rows[seen].to_numpy(), _RIDGE)
+
+    return TokenWeights(fit("in_region", "seen"), fit("inset", "seen_in_region"))
 
 
 def extract_main_text(pages: DataFrame, weights: TokenWeights) -> DataFrame:
     """Per row of ``pages``: ``page_id``, ``url``, the main ``text`` of the whole ``html``, and its ``n_chars``.
 
     Character references are decoded, white space in a block becomes one space, and blocks are trimmed and joined by
-    a blank line. A null page, or one without main text, gives the empty text. Pages are handled one by one, so ids
-    and URLs may be null or repeat.
+    a blank line. A null page, or one without main text, gives the empty text, and of equally good regions the first
+    counts. Pages are handled one by one, in time and memory linear in their length, so ids and URLs may be null or
+    repeat. An empty table gives no rows, and other columns are not read.
     """
 
     def extract(batches: Batches) -> Batches:
         for batch in slices(batches, "html"):
-            texts = [Page(markup).main_text(weights) for markup in batch["html"].to_pylist()]
+            texts = [main_text(Page(markup), weights) for markup in batch["html"].to_pylist()]
             yield batch.drop_columns("html").append_column("text", pa.array(texts, pa.string()))
 
     own = pages.select("page_id", "url", decodable("html"))

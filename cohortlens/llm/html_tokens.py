@@ -1,4 +1,4 @@
-"""A page as a flat list of tags and runs of text, each with what the markup around it says.
+"""A page as a flat list of tags and runs of text, each with the element that it belongs to.
 
 The scan takes linear time, and any text is a page: unclosed and stray tags are taken much as browsers take them.
 """
@@ -9,7 +9,7 @@ import html
 import re
 from collections import Counter
 from collections.abc import Iterator
-from enum import IntEnum
+from dataclasses import dataclass
 from typing import NamedTuple
 
 # Kinds of HTML elements.
@@ -21,20 +21,6 @@ BLOCKS = frozenset(
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _SELF_ENDING = frozenset("dd dt li td th tr".split())
 _RAW_ENDS = {name: re.compile(rf"</{name}\b[^>]*>?", re.I) for name in "iframe script style textarea title".split()}
-_FURNITURE = frozenset(
-    "aside audio button canvas dialog footer label menu nav noscript object select svg template video".split()
-)
-
-# Words by which pages commonly name their parts, in id, class, role and itemprop.
-_FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
-_COMMENT_NAMES = frozenset("comment comments commentlist discussion disqus replies reply respond".split())
-_FURNITURE_NAMES = frozenset(
-    """ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs consent cookie cookies
-    copyright disclaimer foot footer gdpr masthead menu modal nav navbar navigation newsletter notice pager pagination
-    popup promo recommended related share sharing side sidebar signup social sponsor sponsored subscribe topbar
-    widget""".split()
-)
-_CONTENT_NAMES = frozenset("article articlebody content entry main post story".split())
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([A-Za-z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*+)>?""", re.S
@@ -42,31 +28,20 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
-_REMARK = re.compile(r"(?<![a-z])(?:has|with|no|tag|category)[-_]\S*")
-
-
-class Landmark(IntEnum):
-    """How plainly the markup says that an element holds the main text."""
-
-    NONE = 0
-    NAMED = 1
-    MAIN = 2
-    ARTICLE = 3
+_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 
-class Context(NamedTuple):
-    """What an element and those around it say. ``doubts`` counts the forms and suspicious names among them.
-
-    ``landmarks`` has all kinds of landmark among them, and ``landmark`` is the plainest.
-    """
+@dataclass(slots=True, eq=False, repr=False)
+class Element:
+    """An element, or without a name the page itself. The words of its ``class`` include those of its role."""
 
     name: str = ""
+    parent: Element | None = None
+    id_words: tuple[str, ...] = ()
+    class_words: tuple[str, ...] = ()
+    is_hidden: bool = False
     in_link: bool = False
-    landmark: Landmark = Landmark.NONE
-    furniture: bool = False
-    doubts: int = 0
     block_depth: int = 0
-    landmarks: frozenset[Landmark] = frozenset({Landmark.NONE})
 
 
 class Token(NamedTuple):
@@ -74,7 +49,7 @@ class Token(NamedTuple):
 
     tag: str | None
     text: str
-    context: Context
+    element: Element
 
 
 def _decoded(text: str) -> str:
@@ -82,36 +57,26 @@ def _decoded(text: str) -> str:
     return html.unescape(_DECIMAL_REFERENCE.sub(r"&#\1", text))
 
 
-def _enter(outer: Context, name: str, attribute_text: str, depth: int) -> Context:
-    attributes = {key: value.strip("\"'") for key, value in _ATTRIBUTE.findall(attribute_text.lower())}
-    role, names = attributes.get("role"), set()
-    if attributes and name not in ("html", "body", "main"):
-        naming = " ".join(attributes.get(key, "") for key in ("id", "class", "itemprop"))
-        names = set(re.findall("[a-z]+", _REMARK.sub("", naming)))
-    landmark = Landmark.NAMED if name in BLOCKS and names & _CONTENT_NAMES else Landmark.NONE
-    landmark = Landmark.ARTICLE if "article" in (name, role) else Landmark.MAIN if "main" in (name, role) else landmark
-
-    invisible = _INVISIBLE.search(attributes.get("style", ""))
-    hidden = invisible or "hidden" in attributes or attributes.get("aria-hidden") == "true"
-    heads_page = (name == "header" or "header" in names) and not outer.landmark and not landmark
-    furniture = name in _FURNITURE or role in _FURNITURE_ROLES or names & _COMMENT_NAMES or hidden
-    doubtful = name == "form" or heads_page or (name != "article" and names & _FURNITURE_NAMES)
-    return Context(
-        name,
-        outer.in_link or name == "a",
-        max(outer.landmark, landmark),
-        outer.furniture or bool(furniture),
-        outer.doubts + bool(doubtful),
-        depth if name in BLOCKS else outer.block_depth,
-        outer.landmarks | {landmark} if landmark else outer.landmarks,
-    )
-
-
-def tokenize(page: str) -> Iterator[Token]:
+def _words(*names: str) -> tuple[str, ...]:
+    return tuple(word.lower() for name in names for word in _NAME_WORD.findall(name))
+
+
+def _enter(outer: Element, name: str, attribute_text: str, depth: int) -> Element:
+    element = Element(name, outer, in_link=outer.in_link or name == "a")
+    element.block_depth = depth if name in BLOCKS else outer.block_depth
+    if given := {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attribute_text)}:
+        element.id_words = _words(given.get("id", ""))
+        element.class_words = _words(*(given[key] for key in ("class", "role", "itemprop") if key in given))
+        is_invisible = _INVISIBLE.search(given.get("style", "").lower()) is not None
+        element.is_hidden = is_invisible or "hidden" in given or given.get("aria-hidden") == "true"
+    return element
+
+
+def tokenize(page: str, root: Element) -> Iterator[Token]:
     """The page's tokens in order, without comments, declarations and the insides of scripts, styles and the title."""
-    stack, is_open, position = [Context()], Counter(), 0
+    stack, is_open, position = [root], Counter(), 0
 
-    def close(name: str) -> Context:
+    def close(name: str) -> Element:
         while True:
             closed = stack.pop()
             is_open[closed.name] -= 1

@@ -92,3 +92,11 @@ def test_odd_vectors_and_ids(spark):
     alone = [(n, 0, n, True) for n in (*range(12), 23, 24)]
     expected = {*alone, (20, 2, 20, True), (21, 2, 20, False), (22, 2, 20, False), (None, 0, None, False)}
     assert (len(found), set(found)) == (len(expected), expected)
+
+
+def test_very_long_vectors(spark):
+    draw = np.random.default_rng(12)
+    first = units(draw.normal(size=8192))
+    vectors = [first, at_cosine(draw, first, 0.91), at_cosine(draw, first, 0.89)]
+    found = near_duplicate_vectors(frame(spark, enumerate(vector.tolist() for vector in vectors), VECTORS))
+    assert sorted(found.collect()) == [(0, 1, 0, True), (1, 1, 0, False), (2, 0, 2, True)]

@@ -5,13 +5,18 @@ import time
 from collections import Counter
 from html import unescape
 
+import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from cohortlens.llm.extraction import Feature, Page, TokenWeights, best_region, extract_main_text, fit_token_weights
+from cohortlens.llm import extraction
+from cohortlens.llm.extraction import TokenWeights, best_region, extract_main_text, fit_token_weights, main_text
+from cohortlens.llm.logistic import fit_logistic
+from cohortlens.llm.page_features import Page
 from tests.llm.corpus import frame, prose, with_clashing_columns
+from tests.llm.site_layouts import SITES, site_page
 from tests.support import mapping
 
 PAGES = "page_id bigint, url string, html string"
@@ -43,17 +48,31 @@ def test_the_scan_finds_the_best_of_all_regions(scores):
     assert total == sum(scores[region.start : region.stop]) == max(sum(scores[a:b]) for a in ends for b in ends)
 
 
-def test_words_score_above_zero_and_tags_below(weights):
-    assert all((weights.score(feature) < 0) == feature.kind.startswith("<") for feature in weights.chances)
-    scores = [weights.score(Feature("unmarked", kind)) for kind in ("<div>", "<p>", "link", "long")]
-    assert scores == pytest.approx([-3.25, 0, 0, 1], abs=0.05)
+def test_words_score_above_zero_and_tags_below_and_no_region_of_a_page_scores_more(weights):
+    html, text = page(6, "article")
+    tokens, scores = Page(html).tokens, weights.scores(Page(html))
+    assert all(score < 0 if token.tag else score > 0 for token, score in zip(tokens, scores))
+    regions = [slice(start, stop) for stop in range(len(scores) + 1) for start in range(stop)]
+    best = max(regions, key=lambda region: sum(scores[region]))
+    assert "\n\n".join(token.text for token in tokens[best] if token.text) == main_text(Page(html), weights) == text
+
+
+def test_inverted_weights_spoil_pages_that_have_an_article(weights):
+    inverted = TokenWeights({feature: -weight for feature, weight in weights.region.items()}, weights.inset)
+    for html, text in (page(n, "article") for n in range(100, 120)):
+        assert main_text(Page(html), weights) == text != main_text(Page(html), inverted)
+
+
+def test_logistic_weights_give_back_the_shares_that_they_were_fitted_to():
+    found = fit_logistic([["a"], ["a", "b"], ["c"]], np.array([10.0, 90, 1]), np.array([100.0, 100, 2]), ridge=1e-6)
+    assert found == pytest.approx({"a": -np.log(9), "b": 2 * np.log(9), "c": 0}, abs=1e-2)
 
 
 @pytest.mark.parametrize("labelled_by", ["markup", "text"])
 def test_learned_weights_find_the_text_of_unseen_unmarked_pages(spark, weights, labelled_by):
     if labelled_by == "text":
         known = frame(spark, [(n, None, *page(n, "div")) for n in range(40)], f"{PAGES}, gold string")
-        weights = fit_token_weights(known, label="gold")
+        weights = fit_token_weights(known, label="gold", layouts=0)
     unseen = {n: page(n, "div") for n in range(100, 160)}
     found = extract_main_text(frame(spark, [(n, None, html) for n, (html, _) in unseen.items()], PAGES), weights)
     assert mapping(found, "page_id", "text") == {n: text for n, (_, text) in unseen.items()}
@@ -100,7 +119,7 @@ def test_held_out_sample_pages_with_and_without_their_landmarks(spark, sample_ta
     ],
 )
 def test_worked_examples(weights, html, text):
-    assert Page(html).main_text(weights) == Page(html).main_text(TokenWeights()) == text
+    assert main_text(Page(html), weights) == text
 
 
 @pytest.mark.parametrize(
@@ -118,29 +137,84 @@ def test_a_small_article_does_not_hide_the_story(weights, layout):
     blocks = [words(n, 100) for n in range(20)]
     story = "".join(f"<p>{block}</p>" for block in blocks)
     html = layout.format(story=story, teaser=f"<article><p>{words(99, 12)}</p></article>")
-    assert all("\n\n".join(blocks) in Page(html).main_text(each) for each in (weights, TokenWeights()))
+    assert "\n\n".join(blocks) in main_text(Page(html), weights)
 
 
 def test_long_text_beside_a_landmark_is_kept_and_a_teaser_is_not(weights):
     first, rest = words(1, 300), words(2, 200)
-    assert Page(f"<article><p>{first}</article><div><p>{rest}</div>").main_text(weights) == f"{first}\n\n{rest}"
-    assert Page(f"<main><p>{first}</main><article><p>{words(3, 20)}</article>").main_text(weights) == first
+    assert main_text(Page(f"<article><p>{first}</article><div><p>{rest}</div>"), weights) == f"{first}\n\n{rest}"
+    assert main_text(Page(f"<main><p>{first}</main><article><p>{words(3, 20)}</article>"), weights) == first
+
+
+def test_the_sample_is_drawn_from_the_labelled_pages_and_their_absence_is_told(spark):
+    unlabelled = [(n, None, f"<p>{words(1, 200)}</p>") for n in range(500)]
+    labelled = (500, None, f'<p>Menu</p><article class="rare">{words(1, 50)}</article>')
+    assert fit_token_weights(frame(spark, [*unlabelled, labelled], PAGES), None, 1, 0).region["story rare"] > 0
+    with pytest.warns(UserWarning, match="No page is labelled"):
+        assert fit_token_weights(frame(spark, unlabelled, PAGES), layouts=0) == TokenWeights({}, {})
+
+
+def test_labels_come_from_a_known_text_or_from_an_article_that_holds_the_story():
+    known = Page("<p>Menu</p><p>One <span class=ad>Buy</span>two</p><p>Three</p>")
+    runs = extraction.known_runs(known, "One two\n\nThree")
+    assert [known.tokens[position].text for position in runs] == ["One ", "two", "Three"]
+    assert extraction.article_runs(Page(f"<p>{words(1, 200)}</p><article>Teaser</article>")) == []
+
+
+TITLE, FIRST, SECOND, OTHER = words(1, 5), words(2, 60), words(3, 70), words(4, 45)
+MENU = "<ul>" + "".join(f'<li><a href="/{n}">{words(n, 2)}</a></li>' for n in range(20)) + "</ul>"
+
+
+@pytest.mark.parametrize("titled", [True, False])
+@pytest.mark.parametrize(
+    "html",
+    [
+        '<article class="post comments-open">{first}{second}</article>',
+        '<article>{first}<section id="discussion">{second}</section></article>',
+        '<article>{first}<section id="related-work">{second}</section></article>',
+        '<article>{first}<section id="side-effects">{second}</section></article>',
+        "<main>{menu}{first}{second}</main>",
+        "<main>{first}{second}<div>{menu}</div></main>",
+        '<article>{first}{second}</article><div id="userComments"><p>{other}</p><p>{other}</p></div>',
+        '<article>{first}{second}</article><div id="comments">' + "<div><p>{other}</p></div>" * 30 + "</div>",
+        '<article>{first}<div class="adSlot">{other}</div>{second}</article>',
+        "<article>{first}{second}</article><div>{other}</div>",
+        "<div><p>{other}</p></div><article>{first}{second}</article><div><p>{other}</p></div>",
+    ],
+)
+def test_neither_a_name_nor_a_landmark_decides_alone(weights, html, titled):
+    first = f"<h1>{TITLE}</h1>" * titled + f"<p>{FIRST}</p>"
+    found = main_text(Page(html.format(first=first, second=f"<p>{SECOND}</p>", menu=MENU, other=OTHER)), weights)
+    assert found == "\n\n".join([TITLE] * titled + [FIRST, SECOND])
+
+
+@pytest.mark.parametrize("site", SITES)
+def test_layouts_that_the_fit_has_not_seen(weights, site):
+    found, wanted = Counter(), Counter()
+    for seed in range(30):
+        html, text = site_page(site, seed)
+        found.update((seed, word) for word in main_text(Page(html), weights).split())
+        wanted.update((seed, word) for word in text.split())
+    assert (found & wanted).total() > max(0.97 * found.total(), 0.99 * wanted.total())
 
 
-def test_a_landmark_does_not_teach_its_own_weights(weights):
-    assert {feature.zone for feature in weights.chances} == {"unmarked"}
-    assert Page(f"<p>{words(1, 200)}</p><article>Teaser</article>").labels(None) == []
+def test_code_comments_and_tables_stay_in_their_text(weights):
+    code = '<pre><code>x = 1 <span class="hljs-comment"># start at one</span></code></pre>'
+    assert main_text(Page(f"<article><p>{FIRST}</p>{code}</article>"), weights) == f"{FIRST}\n\nx = 1 # start at one"
+    table = "<table>" + "<tr><td>cell</td><td>12</td></tr>" * 6 + "</table>"
+    found = main_text(Page(f"<div><p>{words(5, 200)}</p>{table}<p>{SECOND}</p></div>"), weights)
+    assert found == "\n\n".join([words(5, 200), *["cell", "12"] * 6, SECOND])
 
 
 @pytest.mark.parametrize("part", ["<div>", "<b>", "</p>", "<", "<a ", '<a b="', "<!--", "<script>", "&", "<p =", "a "])
-def test_hostile_markup_takes_linear_time(part):
+def test_hostile_markup_takes_linear_time(weights, part):
     start = time.process_time()
-    Page(part * 40_000).main_text(TokenWeights())
+    main_text(Page(part * 40_000), weights)
     assert time.process_time() - start < 5
 
 
-def test_references_of_any_length_are_decoded():
-    assert Page(f"&#{'0' * 5000}65; &#{'9' * 5000};").main_text(TokenWeights()) == "A \ufffd"
+def test_references_of_any_length_are_decoded(weights):
+    assert main_text(Page(f"&#{'0' * 5000}65; &#{'9' * 5000};"), weights) == "A \ufffd"
 
 
 def test_odd_rows(spark, weights):
