@@ -64,7 +64,7 @@ def rows_with_ids(rows: DataFrame, ids: DataFrame) -> DataFrame | None:
         return rows.where(f"{name} IN ({', '.join(f'{value}L' for value in listed)})") if listed else None
     ids = pin(ids)
     in_range = rows.where(F.col(name).between(*ids.agg(F.min(name), F.max(name)).first()))
-    return sieve(in_range, [name], ids)[0].join(ids, ids.columns, "left_semi")
+    return sieve(in_range, [name], ids)[0].join(ids, ids.columns, "left_semi").select(*map(quoted, rows.columns))
 
 
 def _try_in_turn(rows: DataFrame, by: Sequence[str], recency: Sequence[str], passes: str, runs: int) -> DataFrame:

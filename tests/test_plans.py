@@ -149,7 +149,7 @@ def test_the_wide_player_rollup_is_hashed_and_not_sorted(plans_of, configure):
 
 @pytest.mark.parametrize(
     "name",
-    ["player_rollup", "player_value_scores", "team_rollup", "top_players_by_value", "linear_value_coefficients"],
+    ["player_rollup", "player_value_scores", "team_rollup", "top_players_by_value", "player_model_features"],
 )
 def test_match_rows_are_hashed_before_anything_is_sorted(plans_of, name):
     operators = re.findall(r"\b(\w+Aggregate|Sort|Exchange|FileScan)\b", plans_of(name))
