@@ -1,7 +1,7 @@
 """A page's main text as its maximum-scoring subsequence of tokens (Pasternack and Roth, 2009).
 
-Labelled pages give a weight to every feature of a token, and so its chance p of lying within the main text. A word
-scores -ln(1 - p) and a tag ln(p): words are positive, and tags cost the more the less they belong.
+Labelled pages give a weight to every feature of a token, and so its log-odds of lying within the main text. A word
+scores the positive part of those and a tag the negative part, so tags cost the more the less they belong.
 One linear scan finds the contiguous region with the highest sum. A region has no holes, so a second set of weights
 finds the adverts and forms that are set into it. No tag and no name decides anything but through its weight.
 
@@ -35,8 +35,11 @@ LAYOUTS = 2500
 # The fit takes at most so many distinct sets of features, the most frequent ones.
 MAX_PATTERNS = 200_000
 
+# How closely scores follow the positive part. A softer curve lets a long and unlikely block outweigh its tags.
+_SHARPNESS = 3
+
 # A region that scores less than one word at even odds is no text at all.
-MIN_SCORE = math.log(2)
+MIN_SCORE = math.log(2) / _SHARPNESS
 
 _RIDGE = 0.3
 # A block that is not in the known text is tried without each of its first so many elements.
@@ -45,6 +48,11 @@ _COUNTS = ("seen", "in_region", "seen_in_region", "inset")
 _COUNT_SCHEMA = "pattern string, " + ", ".join(f"{name} double" for name in _COUNTS)
 
 
+def _positive_part(odds: np.ndarray) -> np.ndarray:
+    """A smooth max(odds, 0), which is never quite zero."""
+    return np.logaddexp(0, _SHARPNESS * odds) / _SHARPNESS
+
+
 @dataclass(frozen=True)
 class TokenWeights:
     """By feature, the log-odds of lying in the main text's ``region``, and of being an ``inset`` there."""
@@ -56,7 +64,7 @@ class TokenWeights:
         """Every token's score: above zero for a run of words, and below for a tag."""
         odds = np.array([sum(map(self.region.get, features, repeat(0.0))) for features in page.features], float)
         is_tag = [bool(token.tag) for token in page.tokens]
-        return np.where(is_tag, -np.logaddexp(0, -odds), np.logaddexp(0, odds) * page.sizes).tolist()
+        return np.where(is_tag, -_positive_part(-odds), _positive_part(odds) * page.sizes).tolist()
 
     def is_inset(self, features: Features) -> bool:
         return sum(map(self.inset.get, features, repeat(0.0))) > 0

@@ -136,7 +136,8 @@ def judge_quality(docs: DataFrame, trees: BoostedTrees, min_probability: float =
 
     Words lie between ASCII white space, and a null text has none. ``base_failed`` means under 20 words, or over 30%
     of them in repeated eight-word windows. A document is kept if it passes those rules and the trees give it at
-    least ``min_probability`` of being good. Rows are judged one by one, so ids may be null or repeat.
+    least ``min_probability`` of being good. Rows are judged one by one, so ids may be null or repeat. An empty table
+    gives no rows, and other columns are not read. A long text is measured whole, in memory linear in its length.
     """
 
     def judge(batches: Batches) -> Batches:

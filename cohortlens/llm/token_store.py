@@ -98,6 +98,7 @@ def write_token_store(
 
     A null text counts as empty. Every row is stored, also a repeated one; null ids come first, and rows of one id
     are ordered by a hash of their text. No documents give an empty store. The text is shuffled once, by range.
+    Other columns are not read. A text that is longer than a shard is encoded whole, and only makes its shard larger.
     """
     spark, tokenizer = docs.sparkSession, share_tokenizer(docs.sparkSession, tokenizer_path)
 

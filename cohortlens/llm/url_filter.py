@@ -131,7 +131,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     ``rules`` has ``host``, ``path`` and ``verdict``. A rule fits its host and all subdomains, where the path starts
     with its own. The longest rule wins, then the one with the longer host; of equal rules, the one that blocks.
     A null path fits all paths, and rules without host or verdict are ignored. Where none fits, ``rule`` is null and
-    the verdict is ``default``.
+    the verdict is ``default``. An empty table gives no rows, and other columns are not read. A long URL is compared
+    whole, and costs its length in each sort.
     """
     if default not in VERDICTS:
         raise ValueError(f"default must be one of {', '.join(VERDICTS)}.")

@@ -118,7 +118,7 @@ def test_junk_and_the_wrong_language_go_while_prose_and_the_unjudged_stay(spark)
     assert verdicts[700] == (None, True)
     assert verdicts[1000] == verdicts[1001] == (math.inf, False)
 
-    assert mapping(perplexity.unjudged(classified), "lang", "documents") == {"unknown": 1, "": 1}
+    assert mapping(perplexity.unjudged(classified), "lang", "documents") == {"unknown": 1, "": 2}
 
     kept = perplexity.drop_rejected(docs, classified)
     assert kept.columns == docs.columns

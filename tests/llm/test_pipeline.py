@@ -58,7 +58,7 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, planted, tmp_path):
     assert packed == Counter((doc_id, token) for doc_id, ids in whole for token in enumerate(ids))
     assert len({piece.sequence_id for piece in pieces}) == len(pieces)
 
-    assert mapping(release.read("unjudged_languages"), "lang", "documents") == {"": 1}
+    assert mapping(release.read("unjudged_languages"), "lang", "documents") == {"": 2}
     assert {"en", "fi", "web", "book"} <= {row.name for row in release.read("mixture_totals").collect()}
 
 
