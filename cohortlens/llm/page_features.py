@@ -12,7 +12,7 @@ from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import cache
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 from cohortlens.llm.html_tokens import BLOCKS, Element, Token, tokenize
 
@@ -157,6 +157,9 @@ class Page:
                 f"group links {link_share} words {_magnitude(self._linked[group])}",
             )
 
+        # A story can go on in a nameless box right after its core. A notice can stand there too, but is shorter.
+        siblings = [element for element in self._elements if element.parent is core.parent]
+        sequels = [after for one, after in pairwise(siblings) if one is core and not after.id_words + after.class_words]
         for token, block, size in zip(self.tokens, self.blocks, self.sizes):
             if not token.tag and not size:
                 yield ()
@@ -165,6 +168,7 @@ class Page:
             flanks = f"{others[0] < block:d}{block < others[-1]:d}"
             if words[block]:
                 length, link_share = _magnitude(words[block]), _share(links[block], words[block])
-                yield (*of_place(token.element), "text", f"words {length}", f"links {link_share} {flanks}")
+                role = "sequel" if containers[token.element] in sequels else "text"
+                yield (*of_place(token.element), "text", f"{role} words {length}", f"links {link_share} {flanks}")
             else:
                 yield (*of_place(token.element), f"markup {flanks}")
