@@ -42,6 +42,8 @@ _SHARPNESS = 3
 MIN_SCORE = math.log(2) / _SHARPNESS
 
 _RIDGE = 0.3
+# The caller's pages together count twice as much as the drawn ones, but none for more than so many of those.
+_MAX_EMPHASIS = 25
 # A block that is not in the known text is tried without each of its first so many elements.
 _INSETS_TRIED = 16
 _COUNTS = ("seen", "in_region", "seen_in_region", "inset")
@@ -106,8 +108,10 @@ def known_runs(page: Page, text: str) -> list[int]:
 
 
 def article_runs(page: Page) -> list[int]:
-    """The positions of the runs inside an article element that holds most of the page's text."""
-    tags = [place for place, token in enumerate(page.tokens) if token.tag == "article" and page.is_large(token.element)]
+    """The positions of the runs in an article element that holds most of the text, or is alone and has a title."""
+    articles = dict.fromkeys(token.element for token in page.tokens if token.tag == token.element.name == "article")
+    chosen = {each for each in articles if page.is_large(each) or (len(articles) == 1 and page.is_titled(each))}
+    tags = [place for place, token in enumerate(page.tokens) if token.tag == "article" and token.element in chosen]
     return [position for position in range(tags[0], tags[-1]) if page.sizes[position]] if tags else []
 
 
@@ -147,7 +151,7 @@ def fit_token_weights(
     """Learn from at most ``max_examples`` labelled pages, chosen by a hash of ``page_id``, and from drawn ``layouts``.
 
     The column ``label`` holds a page's known main text. A page without one is labelled by its own article element, if
-    that holds most of its text, but then says nothing about insets. A warning tells if no page has a label.
+    that plainly holds its story, but then says nothing about insets. A warning tells if no page has a label.
     """
     known = decodable(label) if label else F.lit(None)
     examples = pages.select("page_id", decodable("html"), known.cast("string").alias("main_text"))
@@ -155,7 +159,9 @@ def fit_token_weights(
     sample = labelled_sample(examples, labelled, "page_id", max_examples)
     own = map_batches(sample, lambda batches: _count(_own_examples(batches)), _COUNT_SCHEMA)
     drawn = map_batches(pages.sparkSession.range(layouts), lambda ids: _count(_layout_examples(ids)), _COUNT_SCHEMA)
-    counted = own.withColumn("own", F.lit(1)).union(drawn.withColumn("own", F.lit(0))).groupBy("pattern")
+    emphasis = min(max(2 * layouts / max(min(labelled.count(), max_examples), 1), 1), _MAX_EMPHASIS)
+    own = own.withColumns({**{name: F.col(name) * round(emphasis) for name in _COUNTS}, "own": F.lit(1)})
+    counted = own.union(drawn.withColumn("own", F.lit(0))).groupBy("pattern")
     summed = counted.agg(*(F.sum(name).alias(name) for name in (*_COUNTS, "own")))
     table = summed.orderBy(F.desc("seen"), "pattern").limit(MAX_PATTERNS).toArrow()
     if not table["own"].to_numpy().any():

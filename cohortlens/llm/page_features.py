@@ -89,7 +89,8 @@ class Page:
         """Whether an element has over half of the page's words outside links."""
         return 2 * self._plain[element] > self._plain[self._root]
 
-    def _is_titled(self, element: Element) -> bool:
+    def is_titled(self, element: Element) -> bool:
+        """Whether an element has a first-level heading and further words."""
         return 0 < self._titles[element] < self._plain[element]
 
     def _divides(self, element: Element) -> bool:
@@ -97,23 +98,25 @@ class Page:
         return element in self._has_blocks if element.name == "td" else element.name in _CONTAINERS
 
     def _standing(self, element: Element) -> str:
+        """An element holds the story if it has two of these: most of the words, a title, and the lead."""
         if element.name not in BLOCKS and element not in self._has_blocks:
             return "inline"
-        if (self.is_large(element) or self._is_titled(element)) and (element in self._has_lead or not self._has_lead):
+        is_large, is_titled = self.is_large(element), self.is_titled(element)
+        if is_large + is_titled + (element in self._has_lead or not self._has_lead) >= 2:
             return "story"
-        return "large" if self.is_large(element) else "part"
+        return "titled" if is_titled else "large" if is_large else "part"
 
     def _marks(self, element: Element, standing: str) -> list[str]:
         """An element's own features. The id of an anchor is a title, of which the first and the last word count."""
         tag, kind = f"<{element.name}>", "part" if standing == "large" else standing
         if element.name in ("html", "body"):
             return []
-        marks = [f"{tag} {kind}", *["large"] * (standing == "large")] if self._divides(element) else [tag]
+        marks = [tag, f"{tag} {kind}"] if self._divides(element) else [tag]
         marks += ["hidden"] * element.is_hidden
-        if standing == "story" and self._is_titled(element):
+        if standing == "story" and self.is_titled(element):
             # Whatever holds the whole story is named after the page, as in "has-sidebar", and not after a part of it.
             return marks
-        ids = element.id_words
+        ids, kind = element.id_words, "part" if standing == "titled" else kind
         if element.name in _ANCHORED:
             return marks + _named("anchor", ids[:1]) + _named("anchor on", ids[-1:]) + _named(kind, element.class_words)
         return marks + _named(kind, ids + element.class_words)
@@ -121,7 +124,7 @@ class Page:
     def _features(self) -> Iterator[Features]:
         root, standings = self._root, {element: self._standing(element) for element in self._elements}
         stories = [element for element in self._elements if standings[element] == "story" and self._divides(element)]
-        core = max(reversed([root, *stories]), key=self._is_titled)
+        core = max(reversed([root, *stories]), key=self.is_titled)
         marks, containers, groups, depths = {root: ()}, {root: root}, {root: None}, {core: 0}
         for element in self._elements:
             parent, divides = element.parent, self._divides(element)
@@ -141,18 +144,20 @@ class Page:
                 prose[containers[token.element]] += size
                 prose_blocks[containers[token.element]].append(block)
 
-        prominent = {*stories, *(element for element in self._elements if standings[element] == "large")}
+        prominent = [element for element in self._elements if standings[element] in ("story", "titled", "large")]
         their_tags = sorted({f"<{element.name}>" for element in prominent if self._divides(element)})[:_MAX_MARKS]
-        kind_of_core = f"{'titled' if self._is_titled(core) else 'untitled'} {'page' if core is root else 'core'}"
+        kind_of_core = f"{'titled' if self.is_titled(core) else 'untitled'} {'page' if core is root else 'core'}"
 
         @cache
         def of_place(element: Element) -> Features:
-            group, held = groups[element] or containers[element], prose[containers[element]]
+            container, around = containers[element], "".join(marks[element])
+            group, held = groups[element] or container, prose[container]
             link_share = _share(self._linked[group], self._linked[group] + self._plain[group])
             return (
                 *marks[element],
-                *(f"beside {tag}" for tag in their_tags if {f"{tag} story", f"{tag} part"}.isdisjoint(marks[element])),
+                *(f"beside {tag}" for tag in their_tags if tag not in around),
                 f"{kind_of_core} depth {depths.get(element)}",
+                f"directly in <{container.name}>{' titled' * self.is_titled(container)}",
                 f"container share {_share(held, self._plain[root])} words {_magnitude(held)}",
                 f"group links {link_share} words {_magnitude(self._linked[group])}",
             )

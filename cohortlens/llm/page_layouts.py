@@ -55,7 +55,7 @@ class _Draw(random.Random):
     def __init__(self, seed: int):
         super().__init__(seed)
         self._is_tiny = self.chance(0.25)
-        self._longest = 3 if self._is_tiny else self.choice([12, 40, 40, 80, 80, 150, 400])
+        self._longest = 3 if self._is_tiny else self.choice([6, 12, 20, 40, 40, 80, 80, 150, 400])
 
     def chance(self, probability: float) -> bool:
         return self.random() < probability
@@ -97,7 +97,7 @@ class _Draw(random.Random):
             case "form":
                 field = self.element(self.choice(["label", "button", "select"]), self.words(1, 3))
                 return self.remark(25) * self.chance(0.5) + "<input>" + field
-        return self.heading() + self.remark(self.choice([4, 12, 30, 70])) + self.links(6) * self.chance(0.2)
+        return self.heading() + self.remark(self.choice([4, 12, 30, 70, 100])) + self.links(6) * self.chance(0.2)
 
     def furniture(self, kinds: str, marked: float) -> str:
         """A part that is no main text. With the chance ``marked``, its element or its name says what it is."""
@@ -158,6 +158,8 @@ class _Draw(random.Random):
 
     def story_stretch(self) -> str:
         first = self.story_block()
+        if self.chance(0.3):
+            return self.story_paragraph() + first
         return first + self.several(lambda: self.several(self.interruption, 0, 2) + self.story_block(), 0, 3)
 
     def story(self, has_element: bool) -> str:
@@ -179,6 +181,11 @@ class _Draw(random.Random):
         lines = [self.words(1, self.choice([3, self._longest]), MAIN_WORD) for _ in range(self.choice([1, 1, 2, 3]))]
         return self.choice(["{}", "<p>{}</p>"]).format("".join(line + "<br>" * self.randint(1, 2) for line in lines))
 
+    def brief(self) -> str:
+        """A title and a few lines, which the small print of their page may well outweigh."""
+        lines = self.several(lambda: self.element("p", self.words(1, 11, MAIN_WORD)), 1, 3)
+        return self.element("h1", self.words(1, 10, MAIN_WORD)) + lines
+
     def teaser(self) -> str:
         return self.element(self.choice(["article", "div"]), self.heading() + self.remark(min(self._longest // 3, 25)))
 
@@ -195,6 +202,8 @@ class _Draw(random.Random):
             return self.wrapped(self.several(lambda: self.furniture(kinds, marked), 0, busy))
 
         text = self.note() if is_note else self.story(bool(holder))
+        if holder and self.chance(0.12):
+            text, marked, busy = self.brief(), 1, self.choice([1, 2])
         if holder:
             names = [self.choice(_STORY_NAMES)] * self.chance(0.4) + [self.choice(_REMARKS)] * self.chance(0.3)
             text = self.element(holder, text, " ".join(names))

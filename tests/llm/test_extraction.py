@@ -198,6 +198,12 @@ def test_layouts_that_the_fit_has_not_seen(weights, site):
     assert (found & wanted).total() > max(0.97 * found.total(), 0.99 * wanted.total())
 
 
+def test_a_brief_article_is_whole_although_its_footer_is_longer(weights):
+    lines = [words(7, 8), words(8, 3)]
+    html = f"<nav>{MENU}</nav><article><h1>{TITLE}</h1><p>{'<p>'.join(lines)}</article><footer>{OTHER}</footer>"
+    assert main_text(Page(html), weights) == "\n\n".join([TITLE, *lines])
+
+
 def test_code_comments_and_tables_stay_in_their_text(weights):
     code = '<pre><code>x = 1 <span class="hljs-comment"># start at one</span></code></pre>'
     assert main_text(Page(f"<article><p>{FIRST}</p>{code}</article>"), weights) == f"{FIRST}\n\nx = 1 # start at one"
