@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.execution import pin
+from cohortlens.execution import broadcast_if_small, pin
 from cohortlens.functions.literals import quoted
 from cohortlens.operators.ranking import top_k_per_group
 from cohortlens.operators.reshape import union_all
@@ -98,6 +98,9 @@ def latest_passing(
     index = log.select(F.struct(*by).alias("_key"), *recency)
     found, waiting, tried, reach = [], None, 0, 1
     while tried <= 1 or not waiting.isEmpty():
+        if tried == _RUN:
+            # Few keys get this far, and the later steps need not rank the history of all the others.
+            index = pin(index.join(broadcast_if_small(waiting), "_key", "left_semi"))
         candidates = top_k_per_group(index, ["_key"], [F.desc(name) for name in recency], reach, "_place")
         if tried:
             candidates = candidates.where(f"_place > {tried}").join(waiting, "_key", "left_semi")
