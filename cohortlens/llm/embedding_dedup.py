@@ -6,7 +6,7 @@ gain in links and a spanning forest. Large groups of copies are dealt with in th
 - Equal vectors become one, with a weight.
 - Vectors within half the linking angle of one pivot are all linked, so they form a clique and are never compared.
   Pivots come from a bounded sample, which finds every such group that holds a noticeable share of the rows.
-- A crowded leaf is cut into stripes of bounded size, and every two stripes meet in a tile of their own.
+- A crowded branch is cut into stripes of bounded size, and every two stripes meet in a tile of their own.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from cohortlens.execution import broadcast_if_small, pin, spread
 from cohortlens.llm.batches import Batches, map_batches
 from cohortlens.llm.components import connected_components, spanning_forest
-from cohortlens.llm.projection_forest import Forest, ForestSettings
+from cohortlens.llm.projection_forest import ROUTED_AT_ONCE, Forest, ForestSettings
 from cohortlens.llm.rows import bounded_sample
 from cohortlens.operators.reshape import union_all
 from cohortlens.operators.rollup import join_summary, summarise
@@ -31,14 +31,13 @@ from cohortlens.operators.rollup import join_summary, summarise
 # Pivots and the depth of the trees are chosen from so many vectors. They decide the cost, and never the recall.
 SAMPLE_SIZE = 2048
 
-# Every tree shuffles all vectors. A pass of so many trees is pinned before the next, so its shuffle files can go.
-TREES_PER_PASS = 8
+# Every trunk shuffles all vectors. A pass of so many trunks is pinned before the next, so its shuffle files can go.
+TRUNKS_PER_PASS = 4
 
 _MIN_SAMPLED_CLIQUE = 4
 _NO_CLIQUE = -1
-_LEAF = ["dimensions", "leaf"]
-_ROUTED_AT_ONCE = 2048
-_COMPARED_AT_ONCE = 512
+_BRANCH = ["dimensions", "branch"]
+_BLOCK_ROWS, _BLOCK_COLUMNS = 512, 4096
 _GAIN_SCHEMA = "node bigint, root bigint, gained bigint"
 _COMPARABLE = "forall(embedding, x -> abs(x) < double('inf')) AND exists(embedding, x -> x != 0)"
 
@@ -51,7 +50,7 @@ def _units(embeddings: pa.Array) -> np.ndarray:
 
 
 def _by_dimensions(
-    batches: Iterable[pa.RecordBatch], size: int = _ROUTED_AT_ONCE
+    batches: Iterable[pa.RecordBatch], size: int = ROUTED_AT_ONCE
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     """At most ``size`` rows at a time whose vectors have one length, with their unit vectors."""
     for batch in (whole[start : start + size] for whole in batches for start in range(0, len(whole), size)):
@@ -105,63 +104,80 @@ def _with_cliques(distinct: DataFrame, threshold: float, sample: list[np.ndarray
     return map_batches(distinct, assign, schema).withColumn("dimensions", F.size("embedding"))
 
 
-def _in_leaves(points: DataFrame, forest: Forest, trees: Iterable[int], columns: list[str]) -> DataFrame:
-    """Each vector's ``columns``, once for every ``leaf`` that it reaches in these trees."""
+def _in_branches(points: DataFrame, forest: Forest, trunks: Iterable[int], columns: list[str]) -> DataFrame:
+    """Each vector's ``columns``, once for every ``branch`` that it reaches in these trunks."""
 
     def route(batches: Batches) -> Batches:
         for rows, units in _by_dimensions(batches):
-            for tree in trees:
-                positions, leaves = forest.route(units, tree)
-                yield rows.select(columns).take(positions).append_column("leaf", pa.array(leaves))
+            for trunk in trunks:
+                positions, branches = forest.branches(units, trunk)
+                yield rows.select(columns).take(positions).append_column("branch", pa.array(branches))
 
-    return map_batches(points, route, points.selectExpr(*columns, "bigint(NULL) AS leaf").schema)
+    return map_batches(points, route, points.selectExpr(*columns, "bigint(NULL) AS branch").schema)
 
 
-def _tiles(points: DataFrame, forest: Forest, trees: Iterable[int], leaf_size: int) -> DataFrame:
-    """Each vector in each of its leaves, with its ``stripe``, once per tile of stripes ``low`` and ``high``.
+def _tiles(points: DataFrame, forest: Forest, trunks: Iterable[int], branch_size: int) -> DataFrame:
+    """Each vector in each of its branches, with its ``stripe``, once per tile of stripes ``low`` and ``high``.
 
-    An ordinary leaf is one stripe. In a crowded one every clique has stripes of its own, which need not meet.
+    An ordinary branch is one stripe. In a crowded one every clique has stripes of its own, which need not meet.
     """
-    leaf, stripes = Window.partitionBy(*_LEAF), F.ceil(F.col("count") / leaf_size)
-    sizes = _in_leaves(points, forest, trees, ["dimensions", "clique"]).groupBy(*_LEAF, "clique").count()
+    branch, stripes = Window.partitionBy(*_BRANCH), F.ceil(F.col("count") / branch_size)
+    sizes = _in_branches(points, forest, trunks, ["dimensions", "clique"]).groupBy(*_BRANCH, "clique").count()
     layout = sizes.select(
-        *_LEAF,
+        *_BRANCH,
         "clique",
-        F.sum("count").over(leaf).alias("rows"),
+        F.sum("count").over(branch).alias("rows"),
         stripes.alias("stripes"),
-        (F.sum(stripes).over(leaf.orderBy("clique")) - stripes).alias("earlier"),
-        F.sum(stripes).over(leaf).alias("all_stripes"),
+        (F.sum(stripes).over(branch.orderBy("clique")) - stripes).alias("earlier"),
+        F.sum(stripes).over(branch).alias("all_stripes"),
     )
-    crowded = broadcast_if_small(pin(layout.where(F.col("rows") > 2 * leaf_size)))
+    crowded = broadcast_if_small(pin(layout.where(F.col("rows") > 2 * branch_size)))
     return (
-        _in_leaves(points, forest, trees, points.columns)
-        .join(crowded, [*_LEAF, "clique"], "left")
+        _in_branches(points, forest, trunks, points.columns)
+        .join(crowded, [*_BRANCH, "clique"], "left")
         .withColumn("skipped", F.expr(f"IF(clique = {_NO_CLIQUE}, 0, stripes)"))
         .fillna({"stripes": 1, "earlier": 0, "all_stripes": 1, "skipped": 0})
         .where("all_stripes > skipped")
         .withColumn("stripe", F.expr("earlier + pmod(xxhash64(node), stripes)"))
         .withColumn("other", F.expr("explode(sequence(0, all_stripes - skipped - 1))"))
         .withColumn("other", F.expr("IF(other < earlier, other, other + skipped)"))
-        .selectExpr(*points.columns, "leaf", "stripe", "least(stripe, other) AS low", "greatest(stripe, other) AS high")
+        .withColumns({"low": F.least("stripe", "other"), "high": F.greatest("stripe", "other")})
+        .select(*points.columns, "branch", "stripe", "low", "high")
     )
 
 
+def _blocks(
+    lower: np.ndarray, upper: np.ndarray, clique: np.ndarray, one_stripe: bool
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Bounded blocks that cover a leaf's pairs, but for most of those inside a clique. Positions ascend by clique."""
+    for start in range(0, len(lower), _BLOCK_ROWS):
+        some, others = lower[start : start + _BLOCK_ROWS], upper[start if one_stripe else 0 :]
+        if clique[some[0]] == clique[some[-1]] != _NO_CLIQUE:
+            others = others[clique[others] != clique[some[0]]]
+        for column in range(0, len(others), _BLOCK_COLUMNS):
+            yield some, others[column : column + _BLOCK_COLUMNS]
+
+
 def _compare_tile(tile: pa.Table, forest: Forest, threshold: float) -> pa.Table:
+    """Grow the crowns over a tile's vectors, and give each its gain in links and its root from all their leaves."""
+    tile = tile.sort_by("clique")
     node, weight, clique, stripe = (tile[name].to_numpy() for name in ("node", "weight", "clique", "stripe"))
-    leaf, low, high = (tile[name][0].as_py() for name in ("leaf", "low", "high"))
-    units = _units(tile["embedding"].combine_chunks())
-    lower, upper = np.flatnonzero(stripe == low), np.flatnonzero(stripe == high)
+    branch, low, high = (tile[name][0].as_py() for name in ("branch", "low", "high"))
+    units = np.concatenate([part for _, part in _by_dimensions(tile.to_batches())])
     gained, roots = np.zeros(len(tile), np.int64), np.arange(len(tile))
-    for start in range(0, len(lower), _COMPARED_AT_ONCE):
-        some, others = lower[start : start + _COMPARED_AT_ONCE], upper[start if low == high else 0 :]
-        left, right = np.divmod(np.flatnonzero(units[some] @ units[others].T >= threshold), max(len(others), 1))
-        left, right = some[left], others[right]
-        wanted = ((left < right) | (low != high)) & ((clique[left] != clique[right]) | (clique[left] == _NO_CLIQUE))
-        pairs = forest.meet_first_in(leaf, units, np.stack([left[wanted], right[wanted]]))
-        np.add.at(gained, pairs, weight[pairs[::-1]])
-        merged, into = spanning_forest(*roots[pairs])
-        roots[merged] = into
-        roots = roots[roots]
+    for leaf, members in forest.leaves_of(branch, units):
+        lower, upper = members[stripe[members] == low], members[stripe[members] == high]
+        for some, others in _blocks(lower, upper, clique, low == high):
+            left, right = np.divmod(np.flatnonzero(units[some] @ units[others].T >= threshold), len(others))
+            left, right = some[left], others[right]
+            apart = (clique[left] != clique[right]) | (clique[left] == _NO_CLIQUE)
+            wanted = apart & ((left < right) | (low != high))
+            pairs = forest.meet_first_in(leaf, units, np.stack([left[wanted], right[wanted]]))
+            if pairs.size:
+                np.add.at(gained, pairs, weight[pairs[::-1]])
+                merged, into = spanning_forest(*roots[pairs])
+                roots[merged] = into
+                roots = roots[roots]
     return pa.table({"node": node, "root": node[roots], "gained": gained}).filter(gained > 0)
 
 
@@ -185,7 +201,7 @@ def near_duplicate_vectors(
     empty or zero, or hold a null or non-finite number, link with nothing; nor do vectors of different lengths.
     Rows that share an id count as one, with the least of their vectors. Rows without an id become one row that has
     no links and no component, and is not kept. An empty table gives no rows, and other columns are not read. Vectors
-    may have any length; a task holds a few thousand of them, and as many random directions.
+    may have any length; a task holds two branches of them at most, and two thousand random directions.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1.")
@@ -194,14 +210,15 @@ def near_duplicate_vectors(
     distinct = pin(summarise(named.dropna(), ["embedding"], {"node": "min(vec_id)", "weight": "count(*)"}))
     sample = _sampled_units(distinct, sample_size)
     points = pin(_with_cliques(spread(distinct), threshold, sample))
-    forest = Forest.sized_for(points.count(), threshold, settings, _unlinked_cosines(sample, threshold))
+    rows, dimensions = points.selectExpr("count(*)", "coalesce(max(dimensions), 1)").first()
+    forest = Forest.sized_for(rows, threshold, settings, _unlinked_cosines(sample, threshold), dimensions)
 
     def compare(tile: pa.Table) -> pa.Table:
         return _compare_tile(tile, forest, threshold)
 
     passes = [_clique_gains(points)]
-    for trees in batched(range(forest.trees), TREES_PER_PASS):
-        tiles = _tiles(points, forest, trees, settings.leaf_size).groupBy(*_LEAF, "low", "high")
+    for trunks in batched(range(forest.trunks), TRUNKS_PER_PASS):
+        tiles = _tiles(points, forest, trunks, settings.branch_size(dimensions)).groupBy(*_BRANCH, "low", "high")
         passes.append(pin(tiles.applyInArrow(compare, _GAIN_SCHEMA)))
     gains = union_all(passes)
     roots = connected_components(gains.where("node != root"))

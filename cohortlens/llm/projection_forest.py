@@ -4,18 +4,27 @@ Every node splits its unit vectors by a random hyperplane of its own through the
 go to both children. Planes follow from the seed and the node's number, so trees are never stored, and the chance
 that a pair meets in a leaf depends on its angle alone, whatever the other vectors are like. Projections are sums of
 whole numbers, so every machine sends a vector to the same leaves.
+
+Several trees share their top levels, a *trunk*, and differ in their *crowns* below it. A node at the end of a trunk
+is a *branch*. Vectors are shuffled once per trunk, and the task that receives a branch grows all its crowns.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 from statistics import NormalDist
 
 import numpy as np
 
+ROUTED_AT_ONCE = 2048
+
+# Shuffling a vector is weighed like comparing it in so many leaves.
+_SHUFFLE_COST = 4
+
+_MAX_CROWNS = 32
 _DIRECTION_BITS = 11
 _TREE_SHIFT = 48
 _GRID = 2.0**16
@@ -26,18 +35,24 @@ _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 class ForestSettings:
     """The mean rows of a leaf, and the chance of finding a pair that lies right at the threshold.
 
-    ``spill`` is the overlap on each side of a plane, in standard deviations of a projection.
+    ``spill`` is the overlap on each side of a plane, in standard deviations of a projection. ``branch_bytes`` is the
+    size of a branch in double precision. Larger branches need fewer shuffles, and a task holds up to two of them.
     """
 
     leaf_size: int = 2048
     recall: float = 0.999
     spill: float = 0.1
     seed: int = 42
+    branch_bytes: int = 64 * 2**20
 
     def __post_init__(self) -> None:
         if self.leaf_size < 1 or not 0 < self.recall < 1 or not 0 <= self.spill <= 0.5:
             raise ValueError("leaf_size must be positive, recall between 0 and 1, and spill from 0 to 0.5.")
 
+    def branch_size(self, dimensions: int) -> int:
+        """The rows of a branch, each a vector and eight numbers that go with it, and no fewer than those of a leaf."""
+        return max(self.leaf_size, self.branch_bytes // (8 * (dimensions + 8)))
+
 
 @lru_cache(maxsize=2)
 def _directions(seed: int, dimensions: int) -> np.ndarray:
@@ -53,39 +68,76 @@ def _both_below(cosine: float, limit: float) -> float:
 
 @dataclass(frozen=True)
 class Forest:
-    trees: int
+    trunks: int
+    crowns: int
+    trunk_depth: int
     depth: int
     spill: float
     seed: int
 
+    @property
+    def trees(self) -> int:
+        return self.trunks * self.crowns
+
     @classmethod
-    def sized_for(cls, rows: int, threshold: float, settings: ForestSettings, cosines: Sequence[float] = ()) -> Forest:
+    def sized_for(
+        cls, rows: int, threshold: float, settings: ForestSettings, cosines: Sequence[float] = (), dimensions: int = 1
+    ) -> Forest:
         """The forest that reaches the wanted recall with the least work, given ``cosines`` of some unlinked pairs.
 
         Deeper trees have smaller leaves, but part more pairs, so more of them are needed. Vectors that all point
         roughly one way, as those of most models do, part slowly and so get deeper trees than evenly spread ones.
+        A trunk ends as soon as its nodes are no larger than a branch.
         """
-        depths, child_share = np.arange(1, _TREE_SHIFT), NormalDist().cdf(settings.spill)
-        meeting = (1 - 2 * _both_below(-threshold, -settings.spill)) ** depths
-        trees = np.ceil(math.log(1 - settings.recall) / np.log1p(-np.minimum(meeting, settings.recall)))
+        depths, crowns = np.arange(1, _TREE_SHIFT), np.arange(1, _MAX_CROWNS + 1)[:, None]
+        child_share = NormalDist().cdf(settings.spill)
         typical, pairs = np.unique(np.round(cosines if len(cosines) else [0.0], 2), return_counts=True)
         following = np.array([_both_below(cosine, settings.spill) / child_share for cosine in typical.tolist()])
-        leaf_rows = rows * np.average(following ** depths[:, None], axis=1, weights=pairs)
-        best = np.argmin(trees * (2 * child_share) ** depths * np.maximum(leaf_rows, settings.leaf_size))
-        return cls(int(trees[best]), int(depths[best]), settings.spill, settings.seed)
+        node_rows = rows * np.average(following ** depths[:, None], axis=1, weights=pairs)
+        trunk_depths = np.minimum(depths, 1 + np.count_nonzero(node_rows > settings.branch_size(dimensions)))
+
+        staying = 1 - 2 * _both_below(-threshold, -settings.spill)
+        meeting = staying**trunk_depths * (1 - (1 - staying ** (depths - trunk_depths)) ** crowns)
+        trunks = np.ceil(math.log(1 - settings.recall) / np.log1p(-np.minimum(meeting, settings.recall)))
+        shuffling = (2 * child_share) ** trunk_depths * _SHUFFLE_COST * settings.leaf_size
+        comparing = (2 * child_share) ** depths * crowns * np.maximum(node_rows, settings.leaf_size)
+        best = np.argmin(trunks * (shuffling + comparing))
+        shape = (int(choices.flat[best]) for choices in np.broadcast_arrays(trunks, crowns, trunk_depths, depths))
+        return cls(*shape, settings.spill, settings.seed)
+
+    def _descend(self, units: np.ndarray, tree: int, node: int, depth: int) -> tuple[np.ndarray, np.ndarray]:
+        """Send unit vectors from one node of a tree down to ``depth``. Node 1 is the root, and n has 2n and 2n + 1."""
+        directions, reached = _directions(self.seed, units.shape[1]), [np.empty((2, 0), np.int64)]
+        for start in range(0, len(units), ROUTED_AT_ONCE):
+            points = np.rint(_GRID * units[start : start + ROUTED_AT_ONCE])
+            rows, nodes = np.arange(len(points)), np.full(len(points), node, np.int64)
+            for level in range(node.bit_length() - 1, depth):
+                owner = tree - tree % self.crowns if level < self.trunk_depth else tree
+                mixed = (nodes | owner << _TREE_SHIFT).view(np.uint64) * _GOLDEN_RATIO
+                planes = ((mixed ^ mixed >> 32) * _GOLDEN_RATIO) >> (64 - _DIRECTION_BITS)
+                side = np.einsum("ij,ij->i", points[rows], directions[planes]) / _GRID**2
+                left, right = side <= self.spill, side > -self.spill
+                rows = np.concatenate([rows[left], rows[right]])
+                nodes = np.concatenate([2 * nodes[left], 2 * nodes[right] + 1])
+            reached.append(np.stack([start + rows, nodes | tree << _TREE_SHIFT]))
+        return tuple(np.hstack(reached))
 
     def route(self, units: np.ndarray, tree: int) -> tuple[np.ndarray, np.ndarray]:
         """The positions of unit vectors, once for each leaf of the tree that they reach, and those leaves."""
-        directions, points = _directions(self.seed, units.shape[1]), np.rint(_GRID * units)
-        rows, nodes = np.arange(len(units)), np.ones(len(units), np.int64)
-        for _ in range(self.depth):
-            mixed = (nodes | tree << _TREE_SHIFT).view(np.uint64) * _GOLDEN_RATIO
-            planes = ((mixed ^ mixed >> 32) * _GOLDEN_RATIO) >> (64 - _DIRECTION_BITS)
-            side = np.einsum("ij,ij->i", points[rows], directions[planes]) / _GRID**2
-            left, right = side <= self.spill, side > -self.spill
-            rows = np.concatenate([rows[left], rows[right]])
-            nodes = np.concatenate([2 * nodes[left], 2 * nodes[right] + 1])
-        return rows, nodes | tree << _TREE_SHIFT
+        return self._descend(units, tree, 1, self.depth)
+
+    def branches(self, units: np.ndarray, trunk: int) -> tuple[np.ndarray, np.ndarray]:
+        """The positions of unit vectors, once for each branch of the trunk that they reach, and those branches."""
+        return self._descend(units, trunk * self.crowns, 1, self.trunk_depth)
+
+    def leaves_of(self, branch: int, units: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Each leaf in the crowns of a branch, with the ascending positions of the branch's vectors that reach it."""
+        first_tree, node = divmod(branch, 1 << _TREE_SHIFT)
+        for tree in range(first_tree, first_tree + self.crowns):
+            rows, leaves = self._descend(units, tree, node, self.depth)
+            order = np.lexsort((rows, leaves))
+            distinct, starts = np.unique(leaves[order], return_index=True)
+            yield from zip(distinct.tolist(), np.split(rows[order], starts[1:]))
 
     def meet_first_in(self, leaf: int, units: np.ndarray, pairs: np.ndarray) -> np.ndarray:
         """Those pairs of positions, given as two rows, that share no earlier leaf. Few outlast the first trees."""

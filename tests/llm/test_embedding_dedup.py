@@ -37,11 +37,14 @@ def crowd():
     return draw.permutation(np.vstack([loners, chain, *partners, *groups, np.tile(chain[5], (200, 1))]))
 
 
-@pytest.mark.parametrize(("leaf_size", "sample_size"), [(2048, 2048), (40, 200), (60, 0)])
-def test_links_and_components_equal_brute_force(spark, crowd, leaf_size, sample_size):
+@pytest.mark.parametrize(
+    ("leaf_size", "branch_bytes", "sample_size"),
+    [(2048, 2**26, 2048), (40, 0, 200), (60, 0, 0), (20, 2**15, 200), (20, 2**26, 0)],
+)
+def test_links_and_components_equal_brute_force(spark, crowd, leaf_size, branch_bytes, sample_size):
     linked = crowd @ crowd.T >= 0.9
     roots = plain.components(range(len(crowd)), np.argwhere(linked).tolist())
-    settings = ForestSettings(leaf_size, recall=0.99999)
+    settings = ForestSettings(leaf_size, recall=0.99999, branch_bytes=branch_bytes)
     found = near_duplicate_vectors(frame(spark, enumerate(crowd.tolist()), VECTORS), 0.9, settings, sample_size)
     assert sorted(found.collect()) == [(n, linked[n].sum() - 1, root, root == n) for n, root in roots.items()]
 
@@ -59,6 +62,35 @@ def test_pairs_at_the_threshold_meet_as_often_as_promised(rows):
     assert len(met) / len(left) > 0.935
 
 
+def test_crowns_grown_on_the_branches_have_the_leaves_of_whole_trees():
+    vectors, forest = units(np.random.default_rng(13).normal(size=(5000, 16))), Forest(2, 3, 1, 5, 0.1, 42)
+    grown = []
+    for trunk in range(forest.trunks):
+        rows, branches = forest.branches(vectors, trunk)
+        for branch in np.unique(branches).tolist():
+            held = rows[branches == branch]
+            grown += [(row, leaf) for leaf, members in forest.leaves_of(branch, vectors[held]) for row in held[members]]
+    assert sorted(grown) == sorted(pair for tree in range(forest.trees) for pair in zip(*forest.route(vectors, tree)))
+
+
+@pytest.mark.parametrize("rows", [5 * 10**4, 5 * 10**6, 10**9])
+def test_shared_trunks_shuffle_less_than_half_of_what_leaves_would(rows):
+    vectors = units(np.random.default_rng(14).normal(size=(200, 64)))
+    forest = Forest.sized_for(rows, 0.9, ForestSettings(), dimensions=64)
+    shuffled = sum(len(forest.branches(vectors, trunk)[0]) for trunk in range(forest.trunks))
+    assert 2 * shuffled < sum(len(forest.route(vectors, tree)[0]) for tree in range(forest.trees))
+
+
+def test_blocks_hold_every_pair_outside_a_clique_once_and_few_inside():
+    clique = np.repeat([-1, 0, 1], [700, 4000, 30])
+    members, covered = np.arange(len(clique)), np.zeros((len(clique), len(clique)), np.int8)
+    for some, others in embedding_dedup._blocks(members, members, clique, one_stripe=True):
+        covered[np.ix_(some, others)] += 1
+    inside = (clique[:, None] == clique) & (clique >= 0)
+    assert (covered[np.triu(~inside, 1)] == 1).all()
+    assert covered[np.triu(inside, 1)].mean() < 0.2
+
+
 def test_leaves_stay_small_when_all_vectors_point_roughly_one_way():
     draw = np.random.default_rng(11)
     cone, settings = at_cosine(draw, np.tile(units(draw.normal(size=64)), (20_000, 1)), 0.75), ForestSettings(200)
@@ -77,11 +109,11 @@ def test_a_tight_group_is_never_compared_within_itself(spark):
     loners = units(draw.normal(size=(20, 32)))
     vectors = np.vstack([loners, at_cosine(draw, np.tile(loners[0], (3000, 1)), 0.999)])
     distinct = frame(spark, enumerate(vectors.tolist()), VECTORS).selectExpr("embedding", "vec_id AS node")
-    forest = Forest.sized_for(len(vectors), 0.9, ForestSettings(50))
+    forest = Forest.sized_for(len(vectors), 0.9, ForestSettings(50, branch_bytes=0))
     points = embedding_dedup._with_cliques(distinct, 0.9, embedding_dedup._sampled_units(distinct, 100))
-    tiles = embedding_dedup._tiles(points, forest, range(forest.trees), 50)
-    assert tiles.groupBy("leaf", "low", "high").count().where("count > 200").isEmpty()
-    assert tiles.where("node >= 20").groupBy("leaf", "node").count().where("count > 1").isEmpty()
+    tiles = embedding_dedup._tiles(points, forest, range(forest.trunks), 50)
+    assert tiles.groupBy("branch", "low", "high").count().where("count > 200").isEmpty()
+    assert tiles.where("node >= 20").groupBy("branch", "node").count().where("count > 1").isEmpty()
 
 
 def test_odd_vectors_and_ids(spark):
