@@ -3,7 +3,7 @@
 No pair is ever written out. A pair is counted in the first leaf where it meets, and a leaf gives only each vector's
 gain in links and a spanning forest. Large groups of copies are dealt with in three ways, all of them exact:
 
-- Equal vectors become one, with a weight.
+- Equal vectors, told by a digest of 128 bits, become one with a weight.
 - Vectors within half the linking angle of one pivot are all linked, so they form a clique and are never compared.
   Pivots come from a bounded sample, which finds every such group that holds a noticeable share of the rows.
 - A crowded branch is cut into stripes of bounded size, and every two stripes meet in a tile of their own.
@@ -40,6 +40,19 @@ _BRANCH = ["dimensions", "branch"]
 _BLOCK_ROWS, _BLOCK_COLUMNS = 512, 4096
 _GAIN_SCHEMA = "node bigint, root bigint, gained bigint"
 _COMPARABLE = "forall(embedding, x -> abs(x) < double('inf')) AND exists(embedding, x -> x != 0)"
+_DIGEST = "struct(xxhash64(embedding) AS high, xxhash64(size(embedding), embedding) AS low)"
+
+
+def _merge_equal(vectors: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each id's ``digest``, null if it cannot link; and per digest its vector, least id (``node``) and ``weight``.
+
+    Ids are grouped and joined by digest alone, so the vectors are shuffled once, and only one copy from each task.
+    """
+    digest = F.expr(f"IF(vec_id IS NOT NULL AND {_COMPARABLE}, {_DIGEST}, NULL)")
+    hashed = pin(vectors.selectExpr("bigint(vec_id) AS vec_id", "embedding").withColumn("digest", digest))
+    named = pin(summarise(hashed, ["vec_id"], {"digest": "min(digest)"}))
+    copies = summarise(named.dropna(), ["digest"], {"node": "min(vec_id)", "weight": "count(*)"})
+    return named, pin(hashed.drop("vec_id").dropna().dropDuplicates(["digest"]).join(copies, "digest"))
 
 
 def _units(embeddings: pa.Array) -> np.ndarray:
@@ -199,17 +212,15 @@ def near_duplicate_vectors(
     A link needs a cosine of ``threshold`` or more between two values of ``embedding``, in double precision. No false
     link is made, and a true one is found with at least the probability ``settings.recall``. Vectors that are null,
     empty or zero, or hold a null or non-finite number, link with nothing; nor do vectors of different lengths.
-    Rows that share an id count as one, with the least of their vectors. Rows without an id become one row that has
-    no links and no component, and is not kept. An empty table gives no rows, and other columns are not read. Vectors
-    may have any length; a task holds two branches of them at most, and two thousand random directions.
+    Rows that share an id count as one, with the vector whose digest is least. Rows without an id become one row that
+    has no links and no component, and is not kept. An empty table gives no rows, and other columns are not read.
+    Vectors may have any length; a task holds about two branches of them at most, and two thousand random directions.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1.")
-    usable = vectors.selectExpr("bigint(vec_id) AS vec_id", f"IF({_COMPARABLE}, embedding, NULL) AS embedding")
-    named = pin(summarise(usable, ["vec_id"], {"embedding": "min(IF(vec_id IS NULL, NULL, embedding))"}))
-    distinct = pin(summarise(named.dropna(), ["embedding"], {"node": "min(vec_id)", "weight": "count(*)"}))
+    named, distinct = _merge_equal(vectors)
     sample = _sampled_units(distinct, sample_size)
-    points = pin(_with_cliques(spread(distinct), threshold, sample))
+    points = pin(_with_cliques(spread(distinct.drop("digest")), threshold, sample))
     rows, dimensions = points.selectExpr("count(*)", "coalesce(max(dimensions), 1)").first()
     forest = Forest.sized_for(rows, threshold, settings, _unlinked_cosines(sample, threshold), dimensions)
 
@@ -225,7 +236,7 @@ def near_duplicate_vectors(
     totals = summarise(gains, ["node"], {"gained": "sum(gained)"})
     outcomes = distinct.join(totals, "node", "left").join(roots, "node", "left")
     return (
-        join_summary(named, outcomes, ["embedding"], "left")
+        join_summary(named, outcomes, ["digest"], "left")
         .selectExpr(
             "vec_id",
             "coalesce(weight - 1, 0) + coalesce(gained, 0) AS n_links",
