@@ -48,11 +48,11 @@ def _merge_equal(vectors: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     Ids are grouped and joined by digest alone, so the vectors are shuffled once, and only one copy from each task.
     """
-    digest = F.expr(f"IF(vec_id IS NOT NULL AND {_COMPARABLE}, {_DIGEST}, NULL)")
-    hashed = pin(vectors.selectExpr("bigint(vec_id) AS vec_id", "embedding").withColumn("digest", digest))
-    named = pin(summarise(hashed, ["vec_id"], {"digest": "min(digest)"}))
+    hashed = vectors.selectExpr("bigint(vec_id) AS vec_id", "embedding", f"{_DIGEST} AS digest")
+    usable = f"IF(vec_id IS NOT NULL AND {_COMPARABLE}, digest, NULL)"
+    named = pin(summarise(hashed, ["vec_id"], {"digest": f"min({usable})"}))
     copies = summarise(named.dropna(), ["digest"], {"node": "min(vec_id)", "weight": "count(*)"})
-    return named, pin(hashed.drop("vec_id").dropna().dropDuplicates(["digest"]).join(copies, "digest"))
+    return named, pin(hashed.drop("vec_id").dropDuplicates(["digest"]).join(copies, "digest"))
 
 
 def _units(embeddings: pa.Array) -> np.ndarray:

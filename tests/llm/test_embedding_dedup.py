@@ -128,12 +128,19 @@ def test_odd_vectors_and_ids(spark):
 
 def test_an_id_with_two_vectors_links_by_the_same_one_in_any_order(spark):
     rows = [(1, [1.0, 0.0]), (1, [0.0, 1.0]), (2, [1.0, 0.1]), (3, [0.1, 1.0])]
-    found, again = (sorted(near_duplicate_vectors(frame(spark, some, VECTORS)).collect()) for some in (rows, rows[::-1]))
+    tables = [frame(spark, rows, VECTORS), frame(spark, rows[::-1], VECTORS)]
+    found, again = (sorted(near_duplicate_vectors(table).collect()) for table in tables)
     by_first = [(1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True)]
     by_second = [(1, 1, 1, True), (2, 0, 2, True), (3, 1, 1, False)]
     assert found == again and found in (by_first, by_second)
 
 
+def test_a_vector_with_a_null_never_stands_in_for_the_same_numbers_without_it(spark):
+    vectors = [[1.0, None, 2.0], [None, 1.0, 2.0], [1.0, 2.0], [1.0, 2.1], [1.0, 2.0, None]]
+    found = near_duplicate_vectors(frame(spark, enumerate(vectors), VECTORS))
+    assert sorted(found.where("n_links > 0").collect()) == [(2, 1, 2, True), (3, 1, 2, False)]
+
+
 def test_very_long_vectors(spark):
     draw = np.random.default_rng(12)
     first = units(draw.normal(size=8192))
