@@ -7,6 +7,10 @@ gain in links and a spanning forest. Large groups of copies are dealt with in th
 - Vectors within half the linking angle of one pivot are all linked, so they form a clique and are never compared.
   Pivots come from a bounded sample, which finds every such group that holds a noticeable share of the rows.
 - A crowded branch is cut into stripes of bounded size, and every two stripes meet in a tile of their own.
+
+Vectors travel through the forest as codes of 16 bits a number, whose cosines have a known error bound. Those that
+meet a partner within that bound of the threshold are *doubted*. They alone go through the same forest again, whole,
+and their borderline pairs are decided in double precision.
 """
 
 from __future__ import annotations
@@ -23,7 +27,7 @@ from pyspark.sql import functions as F
 from cohortlens.execution import broadcast_if_small, pin, spread
 from cohortlens.llm.batches import Batches, map_batches
 from cohortlens.llm.components import connected_components, spanning_forest
-from cohortlens.llm.projection_forest import ROUTED_AT_ONCE, Forest, ForestSettings
+from cohortlens.llm.projection_forest import GRID, ROUTED_AT_ONCE, Forest, ForestSettings
 from cohortlens.llm.rows import bounded_sample
 from cohortlens.operators.reshape import union_all
 from cohortlens.operators.rollup import join_summary, summarise
@@ -38,7 +42,7 @@ _MIN_SAMPLED_CLIQUE = 4
 _NO_CLIQUE = -1
 _BRANCH = ["dimensions", "branch"]
 _BLOCK_ROWS, _BLOCK_COLUMNS = 512, 4096
-_GAIN_SCHEMA = "node bigint, root bigint, gained bigint"
+_GAIN_SCHEMA = "node bigint, root bigint, gained bigint, doubted boolean"
 _COMPARABLE = "forall(embedding, x -> abs(x) < double('inf')) AND exists(embedding, x -> x != 0)"
 _DIGEST = "struct(xxhash64(embedding) AS high, xxhash64(size(embedding), embedding) AS low)"
 
@@ -62,6 +66,21 @@ def _units(embeddings: pa.Array) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
+def _encode(units: np.ndarray) -> list[bytes]:
+    return [code.tobytes() for code in np.rint(GRID * units).astype("<i2")]
+
+
+def _decode(codes: list[bytes]) -> np.ndarray:
+    """Rounded unit vectors. Their products are exact in double precision, and so the same on every machine."""
+    return np.frombuffer(b"".join(codes), "<i2").reshape(len(codes), -1) / GRID
+
+
+def _cosine_error(dimensions: int) -> float:
+    """The most by which the product of two codes can miss the cosine, as each number is off by half a step at most."""
+    shift = math.sqrt(dimensions) / (2 * GRID)
+    return 2 * shift + shift**2 + 1e-9
+
+
 def _by_dimensions(
     batches: Iterable[pa.RecordBatch], size: int = ROUTED_AT_ONCE
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
@@ -118,22 +137,28 @@ def _with_cliques(distinct: DataFrame, threshold: float, sample: list[np.ndarray
 
 
 def _in_branches(points: DataFrame, forest: Forest, trunks: Iterable[int], columns: list[str]) -> DataFrame:
-    """Each vector's ``columns``, once for every ``branch`` that it reaches in these trunks."""
+    """Each vector's ``columns``, among which may be its ``code``, once for every ``branch`` that it reaches."""
 
     def route(batches: Batches) -> Batches:
         for rows, units in _by_dimensions(batches):
+            if "code" in columns:
+                rows = rows.append_column("code", pa.array(_encode(units)))
             for trunk in trunks:
                 positions, branches = forest.branches(units, trunk)
                 yield rows.select(columns).take(positions).append_column("branch", pa.array(branches))
 
-    return map_batches(points, route, points.selectExpr(*columns, "bigint(NULL) AS branch").schema)
+    schema = points.selectExpr("*", "binary(NULL) AS code").selectExpr(*columns, "bigint(NULL) AS branch").schema
+    return map_batches(points, route, schema)
 
 
-def _tiles(points: DataFrame, forest: Forest, trunks: Iterable[int], branch_size: int) -> DataFrame:
-    """Each vector in each of its branches, with its ``stripe``, once per tile of stripes ``low`` and ``high``.
+def _tiles(
+    points: DataFrame, forest: Forest, trunks: Iterable[int], branch_size: int, whole: bool = False
+) -> DataFrame:
+    """Each code, or ``whole`` vector, in each of its branches, once per tile of stripes ``low`` and ``high``.
 
     An ordinary branch is one stripe. In a crowded one every clique has stripes of its own, which need not meet.
     """
+    columns = [*points.drop("embedding").columns, "embedding" if whole else "code"]
     branch, stripes = Window.partitionBy(*_BRANCH), F.ceil(F.col("count") / branch_size)
     sizes = _in_branches(points, forest, trunks, ["dimensions", "clique"]).groupBy(*_BRANCH, "clique").count()
     layout = sizes.select(
@@ -146,7 +171,7 @@ def _tiles(points: DataFrame, forest: Forest, trunks: Iterable[int], branch_size
     )
     crowded = broadcast_if_small(pin(layout.where(F.col("rows") > 2 * branch_size)))
     return (
-        _in_branches(points, forest, trunks, points.columns)
+        _in_branches(points, forest, trunks, columns)
         .join(crowded, [*_BRANCH, "clique"], "left")
         .withColumn("skipped", F.expr(f"IF(clique = {_NO_CLIQUE}, 0, stripes)"))
         .fillna({"stripes": 1, "earlier": 0, "all_stripes": 1, "skipped": 0})
@@ -155,7 +180,7 @@ def _tiles(points: DataFrame, forest: Forest, trunks: Iterable[int], branch_size
         .withColumn("other", F.expr("explode(sequence(0, all_stripes - skipped - 1))"))
         .withColumn("other", F.expr("IF(other < earlier, other, other + skipped)"))
         .withColumns({"low": F.least("stripe", "other"), "high": F.greatest("stripe", "other")})
-        .select(*points.columns, "branch", "stripe", "low", "high")
+        .select(*columns, "branch", "stripe", "low", "high")
     )
 
 
@@ -171,27 +196,55 @@ def _blocks(
             yield some, others[column : column + _BLOCK_COLUMNS]
 
 
-def _compare_tile(tile: pa.Table, forest: Forest, threshold: float) -> pa.Table:
-    """Grow the crowns over a tile's vectors, and give each its gain in links and its root from all their leaves."""
+def _compare_tile(tile: pa.Table, forest: Forest, threshold: float, whole: bool) -> pa.Table:
+    """Grow the crowns over a tile, and give each vector its gain in links, its root, and whether it is doubted.
+
+    A tile of codes makes the links that are certain, and one of ``whole`` vectors those that the codes left open.
+    """
     tile = tile.sort_by("clique")
     node, weight, clique, stripe = (tile[name].to_numpy() for name in ("node", "weight", "clique", "stripe"))
-    branch, low, high = (tile[name][0].as_py() for name in ("branch", "low", "high"))
-    units = np.concatenate([part for _, part in _by_dimensions(tile.to_batches())])
-    gained, roots = np.zeros(len(tile), np.int64), np.arange(len(tile))
-    for leaf, members in forest.leaves_of(branch, units):
+    dimensions, branch, low, high = (tile[name][0].as_py() for name in (*_BRANCH, "low", "high"))
+    units = np.concatenate([part for _, part in _by_dimensions(tile.to_batches())]) if whole else None
+    rounded, error = _decode(_encode(units) if whole else tile["code"].to_pylist()), _cosine_error(dimensions)
+    gained, roots, doubted = np.zeros(len(tile), np.int64), np.arange(len(tile)), np.zeros(len(tile), bool)
+    for leaf, members in forest.leaves_of(branch, rounded):
         lower, upper = members[stripe[members] == low], members[stripe[members] == high]
         for some, others in _blocks(lower, upper, clique, low == high):
-            left, right = np.divmod(np.flatnonzero(units[some] @ units[others].T >= threshold), len(others))
-            left, right = some[left], others[right]
+            estimates = (rounded[some] @ rounded[others].T).ravel()
+            cells = np.flatnonzero(estimates >= threshold - error)
+            left, right = pairs = np.stack([some[cells // len(others)], others[cells % len(others)]])
             apart = (clique[left] != clique[right]) | (clique[left] == _NO_CLIQUE)
-            wanted = apart & ((left < right) | (low != high))
-            pairs = forest.meet_first_in(leaf, units, np.stack([left[wanted], right[wanted]]))
+            wanted, certain = apart & ((left < right) | (low != high)), estimates[cells] >= threshold + error
+            doubted[pairs[:, wanted & ~certain]] = True
+            linked = ~certain & ((units[some] @ units[others].T).flat[cells] >= threshold) if whole else certain
+            pairs = forest.meet_first_in(leaf, rounded, pairs[:, wanted & linked])
             if pairs.size:
                 np.add.at(gained, pairs, weight[pairs[::-1]])
                 merged, into = spanning_forest(*roots[pairs])
                 roots[merged] = into
                 roots = roots[roots]
-    return pa.table({"node": node, "root": node[roots], "gained": gained}).filter(gained > 0)
+    outcomes = pa.table({"node": node, "root": node[roots], "gained": gained, "doubted": doubted})
+    return outcomes.filter((gained > 0) | doubted)
+
+
+def _forest_gains(points: DataFrame, forest: Forest, threshold: float, branch_size: int) -> DataFrame:
+    """The links outside cliques: first from the codes of all vectors, then from the doubted vectors themselves."""
+
+    def search(vectors: DataFrame, whole: bool) -> list[DataFrame]:
+        def compare(tile: pa.Table) -> pa.Table:
+            return _compare_tile(tile, forest, threshold, whole)
+
+        passes = []
+        for trunks in batched(range(forest.trunks), TRUNKS_PER_PASS):
+            tiles = _tiles(vectors, forest, trunks, branch_size, whole).groupBy(*_BRANCH, "low", "high")
+            passes.append(pin(tiles.applyInArrow(compare, _GAIN_SCHEMA)))
+        return passes
+
+    gains = search(points, whole=False)
+    doubted = pin(union_all(gains).where("doubted").select("node").distinct())
+    if not doubted.isEmpty():
+        gains += search(pin(points.join(broadcast_if_small(doubted), "node", "semi")), whole=True)
+    return union_all(gains).drop("doubted")
 
 
 def _clique_gains(points: DataFrame) -> DataFrame:
@@ -223,15 +276,7 @@ def near_duplicate_vectors(
     points = pin(_with_cliques(spread(distinct.drop("digest")), threshold, sample))
     rows, dimensions = points.selectExpr("count(*)", "coalesce(max(dimensions), 1)").first()
     forest = Forest.sized_for(rows, threshold, settings, _unlinked_cosines(sample, threshold), dimensions)
-
-    def compare(tile: pa.Table) -> pa.Table:
-        return _compare_tile(tile, forest, threshold)
-
-    passes = [_clique_gains(points)]
-    for trunks in batched(range(forest.trunks), TRUNKS_PER_PASS):
-        tiles = _tiles(points, forest, trunks, settings.branch_size(dimensions)).groupBy(*_BRANCH, "low", "high")
-        passes.append(pin(tiles.applyInArrow(compare, _GAIN_SCHEMA)))
-    gains = union_all(passes)
+    gains = _clique_gains(points).union(_forest_gains(points, forest, threshold, settings.branch_size(dimensions)))
     roots = connected_components(gains.where("node != root"))
     totals = summarise(gains, ["node"], {"gained": "sum(gained)"})
     outcomes = distinct.join(totals, "node", "left").join(roots, "node", "left")

@@ -21,13 +21,15 @@ import numpy as np
 
 ROUTED_AT_ONCE = 2048
 
+# Unit vectors are routed as multiples of 1 / GRID, which fit in 16 bits.
+GRID = 2.0**14
+
 # Shuffling a vector is weighed like comparing it in so many leaves.
 _SHUFFLE_COST = 4
 
 _MAX_CROWNS = 32
 _DIRECTION_BITS = 11
 _TREE_SHIFT = 48
-_GRID = 2.0**16
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -56,7 +58,7 @@ class ForestSettings:
 
 @lru_cache(maxsize=2)
 def _directions(seed: int, dimensions: int) -> np.ndarray:
-    return np.rint(_GRID * np.random.default_rng([seed, dimensions]).standard_normal((2**_DIRECTION_BITS, dimensions)))
+    return np.rint(GRID * np.random.default_rng([seed, dimensions]).standard_normal((2**_DIRECTION_BITS, dimensions)))
 
 
 def _both_below(cosine: float, limit: float) -> float:
@@ -109,13 +111,13 @@ class Forest:
         """Send unit vectors from one node of a tree down to ``depth``. Node 1 is the root, and n has 2n and 2n + 1."""
         directions, reached = _directions(self.seed, units.shape[1]), [np.empty((2, 0), np.int64)]
         for start in range(0, len(units), ROUTED_AT_ONCE):
-            points = np.rint(_GRID * units[start : start + ROUTED_AT_ONCE])
+            points = np.rint(GRID * units[start : start + ROUTED_AT_ONCE])
             rows, nodes = np.arange(len(points)), np.full(len(points), node, np.int64)
             for level in range(node.bit_length() - 1, depth):
                 owner = tree - tree % self.crowns if level < self.trunk_depth else tree
                 mixed = (nodes | owner << _TREE_SHIFT).view(np.uint64) * _GOLDEN_RATIO
                 planes = ((mixed ^ mixed >> 32) * _GOLDEN_RATIO) >> (64 - _DIRECTION_BITS)
-                side = np.einsum("ij,ij->i", points[rows], directions[planes]) / _GRID**2
+                side = np.einsum("ij,ij->i", points[rows], directions[planes]) / GRID**2
                 left, right = side <= self.spill, side > -self.spill
                 rows = np.concatenate([rows[left], rows[right]])
                 nodes = np.concatenate([2 * nodes[left], 2 * nodes[right] + 1])

@@ -116,6 +116,24 @@ def test_a_tight_group_is_never_compared_within_itself(spark):
     assert tiles.where("node >= 20").groupBy("branch", "node").count().where("count > 1").isEmpty()
 
 
+@pytest.mark.parametrize("dimensions", [2, 64, 1024])
+def test_codes_keep_their_error_bound_and_reach_the_same_leaves(dimensions):
+    vectors, forest = units(np.random.default_rng(15).standard_cauchy((1000, dimensions))), Forest(1, 1, 2, 6, 0.1, 42)
+    rounded = embedding_dedup._decode(embedding_dedup._encode(vectors))
+    assert np.abs(rounded @ rounded.T - vectors @ vectors.T).max() <= embedding_dedup._cosine_error(dimensions)
+    assert np.array_equal(forest.route(rounded, 0), forest.route(vectors, 0))
+
+
+def test_pairs_too_close_to_the_threshold_for_codes_are_decided_in_double_precision(spark):
+    draw = np.random.default_rng(16)
+    cosines = [0.9 + side * gap for gap in np.geomspace(1e-12, 1e-2, 100) for side in (1, -1)]
+    firsts = units(draw.normal(size=(len(cosines), 64)))
+    vectors = np.vstack([firsts, [at_cosine(draw, first, cosine) for first, cosine in zip(firsts, cosines)]])
+    table = frame(spark, enumerate(vectors.tolist()), VECTORS)
+    found = sorted(near_duplicate_vectors(table, settings=ForestSettings(50, recall=0.99999)).collect())
+    assert [row.n_links for row in found] == 2 * [int(cosine > 0.9) for cosine in cosines]
+
+
 def test_odd_vectors_and_ids(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     usable = [[1.0, 0.0], [1e300, -0.0], [1e-320, 0.0], [1.0, 0.0, 0.0], [-1.0, 0.0]]
