@@ -17,8 +17,8 @@ FAILURE_COLUMNS = ("response_id", "league", "endpoint", "fetched_at", "status",
 
 # What came of a request, and the error of a fetched reply that has been judged.
 REQUEST_REPORT = ("response_id", "status", "outcome", "error")
-REPLY_ERROR = """CASE outcome
-    WHEN 'bad_json' THEN 'not a JSON object' WHEN 'too_large' THEN 'over 128 MiB to be read' ELSE error END"""
+REPLY_ERROR = """coalesce(error, CASE outcome
+    WHEN 'bad_json' THEN 'not a JSON object' WHEN 'too_large' THEN 'over 128 MiB to be read' END)"""
 
 
 def newest_first() -> list[Column]:

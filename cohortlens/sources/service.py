@@ -4,11 +4,10 @@ from __future__ import annotations
 
 import sys
 import time
-import urllib.request
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
+from functools import partial
 from typing import Protocol
-from urllib.error import HTTPError
 from urllib.parse import quote
 
 import pandas as pd
@@ -19,6 +18,7 @@ from pyspark.sql import functions as F
 from cohortlens.execution import pin
 from cohortlens.operators.ranking import best_per_group, number_rows
 from cohortlens.sources.commits import CommitLog
+from cohortlens.sources.transport import MAX_BODY_BYTES, TRANSFER_SECONDS, UnreadableBody, http_get
 
 # Send this module's code with the tasks, so that executors need no installation of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -32,6 +32,9 @@ LOG_SCHEMA = """response_id bigint, league string, endpoint string, fetched_at t
 
 _ERROR = "coalesce(error, CASE WHEN status IS NULL THEN 'no reply' WHEN status >= 400 THEN 'HTTP ' || status END)"
 
+# No reply at all, and the statuses by which a service says that it is busy or briefly away.
+_PASSING_FAILURES = (None, 408, 429, 502, 503, 504)
+
 
 class Service(Protocol):
     """Answers distinct requests, each with its ``response_id``, with one row of ``REPLY_SCHEMA`` each.
@@ -44,16 +47,6 @@ class Service(Protocol):
     def answer(self, requests: DataFrame) -> DataFrame: ...
 
 
-def http_get(url: str, timeout: float) -> tuple[int, str]:
-    """The status and body of one GET request."""
-    try:
-        reply = urllib.request.urlopen(url, timeout=timeout)
-    except HTTPError as refusal:
-        reply = refusal
-    with reply:
-        return reply.status or 200, reply.read().decode(errors="replace")
-
-
 def _storable(text: str | bytes | None) -> str | None:
     """Text that is valid UTF-8. A lone surrogate in one reply would otherwise fail the task that holds many."""
     encoded = text.encode(errors="surrogatepass") if isinstance(text, str) else text
@@ -65,7 +58,11 @@ class HttpService:
     """A live service. ``url`` is a template with ``{league}`` and ``{endpoint}``.
 
     At most ``connections`` tasks call it at once, each pausing after every request. Whatever ``get`` raises, or
-    returns that cannot be stored, becomes that one request's error.
+    returns that cannot be stored, becomes that one request's error. Without ``get``, requests go over HTTP, where a
+    body may take ``transfer_seconds`` and ``max_bytes``.
+
+    A request that gets no reply, or finds the service busy, is repeated up to ``retries`` times. The first wait is
+    ``backoff_seconds``, each later one twice the last, and only the final reply is logged.
     """
 
     url: str
@@ -73,7 +70,11 @@ class HttpService:
     pause_seconds: float = 0.2
     connections: int = 8
     wave_size: int | None = 5000
-    get: Callable[[str, float], tuple[int, str]] = http_get
+    get: Callable[[str, float], tuple[int, str]] | None = None
+    retries: int = 0
+    backoff_seconds: float = 1.0
+    transfer_seconds: float = TRANSFER_SECONDS
+    max_bytes: int = MAX_BODY_BYTES
 
     def answer(self, requests: DataFrame) -> DataFrame:
         asked = requests.select("response_id", *REQUEST_KEY).repartition(self.connections, "response_id")
@@ -83,19 +84,32 @@ class HttpService:
         url = self.url.format(league=quote(league, safe=""), endpoint=quote(endpoint))
         return f"{url}{'&' if '?' in url else '?'}{parameters}" if parameters else url
 
-    def _reply(self, *request: str) -> tuple[int | None, str | None, str | None]:
+    def _attempt(self, *request: str) -> tuple[int | None, str | None, str | None]:
+        get = self.get or partial(http_get, max_bytes=self.max_bytes, transfer_seconds=self.transfer_seconds)
         try:
-            status, body = self.get(self._address(*request), self.timeout_seconds)
+            status, body = get(self._address(*request), self.timeout_seconds)
             if status not in range(100, 1000):
                 raise ValueError(f"{status!r} is no HTTP status")
             return int(status), _storable(body), None
+        except UnreadableBody as failure:
+            return failure.status, None, f"unreadable body: {failure}"
         except Exception as failure:
             return None, None, _storable(f"{type(failure).__name__}: {failure}")
 
+    def reply(self, league: str, endpoint: str, parameters: str = "") -> tuple[int | None, str | None, str | None]:
+        """The status, body and error of one request, after any retries."""
+        reply = self._attempt(league, endpoint, parameters)
+        for retry in range(self.retries):
+            if reply[0] not in _PASSING_FAILURES:
+                break
+            time.sleep(self.backoff_seconds * 2**retry)
+            reply = self._attempt(league, endpoint, parameters)
+        return reply
+
     def _answer_batches(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for response_id, *request in batch.itertuples(index=False):
-                yield pd.DataFrame([(response_id, *request, *self._reply(*request))])
+                yield pd.DataFrame([(response_id, *request, *self.reply(*request))])
                 time.sleep(self.pause_seconds)
 
 
