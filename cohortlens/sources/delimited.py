@@ -19,7 +19,7 @@ from cohortlens.operators.ranking import number_rows
 from cohortlens.operators.reshape import union_tagged
 from cohortlens.operators.rollup import summarise
 from cohortlens.sources import csv_records
-from cohortlens.sources.whole_files import visible_files
+from cohortlens.sources.whole_files import listing_version
 
 ROW_NUMBER = "row_id"
 
@@ -44,7 +44,7 @@ _INFERRED = {
     "timestamp": r"\A\d{4}-\d\d-\d\d",
 }
 
-_REMEMBERED_TABLES = 16
+REMEMBERED_TABLES = 16
 _reading_lock = threading.Lock()
 
 
@@ -89,7 +89,7 @@ def _assembled_rows(found: csv_records.Survey, headers: Sequence[str]) -> DataFr
     return _with_origin(records.join(leading, is_header, "left_anti"), "origin", "line", *named)
 
 
-@lru_cache(_REMEMBERED_TABLES)
+@lru_cache(REMEMBERED_TABLES)
 def _surveyed_rows(spark: SparkSession, paths: tuple[str, ...], version: int | None) -> DataFrame:
     """The rows by the cheapest reader that splits the files and gets them right. ``version`` only keys the cache."""
     # By default the splits depend on the number of cores, which can change between the two passes.
@@ -110,7 +110,7 @@ def text_rows(spark: SparkSession, path: str | list[str]) -> DataFrame:
     paths = [path] if isinstance(path, str) else path
     if multi_line := spark.conf.get(MULTI_LINE_SETTING, None):
         return _scanned_rows(spark, paths, multi_line)
-    version = visible_files(spark, paths).selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
+    version = listing_version(spark, paths)
     with _reading_lock:
         return _surveyed_rows(spark, tuple(paths), version)
 

@@ -11,6 +11,7 @@ from cohortlens.operators.reshape import null_non_finite, union_tagged
 from cohortlens.sources import whole_files
 from cohortlens.sources.delimited import CsvTable, column_name, read_csv
 from cohortlens.sources.filesystem import Location
+from cohortlens.sources.json_records import JsonTable
 from cohortlens.sources.release import Draft
 from cohortlens.sources.schemas import CSV_DEFAULTS, CSV_HEADERS, SCHEMAS
 
@@ -55,16 +56,21 @@ def _format_within(spark: SparkSession, path: str) -> str | None:
     return next(filter(None, found), None)
 
 
-def _csv_table(spark: SparkSession, name: str, path: str | list[str]) -> CsvTable:
-    return CsvTable(spark, path, SCHEMAS[name], CSV_HEADERS.get(name), CSV_DEFAULTS.get(name))
+def _text_table(spark: SparkSession, name: str, path: str | list[str], file_format: str) -> CsvTable | JsonTable | None:
+    """The reader of a table whose rows come as text and can therefore be damaged, or None for any other table."""
+    if file_format == "csv":
+        return CsvTable(spark, path, SCHEMAS[name], CSV_HEADERS.get(name), CSV_DEFAULTS.get(name))
+    if file_format == "json" and (name, file_format) not in _FILE_TABLES:
+        return JsonTable(spark, path, SCHEMAS[name])
+    return None
 
 
 def read_files(
     spark: SparkSession, name: str, path: str | list[str], file_format: str, first_row: int = 1
 ) -> DataFrame:
-    """Some or all of a table's files. CSV rows without a ``row_id`` are numbered from ``first_row``."""
-    if file_format == "csv":
-        return _csv_table(spark, name, path).rows(first_row)
+    """Some or all of a table's files. CSV and JSON rows without a ``row_id`` are numbered from ``first_row``."""
+    if table := _text_table(spark, name, path, file_format):
+        return table.rows(first_row)
     if (name, file_format) in _FILE_TABLES:
         return _FILE_TABLES[name, file_format](spark, path)
     return spark.read.load(path, file_format, SCHEMAS[name])
@@ -85,9 +91,9 @@ def read_free_table(spark: SparkSession, source: Source, name: str) -> DataFrame
 
 
 def input_problems(spark: SparkSession, source: Source, *names: str) -> DataFrame | None:
-    """The absent columns and unreadable cells of those tables that come as CSV, if any does."""
-    located = {name: locate(spark, source, name) for name in names}
-    found = {name: _csv_table(spark, name, path).problems() for name, (path, kind) in located.items() if kind == "csv"}
+    """The absent columns and unreadable cells of those tables that come as CSV or JSON, if any does."""
+    tables = {name: _text_table(spark, name, *locate(spark, source, name)) for name in names}
+    found = {name: table.problems() for name, table in tables.items() if table}
     return union_tagged(found, "table_name") if found else None
 
 

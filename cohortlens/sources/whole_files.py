@@ -20,6 +20,11 @@ def visible_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
     return spark.read.load(path, "binaryFile", recursiveFileLookup=True)
 
 
+def listing_version(spark: SparkSession, path: str | list[str]) -> int | None:
+    """A number that changes when a file under the paths is added, removed or rewritten."""
+    return visible_files(spark, path).selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
+
+
 def _by_suffix(spark: SparkSession, path: str | list[str], suffix: str) -> tuple[DataFrame, DataFrame]:
     """The files with content and this suffix in any case, and the ``path`` of all the others.
 
