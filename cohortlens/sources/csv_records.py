@@ -41,15 +41,15 @@ class Survey(NamedTuple):
     """What one pass has found out about CSV files.
 
     ``splits`` has one row for each ``split`` of the scan, with its ``origin``, whether it ``starts_inside`` a quoted
-    field, and whether the lines of its file end in ``crlf``. ``is_irregular`` marks files that end their lines in a
-    bare carriage return or hold U+FFFF, which only Spark's reader of whole files gets right.
+    field, and whether the lines of its file end in ``crlf``. ``has_bare_returns`` says that some file ends its lines
+    in a carriage return alone, which only Spark's reader of whole files gets right.
     """
 
     lines: DataFrame
     splits: DataFrame
     spans_lines: bool
     is_split: bool
-    is_irregular: bool
+    has_bare_returns: bool
 
 
 def _lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
@@ -74,7 +74,6 @@ def survey(spark: SparkSession, path: str | list[str]) -> Survey:
         "spans_lines": """any(opens OR (contains(value, '"') AND first_return BETWEEN 1 AND length(value) - 1))""",
         "crlf": r"min_by(endswith(value, '\r'), line)",
         "bare_returns": "min_by(first_return BETWEEN 1 AND length(value) - 1, line)",
-        "noncharacters": r"any(contains(value, '￿'))",
     }
     swaps = "size(filter(swapped_at, line -> line > coalesce(settled_at, -1))) + int(settled_inside IS TRUE)"
     in_order = "PARTITION BY origin.file_path ORDER BY origin.file_block_start"
@@ -89,10 +88,10 @@ def survey(spark: SparkSession, path: str | list[str]) -> Survey:
             *("split", "origin", "spans_lines"),
             f"lag(ends_inside, 1, false) OVER ({in_order}) AS starts_inside",
             f"first(crlf) OVER ({in_order}) AS crlf",
-            "noncharacters OR (bare_returns AND origin.file_block_start = 0) AS is_irregular",
+            "bare_returns AND origin.file_block_start = 0 AS bare_returns",
         )
     )
-    found = splits.selectExpr("any(spans_lines)", "any(origin.file_block_start > 0)", "any(is_irregular)").first()
+    found = splits.selectExpr("any(spans_lines)", "any(origin.file_block_start > 0)", "any(bare_returns)").first()
     return Survey(lines, splits, *map(bool, found))
 
 

@@ -34,6 +34,9 @@ _DIALECT = {"escape": '"', "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 # An empty field is always null. Naming another null marker, which no text has, keeps a quoted empty one as text.
 _READING = {**_DIALECT, "nullValue": uuid.uuid4().hex}
 
+# Within a single record, Spark takes U+FFFF for the end of the line. It therefore sees a marker in its place.
+_LINE_END, _LINE_END_MARK = "\uffff", uuid.uuid4().hex
+
 # The types that are inferred, narrowest first, and how their text must look besides being convertible.
 _INFERRED = {
     "int": "",
@@ -72,7 +75,8 @@ def _assembled_rows(found: csv_records.Survey, headers: Sequence[str]) -> DataFr
     text = F.expr(r"IF(crlf, replace(string(text), '\r\n', '\n'), string(text))")
     record = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
     slots = ", ".join(f"field_{slot} string" for slot in range(len(headers)))
-    fields = F.when(record != "", F.from_csv(record, slots, {**_READING, "multiLine": "true"}))
+    masked = F.replace(record, F.lit(_LINE_END), F.lit(_LINE_END_MARK))
+    fields = F.when(record != "", F.from_csv(masked, slots, {**_READING, "multiLine": "true"}))
     is_whole = F.col("starts") & F.col("ends")
     kept = {"fields": F.when(is_whole, fields), "text": F.when(~is_whole, F.col("text"))}
     pieces = stored(csv_records.pieces(found).withColumns(kept), "csv")
@@ -85,7 +89,10 @@ def _assembled_rows(found: csv_records.Survey, headers: Sequence[str]) -> DataFr
     is_header = (file == F.col("file")) & (place == F.col("first_place"))
     if records.join(leading, is_header).select(F.lower(F.to_json("fields"))).distinct().count() > 1:
         raise ValueError("The CSV files do not all have the same header.")
-    named = (F.col(f"fields.field_{slot}").alias(header) for slot, header in enumerate(headers))
+    named = (
+        F.replace(f"fields.field_{slot}", F.lit(_LINE_END_MARK), F.lit(_LINE_END)).alias(header)
+        for slot, header in enumerate(headers)
+    )
     return _with_origin(records.join(leading, is_header, "left_anti"), "origin", "line", *named)
 
 
@@ -96,7 +103,7 @@ def _surveyed_rows(spark: SparkSession, paths: tuple[str, ...], version: int | N
     with default_settings(spark, {"spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism)}):
         found = csv_records.survey(spark, list(paths))
         rows = _scanned_rows(spark, list(paths), found.spans_lines)
-        if found.spans_lines and found.is_split and not found.is_irregular:
+        if found.spans_lines and found.is_split and not found.has_bare_returns:
             return _assembled_rows(found, rows.columns[:-1])
         return rows
 
