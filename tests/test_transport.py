@@ -75,19 +75,25 @@ def test_a_body_that_cannot_be_kept_is_an_answer_with_an_error(reply_to):
 
 
 def test_a_body_that_trickles_or_breaks_off_is_no_answer(reply_to):
-    assert reply_to(repeat(b" "), transfer_seconds=0.05) == (None, None, "TimeoutError: the body took too long to arrive")
+    trickled = reply_to(repeat(b" "), transfer_seconds=0.05)
+    assert trickled == (None, None, "TimeoutError: the body took too long to arrive")
     assert reply_to([b"{}"], "Content-Length: 9") == (None, None, "ConnectionError: the last 7 bytes did not arrive")
     assert reply_to([b"9\r\n{}"], "Transfer-Encoding: chunked")[:2] == (None, None)
 
 
 @pytest.mark.parametrize(
     ("retries", "statuses", "final", "waits"),
-    [(0, [503], 503, []), (5, [429, None, 503, 200], 200, [3, 6, 12]), (2, [503] * 3, 503, [3, 6]), (5, [404], 404, [])],
+    [
+        (0, [503], 503, []),
+        (5, [429, None, 503, 200], 200, [3, 6, 12]),
+        (2, [503] * 3, 503, [3, 6]),
+        (5, [404], 404, []),
+    ],
 )
 def test_only_passing_failures_are_retried_and_each_wait_doubles(monkeypatch, retries, statuses, final, waits):
     waited, replies = [], iter(statuses)
     monkeypatch.setattr(time, "sleep", waited.append)
-    service = HttpService("{endpoint}", get=lambda url, timeout: (next(replies), ""), retries=retries, backoff_seconds=3)
+    service = HttpService("{endpoint}", get=lambda *_: (next(replies), ""), retries=retries, backoff_seconds=3)
     assert (service.reply("north", "teams")[0], waited, list(replies)) == (final, waits, [])
 
 
