@@ -39,6 +39,14 @@ def first_known(column: str, order_by: str) -> str:
     return f"min_by({quoted(column)}, IF({quoted(column)} IS NULL, NULL, {quoted(order_by)}))"
 
 
+def first_by(column: str, major: str, minor: str) -> str:
+    """The value that comes first by two whole numbers, given as SQL, of which ``major`` has at most 18 digits.
+
+    They are packed into one decimal. Unlike a struct, that is a state of fixed size, so the rows need no sort.
+    """
+    return f"min_by({quoted(column)}, cast({major} AS decimal(18, 0)) * {2**64}BD + {minor})"
+
+
 def total(column: str, over: Aggregates = ROWS) -> str:
     """The sum of the non-null values, 0 when there are none."""
     return f"coalesce({over.sum(quoted(column))}, 0)"

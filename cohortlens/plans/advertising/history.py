@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.functions.aggregates import rounded_mean
+from cohortlens.functions.aggregates import first_by, rounded_mean
 from cohortlens.functions.numeric import percent_of
 from cohortlens.functions.text import parse_grouped_int, year_from_text
 from cohortlens.operators.ranking import top_k_per_group
@@ -76,8 +76,8 @@ def key_facts(finals: DataFrame) -> DataFrame:
             "avg_viewers_m": "avg(viewers_m)",
             "first_year": "min(year)",
             "last_year": "max(year)",
-            "first_cost": "min_by(ad_cost, struct(year, row_id))",
-            "last_cost": "min_by(ad_cost, struct(-year, row_id))",
+            "first_cost": first_by("ad_cost", "year", "row_id"),
+            "last_cost": first_by("ad_cost", "-year", "row_id"),
         },
     )
     return facts.withColumn("growth_pct", percent_of(F.expr("last_cost - first_cost"), "first_cost"))

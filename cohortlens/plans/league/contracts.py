@@ -7,11 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortlens.execution import broadcast_if_small, pin
+from cohortlens.functions.aggregates import total
 from cohortlens.functions.numeric import ratio, weighted_sum
 from cohortlens.operators.correlation import with_trend
 from cohortlens.operators.ranking import best_per_group
-from cohortlens.operators.reshape import latest_period
-from cohortlens.operators.rollup import group_with_total
+from cohortlens.operators.reshape import latest_period, union_all
+from cohortlens.operators.rollup import group_with_total, summarise
 
 # Points, rebounds and assists per game and the efficiency rating, as they count towards performance.
 PERFORMANCE_WEIGHTS = {"ppg": 1.0, "rpg": 0.7, "apg": 0.9, "per": 0.5}
@@ -19,16 +21,29 @@ VETERAN_AGE = 30
 
 
 def overview(contracts: DataFrame) -> DataFrame:
-    """Counts, scoring and the best-paid player, by position and overall."""
+    """Counts, scoring and the best-paid player, by position and overall.
+
+    Numbers are hashed by position and team. Names are looked at only on the rows that pay some position's top salary.
+    """
+    partial = {
+        "contracts": "count(*)",
+        "veterans": f"count_if(age > {VETERAN_AGE})",
+        "points": "sum(ppg)",
+        "scorers": "count(ppg)",
+        "top_salary_m": "max(salary_m)",
+    }
+    teams = pin(summarise(contracts, ["position", "team_name"], partial))
+    top_salaries = summarise(teams, ["position"], {"salary_m": "max(top_salary_m)"}).select("salary_m")
+    best_paid = contracts.join(broadcast_if_small(top_salaries), "salary_m", "left_semi")
     return group_with_total(
-        contracts,
+        union_all([teams, pin(best_paid.select("position", "salary_m", "row_id", "player_name"))]),
         "position",
         {
-            "contracts": "count(*)",
+            "contracts": total("contracts"),
             "teams": "count(DISTINCT team_name)",
-            "veterans": f"count_if(age > {VETERAN_AGE})",
-            "avg_ppg": "avg(ppg)",
-            "top_salary_m": "max(salary_m)",
+            "veterans": total("veterans"),
+            "avg_ppg": "try_divide(sum(points), sum(scorers))",
+            "top_salary_m": "max(top_salary_m)",
             "top_paid_player": "min_by(player_name, nvl2(salary_m, struct(-salary_m, row_id), NULL))",
         },
     )

@@ -2,12 +2,14 @@
 
 import random
 from fractions import Fraction
+from itertools import combinations, product
 
 import pytest
 
-from cohortlens.functions.aggregates import stable_mean, total
+from cohortlens.functions.aggregates import first_by, stable_mean, total
 from cohortlens.functions.literals import from_records
 from cohortlens.operators.entities import Rollup
+from cohortlens.operators.rollup import summarise
 from tests.support import assert_same_rows, physical_plan
 
 EVENTS = "at bigint, who string, name string, club string, price bigint, goals int, mark double"
@@ -61,6 +63,15 @@ def test_every_measure_equals_a_plain_pass_whichever_columns_are_steady(spark, s
     assert_same_rows(events.table(measures), expected, tolerance=1e-15)
 
 
+def test_two_packed_numbers_order_rows_as_the_pair_does_even_at_their_extremes(spark):
+    places = list(product([1 - 10**18, -1, 0, 10**18 - 2, 10**18 - 1], [-(2**63), 0, 2**63 - 1]))
+    contests = list(combinations(range(len(places)), 2))
+    entries = [(contest, entry, *places[entry]) for contest, pair in enumerate(contests) for entry in pair]
+    table = from_records(spark, entries, "contest int, entry int, major bigint, minor bigint")
+    winners = summarise(table, ["contest"], {"entry": first_by("entry", "major", "minor")})
+    assert dict(winners.collect()) == dict(enumerate(map(min, contests)))
+
+
 def test_measures_share_their_partial_states(spark, rows):
     events = Rollup(from_records(spark, rows, EVENTS), "who", "at", ["name", "club"])
     per_goal = f"try_divide({events.sum('mark')}, {events.sum('goals')})"

@@ -156,6 +156,13 @@ def test_match_rows_are_hashed_before_anything_is_sorted(plans_of, name):
     assert {above for above, below in pairwise(operators) if below == "FileScan"} == {"HashAggregate"}
 
 
+@pytest.mark.parametrize("name", ["ad_key_facts", "contract_overview"])
+def test_picking_a_first_or_best_row_sorts_no_input_table(plans_of, name):
+    operators = re.findall(r"\b(\w+Aggregate|\w+Join|Sort|Exchange|FileScan)\b", plans_of(name))
+    above_scans = {above for above, below in pairwise(operators) if below == "FileScan"}
+    assert {"HashAggregate"} <= above_scans <= {"HashAggregate", "BroadcastHashJoin"}
+
+
 def test_distinct_matches_are_counted_from_two_columns(plans_of):
     assert "ReadSchema: struct<player_id:string,match_id:string>" in plans_of("player_rollup")
 
