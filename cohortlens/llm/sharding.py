@@ -6,6 +6,9 @@ finely, until all are. These passes read a narrow table of keys and sizes. The r
 
 A shard can be far larger than a task, so the same search also cuts each shard into parts. The rows below every
 splitter are known from the counts, which numbers a shard's rows without gaps and without another pass.
+
+No probe falls between rows that tie in their whole key. Where such rows stand in a boundary's way, they alone are
+numbered, and the search runs again with that number as the last part of the key.
 """
 
 from __future__ import annotations
@@ -14,7 +17,7 @@ import math
 from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from fractions import Fraction
 from itertools import accumulate
 from typing import NamedTuple
@@ -25,10 +28,12 @@ from pyspark.sql import functions as F
 from cohortlens.execution import pin
 from cohortlens.functions.literals import constant, quoted
 from cohortlens.llm.rows import private_name
+from cohortlens.operators.ranking import number_rows
 from cohortlens.sources.commits import CommitLog
 
-# A row's group and its place within the group.
-Key = tuple[int, int]
+# A row's group, its place within the group, and its number among the rows that share both.
+Key = tuple[int, int, int]
+_KEY_PARTS = ("group", "member", "repeat")
 
 # Beyond so many parts they grow instead. A pass has at most six probes for each part, and the spare ones.
 MAX_PARTS = 2**15
@@ -37,13 +42,13 @@ _SPARE_PROBES = 512
 # The share of a part by which a splitter inside a shard may miss. It only affects how even the tasks are.
 _PART_TOLERANCE = 0.25
 
-_LOWEST = -(2**63)
+_LOWEST, _HIGHEST = -(2**63), 2**63 - 1
 _ROWS_PER_TASK = 2**33
 
 
 @dataclass(frozen=True)
 class Order:
-    """SQL for a row's key, as two bigints in which null comes first, and for its size.
+    """SQL for a row's key, as three bigints in which null comes first, and for its size.
 
     By default the key is a hash of the text and then the id. That shuffles the corpus and brings equal texts together.
     """
@@ -51,10 +56,11 @@ class Order:
     group: str = "xxhash64(coalesce(text, ''))"
     member: str = "doc_id"
     size: str = "coalesce(octet_length(text), 0) + 1L"
+    repeat: str = "0"
 
     def key(self) -> Column:
-        parts = {"group": self.group, "member": self.member}
-        return F.struct(*(F.expr(f"coalesce(bigint({sql}), {_LOWEST}L) AS {name}") for name, sql in parts.items()))
+        parts = zip(_KEY_PARTS, (self.group, self.member, self.repeat))
+        return F.struct(*(F.expr(f"coalesce(bigint({sql}), {_LOWEST}L) AS {name}") for name, sql in parts))
 
 
 @dataclass(frozen=True)
@@ -76,25 +82,29 @@ class Cell(NamedTuple):
 
     def probes(self, pieces: int) -> Iterator[Key]:
         """Evenly spaced keys that cut the cell. They fall between groups for as long as it has several."""
-        is_one_group = self.low[0] == self.high[0]
-        first, last = self.low[is_one_group], self.high[is_one_group]
+        level = next(level for level, (low, high) in enumerate(zip(self.low, self.high)) if low != high)
+        first, last, lowest = self.low[level], self.high[level], (_LOWEST,) * (len(self.low) - level - 1)
         for piece in range(1, pieces):
-            place = first + 1 + (last - first) * piece // pieces
-            yield (self.low[0], place) if is_one_group else (place, _LOWEST)
+            yield *self.low[:level], first + 1 + (last - first) * piece // pieces, *lowest
 
 
 class Splitters(NamedTuple):
-    """Where each part but the first begins, the rows before every part, and the counting passes that this took."""
+    """Where each part but the first begins, the rows before every part, and the counting passes that this took.
+
+    ``crowded`` has the keys, at most one for each part, whose repeated rows keep a boundary from its place.
+    """
 
     keys: list[Key]
     rows_before: list[int]
     parts_per_shard: int
     passes: int
+    crowded: list[Key]
 
 
 def _rank(key: Column, bounds: Sequence[Key]) -> Column:
     """How many of the ascending ``bounds`` are at most ``key``, by binary search."""
-    table = constant([{"group": a, "member": b} for a, b in bounds], "array<struct<group bigint, member bigint>>")
+    fields = ", ".join(f"{name} bigint" for name in _KEY_PARTS)
+    table = constant([dict(zip(_KEY_PARTS, bound)) for bound in bounds], f"array<struct<{fields}>>")
     steps = constant([2**bit for bit in reversed(range(len(bounds).bit_length()))], "array<int>")
 
     def advance(rank: Column, step: Column) -> Column:
@@ -105,7 +115,7 @@ def _rank(key: Column, bounds: Sequence[Key]) -> Column:
 
 def _histogram(sizes: DataFrame, probes: Sequence[Key]) -> list[Cell]:
     """The cells between ``probes`` that have rows, in order. Each task sends on only its sums."""
-    bounds = (F.struct(end("key.group"), end("key.member")) for end in (F.min, F.max))
+    bounds = (F.struct(*(end(f"key.{name}") for name in _KEY_PARTS)) for end in (F.min, F.max))
     cells = sizes.withColumn("cell", _rank(F.col("key"), probes)).groupBy("cell")
     counted = cells.agg(*bounds, F.sum("size"), F.count("*"), F.max("size")).collect()
     return [Cell(tuple(low), tuple(high), *counts) for _, low, high, *counts in sorted(counted)]
@@ -118,14 +128,14 @@ def find_splitters(docs: DataFrame, shards: int, order: Order = Order(), balance
     sizes = pin(docs.select(order.key().alias("key"), F.expr(f"greatest(bigint({order.size}), 1) AS size")))
     cells, passes = _histogram(sizes, []), 1
     if not cells:
-        return Splitters([], [0] * shards, 1, passes)
+        return Splitters([], [0] * shards, 1, passes, [])
     total, largest = cells[0].bytes, cells[0].largest
     per_shard = min(math.ceil(total / shards / balance.part_bytes), MAX_PARTS // shards)
     parts = shards * per_shard
 
     while True:
         below = list(accumulate((cell.bytes for cell in cells), initial=0))
-        nearest, around, unsettled = [], set(), Counter()
+        nearest, around, unsettled, crowded = [], set(), Counter(), set()
         for part in range(1, parts):
             target = Fraction(total * part, parts)
             index = bisect_right(below, target) - 1
@@ -133,36 +143,54 @@ def find_splitters(docs: DataFrame, shards: int, order: Order = Order(), balance
             allowed = _PART_TOLERANCE * total / parts if part % per_shard else balance.tolerance * total / shards
             low, high = cells[index][:2]
             # A group stays whole where that costs no more than the largest row could.
-            if miss > allowed and low != high and (low[0] != high[0] or 2 * miss > largest):
-                unsettled[index] += 1
+            if miss > allowed and (low[0] != high[0] or 2 * miss > largest):
+                if low == high:
+                    crowded.add(low)
+                else:
+                    unsettled[index] += 1
             nearest.append(edge)
             around.update(cell.low for cell in cells[index : index + 2])
         if not unsettled:
             rows = list(accumulate((cell.rows for cell in cells), initial=0))
             keys = [cells[edge].low for edge in nearest if edge < len(cells)]
-            return Splitters(keys, [rows[edge] for edge in [0, *nearest]], per_shard, passes)
+            return Splitters(keys, [rows[edge] for edge in [0, *nearest]], per_shard, passes, sorted(crowded))
         spare = _SPARE_PROBES // len(unsettled)
         finer = (probe for index, wanted in unsettled.items() for probe in cells[index].probes(4 * wanted + spare))
         cells, passes = _histogram(sizes, sorted(around.union(finer))), passes + 1
 
 
+def _with_repeat_numbers(docs: DataFrame, order: Order, crowded: Sequence[Key], name: str) -> DataFrame:
+    """Add a column that can replace ``order.repeat``, and that tells apart the rows of the ``crowded`` members."""
+    borders = [(group, member, end) for group, member, _ in crowded for end in (_LOWEST, _HIGHEST)]
+    is_crowded = _rank(order.key(), sorted(set(borders))) % 2 == 1
+    place = F.struct(order.key(), F.expr(order.size), F.monotonically_increasing_id())
+    repeated = pin(docs.where(is_crowded).select(place.alias("place"), F.struct("*").alias("row")))
+    numbered = number_rows(repeated, ["place"], name=name).select("row.*", name)
+    return docs.where(~is_crowded).withColumn(name, order.key()["repeat"]).unionByName(numbered)
+
+
 def shard(docs: DataFrame, shards: int, order: Order = Order(), balance: Balance = Balance()) -> DataFrame:
     """Every whole row of ``docs`` with its ``shard``, from 0, and its ``slot`` there, from 0 without gaps.
 
     Shards are ranges of the key. No boundary is further from its place than the tolerance or half of the largest
     row, whichever is more, so one very long text makes shards uneven and may leave some empty. A group is cut only
-    where that bound demands it. Rows that tie in their whole key, as repeated rows do, stay together and count as one
-    row here. A null text is empty, every row weighs at least one byte, and an empty table gives an empty result.
-    Other columns are carried along, but a ``shard`` or ``slot`` that ``docs`` has is replaced. The result does not
-    depend on how ``docs`` is partitioned. It is read twice, and shuffled once.
+    where that bound demands it, and so are rows that tie in their whole key, as repeated rows do. A null text is
+    empty, every row weighs at least one byte, and an empty table gives an empty result. Other columns are carried
+    along, but a ``shard`` or ``slot`` that ``docs`` has is replaced. Only the order of tied rows depends on how
+    ``docs`` is partitioned. It is read twice and shuffled once. Cutting tied rows takes up to four more reads, and one
+    more shuffle of those rows alone.
     """
-    found, key, part = find_splitters(docs, shards, order, balance), private_name("key"), private_name("part")
+    own = [quoted(name) for name in docs.columns if name.lower() not in ("shard", "slot")]
+    key, part, repeat = map(private_name, ("key", "part", "repeat"))
+    found = find_splitters(docs, shards, order, balance)
+    if found.crowded:
+        docs, order = _with_repeat_numbers(docs, order, found.crowded, repeat), replace(order, repeat=repeat)
+        found = find_splitters(docs, shards, order, balance)
     per_shard, before = found.parts_per_shard, found.rows_before
     first_slots = [rows - before[index - index % per_shard] for index, rows in enumerate(before)]
     placed = docs.withColumn(key, order.key()).withColumn(part, _rank(F.col(key), found.keys))
     exchanged = placed.repartitionById(len(before), part).sortWithinPartitions(f"{key}.group", f"{key}.member")
     slot = F.get(constant(first_slots, "array<bigint>"), part) + F.monotonically_increasing_id() % _ROWS_PER_TASK
-    own = (quoted(name) for name in docs.columns if name.lower() not in ("shard", "slot"))
     return exchanged.select(*own, F.expr(f"int({part} DIV {per_shard}) AS shard"), slot.alias("slot"))
 
 
