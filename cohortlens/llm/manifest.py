@@ -7,6 +7,7 @@ below, so no task ever holds more than a run, and is stored as node rows that li
 To verify, a recursive query climbs those links from every leaf, folding the document's present hash with its
 siblings. The leaves of a run have all higher siblings in common, so one of them, the scribe, carries the growing trail
 for all. Nodes near the root lie on everyone's way, and are therefore repeated for each lane of leaves below them.
+Any number of rows may claim one leaf, so a lane with more claims than leaves is widened into several.
 """
 
 from __future__ import annotations
@@ -29,6 +30,9 @@ FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 FAN_OUT = 16
 LANE_LEAVES = 4096
 
+# The tracks of a widened lane are numbered so far apart that they meet no other lane.
+_TRACK_SPACING = 2**32
+
 _DIGEST_BYTES = 32
 _SUMMARY = "_manifest.json"
 
@@ -99,6 +103,22 @@ def _parents(children: DataFrame) -> DataFrame:
     return grouped.selectExpr("parent AS node", "parent_width AS width", *measures, f"{_hash('run')} AS digest")
 
 
+def _widened(claims: DataFrame, nodes: DataFrame, lane_leaves: int) -> tuple[DataFrame, DataFrame]:
+    """Both tables, with each overfull lane's stored ``claims`` dealt onto tracks, and its ``nodes`` on all of them."""
+    loads = summarise(claims, ["lane"], {"tracks": f"ceil(count(*) / {lane_leaves})"})
+    overfull = pin(loads.where("tracks > 1"))
+    if overfull.isEmpty():
+        return claims, nodes
+    overfull = broadcast_if_small(overfull)
+
+    def on_tracks(rows: DataFrame, track: str) -> DataFrame:
+        placed = rows.join(overfull, "lane", "left").fillna(1, ["tracks"]).selectExpr("*", f"{track} AS track")
+        return placed.selectExpr("* EXCEPT (lane, tracks, track)", f"lane + track * {_TRACK_SPACING} AS lane")
+
+    drawn = claims.selectExpr("*", "xxhash64(_metadata.file_name, _metadata.row_index) AS draw")
+    return on_tracks(drawn, "pmod(draw, tracks)"), on_tracks(nodes, "explode(sequence(0, tracks - 1))")
+
+
 class Manifest:
     """A stored manifest. Its ``root`` is in hex, and None if it has no documents."""
 
@@ -136,13 +156,14 @@ class Manifest:
 
     def _climb(self, claims: DataFrame, lane_leaves: int) -> DataFrame:
         """The claims with their ``folded`` root, and the ``trail`` of the runs that their scribe passed."""
-        scribes = claims.withColumn("is_scribe", F.row_number().over(Window.partitionBy("parent").orderBy("slot")) == 1)
         lanes = f"explode(sequence(first_leaf DIV {lane_leaves}, last_leaf DIV {lane_leaves})) AS lane"
-        nodes = self.nodes().selectExpr("node", "run", "parent", "slot", lanes)
+        claims, nodes = _widened(claims, self.nodes().selectExpr("node", "run", "parent", "slot", lanes), lane_leaves)
+        in_run = F.row_number().over(Window.partitionBy("parent", "lane").orderBy("slot"))
+        scribes = claims.withColumn("is_scribe", in_run == 1)
         # By default Spark stops a recursion at a million rows. This one ends at the root.
         with default_settings(self._spark, {"spark.sql.cteRecursionRowLimit": "-1"}):
             arrived = stored(self._spark.sql(_CLIMB, claims=scribes, nodes=nodes), "climb")
-        of_run = Window.partitionBy("first_parent").orderBy(F.desc("is_scribe"))
+        of_run = Window.partitionBy("first_parent", "lane").orderBy(F.desc("is_scribe"))
         return arrived.withColumn("trail", F.first("trail").over(of_run))
 
     def verify(self, docs: DataFrame, lane_leaves: int = LANE_LEAVES) -> DataFrame:
@@ -151,7 +172,7 @@ class Manifest:
         ``leaf``, ``subroot``, ``root`` and ``proof`` are the manifest's. The proof lists, from the leaf upwards, the
         hex digests ``before`` and ``after`` the one on the way. ``folded_root`` is what they give with the row as it
         now is. A row whose id the manifest lacks, or an altered one without an id, has none of these but the root.
-        Repeated rows all get the proof of the first. Columns that are not hashed are not read.
+        Repeated rows all get the proof of the first, in as many tasks as they need. Only hashed columns are read.
         """
         claims, root = self._claims(docs, lane_leaves), F.lit(self.root).cast("string")
         start = f"IF(height = 0, first_slot, step.slot) * {_DIGEST_BYTES}"

@@ -4,6 +4,7 @@ from collections import Counter
 
 import pytest
 
+from cohortlens.execution import stored
 from cohortlens.llm.manifest import open_manifest, write_manifest
 from tests.llm.corpus import document, documents, odd_rows, with_clashing_columns
 from tests.llm.plain import fold, leaf_hash, merkle_proofs
@@ -43,6 +44,21 @@ def test_every_proof_equals_the_plain_one_and_every_change_is_caught(spark, scat
     assert spark.conf.get("spark.sql.cteRecursionRowLimit", None) is None
 
 
+def test_rows_that_all_claim_one_leaf_climb_in_small_groups(spark, manifest, monkeypatch):
+    kept = {}
+    monkeypatch.setattr("cohortlens.llm.manifest.stored", lambda df, name: kept.setdefault(name, stored(df, name)))
+    proofs = merkle_proofs([document(*row) for row in ROWS], fan_out=3)
+    offered = [ROWS[1], *[ROWS[0]] * 200, *((ROWS[0][0], f"Altered {n}") for n in range(200))]
+
+    expected = Counter()
+    for row in offered:
+        _, leaf, subroot, root, proof = next(entry for entry in proofs if entry[0][0] == row[0])
+        folded = fold(leaf_hash(document(*row)), proof)
+        expected[row[0], leaf, subroot, root, tuple(proof), folded, folded == root] += 1
+    assert as_tuples(manifest.verify(documents(spark, offered), lane_leaves=16)) == expected
+    assert kept["climb"].groupBy("lane").count().groupBy().max("count").first()[0] < 4 * 16
+
+
 def test_the_stored_nodes_link_up_to_one_root_and_lost_documents_are_named(spark, manifest):
     nodes = {row.node: row for row in manifest.nodes().collect()}
     assert [row.digest.hex() for row in nodes.values() if row.parent is None] == [manifest.root]
