@@ -27,8 +27,8 @@ _END_MARK = f"end_{uuid.uuid4().hex}"
 _FOLD_MARK = f"fold_{uuid.uuid4().hex}"
 
 _NO_LIMIT = f"'{2**31 - 1}'"
-_STRICT = f"""'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
-    'maxStringLen', {_NO_LIMIT}, 'maxNumLen', {_NO_LIMIT}"""
+_SYNTAX = f"'allowSingleQuotes', 'false', 'maxStringLen', {_NO_LIMIT}, 'maxNumLen', {_NO_LIMIT}"
+_STRICT = f"{_SYNTAX}, 'allowNonNumericNumbers', 'false'"
 
 # A bracket, or all that stands between two. A bracket inside a string is none.
 _PIECE = r'[\[\]{}]|(?:[^"\[\]{}]++|"(?:[^"\\]++|\\.)*+")++'
@@ -43,9 +43,9 @@ def _marked(text: str) -> str:
     return rf"""IF({text} RLIKE r'\A\s*\{{', concat('[', {text}, ',{{"{_END_MARK}": true}}]'), NULL)"""
 
 
-def is_object(text: str) -> str:
+def is_object(text: str, allow_non_finite: bool = False) -> str:
     """Whether the text is exactly one JSON object. This only skims it, so neither size nor depth matters."""
-    options = f"map({_STRICT}, 'maxNestingDepth', {_NO_LIMIT})"
+    options = f"map({_SYNTAX if allow_non_finite else _STRICT}, 'maxNestingDepth', {_NO_LIMIT})"
     listed = f"from_json({_marked(text)}, 'array<struct<{_END_MARK} boolean>>', {options})"
     return f"(get({listed}, 1).{_END_MARK} IS TRUE)"
 

@@ -35,6 +35,9 @@ _WITHOUT_OPENING = rf'(?:[^"{{]++|{_STRING}|")*+'
 # Anything but what may stand between two records.
 _CONTENT = r"[^\s,\[\]]"
 
+# Notebook tools write NaN and Infinity without quotes, which is no reason to lose a record.
+_IS_RECORD = is_object("text", allow_non_finite=True)
+
 _JOINED = r"array_join(sort_array(collect_list(struct(split, place, text))).text, '\n')"
 
 
@@ -115,7 +118,7 @@ class JsonTable:
 
     def __init__(self, spark: SparkSession, path: str | list[str], schema: StructType):
         self._spark, self._schema, self._records = spark, schema, records(spark, path)
-        self._valid = self._records.where(is_object("text")).withColumn("typed", F.from_json("text", schema))
+        self._valid = self._records.where(_IS_RECORD).withColumn("typed", F.from_json("text", schema))
 
     def rows(self, first_row: int = 1) -> DataFrame:
         """The valid records. An unfit value is null, and if no record has a ``row_id``, it follows file order."""
@@ -137,7 +140,7 @@ class JsonTable:
             WHEN cells > 0 THEN 'unreadable_cells' END AS problem"""
         columns = given.join(declared, "column_name", "full").where(f"cells >= 0 OR column_name != '{ROW_NUMBER}'")
         columns = columns.selectExpr(problem, "column_name", "nullif(cells, 0) AS cells", "example")
-        unreadable = self._records.where(f"NOT {is_object('text')}").selectExpr(
+        unreadable = self._records.where(f"NOT {_IS_RECORD}").selectExpr(
             "'unreadable_records' AS problem", "count(*) AS cells", f"min(left(text, {_EXAMPLE_LENGTH})) AS example"
         )
         return union_all([columns.where("problem IS NOT NULL"), unreadable.where("cells > 0")])

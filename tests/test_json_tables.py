@@ -66,7 +66,7 @@ def test_damage_is_reported_and_spares_the_other_records(spark, tmp_path):
 
 
 def test_records_on_their_own_lines_keep_their_ids_and_are_not_shuffled(spark, tmp_path):
-    (tmp_path / "a.json").write_text('{"row_id": 9, "game": "I"}\n{"row_id": 4, "game": "II"}\n')
+    (tmp_path / "a.json").write_text('{"row_id": 9, "game": "I"}\n{"row_id": 4, "game": "II", "tv_rating": NaN}\n')
     table = read_table(spark, {"broadcasts": tmp_path}, "broadcasts").select("row_id", "game")
     assert "Exchange" not in physical_plan(table)
     assert sorted(table.collect()) == [(4, "II"), (9, "I")]
