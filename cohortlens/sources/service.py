@@ -113,6 +113,15 @@ class HttpService:
                 time.sleep(self.pause_seconds)
 
 
+def join_replies(requests: DataFrame, replies: DataFrame, key: list[str], how: str = "inner") -> DataFrame:
+    """Join ``replies`` onto ``requests`` by a shuffle, in which the requests are hashed and the bodies stream past.
+
+    Spark takes any text for 20 bytes, and a file for its compressed size. Left to choose, it mistakes gigabytes of
+    bodies for a small table, and collects them in one process to broadcast them.
+    """
+    return requests.hint("shuffle_hash").join(replies, key, how)
+
+
 @dataclass(frozen=True)
 class LoggedService:
     """Stands in for the service with a response log: the latest logged reply whatever the parameters, or else 404."""
@@ -124,7 +133,8 @@ class LoggedService:
         key = ["league", "endpoint"]
         asked_for = self.log.join(requests, key, "left_semi")
         latest = best_per_group(asked_for, key, [F.desc("fetched_at"), F.desc("response_id")])
-        return requests.join(latest.selectExpr(*key, "status", "body", "true AS is_logged"), key, "left").selectExpr(
+        logged = latest.selectExpr(*key, "status", "body", "true AS is_logged")
+        return join_replies(requests, logged, key, "left").selectExpr(
             "response_id", *REQUEST_KEY, "IF(is_logged, status, 404) AS status", "body", "string(NULL) AS error"
         )
 
@@ -161,4 +171,4 @@ def fetch_documents(requests: DataFrame, service: Service, store: str) -> DataFr
         with commits.commit() as commit:
             logged.select(*earlier.columns).write.parquet(commit.folder)
     own = reply_log(spark, store).join(requests, REQUEST_KEY, "left_semi")
-    return requests.join(best_per_group(own, REQUEST_KEY, [F.desc("response_id")]), REQUEST_KEY)
+    return join_replies(requests, best_per_group(own, REQUEST_KEY, [F.desc("response_id")]), REQUEST_KEY)

@@ -4,8 +4,10 @@ import hashlib
 import importlib
 import io
 import math
+import re
 import zipfile
 from collections import Counter
+from contextlib import redirect_stdout
 from datetime import datetime
 from xml.sax.saxutils import escape, quoteattr
 
@@ -72,6 +74,14 @@ def physical_plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def broadcast_columns(df):
+    """The names of the columns that the plan of ``df`` broadcasts."""
+    with redirect_stdout(io.StringIO()) as plan:
+        df.explain("formatted")
+    inputs = re.findall(r"BroadcastExchange\nInput (.*)", plan.getvalue())
+    return set(re.findall(r"(\w+)#", " ".join(inputs)))
+
+
 def held_out(key, seed):
     return int(hashlib.md5(f"{seed}:{key}".encode()).hexdigest()[:8], 16) % 10000 < 2000
 

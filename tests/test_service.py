@@ -13,8 +13,8 @@ from cohortlens.functions.literals import from_records
 from cohortlens.operators.documents import REPEATED_KEYS_SETTING, parse_objects
 from cohortlens.plans.service import queries
 from cohortlens.sources.release import current_release
-from cohortlens.sources.service import HttpService, fetch_documents, reply_log
-from tests.support import assert_same_rows, mapping, numbered, records, run_sql, write_tables
+from cohortlens.sources.service import HttpService, LoggedService, fetch_documents, reply_log
+from tests.support import assert_same_rows, broadcast_columns, mapping, numbered, records, run_sql, write_tables
 
 KINDS = {
     dict: "object", list: "array", str: "string", int: "number", float: "number", bool: "boolean", type(None): "null",
@@ -176,6 +176,21 @@ def test_a_restart_requests_only_what_has_no_answer(spark, tmp_path):
     assert mapping(reply_log(spark, store), "response_id", "status") == {1: 200, 2: None, 3: 200, 4: 200}
 
 
+def test_bodies_that_are_small_only_on_disk_are_not_broadcast(spark, tmp_path):
+    asked = spark.range(200).selectExpr("id AS response_id", "'a' AS league", "string(id) endpoint", "'' parameters")
+    # Made up for the test: 20 MB of replies, which compress to well under the size that Spark broadcasts.
+    log = asked.selectExpr("*", "now() AS fetched_at", "200 AS status", "rpad(endpoint, 100000, '.') AS body")
+    log.write.parquet(f"{tmp_path}/log")
+    service = LoggedService(spark.read.parquet(f"{tmp_path}/log"))
+    assert "body" not in broadcast_columns(service.answer(asked))
+
+    many = spark.range(200_000).selectExpr("'a' AS league", "string(id) AS endpoint", "'' AS parameters")
+    fetched = fetch_documents(many.where("int(endpoint) <= 200"), service, f"{tmp_path}/replies")
+    assert "body" not in broadcast_columns(fetched)
+    sizes = fetched.selectExpr("int(endpoint)", "status", "length(body)")
+    assert sorted(sizes.collect()) == [*((key, 200, 100_000) for key in range(200)), (200, 404, None)]
+
+
 def test_a_live_ingest_runs_from_a_service_to_the_exports_and_resumes(spark, tmp_path):
     entries = [{"team": {"id": "1"}, "stats": [{"name": "wins", "value": 9}]}]
     bodies = {
