@@ -35,6 +35,10 @@ MIN_PARTITION_ROWS = 200_000
 MAX_PARTITION_ROWS = 5_000_000
 ENOUGH_PARTITIONS = 2_000
 
+# MLlib can remember every row's node in every tree, which spares small fits sending the trees with each task. But
+# it nearly triples what a task reads, so a partition with more of them walks the trees instead, to the same nodes.
+MAX_CACHED_NODE_IDS = 10_000_000
+
 # MLlib adds the partition number to the seed, so the groves' seeds must lie further apart than that.
 _SEED_STRIDE = 10_000_019
 
@@ -117,14 +121,15 @@ def fit_forest(
     examples = pin(_with_vector(arranged, features).select("_features", label))
 
     def grow(grove: int) -> RandomForestRegressionModel:
+        trees = len(range(grove, settings.trees, groves))
         return _GroveRegressor(
             featuresCol="_features",
             predictionCol=f"_grove_{grove}",
-            numTrees=len(range(grove, settings.trees, groves)),
+            numTrees=trees,
             maxDepth=settings.depth,
             featureSubsetStrategy="all",
             seed=settings.seed + grove * _SEED_STRIDE,
-            cacheNodeIds=True,
+            cacheNodeIds=trees * rows / partitions <= MAX_CACHED_NODE_IDS,
         ).fit(examples)
 
     return Forest(features, run_concurrently(training.sparkSession, grow, range(groves)), lowest, highest)

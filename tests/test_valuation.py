@@ -107,6 +107,24 @@ def test_a_forest_over_several_partitions_is_the_same_twice(spark, monkeypatch,
     assert (first, len(forests[0].groves)) == (second, groves)
 
 
+def test_a_large_partition_grows_the_same_forest_without_caching_its_nodes(spark, monkeypatch):
+    monkeypatch.setattr("cohortlens.operators.forest.BUSY_TASKS", 1)
+    rows = spark.range(40_000).selectExpr("id", "sin(id) AS a", "double(id % 5) AS b", "a * b + sin(id * id) AS y")
+
+    def grow():
+        forest = fit_forest(rows, "id", ["a", "b"], "y", ForestSettings(trees=300, depth=3))
+        return forest, column(forest.predict(rows.where("id < 500"), "p"), "p", "id")
+
+    walked, predicted = grow()
+    assert [grove.getCacheNodeIds() for grove in walked.groves] == [False]
+
+    monkeypatch.setattr("cohortlens.operators.forest.MAX_CACHED_NODE_IDS", math.inf)
+    cached, expected = grow()
+    assert [grove.getCacheNodeIds() for grove in cached.groves] == [True]
+    assert predicted == expected
+    assert walked.importances() == cached.importances()
+
+
 @pytest.mark.parametrize("size", [300, 300_000])
 def test_labels_keep_their_precision_at_every_size(spark, size):
     labels = [0.0, 7.00004, 19.0]
