@@ -5,6 +5,7 @@ from collections import Counter
 from itertools import pairwise
 
 import pyarrow as pa
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -16,6 +17,12 @@ from tests.llm.plain import components
 from tests.support import mapping
 
 
+@pytest.fixture(scope="module", autouse=True)
+def loaded_arrow():
+    """Arrow imports pandas for its first array, which would otherwise count against an example's deadline."""
+    pa.array([None], pa.string())
+
+
 @given(st.lists(st.lists(st.none() | st.text(max_size=90), max_size=9), max_size=5))
 def test_slices_keep_every_row_in_order_and_stay_small(groups):
     batches = [pa.record_batch({"text": pa.array(texts, pa.string())}) for texts in groups]
